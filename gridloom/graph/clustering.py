@@ -1,0 +1,125 @@
+"""Communities of a graph, ignoring direction, as ``(vertex_id, cluster_id)``.
+
+A cluster is named by its smallest vertex.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridloom.functions.draws import random_fraction
+from gridloom.functions.numeric import or_zero
+from gridloom.graph.components import follow_labels, name_groups, weak_components
+from gridloom.graph.edges import neighbours, vertices, without_loops
+from gridloom.graph.structure import at_both_ends, normalized_adjacency
+from gridloom.operators.algebra import matrix_square
+from gridloom.plans.iteration import pinned
+from gridloom.plans.joins import lookup_join
+from gridloom.plans.ranking import top_per_group
+from gridloom.plans.workspace import checkpoint, materialize, materialize_measured
+
+_MOVES_PER_LEVEL = 5
+
+
+def modularity_clusters(edges: DataFrame, seed: int, min_gain: float = 0.05) -> DataFrame:
+    """Raise modularity level by level (Blondel et al., 2008), with all vertices moving at once.
+
+    Within a level, vertices move to the neighbouring cluster that gains most. The clusters then
+    become the vertices of the next level, until one adds less than ``min_gain``.
+    """
+    links = materialize(neighbours(edges))
+    labels = links.select("i").distinct().withColumn("label", F.col("i"))
+    total = links.count()
+    quality, level = 0.0, 0
+    while total:
+        moved = _move_vertices(links, total, seed + level)
+        between = at_both_ends(links, moved).groupBy("label_i", "label_j").agg(F.sum("v"))
+        links = materialize(between.toDF("i", "j", "v"))
+        gain = _modularity(links, total) - quality
+        if gain > 0 or level == 0:
+            labels = materialize(follow_labels(labels, moved)) if level else moved
+        if gain < min_gain:
+            break
+        quality, level = quality + gain, level + 1
+    return name_groups(edges, labels).select("vertex_id", F.col("component_id").alias("cluster_id"))
+
+
+def markov_clusters(
+    edges: DataFrame,
+    inflation: float = 2.0,
+    flows_per_vertex: int = 12,
+    tolerance: float = 1e-3,
+    max_steps: int = 30,
+) -> DataFrame:
+    """Markov clustering (van Dongen, 2000), with each vertex's ``cluster_size``.
+
+    Squaring the random-walk matrix lets flow spread. Raising its cells to the power ``inflation``
+    and keeping each vertex's strongest flows lets it gather again, until every vertex sends its
+    flow to one attractor. Links start weighted down by degree, or a hub would attract all it touches.
+    """
+    if inflation <= 1:
+        raise ValueError(f"inflation must be above 1, got {inflation}")
+    weights = materialize(normalized_adjacency(materialize(neighbours(edges))))
+    strongest = weights.unionByName(vertices(edges), allowMissingColumns=True).groupBy("i")
+    loops = strongest.agg(F.col("i").alias("j"), F.coalesce(F.max("v"), F.lit(1.0)).alias("v"))
+
+    flow, unrest = _sharpen(weights.union(loops), 1.0, flows_per_vertex)
+    for _ in range(max_steps):
+        flow, unrest = _sharpen(matrix_square(flow), inflation, flows_per_vertex)
+        if unrest < tolerance:
+            break
+    attractions = flow.where(F.col("place") == 1).select("i", "j")
+    return weak_components(attractions).toDF("vertex_id", "cluster_id", "cluster_size")
+
+
+def _sharpen(flow: DataFrame, power: float, keep: int) -> tuple[DataFrame, float]:
+    """Prune, inflate and rescale each row. Also gives the mean distance of the rows from even."""
+    row = Window.partitionBy("i")
+    strongest = top_per_group(flow, ["i"], [F.round("v", 12).desc(), F.asc("j")], keep)
+    share = F.col("v") ** power / F.sum(F.col("v") ** power).over(row)
+    is_first = F.col("place") == 1
+    unevenness = F.sum(F.when(is_first, F.col("v"))) - F.sum(F.col("v") ** 2)
+    saved, measured = materialize_measured(
+        strongest.withColumn("v", share).where(is_first | (F.col("v") >= 1e-4)),
+        unrest=or_zero(F.try_divide(unevenness, F.count_if(is_first))),
+    )
+    return saved, measured["unrest"]
+
+
+def _modularity(clusters: DataFrame, total: int) -> float:
+    """The modularity of a contracted graph in which every vertex is a cluster."""
+    inside = or_zero(F.sum(F.when(F.col("i") == F.col("j"), F.col("v"))))
+    shares = clusters.groupBy("i").agg((inside / total - (F.sum("v") / total) ** 2).alias("share"))
+    return shares.agg(F.sum("share")).first()[0]
+
+
+def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
+    """``(i, label)`` after a few steps of moving from one cluster per vertex."""
+    degrees = materialize(links.groupBy("i").agg(F.sum("v").cast("double").alias("degree")))
+    state = degrees.withColumn("label", F.col("i"))
+    with pinned(materialize(lookup_join(without_loops(links), degrees, ["i"]))) as matrix:
+        for step in range(_MOVES_PER_LEVEL):
+            volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+            placed = lookup_join(state, volumes, ["label"])
+            offers = matrix.attach(placed.select("i", "label", "volume")).drop("j")
+            own = placed.withColumn("own_degree", F.col("degree"))
+            options = (
+                offers.unionByName(own, allowMissingColumns=True)
+                .groupBy("i", "degree", "label", "volume")
+                .agg(or_zero(F.sum("v")).alias("weight"), F.max("own_degree").alias("own_degree"))
+            )
+            state = checkpoint(_choose(options, total, seed, step))
+    return materialize(state.select("i", "label"))
+
+
+def _choose(options: DataFrame, total: int, seed: int, step: int) -> DataFrame:
+    """Each vertex's best cluster. A random part of the vertices stays, so that few swap places."""
+    is_own = F.isnotnull("own_degree")
+    others = F.col("volume") - or_zero("own_degree")
+    gain = F.col("weight") / F.col("degree") - others / total
+    tie_break = F.when(is_own, 1.0).otherwise(random_fraction(seed, "tie", "label")) * 1e-12
+    may_move = random_fraction(seed, f"move-{step}", "i") < 0.7
+    return (
+        options.where(is_own | may_move)
+        .groupBy("i", "degree")
+        .agg(F.max_by("label", gain + tie_break).alias("label"))
+    )
