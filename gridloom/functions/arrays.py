@@ -33,28 +33,6 @@ def weighted_sum(weight: Operand, values: Operand, width: int) -> Column:
     return F.array(*(or_zero(F.sum(weight * values[c])) for c in range(width)))
 
 
-def sorted_entries(position: Operand, value: Operand) -> Column:
-    """Aggregate: the group's ``(at, v)`` entries in order of position, as ``zero_filled`` wants."""
-    entry = F.struct(as_column(position).cast("int").alias("at"), as_column(value).alias("v"))
-    return F.sort_array(F.collect_list(entry))
-
-
-def zero_filled(entries: str, length: Operand) -> Column:
-    """Expand a column of sorted entries to a dense array, in time linear in its length."""
-    stored = F.col(entries)
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count.cast("int"))
-
-    def end_of(index: Column) -> Column:
-        return or_zero(F.get(stored, index)["at"] + 1)
-
-    runs = F.transform(
-        stored, lambda entry, n: F.concat(zeros(entry["at"] - end_of(n - 1)), F.array(entry["v"]))
-    )
-    return F.concat(F.flatten(runs), zeros(as_column(length) - end_of(F.size(stored) - 1)))
-
-
 def to_numpy(arrays: pa.Array) -> np.ndarray:
     """View a non-empty Arrow column of equally long arrays as a two-dimensional array."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)

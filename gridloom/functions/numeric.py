@@ -28,6 +28,11 @@ def quotient(dividend: Operand, divisor: Operand) -> Column:
     return F.call_function("div", as_column(dividend), as_column(divisor))
 
 
+def bit(place: Operand) -> Column:
+    """The 64-bit integer that has only the bit at ``place`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), as_column(place).cast("int"))
+
+
 def wide(count: Operand) -> Column:
     """A count as a 38-digit integer, so that rows times columns cannot overflow."""
     return as_column(count).cast("decimal(38,0)")

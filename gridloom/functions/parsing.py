@@ -11,6 +11,8 @@ _BLANK = r"[ \t\r]"
 
 # "row col value", followed by anything.
 CELL_LINE = rf"\A{_BLANK}*({_INDEX}){_BLANK}+({_INDEX}){_BLANK}+({_NUMBER})(?:{_BLANK}|\z)"
+# The same with single spaces and nothing else, as nearly all lines are.
+_PLAIN_CELL_LINE = rf"\A{_INDEX} {_INDEX} {_NUMBER}\z"
 # The second space-separated piece, less closing brackets: "[ 0.5]", "7 0.5" or "(7, 0.5)".
 VECTOR_LINE = rf"\A[^ ]* ({_NUMBER})[\])]*(?: |\z)"
 # "(index, value)", the form in which vectors are written.
@@ -24,21 +26,27 @@ def capture(pattern: str, group: int, data_type: str) -> Column:
 
 def parse_cell_lines(lines: DataFrame) -> DataFrame:
     """Add ``i``, ``j`` and ``v`` from the ``line`` column; all three are null if it is invalid."""
-    return _with_fields(
-        lines,
-        i=capture(CELL_LINE, 1, "bigint"),
-        j=capture(CELL_LINE, 2, "bigint"),
-        v=capture(CELL_LINE, 3, "double"),
+    # Each captured group costs a match of its own, so plain lines are cut at their spaces instead.
+    cut = F.struct(
+        F.substring_index("line", " ", 1).cast("bigint").alias("i"),
+        F.substring_index(F.substring_index("line", " ", 2), " ", -1).cast("bigint").alias("j"),
+        F.substring_index("line", " ", -1).cast("double").alias("v"),
     )
+    captured = F.struct(
+        capture(CELL_LINE, 1, "bigint").alias("i"),
+        capture(CELL_LINE, 2, "bigint").alias("j"),
+        capture(CELL_LINE, 3, "double").alias("v"),
+    )
+    cell = F.when(F.col("line").rlike(_PLAIN_CELL_LINE), cut).otherwise(captured)
+    return _with_fields(lines, cell, ["i", "j", "v"])
 
 
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
     """Add ``v`` from the ``line`` column; it is null if the line is invalid."""
-    return _with_fields(lines, v=capture(VECTOR_LINE, 1, "double"))
+    return _with_fields(lines, F.struct(capture(VECTOR_LINE, 1, "double").alias("v")), ["v"])
 
 
-def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
-    # Filters do not pass through a generator, so they reuse the fields and match no line twice.
-    record = F.struct(*(field.alias(name) for name, field in fields.items()))
+def _with_fields(lines: DataFrame, record: Column, fields: list[str]) -> DataFrame:
+    # Filters do not pass through a generator, so they reuse the fields and parse no line twice.
     parsed = lines.select("*", F.inline(F.array(record)))
     return parsed.withColumns({name: F.when(is_finite("v"), F.col(name)) for name in fields})

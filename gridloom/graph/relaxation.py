@@ -5,6 +5,8 @@ The state is ``(*by, i, value, is_fresh)``. In a step, vertex ``i`` takes ``v +
 before, are sent.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +35,17 @@ def relax_steps(
     edges: DataFrame, state: DataFrame, steps: int | None, by: Keys = ()
 ) -> tuple[DataFrame, int]:
     """Take up to ``steps`` steps. Returns the state and how many of its values are still fresh."""
+    best_offer = F.min(F.col("v") + F.col("value")).alias("offer")
+    lowest = F.least(F.min("value"), F.min("offer"))
+    outcome = lowest.alias("value"), (~lowest.eqNullSafe(F.min("value"))).alias("is_fresh")
     with pinned(edges, by) as matrix:
-        taken = 0
-        while True:
-            sent = matrix.attach(state.where("is_fresh"))
-            offers = sent.select(*by, "i", (F.col("v") + F.col("value")).alias("offer"))
-            lowest = F.least(F.min("value"), F.min("offer"))
-            merged = (
-                state.unionByName(offers, allowMissingColumns=True)
-                .groupBy(*by, "i")
-                .agg(lowest.alias("value"), (~lowest.eqNullSafe(F.min("value"))).alias("is_fresh"))
+        for step in itertools.count(1):
+            offers = matrix.attach(state.where("is_fresh")).groupBy(*by, "i").agg(best_offer)
+            both = state.unionByName(offers, allowMissingColumns=True)
+            state, progress = checkpoint_measured(
+                both.groupBy(*by, "i").agg(*outcome), n_fresh=F.count_if("is_fresh")
             )
-            state, progress = checkpoint_measured(merged, n_fresh=F.count_if("is_fresh"))
-            taken += 1
-            if progress["n_fresh"] == 0 or taken == steps:
+            if progress["n_fresh"] == 0 or step == steps:
                 return state, progress["n_fresh"]
 
 

@@ -10,54 +10,52 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.numeric import Operand, as_column, or_zero, wide
+from gridloom.functions.numeric import Operand, as_column, bit, or_zero, wide
 from gridloom.graph.edges import adjacency_shapes, without_loops
 from gridloom.graph.walks import two_hop_reach
 from gridloom.operators.algebra import product_terms, require_shape
-from gridloom.plans.grids import cell_grid
+from gridloom.plans.grids import row_segments, segment_columns, segment_start
 from gridloom.plans.iteration import add_terms
-from gridloom.plans.joins import lookup_join
+from gridloom.plans.joins import lookup_join, pair_join
 from gridloom.plans.ranking import first_gap
 from gridloom.plans.workspace import materialize, materialize_measured, small_frame
 
 _RULE = "exempt_antidiagonal"
 
 
-def shallow_violations(walks: DataFrame, graphs: DataFrame) -> DataFrame:
+def shallow_violations(edges: DataFrame, graphs: DataFrame) -> DataFrame:
     """Every violation ``(graph_id, i, j, exempt)`` of the strict rule, for many graphs.
 
-    ``walks`` are their ``two_hop_walks``, and ``graphs`` is ``(graph_id, n_vertices)``. ``exempt``
-    marks the pairs that the default rule excuses.
+    ``graphs`` is ``(graph_id, n_vertices)``. ``exempt`` marks the pairs that the default rule excuses.
     """
-    shapes = adjacency_shapes(graphs).withColumn("last_vertex", F.col("n_rows") - 1)
-    pairs = without_loops(cell_grid(graphs.sparkSession, shapes, ["graph_id", "last_vertex"]))
-    exempt = F.col("i") + F.col("j") == F.col("last_vertex")
-    unjoined = pairs.join(walks, ["graph_id", "i", "j"], "left_anti")
-    return unjoined.select("graph_id", "i", "j", exempt.alias("exempt"))
+    segments = _missed_targets(edges, graphs).where(F.col("missed") != 0)
+    pairs = segments.withColumn("j", F.explode(segment_columns()))
+    is_missed = F.col("missed").bitwiseAND(_bit_of(F.col("j"))) != 0
+    exempt = F.col("j") == _mirror()
+    return pairs.where(is_missed).select("graph_id", "i", "j", exempt.alias("exempt"))
 
 
 def shallow_verdicts(
-    edges: DataFrame, walks: DataFrame, graphs: DataFrame, exempt_antidiagonal: bool = True
+    edges: DataFrame, graphs: DataFrame, exempt_antidiagonal: bool = True
 ) -> DataFrame:
     """Per listed graph: its numbers of edges, walks and violations, its verdict and its witness."""
-    violations = shallow_violations(walks, graphs)
+    missed = F.col("missed")
     if exempt_antidiagonal:
-        violations = violations.where(~F.col("exempt"))
-    rows = violations.groupBy("graph_id", "i").agg(F.count("*").alias("n"), F.min("j").alias("j"))
-    facts = graphs.select("graph_id")
-    for part in (
-        edges.select("graph_id", F.col("v").alias("edge")),
-        walks.select("graph_id", F.col("v").alias("walk")),
-        rows,
-    ):
-        facts = facts.unionByName(part, allowMissingColumns=True)
-    return facts.groupBy("graph_id").agg(
-        or_zero(F.sum("edge")).alias("n_edges"),
-        or_zero(F.sum("walk")).alias("n_walks"),
-        or_zero(F.sum("n")).alias("n_violations"),
-        F.isnull(F.sum("n")).alias("shallow"),
-        F.min("i").alias("witness_i"),
-        F.min_by("j", "i").alias("witness_j"),
+        missed = missed.bitwiseAND(F.bitwise_not(_bit_of(_mirror())))
+    lowest = F.col("first") + F.bit_count(F.bitwise_not(missed).bitwiseAND(missed - 1))
+    witness = F.min(F.when(missed != 0, F.struct("i", lowest.alias("j"))))
+    return (
+        _missed_targets(edges, graphs)
+        .unionByName(graphs.select("graph_id"), allowMissingColumns=True)
+        .groupBy("graph_id")
+        .agg(
+            or_zero(F.sum("n_edges")).alias("n_edges"),
+            or_zero(F.sum("n_walks")).alias("n_walks"),
+            or_zero(F.sum(F.bit_count(missed))).alias("n_violations"),
+            witness.isNull().alias("shallow"),
+            witness["i"].alias("witness_i"),
+            witness["j"].alias("witness_j"),
+        )
     )
 
 
@@ -120,6 +118,49 @@ def is_shallow(edges: DataFrame, n: int) -> DataFrame:
     return verdicts.join(witnesses, _RULE, "left")
 
 
+def _missed_targets(edges: DataFrame, graphs: DataFrame) -> DataFrame:
+    """Per row segment, the other vertices more than two hops away, as the bits of ``missed``.
+
+    With adjacency rows as bits, a vertex reaches the bitwise or of its own row and its successors'.
+    Neither walks nor pairs are listed one by one.
+    """
+    keys = ["graph_id", "i", "first"]
+    placed = edges.withColumn("first", segment_start("j"))
+    own = placed.groupBy(*keys).agg(F.bit_or(bit(F.col("j") - F.col("first"))).alias("bits"))
+    onward = pair_join(
+        edges.select("graph_id", "i", F.col("j").alias("k")),
+        own.withColumnRenamed("i", "k"),
+        ["graph_id", "k"],
+    )
+    segments = row_segments(graphs.sparkSession, adjacency_shapes(graphs), ["graph_id"])
+    gathered = (
+        own.withColumn("n_edges", F.bit_count("bits"))
+        .unionByName(onward, allowMissingColumns=True)
+        .unionByName(segments, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            or_zero(F.bit_or("bits")).alias("reached"),
+            F.sum("n_edges").alias("n_edges"),
+            F.sum(F.bit_count("bits")).alias("n_walks"),
+            F.max("last").alias("last"),
+            F.max("width").alias("width"),
+        )
+    )
+    highest = _bit_of(F.col("last"))
+    others = highest.bitwiseOR(highest - 1) - _bit_of(F.col("i"))
+    return gathered.withColumn("missed", others.bitwiseAND(F.bitwise_not("reached")))
+
+
+def _bit_of(column: Column) -> Column:
+    """The bit of a column in the current row segment, or 0 if it lies in another."""
+    inside = column.between(F.col("first"), F.col("last"))
+    return or_zero(F.when(inside, bit(column - F.col("first"))))
+
+
+def _mirror() -> Column:
+    return F.col("width") - 1 - F.col("i")
+
+
 def _pairs_to_join(n_vertices: Operand) -> Column:
     """The ordered pairs on neither diagonal; the two cross if the number of vertices is odd."""
     n = F.greatest(as_column(n_vertices), F.lit(0))

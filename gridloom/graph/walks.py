@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import settings
-from gridloom.functions.numeric import or_zero
+from gridloom.functions.numeric import bit, or_zero
 from gridloom.graph.edges import both_directions, vertices, without_loops
 from gridloom.graph.structure import at_both_ends, directed_degrees
 from gridloom.operators.algebra import matrix_add, product_terms
@@ -76,11 +76,10 @@ def _busiest_hubs(edges: DataFrame) -> list[int]:
 
 def _touched_hubs(edges: DataFrame, hubs: list[int]) -> DataFrame:
     """Per vertex, the hubs that an edge of it ``enters`` and those that an edge to it ``leaves``."""
-    place = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("j")).cast("int")
-    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1))
+    place = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("j"))
     return (
         both_directions(edges)
-        .withColumn("bit", bit)
+        .withColumn("bit", F.when(place > 0, bit(place - 1)))
         .groupBy("i")
         .agg(
             or_zero(F.bit_or(F.when(F.col("is_forward"), F.col("bit")))).alias("enters"),
@@ -94,7 +93,7 @@ def _reach_through_hubs(touched: DataFrame, n_hubs: int) -> DataFrame:
     bits = F.lit([1 << place for place in range(n_hubs)]).cast("array<bigint>")
 
     def classes(hub_set: str, size: str) -> DataFrame:
-        members = F.filter(bits, lambda bit: bit.bitwiseAND(F.col(hub_set)) != 0)
+        members = F.filter(bits, lambda hub: hub.bitwiseAND(F.col(hub_set)) != 0)
         sized = touched.groupBy(hub_set).agg(F.count("*").alias(size))
         return materialize(sized.withColumn("bit", F.explode(members)))
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from gridloom import schemas
 from gridloom.graph.edges import adjacency, adjacency_shapes, sighted_edges, sighting_fault
 from gridloom.graph.shallow import shallow_verdicts
-from gridloom.operators.algebra import matmul, matrix_add, matrix_square
-from gridloom.operators.cells import densify, matrix_row, merge_duplicates
+from gridloom.operators.algebra import matmul, matrix_square
+from gridloom.operators.cells import matrix_row, merge_duplicates
 from gridloom.plans.workspace import materialize
 from gridloom.sources.folders import replacing_writer
 from gridloom.sources.graph_files import load_listed_cells, read_graph_list
 from gridloom.sources.quarantine import quarantine
-from gridloom.sources.text import write_coo_text, write_sorted_lines
+from gridloom.sources.text import write_dense_text, write_sorted_lines
 
 _BY = ["graph_id"]
 
@@ -41,12 +41,11 @@ def check_shallow(
     graphs = read_graph_list(spark, graphs_path)
     listed = load_listed_cells(graphs, lines_path, line_format, quarantine_path)
     edges = materialize(adjacency(listed, by=_BY))
-    square = materialize(matrix_square(edges, _BY))
-    for matrix, path in ((edges, adjacency_path), (square, square_path)):
-        write_coo_text(densify(matrix, adjacency_shapes(graphs), _BY), path, _BY)
+    shapes = adjacency_shapes(graphs)
+    write_dense_text(edges, shapes, adjacency_path, _BY)
+    write_dense_text(matrix_square(edges, _BY), shapes, square_path, _BY)
 
-    walks = matrix_add(edges, square, _BY)
-    verdicts = materialize(shallow_verdicts(edges, walks, graphs, exempt_antidiagonal))
+    verdicts = materialize(shallow_verdicts(edges, graphs, exempt_antidiagonal))
     line = F.concat_ws(" ", "graph_id", "shallow", "witness_i", "witness_j")
     write_sorted_lines(verdicts, line, _BY, report_path)
     return verdicts

@@ -88,7 +88,7 @@ def least_squares(
         )
         target, energy, stride = None, math.inf, 1.0
         for _ in range(max_steps):
-            rows = forward.multiply(state, scaled, "y").groupBy("i").agg(F.sum("y").alias("y"))
+            rows = forward.multiply(state, scaled, "y")
             damped = state.withColumn("image", damping * scaled)
             applied = add_terms(damped, backward.multiply(rows, "y", "image"))
             state, sums = checkpoint_measured(applied, **measures)

@@ -13,7 +13,7 @@ from gridloom.linalg.tall import triangular_factor
 from gridloom.operators.algebra import sparse_dense_product
 from gridloom.operators.cells import drop_zeros, transpose
 from gridloom.plans.iteration import PinnedMatrix, pinned
-from gridloom.plans.workspace import materialize, small_frame
+from gridloom.plans.workspace import checkpoint, materialize, small_frame
 
 # Squared singular values this far below the largest cannot be told from 0.
 _RESOLUTION = 1e-13
@@ -56,12 +56,14 @@ def truncated_svd(
     search = columns.select("i", random_array(seed, block, "i", -1.0, 1.0).alias("vals"))
     search, n_new, n_kept = search.withColumns({"kept": nothing, "kept_image": nothing}), block, 0
 
+    parts = ("kept", "vals", "kept_image", "image")
+    side_by_side = F.concat(*(F.first(part, ignorenulls=True) for part in parts))
     size = 8 * block + 32
     with pinned(cells, message_bytes=size) as a, pinned(transpose(cells), message_bytes=size) as at:
         for step in range(1, max_steps + 1):
             image = _multiply(at, _multiply(a, search, n_new), n_new).toDF("i", "image")
-            both = F.concat("kept", "vals", "kept_image", "image").alias("both")
-            space = materialize(search.join(image, "i").select("i", both))
+            joined = search.unionByName(image, allowMissingColumns=True).groupBy("i")
+            space = checkpoint(joined.agg(side_by_side.alias("both")))
             width = n_kept + n_new
             factor = triangular_factor(space, "both", 2 * width)
             if not factor.any():
@@ -113,7 +115,7 @@ def _restart(space: DataFrame, kept: np.ndarray, directions: np.ndarray) -> Data
     """The next search space: the kept vectors with their known image, and the new directions."""
     n_kept = kept.shape[1]
     combinations = np.hstack([np.kron(np.eye(2), kept), directions])
-    combined = materialize(space.select("i", times_matrix("both", combinations).alias("all")))
+    combined = checkpoint(space.select("i", times_matrix("both", combinations).alias("all")))
     return combined.select(
         "i",
         F.slice("all", 1, n_kept).alias("kept"),

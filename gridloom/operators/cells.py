@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.arrays import sorted_entries, zero_filled
 from gridloom.functions.numeric import is_finite, or_zero, truncate
-from gridloom.plans.grids import cell_grid
+from gridloom.plans.grids import row_segments, segment_columns, segment_start
+from gridloom.plans.packing import pack_arrays
 from gridloom.schemas import Keys, Shape
 
 
@@ -81,9 +81,21 @@ def densify(cells: DataFrame, shape: Shape | DataFrame, by: Keys = ()) -> DataFr
 
     For several matrices, ``shape`` is a DataFrame ``(*by, n_rows, n_cols)``.
     """
-    keys = [*by, "i", "j"]
-    grid = cell_grid(cells.sparkSession, shape, by)
-    return grid.join(cells, keys, "left").select(*keys, or_zero("v").alias("v"))
+    expanded = dense_segments(cells, shape, by).withColumn("j", F.explode(segment_columns()))
+    return expanded.select(*by, "i", "j", segment_value(F.col("j")).alias("v"))
+
+
+def dense_segments(cells: DataFrame, shape: Shape | DataFrame, by: Keys = ()) -> DataFrame:
+    """Every row segment of the shape, with a map of the cells that are ``stored`` in it."""
+    keys = [*by, "i", "first"]
+    stored = F.map_from_arrays(F.collect_list("j"), F.collect_list(or_zero("v")))
+    packed = cells.withColumn("first", segment_start("j")).groupBy(*keys).agg(stored.alias("stored"))
+    return row_segments(cells.sparkSession, shape, by).join(packed, keys, "left")
+
+
+def segment_value(column: Column) -> Column:
+    """The value that one of the ``dense_segments`` has in a column."""
+    return or_zero(F.try_element_at("stored", column))
 
 
 def matrix_row(cells: DataFrame, row: int, shape: Shape | DataFrame, by: Keys = ()) -> DataFrame:
@@ -101,8 +113,7 @@ def matrix_row(cells: DataFrame, row: int, shape: Shape | DataFrame, by: Keys =
 def to_dense_rows(cells: DataFrame, shape: Shape) -> DataFrame:
     """One array ``vals`` per row ``i`` of the shape, empty rows included."""
     n_rows, n_cols = shape
-    inside = cells.where(F.col("j") < n_cols)
-    stored = inside.groupBy("i").agg(sorted_entries("j", "v").alias("entries"))
-    rows = cells.sparkSession.range(n_rows).toDF("i").join(stored, "i", "left")
-    vals = F.coalesce(zero_filled("entries", n_cols), F.array_repeat(F.lit(0.0), n_cols))
-    return rows.select("i", vals.alias("vals"))
+    inside = cells.where((F.col("i") < n_rows) & (F.col("j") < n_cols))
+    rows = cells.sparkSession.range(n_rows).toDF("i")
+    entries = inside.withColumnRenamed("j", "at").unionByName(rows, allowMissingColumns=True)
+    return pack_arrays(entries, ["i"], n_cols)

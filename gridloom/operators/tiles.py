@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.functions.arrays import is_finite_array, sorted_entries, zero_filled
+from gridloom.functions.arrays import is_finite_array
 from gridloom.functions.numeric import quotient
 from gridloom.operators.algebra import require_shape
 from gridloom.plans.grids import cell_grid
 from gridloom.plans.joins import pair_join
+from gridloom.plans.packing import BUFFER_VALUES, pack_arrays
 from gridloom.plans.workspace import materialize
 from gridloom.schemas import Shape
 
@@ -28,9 +29,6 @@ DEFAULT_TILE_SIZE = 50
 # Products shuffle less with larger tiles: each value is copied once per tile of the result's side.
 PRODUCT_TILE_SIZE = 128
 
-# A task holds about this many values before it passes its tiles on.
-_BUFFER_VALUES = 2**22
-
 Tile = tuple[tuple[int, int], np.ndarray]
 
 
@@ -61,13 +59,8 @@ def to_blocks(cells: DataFrame, shape: Shape, size: int = DEFAULT_TILE_SIZE) ->
     """Pack cells into zero-filled tiles. Tiles without a stored cell are absent."""
     placed = require_shape(cells, shape).select("*", *tile_index(size))
     position = F.col("i") % size * F.col("n_cols") + F.col("j") % size
-    return (
-        placed.withColumns(tile_extent(shape, size))
-        .groupBy("bi", "bj", "n_rows", "n_cols")
-        .agg(sorted_entries(position, F.col("v").cast("double")).alias("entries"))
-        .withColumn("vals", zero_filled("entries", F.col("n_rows") * F.col("n_cols")))
-        .drop("entries")
-    )
+    entries = placed.withColumns(tile_extent(shape, size)).withColumn("at", position)
+    return pack_arrays(entries, ["bi", "bj", "n_rows", "n_cols"], F.col("n_rows") * F.col("n_cols"))
 
 
 def from_blocks(tiles: DataFrame, size: int = DEFAULT_TILE_SIZE) -> DataFrame:
@@ -167,7 +160,7 @@ def _add_up_buffered(tiles: Iterable[Tile]) -> Iterator[Tile]:
         if place in sums:
             sums[place] = _add(sums[place], tile)
             continue
-        if held >= _BUFFER_VALUES:
+        if held >= BUFFER_VALUES:
             yield from sums.items()
             sums, held = {}, 0
         sums[place] = tile
@@ -180,7 +173,7 @@ def _to_batches(tiles: Iterable[Tile]) -> Iterator[pa.RecordBatch]:
     for place, tile in tiles:
         pending.append((place, tile))
         held += tile.size
-        if held >= _BUFFER_VALUES:
+        if held >= BUFFER_VALUES:
             yield _to_batch(pending)
             pending, held = [], 0
     if pending:

@@ -7,6 +7,8 @@ from gridloom.functions.numeric import Operand, as_column, quotient
 from gridloom.plans.joins import shuffle_tasks
 from gridloom.schemas import Keys, Shape
 
+# A row segment is as long as the bits of a non-negative 64-bit integer.
+SEGMENT_LENGTH = 63
 # No generated array is longer than this for a matrix of up to 2**48 cells.
 _RUN = 2**16
 
@@ -43,5 +45,33 @@ def cell_grid(spark: SparkSession, shape: Shape | DataFrame, by: Keys = ()) -> D
     )
 
 
+def segment_start(column: Operand) -> Column:
+    """The ``first`` column of the row segment that holds a column."""
+    return as_column(column) - as_column(column) % SEGMENT_LENGTH
+
+
+def segment_columns() -> Column:
+    """The columns of a row segment, as an array."""
+    return F.sequence("first", "last")
+
+
+def row_segments(spark: SparkSession, shape: Shape | DataFrame, by: Keys = ()) -> DataFrame:
+    """``cell_grid`` at a coarser grain: one row ``(*by, i, first, last, width)`` per row segment.
+
+    A segment covers the columns ``first`` to ``last`` of a matrix that has ``width`` columns. Joining
+    segments, and expanding them only afterwards, keeps a dense grid out of the shuffle.
+    """
+    if isinstance(shape, DataFrame):
+        n_segments = quotient(F.col("n_cols") + (SEGMENT_LENGTH - 1), SEGMENT_LENGTH)
+        coarse = shape.withColumns({"width": F.col("n_cols"), "n_cols": n_segments})
+        grid = cell_grid(spark, coarse, [*by, "width"])
+    else:
+        coarse = (shape[0], min(shape[1], -(-shape[1] // SEGMENT_LENGTH)))
+        grid = cell_grid(spark, coarse, by).withColumn("width", F.lit(shape[1]))
+    first = F.col("j") * SEGMENT_LENGTH
+    last = F.least(first + SEGMENT_LENGTH, "width") - 1
+    return grid.select(*by, "i", first.alias("first"), last.alias("last"), "width")
+
+
 def _coordinates(cell: str, n_cols: Operand) -> list[Column]:
     return [quotient(cell, n_cols).alias("i"), (F.col(cell) % as_column(n_cols)).alias("j")]

@@ -36,9 +36,9 @@ class PinnedMatrix:
         return self._cells.join(columns, self._keys).drop(*self._split.columns)
 
     def multiply(self, state: DataFrame, vector: Operand, name: str) -> DataFrame:
-        """The terms ``(i, name)`` of the matrix times an expression over the state, unsummed."""
-        entries = state.select("i", as_column(vector).alias("entry"))
-        return self.attach(entries).select("i", (F.col("v") * F.col("entry")).alias(name))
+        """The matrix times an expression over the state, as ``(i, name)`` for non-empty rows."""
+        terms = self.attach(state.select("i", as_column(vector).alias("entry")))
+        return terms.groupBy("i").agg(F.expr(f"sum(v * entry) AS `{name}`"))
 
 
 @contextmanager
@@ -74,9 +74,9 @@ def pinned(cells: DataFrame, by: Keys = (), message_bytes: int = 32) -> Iterator
 def add_terms(state: DataFrame, terms: DataFrame) -> DataFrame:
     """Sum every numeric column of both DataFrames per index ``i``; an empty sum is 0.
 
-    This brings a product into the state in the shuffle that sums it. A join would also square the
+    In a loop, both are already partitioned alike, so nothing moves. A join would square the
     optimizer's size estimate in every step, until computing the estimate dominates the loop.
     """
     both = state.unionByName(terms, allowMissingColumns=True)
-    sums = (or_zero(F.sum(name)).alias(name) for name in both.columns if name != "i")
-    return both.groupBy("i").agg(*sums)
+    names = (f"`{name}`" for name in both.columns if name != "i")
+    return both.groupBy("i").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in names))

@@ -1,9 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Each join first checks whether a side is within Spark's broadcast limit. If none is, it counts the
-rows per key and cuts the heaviest keys into pieces that different tasks join. The result is always
-that of the plain join. Counting reads the key columns one more time, so materialize an input that
-is costly to compute.
+Each join first checks whether a side is within Spark's broadcast limit. If none is, a small job
+estimates the rows per key, and the heaviest keys are cut into pieces that different tasks join. The
+estimates only shape the plan: every row is joined, and the result is that of the plain join.
 """
 
 from collections import defaultdict
@@ -14,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from gridloom import settings
+from gridloom.functions.draws import random_fraction
+from gridloom.functions.numeric import or_zero
 from gridloom.schemas import Keys
 
 # Pieces land in tasks by hash, so several per task are needed to even out the load.
 _PIECES_PER_TASK = 4
+# Key sizes are estimated from about this many rows per piece.
+_PROBES_PER_PIECE = 32
 
 
 class KeySplit:
@@ -106,8 +109,8 @@ def split_heavy_keys(rows: DataFrame, on: Keys) -> KeySplit:
     spark = rows.sparkSession
     piece_rows = settings.LOOKUP_PIECE_ROWS.get(spark)
     slots = _PIECES_PER_TASK * shuffle_tasks(spark)
-    counts = rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > piece_rows)
-    heaviest = counts.orderBy(F.desc("count")).take(slots)
+    counts = _probe(rows, on, piece_rows, "n").groupBy("key").agg(F.sum("n").alias("n"))
+    heaviest = counts.where(F.col("n") > piece_rows).orderBy(F.desc("n")).take(slots)
     return KeySplit(on, {key: min(_pieces(count, piece_rows), slots) for key, count in heaviest})
 
 
@@ -130,11 +133,10 @@ def _split_heavy_pairs(left: DataFrame, right: DataFrame, on: Keys) -> tuple[Key
     spark = left.sparkSession
     piece_rows = settings.PAIR_PIECE_ROWS.get(spark)
     slots = _PIECES_PER_TASK * shuffle_tasks(spark)
-    key = F.xxhash64(*on).alias("key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    counts = sides.groupBy("key").agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+    sides = _probe(left, on, piece_rows, "n_left").unionByName(
+        _probe(right, on, piece_rows, "n_right"), allowMissingColumns=True
     )
+    counts = sides.groupBy("key").agg(*(or_zero(F.sum(n)).alias(n) for n in ("n_left", "n_right")))
     work = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0)
     heavy = counts.where(F.greatest("n_left", "n_right") > piece_rows)
 
@@ -147,6 +149,17 @@ def _split_heavy_pairs(left: DataFrame, right: DataFrame, on: Keys) -> tuple[Key
     return KeySplit(on, down, "_left_piece"), KeySplit(on, across, "_right_piece")
 
 
+def _probe(rows: DataFrame, on: Keys, piece_rows: int, weight: str) -> DataFrame:
+    """The hashed ``key`` of one row in so many, with that number as its ``weight``.
+
+    Rows are chosen by a filter on their own columns. Spark pushes it below an aggregation on those
+    columns, so probing the result of a deduplication does not repeat its shuffle.
+    """
+    one_in = max(1, piece_rows // _PROBES_PER_PIECE)
+    chosen = rows.where(random_fraction(0, "probe", _row_hash(rows)) * one_in < 1)
+    return chosen.select(F.xxhash64(*on).alias("key"), F.lit(one_in).alias(weight))
+
+
 def _pieces(n_rows: int, piece_rows: int) -> int:
     """The smallest power of two that cuts ``n_rows`` into pieces of at most ``piece_rows``."""
     return 1 << (max(n_rows - 1, 0) // piece_rows).bit_length()

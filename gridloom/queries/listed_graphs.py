@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.graph import collection, shallow
 from gridloom.graph.edges import adjacency_shapes
-from gridloom.graph.walks import two_hop_walks
 from gridloom.jobs.graphs import check_shallow, square_row
 from gridloom.operators import cells
 from gridloom.queries import inputs
@@ -48,8 +47,8 @@ FROM graph_files g LEFT JOIN violations USING (graph_id)
 
 def shallow_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of vertices that keeps a graph from being shallow, under both rules."""
-    walks = two_hop_walks(inputs.listed_edges(spark, data_dir), BY_GRAPH)
-    return shallow.shallow_violations(walks, inputs.graph_list(spark, data_dir))
+    edges, graphs = inputs.listed_edges(spark, data_dir), inputs.graph_list(spark, data_dir)
+    return shallow.shallow_violations(edges, graphs)
 
 
 SHALLOW_VIOLATIONS_SQL = f"""

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions import parsing
+from gridloom.operators.cells import dense_segments, segment_value
+from gridloom.plans.grids import segment_columns
 from gridloom.plans.joins import fits_broadcast, shuffle_tasks
 from gridloom.plans.workspace import materialize, materialize_measured
-from gridloom.schemas import Keys
+from gridloom.schemas import Keys, Shape
 from gridloom.sources.folders import encode_folder_names, replacing_writer, unescape
 from gridloom.sources.quarantine import quarantine
 
@@ -108,6 +110,13 @@ def write_coo_text(cells: DataFrame, path: str, by: Keys = ()) -> None:
     write_sorted_lines(cells, F.concat_ws(" ", "i", "j", "v"), ["i", "j", "v"], path, by)
 
 
+def write_dense_text(cells: DataFrame, shape: Shape | DataFrame, path: str, by: Keys = ()) -> None:
+    """``write_coo_text`` of the densified matrix. The zeros are added only after the last shuffle."""
+    lines = F.transform(segment_columns(), lambda j: F.concat_ws(" ", "i", j, segment_value(j)))
+    segments = dense_segments(cells, shape, by)
+    write_sorted_lines(segments, F.array_join(lines, "\n"), ["i", "first"], path, by)
+
+
 def write_vector_text(vector: DataFrame, path: str) -> None:
     """Write one ``(index, value)`` line per entry, in any order. Fails if the path exists."""
     line = F.concat(F.lit("("), F.concat_ws(", ", "i", "v"), F.lit(")"))
