@@ -11,13 +11,14 @@ from gridloom.functions.numeric import or_zero
 from gridloom.graph.components import follow_labels, name_groups, weak_components
 from gridloom.graph.edges import neighbours, vertices, without_loops
 from gridloom.graph.structure import at_both_ends, normalized_adjacency
-from gridloom.operators.algebra import matrix_square
 from gridloom.plans.iteration import pinned
-from gridloom.plans.joins import lookup_join
+from gridloom.plans.joins import lookup_join, shuffle_tasks
 from gridloom.plans.ranking import top_per_group
 from gridloom.plans.workspace import checkpoint, materialize, materialize_measured
 
 _MOVES_PER_LEVEL = 5
+_MOVING_SHARE = 0.7
+_NEGLIGIBLE_FLOW = 1e-4
 
 
 def modularity_clusters(edges: DataFrame, seed: int, min_gain: float = 0.05) -> DataFrame:
@@ -45,16 +46,18 @@ def modularity_clusters(edges: DataFrame, seed: int, min_gain: float = 0.05) ->
 
 def markov_clusters(
     edges: DataFrame,
-    inflation: float = 2.0,
+    inflation: float = 1.4,
     flows_per_vertex: int = 12,
-    tolerance: float = 1e-3,
+    tolerance: float = 0.02,
     max_steps: int = 30,
 ) -> DataFrame:
     """Markov clustering (van Dongen, 2000), with each vertex's ``cluster_size``.
 
     Squaring the random-walk matrix lets flow spread. Raising its cells to the power ``inflation``
     and keeping each vertex's strongest flows lets it gather again, until every vertex sends its
-    flow to one attractor. Links start weighted down by degree, or a hub would attract all it touches.
+    flow to one attractor. A higher inflation gives smaller clusters; the default suits sparse graphs,
+    which the customary 2 breaks into groups of two or three. Links start weighted down by degree, or
+    a hub would attract all that it touches.
     """
     if inflation <= 1:
         raise ValueError(f"inflation must be above 1, got {inflation}")
@@ -64,23 +67,34 @@ def markov_clusters(
 
     flow, unrest = _sharpen(weights.union(loops), 1.0, flows_per_vertex)
     for _ in range(max_steps):
-        flow, unrest = _sharpen(matrix_square(flow), inflation, flows_per_vertex)
+        flow, unrest = _sharpen(_spread(flow), inflation, flows_per_vertex)
         if unrest < tolerance:
             break
     attractions = flow.where(F.col("place") == 1).select("i", "j")
     return weak_components(attractions).toDF("vertex_id", "cluster_id", "cluster_size")
 
 
+def _spread(flow: DataFrame) -> DataFrame:
+    """The square of a matrix with short rows. Whole rows are shuffled, not the many more terms."""
+    rows = flow.groupBy(F.col("i").alias("k")).agg(F.collect_list(F.struct("j", "v")).alias("row"))
+    selected = lookup_join(flow.select("i", "j", "v").toDF("i", "k", "share"), rows, ["k"])
+    by_source = selected.repartition(shuffle_tasks(flow.sparkSession), "i")
+    terms = by_source.select("i", "share", F.inline("row"))
+    return terms.groupBy("i", "j").agg(F.sum(F.col("share") * F.col("v")).alias("v"))
+
+
 def _sharpen(flow: DataFrame, power: float, keep: int) -> tuple[DataFrame, float]:
-    """Prune, inflate and rescale each row. Also gives the mean distance of the rows from even."""
-    row = Window.partitionBy("i")
-    strongest = top_per_group(flow, ["i"], [F.round("v", 12).desc(), F.asc("j")], keep)
-    share = F.col("v") ** power / F.sum(F.col("v") ** power).over(row)
+    """Prune, inflate and rescale each row, and measure the rows' mean unrest.
+
+    A row is at rest when its flows are equal, which is when the largest equals the sum of squares.
+    """
+    row, v = Window.partitionBy("i"), F.col("v")
     is_first = F.col("place") == 1
-    unevenness = F.sum(F.when(is_first, F.col("v"))) - F.sum(F.col("v") ** 2)
+    strongest = top_per_group(flow, ["i"], [v.cast("float").desc(), F.asc("j")], keep)
+    shares = strongest.withColumn("v", v**power).withColumn("v", v / F.sum(v).over(row))
+    judged = shares.withColumn("unrest", F.when(is_first, v / F.sum(v * v).over(row) - 1))
     saved, measured = materialize_measured(
-        strongest.withColumn("v", share).where(is_first | (F.col("v") >= 1e-4)),
-        unrest=or_zero(F.try_divide(unevenness, F.count_if(is_first))),
+        judged.where(is_first | (v >= _NEGLIGIBLE_FLOW)), unrest=or_zero(F.avg("unrest"))
     )
     return saved, measured["unrest"]
 
@@ -117,7 +131,7 @@ def _choose(options: DataFrame, total: int, seed: int, step: int) -> DataFrame:
     others = F.col("volume") - or_zero("own_degree")
     gain = F.col("weight") / F.col("degree") - others / total
     tie_break = F.when(is_own, 1.0).otherwise(random_fraction(seed, "tie", "label")) * 1e-12
-    may_move = random_fraction(seed, f"move-{step}", "i") < 0.7
+    may_move = random_fraction(seed, f"move-{step}", "i") < _MOVING_SHARE
     return (
         options.where(is_own | may_move)
         .groupBy("i", "degree")

@@ -4,6 +4,8 @@ Both spread the lowest *label* through the graph. A vertex starts with the hash
 orders the vertices at random and, being one-to-one on 64-bit integers, never confuses two.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from gridloom.graph.edges import both_directions, neighbours, vertices, without_
 from gridloom.graph.relaxation import relax, relax_steps
 from gridloom.graph.structure import at_both_ends, directed_degrees
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import materialize, materialize_measured
+from gridloom.plans.workspace import materialize, materialize_measured, small_frame
 
 _STEPS_PER_CONTRACTION = 6
 
@@ -32,30 +34,31 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Labels spread along the edges and against them at once. A vertex that gets the same label both
     ways shares a component with that label's owner. An edge whose ends differ in either label lies
     on no cycle and is dropped. What remains is treated again, with a new order of the vertices.
+    The first attempt spreads only the label of the busiest vertex, which settles the giant
+    component of most graphs with one message per edge and direction.
     """
     remaining = without_loops(edges).select("i", "j")
-    found = remaining.select("i", F.col("j").alias("label")).where(F.lit(False))
-    attempt = 0
-    while True:
-        remaining, size = materialize_measured(_trim(remaining), n_edges=F.count("*"))
-        if size["n_edges"] == 0:
+    found = small_frame(edges.sparkSession, [], "i bigint, attempt int, label bigint")
+    is_settled = F.col("ahead") == F.col("behind")
+    alike = F.col("ahead_i").eqNullSafe(F.col("ahead_j")) & F.col("behind_i").eqNullSafe(F.col("behind_j"))
+    is_open = F.coalesce(F.col("ahead_i") != F.col("behind_i"), F.lit(True))
+    for attempt in itertools.count():
+        seeds = vertices(remaining) if attempt else _busiest_vertex(remaining)
+        labels = materialize(_labels_both_ways(remaining, seeds, attempt))
+        found = found.union(labels.where(is_settled).select("i", F.lit(attempt), "ahead"))
+        undecided = at_both_ends(remaining, labels, "left").where(alike & is_open)
+        remaining, n_edges = _trim(undecided.select("i", "j"))
+        if n_edges == 0:
             return name_groups(edges, found)
-        labels = materialize(_labels_both_ways(remaining, attempt))
-        is_settled = F.col("ahead") == F.col("behind")
-        found = found.union(labels.where(is_settled).select("i", "ahead"))
-        alike = (F.col("ahead_i") == F.col("ahead_j")) & (F.col("behind_i") == F.col("behind_j"))
-        unsettled = at_both_ends(remaining, labels.where(~is_settled))
-        remaining = materialize(unsettled.where(alike).select("i", "j"))
-        attempt += 1
 
 
 def name_groups(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Name each group of ``(i, label)`` by its smallest vertex. Unlabelled vertices stand alone."""
-    labels = materialize(labels)
-    groups = labels.groupBy("label").agg(F.min("i").alias("smallest"), F.count("*").alias("size"))
+    """Name each group of equally labelled vertices ``i`` by its smallest. Others stand alone."""
+    keys = labels.drop("i").columns
+    groups = labels.groupBy(*keys).agg(F.min("i").alias("smallest"), F.count("*").alias("size"))
     return (
         vertices(edges)
-        .join(lookup_join(labels, groups, ["label"]), "i", "left")
+        .join(lookup_join(labels, materialize(groups), keys), "i", "left")
         .select(
             F.col("i").alias("vertex_id"),
             F.coalesce("smallest", "i").alias("component_id"),
@@ -88,21 +91,30 @@ def _connected_labels(links: DataFrame, level: int = 0) -> DataFrame:
     return follow_labels(labels, materialize(_connected_labels(contracted, level + 1)))
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges of vertices that cannot be on a cycle, as nothing enters or nothing leaves."""
+def _busiest_vertex(edges: DataFrame) -> DataFrame:
+    n_walks = F.col("out_degree").cast("double") * F.col("in_degree")
+    return materialize(directed_degrees(edges).orderBy(n_walks.desc(), "i").limit(1))
+
+
+def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Drop the edges of vertices that nothing enters or nothing leaves, and count the rest."""
+    edges = materialize(edges)
     passable = directed_degrees(edges).where(F.least("out_degree", "in_degree") > 0)
-    return at_both_ends(edges, passable.select("i"), "left_semi").select("i", "j")
+    kept = at_both_ends(edges, passable.select("i"), "left_semi").select("i", "j")
+    kept, size = materialize_measured(kept, n_edges=F.count("*"))
+    return kept, size["n_edges"]
 
 
-def _labels_both_ways(edges: DataFrame, attempt: int) -> DataFrame:
-    """Per vertex, the lowest label that it reaches (``ahead``) and that reaches it (``behind``)."""
-    seeds = vertices(edges).select(
+def _labels_both_ways(edges: DataFrame, seeds: DataFrame, attempt: int) -> DataFrame:
+    """Per vertex, the lowest seed label that it reaches (``ahead``) or is reached by (``behind``)."""
+    is_forward, value = F.col("is_forward"), F.col("value")
+    labelled = seeds.select(
         F.explode(F.lit([True, False])).alias("is_forward"),
         "i",
         F.xxhash64(F.lit(attempt), "i").alias("value"),
     )
-    lowest = relax(both_directions(edges).withColumn("v", F.lit(0)), seeds, ["is_forward"])
+    lowest = relax(both_directions(edges).withColumn("v", F.lit(0)), labelled, ["is_forward"])
     return lowest.groupBy("i").agg(
-        F.max_by("value", "is_forward").alias("ahead"),
-        F.min_by("value", "is_forward").alias("behind"),
+        F.min(F.when(is_forward, value)).alias("ahead"),
+        F.min(F.when(~is_forward, value)).alias("behind"),
     )

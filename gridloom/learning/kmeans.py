@@ -26,7 +26,10 @@ def kmeans_rows(rows: DataFrame, width: int, k: int, seed: int, max_steps: int =
     rows, seen = materialize_measured(rows.select("i", "vals"), n_rows=F.count("*"))
     if seen["n_rows"] and k > 1:
         points = rows.withColumn("features", array_to_vector("vals"))
-        estimator = KMeans(k=k, seed=seed, maxIter=max_steps, tol=0.0, predictionCol="cluster_id")
+        # The default block solver fails where there are fewer distinct rows than clusters.
+        estimator = KMeans(
+            k=k, seed=seed, maxIter=max_steps, tol=0.0, solver="row", predictionCol="cluster_id"
+        )
         assigned = estimator.fit(points).transform(points).drop("features")
     else:
         assigned = rows.withColumn("cluster_id", F.lit(0))

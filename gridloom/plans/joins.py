@@ -111,7 +111,9 @@ def split_heavy_keys(rows: DataFrame, on: Keys) -> KeySplit:
     slots = _PIECES_PER_TASK * shuffle_tasks(spark)
     counts = _probe(rows, on, piece_rows, "n").groupBy("key").agg(F.sum("n").alias("n"))
     heaviest = counts.where(F.col("n") > piece_rows).orderBy(F.desc("n")).take(slots)
-    return KeySplit(on, {key: min(_pieces(count, piece_rows), slots) for key, count in heaviest})
+    # Another piece costs only one more copy of a looked-up row, so heavy keys are cut finely.
+    pieces = {key: _PIECES_PER_TASK * min(_pieces(n, piece_rows), slots) for key, n in heaviest}
+    return KeySplit(on, pieces)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

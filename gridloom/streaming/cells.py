@@ -28,7 +28,7 @@ def follow_cells(
     The highest write id per cell wins, whenever it arrives. Invalid writes go to ``quarantine``
     under the output path.
     """
-    cells = _cell_table(spark, output_path)
+    cells = _cell_table(spark, f"{output_path}/result")
 
     def handle(writes: DataFrame, batch: int) -> None:
         valid = quarantine(writes, cell_fault(), f"{output_path}/quarantine/batch={batch}")
@@ -53,7 +53,7 @@ def follow_matvec(
     rather than adjusted, so an overwritten value leaves no floating-point residue.
     """
     x = spark.read.schema(schemas.VECTOR).parquet(vector_path).where(is_finite("v"))
-    cells = _cell_table(spark, output_path)
+    cells = _cell_table(spark, f"{output_path}/cells")
     product = runner.result_table(spark, output_path, f"{schemas.VECTOR}, stored bigint", ["i"])
 
     def handle(writes: DataFrame, batch: int) -> None:
@@ -98,6 +98,6 @@ def follow_write_stats(
     return runner.maintain(hours, output_path, ["matrix", "hour_start"])
 
 
-def _cell_table(spark: SparkSession, output_path: str) -> VersionedTable:
+def _cell_table(spark: SparkSession, path: str) -> VersionedTable:
     schema = f"matrix string, {schemas.MATRIX}, write_id bigint"
-    return VersionedTable(spark, f"{output_path}/cells", schema, _latest_writes)
+    return VersionedTable(spark, path, schema, _latest_writes)

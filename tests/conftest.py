@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.buffer.pageSize": "2m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Results must not depend on the session's time zone, so the tests use an awkward one.

@@ -1,6 +1,9 @@
 """Small DataFrames in and out of tests."""
 
+import io
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +47,14 @@ def array_of(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
 def stacked(rows: DataFrame) -> np.ndarray:
     """The ``vals`` of dense rows in the order of their first column."""
     return np.array([row.vals for row in sorted(rows.collect())])
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, taken in name order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
