@@ -53,7 +53,7 @@ def solve(
             if least_error <= target or stalled == _STALLED_STEPS:
                 break
             moved = state.withColumn("z", F.col("z") + correction).drop("residual")
-            applied = add_terms(moved, matrix.multiply(moved, "z", "image"))
+            applied = add_terms(moved, matrix.multiply(moved, "z", "image")).where(has_diagonal)
             checked = applied.withColumn("residual", F.col("rhs") - F.col("image")).drop("image")
             state, seen = checkpoint_measured(checked, **measures)
             if seen["error"] < least_error:

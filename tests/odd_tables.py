@@ -97,7 +97,8 @@ def _writes(rng: random.Random) -> list[tuple]:
     for i in range(30):
         cells += [("s", i, i, rng.choice([-14.0, 13.0])), ("s", i, rng.randrange(34), _quarter(rng))]
         cells += [("s", i, i + 1, _quarter(rng)), cells[-2]]
-    cells += [("s", 31, 31, 0.0), ("zeros", 1, 2, 0.0), ("zeros", 1, 2, -0.0)]
+    cells += [("s", 31, 31, 0.0), ("s", 31, 2, 1.0), ("s", 33, 4, -2.0)]
+    cells += [("zeros", 1, 2, 0.0), ("zeros", 1, 2, -0.0)]
     cells += [("large", 0, n, v) for n, v in enumerate([2.0**63, -(2.0**63), 1e30, -2.75])]
     cells += [("r", i, j, (i % 3 + 1) * (j % 4) - 1.0) for i in range(12) for j in range(9)]
     cells += [("r", 100, 0, 2.0), ("r", 3, 207, 1.0)]
