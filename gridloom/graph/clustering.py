@@ -6,7 +6,7 @@ A cluster is named by its smallest vertex.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.draws import random_fraction
+from gridloom.functions.draws import random_bits, random_fraction
 from gridloom.functions.numeric import or_zero
 from gridloom.graph.components import follow_labels, name_groups, weak_components
 from gridloom.graph.edges import neighbours, vertices, without_loops
@@ -107,33 +107,30 @@ def _modularity(clusters: DataFrame, total: int) -> float:
 
 
 def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
-    """``(i, label)`` after a few steps of moving from one cluster per vertex."""
-    degrees = materialize(links.groupBy("i").agg(F.sum("v").cast("double").alias("degree")))
-    state = degrees.withColumn("label", F.col("i"))
+    """``(i, label)`` after a few steps of moving, starting from one cluster per vertex."""
+    degrees, seen = materialize_measured(
+        links.groupBy("i").agg(F.sum("v").alias("degree")), n_vertices=F.count("*")
+    )
+    placed = degrees.withColumns({"label": F.col("i"), "volume": F.col("degree")})
     with pinned(materialize(lookup_join(without_loops(links), degrees, ["i"]))) as matrix:
         for step in range(_MOVES_PER_LEVEL):
-            volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-            placed = lookup_join(state, volumes, ["label"])
-            offers = matrix.attach(placed.select("i", "label", "volume")).drop("j")
-            own = placed.withColumn("own_degree", F.col("degree"))
-            options = (
-                offers.unionByName(own, allowMissingColumns=True)
-                .groupBy("i", "degree", "label", "volume")
-                .agg(or_zero(F.sum("v")).alias("weight"), F.max("own_degree").alias("own_degree"))
-            )
-            state = checkpoint(_choose(options, total, seed, step))
-    return materialize(state.select("i", "label"))
-
-
-def _choose(options: DataFrame, total: int, seed: int, step: int) -> DataFrame:
-    """Each vertex's best cluster. A random part of the vertices stays, so that few swap places."""
-    is_own = F.isnotnull("own_degree")
-    others = F.col("volume") - or_zero("own_degree")
-    gain = F.col("weight") / F.col("degree") - others / total
-    tie_break = F.when(is_own, 1.0).otherwise(random_fraction(seed, "tie", "label")) * 1e-12
-    may_move = random_fraction(seed, f"move-{step}", "i") < _MOVING_SHARE
-    return (
-        options.where(is_own | may_move)
-        .groupBy("i", "degree")
-        .agg(F.max_by("label", gain + tie_break).alias("label"))
+            if step:
+                volumes = placed.groupBy("label").agg(F.sum("degree").alias("volume"))
+                placed = lookup_join(placed, volumes, ["label"], n_rows=seen["n_vertices"])
+            # A random part of the vertices stays put, so that few merely swap places.
+            may_move = random_fraction(seed, f"move-{step}", "i") < _MOVING_SHARE
+            offers = matrix.attach(placed.drop("degree")).where(may_move)
+            placed = checkpoint(_best_clusters(placed, offers, total, seed))
+    return materialize(placed.select("i", "label"))
+
+
+def _best_clusters(placed: DataFrame, offers: DataFrame, total: int, seed: int) -> DataFrame:
+    """Per vertex, its own or an offered cluster, whichever adds more to the modularity."""
+    options = (
+        offers.unionByName(placed.withColumn("own", F.col("degree")), allowMissingColumns=True)
+        .groupBy("i", "degree", "label", "volume")
+        .agg(or_zero(F.sum("v")).alias("weight"), or_zero(F.max("own")).alias("own"))
     )
+    gain = F.col("weight") / F.col("degree") - (F.col("volume") - F.col("own")) / total
+    preference = F.struct(gain, "own", random_bits(seed, "tie", "label"))
+    return options.groupBy("i", "degree").agg(F.max_by("label", preference).alias("label"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import or_zero, ratio
 from gridloom.graph.structure import directed_degrees
-from gridloom.plans.iteration import add_terms, pinned
+from gridloom.operators.cells import transpose
+from gridloom.plans.iteration import add_terms, pinned, step_value
 from gridloom.plans.workspace import checkpoint_measured
 
 
@@ -19,14 +20,13 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
     stranded = or_zero(F.sum(F.when(F.col("out_degree") == 0, F.col("score"))))
     # Scores are kept at a mean of 1 while iterating, so the vertex count comes with the first save.
     start = directed_degrees(edges).select("i", "out_degree", F.lit(1.0).alias("score"))
-    with pinned(edges.select("j", "i", "v").toDF("i", "j", "v")) as incoming:
+    share, damped_inflow = ratio("score", "out_degree"), damping * F.col("inflow")
+    with pinned(transpose(edges)) as incoming:
         state, sums = checkpoint_measured(start, stranded=stranded, n_vertices=F.count("*"))
-        n_vertices = max(sums["n_vertices"], 1)
-        for _ in range(steps):
-            inflow = incoming.multiply(state, ratio("score", "out_degree"), "inflow")
-            score = 1 - damping + damping * (F.col("inflow") + sums["stranded"] / n_vertices)
-            gathered = add_terms(state.drop("score"), inflow)
-            state, sums = checkpoint_measured(
-                gathered.select("i", "out_degree", score.alias("score")), stranded=stranded
-            )
-    return state.select(F.col("i").alias("vertex_id"), (F.col("score") / n_vertices).alias("score"))
+        n_vertices = sums["n_vertices"]
+        for _ in range(steps if n_vertices else 0):
+            base = step_value(1 - damping + damping * sums["stranded"] / n_vertices)
+            gathered = add_terms(state.drop("score"), incoming.multiply(state, share, "inflow"))
+            scored = gathered.select("i", "out_degree", (base + damped_inflow).alias("score"))
+            state, sums = checkpoint_measured(scored, stranded=stranded)
+    return state.select("i", ratio("score", n_vertices)).toDF("vertex_id", "score")

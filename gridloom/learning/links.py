@@ -1,5 +1,7 @@
 """Predicting which vertices two hops apart will be joined by an edge."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +15,20 @@ from gridloom.plans.workspace import materialize
 _N_FEATURES = 7
 
 
-def predict_links(sightings: DataFrame, history_share: float = 0.75) -> DataFrame:
+def predict_links(sightings: DataFrame, learn_from: datetime) -> DataFrame:
     """``(i, j, score)`` for the pairs that two sighted edges join, but no single edge yet.
 
-    The model learns from the sightings' own past. The earliest ``history_share`` of the edges gives
-    the pairs and their features, and the later edges say which of those pairs were then joined.
+    The model learns from the sightings' own past. The graph as it stood at ``learn_from`` gives
+    pairs and their features, and the edges seen since say which of those pairs were then joined.
     If none or all of them were, there is nothing to learn and every score is 0.5.
     """
-    first_seen = F.min(F.unix_micros("seen_at")).alias("since")
-    edges = materialize(sightings.where(F.isnotnull("seen_at")).groupBy("i", "j").agg(first_seen))
-    split = edges.agg(F.percentile_approx("since", history_share)).first()[0]
-
-    examples = _open_pairs(edges.where(F.col("since") <= split)).join(edges, ["i", "j"], "left")
-    examples = examples.withColumn("joined", F.isnotnull("since"))
-    score = fit_logistic(examples, _N_FEATURES, "joined", penalty=1e-6, tolerance=1e-5)
-    return _open_pairs(edges).select("i", "j", (F.lit(0.5) if score is None else score).alias("score"))
+    timed = sightings.where(F.isnotnull("seen_at"))
+    edges = materialize(timed.groupBy("i", "j").agg(F.min("seen_at").alias("since")))
+    earlier = _open_pairs(edges.where(F.col("since") < learn_from))
+    examples = earlier.join(edges, ["i", "j"], "left").withColumn("joined", F.isnotnull("since"))
+    model = fit_logistic(examples, _N_FEATURES, "joined", penalty=1e-6, tolerance=1e-5)
+    score = F.lit(0.5) if model is None else model
+    return _open_pairs(edges).select("i", "j", score.alias("score"))
 
 
 def _open_pairs(edges: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def classify_vertices(
             gathered = seeds.union(sent).groupBy("i", "category")
             scores = checkpoint(gathered.agg(F.sum("score").alias("score")))
 
-    strongest = F.min_by("category", F.struct(-F.col("score"), "category"))
+    # Scores are compared in single precision, so that the order of summing cannot decide a tie.
+    strongest = F.min_by("category", F.struct(-F.col("score").cast("float"), "category"))
     most_common = seeds.groupBy("category").agg(F.sum("score").alias("score")).agg(strongest)
     return (
         members.join(given, "i", "left")

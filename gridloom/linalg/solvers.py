@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.numeric import euclidean_norm, or_zero, ratio
 from gridloom.graph.edges import vertices
 from gridloom.operators.cells import transpose
-from gridloom.plans.iteration import add_terms, pinned
+from gridloom.plans.iteration import add_terms, pinned, step_value
 from gridloom.plans.workspace import checkpoint_measured
 
 # Jacobi's method is given up after this many steps in a row that do not shrink its correction.
@@ -21,12 +21,14 @@ def power_iteration(cells: DataFrame, steps: int) -> DataFrame:
     ``growth`` is the length of the last product, which estimates the eigenvalue's magnitude.
     """
     state, length = vertices(cells).withColumn("y", F.lit(1.0)), 1.0
+    norm = euclidean_norm("y")
     with pinned(cells) as matrix:
         for _ in range(steps):
-            terms = matrix.multiply(state, ratio("y", length), "y")
-            product = add_terms(state.select("i"), terms)
-            state, measured = checkpoint_measured(product, length=euclidean_norm("y"))
-            length = measured["length"]
+            product = matrix.multiply(state, F.col("y") / step_value(length), "y")
+            state, seen = checkpoint_measured(add_terms(state.select("i"), product), length=norm)
+            length = seen["length"]
+            if length == 0:
+                break
     return state.select("i", or_zero(ratio("y", length)).alias("v"), F.lit(length).alias("growth"))
 
 
@@ -98,14 +100,15 @@ def least_squares(
 
             carry, energy = sums["energy"] / energy, sums["energy"]
             stride = energy / (sums["curvature"] - carry * energy / stride)
-            direction = scaled + carry * F.col("direction")
-            direction_image = F.col("image") + carry * F.col("direction_image")
+            kept, taken = step_value(carry), step_value(stride)
+            direction = scaled + kept * F.col("direction")
+            direction_image = F.col("image") + kept * F.col("direction_image")
             state = state.withColumns(
                 {
                     "direction": direction,
                     "direction_image": direction_image,
-                    "z": F.col("z") + stride * direction,
-                    "residual": F.col("residual") - stride * direction_image,
+                    "z": F.col("z") + taken * direction,
+                    "residual": F.col("residual") - taken * direction_image,
                 }
             )
     raise RuntimeError(f"least squares did not converge in {max_steps} steps")

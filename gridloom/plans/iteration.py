@@ -9,16 +9,16 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import settings
-from gridloom.functions.numeric import Operand, as_column, or_zero
+from gridloom.functions.numeric import Operand, as_column
 from gridloom.plans.joins import KeySplit, split_heavy_keys
 from gridloom.schemas import Keys
 
 # Message bytes per task: tasks are added to fill the cluster, but not below the smaller figure.
-_MIN_TASK_BYTES = 2**20
+_MIN_TASK_BYTES = 2**19
 _MAX_TASK_BYTES = 2**27
 
 
@@ -59,10 +59,10 @@ def pinned(cells: DataFrame, by: Keys = (), message_bytes: int = 32) -> Iterator
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.codegen.useIdInClassName": False,
     }
     with settings.overriding(spark, layout):
-        may_be_skewed = n_cells > settings.LOOKUP_PIECE_ROWS.get(spark)
-        split = split_heavy_keys(cells, on) if may_be_skewed else KeySplit(on, {})
+        split = split_heavy_keys(cells, on, n_cells)
         keys = [*on, *split.columns]
         held = split.deal(cells).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
         try:
@@ -71,6 +71,15 @@ def pinned(cells: DataFrame, by: Keys = (), message_bytes: int = 32) -> Iterator
             held.unpersist()
 
 
+def step_value(value: float) -> Column:
+    """A number that changes from step to step, for use in expressions over the state.
+
+    A plain literal is written into the generated code, which would then be compiled and warmed up
+    anew in every step. An array element is passed in as data, which makes a step a third faster.
+    """
+    return F.expr(f"array(double('{float(value)!r}'))[int(i & 0)]")
+
+
 def add_terms(state: DataFrame, terms: DataFrame) -> DataFrame:
     """Sum every numeric column of both DataFrames per index ``i``; an empty sum is 0.
 

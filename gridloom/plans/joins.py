@@ -64,16 +64,19 @@ class KeySplit:
         return F.expr(f"CASE {cases} ELSE 1L END")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", n_rows: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Giving ``n_rows``, if it is
+    known, spares few rows the search for heavy keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    split = split_heavy_keys(rows, on)
+    split = split_heavy_keys(rows, on, n_rows)
     joined = split.deal(rows).join(split.copy(table), [*on, *split.columns], how)
     return joined.drop(*split.columns)
 
@@ -100,7 +103,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     return left.join(right.hint("merge"), keys).drop(*down.columns, *across.columns)
 
 
-def split_heavy_keys(rows: DataFrame, on: Keys) -> KeySplit:
+def split_heavy_keys(rows: DataFrame, on: Keys, n_rows: int | None = None) -> KeySplit:
     """Find the keys that have too many rows for one task.
 
     A few keys per task are enough: any further key is lighter than all of them, and so holds only
@@ -108,6 +111,8 @@ def split_heavy_keys(rows: DataFrame, on: Keys) -> KeySplit:
     """
     spark = rows.sparkSession
     piece_rows = settings.LOOKUP_PIECE_ROWS.get(spark)
+    if n_rows is not None and n_rows <= piece_rows:
+        return KeySplit(on, {})
     slots = _PIECES_PER_TASK * shuffle_tasks(spark)
     counts = _probe(rows, on, piece_rows, "n").groupBy("key").agg(F.sum("n").alias("n"))
     heaviest = counts.where(F.col("n") > piece_rows).orderBy(F.desc("n")).take(slots)

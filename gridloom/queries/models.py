@@ -1,8 +1,8 @@
 """Queries that fit models. Where part of the data is held out, the model never sees it."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.graph.edges import adjacency, neighbours, vertices
@@ -16,6 +16,7 @@ from gridloom.queries.inputs import ROW_WIDTH, SEED
 from gridloom.sources.folders import write_tables
 
 FORECAST_START = datetime(2024, 3, 22, tzinfo=UTC)
+LEARNING_PERIOD = timedelta(days=7)
 
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,13 @@ def vertex_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs two hops apart at the forecast's start, and say which were ``linked`` later."""
     sightings = inputs.sightings(spark, data_dir)
-    scores = predict_links(sightings.where(F.col("seen_at") < FORECAST_START))
+    known = sightings.where(F.col("seen_at") < FORECAST_START)
+    scores = predict_links(known, learn_from=FORECAST_START - LEARNING_PERIOD)
     later = adjacency(sightings.where(F.col("seen_at") >= FORECAST_START))
     judged = scores.join(later, ["i", "j"], "left")
     return judged.select("i", "j", F.isnotnull("v").alias("linked"), "score")
 
 
-def _is_held_out_pair():
+def _is_held_out_pair() -> Column:
     """Whether ``i + j`` is a multiple of 10, computed so that it cannot overflow."""
     return (F.col("i") % 10 + F.col("j") % 10) % 10 == 0

@@ -1,0 +1,36 @@
+"""Iterative jobs give the same result when everything that executors hold is lost at every step."""
+
+import pytest
+from numpy.testing import assert_allclose
+
+from gridloom.graph.components import weak_components
+from gridloom.graph.pagerank import pagerank
+from gridloom.queries import inputs
+from tests.frames import rows_of
+
+
+def lose_executor_data(spark) -> None:
+    """Forget all shuffle output and drop all cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@pytest.mark.parametrize(
+    "job", [lambda edges: pagerank(edges, steps=3), weak_components], ids=["pagerank", "components"]
+)
+def test_job_survives_repeated_loss(spark, odd_dir, large_data_plans, monkeypatch, job):
+    edges = inputs.edges(spark, odd_dir)
+    expected = rows_of(job(edges))
+    checkpoint = type(edges).checkpoint
+
+    def checkpoint_then_lose(frame):
+        saved = checkpoint(frame)
+        lose_executor_data(spark)
+        return saved
+
+    monkeypatch.setattr(type(edges), "checkpoint", checkpoint_then_lose)
+    result = job(edges)
+    lose_executor_data(spark)
+    assert_allclose(rows_of(result), expected, rtol=1e-12)
