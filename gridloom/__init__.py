@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few NumPy kernels travel inside their tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -55,9 +55,9 @@ def markov_clusters(
 
     Squaring the random-walk matrix lets flow spread. Raising its cells to the power ``inflation``
     and keeping each vertex's strongest flows lets it gather again, until every vertex sends its
-    flow to one attractor. A higher inflation gives smaller clusters; the default suits sparse graphs,
-    which the customary 2 breaks into groups of two or three. Links start weighted down by degree, or
-    a hub would attract all that it touches.
+    flow to one attractor. A higher inflation gives smaller clusters; the default suits sparse
+    graphs, which the customary 2 breaks into groups of two or three. Links start weighted down by
+    degree, or a hub would attract all that it touches.
     """
     if inflation <= 1:
         raise ValueError(f"inflation must be above 1, got {inflation}")
@@ -132,5 +132,5 @@ def _best_clusters(placed: DataFrame, offers: DataFrame, total: int, seed: int)
         .agg(or_zero(F.sum("v")).alias("weight"), or_zero(F.max("own")).alias("own"))
     )
     gain = F.col("weight") / F.col("degree") - (F.col("volume") - F.col("own")) / total
-    preference = F.struct(gain, "own", random_bits(seed, "tie", "label"))
-    return options.groupBy("i", "degree").agg(F.max_by("label", preference).alias("label"))
+    merit = F.struct(gain, "own", random_bits(seed, "tie", "label"))
+    return options.groupBy("i", "degree").agg(F.max_by("label", merit).alias("label"))

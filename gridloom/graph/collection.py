@@ -30,7 +30,7 @@ def transitive_closure(edges: DataFrame, graphs: DataFrame) -> DataFrame:
 
 
 def graph_diameter(edges: DataFrame, graphs: DataFrame) -> DataFrame:
-    """Per graph: the pairs without a path, the diameter if there are none, and the mean distance."""
+    """Per graph: the unreachable pairs, the diameter if there are none, and the mean distance."""
     reached = (
         transitive_closure(edges, graphs)
         .groupBy("graph_id")
@@ -80,7 +80,8 @@ def _per_graph(
     """The non-zero cells of a matrix function of each graph, by the method that suits its size."""
     limit = settings.DENSE_VERTICES.get(graphs.sparkSession)
     sizes = graphs.select("graph_id", "n_vertices")
-    small, big = sizes.where(F.col("n_vertices").between(1, limit)), sizes.where(F.col("n_vertices") > limit)
+    small = sizes.where(F.col("n_vertices").between(1, limit))
+    big = sizes.where(F.col("n_vertices") > limit)
     cells = _apply_to_arrays(edges, small, dense)
     if big.isEmpty():
         return cells
@@ -131,8 +132,8 @@ def _sparse_distances(edges: DataFrame) -> DataFrame:
     while n_deepest:
         stride = min(2 * stride, depth) if n_deepest <= n_edges else 1
         deepest, strides = known.where(F.col("v") == depth), known.where(F.col("v") <= stride)
-        longer = product_terms(deepest, strides, _BY).select(*_BY, "i", "j", F.col("a") + F.col("b"))
-        merged = without_loops(known.union(longer)).groupBy(*_BY, "i", "j")
+        longer = product_terms(deepest, strides, _BY).withColumn("v", F.col("a") + F.col("b"))
+        merged = without_loops(known.union(longer.select(known.columns))).groupBy(*_BY, "i", "j")
         depth += stride
         known, found = materialize_measured(
             merged.agg(F.min("v").alias("v")), n_deepest=F.count_if(F.col("v") == depth)

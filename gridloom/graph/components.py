@@ -40,7 +40,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     remaining = without_loops(edges).select("i", "j")
     found = small_frame(edges.sparkSession, [], "i bigint, attempt int, label bigint")
     is_settled = F.col("ahead") == F.col("behind")
-    alike = F.col("ahead_i").eqNullSafe(F.col("ahead_j")) & F.col("behind_i").eqNullSafe(F.col("behind_j"))
+    alike = F.equal_null("ahead_i", "ahead_j") & F.equal_null("behind_i", "behind_j")
     is_open = F.coalesce(F.col("ahead_i") != F.col("behind_i"), F.lit(True))
     for attempt in itertools.count():
         seeds = vertices(remaining) if attempt else _busiest_vertex(remaining)
@@ -69,7 +69,8 @@ def name_groups(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def follow_labels(labels: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace each label by the label it has in ``merged``, as a vertex of a contracted graph."""
-    joined = lookup_join(labels, merged.select("i", "label").toDF("label", "next"), ["label"], "left")
+    onward = merged.select("i", "label").toDF("label", "next")
+    joined = lookup_join(labels, onward, ["label"], "left")
     return joined.select("i", F.coalesce("next", "label").alias("label"))
 
 
@@ -106,7 +107,7 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _labels_both_ways(edges: DataFrame, seeds: DataFrame, attempt: int) -> DataFrame:
-    """Per vertex, the lowest seed label that it reaches (``ahead``) or is reached by (``behind``)."""
+    """Per vertex, the lowest label that it reaches (``ahead``) or is reached by (``behind``)."""
     is_forward, value = F.col("is_forward"), F.col("value")
     labelled = seeds.select(
         F.explode(F.lit([True, False])).alias("is_forward"),

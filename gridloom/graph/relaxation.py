@@ -1,7 +1,7 @@
 """Spreading the lowest value through a graph: the loop behind distances and components.
 
-The state is ``(*by, i, value, is_fresh)``. In a step, vertex ``i`` takes ``v + value`` from any edge
-``(i, j, v)`` if that is lower than its own value. Only fresh values, those lowered by the step
+The state is ``(*by, i, value, is_fresh)``. In a step, vertex ``i`` takes ``v + value`` from any
+edge ``(i, j, v)`` if that is lower than its own value. Only fresh values, those lowered by the step
 before, are sent.
 """
 

@@ -26,7 +26,8 @@ _RULE = "exempt_antidiagonal"
 def shallow_violations(edges: DataFrame, graphs: DataFrame) -> DataFrame:
     """Every violation ``(graph_id, i, j, exempt)`` of the strict rule, for many graphs.
 
-    ``graphs`` is ``(graph_id, n_vertices)``. ``exempt`` marks the pairs that the default rule excuses.
+    ``graphs`` is ``(graph_id, n_vertices)``. ``exempt`` marks the pairs that the default rule
+    excuses.
     """
     segments = _missed_targets(edges, graphs).where(F.col("missed") != 0)
     pairs = segments.withColumn("j", F.explode(segment_columns()))

@@ -1,6 +1,6 @@
 """The local structure of a graph: degrees, triangles, its Laplacian and its contraction."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import or_zero, ratio
@@ -11,7 +11,7 @@ from gridloom.plans.workspace import materialize
 
 
 def at_both_ends(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up per-vertex ``values``, keyed by ``i``. A column ``x`` arrives as ``x_i`` and ``x_j``."""
+    """Look up ``values``, keyed by vertex ``i``. A column ``x`` arrives as ``x_i`` and ``x_j``."""
     names = [name for name in values.columns if name != "i"]
     for end in ("i", "j"):
         renamed = values.select("i", *names).toDF(end, *(f"{name}_{end}" for name in names))
@@ -38,11 +38,9 @@ def row_degrees(edges: DataFrame) -> DataFrame:
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """Per vertex, both degrees and the number of others joined to it in both directions."""
-    links = (
-        both_directions(edges)
-        .groupBy("i", "j")
-        .agg(F.bool_or("is_forward").alias("leaves"), F.bool_or(~F.col("is_forward")).alias("enters"))
-    )
+    leaves, enters = F.bool_or("is_forward"), F.bool_or(~F.col("is_forward"))
+    pairs = both_directions(edges).groupBy("i", "j")
+    links = pairs.agg(leaves.alias("leaves"), enters.alias("enters"))
     is_mutual = F.col("leaves") & F.col("enters") & (F.col("i") != F.col("j"))
     return links.groupBy(F.col("i").alias("vertex_id")).agg(
         F.count_if("leaves").alias("out_degree"),
@@ -61,7 +59,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     links = materialize(neighbours(edges))
     degrees = row_degrees(links)
 
-    def rank(end: str):
+    def rank(end: str) -> Column:
         return F.struct(F.col(f"degree_{end}").alias("degree"), F.col(end).alias("id"))
 
     upward = at_both_ends(links, degrees).where(rank("i") < rank("j"))
@@ -91,7 +89,7 @@ def normalized_adjacency(links: DataFrame) -> DataFrame:
 def normalized_laplacian(edges: DataFrame) -> DataFrame:
     """The symmetric normalized Laplacian of the vertices that have a neighbour."""
     links = materialize(neighbours(edges))
-    diagonal = links.select("i").distinct().select("i", F.col("i").alias("j"), F.lit(1.0).alias("v"))
+    diagonal = links.select("i").distinct().withColumns({"j": F.col("i"), "v": F.lit(1.0)})
     return diagonal.union(normalized_adjacency(links).withColumn("v", -F.col("v")))
 
 

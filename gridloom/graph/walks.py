@@ -34,14 +34,15 @@ def cheapest_two_hop(costs: DataFrame) -> DataFrame:
 
 
 def link_suggestions(edges: DataFrame, k: int) -> DataFrame:
-    """Per vertex, the ``k`` missing edges that most two-edge walks support; ties go to smaller j."""
+    """Per vertex, the ``k`` missing edges with the most two-edge walks; ties go to smaller j."""
     walks = product_terms(edges, edges).select("i", "j", F.lit(False).alias("is_edge"))
     pairs = (
         without_loops(walks.union(edges.select("i", "j", F.lit(True))))
         .groupBy("i", "j")
         .agg(F.count("*").alias("n_walks"), F.bool_or("is_edge").alias("is_edge"))
+        .where(~F.col("is_edge"))
     )
-    ranked = top_per_group(pairs.where(~F.col("is_edge")), ["i"], [F.desc("n_walks"), F.asc("j")], k)
+    ranked = top_per_group(pairs, ["i"], [F.desc("n_walks"), F.asc("j")], k)
     return ranked.select("i", "place", "j", "n_walks")
 
 
@@ -75,7 +76,7 @@ def _busiest_hubs(edges: DataFrame) -> list[int]:
 
 
 def _touched_hubs(edges: DataFrame, hubs: list[int]) -> DataFrame:
-    """Per vertex, the hubs that an edge of it ``enters`` and those that an edge to it ``leaves``."""
+    """Per vertex, the hubs that it points to (``enters``) and that point to it (``leaves``)."""
     place = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("j"))
     return (
         both_directions(edges)

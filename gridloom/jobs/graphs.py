@@ -1,8 +1,8 @@
 """Jobs on graphs: collections of edge files, and the sightings of one large graph.
 
-``graphs_path`` is a Parquet list ``(graph_id, file_name, n_vertices)``. ``lines_path`` is the folder
-with those files, or with ``line_format="parquet"`` a table ``(graph_id, line_no, line)``. Invalid
-lines, vertices out of range and lines of unlisted graphs are quarantined.
+``graphs_path`` is a Parquet list ``(graph_id, file_name, n_vertices)``. ``lines_path`` is the
+folder with those files, or with ``line_format="parquet"`` a table ``(graph_id, line_no, line)``.
+Invalid lines, vertices out of range and lines of unlisted graphs are quarantined.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -39,7 +39,8 @@ class Factors(NamedTuple):
     def by_axis(self) -> DataFrame:
         """Both factors as one table ``(axis, idx, vals)``."""
         rows = self.rows.select(F.lit("row"), "i", "vals")
-        return rows.union(self.columns.select(F.lit("col"), "i", "vals")).toDF("axis", "idx", "vals")
+        columns = self.columns.select(F.lit("col"), "i", "vals")
+        return rows.union(columns).toDF("axis", "idx", "vals")
 
 
 def factorize(

@@ -1,7 +1,7 @@
 """Learning about vertices by smoothing over their links.
 
-``links`` is a symmetric 0/1 matrix, and ``members`` lists the vertices ``i`` to report on. Links are
-weighted down by the degrees of their ends, so that a hub does not blur all that it touches.
+``links`` is a symmetric 0/1 matrix, and ``members`` lists the vertices ``i`` to report on. Links
+are weighted down by the degrees of their ends, so that a hub does not blur all that it touches.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +28,10 @@ def classify_vertices(
     given = labels.where(F.isnotnull("category")).select(F.col("vertex_id").alias("i"), "category")
     given = materialize(given.join(members, "i", "left_semi"))
     scores = seeds = given.withColumn("score", F.lit(1.0))
+    passed_on = spread * F.col("v") * F.col("score")
     with pinned(materialize(normalized_adjacency(links))) as matrix:
         for _ in range(steps):
-            sent = matrix.attach(scores).select("i", "category", spread * F.col("v") * F.col("score"))
+            sent = matrix.attach(scores).select("i", "category", passed_on)
             gathered = seeds.union(sent).groupBy("i", "category")
             scores = checkpoint(gathered.agg(F.sum("score").alias("score")))
 

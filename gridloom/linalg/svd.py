@@ -93,7 +93,8 @@ def _best_eigenpairs(factor: np.ndarray, count: int) -> _Ritz:
     projected = (basis @ to_unit).T @ (image @ to_unit)
     values, rotation = np.linalg.eigh((projected + projected.T) / 2)
     values, vectors = values[::-1][:count], to_unit @ rotation[:, ::-1][:, :count]
-    return _Ritz(values, vectors, np.linalg.norm(image @ vectors - basis @ vectors * values, axis=0))
+    residuals = image @ vectors - basis @ vectors * values
+    return _Ritz(values, vectors, np.linalg.norm(residuals, axis=0))
 
 
 def _new_directions(factor: np.ndarray, ritz: _Ritz, count: int, floor: float) -> np.ndarray:

@@ -64,7 +64,9 @@ def tall_qr(rows: DataFrame, width: int) -> QR:
     spark = rows.sparkSession
     factor = triangular_factor(rows, "vals", width)
     if len(factor) < width:
-        return QR(small_frame(spark, [], schemas.DENSE_ROWS), small_frame(spark, [], schemas.MATRIX))
+        return QR(
+            small_frame(spark, [], schemas.DENSE_ROWS), small_frame(spark, [], schemas.MATRIX)
+        )
     cells = [(i, j, factor[i, j]) for i in range(width) for j in range(i, width)]
     return QR(_orthonormal_factor(rows, factor), small_frame(spark, cells, schemas.MATRIX))
 

@@ -89,7 +89,8 @@ def dense_segments(cells: DataFrame, shape: Shape | DataFrame, by: Keys = ()) ->
     """Every row segment of the shape, with a map of the cells that are ``stored`` in it."""
     keys = [*by, "i", "first"]
     stored = F.map_from_arrays(F.collect_list("j"), F.collect_list(or_zero("v")))
-    packed = cells.withColumn("first", segment_start("j")).groupBy(*keys).agg(stored.alias("stored"))
+    placed = cells.withColumn("first", segment_start("j"))
+    packed = placed.groupBy(*keys).agg(stored.alias("stored"))
     return row_segments(cells.sparkSession, shape, by).join(packed, keys, "left")
 
 

@@ -58,8 +58,8 @@ def segment_columns() -> Column:
 def row_segments(spark: SparkSession, shape: Shape | DataFrame, by: Keys = ()) -> DataFrame:
     """``cell_grid`` at a coarser grain: one row ``(*by, i, first, last, width)`` per row segment.
 
-    A segment covers the columns ``first`` to ``last`` of a matrix that has ``width`` columns. Joining
-    segments, and expanding them only afterwards, keeps a dense grid out of the shuffle.
+    A segment covers the columns ``first`` to ``last`` of a matrix that has ``width`` columns.
+    Joining segments, and expanding them only afterwards, keeps a dense grid out of the shuffle.
     """
     if isinstance(shape, DataFrame):
         n_segments = quotient(F.col("n_cols") + (SEGMENT_LENGTH - 1), SEGMENT_LENGTH)

@@ -17,8 +17,8 @@ BUFFER_VALUES = 2**22
 def pack_arrays(entries: DataFrame, keys: Keys, length: Operand) -> DataFrame:
     """Turn entries ``(*keys, at, v)`` into ``(*keys, vals)``, with 0 where there is no entry.
 
-    ``length`` may depend on the keys. It bounds a group, whose positions ``at`` must be distinct and
-    below it. A row with neither position nor value only makes its group exist.
+    ``length`` may depend on the keys. It bounds a group, whose positions ``at`` must be distinct
+    and below it. A row with neither position nor value only makes its group exist.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

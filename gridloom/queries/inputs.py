@@ -198,7 +198,9 @@ EDGES_SQL = """
 edges AS (SELECT DISTINCT src AS i, dst AS j FROM graph_edges WHERE src >= 0 AND dst >= 0),
 vertices AS (SELECT i FROM edges UNION SELECT j FROM edges),
 links AS (SELECT i, j FROM edges WHERE i <> j UNION SELECT j, i FROM edges WHERE i <> j),
-walks AS (SELECT i, j FROM edges UNION ALL SELECT p.i, q.j FROM edges p JOIN edges q ON p.j = q.i)"""
+walks AS (
+    SELECT i, j FROM edges UNION ALL SELECT p.i, q.j FROM edges p JOIN edges q ON p.j = q.i
+)"""
 
 
 def edge_costs(spark: SparkSession, data_dir: str) -> DataFrame:

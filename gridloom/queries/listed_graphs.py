@@ -83,7 +83,8 @@ FROM listed_pairs LEFT JOIN square USING (graph_id, i, j) WHERE i = {SPOT_CHECK_
 
 def densify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's matrix as a full grid, with zeros written out."""
-    stored = cells.merge_duplicates(inputs.listed_lines(spark, data_dir), "last", "line_no", BY_GRAPH)
+    lines = inputs.listed_lines(spark, data_dir)
+    stored = cells.merge_duplicates(lines, "last", "line_no", BY_GRAPH)
     return cells.densify(stored, adjacency_shapes(inputs.graph_list(spark, data_dir)), BY_GRAPH)
 
 

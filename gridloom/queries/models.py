@@ -69,7 +69,7 @@ def vertex_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the pairs two hops apart at the forecast's start, and say which were ``linked`` later."""
+    """Score the pairs two hops apart at the forecast's start, and say which were linked later."""
     sightings = inputs.sightings(spark, data_dir)
     known = sightings.where(F.col("seen_at") < FORECAST_START)
     scores = predict_links(known, learn_from=FORECAST_START - LEARNING_PERIOD)

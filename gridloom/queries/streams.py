@@ -49,7 +49,9 @@ HOURLY_WRITES_SQL = """
 SELECT matrix, make_timestamp(floor(epoch(written_at) / 3600)::BIGINT * 3600000000) AS hour_start,
        count(*) AS n_writes, count(*) FILTER (valid_v IS NULL) AS n_invalid,
        count(*) FILTER (valid_v <> 0) AS nnz, sqrt(coalesce(sum(valid_v * valid_v), 0)) AS norm
-FROM (SELECT DISTINCT *, if(i >= 0 AND j >= 0 AND isfinite(v), v, NULL) AS valid_v FROM matrix_cells)
+FROM (
+    SELECT DISTINCT *, if(i >= 0 AND j >= 0 AND isfinite(v), v, NULL) AS valid_v FROM matrix_cells
+)
 WHERE written_at IS NOT NULL GROUP BY ALL
 """
 
@@ -130,4 +132,5 @@ FROM seen p JOIN seen q ON p.dst = q.src WHERE q.micros - p.micros BETWEEN 1 AND
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> runner.Replay:
-    return runner.replay(spark, inputs.table_path(data_dir, table), inputs.TABLES[table], REPLAY_BATCHES)
+    path = inputs.table_path(data_dir, table)
+    return runner.replay(spark, path, inputs.TABLES[table], REPLAY_BATCHES)

@@ -1,7 +1,6 @@
 """Rejected input is kept with the reason for rejecting it, never dropped in silence."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gridloom.sources.folders import replacing_writer
 

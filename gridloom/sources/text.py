@@ -111,7 +111,7 @@ def write_coo_text(cells: DataFrame, path: str, by: Keys = ()) -> None:
 
 
 def write_dense_text(cells: DataFrame, shape: Shape | DataFrame, path: str, by: Keys = ()) -> None:
-    """``write_coo_text`` of the densified matrix. The zeros are added only after the last shuffle."""
+    """``write_coo_text`` of the densified matrix. Zeros are added after the last shuffle."""
     lines = F.transform(segment_columns(), lambda j: F.concat_ws(" ", "i", j, segment_value(j)))
     segments = dense_segments(cells, shape, by)
     write_sorted_lines(segments, F.array_join(lines, "\n"), ["i", "first"], path, by)

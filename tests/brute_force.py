@@ -19,8 +19,8 @@ def select(data_dir: str, tables: str, statement: str) -> list[tuple]:
 
 
 def matrix_cells(data_dir: str, name: str) -> dict[Edge, float]:
-    rows = select(data_dir, inputs.MATRICES_SQL, f"SELECT i, j, v FROM cells WHERE matrix = '{name}'")
-    return {(i, j): v for i, j, v in rows}
+    statement = f"SELECT i, j, v FROM cells WHERE matrix = '{name}'"
+    return {(i, j): v for i, j, v in select(data_dir, inputs.MATRICES_SQL, statement)}
 
 
 def as_array(cells: Mapping[Edge, float], shape: tuple[int, int] | None = None) -> np.ndarray:

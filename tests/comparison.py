@@ -23,7 +23,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """Both give the same columns, types and rows in any order; doubles may differ in last digits."""
+    """Both give the same columns, types and rows in any order, up to floating-point error."""
     assert_same_table(frame.toArrow(), run_sql(data_dir, sql))
 
 

@@ -1,14 +1,22 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session, the data folders and the query runs that the tests share."""
 
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from gridloom import settings
 from gridloom.session import build_session
 from tests import odd_tables
+from tests.frames import sorted_rows
+
+FOLDERS = ("sample", "odd", "empty")
 
 # With these options, a few rows already take the plans that are meant for large, skewed data.
 LARGE_DATA_PLANS = {
@@ -20,19 +28,44 @@ LARGE_DATA_PLANS = {
 }
 
 
+@dataclass(frozen=True)
+class Run:
+    """What one query gave on one data folder."""
+
+    is_sample: bool
+    data_dir: str
+    output_dir: str
+    table: pa.Table
+
+    @property
+    def rows(self) -> list[tuple]:
+        return sorted_rows(zip(*self.table.to_pydict().values()))
+
+    def written(self, name: str) -> list[tuple]:
+        """The rows of a table that the query wrote."""
+        return sorted_rows(zip(*pq.read_table(f"{self.output_dir}/{name}").to_pydict().values()))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "1000",
-        "spark.buffer.pageSize": "2m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Results must not depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # The tests run thousands of tiny jobs, so these options trade throughput for latency.
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.buffer.pageSize": "2m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("gridloom tests", options)
     session.sparkContext.setLogLevel("OFF")
@@ -59,18 +92,43 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_folder(tmp_path_factory.mktemp("odd"), odd_tables.odd_rows())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request, spark) -> str:
-    """Each data folder in turn. The odd one is run with the plans for large data."""
-    if request.param == "odd":
-        request.getfixturevalue("large_data_plans")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=FOLDERS)
+def run(request, query_runs) -> Run:
+    """The result of the query in the test's ``result`` mark, on each data folder in turn."""
+    return query_runs[request.node.nodeid].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start the queries of all selected tests, which mostly wait on small jobs, ahead of time.
+
+    Each data folder has a thread and a session of its own. The odd one uses the large-data plans.
+    """
+    sessions = {folder: spark.newSession() for folder in FOLDERS}
+    threads = {folder: ThreadPoolExecutor(max_workers=1) for folder in FOLDERS}
+    for key, value in LARGE_DATA_PLANS.items():
+        sessions["odd"].conf.set(key, value)
+
+    def execute(query: Callable, folder: str, data_dir: str, output_dir: str) -> Run:
+        writes_files = "output_dir" in inspect.signature(query).parameters
+        frame = query(sessions[folder], data_dir, *([output_dir] if writes_files else []))
+        return Run(folder == "sample", data_dir, output_dir, frame.toArrow())
+
+    runs = {}
+    for test in request.session.items:
+        if mark := test.get_closest_marker("result"):
+            folder = test.callspec.params["run"]
+            paths = request.getfixturevalue(f"{folder}_dir"), str(tmp_path_factory.mktemp("output"))
+            runs[test.nodeid] = threads[folder].submit(execute, mark.kwargs["of"], folder, *paths)
+    yield runs
+    for thread in threads.values():
+        thread.shutdown(cancel_futures=True)

@@ -12,10 +12,13 @@ from gridloom import schemas
 from gridloom.plans.workspace import small_frame
 
 
+def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows as sorted tuples, with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """All rows as sorted tuples, with nulls first."""
-    rows = (tuple(row) for row in frame.collect())
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted_rows(frame.collect())
 
 
 def sparse(spark: SparkSession, array) -> DataFrame:
@@ -44,9 +47,9 @@ def array_of(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return array
 
 
-def stacked(rows: DataFrame) -> np.ndarray:
-    """The ``vals`` of dense rows in the order of their first column."""
-    return np.array([row.vals for row in sorted(rows.collect())])
+def stacked(rows: Iterable[tuple]) -> np.ndarray:
+    """Rows ``(i, vals)`` as one array."""
+    return np.array([vals for _, vals in sorted(rows)])
 
 
 def physical_plan(frame: DataFrame) -> str:
@@ -57,4 +60,5 @@ def physical_plan(frame: DataFrame) -> str:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, taken in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]

@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All of it, bad text included, is made up for the tests."""
+"""A small data folder of awkward rows. All of it, bad text included, is made up for the tests."""
 
 import math
 import random
@@ -95,7 +95,8 @@ def _writes(rng: random.Random) -> list[tuple]:
             row = 0 if rng.random() < 0.2 else rng.randrange(42)
             cells.append((name, row, column, _quarter(rng)))
     for i in range(30):
-        cells += [("s", i, i, rng.choice([-14.0, 13.0])), ("s", i, rng.randrange(34), _quarter(rng))]
+        cells += [("s", i, i, rng.choice([-14.0, 13.0]))]
+        cells += [("s", i, rng.randrange(34), _quarter(rng))]
         cells += [("s", i, i + 1, _quarter(rng)), cells[-2]]
     cells += [("s", 31, 31, 0.0), ("s", 31, 2, 1.0), ("s", 33, 4, -2.0)]
     cells += [("zeros", 1, 2, 0.0), ("zeros", 1, 2, -0.0)]

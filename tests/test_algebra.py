@@ -23,7 +23,7 @@ B = [[2, 1], [-1, 0], [0, 4]]
 def operands(draw):
     n, k, m = (draw(st.integers(0, 7)) for _ in range(3))
     values = st.sampled_from([0.0, 0.0, 1.0, -1.0, 0.25, -3.0])
-    return draw(arrays(float, (n, k), elements=values)), draw(arrays(float, (k, m), elements=values))
+    return [draw(arrays(float, shape, elements=values)) for shape in ((n, k), (k, m))]
 
 
 def test_matmul_leaves_out_cells_that_cancel(spark, either_plan):
@@ -143,7 +143,8 @@ def test_approx_similar_columns_in_a_dense_matrix(spark):
     rng = np.random.default_rng(3)
     originals = rng.normal(size=(150, 60))
     array = np.hstack([originals, originals + 0.8 * rng.normal(size=originals.shape)])
-    found = {r[:2] for r in rows_of(similarity.approx_similar_columns(sparse(spark, array), 0.5, 1))}
+    pairs = similarity.approx_similar_columns(sparse(spark, array), 0.5, seed=1)
+    found = {row[:2] for row in rows_of(pairs)}
     high = cosines_from(array, 0.7)
     assert found <= cosines_from(array, 0.5).keys()
     assert len(found & high.keys()) >= 0.9 * len(high) > 40

@@ -56,7 +56,8 @@ def test_is_shallow_agrees_with_a_search(spark, case):
 @pytest.mark.parametrize("exempt_antidiagonal", [True, False])
 def test_listed_verdicts_agree_with_a_search(spark, either_plan, exempt_antidiagonal):
     cases = list(enumerate(SHALLOW_CASES.values()))
-    graphs = small_frame(spark, [(g, n) for g, (n, _) in cases], "graph_id bigint, n_vertices bigint")
+    sizes = [(g, n) for g, (n, _) in cases]
+    graphs = small_frame(spark, sizes, "graph_id bigint, n_vertices bigint")
     listed = [(g, *edge) for g, (_, edges) in cases for edge in edges]
     edges = small_frame(spark, listed, "graph_id bigint, i bigint, j bigint")
     verdicts = rows_of(shallow.shallow_verdicts(edges, graphs, exempt_antidiagonal))
@@ -84,7 +85,8 @@ def test_two_hop_reach_with_more_hubs_than_fit_a_bit_set(spark, large_data_plans
     edges = random_edges(120, 800, 2)
     reached = {(i, j) for i in range(120) for j in range(120) if i != j}
     reached -= set(brute_force.violations(edges, 120, False))
-    ahead, behind = brute_force.successors(reached), brute_force.successors(brute_force.reverse(reached))
+    ahead = brute_force.successors(reached)
+    behind = brute_force.successors(brute_force.reverse(reached))
     expected = [(v, len(ahead[v]), len(behind[v])) for v in sorted(brute_force.ends(edges))]
     assert rows_of(walks.two_hop_reach(graph(spark, edges))) == expected
 

@@ -37,7 +37,8 @@ def test_multiply_by_vector(spark, at, tmp_path):
     arguments = (matrix, at("x.txt", "[ 1]\n[ nan]\n[ 3]\n"), at("y"), at("bad"))
     assert rows_of(text.multiply_by_vector(spark, *arguments)) == [(0, 1), (1, 0), (2, 9)]
     for name, expected in (("matrix", (2, "oops")), ("vector", (1, "[ nan]"))):
-        assert rows_of(spark.read.parquet(at(f"bad/{name}")).select("position", "line")) == [expected]
+        quarantined = spark.read.parquet(at(f"bad/{name}"))
+        assert rows_of(quarantined.select("position", "line")) == [expected]
 
     with pytest.raises(FileExistsError):
         text.multiply_by_vector(spark, *arguments)
@@ -99,7 +100,8 @@ def test_generated_stores_can_be_multiplied(spark, at):
     b = documents.generate_random(spark, at("stores"), "b", 30, 0.2, 10, seed=2)
     assert a.agg(F.max("doc.row"), F.count_distinct("shard")).first() == (30, 8)
 
-    report = documents.multiply_sparse(spark, 30, at("stores/a"), at("stores/b"), at("c"), at("bad"))
+    operands = at("stores/a"), at("stores/b")
+    report = documents.multiply_sparse(spark, 30, *operands, at("c"), at("bad"))
     expected = rows_of(matmul(cells(a), cells(b)))
     assert rows_of(cells(DocumentStore(spark, at("c")).read())) == expected
     assert [row[2] for row in rows_of(report)] == [a.count(), b.count(), len(expected)]
@@ -130,7 +132,8 @@ def test_invalid_writes_and_sightings_are_quarantined(spark, at, odd_dir):
 
 
 def test_a_refresh_can_be_repeated(spark, at, odd_dir):
-    arguments = (inputs.table_path(odd_dir, "matrix_cells"), "a", "b", products.LAST_REFRESH, at("c"))
+    log_path = inputs.table_path(odd_dir, "matrix_cells")
+    arguments = (log_path, "a", "b", products.LAST_REFRESH, at("c"))
     expected = rows_of(products.matmul(spark, odd_dir))
     table = write_log.ProductTable(spark, at("c"))
     assert rows_of(write_log.store_product(spark, *arguments)) != expected

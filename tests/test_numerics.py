@@ -60,7 +60,7 @@ def test_truncated_svd(spark, matrix):
 )
 def test_tall_qr_gives_orthonormal_columns(spark, x):
     factors = tall.tall_qr(dense_rows(spark, x), 4)
-    q, r = stacked(factors.q), array_of(factors.r, (4, 4))
+    q, r = stacked(factors.q.collect()), array_of(factors.r, (4, 4))
     assert (r.diagonal() >= 0).all()
     assert_allclose(q.T @ q, np.eye(4), atol=1e-6)
     assert_allclose(q @ r, x, atol=1e-6)
@@ -80,7 +80,8 @@ def test_principal_components_variances(spark, x):
 
 def test_ridge_regression_on_one_row_is_all_intercept(spark):
     row = dense_rows(spark, NOISE[:1]).withColumn("y", F.lit(7.0))
-    assert_allclose([c for _, c in rows_of(ridge_regression(row, 4, "y", 1.0))], [7, 0, 0, 0, 0], atol=1e-12)
+    _, coefficients = zip(*rows_of(ridge_regression(row, 4, "y", 1.0)))
+    assert_allclose(coefficients, [7, 0, 0, 0, 0], atol=1e-12)
 
 
 def test_logistic_regression_needs_both_outcomes(spark):

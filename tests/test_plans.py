@@ -34,7 +34,8 @@ def largest_task_share(frame) -> float:
 def test_lookup_join_equals_the_plain_join(spark, either_plan, how):
     rows = skewed(spark, 200, "a").union(small_frame(spark, [(None, 1)] * 9, "k bigint, a bigint"))
     table = spark.range(0, 100, 3).select(F.col("id").alias("k"), (-F.col("id")).alias("b"))
-    assert rows_of(joins.lookup_join(rows, table, ["k"], how)) == rows_of(rows.join(table, "k", how))
+    joined = joins.lookup_join(rows, table, ["k"], how)
+    assert rows_of(joined) == rows_of(rows.join(table, "k", how))
 
 
 def test_lookup_join_rejects_joins_that_copies_would_falsify(spark):
@@ -84,7 +85,7 @@ def test_cell_grid_spreads_one_huge_shape(spark):
 
 def test_pack_arrays_passes_long_arrays_on_in_parts(spark):
     length = BUFFER_VALUES // 2
-    entries = spark.range(5).select("id", (length - 1 - F.col("id")).alias("at"), F.lit(2).alias("v"))
+    entries = spark.range(5).selectExpr("id", f"{length - 1} - id AS at", "2 AS v")
     arrays = pack_arrays(entries, ["id"], length)
     found = arrays.select("id", F.size("vals"), F.array_position("vals", 2.0))
     assert rows_of(found) == [(n, length, length - n) for n in range(5)]

@@ -13,7 +13,7 @@ from gridloom.queries import (
     streams,
     text_files,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 STATEMENTS = {
     text_files.matvec_job: text_files.TEXT_MATVEC_SQL,
@@ -90,6 +90,12 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@pytest.mark.parametrize(
+    "sql",
+    [
+        pytest.param(sql, id=query.__name__, marks=pytest.mark.result(of=query))
+        for query, sql in STATEMENTS.items()
+    ],
+)
+def test_query_matches_its_sql(run, sql):
+    assert_same_table(run.table, run_sql(run.data_dir, sql))

@@ -7,7 +7,6 @@ import pytest
 
 from gridloom.queries import inputs, large_graph
 from tests import brute_force
-from tests.frames import rows_of
 
 
 def most_linked(edges) -> int:
@@ -29,8 +28,9 @@ def assert_named_by_smallest_member(cluster_of: dict[int, int], edges) -> None:
     assert all(name <= vertex and cluster_of[name] == name for vertex, name in cluster_of.items())
 
 
-def test_pagerank(spark, data_dir):
-    edges = brute_force.graph_edges(data_dir)
+@pytest.mark.result(of=large_graph.pagerank)
+def test_pagerank(run):
+    edges = brute_force.graph_edges(run.data_dir)
     vertices, following = brute_force.ends(edges), brute_force.successors(edges)
     scores = {vertex: 1 / len(vertices) for vertex in vertices}
     for _ in range(20):
@@ -39,11 +39,12 @@ def test_pagerank(spark, data_dir):
         for i, j in edges:
             updated[j] += 0.85 * scores[i] / len(following[i])
         scores = updated
-    assert dict(rows_of(large_graph.pagerank(spark, data_dir))) == pytest.approx(scores, rel=1e-10)
+    assert dict(run.rows) == pytest.approx(scores, rel=1e-10)
 
 
-def test_hops_to_hub(spark, data_dir):
-    edges = brute_force.graph_edges(data_dir)
+@pytest.mark.result(of=large_graph.hops_to_hub)
+def test_hops_to_hub(run):
+    edges = brute_force.graph_edges(run.data_dir)
     following = brute_force.successors(edges)
     preceding = brute_force.successors(brute_force.reverse(edges))
     hops = brute_force.hops_from(most_linked(edges), preceding)
@@ -53,40 +54,45 @@ def test_hops_to_hub(spark, data_dir):
         return min(nearer, default=None)
 
     expected = [(v, hops.get(v), next_vertex(v)) for v in sorted(brute_force.ends(edges))]
-    assert rows_of(large_graph.hops_to_hub(spark, data_dir)) == expected
+    assert run.rows == expected
 
 
-def test_cheapest_path_to_hub(spark, data_dir):
-    rows = brute_force.select(data_dir, inputs.EDGE_COSTS_SQL, "SELECT i, j, v FROM costs")
+@pytest.mark.result(of=large_graph.cheapest_path_to_hub)
+def test_cheapest_path_to_hub(run):
+    rows = brute_force.select(run.data_dir, inputs.EDGE_COSTS_SQL, "SELECT i, j, v FROM costs")
     costs = {(i, j): v for i, j, v in rows}
     cheapest = brute_force.costs_to(most_linked(costs), costs)
     expected = [(vertex, cheapest.get(vertex)) for vertex in sorted(brute_force.ends(costs))]
-    assert rows_of(large_graph.cheapest_path_to_hub(spark, data_dir)) == expected
+    assert run.rows == expected
 
 
-def test_weak_components(spark, data_dir):
-    edges = brute_force.graph_edges(data_dir)
+@pytest.mark.result(of=large_graph.weak_components)
+def test_weak_components(run):
+    edges = brute_force.graph_edges(run.data_dir)
     expected = brute_force.strong_components(edges | brute_force.reverse(edges))
-    assert rows_of(large_graph.weak_components(spark, data_dir)) == sorted(expected)
+    assert run.rows == sorted(expected)
 
 
-def test_strong_components(spark, data_dir):
-    expected = brute_force.strong_components(brute_force.graph_edges(data_dir))
-    assert rows_of(large_graph.strong_components(spark, data_dir)) == sorted(expected)
+@pytest.mark.result(of=large_graph.strong_components)
+def test_strong_components(run):
+    expected = brute_force.strong_components(brute_force.graph_edges(run.data_dir))
+    assert run.rows == sorted(expected)
 
 
-def test_approx_vertex_reach(spark, data_dir):
-    reach = reach_by_hops(brute_force.graph_edges(data_dir), 4)
-    estimates = rows_of(large_graph.approx_vertex_reach(spark, data_dir))
+@pytest.mark.result(of=large_graph.approx_vertex_reach)
+def test_approx_vertex_reach(run):
+    reach = reach_by_hops(brute_force.graph_edges(run.data_dir), 4)
+    estimates = run.rows
     assert [vertex for vertex, _ in estimates] == sorted(reach)
     close = [abs(n - reach[v][4]) <= max(1, 0.1 * reach[v][4]) for v, n in estimates]
     assert sum(close) >= 0.95 * len(close)
     assert all(n >= 1 for _, n in estimates)
 
 
-def test_approx_hop_plot(spark, data_dir):
-    reach = reach_by_hops(brute_force.graph_edges(data_dir), 8)
-    hops, n_vertices, n_pairs = zip(*rows_of(large_graph.approx_hop_plot(spark, data_dir)))
+@pytest.mark.result(of=large_graph.approx_hop_plot)
+def test_approx_hop_plot(run):
+    reach = reach_by_hops(brute_force.graph_edges(run.data_dir), 8)
+    hops, n_vertices, n_pairs = zip(*run.rows)
     assert hops == tuple(range(1, 9))
     assert set(n_vertices) == {len(reach)}
     assert n_pairs == pytest.approx(sum(reach.values(), np.zeros(9))[1:], rel=0.1)
@@ -94,21 +100,23 @@ def test_approx_hop_plot(spark, data_dir):
     assert n_pairs[-1] <= len(reach) ** 2
 
 
-def test_graph_clustering(spark, data_dir, sample_dir):
-    edges = brute_force.graph_edges(data_dir)
-    cluster_of = dict(rows_of(large_graph.graph_clustering(spark, data_dir)))
+@pytest.mark.result(of=large_graph.graph_clustering)
+def test_graph_clustering(run):
+    edges = brute_force.graph_edges(run.data_dir)
+    cluster_of = dict(run.rows)
     assert_named_by_smallest_member(cluster_of, edges)
-    if data_dir == sample_dir:
+    if run.is_sample:
         assert brute_force.modularity(edges, cluster_of) >= 0.55
 
 
-def test_markov_clustering(spark, data_dir, sample_dir):
-    edges = brute_force.graph_edges(data_dir)
-    rows = rows_of(large_graph.markov_clustering(spark, data_dir))
+@pytest.mark.result(of=large_graph.markov_clustering)
+def test_markov_clustering(run):
+    edges = brute_force.graph_edges(run.data_dir)
+    rows = run.rows
     cluster_of = {vertex: cluster for vertex, cluster, _ in rows}
     assert_named_by_smallest_member(cluster_of, edges)
     sizes = Counter(cluster_of.values())
     assert all(size == sizes[cluster] for _, cluster, size in rows)
-    if data_dir == sample_dir:
+    if run.is_sample:
         assert brute_force.modularity(edges, cluster_of) >= 0.4
         assert max(sizes.values()) < 0.1 * len(rows)

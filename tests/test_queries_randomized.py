@@ -25,9 +25,10 @@ def magnitudes_by_matrix(data_dir: str) -> dict[str, np.ndarray]:
     return {matrix: np.array(values) for matrix, values in groups.items()}
 
 
-def test_random_matrix_job(spark, data_dir):
-    size = max(100, inputs.table(spark, data_dir, "vector_entries").count())
-    rows = rows_of(documents.random_matrix_job(spark, data_dir))
+@pytest.mark.result(of=documents.random_matrix_job)
+def test_random_matrix_job(spark, run):
+    size = max(100, inputs.table(spark, run.data_dir, "vector_entries").count())
+    rows = run.rows
     ids, doc_rows, doc_cols, values = zip(*rows)
     n = len(rows)
     assert len(set(ids)) == n and all(id_ == f"{row}-{col}" for id_, row, col, _ in rows)
@@ -38,34 +39,37 @@ def test_random_matrix_job(spark, data_dir):
     for indices in (doc_rows, doc_cols):
         assert 1 <= min(indices) and max(indices) <= size
         assert abs(np.mean(indices) - (size + 1) / 2) <= 2 * size / math.sqrt(n)
-    unstored = rows_of(documents.random_sparse_matrix(spark, data_dir))
+    unstored = rows_of(documents.random_sparse_matrix(spark, run.data_dir))
     assert unstored == sorted((row - 1, col - 1, value) for _, row, col, value in rows)
 
 
-def test_write_matrix_table(spark, data_dir):
-    rows = rows_of(cells.write_matrix_table(spark, data_dir))
-    assert [(row[:3], row[3]) for row in rows] == sorted(all_cells(data_dir).items())
+@pytest.mark.result(of=cells.write_matrix_table)
+def test_write_matrix_table(run):
+    rows = run.rows
+    assert [(row[:3], row[3]) for row in rows] == sorted(all_cells(run.data_dir).items())
     sizes = Counter(row[0] for row in rows)
     for (matrix, shard), count in Counter((row[0], row[4]) for row in rows).items():
         assert 0 <= shard < 8
         assert sizes[matrix] < 400 or count <= sizes[matrix] / 4
 
 
-def test_matrix_sparsify(spark, data_dir):
-    original = all_cells(data_dir)
-    kept = {row[:3]: row[3] for row in rows_of(cells.matrix_sparsify(spark, data_dir))}
+@pytest.mark.result(of=cells.matrix_sparsify)
+def test_matrix_sparsify(run):
+    original = all_cells(run.data_dir)
+    kept = {row[:3]: row[3] for row in run.rows}
     assert kept == pytest.approx({p: original[p] / min(1, abs(original[p]) / 4) for p in kept})
     assert kept.keys() >= {place for place, v in original.items() if abs(v) >= 4}
     counts = Counter(matrix for matrix, _, _ in kept)
-    for matrix, magnitudes in magnitudes_by_matrix(data_dir).items():
+    for matrix, magnitudes in magnitudes_by_matrix(run.data_dir).items():
         p = np.minimum(1, magnitudes / 4)
         assert abs(counts[matrix] - p.sum()) <= 1 + 5 * math.sqrt((p * (1 - p)).sum())
 
 
-def test_random_projection(spark, data_dir):
-    a = brute_force.as_array(brute_force.matrix_cells(data_dir, "a"))
+@pytest.mark.result(of=cells.random_projection)
+def test_random_projection(run):
+    a = brute_force.as_array(brute_force.matrix_cells(run.data_dir, "a"))
     kept = np.flatnonzero(a.any(axis=1))
-    rows = rows_of(cells.random_projection(spark, data_dir))
+    rows = run.rows
     assert [i for i, _ in rows] == kept.tolist()
     original, projected = a[kept], np.reshape([vals for _, vals in rows], (len(rows), 64))
     for before, after in ((original, projected), (np.diff(original.T).T, np.diff(projected.T).T)):
@@ -90,10 +94,12 @@ def test_hashed_results_ignore_partitioning(spark, odd_dir, query):
         assert rows_of(query(spark, odd_dir)) == expected
 
 
-def test_approx_value_quantiles(spark, data_dir):
-    magnitudes = magnitudes_by_matrix(data_dir)
-    rows = rows_of(profiles.approx_value_quantiles(spark, data_dir))
-    assert [r[:2] for r in rows] == [(m, p) for m in sorted(magnitudes) for p in (1, 10, 50, 90, 99)]
+@pytest.mark.result(of=profiles.approx_value_quantiles)
+def test_approx_value_quantiles(run):
+    magnitudes = magnitudes_by_matrix(run.data_dir)
+    rows = run.rows
+    keys = [(matrix, pct) for matrix in sorted(magnitudes) for pct in (1, 10, 50, 90, 99)]
+    assert [row[:2] for row in rows] == keys
     for matrix, pct, magnitude in rows:
         values = magnitudes[matrix]
         assert magnitude in values
@@ -101,24 +107,26 @@ def test_approx_value_quantiles(spark, data_dir):
         assert (values <= magnitude).sum() >= (pct / 100 - 0.001) * len(values) - 1
 
 
-def test_approx_product_size(spark, data_dir):
+@pytest.mark.result(of=profiles.approx_product_size)
+def test_approx_product_size(run):
     tables = f"{inputs.MATRICES_SQL}, t AS (SELECT j AS i, i AS j, v FROM a)"
     factors = {"aat": "a p JOIN t q", "ab": "a p JOIN b q", "ata": "t p JOIN a q"}
-    rows = rows_of(profiles.approx_product_size(spark, data_dir))
+    rows = run.rows
     assert [row[0] for row in rows] == list(factors)
     for product, n_terms, n_cells in rows:
         statement = f"""
             SELECT count(*), count(DISTINCT (p.i, q.j))
             FROM {factors[product]} ON p.j = q.i WHERE p.v <> 0 AND q.v <> 0"""
-        [(true_terms, true_cells)] = brute_force.select(data_dir, tables, statement)
+        [(true_terms, true_cells)] = brute_force.select(run.data_dir, tables, statement)
         assert n_terms == true_terms
         assert n_cells == pytest.approx(true_cells, rel=0.1)
 
 
-def test_approx_column_similarity(spark, data_dir):
-    exact = run_sql(data_dir, products.SIMILAR_COLUMNS_SQL).to_pylist()
+@pytest.mark.result(of=products.approx_column_similarity)
+def test_approx_column_similarity(run):
+    exact = run_sql(run.data_dir, products.SIMILAR_COLUMNS_SQL).to_pylist()
     cosines = {(pair["j1"], pair["j2"]): pair["cosine"] for pair in exact}
-    found = {row[:2]: row[2] for row in rows_of(products.approx_column_similarity(spark, data_dir))}
+    found = {row[:2]: row[2] for row in run.rows}
     assert found == pytest.approx({pair: cosines[pair] for pair in found})
     high = {pair for pair, cosine in cosines.items() if cosine >= 0.7}
     assert len(high & found.keys()) >= 0.9 * len(high)

@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose
 from gridloom.queries import solvers
 from gridloom.queries.inputs import ROW_WIDTH
 from tests import brute_force
-from tests.frames import array_of, rows_of, stacked
+from tests.frames import stacked
 
 
 def scattered(entries, length: int) -> np.ndarray:
@@ -18,44 +18,48 @@ def scattered(entries, length: int) -> np.ndarray:
     return values
 
 
-def test_power_iteration(spark, data_dir):
-    cells = brute_force.matrix_cells(data_dir, "s")
+@pytest.mark.result(of=solvers.power_iteration)
+def test_power_iteration(run):
+    cells = brute_force.matrix_cells(run.data_dir, "s")
     matrix = brute_force.as_array(cells)
     z = np.ones(len(matrix))
     for _ in range(20):
         growth = norm(matrix @ z)
         z = matrix @ z / (growth or 1)
     expected = [(i, z[i], growth) for i in sorted(brute_force.ends(cells))]
-    assert_allclose(rows_of(solvers.power_iteration(spark, data_dir)), expected, 1e-9, 1e-15)
+    assert_allclose(run.rows, expected, 1e-9, 1e-15)
 
 
-def test_linear_solve(spark, data_dir):
-    matrix = brute_force.as_array(brute_force.matrix_cells(data_dir, "s"))
+@pytest.mark.result(of=solvers.linear_solve)
+def test_linear_solve(run):
+    matrix = brute_force.as_array(brute_force.matrix_cells(run.data_dir, "s"))
     kept = np.flatnonzero(matrix.diagonal())
-    rhs = brute_force.long_vector(data_dir, len(matrix))[kept]
-    rows = rows_of(solvers.linear_solve(spark, data_dir))
+    rhs = brute_force.long_vector(run.data_dir, len(matrix))[kept]
+    rows = run.rows
     assert [i for i, _, _ in rows] == kept.tolist()
     assert all(converged for _, _, converged in rows)
     assert norm(matrix[np.ix_(kept, kept)] @ [v for _, v, _ in rows] - rhs) <= 1e-6 * norm(rhs)
 
 
-def test_sparse_least_squares(spark, data_dir):
-    cells = brute_force.matrix_cells(data_dir, "a")
+@pytest.mark.result(of=solvers.sparse_least_squares)
+def test_sparse_least_squares(run):
+    cells = brute_force.matrix_cells(run.data_dir, "a")
     a = brute_force.as_array(cells)
-    x = brute_force.long_vector(data_dir, len(a))
-    rows = rows_of(solvers.sparse_least_squares(spark, data_dir))
+    x = brute_force.long_vector(run.data_dir, len(a))
+    rows = run.rows
     assert [j for j, _ in rows] == sorted({j for _, j in cells})
     z = scattered(rows, len(a))
     assert norm(a.T @ (a @ z - x) + 10 * z) <= 1e-3 * norm(a.T @ x)
 
 
-def test_truncated_svd(spark, data_dir, tmp_path):
-    a = brute_force.as_array(brute_force.matrix_cells(data_dir, "a"))
+@pytest.mark.result(of=solvers.truncated_svd)
+def test_truncated_svd(run):
+    a = brute_force.as_array(brute_force.matrix_cells(run.data_dir, "a"))
     expected = np.sqrt(np.linalg.eigvalsh(a.T @ a)[::-1][:5])
-    found = rows_of(solvers.truncated_svd(spark, data_dir, str(tmp_path)))
+    found = run.rows
     assert_allclose(found, list(enumerate(expected, start=1)), rtol=1e-3)
 
-    left, right = (rows_of(spark.read.parquet(f"{tmp_path}/{side}")) for side in ("left", "right"))
+    left, right = (run.written(side) for side in ("left", "right"))
     for component, sigma in found:
         u, v = (scattered((r[1:] for r in s if r[0] == component), len(a)) for s in (left, right))
         assert (norm(u), norm(v)) == pytest.approx((1, 1))
@@ -63,25 +67,27 @@ def test_truncated_svd(spark, data_dir, tmp_path):
         assert norm(a.T @ u - sigma * v) <= 1e-3 * sigma
 
 
-def test_tall_qr(spark, data_dir, tmp_path):
-    ids, x, _, _ = brute_force.tall_matrix(data_dir)
-    cells = solvers.tall_qr(spark, data_dir, str(tmp_path))
-    assert cells.count() == (300 if ids else 0)
+@pytest.mark.result(of=solvers.tall_qr)
+def test_tall_qr(run):
+    ids, x, _, _ = brute_force.tall_matrix(run.data_dir)
+    cells = {(i, j): v for i, j, v in run.rows}
+    assert len(run.rows) == len(cells) == (300 if ids else 0)
     if ids:
-        r, q = array_of(cells, (ROW_WIDTH, ROW_WIDTH)), stacked(spark.read.parquet(f"{tmp_path}/q"))
+        r, q = brute_force.as_array(cells), stacked(run.written("q"))
         assert_allclose(r, np.linalg.cholesky(x.T @ x).T, atol=1e-8)
         assert_allclose(q @ r, x, atol=1e-9)
         assert_allclose(q.T @ q, np.eye(ROW_WIDTH), atol=1e-9)
 
 
-def test_principal_components(spark, data_dir, tmp_path):
-    ids, x, _, _ = brute_force.tall_matrix(data_dir)
-    rows = rows_of(solvers.principal_components(spark, data_dir, str(tmp_path)))
+@pytest.mark.result(of=solvers.principal_components)
+def test_principal_components(run):
+    ids, x, _, _ = brute_force.tall_matrix(run.data_dir)
+    rows = run.rows
     assert len(rows) == (3 * ROW_WIDTH if ids else 0)
     if ids:
         variances, vectors = np.linalg.eigh(np.cov(x.T))
         directions = np.array([v * np.sign(v[np.abs(v).argmax()]) for v in vectors.T[::-1][:3]])
         expected = [(c + 1, j, v, variances[-1 - c]) for (c, j), v in np.ndenumerate(directions)]
         assert_allclose(rows, expected, atol=1e-9)
-        projections = stacked(spark.read.parquet(f"{tmp_path}/projections"))
+        projections = stacked(run.written("projections"))
         assert_allclose(projections, (x - x.mean(axis=0)) @ directions.T, atol=1e-9)

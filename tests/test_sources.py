@@ -60,7 +60,9 @@ def test_text_in_several_folders_has_no_line_order(spark, tmp_path):
 
 
 def test_written_cells_are_sorted_across_files_and_keep_their_values(spark, tmp_path):
-    cells = spark.range(3000).selectExpr("id % 2 AS g", "id * 37 % 101 AS i", "id AS j", "exp(id / 9 - 150) AS v")
+    cells = spark.range(3000).selectExpr(
+        "id % 2 AS g", "id * 37 % 101 AS i", "id AS j", "exp(id / 9 - 150) AS v"
+    )
     text.write_coo_text(cells, str(tmp_path), by=["g"])
     for g in (0, 1):
         assert len(list(tmp_path.glob(f"g={g}/part-*"))) > 1

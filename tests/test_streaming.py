@@ -23,12 +23,12 @@ JOBS = {
 }
 
 
-def stop_at_result(monkeypatch, version: int, after_writing: bool) -> None:
-    """Make the job fail just before or just after it stores a version of its result."""
+def stop_at_version(monkeypatch, path: str, version: int, after_writing: bool) -> None:
+    """Make the job fail just before or just after it stores a version of a table."""
     upsert = VersionedTable.upsert
 
     def failing(table, changes, number):
-        is_target = number == version and table.path.endswith("/result")
+        is_target = number == version and table.path == path
         if after_writing or not is_target:
             upsert(table, changes, number)
         if is_target:
@@ -55,7 +55,7 @@ def test_job_survives_stops_and_late_files(spark, odd_dir, tmp_path, monkeypatch
     deliver(1)
     for after_writing in (False, True):
         with monkeypatch.context() as patch:
-            stop_at_result(patch, 1, after_writing)
+            stop_at_version(patch, f"{tmp_path}/out/result", 1, after_writing)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 run()
     run()

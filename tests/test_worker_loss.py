@@ -1,5 +1,7 @@
 """Iterative jobs give the same result when everything that executors hold is lost at every step."""
 
+from concurrent.futures import wait
+
 import pytest
 from numpy.testing import assert_allclose
 
@@ -9,6 +11,12 @@ from gridloom.queries import inputs
 from tests.frames import rows_of
 
 
+@pytest.fixture(autouse=True)
+def idle_cluster(query_runs) -> None:
+    """The loss would also hit the queries that run ahead for other tests, so let them finish."""
+    wait(query_runs.values())
+
+
 def lose_executor_data(spark) -> None:
     """Forget all shuffle output and drop all cached blocks, as the loss of every executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
