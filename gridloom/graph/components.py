@@ -4,8 +4,6 @@ Both spread the lowest *label* through the graph. A vertex starts with the hash
 orders the vertices at random and, being one-to-one on 64-bit integers, never confuses two.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import materialize, materialize_measured, small_frame
 
 _STEPS_PER_CONTRACTION = 6
+_MAX_ORDERS = 16
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -32,24 +31,26 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """The groups of vertices that can all reach each other.
 
     Labels spread along the edges and against them at once. A vertex that gets the same label both
-    ways shares a component with that label's owner. An edge whose ends differ in either label lies
-    on no cycle and is dropped. What remains is treated again, with a new order of the vertices.
+    ways shares a component with that label's owner. An edge whose ends differ in any label lies on
+    no cycle and is dropped. What remains is treated again.
+
     The first attempt spreads only the label of the busiest vertex, which settles the giant
-    component of most graphs with one message per edge and direction.
+    component of most graphs with one message per edge and direction. Later attempts label every
+    vertex, and try as many orders at once as fit into the work of the first.
     """
     remaining = without_loops(edges).select("i", "j")
-    found = small_frame(edges.sparkSession, [], "i bigint, attempt int, label bigint")
-    is_settled = F.col("ahead") == F.col("behind")
-    alike = F.equal_null("ahead_i", "ahead_j") & F.equal_null("behind_i", "behind_j")
-    is_open = F.coalesce(F.col("ahead_i") != F.col("behind_i"), F.lit(True))
-    for attempt in itertools.count():
-        seeds = vertices(remaining) if attempt else _busiest_vertex(remaining)
-        labels = materialize(_labels_both_ways(remaining, seeds, attempt))
-        found = found.union(labels.where(is_settled).select("i", F.lit(attempt), "ahead"))
-        undecided = at_both_ends(remaining, labels, "left").where(alike & is_open)
+    found = small_frame(edges.sparkSession, [], "i bigint, order int, label bigint")
+    seeds, orders, budget = _busiest_vertex(remaining), range(1), remaining.count()
+    while True:
+        labels = materialize(_labels_both_ways(remaining, seeds, orders))
+        found = found.union(labels.where(F.isnotnull("component")).select("i", "component.*"))
+        marked = at_both_ends(remaining, labels, "left")
+        undecided = marked.where(F.equal_null("digest_i", "digest_j") & F.isnull("component_i"))
         remaining, n_edges = _trim(undecided.select("i", "j"))
         if n_edges == 0:
             return name_groups(edges, found)
+        seeds = vertices(remaining)
+        orders = range(orders.stop, orders.stop + min(budget // n_edges, _MAX_ORDERS))
 
 
 def name_groups(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -106,16 +107,25 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     return kept, size["n_edges"]
 
 
-def _labels_both_ways(edges: DataFrame, seeds: DataFrame, attempt: int) -> DataFrame:
-    """Per vertex, the lowest label that it reaches (``ahead``) or is reached by (``behind``)."""
-    is_forward, value = F.col("is_forward"), F.col("value")
-    labelled = seeds.select(
-        F.explode(F.lit([True, False])).alias("is_forward"),
-        "i",
-        F.xxhash64(F.lit(attempt), "i").alias("value"),
+def _labels_both_ways(edges: DataFrame, seeds: DataFrame, orders: range) -> DataFrame:
+    """Per vertex, a ``digest`` of the lowest labels it got, and its ``component`` if they tell.
+
+    Should two digests collide, an edge merely survives until the next attempt.
+    """
+    by = ["order", "is_forward"]
+    each_order = F.explode(F.lit(list(orders)))
+    labelled = (
+        seeds.select("i", each_order.alias("order"))
+        .withColumn("is_forward", F.explode(F.lit([True, False])))
+        .withColumn("value", F.xxhash64("order", "i"))
+    )
+    free_edges = both_directions(edges).select("*", each_order.alias("order"), F.lit(0).alias("v"))
+    per_order = (
+        relax(free_edges, labelled, by)
+        .groupBy("i", "order", F.col("value").alias("label"))
+        .agg(F.count("*").alias("n_ways"), F.bit_xor(F.xxhash64(*by, "value")).alias("digest"))
     )
-    lowest = relax(both_directions(edges).withColumn("v", F.lit(0)), labelled, ["is_forward"])
-    return lowest.groupBy("i").agg(
-        F.min(F.when(is_forward, value)).alias("ahead"),
-        F.min(F.when(~is_forward, value)).alias("behind"),
+    component = F.min(F.when(F.col("n_ways") == 2, F.struct("order", "label")))
+    return per_order.groupBy("i").agg(
+        F.bit_xor("digest").alias("digest"), component.alias("component")
     )

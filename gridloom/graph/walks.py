@@ -8,9 +8,9 @@ from gridloom.functions.numeric import bit, or_zero
 from gridloom.graph.edges import both_directions, vertices, without_loops
 from gridloom.graph.structure import at_both_ends, directed_degrees
 from gridloom.operators.algebra import matrix_add, product_terms
+from gridloom.operators.top_cells import product_top_k
 from gridloom.plans.iteration import add_terms
 from gridloom.plans.joins import lookup_join, pair_join
-from gridloom.plans.ranking import top_per_group
 from gridloom.plans.workspace import materialize
 from gridloom.schemas import Keys
 
@@ -35,15 +35,9 @@ def cheapest_two_hop(costs: DataFrame) -> DataFrame:
 
 def link_suggestions(edges: DataFrame, k: int) -> DataFrame:
     """Per vertex, the ``k`` missing edges with the most two-edge walks; ties go to smaller j."""
-    walks = product_terms(edges, edges).select("i", "j", F.lit(False).alias("is_edge"))
-    pairs = (
-        without_loops(walks.union(edges.select("i", "j", F.lit(True))))
-        .groupBy("i", "j")
-        .agg(F.count("*").alias("n_walks"), F.bool_or("is_edge").alias("is_edge"))
-        .where(~F.col("is_edge"))
-    )
-    ranked = top_per_group(pairs, ["i"], [F.desc("n_walks"), F.asc("j")], k)
-    return ranked.select("i", "place", "j", "n_walks")
+    loops = edges.select("i", F.col("i").alias("j")).distinct()
+    best = product_top_k(edges, edges, k, excluded=loops.union(edges.select("i", "j")))
+    return best.withColumnRenamed("v", "n_walks")
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from gridloom.functions.arrays import weighted_sum
 from gridloom.functions.numeric import euclidean_norm, or_zero
 from gridloom.operators.cells import drop_zeros
 from gridloom.plans.joins import lookup_join, pair_join
-from gridloom.plans.ranking import top_per_group
 from gridloom.plans.workspace import materialize
 from gridloom.schemas import Keys, Shape
 
@@ -108,12 +107,6 @@ def masked_product(a: DataFrame, b: DataFrame, mask: DataFrame) -> DataFrame:
     )
 
 
-def largest_per_row(cells: DataFrame, k: int) -> DataFrame:
-    """The ``k`` largest stored cells of each row as ``(i, place, j, v)``; ties go to smaller j."""
-    ranked = top_per_group(cells, ["i"], [F.desc("v"), F.asc("j")], k)
-    return ranked.select("i", "place", "j", "v")
-
-
 def normalize_columns(cells: DataFrame, by: Keys = ()) -> DataFrame:
     """Scale every column to Euclidean length 1, leaving out zero cells."""
     nonzero = drop_zeros(cells)

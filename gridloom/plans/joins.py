@@ -89,12 +89,10 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     and copied along its columns, right rows the other way, so each pair meets exactly once.
     """
     tasks = shuffle_tasks(left.sparkSession)
-    left_fits, right_fits = fits_broadcast(left), fits_broadcast(right)
-    if right_fits:
-        streamed = left.repartition(tasks, _row_hash(left)) if left_fits else left
-        return streamed.join(F.broadcast(right), list(on))
-    if left_fits:
-        return F.broadcast(left).join(right, list(on))
+    if fits_broadcast(right):
+        return _spread_for(left, right, on).join(F.broadcast(right), list(on))
+    if fits_broadcast(left):
+        return F.broadcast(left).join(_spread_for(right, left, on), list(on))
 
     down, across = _split_heavy_pairs(left, right, on)
     keys = [*on, *down.columns, *across.columns]
@@ -114,13 +112,17 @@ def split_heavy_keys(rows: DataFrame, on: Keys, n_rows: int | None = None) -> Ke
     if n_rows is not None and n_rows <= piece_rows:
         return KeySplit(on, {})
     slots = _PIECES_PER_TASK * shuffle_tasks(spark)
-    counts = _probe(rows, on, piece_rows, "n").groupBy("key").agg(F.sum("n").alias("n"))
-    heaviest = counts.where(F.col("n") > piece_rows).orderBy(F.desc("n")).take(slots)
+    heaviest = _keys_above(rows, on, piece_rows).orderBy(F.desc("n")).take(slots)
     # Another piece costs only one more copy of a looked-up row, so heavy keys are cut finely.
     pieces = {key: _PIECES_PER_TASK * min(_pieces(n, piece_rows), slots) for key, n in heaviest}
     return KeySplit(on, pieces)
 
 
+def has_key_above(rows: DataFrame, on: Keys, n_rows: int) -> bool:
+    """Whether some key appears to have more than ``n_rows`` rows."""
+    return not _keys_above(rows, on, n_rows).isEmpty()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the optimizer's size of a DataFrame is within the session's broadcast limit.
 
@@ -136,6 +138,19 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _spread_for(streamed: DataFrame, small: DataFrame, on: Keys) -> DataFrame:
+    """Deal rows over all tasks if they are few, or if a single one may meet very many."""
+    spark = streamed.sparkSession
+    if fits_broadcast(streamed) or has_key_above(small, on, settings.PAIR_PIECE_ROWS.get(spark)):
+        return streamed.repartition(shuffle_tasks(spark), _row_hash(streamed))
+    return streamed
+
+
+def _keys_above(rows: DataFrame, on: Keys, n_rows: int) -> DataFrame:
+    counts = _probe(rows, on, n_rows, "n").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") > n_rows)
+
+
 def _split_heavy_pairs(left: DataFrame, right: DataFrame, on: Keys) -> tuple[KeySplit, KeySplit]:
     spark = left.sparkSession
     piece_rows = settings.PAIR_PIECE_ROWS.get(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import is_finite
 from gridloom.jobs.write_log import refresh_product, store_product
-from gridloom.operators import algebra, similarity
+from gridloom.operators import algebra, similarity, top_cells
 from gridloom.operators.cells import drop_zeros, merge_duplicates, transpose
 from gridloom.operators.profile import materialize_with_shape
 from gridloom.plans.workspace import materialize
@@ -134,7 +134,8 @@ FROM b LEFT JOIN terms USING (i, j) WHERE b.v <> 0 GROUP BY ALL
 
 def product_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest cells in each row of the product of ``a`` and ``b``."""
-    return algebra.largest_per_row(matmul(spark, data_dir), CELLS_PER_ROW)
+    a, b = inputs.matrix(spark, data_dir, "a"), inputs.matrix(spark, data_dir, "b")
+    return top_cells.product_top_k(a, b, CELLS_PER_ROW)
 
 
 LARGEST_PRODUCT_CELLS_SQL = f"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from gridloom.operators import algebra, similarity, tiles
 from gridloom.operators.cells import densify, transpose
 from gridloom.operators.refresh import product_changes
+from gridloom.operators.top_cells import product_top_k
 from gridloom.plans.workspace import materialize, small_frame
+from gridloom.settings import PAIR_PIECE_ROWS, overriding
 from tests.frames import array_of, physical_plan, rows_of, sparse, vector
 
 A = [[1, 2, 0], [0, -1, 3]]
@@ -112,6 +114,22 @@ def test_masked_product_does_not_walk_a_full_row_for_every_cell(spark):
     assert rows_of(found.where("n_terms > 0")) == [(0, 0, n - 1.0, n - 1)]
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_product_top_k_is_exact_with_long_rows(spark, seed):
+    rng = np.random.default_rng(seed)
+    fill = np.array([0.95, 0.5] + [0.06] * 10)
+    a = rng.integers(-2, 3, (80, 12)) * (rng.random((80, 12)) < fill + 0.1)
+    b = rng.integers(-3, 4, (12, 60)) * (rng.random((12, 60)) < fill[:, None])
+    excluded = rng.random((80, 60)) < 0.05
+    expected = []
+    for i, row in enumerate(a @ b * ~excluded):
+        ranked = sorted(np.flatnonzero(row), key=(-row).__getitem__)
+        expected += [(i, place, j, row[j]) for place, j in enumerate(ranked[:3], start=1)]
+    with overriding(spark, {PAIR_PIECE_ROWS.key: 16}):
+        found = product_top_k(sparse(spark, a), sparse(spark, b), 3, sparse(spark, excluded))
+        assert rows_of(found) == expected
+
+
 def test_a_refreshed_cell_that_loses_its_terms_is_deleted(spark):
     schema = "i bigint, j bigint, old_v double, new_v double"
     a = small_frame(spark, [(0, 0, 0.1, 0.0), (0, 1, 0.2, 0.0), (0, 2, 0.3, 0.0)], schema)

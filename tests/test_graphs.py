@@ -81,6 +81,12 @@ def test_is_shallow_does_not_list_the_walks_through_a_hub(spark):
     assert verdicts == [(rule, n, True, 0, None, None) for rule in (False, True)]
 
 
+def test_link_suggestions_do_not_list_the_walks_through_a_hub(spark):
+    suggestions = walks.link_suggestions(large_star(spark, 100_000), k=2)
+    counts = suggestions.groupBy("place", "j", "n_walks").count()
+    assert rows_of(counts) == [(1, 1, 1, 99_998), (1, 2, 1, 1), (2, 2, 1, 99_997), (2, 3, 1, 2)]
+
+
 def test_two_hop_reach_with_more_hubs_than_fit_a_bit_set(spark, large_data_plans):
     edges = random_edges(120, 800, 2)
     reached = {(i, j) for i in range(120) for j in range(120) if i != j}

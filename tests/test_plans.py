@@ -60,6 +60,13 @@ def test_pair_join_spreads_a_key_that_is_heavy_on_both_sides(spark):
         assert largest_task_share(pairs) < 0.3
 
 
+def test_pair_join_spreads_the_partners_of_a_broadcast_heavy_key(spark):
+    sorted_by_key = spark.range(10**6).selectExpr("id div 2000 AS k", "id AS a")
+    pairs = joins.pair_join(sorted_by_key, spark.range(3000).selectExpr("0L AS k", "id"), ["k"])
+    assert "Broadcast" in physical_plan(pairs)
+    assert largest_task_share(pairs) < 0.2
+
+
 def test_a_side_above_the_limit_is_not_broadcast(spark):
     rows, table = spark.range(10**5), spark.range(10**4)
     for limit, is_broadcast in (("1mb", True), ("10kb", False)):
