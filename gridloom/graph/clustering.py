@@ -12,7 +12,7 @@ from gridloom.graph.components import follow_labels, name_groups, weak_component
 from gridloom.graph.edges import neighbours, vertices, without_loops
 from gridloom.graph.structure import at_both_ends, normalized_adjacency
 from gridloom.plans.iteration import pinned
-from gridloom.plans.joins import lookup_join, shuffle_tasks
+from gridloom.plans.joins import lookup_join, tasks_for
 from gridloom.plans.ranking import top_per_group
 from gridloom.plans.workspace import checkpoint, materialize, materialize_measured
 
@@ -78,7 +78,7 @@ def _spread(flow: DataFrame) -> DataFrame:
     """The square of a matrix with short rows. Whole rows are shuffled, not the many more terms."""
     rows = flow.groupBy(F.col("i").alias("k")).agg(F.collect_list(F.struct("j", "v")).alias("row"))
     selected = lookup_join(flow.select("i", "j", "v").toDF("i", "k", "share"), rows, ["k"])
-    by_source = selected.repartition(shuffle_tasks(flow.sparkSession), "i")
+    by_source = selected.repartition(tasks_for(flow), "i")
     terms = by_source.select("i", "share", F.inline("row"))
     return terms.groupBy("i", "j").agg(F.sum(F.col("share") * F.col("v")).alias("v"))
 

@@ -17,7 +17,7 @@ from gridloom.functions.numeric import or_zero
 from gridloom.graph.edges import adjacency_shapes, without_loops
 from gridloom.operators.algebra import matmul, product_terms
 from gridloom.plans.grids import cell_grid
-from gridloom.plans.joins import lookup_join, shuffle_tasks
+from gridloom.plans.joins import lookup_join, tasks_for
 from gridloom.plans.workspace import materialize, materialize_measured
 
 _BY = ["graph_id"]
@@ -103,8 +103,7 @@ def _apply_to_arrays(
                 yield pa.record_batch({"graph_id": owner, "i": i, "j": j, "v": result[i, j]})
 
     listed = lookup_join(edges, sizes, _BY).unionByName(sizes, allowMissingColumns=True)
-    # The arrays take far more work than their few input bytes suggest, so the task count is fixed.
-    spread = listed.repartition(shuffle_tasks(sizes.sparkSession), "graph_id")
+    spread = listed.repartition(tasks_for(edges), "graph_id")
     positions = F.collect_list(F.col("i") * F.col("n_vertices") + F.col("j"))
     packed = spread.groupBy("graph_id", "n_vertices").agg(positions.alias("positions"))
     return packed.mapInArrow(apply, "graph_id bigint, i bigint, j bigint, v double")

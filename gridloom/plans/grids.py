@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import Operand, as_column, quotient
-from gridloom.plans.joins import shuffle_tasks
+from gridloom.plans.joins import tasks_for
 from gridloom.schemas import Keys, Shape
 
 # A row segment is as long as the bits of a non-negative 64-bit integer.
@@ -39,7 +39,7 @@ def cell_grid(spark: SparkSession, shape: Shape | DataFrame, by: Keys = ()) -> D
         shape.where((F.col("n_rows") > 0) & (F.col("n_cols") > 0))
         .withColumn("cell", F.explode(starts))
         .withColumn("cell", subdivide(_RUN**2, _RUN))
-        .repartition(shuffle_tasks(spark), *by, "cell")
+        .repartition(tasks_for(shape), *by, "cell")
         .withColumn("cell", subdivide(_RUN, 1))
         .select(*by, *_coordinates("cell", "n_cols"))
     )

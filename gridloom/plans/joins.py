@@ -21,6 +21,8 @@ from gridloom.schemas import Keys
 _PIECES_PER_TASK = 4
 # Key sizes are estimated from about this many rows per piece.
 _PROBES_PER_PIECE = 32
+# A cluster that allocates executors on demand may report hardly any cores at first.
+_MIN_TASKS = 8
 
 
 class KeySplit:
@@ -88,7 +90,6 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     the input bytes. A heavy key becomes a grid of pieces: left rows are dealt over the grid's rows
     and copied along its columns, right rows the other way, so each pair meets exactly once.
     """
-    tasks = shuffle_tasks(left.sparkSession)
     if fits_broadcast(right):
         return _spread_for(left, right, on).join(F.broadcast(right), list(on))
     if fits_broadcast(left):
@@ -96,6 +97,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
 
     down, across = _split_heavy_pairs(left, right, on)
     keys = [*on, *down.columns, *across.columns]
+    tasks = shuffle_tasks(left.sparkSession)
     left = across.copy(down.deal(left)).repartition(tasks, *keys)
     right = down.copy(across.deal(right)).repartition(tasks, *keys)
     return left.join(right.hint("merge"), keys).drop(*down.columns, *across.columns)
@@ -138,11 +140,22 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """How many tasks to spread rows over whose work is greater than their bytes suggest.
+
+    A fixed count keeps adaptive execution from merging them. Few rows get a task per core.
+    """
+    spark = frame.sparkSession
+    if not fits_broadcast(frame):
+        return shuffle_tasks(spark)
+    return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, _MIN_TASKS))
+
+
 def _spread_for(streamed: DataFrame, small: DataFrame, on: Keys) -> DataFrame:
     """Deal rows over all tasks if they are few, or if a single one may meet very many."""
     spark = streamed.sparkSession
     if fits_broadcast(streamed) or has_key_above(small, on, settings.PAIR_PIECE_ROWS.get(spark)):
-        return streamed.repartition(shuffle_tasks(spark), _row_hash(streamed))
+        return streamed.repartition(tasks_for(streamed), _row_hash(streamed))
     return streamed
 
 

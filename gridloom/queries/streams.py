@@ -1,5 +1,7 @@
 """Queries that replay a table, in order of arrival, through a streaming job."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.queries import inputs
@@ -12,8 +14,9 @@ def stream_cell_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The table of current cells that the stream of writes leaves."""
-    path, per_batch = _replay(spark, data_dir, "matrix_cells")
-    return cells.follow_cells(spark, path, inputs.output_folder(spark, output_dir), per_batch)
+    out = inputs.output_folder(spark, output_dir)
+    with _replay(spark, data_dir, "matrix_cells") as (path, per_batch):
+        return cells.follow_cells(spark, path, out, per_batch)
 
 
 CURRENT_CELLS_SQL = f"""
@@ -24,10 +27,10 @@ SELECT matrix, i, j, arg_max(v, write_id) AS v, max(write_id) AS write_id FROM w
 
 def stream_matvec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Matrix ``a`` times the long vector, kept current while its cells are written."""
-    path, per_batch = _replay(spark, data_dir, "matrix_cells")
     vector_path = inputs.table_path(data_dir, "vector_entries")
     out = inputs.output_folder(spark, output_dir)
-    return cells.follow_matvec(spark, path, vector_path, "a", out, per_batch)
+    with _replay(spark, data_dir, "matrix_cells") as (path, per_batch):
+        return cells.follow_matvec(spark, path, vector_path, "a", out, per_batch)
 
 
 CURRENT_MATVEC_SQL = f"""
@@ -41,8 +44,9 @@ def stream_write_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The hourly volume, validity and size of the writes to each matrix."""
-    path, per_batch = _replay(spark, data_dir, "matrix_cells")
-    return cells.follow_write_stats(spark, path, inputs.output_folder(spark, output_dir), per_batch)
+    out = inputs.output_folder(spark, output_dir)
+    with _replay(spark, data_dir, "matrix_cells") as (path, per_batch):
+        return cells.follow_write_stats(spark, path, out, per_batch)
 
 
 HOURLY_WRITES_SQL = """
@@ -60,9 +64,9 @@ def stream_tile_fullness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Which 50 by 50 tiles of the dense matrix are complete once its lines have arrived."""
-    path, per_batch = _replay(spark, data_dir, "dense_lines")
     out = inputs.output_folder(spark, output_dir)
-    return tiles.follow_tile_fullness(spark, path, out, files_per_batch=per_batch)
+    with _replay(spark, data_dir, "dense_lines") as (path, per_batch):
+        return tiles.follow_tile_fullness(spark, path, out, files_per_batch=per_batch)
 
 
 TILE_STATES_SQL = f"""
@@ -77,10 +81,10 @@ def stream_shallow_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each listed graph's shallow verdict as its edges arrive, and the line that decided it."""
-    path, per_batch = _replay(spark, data_dir, "graph_lines")
     graphs_path = inputs.table_path(data_dir, "graph_files")
     out = inputs.output_folder(spark, output_dir)
-    return graphs.follow_shallow_verdicts(spark, path, graphs_path, out, per_batch)
+    with _replay(spark, data_dir, "graph_lines") as (path, per_batch):
+        return graphs.follow_shallow_verdicts(spark, path, graphs_path, out, per_batch)
 
 
 SHALLOW_SINCE_SQL = f"""
@@ -100,8 +104,9 @@ def stream_adjacency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The large graph's adjacency table, maintained from its stream of sightings."""
-    path, per_batch = _replay(spark, data_dir, "graph_edges")
-    return graphs.follow_adjacency(spark, path, inputs.output_folder(spark, output_dir), per_batch)
+    out = inputs.output_folder(spark, output_dir)
+    with _replay(spark, data_dir, "graph_edges") as (path, per_batch):
+        return graphs.follow_adjacency(spark, path, out, per_batch)
 
 
 EDGE_SIGHTINGS_SQL = """
@@ -116,9 +121,9 @@ def stream_two_hop_walks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The two-edge walks whose second edge is seen within a day after the first."""
-    path, per_batch = _replay(spark, data_dir, "graph_edges")
     out = inputs.output_folder(spark, output_dir)
-    return graphs.follow_two_hop_walks(spark, path, out, files_per_batch=per_batch)
+    with _replay(spark, data_dir, "graph_edges") as (path, per_batch):
+        return graphs.follow_two_hop_walks(spark, path, out, files_per_batch=per_batch)
 
 
 TIMELY_WALKS_SQL = """
@@ -131,6 +136,6 @@ FROM seen p JOIN seen q ON p.dst = q.src WHERE q.micros - p.micros BETWEEN 1 AND
 """
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> runner.Replay:
+def _replay(spark: SparkSession, data_dir: str, table: str) -> AbstractContextManager:
     path = inputs.table_path(data_dir, table)
     return runner.replay(spark, path, inputs.TABLES[table], REPLAY_BATCHES)

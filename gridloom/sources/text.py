@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridloom.functions import parsing
 from gridloom.operators.cells import dense_segments, segment_value
 from gridloom.plans.grids import segment_columns
-from gridloom.plans.joins import fits_broadcast, shuffle_tasks
+from gridloom.plans.joins import fits_broadcast, tasks_for
 from gridloom.plans.workspace import materialize, materialize_measured
 from gridloom.schemas import Keys, Shape
 from gridloom.sources.folders import encode_folder_names, replacing_writer, unescape
@@ -127,7 +127,7 @@ def write_sorted_lines(
     rows: DataFrame, line: Column, order: Keys, path: str, by: Keys = ()
 ) -> None:
     """Write one line per row so that files in name order follow ``order``. Null is a blank line."""
-    files = min(shuffle_tasks(rows.sparkSession), _MAX_SORTED_FILES)
+    files = min(tasks_for(rows), _MAX_SORTED_FILES)
     ranges = encode_folder_names(rows, by).repartitionByRange(files, *by, *order)
     lines = ranges.sortWithinPartitions(*by, *order).select(*by, line.alias("line"))
     replacing_writer(lines, by).text(path)

@@ -2,8 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom import settings
+from gridloom.plans.joins import tasks_for
 from gridloom.plans.ranking import keep_highest
 from gridloom.plans.workspace import fresh_path
 from gridloom.schemas import Keys
@@ -30,18 +31,15 @@ _STATE_OPTIONS = {
 }
 
 
-class Replay(NamedTuple):
-    """A folder of files, and how many of them make up a batch."""
+@contextmanager
+def replay(
+    spark: SparkSession, table_path: str, schema: str, batches: int
+) -> Iterator[tuple[str, int]]:
+    """Offer a Parquet table as a stream of about ``batches`` batches, for the duration of a block.
 
-    path: str
-    files_per_batch: int
-
-
-def replay(spark: SparkSession, table_path: str, schema: str, batches: int) -> Replay:
-    """Offer a Parquet table as a stream of about ``batches`` batches.
-
-    A table of enough files is read where it is. Otherwise its rows are copied, unchanged and in
-    their stored order, to smaller files.
+    Gives the folder to read and the files per batch. A table of enough files is read where it is;
+    otherwise its rows are copied, unchanged and in order, to smaller files. Streams started in the
+    block get as many state partitions as the table's size calls for.
     """
     table = spark.read.schema(schema).parquet(table_path)
     n_files = len(table.inputFiles())
@@ -50,7 +48,8 @@ def replay(spark: SparkSession, table_path: str, schema: str, batches: int) -> R
         table_path = fresh_path(spark, "replay")
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path)
         n_files = len(spark.read.schema(schema).parquet(table_path).inputFiles())
-    return Replay(table_path, max(1, math.ceil(n_files / batches)))
+    with settings.overriding(spark, {"spark.sql.shuffle.partitions": tasks_for(table)}):
+        yield table_path, max(1, math.ceil(n_files / batches))
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:

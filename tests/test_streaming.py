@@ -74,4 +74,5 @@ def test_invalid_writes_of_every_batch_are_quarantined(spark, odd_dir, tmp_path)
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
     spark.range(0, 70, numPartitions=7).write.parquet(f"{tmp_path}/t")
-    assert runner.replay(spark, f"{tmp_path}/t", "id bigint", 3) == (f"{tmp_path}/t", 3)
+    with runner.replay(spark, f"{tmp_path}/t", "id bigint", 3) as offered:
+        assert offered == (f"{tmp_path}/t", 3)
