@@ -14,6 +14,8 @@ from gridloom.streaming import tiles as tile_streams
 JOBS = (
     text.multiply_by_vector,
     text.multiply_dense,
+    text.check_shallow_file,
+    text.square_row_file,
     text.profile_tiles,
     text.ingest_cells,
     documents.multiply_sparse,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gridloom import schemas
 from gridloom.graph.edges import adjacency, adjacency_shapes, sighted_edges, sighting_fault
 from gridloom.graph.shallow import shallow_verdicts
-from gridloom.operators.algebra import matmul, matrix_square
-from gridloom.operators.cells import matrix_row, merge_duplicates
+from gridloom.operators.algebra import matrix_square, row_of_square
+from gridloom.operators.cells import merge_duplicates
 from gridloom.plans.workspace import materialize
 from gridloom.sources.folders import replacing_writer
 from gridloom.sources.graph_files import load_listed_cells, read_graph_list
@@ -66,8 +66,7 @@ def square_row(
     graphs = read_graph_list(spark, graphs_path)
     listed = load_listed_cells(graphs, lines_path, line_format, quarantine_path)
     cells = merge_duplicates(listed, "last", "line_no", _BY)
-    product = matmul(cells.where(F.col("i") == row), cells, _BY)
-    return matrix_row(product, row, adjacency_shapes(graphs), _BY)
+    return row_of_square(cells, row, adjacency_shapes(graphs), _BY)
 
 
 def build_adjacency(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.parsing import parse_cell_lines
-from gridloom.operators.algebra import matvec
+from gridloom.graph.edges import adjacency
+from gridloom.graph.shallow import is_shallow
+from gridloom.operators.algebra import matrix_square, matvec, row_of_square
 from gridloom.operators.cells import merge_duplicates
 from gridloom.operators.profile import materialize_with_shape, tile_fullness
 from gridloom.operators.tiles import DEFAULT_TILE_SIZE, PRODUCT_TILE_SIZE, block_matmul
@@ -55,6 +57,33 @@ def multiply_dense(
     return text.read_coo_text(spark, output_path)
 
 
+def check_shallow_file(
+    spark: SparkSession,
+    edges_path: str,
+    n_vertices: int,
+    adjacency_path: str,
+    square_path: str,
+    quarantine_path: str,
+) -> DataFrame:
+    """Decide whether one edge file's graph is shallow, and write its A and A·A as dense text.
+
+    The result has the verdict and a counterexample under both rules. Earlier output is replaced.
+    """
+    edges = materialize(adjacency(text.load_cells(spark, edges_path, quarantine_path, n_vertices)))
+    shape = (n_vertices, n_vertices)
+    text.write_dense_text(edges, shape, adjacency_path)
+    text.write_dense_text(matrix_square(edges), shape, square_path)
+    return is_shallow(edges, n_vertices)
+
+
+def square_row_file(
+    spark: SparkSession, matrix_path: str, size: int, row: int, quarantine_path: str
+) -> DataFrame:
+    """Give one whole row of the square of one matrix, without computing the others."""
+    listed = text.load_cells(spark, matrix_path, quarantine_path, size)
+    return row_of_square(merge_duplicates(listed, "last", "line_no"), row, (size, size))
+
+
 def profile_tiles(
     spark: SparkSession, matrix_path: str, quarantine_path: str, tile_size: int = DEFAULT_TILE_SIZE
 ) -> DataFrame:

@@ -54,7 +54,9 @@ def triangular_factor(rows: DataFrame, values: Operand, width: int) -> np.ndarra
 
     schema = "vals array<double>"
     per_task = rows.select(as_column(values).alias("vals")).mapInArrow(fold, schema)
-    merged = per_task.repartition(_MERGE_TASKS).mapInArrow(fold, schema)
+    # A rerun task may give another, equivalent factor, so the rows of one must stay together.
+    labelled = per_task.withColumn("task", F.spark_partition_id())
+    merged = labelled.repartition(_MERGE_TASKS, "task").mapInArrow(fold, schema)
     factor = np.linalg.qr(np.reshape([row.vals for row in merged.collect()], (-1, width)), mode="r")
     return factor * np.where(np.diag(factor) < 0, -1, 1)[:, None] + 0.0
 

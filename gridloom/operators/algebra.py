@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.arrays import weighted_sum
 from gridloom.functions.numeric import euclidean_norm, or_zero
-from gridloom.operators.cells import drop_zeros
+from gridloom.operators.cells import drop_zeros, matrix_row
 from gridloom.plans.joins import lookup_join, pair_join
 from gridloom.plans.workspace import materialize
 from gridloom.schemas import Keys, Shape
@@ -41,6 +41,11 @@ def matrix_square(a: DataFrame, by: Keys = ()) -> DataFrame:
     return matmul(a, a, by)
 
 
+def row_of_square(a: DataFrame, row: int, shape: Shape | DataFrame, by: Keys = ()) -> DataFrame:
+    """``matrix_row`` of A·A, for which only that row of A is multiplied."""
+    return matrix_row(matmul(a.where(F.col("i") == row), a, by), row, shape, by)
+
+
 def sparse_matvec(a: DataFrame, x: DataFrame) -> DataFrame:
     """A·x as ``(i, v, stored)`` for the rows in which A stores a cell; ``stored`` counts those.
 

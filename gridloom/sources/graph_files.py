@@ -59,8 +59,4 @@ def _with_sizes(parsed: DataFrame, graphs: DataFrame) -> DataFrame:
 
 
 def _fault() -> Column:
-    return F.coalesce(
-        F.when(F.isnull("n_vertices"), "unlisted_graph"),
-        line_fault(),
-        F.when(F.greatest("i", "j") >= F.col("n_vertices"), "out_of_range"),
-    )
+    return F.when(F.isnull("n_vertices"), "unlisted_graph").otherwise(line_fault("n_vertices"))

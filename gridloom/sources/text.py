@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions import parsing
+from gridloom.functions.numeric import Operand, as_column
 from gridloom.operators.cells import dense_segments, segment_value
 from gridloom.plans.grids import segment_columns
 from gridloom.plans.joins import fits_broadcast, tasks_for
@@ -34,10 +35,12 @@ def read_coo_text(spark: SparkSession, path: str, index_base: int = 0) -> DataFr
     )
 
 
-def load_cells(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
-    """Read the valid cell lines as ``(line_no, i, j, v)`` and quarantine the others."""
+def load_cells(
+    spark: SparkSession, path: str, quarantine_path: str, size: int | None = None
+) -> DataFrame:
+    """Read cell lines as ``(line_no, i, j, v)``; quarantine those invalid or beyond ``size``."""
     lines = read_numbered(spark, path, parsing.parse_cell_lines)
-    return quarantine(lines, line_fault(), quarantine_path).select("line_no", "i", "j", "v")
+    return quarantine(lines, line_fault(size), quarantine_path).select("line_no", "i", "j", "v")
 
 
 def read_vector_text(
@@ -97,9 +100,12 @@ def read_numbered(
     )
 
 
-def line_fault() -> Column:
-    """The quarantine reason of a parsed line; null if it is valid."""
-    return F.when(F.isnull("v"), "invalid_line")
+def line_fault(size: Operand | None = None) -> Column:
+    """Why a parsed line is quarantined; null if it is valid, with indices below ``size``."""
+    fault = F.when(F.isnull("v"), "invalid_line")
+    if size is None:
+        return fault
+    return fault.when(F.greatest("i", "j") >= as_column(size), "out_of_range")
 
 
 def write_coo_text(cells: DataFrame, path: str, by: Keys = ()) -> None:

@@ -58,7 +58,8 @@ def follow_shallow_verdicts(
     verdict_schema = "graph_id bigint, n_edges bigint, shallow boolean, shallow_at bigint"
     verdicts = runner.result_table(spark, output_path, verdict_schema, ["graph_id"])
     # Version 0 holds the verdicts before any line has come, so batch n is version n + 1.
-    runner.publish(verdicts, shallow_since(arrivals.read(), graphs), 0)
+    if verdicts.next_version() == 0:
+        runner.publish(verdicts, shallow_since(arrivals.read(), graphs), 0)
 
     def handle(lines: DataFrame, batch: int) -> None:
         edges = listed_cells(lines, graphs).withColumn("v", F.col("line_no"))

@@ -86,6 +86,20 @@ def test_check_shallow_on_a_folder_of_edge_files(spark, at, tmp_path, edge_files
     assert reasons(spark, at("bad")) == {"invalid_line": 1, "out_of_range": 1, "unlisted_graph": 1}
 
 
+def test_check_shallow_on_one_edge_file(spark, at, tmp_path):
+    path = at("path.txt", "0 1 1\n1 0 1\n1 2 0\n2 1 1\n2 3 1\n3 2 1\n0 4 1\n")
+    verdicts = text.check_shallow_file(spark, path, 4, at("a"), at("a2"), at("bad"))
+    assert rows_of(verdicts) == [(False, 4, False, 2, 0, 3), (True, 4, True, 0, None, None)]
+    assert text_lines(tmp_path / "a")[4:8] == ["1 0 1", "1 1 0", "1 2 1", "1 3 0"]
+    assert text_lines(tmp_path / "a2")[4:8] == ["1 0 0", "1 1 2", "1 2 0", "1 3 1"]
+    assert reasons(spark, at("bad")) == {"out_of_range": 1}
+
+
+def test_square_row_of_one_file(spark, at):
+    row = text.square_row_file(spark, at("m.txt", "0 1 9\n0 1 2\n1 1 -3\n"), 3, 0, at("bad"))
+    assert rows_of(row) == [(0, 0), (1, -6), (2, 0)]
+
+
 def test_square_row_uses_the_last_written_values(spark, at, edge_files):
     row = graphs.square_row(spark, *edge_files, 0, at("bad"))
     assert rows_of(row.where("graph_id = 1")) == [(1, 0, 0), (1, 1, 0), (1, 2, 10)]
