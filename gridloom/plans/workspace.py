@@ -3,8 +3,9 @@
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 10
+
 Measured = tuple[DataFrame, dict[str, Any]]
 
 
@@ -57,8 +60,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> Measured:
     """``materialize``, and evaluate aggregates over the rows while they are written."""
-    observed, observation = _observe(frame, measures)
-    return materialize(observed), observation.get
+    return _save_measured(materialize, frame, measures)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -69,8 +71,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_measured(frame: DataFrame, **measures: Column) -> Measured:
     """``checkpoint``, and evaluate aggregates over the rows while they are saved."""
-    observed, observation = _observe(frame, measures)
-    return checkpoint(observed), observation.get
+    return _save_measured(checkpoint, frame, measures)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -80,7 +81,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _observe(frame: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+def _save_measured(
+    save: Callable[[DataFrame], DataFrame], frame: DataFrame, measures: dict[str, Column]
+) -> Measured:
     observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return frame.observe(observation, *named), observation
+    named = [measure.alias(name) for name, measure in measures.items()]
+    saved = save(frame.observe(observation, *named))
+    # Observed values come as a listener event, which Spark may drop when it is under load.
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return saved, observation.get
+        time.sleep(0.002)
+    return saved, saved.agg(*named).first().asDict()

@@ -14,16 +14,18 @@ from pyspark.sql.types import StructType
 from gridloom.queries.inputs import ROW_WIDTH, TABLES, table_path
 
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
+# Made-up lines, each broken in a different way.
 BAD_CELL_LINES = [
     *(None, "", " \t ", "# note", "row col value", "1 2", "1,2,3", "-1 2 3", "+1 2 3", "1.0 2 3"),
-    *("1 2 nan", "1 2 1e999", "1 2 1.5d", "1 2 2,75", "1 2 .", "1 2 0x10", "1 2 3 "),
-    *("３ 1 1", "1 2 3", "1 2 −3", "1234567890123456789 0 1"),
+    *("1 2 nan", "1 2 1e999", "1 2 1.5d", "1 2 2,75", "1 2 .", "1 2 0x10", "1 2 3\u2028"),
+    *("\uff13 1 1", "1\u00a02\u00a03", "1 2 \u22123", "1234567890123456789 0 1"),
 ]
 UNUSUAL_CELL_LINES = ["  002   1  .5 ", "1\t2\t3.\r", "0\r1\r-1.5e+00", "2 0 +4 a note", "1 1 -0.0"]
 VECTOR_LINES = [
     *("[ 0.5]", "array([ -2.5e-01])", "7 3", "(9, 1.25)", " 4", "x 2 trailing", "[ 1.])])"),
     *(None, "", "[0.5]", "[  0.5]", "[ nan]", "1\t2", "[ 0.5]\r", "[ 1e999]", "[ 0.5]"),
 ]
+FILE_NAMES = ["b.txt", "B.txt", "a b.txt", "_a.txt", "é.txt", "\U0001f600", "\uffee", ""]
 
 
 def write_folder(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -54,7 +56,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "vector_lines": [
             (name, *line)
-            for name in ("b.txt", "B.txt", "a b.txt", "_a.txt", "é.txt", "\U0001f600", "￮", "")
+            for name in FILE_NAMES
             for line in _numbered(rng.sample(VECTOR_LINES, 9))
         ],
         "graph_files": graph_files,
@@ -118,7 +120,7 @@ def _requests(rng: random.Random) -> list[tuple]:
     ]
     requests += [request("a", 9, 9, value) for value in NOT_FINITE]
     requests += [request("b", 0, 1, 1.0), request("b", None, 1, 1.0), request("b", 1, -1, 1.0)]
-    requests += [request("a", 1, 2, 5.0, id_) for id_ in ("2-1", " 1-2", "01-2", "1–2")]
+    requests += [request("a", 1, 2, 5.0, id_) for id_ in ("2-1", " 1-2", "01-2", "1\u20132")]
     requests += [("a", None, {"row": 1, "col": 1, "val": 1.0}), ("a", "1-1", None)]
     requests += [request("b", 4 * 10**9, 3, 1.0), request("c", 9 * 10**9, 1, 1.0)]
     return [(number * 2 - 9, *fields) for number, fields in enumerate(requests)]

@@ -145,6 +145,14 @@ def test_saved_results_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(5)).inputFiles())
 
 
+@pytest.mark.parametrize("patience", [10, 0], ids=["observed", "event-lost"])
+def test_measures_come_with_a_saved_result(spark, monkeypatch, patience):
+    monkeypatch.setattr(workspace, "_OBSERVATION_SECONDS", patience)
+    for save in (workspace.materialize_measured, workspace.checkpoint_measured):
+        saved, measured = save(spark.range(5), total=F.sum("id"))
+        assert (saved.count(), measured) == (5, {"total": 10})
+
+
 def session_without_shared_folder(master: str):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
