@@ -1,24 +1,22 @@
-"""Communities of a graph, ignoring direction, as ``(vertex_id, cluster_id)``.
+"""Communities of high modularity, ignoring direction, as ``(vertex_id, cluster_id)``.
 
 A cluster is named by its smallest vertex.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_bits, random_fraction
 from gridloom.functions.numeric import or_zero
-from gridloom.graph.components import follow_labels, name_groups, weak_components
-from gridloom.graph.edges import neighbours, vertices, without_loops
-from gridloom.graph.structure import at_both_ends, normalized_adjacency
+from gridloom.graph.components import follow_labels, name_groups
+from gridloom.graph.edges import neighbours, without_loops
+from gridloom.graph.structure import at_both_ends
 from gridloom.plans.iteration import pinned
-from gridloom.plans.joins import lookup_join, tasks_for
-from gridloom.plans.ranking import top_per_group
+from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import checkpoint, materialize, materialize_measured
 
 _MOVES_PER_LEVEL = 5
 _MOVING_SHARE = 0.7
-_NEGLIGIBLE_FLOW = 1e-4
 
 
 def modularity_clusters(edges: DataFrame, seed: int, min_gain: float = 0.05) -> DataFrame:
@@ -44,61 +42,6 @@ def modularity_clusters(edges: DataFrame, seed: int, min_gain: float = 0.05) ->
     return name_groups(edges, labels).select("vertex_id", F.col("component_id").alias("cluster_id"))
 
 
-def markov_clusters(
-    edges: DataFrame,
-    inflation: float = 1.4,
-    flows_per_vertex: int = 12,
-    tolerance: float = 0.02,
-    max_steps: int = 30,
-) -> DataFrame:
-    """Markov clustering (van Dongen, 2000), with each vertex's ``cluster_size``.
-
-    Squaring the random-walk matrix lets flow spread. Raising its cells to the power ``inflation``
-    and keeping each vertex's strongest flows lets it gather again, until every vertex sends its
-    flow to one attractor. A higher inflation gives smaller clusters; the default suits sparse
-    graphs, which the customary 2 breaks into groups of two or three. Links start weighted down by
-    degree, or a hub would attract all that it touches.
-    """
-    if inflation <= 1:
-        raise ValueError(f"inflation must be above 1, got {inflation}")
-    weights = materialize(normalized_adjacency(materialize(neighbours(edges))))
-    strongest = weights.unionByName(vertices(edges), allowMissingColumns=True).groupBy("i")
-    loops = strongest.agg(F.col("i").alias("j"), F.coalesce(F.max("v"), F.lit(1.0)).alias("v"))
-
-    flow, unrest = _sharpen(weights.union(loops), 1.0, flows_per_vertex)
-    for _ in range(max_steps):
-        flow, unrest = _sharpen(_spread(flow), inflation, flows_per_vertex)
-        if unrest < tolerance:
-            break
-    attractions = flow.where(F.col("place") == 1).select("i", "j")
-    return weak_components(attractions).toDF("vertex_id", "cluster_id", "cluster_size")
-
-
-def _spread(flow: DataFrame) -> DataFrame:
-    """The square of a matrix with short rows. Whole rows are shuffled, not the many more terms."""
-    rows = flow.groupBy(F.col("i").alias("k")).agg(F.collect_list(F.struct("j", "v")).alias("row"))
-    selected = lookup_join(flow.select("i", "j", "v").toDF("i", "k", "share"), rows, ["k"])
-    by_source = selected.repartition(tasks_for(flow), "i")
-    terms = by_source.select("i", "share", F.inline("row"))
-    return terms.groupBy("i", "j").agg(F.sum(F.col("share") * F.col("v")).alias("v"))
-
-
-def _sharpen(flow: DataFrame, power: float, keep: int) -> tuple[DataFrame, float]:
-    """Prune, inflate and rescale each row, and measure the rows' mean unrest.
-
-    A row is at rest when its flows are equal, which is when the largest equals the sum of squares.
-    """
-    row, v = Window.partitionBy("i"), F.col("v")
-    is_first = F.col("place") == 1
-    strongest = top_per_group(flow, ["i"], [v.cast("float").desc(), F.asc("j")], keep)
-    shares = strongest.withColumn("v", v**power).withColumn("v", v / F.sum(v).over(row))
-    judged = shares.withColumn("unrest", F.when(is_first, v / F.sum(v * v).over(row) - 1))
-    saved, measured = materialize_measured(
-        judged.where(is_first | (v >= _NEGLIGIBLE_FLOW)), unrest=or_zero(F.avg("unrest"))
-    )
-    return saved, measured["unrest"]
-
-
 def _modularity(clusters: DataFrame, total: int) -> float:
     """The modularity of a contracted graph in which every vertex is a cluster."""
     inside = or_zero(F.sum(F.when(F.col("i") == F.col("j"), F.col("v"))))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_fraction
-from gridloom.functions.numeric import or_zero
+from gridloom.functions.numeric import bit, or_zero
 from gridloom.operators.algebra import masked_product, product_terms
 from gridloom.operators.cells import drop_zeros, transpose
 from gridloom.plans.joins import lookup_join, pair_join
@@ -12,9 +12,11 @@ from gridloom.plans.workspace import materialize, materialize_measured
 
 # Bounds are loosened by this factor, so that floating-point error never excludes a pair.
 _SLACK = 1 - 1e-9
+# A row with more cells than this has too many pairs of them to list.
+_LONG_ROW = 256
 
 
-def similar_columns(cells: DataFrame, threshold: float, long_row: int = 256) -> DataFrame:
+def similar_columns(cells: DataFrame, threshold: float, long_row: int = _LONG_ROW) -> DataFrame:
     """All pairs ``(j1 < j2, cosine)`` with a cosine of at least ``threshold``, exactly.
 
     This is prefix filtering (Bayardo, Ma and Srikant, 2007). Each column holds back its cells in
@@ -55,6 +57,8 @@ def approx_similar_columns(
     at least nine times out of ten.
     """
     _check_threshold(threshold)
+    if not 1 <= min_matches <= trials <= 64:
+        raise ValueError("min_matches must be between 1 and trials, and trials at most 64")
     cells = materialize(drop_zeros(cells))
     signed_row = F.when(F.col("v") > 0, F.col("i")).otherwise(F.bitwise_not("i"))
     clocks = (-F.log1p(-random_fraction(seed, f"trial-{n}", "i")) for n in range(trials))
@@ -62,14 +66,12 @@ def approx_similar_columns(
     columns = materialize(
         cells.groupBy("j").agg(picks.alias("picks"), F.sum(F.col("v") ** 2).alias("mass"))
     )
-    buckets = materialize(columns.select("j", F.posexplode("picks").alias("trial", "pick")))
-    matches = pair_join(
-        buckets.withColumnRenamed("j", "j1"),
-        buckets.withColumnRenamed("j", "j2"),
-        ["trial", "pick"],
-    )
-    counted = matches.where(F.col("j1") < F.col("j2")).groupBy("j1", "j2").count()
-    candidates = materialize(counted.where(F.col("count") >= min_matches))
+    buckets = materialize(_buckets(columns, materialize(_long_row_classes(cells, _LONG_ROW))))
+    left, right = (buckets.toDF("pick", "lane", f"j{side}", f"trials{side}") for side in "12")
+    n_matches = F.bit_count(F.col("trials1").bitwiseAND(F.col("trials2")))
+    matches = pair_join(left, right, ["pick", "lane"]).where(F.col("j1") < F.col("j2"))
+    counted = matches.where(n_matches > 0).groupBy("j1", "j2").agg(F.sum(n_matches).alias("n"))
+    candidates = materialize(counted.where(F.col("n") >= min_matches))
     masses = columns.select("j", "mass", F.lit(None).cast("double").alias("held"))
     return _at_least(_with_columns(_exact_dots(cells, candidates), masses), threshold)
 
@@ -85,6 +87,19 @@ def _long_row_classes(cells: DataFrame, long_row: int) -> DataFrame:
     return long_rows.select("i", F.ceil(F.log2("count")).alias("row_class"))
 
 
+def _buckets(columns: DataFrame, long_rows: DataFrame) -> DataFrame:
+    """``(pick, lane, j, trials)``: the trials, as bits, in which a column made a pick.
+
+    All trials of a short row share one lane, so its columns meet once. A long row has a lane per
+    trial, so its columns meet only where they match.
+    """
+    votes = columns.select("j", F.posexplode("picks").alias("trial", "pick"))
+    rows = votes.withColumn("i", F.greatest("pick", F.bitwise_not("pick")))
+    lane = F.when(F.isnull("row_class"), -1).otherwise(F.col("trial")).alias("lane")
+    classed = lookup_join(rows, long_rows, ["i"], "left")
+    return classed.groupBy("pick", lane, "j").agg(F.bit_or(bit("trial")).alias("trials"))
+
+
 def _hold_back(classed: DataFrame, threshold: float) -> DataFrame:
     """Per column: its sum of squares, the first class it holds back, and that part's length."""
     masses = classed.groupBy("j", "row_class").agg(F.sum(F.col("v") ** 2).alias("mass"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.graph import clustering, components, paths, shallow, sketches, structure, walks
+from gridloom.graph import components, paths, shallow, sketches, structure, walks
 from gridloom.graph.edges import adjacency as adjacency_of
+from gridloom.graph.markov import markov_clusters
+from gridloom.graph.modularity import modularity_clusters
 from gridloom.graph.pagerank import pagerank as pagerank_of
 from gridloom.jobs.graphs import build_adjacency
 from gridloom.operators.profile import materialize_with_shape
@@ -211,9 +213,9 @@ def approx_hop_plot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of high modularity, found without labels."""
-    return clustering.modularity_clusters(inputs.sightings(spark, data_dir), inputs.SEED)
+    return modularity_clusters(inputs.sightings(spark, data_dir), inputs.SEED)
 
 
 def markov_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, tight clusters in which random walks tend to stay."""
-    return clustering.markov_clusters(inputs.sightings(spark, data_dir))
+    return markov_clusters(inputs.sightings(spark, data_dir))

@@ -157,9 +157,10 @@ def test_similar_columns_does_not_pair_up_a_light_full_row(spark):
     assert similarity.similar_columns(full_row.union(twins), 0.5).count() == 100_000
 
 
-def test_approx_similar_columns_in_a_dense_matrix(spark):
+@pytest.mark.parametrize("n_pairs", [60, 200], ids=["short-rows", "long-rows"])
+def test_approx_similar_columns_in_a_dense_matrix(spark, n_pairs):
     rng = np.random.default_rng(3)
-    originals = rng.normal(size=(150, 60))
+    originals = rng.normal(size=(150, n_pairs))
     array = np.hstack([originals, originals + 0.8 * rng.normal(size=originals.shape)])
     pairs = similarity.approx_similar_columns(sparse(spark, array), 0.5, seed=1)
     found = {row[:2] for row in rows_of(pairs)}

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
-from gridloom.graph import clustering, components, paths, shallow, walks
+from gridloom.graph import components, markov, modularity, paths, shallow, walks
 from gridloom.graph.edges import adjacency
 from gridloom.graph.structure import triangle_counts
 from gridloom.operators.cells import transpose
@@ -133,7 +133,7 @@ def test_strong_components_of_chained_rings(spark):
 
 @pytest.mark.parametrize(
     "cluster",
-    [lambda edges: clustering.modularity_clusters(edges, seed=1), clustering.markov_clusters],
+    [lambda edges: modularity.modularity_clusters(edges, seed=1), markov.markov_clusters],
     ids=["modularity", "markov"],
 )
 def test_clustering_separates_loosely_joined_cliques(spark, cluster):
