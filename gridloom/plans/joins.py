@@ -132,7 +132,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     that has many more rows than its input before asking.
     """
     limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and planned_bytes(frame) <= limit
+
+
+def planned_bytes(frame: DataFrame) -> int:
+    """The optimizer's size of a DataFrame, which starts from the compressed size of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -1,11 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import functools
+import queue
 import shutil
 import tempfile
-import time
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -14,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridloom.sources.folders import locate
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _OBSERVATION_SECONDS = 10
@@ -21,6 +27,49 @@ _OBSERVATION_SECONDS = 10
 Measured = tuple[DataFrame, dict[str, Any]]
 
 
+class Scratch:
+    """The tables that ``materialize`` has written inside a ``scratch`` block."""
+
+    def __init__(self) -> None:
+        self.tables: dict[str, SparkSession] = {}
+
+    def keep_only(self, *frames: DataFrame) -> None:
+        """Delete those of the block's tables that none of ``frames`` reads."""
+        needed = {name for frame in frames for name in _folders_read(frame)}
+        for path in [path for path in self.tables if path.rpartition("/")[2] not in needed]:
+            system, location = locate(self.tables.pop(path), path)
+            system.delete(location, True)
+
+
+_open_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch() -> Iterator[Scratch]:
+    """Track the tables written during a block. Those it leaves pass to the enclosing block."""
+    outer, inner = _open_scratch.get(), Scratch()
+    token = _open_scratch.set(inner)
+    try:
+        yield inner
+    finally:
+        _open_scratch.reset(token)
+        if outer is not None:
+            outer.tables.update(inner.tables)
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator delete the tables it wrote, except for those that its result reads."""
+
+    @functools.wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        with scratch() as tables:
+            result = operator(*args, **kwargs)
+            tables.keep_only(result)
+            return result
+
+    return run
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
@@ -55,6 +104,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = fresh_path(spark, "table")
     frame.write.parquet(path)
+    if (block := _open_scratch.get()) is not None:
+        block.tables[path] = spark
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -81,6 +132,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _folders_read(frame: DataFrame) -> set[str]:
+    return {file.rsplit("/", 2)[-2] for file in frame.inputFiles()}
+
+
 def _save_measured(
     save: Callable[[DataFrame], DataFrame], frame: DataFrame, measures: dict[str, Column]
 ) -> Measured:
@@ -88,9 +143,9 @@ def _save_measured(
     named = [measure.alias(name) for name, measure in measures.items()]
     saved = save(frame.observe(observation, *named))
     # Observed values come as a listener event, which Spark may drop when it is under load.
-    deadline = time.monotonic() + _OBSERVATION_SECONDS
-    while time.monotonic() < deadline:
-        if observation._jo.future().isCompleted():
-            return saved, observation.get
-        time.sleep(0.002)
-    return saved, saved.agg(*named).first().asDict()
+    arrived = queue.SimpleQueue()
+    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return saved, arrived.get(timeout=_OBSERVATION_SECONDS)
+    except queue.Empty:
+        return saved, saved.agg(*named).first().asDict()

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and the names given to them."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -7,15 +8,21 @@ from pyspark.sql.types import StringType
 from gridloom.schemas import Keys
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -23,7 +30,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme or host."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
@@ -64,8 +71,3 @@ def unescape(path: Column) -> Column:
 
 def _text_columns(rows: DataFrame, names: Keys) -> list[str]:
     return [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
