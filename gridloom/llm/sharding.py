@@ -6,6 +6,7 @@ sizes. Tasks then number the groups of each size and look up their shards.
 """
 
 import heapq
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -64,11 +65,9 @@ def assign_shards(
         draw=F.xxhash64(key),
     )
     groups = store(members.groupBy("group").agg(F.sum("size").alias("size")))
-    numbered = sum_before(
-        groups, F.lit(1), "number", ["size"], leading_bits(spark, F.col("group")), ["group"]
-    )
+    bucket = leading_bits(spark, F.col("group"))
+    numbered = store_counted(sum_before(groups, F.lit(1), "number", ["size"], bucket, ["group"]))
     turn = F.size(F.filter("ends", lambda end: end <= F.col("number")))
-    numbered = store_counted(numbered)
     homes = lookup_join(numbered.rows, _plan(groups, n_shards), ["size"], n_rows=numbered.n_rows)
     homes = store_counted(homes.select("group", F.get("shards", turn).alias("shard")))
 
@@ -78,28 +77,28 @@ def assign_shards(
     return unboxed(slotted, "shard", "slot")
 
 
-def schedule(histogram: Iterable[tuple[int, int]], n_shards: int) -> Iterator[dict[int, int]]:
+def schedule(histogram: Iterable[tuple[int, int]], n_shards: int) -> Iterator[Counter[int]]:
     """For each ``(size, count)``, largest size first, how many of those groups each shard gets.
 
-    The outcome is that of placing the groups one by one. Once all loads are within one group of
-    each other, the shards take strict turns, so whole turns are dealt at once.
+    The outcome is that of placing the groups one by one. The lightest shards that are within one
+    group of each other take strict turns until they catch up with the next, so whole turns are
+    dealt at once, and the work does not depend on the counts.
     """
-    heap, heaviest = [(0, shard) for shard in range(n_shards)], (0, n_shards - 1)
+    heap = [(0, shard) for shard in range(n_shards)]
     for size, count in histogram:
-        dealt: dict[int, int] = {}
+        dealt: Counter[int] = Counter()
         while count:
-            load, shard = heap[0]
-            if count >= n_shards and (load + size, shard) > heaviest:
-                turns, count = divmod(count, n_shards)
-                heap = [(load + turns * size, shard) for load, shard in heap]
-                heaviest = max(heap)
-                dealt = {shard: dealt.get(shard, 0) + turns for shard in range(n_shards)}
-            else:
-                taken = 1 if size > 0 else count
-                heapq.heapreplace(heap, (load + size, shard))
-                heaviest = max(heaviest, (load + size, shard))
-                dealt[shard] = dealt.get(shard, 0) + taken
-                count -= taken
+            lightest = [heapq.heappop(heap)]
+            load, shard = lightest[0]
+            while heap and len(lightest) < count and heap[0] < (load + size, shard):
+                lightest.append(heapq.heappop(heap))
+            turns = count // len(lightest)
+            if heap and size > 0:
+                turns = min(turns, max(1, (heap[0][0] - lightest[-1][0]) // size))
+            for load, shard in lightest:
+                heapq.heappush(heap, (load + turns * size, shard))
+                dealt[shard] += turns
+            count -= turns * len(lightest)
         yield dealt
 
 
