@@ -21,6 +21,7 @@ from gridloom.operators.algebra import require_shape
 from gridloom.plans.grids import cell_grid
 from gridloom.plans.joins import pair_join
 from gridloom.plans.packing import BUFFER_VALUES, pack_arrays
+from gridloom.plans.sizes import fits_broadcast
 from gridloom.plans.workspace import materialize
 from gridloom.schemas import Shape
 
@@ -104,8 +105,9 @@ def block_matmul(
     """Every cell of the dense product A·B, zeros included, for any rectangular shapes."""
     if shape_a[1] != shape_b[0]:
         raise ValueError(f"cannot multiply the shapes {shape_a} and {shape_b}")
-    left, right = to_blocks(a, shape_a, size), to_blocks(b, shape_b, size)
-    product = multiply_tiles(materialize(left), materialize(right))
+    left, right = to_blocks(a, shape_a, size), materialize(to_blocks(b, shape_b, size))
+    # Only the search for heavy keys, which a broadcast needs none of, reads the left tiles twice.
+    product = multiply_tiles(left if fits_broadcast(right) else materialize(left), right)
     return _all_cells(product, (shape_a[0], shape_b[1]), size)
 
 

@@ -12,9 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom import settings
 from gridloom.functions.numeric import Operand, as_column
 from gridloom.plans.joins import KeySplit, split_heavy_keys
+from gridloom.plans.workspace import as_computed, computing_with
 from gridloom.schemas import Keys
 
 # Message bytes per task: tasks are added to fill the cluster, but not below the smaller figure.
@@ -46,8 +46,8 @@ def pinned(cells: DataFrame, by: Keys = (), message_bytes: int = 32) -> Iterator
     """Hold a materialized matrix on the executors for the duration of a block.
 
     Heavy columns are cut into pieces. The number of tasks follows from the number of cells and
-    ``message_bytes``, the rough size of what each cell sends per step. Adaptive execution and
-    broadcasting are off in the session until the block ends, as either would undo the layout.
+    ``message_bytes``, the rough size of what each cell sends per step. Whatever the block saves is
+    computed without adaptive execution and broadcasting, as either would undo the layout.
     """
     spark = cells.sparkSession
     on = [*by, "j"]
@@ -61,7 +61,8 @@ def pinned(cells: DataFrame, by: Keys = (), message_bytes: int = 32) -> Iterator
         "spark.sql.shuffle.partitions": tasks,
         "spark.sql.codegen.useIdInClassName": False,
     }
-    with settings.overriding(spark, layout):
+    with computing_with(spark, layout):
+        cells = as_computed(cells)
         split = split_heavy_keys(cells, on, n_cells)
         keys = [*on, *split.columns]
         held = split.deal(cells).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()

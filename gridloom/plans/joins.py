@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Each join first checks whether a side is within Spark's broadcast limit. If none is, a small job
+Each join first checks whether a side, decoded, is within Spark's broadcast limit. If none is, a job
 estimates the rows per key, and the heaviest keys are cut into pieces that different tasks join. The
 estimates only shape the plan: every row is joined, and the result is that of the plain join.
 """
@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegralType, StringType
 from gridloom import settings
 from gridloom.functions.draws import random_fraction
 from gridloom.functions.numeric import or_zero
+from gridloom.plans.sizes import fits_broadcast, looks_small
 from gridloom.schemas import Keys
 
 # Pieces land in tasks by hash, so several per task are needed to even out the load.
@@ -78,9 +79,14 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    if how == "inner" and fits_broadcast(rows):
+        return F.broadcast(rows).join(table, list(on))
     split = split_heavy_keys(rows, on, n_rows)
-    joined = split.deal(rows).join(split.copy(table), [*on, *split.columns], how)
-    return joined.drop(*split.columns)
+    copies = split.copy(table)
+    if looks_small(table) or (how == "inner" and looks_small(rows)):
+        # Left to itself, Spark would go by the compressed size and broadcast after all.
+        copies = copies.hint("merge")
+    return split.deal(rows).join(copies, [*on, *split.columns], how).drop(*split.columns)
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -125,21 +131,6 @@ def has_key_above(rows: DataFrame, on: Keys, n_rows: int) -> bool:
     return not _keys_above(rows, on, n_rows).isEmpty()
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the optimizer's size of a DataFrame is within the session's broadcast limit.
-
-    The size follows from the input files and knows nothing of ``explode``; materialize a result
-    that has many more rows than its input before asking.
-    """
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and planned_bytes(frame) <= limit
-
-
-def planned_bytes(frame: DataFrame) -> int:
-    """The optimizer's size of a DataFrame, which starts from the compressed size of its files."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session gives a stage after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -151,7 +142,7 @@ def tasks_for(frame: DataFrame) -> int:
     A fixed count keeps adaptive execution from merging them. Few rows get a task per core.
     """
     spark = frame.sparkSession
-    if not fits_broadcast(frame):
+    if not looks_small(frame):
         return shuffle_tasks(spark)
     return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, _MIN_TASKS))
 
@@ -159,7 +150,7 @@ def tasks_for(frame: DataFrame) -> int:
 def _spread_for(streamed: DataFrame, small: DataFrame, on: Keys) -> DataFrame:
     """Deal rows over all tasks if they are few, or if a single one may meet very many."""
     spark = streamed.sparkSession
-    if fits_broadcast(streamed) or has_key_above(small, on, settings.PAIR_PIECE_ROWS.get(spark)):
+    if looks_small(streamed) or has_key_above(small, on, settings.PAIR_PIECE_ROWS.get(spark)):
         return streamed.repartition(tasks_for(streamed), _row_hash(streamed))
     return streamed
 

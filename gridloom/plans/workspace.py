@@ -7,11 +7,12 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,6 +43,9 @@ class Scratch:
 
 
 _open_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+# The caller's session and the one that computes. The latter is reused, with its compiled code.
+_sessions: ContextVar[tuple[SparkSession, SparkSession]] = ContextVar("sessions")
+_siblings: WeakKeyDictionary[SparkSession, dict[tuple, SparkSession]] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -70,6 +74,38 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def computing_with(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Compute what a block saves in a sibling session that has further ``options``.
+
+    The caller's session, and any other thread that uses it, is not affected.
+    """
+    siblings = _siblings.setdefault(spark, {})
+    key = tuple(options.items())
+    own = siblings.get(key) or siblings.setdefault(key, spark.newSession())
+    current, wanted = own.conf.getAll, spark.conf.getAll | options
+    for name in current.keys() - wanted.keys():
+        own.conf.unset(name)
+    for name, value in wanted.items():
+        if current.get(name) != value:
+            own.conf.set(name, value)
+    token = _sessions.set((spark, own))
+    try:
+        yield
+    finally:
+        _sessions.reset(token)
+
+
+def as_computed(frame: DataFrame) -> DataFrame:
+    """A DataFrame in the session that saving it would use."""
+    return _move(frame, computing_session(frame))
+
+
+def computing_session(frame: DataFrame) -> SparkSession:
+    """The session of the enclosing ``computing_with`` block, or else the DataFrame's own."""
+    return _sessions.get((None, frame.sparkSession))[1]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
@@ -101,9 +137,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, lets later reads prune columns and rows, and shows the optimizer the
     result's real size.
     """
-    spark = frame.sparkSession
+    spark = _calling_session(frame)
     path = fresh_path(spark, "table")
-    frame.write.parquet(path)
+    as_computed(frame).write.parquet(path)
     if (block := _open_scratch.get()) is not None:
         block.tables[path] = spark
     return spark.read.schema(frame.schema).parquet(path)
@@ -117,7 +153,7 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> Measured:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Save a DataFrame as a reliable checkpoint, which unlike a table keeps its partitioning."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _move(as_computed(frame).checkpoint(), _calling_session(frame))
 
 
 def checkpoint_measured(frame: DataFrame, **measures: Column) -> Measured:
@@ -132,6 +168,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _calling_session(frame: DataFrame) -> SparkSession:
+    return _sessions.get((frame.sparkSession, None))[0]
+
+
+def _move(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan in a sibling session. A global view would hide its partitioning from Spark."""
+    if frame.sparkSession is spark:
+        return frame
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
+
+
 def _folders_read(frame: DataFrame) -> set[str]:
     return {file.rsplit("/", 2)[-2] for file in frame.inputFiles()}
 
@@ -141,7 +189,7 @@ def _save_measured(
 ) -> Measured:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    saved = save(frame.observe(observation, *named))
+    saved = save(as_computed(frame).observe(observation, *named))
     # Observed values come as a listener event, which Spark may drop when it is under load.
     arrived = queue.SimpleQueue()
     threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()

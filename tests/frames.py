@@ -1,12 +1,16 @@
 """Small DataFrames in and out of tests."""
 
 import io
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.dataset as ds
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gridloom import schemas
 from gridloom.plans.workspace import small_frame
@@ -62,3 +66,26 @@ def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, taken in name order."""
     parts = sorted(folder.glob("part-*"))
     return [line for part in parts for line in part.read_text().splitlines()]
+
+
+class WrittenTable(NamedTuple):
+    """A table's rows, and how many of the tables before it still existed when it was written."""
+
+    path: Path
+    n_rows: int
+    n_alive: int
+
+
+@contextmanager
+def written_tables() -> Iterator[list[WrittenTable]]:
+    """Record the Parquet tables that this thread writes during a block."""
+    tables, write, thread = [], DataFrameWriter.parquet, threading.current_thread()
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if threading.current_thread() is thread:
+            n_alive = sum(table.path.exists() for table in tables)
+            tables.append(WrittenTable(Path(path), ds.dataset(path).count_rows(), n_alive))
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield tables

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom import settings
-from gridloom.plans import joins, workspace
+from gridloom.plans import joins, sizes, workspace
 from gridloom.plans.grids import cell_grid
 from gridloom.plans.iteration import add_terms, pinned
 from gridloom.plans.packing import BUFFER_VALUES, pack_arrays
 from gridloom.plans.ranking import first_gap, keep_highest, top_per_group
 from gridloom.plans.workspace import checkpoint, materialize, small_frame
-from tests.frames import physical_plan, rows_of
+from tests.frames import physical_plan, rows_of, written_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -75,6 +75,19 @@ def test_a_side_above_the_limit_is_not_broadcast(spark):
                 assert ("Broadcast" in physical_plan(join(rows, table, ["id"]))) == is_broadcast
 
 
+def test_a_side_that_only_looks_small_is_not_broadcast(spark):
+    table = materialize(spark.range(500).selectExpr("id", "repeat('x', 100000) AS text"))
+    assert sizes.looks_small(table)
+    for sides in ((spark.range(10**7), table), (table, spark.range(10**7))):
+        for join in (joins.lookup_join, joins.pair_join):
+            assert "Broadcast" not in physical_plan(join(*sides, ["id"]))
+
+
+def test_decoded_bytes_cover_nested_values(spark):
+    values = "id", "'abc'", "array(1D, 2D)", "array(struct('ab'))", "map(1, 2)", "string(NULL)"
+    assert sizes.decoded_bytes(spark.range(2).selectExpr(*values)) == 2 * (8 + 11 + 24 + 18 + 32 + 8)
+
+
 def test_cell_grid_of_several_shapes(spark):
     shapes = [(1, 2, 3), (2, 0, 5), (3, -1, -1), (4, 1, 1)]
     grid = cell_grid(spark, small_frame(spark, shapes, "g int, n_rows int, n_cols int"), ["g"])
@@ -121,7 +134,7 @@ def test_a_loop_step_shuffles_only_its_messages(spark):
     with pinned(cells) as matrix:
         state = checkpoint(cells.groupBy("i").agg(F.max("v").alias("x")))
         step = add_terms(state, matrix.multiply(state, "x", "y"))
-        assert physical_plan(step).count("ENSURE_REQUIREMENTS") == 1
+        assert physical_plan(workspace.as_computed(step)).count("ENSURE_REQUIREMENTS") == 1
         assert rows_of(step) == [(i, 2.0, 4.0) for i in range(100)]
 
 
@@ -133,11 +146,27 @@ def test_a_pinned_matrix_spreads_a_heavy_column(spark, large_data_plans):
         assert largest_task_share(terms) < 0.3
 
 
-def test_a_failed_loop_restores_the_session(spark):
+def test_a_loop_leaves_the_callers_session_alone(spark):
     before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), pinned(spark.range(3).selectExpr("id AS i", "id AS j")):
-        raise ZeroDivisionError
-    assert spark.conf.getAll == before
+    with pinned(spark.range(3).selectExpr("id AS i", "id AS j")) as matrix:
+        assert spark.conf.getAll == before
+        for save in (checkpoint, materialize):
+            assert save(matrix.attach(spark.range(3).toDF("i"))).sparkSession is spark
+
+
+def test_a_block_deletes_only_its_own_tables_that_nothing_reads(spark):
+    earlier = materialize(spark.range(3))
+
+    @workspace.tidy
+    def operator():
+        with workspace.scratch():
+            unused, used = materialize(earlier), materialize(earlier.where("id > 9"))
+        return used.union(materialize(unused))
+
+    with written_tables() as tables:
+        result = operator()
+    assert [table.path.exists() for table in tables] == [False, True, True]
+    assert rows_of(result) == rows_of(earlier)
 
 
 def test_saved_results_lie_in_the_shared_folder(spark):
