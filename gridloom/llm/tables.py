@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom import settings
-from gridloom.plans.joins import lookup_join, planned_bytes, shuffle_tasks
+from gridloom.plans.joins import lookup_join, shuffle_tasks
+from gridloom.plans.sizes import planned_bytes
 from gridloom.plans.workspace import Measured, materialize, materialize_measured
 from gridloom.schemas import Keys
 
