@@ -39,6 +39,10 @@ class DocumentStore:
         """Whether anything, even an empty batch, has been loaded."""
         return self._table.next_version() > 0
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier runs that are no longer part of the store."""
+        return self._table.superseded()
+
     def read(self) -> DataFrame:
         """The stored documents as ``(seq, matrix, id, doc, shard)``."""
         return self._table.read()

@@ -1,5 +1,8 @@
 """Folders on any file system that Spark can reach, and the names given to them."""
 
+import re
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +23,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that a glob pattern matches."""
+    system, location = locate(spark, pattern)
+    return (status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def glob_escape(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -46,28 +52,20 @@ def write_tables(folder: str, **tables: DataFrame) -> None:
         replacing_writer(rows).parquet(f"{folder}/{name}")
 
 
-def encode_folder_names(rows: DataFrame, by: Keys) -> DataFrame:
-    """Percent-encode the text columns among ``by``, so that any file system can hold them."""
-    return rows.withColumns({name: F.url_encode(name) for name in _text_columns(rows, by)})
-
+def folder_label(rows: DataFrame, name: str) -> Column:
+    """A short name for the folder of a column's value, which any file system can hold.
 
-def decode_folder_names(rows: DataFrame, by: Keys) -> DataFrame:
-    """Undo ``encode_folder_names``. Spark reads the folder of an empty name as null."""
-    return rows.withColumns(
-        {name: F.coalesce(F.url_decode(name), F.lit("")) for name in _text_columns(rows, by)}
-    )
-
-
-def folder_value(file: Column, name: str) -> Column:
-    """The text that was written as the ``name=...`` folder around a file."""
-    label = unescape(F.regexp_extract(file, f"/{name}=([^/]*)/[^/]*$", 1))
-    return F.when(label == "__HIVE_DEFAULT_PARTITION__", "").otherwise(F.url_decode(label))
+    Numbers and plain lower-case names stand for themselves. Any other text gives a readable stub
+    and a digest, so the value itself must be stored beside it.
+    """
+    value = F.col(name)
+    if not isinstance(rows.schema[name].dataType, StringType):
+        return value
+    stub = F.left(F.regexp_replace(F.lower(value), "[^a-z0-9]+", "-"), F.lit(24))
+    digested = F.concat_ws(".", stub, F.left(F.sha2(value, 256), F.lit(32)))
+    return F.when(value.rlike(r"\A[a-z0-9_-]{1,48}\z"), value).otherwise(digested)
 
 
 def unescape(path: Column) -> Column:
     """Resolve the percent escapes of a path, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def _text_columns(rows: DataFrame, names: Keys) -> list[str]:
-    return [name for name in names if isinstance(rows.schema[name].dataType, StringType)]

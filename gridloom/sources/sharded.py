@@ -1,11 +1,12 @@
 """Parquet tables that are spread evenly over a fixed number of shard folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gridloom import schemas
 from gridloom.schemas import Keys
-from gridloom.sources.folders import decode_folder_names, encode_folder_names, replacing_writer
+from gridloom.sources.folders import folder_label, replacing_writer
 
 
 def with_shard(rows: DataFrame, key: Keys, shards: int) -> DataFrame:
@@ -15,9 +16,16 @@ def with_shard(rows: DataFrame, key: Keys, shards: int) -> DataFrame:
     return rows.withColumn("shard", F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int"))
 
 
-def arrange_in_folders(rows: DataFrame, folders: Keys) -> DataFrame:
-    """Group rows for writing into files of a good size. A large folder gets many tasks."""
-    return encode_folder_names(rows, folders).hint("rebalance", *folders)
+def folder_writer(rows: DataFrame, folders: Keys) -> DataFrameWriter:
+    """A replacing writer with a subfolder per value of ``folders``. A large one gets many tasks.
+
+    A text column ``x`` stays in the files, and its subfolders are named ``x_folder=<label>``.
+    """
+    is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in folders}
+    labels = {f"{n}_folder" if is_text[n] else n: folder_label(rows, n) for n in folders}
+    if labels:
+        rows = rows.withColumns(labels).hint("rebalance", *labels)
+    return replacing_writer(rows, list(labels))
 
 
 def write_matrix_table(cells: DataFrame, path: str, shards: int, by: Keys = ()) -> None:
@@ -25,13 +33,11 @@ def write_matrix_table(cells: DataFrame, path: str, shards: int, by: Keys = ())
 
     Shards go by both coordinates, so a heavy row or column is spread over all of them.
     """
-    folders = [*by, "shard"]
     sharded = with_shard(cells.select(*by, "i", "j", "v"), ["i", "j"], shards)
-    replacing_writer(arrange_in_folders(sharded, folders), folders).parquet(path)
+    folder_writer(sharded, [*by, "shard"]).parquet(path)
 
 
 def read_matrix_table(spark: SparkSession, path: str, by: Keys = ()) -> DataFrame:
     """Read a sharded table as ``(*by, i, j, v, shard)``, with the ``by`` columns as text."""
     schema = ", ".join([schemas.MATRIX, *(f"`{name}` string" for name in by), "shard int"])
-    cells = spark.read.schema(schema).parquet(path)
-    return decode_folder_names(cells, by).select(*by, "i", "j", "v", "shard")
+    return spark.read.schema(schema).parquet(path).select(*by, "i", "j", "v", "shard")

@@ -1,10 +1,13 @@
 """Matrices and vectors as plain text.
 
 A path is one file, or a folder whose files in name order make up one text. Only a line feed ends
-a line. The line formats are defined in ``gridloom.functions.parsing``.
+a line. The line formats are defined in ``gridloom.functions.parsing``. Spark cannot read a file
+whose name starts with ``_`` or ``.``, so one that is not a known marker fails the job.
 """
 
+import re
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,14 +16,16 @@ from gridloom.functions import parsing
 from gridloom.functions.numeric import Operand, as_column
 from gridloom.operators.cells import dense_segments, segment_value
 from gridloom.plans.grids import segment_columns
-from gridloom.plans.joins import fits_broadcast, tasks_for
+from gridloom.plans.joins import lookup_join, tasks_for
 from gridloom.plans.workspace import materialize, materialize_measured
 from gridloom.schemas import Keys, Shape
-from gridloom.sources.folders import encode_folder_names, replacing_writer, unescape
+from gridloom.sources.folders import folder_label, matching_paths, replacing_writer, unescape
 from gridloom.sources.quarantine import quarantine
 
 # Spark pads part numbers to five digits; more files than this would not sort by name.
 _MAX_SORTED_FILES = 100_000
+# The hidden files and folders that writers leave beside their text, and that hold none themselves.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_names|_index|\..*\.crc|\.spark-staging-.*|\.DS_Store")
 
 
 def read_coo_text(spark: SparkSession, path: str, index_base: int = 0) -> DataFrame:
@@ -80,26 +85,38 @@ def read_numbered(
     ``many_folders`` the path may hold several folders, each numbered by itself.
 
     Lines are not shuffled. Each task numbers its own splits, and a running total over one row per
-    split gives the offsets. The parsed lines are saved first, so both uses see the same splits.
+    split gives the offsets. These are broadcast: three numbers per split are less than Spark holds
+    to plan the scan. The parsed lines are saved first, so both uses see the same splits.
     """
     lines = _scan(spark, path).withColumn("serial", F.monotonically_increasing_id())
     parsed = materialize(parse(lines).withColumn("line", F.when(F.isnull("v"), F.col("line"))))
-    offsets = _split_offsets(parsed)
-    if many_folders:
-        offsets = offsets if fits_broadcast(offsets) else materialize(offsets)
-    else:
-        offsets, span = materialize_measured(offsets, first=F.min("folder"), last=F.max("folder"))
-        if span["first"] != span["last"]:
-            raise ValueError(f"{path} holds text in more than one folder, so it has no line order")
+    offsets, span = materialize_measured(
+        _split_offsets(parsed), first=F.min("folder"), last=F.max("folder")
+    )
+    if span["first"] != span["last"] and not many_folders:
+        raise ValueError(f"{path} holds text in more than one folder, so it has no line order")
+
+    key = F.xxhash64("uri", "split").alias("key")
+    offsets = F.broadcast(offsets.select(key, "to_position", "to_line_no"))
     fields = [name for name in parsed.columns if name not in ("uri", "split", "serial")]
-    return parsed.join(offsets, ["uri", "split"]).select(
-        "file",
+    placed = parsed.withColumn("key", key).join(offsets, "key")
+    return placed.select(
+        unescape(F.col("uri")).alias("file"),
         (F.col("serial") + F.col("to_position")).alias("position"),
         (F.col("serial") + F.col("to_line_no")).alias("line_no"),
         *fields,
     )
 
 
+def read_named_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read what ``write_coo_text`` wrote by one text column, as ``(name, line_no, i, j, v)``."""
+    lines = read_numbered(spark, path, parsing.parse_cell_lines, many_folders=True)
+    labelled = lines.withColumn("label", F.regexp_extract("file", f"/{name}=([^/]*)/[^/]*$", 1))
+    names = spark.read.schema(f"`{name}` string").parquet(f"{path}/_names")
+    named = lookup_join(labelled, names.withColumn("label", folder_label(names, name)), ["label"])
+    return named.select(name, "line_no", "i", "j", "v")
+
+
 def line_fault(size: Operand | None = None) -> Column:
     """Why a parsed line is quarantined; null if it is valid, with indices below ``size``."""
     fault = F.when(F.isnull("v"), "invalid_line")
@@ -112,15 +129,24 @@ def write_coo_text(cells: DataFrame, path: str, by: Keys = ()) -> None:
     """Write ``row col value`` lines in numeric row-major order, replacing earlier output.
 
     Each matrix of ``by`` gets a folder. A large one spans many files, sorted when taken by name.
+    Folders have short labels, so the table ``_names`` beside them lists the values of ``by``.
     """
     write_sorted_lines(cells, F.concat_ws(" ", "i", "j", "v"), ["i", "j", "v"], path, by)
+    if by:
+        labels = (folder_label(cells, name).alias(f"{name}_folder") for name in by)
+        cells.select(*by).distinct().select(*by, *labels).write.parquet(f"{path}/_names")
 
 
 def write_dense_text(cells: DataFrame, shape: Shape | DataFrame, path: str, by: Keys = ()) -> None:
     """``write_coo_text`` of the densified matrix. Zeros are added after the last shuffle."""
-    lines = F.transform(segment_columns(), lambda j: F.concat_ws(" ", "i", j, segment_value(j)))
     segments = dense_segments(cells, shape, by)
-    write_sorted_lines(segments, F.array_join(lines, "\n"), ["i", "first"], path, by)
+    write_sorted_lines(segments, segment_lines(segment_value), ["i", "first"], path, by)
+
+
+def segment_lines(value_at: Callable[[Column], Column]) -> Column:
+    """The ``row col value`` lines of a row segment as one text, given the value of each column."""
+    lines = F.transform(segment_columns(), lambda j: F.concat_ws(" ", "i", j, value_at(j)))
+    return F.array_join(lines, "\n")
 
 
 def write_vector_text(vector: DataFrame, path: str) -> None:
@@ -134,12 +160,31 @@ def write_sorted_lines(
 ) -> None:
     """Write one line per row so that files in name order follow ``order``. Null is a blank line."""
     files = min(tasks_for(rows), _MAX_SORTED_FILES)
-    ranges = encode_folder_names(rows, by).repartitionByRange(files, *by, *order)
+    labelled = rows.withColumns({name: folder_label(rows, name) for name in by})
+    ranges = labelled.repartitionByRange(files, *by, *order)
     lines = ranges.sortWithinPartitions(*by, *order).select(*by, line.alias("line"))
     replacing_writer(lines, by).text(path)
 
 
+def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    def is_passed_over(found: str) -> bool:
+        name = found.rpartition("/")[2]
+        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        return is_hidden and not _MARKER.fullmatch(name)
+
+    level = path.rstrip("/")
+    is_folder = any(matching_paths(spark, f"{level}/*"))
+    hidden = [] if is_folder else list(filter(is_passed_over, [level]))
+    while is_folder and not hidden:
+        hidden = list(islice(filter(is_passed_over, matching_paths(spark, f"{level}/[_.]*")), 10))
+        level += "/*"
+        is_folder = any(matching_paths(spark, f"{level}/*"))
+    if hidden:
+        raise ValueError(f"Spark cannot read names that start with _ or .; rename {hidden}")
+
+
 def _scan(spark: SparkSession, path: str) -> DataFrame:
+    _refuse_hidden_files(spark, path)
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("uri"),

@@ -1,32 +1,51 @@
 """A Parquet table that takes numbered batches of upserts, each exactly once."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridloom.functions.numeric import quotient
 from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import small_frame
 from gridloom.schemas import Keys
-from gridloom.sources.folders import child_names, decode_folder_names, exists, replacing_writer
-from gridloom.sources.sharded import arrange_in_folders
+from gridloom.sources.folders import glob_escape, locate, matching_paths
+from gridloom.sources.sharded import folder_writer
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_RANGE = "key_range"
+_MAX_RANGES = 1024
+
+# The commit folders that this process has written. No others are ever deleted.
+_own_commits: set[str] = set()
+
+
+class KeyRanges(NamedTuple):
+    """Runs of ``width`` values of a whole-number ``column``, which take turns in 1024 folders."""
+
+    column: str
+    width: int
+
+    def number(self) -> Column:
+        return F.pmod(quotient(self.column, self.width), F.lit(_MAX_RANGES)).cast("int")
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """The table's rows are its latest snapshot merged with the batches of changes after it.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. It counts once
-    Spark has marked its folder as complete: a stopped write stays invisible, and repeating a
-    finished one does nothing. Superseded folders stay, for readers that still use them.
+    An upsert writes only its own rows. It counts once Spark has marked its folder as complete: a
+    stopped write stays invisible, and repeating a finished one does nothing. Once a snapshot is
+    complete, the commits before it are deleted if this run wrote them; see ``superseded``.
 
     ``merge`` resolves rows that share a key, and must not care how they were cut into batches.
-    Without it, the table is append-only. ``folders`` are columns to partition the files by.
-    There must be only one writer at a time.
+    Without it, the table is append-only. Files are partitioned by the columns ``folders``, and by
+    ``ranges``, so that looking up some keys reads only theirs. There must be only one writer.
     """
 
     spark: SparkSession
@@ -34,42 +53,50 @@ class VersionedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     folders: Keys = ()
+    ranges: KeyRanges | None = None
     compact_every: int = 16
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Apply a batch with one row per key, unless the table has already reached ``version``."""
-        parts = self._live_parts()
-        if parts and parts[-1][0] >= version:
+        """Apply a batch with one row per key, unless the table has already reached ``version``.
+
+        The batch's ``changes``, and the version before it, stay readable until the next one.
+        """
+        earlier = self._live_parts()
+        if earlier and earlier[-1][0] >= version:
             return
         self._write(changes, version, _CHANGES)
-        if self.merge and len(parts) >= self.compact_every:
-            self.compact()
+        if len(earlier) >= self.compact_every:
+            self.compact(earlier[-1][0])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. Readers see the old content until this is done."""
         self._write(rows, self.next_version(), _SNAPSHOT)
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading needs no merge."""
-        parts = self._live_parts()
+    def compact(self, version: int | None = None) -> None:
+        """Fold all changes, or those up to ``version``, into a snapshot that needs no merge."""
+        parts = self._live_parts(version)
         if len(parts) > 1:
-            self._write(self.read(), parts[-1][0], _SNAPSHOT)
+            self._write(self.read(version), parts[-1][0], _SNAPSHOT)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of ``version``.
 
-        ``matching`` holds distinct values of some key columns. Only their rows are merged and
-        returned.
+        ``matching`` holds distinct values of some key columns, among them that of ``ranges``. Only
+        their rows are merged and returned.
         """
         parts = self._live_parts(version)
-        rows = self._scan(parts)
+        rows = self._scan(parts, matching)
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
         is_merged = [kind for _, kind in parts] == [_SNAPSHOT]
         return rows if self.merge is None or is_merged else self.merge(rows)
 
+    def read_near(self, version: int, keys: DataFrame) -> DataFrame:
+        """The rows of an append-only table, as of ``version``, in the ranges that hold ``keys``."""
+        return self._scan(self._live_parts(version), keys)
+
     def changes(self, version: int) -> DataFrame:
-        """The rows that one upsert brought."""
+        """The rows that the latest upsert brought."""
         return self._scan([(version, _CHANGES)])
 
     def next_version(self) -> int:
@@ -77,36 +104,51 @@ class VersionedTable:
         parts = self._live_parts()
         return parts[-1][0] + 1 if parts else 0
 
+    def superseded(self) -> list[str]:
+        """The folders that a snapshot has replaced. Those of earlier runs are the owner's to clear."""
+        parts = self._complete_parts()
+        return [self._folder(*part) for part in parts[: _last_snapshot(parts)]]
+
+    def _complete_parts(self) -> list[tuple[int, str]]:
+        markers = matching_paths(self.spark, f"{glob_escape(self.path)}/commit=*/_SUCCESS")
+        labels = (re.search(r"commit=(\d+)-(\w+)/_SUCCESS$", marker) for marker in markers)
+        return sorted((int(label[1]), label[2]) for label in labels)
+
     def _live_parts(self, up_to: int | None = None) -> list[tuple[int, str]]:
         """The last complete snapshot and the complete changes after it, oldest first."""
-        names = (n for n in child_names(self.spark, self.path) if n.startswith("commit="))
-        labels = (name.removeprefix("commit=").split("-") for name in names)
-        live = []
-        for version, kind in sorted(((int(number), kind) for number, kind in labels), reverse=True):
-            is_wanted = up_to is None or version <= up_to
-            if is_wanted and exists(self.spark, f"{self._folder(version, kind)}/_SUCCESS"):
-                live.append((version, kind))
-                if kind == _SNAPSHOT:
-                    break
-        return live[::-1]
-
-    def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
+        parts = [part for part in self._complete_parts() if up_to is None or part[0] <= up_to]
+        return parts[_last_snapshot(parts) :]
+
+    def _scan(self, parts: list[tuple[int, str]], keys: DataFrame | None = None) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(f"{self.schema}, {_RANGE} int").option("basePath", self.path)
         rows = reader.parquet(*(self._folder(*part) for part in parts))
-        return decode_folder_names(rows, self.folders).select(*self._columns())
+        if self.ranges and keys is not None:
+            touched = keys.select(self.ranges.number()).distinct().collect()
+            rows = rows.where(F.col(_RANGE).isin([number for (number,) in touched]))
+        return rows.select(*self._columns())
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows = rows.select(*self._columns())
-        if self.folders:
-            rows = arrange_in_folders(rows, self.folders)
-        writer = replacing_writer(rows, self.folders)
+        rows, folders = rows.select(*self._columns()), self.folders
+        if self.ranges:
+            rows, folders = rows.withColumn(_RANGE, self.ranges.number()), [*folders, _RANGE]
+        writer = folder_writer(rows, folders)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(version, kind))
+        _own_commits.add(self._folder(version, kind))
+        if kind == _SNAPSHOT:
+            for folder in _own_commits.intersection(self.superseded()):
+                system, location = locate(self.spark, folder)
+                system.delete(location, True)
+                _own_commits.remove(folder)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/commit={version:010d}-{kind}"
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
+
+
+def _last_snapshot(parts: list[tuple[int, str]]) -> int:
+    return max((at for at, (_, kind) in enumerate(parts) if kind == _SNAPSHOT), default=0)

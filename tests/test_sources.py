@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from gridloom import schemas, settings
 from gridloom.plans.ranking import keep_highest
 from gridloom.plans.workspace import small_frame
-from gridloom.sources import sharded, text
+from gridloom.sources import sharded, text, versioned
 from gridloom.sources.document_store import DocumentStore
-from gridloom.sources.versioned import VersionedTable
+from gridloom.sources.versioned import KeyRanges, VersionedTable
 from tests.frames import rows_of, sparse, text_lines, vector
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 1}
@@ -59,6 +59,23 @@ def test_text_in_several_folders_has_no_line_order(spark, tmp_path):
         text.read_vector_text(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["_b.txt", ".b.txt", "old/_b.txt", "_old/b.txt"])
+def test_a_file_that_spark_would_skip_fails_the_job(spark, tmp_path, name):
+    for marker in ("a.txt", "_SUCCESS", ".DS_Store"):
+        (tmp_path / marker).write_text("[ 1]\n")
+    assert text.read_vector_text(spark, str(tmp_path)).count() == 1
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("[ 2]\n")
+    with pytest.raises(ValueError, match=name.removesuffix("/b.txt")):
+        text.read_vector_text(spark, str(tmp_path))
+
+
+def test_a_single_hidden_file_fails_the_job(spark, tmp_path):
+    (tmp_path / "_m.txt").write_text("0 0 1\n")
+    with pytest.raises(ValueError, match="_m.txt"):
+        text.read_coo_text(spark, f"{tmp_path}/_m.txt")
+
+
 def test_written_cells_are_sorted_across_files_and_keep_their_values(spark, tmp_path):
     cells = spark.range(3000).selectExpr(
         "id % 2 AS g", "id * 37 % 101 AS i", "id AS j", "exp(id / 9 - 150) AS v"
@@ -119,17 +136,40 @@ class TestVersionedTable:
         table.upsert(rows((3, 1)), 1)
         assert rows_of(table.read()) == [(1, 1), (3, 1)]
 
-    def test_compaction_keeps_current_and_earlier_versions(self, table, rows):
+    def test_compaction_keeps_the_last_two_versions_in_few_folders(self, table, rows, tmp_path):
         for version in range(6):
             table.upsert(rows((version % 4, version)), version)
         assert rows_of(table.read()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
-        assert rows_of(table.read(version=1)) == [(0, 0), (1, 1)]
-        assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
-
-    def test_replace_hides_all_earlier_rows(self, table, rows):
+        assert rows_of(table.read(version=4)) == [(0, 4), (1, 1), (2, 2), (3, 3)]
+        assert rows_of(table.changes(5)) == [(1, 5)]
+        assert len(list(tmp_path.iterdir())) == 2
+
+    def test_folders_stay_few_after_forty_appends(self, spark, rows, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), self.SCHEMA)
+        for version in range(40):
+            table.upsert(rows((0, version)), version)
+            assert len(list(tmp_path.iterdir())) <= table.compact_every
+        assert rows_of(table.read()) == [(0, version) for version in range(40)]
+
+    def test_replace_leaves_none_of_the_earlier_rows(self, spark, table, rows, tmp_path):
         table.upsert(rows((1, 9)), 0)
         table.replace(rows((2, 1)))
         assert rows_of(table.read()) == [(2, 1)]
+        assert rows_of(spark.read.parquet(str(tmp_path)).drop("commit")) == [(2, 1)]
+
+    def test_commits_of_another_run_are_listed_but_not_deleted(self, table, rows, tmp_path):
+        table.upsert(rows((1, 9)), 0)
+        [foreign] = map(str, tmp_path.iterdir())
+        versioned._own_commits.remove(foreign)
+        table.replace(rows((2, 1)))
+        assert (rows_of(table.read()), table.superseded()) == ([(2, 1)], [foreign])
+
+    def test_a_lookup_opens_only_the_ranges_of_its_keys(self, spark, rows, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), self.SCHEMA, ranges=KeyRanges("k", 10))
+        table.upsert(rows(*((k, 0) for k in range(40))), 0)
+        for file in tmp_path.glob("*/key_range=[013]/*.parquet"):
+            file.write_text("spoiled for the test")
+        assert rows_of(table.read(matching=rows((25, 0)).select("k"))) == [(25, 0)]
 
 
 def test_a_store_ignores_the_order_and_repetition_of_batches(spark, tmp_path):
