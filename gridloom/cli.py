@@ -14,6 +14,7 @@ from gridloom.streaming import tiles as tile_streams
 JOBS = (
     text.multiply_by_vector,
     text.multiply_dense,
+    text.multiply_sparse_text,
     text.check_shallow_file,
     text.square_row_file,
     text.profile_tiles,

@@ -40,14 +40,52 @@ def shallow_verdicts(
     edges: DataFrame, graphs: DataFrame, exempt_antidiagonal: bool = True
 ) -> DataFrame:
     """Per listed graph: its numbers of edges, walks and violations, its verdict and its witness."""
+    return verdicts_of(_missed_targets(edges, graphs), graphs, exempt_antidiagonal)
+
+
+def squared_segments(edges: DataFrame, graphs: DataFrame) -> DataFrame:
+    """Every row segment of every graph, with both A and A·A, and all that ``verdicts_of`` needs.
+
+    ``edge_value`` gives a cell of A, and ``segment_value`` one of A·A.
+    """
+    keys = ["graph_id", "i", "first"]
+    detours = product_terms(edges, edges, ["graph_id"]).select("graph_id", "i", "j", F.lit(1))
+    walks = edges.select("graph_id", "i", "j", F.lit(0).alias("v")).union(detours)
+    cells = walks.groupBy("graph_id", "i", "j").agg(
+        F.sum("v").alias("v"), (F.min("v") == 0).alias("is_edge")
+    )
+    own_bit = bit(F.col("j") - F.col("first"))
+    segments = row_segments(graphs.sparkSession, adjacency_shapes(graphs), ["graph_id"])
+    return _with_missed(
+        cells.withColumn("first", segment_start("j"))
+        .unionByName(segments, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            or_zero(F.bit_or(F.when(F.col("is_edge"), own_bit))).alias("bits"),
+            F.map_from_arrays(F.collect_list("j"), F.collect_list("v")).alias("stored"),
+            or_zero(F.bit_or(own_bit)).alias("reached"),
+            F.count_if("is_edge").alias("n_edges"),
+            (F.count_if("is_edge") + F.sum("v")).alias("n_walks"),
+            F.max("last").alias("last"),
+            F.max("width").alias("width"),
+        )
+    )
+
+
+def edge_value(column: Column) -> Column:
+    """The 0 or 1 that A has in a column of one of the ``squared_segments``."""
+    return F.getbit("bits", (column - F.col("first")).cast("int"))
+
+
+def verdicts_of(segments: DataFrame, graphs: DataFrame, exempt_antidiagonal: bool) -> DataFrame:
+    """``shallow_verdicts`` from row segments that already know which targets they miss."""
     missed = F.col("missed")
     if exempt_antidiagonal:
         missed = missed.bitwiseAND(F.bitwise_not(_bit_of(_mirror())))
     lowest = F.col("first") + F.bit_count(F.bitwise_not(missed).bitwiseAND(missed - 1))
     witness = F.min(F.when(missed != 0, F.struct("i", lowest.alias("j"))))
     return (
-        _missed_targets(edges, graphs)
-        .unionByName(graphs.select("graph_id"), allowMissingColumns=True)
+        segments.unionByName(graphs.select("graph_id"), allowMissingColumns=True)
         .groupBy("graph_id")
         .agg(
             or_zero(F.sum("n_edges")).alias("n_edges"),
@@ -60,20 +98,31 @@ def shallow_verdicts(
     )
 
 
-def shallow_since(arrivals: DataFrame, graphs: DataFrame) -> DataFrame:
-    """Per listed graph: ``n_edges``, the default verdict, and when it came true (``shallow_at``).
+def joined_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The pairs ``(graph_id, i, j, v, since)`` of the walks that use one of the ``new`` edges.
 
-    ``arrivals`` is ``(graph_id, i, j, v)``, where ``v`` says when the edge first appeared. A walk
-    exists from its later edge on, a pair from its first walk on, and the graph is shallow from its
-    last pair on. One product therefore answers for every moment at once.
+    Edges are ``(graph_id, i, j, v)``, where ``v`` says when one first appeared. A walk exists from
+    its later edge on, and a pair is joined ``since`` its first walk; its ``v`` is null unless it is
+    an edge itself. Walks along ``old`` edges alone are not listed again.
     """
-    detours = product_terms(arrivals, arrivals, ["graph_id"]).withColumn("v", F.greatest("a", "b"))
-    walks = arrivals.select("graph_id", "i", "j", "v", F.lit(True).alias("is_edge")).union(
-        detours.select("graph_id", "i", "j", "v", F.lit(False))
-    )
-    pairs = walks.groupBy("graph_id", "i", "j").agg(
-        F.min("v").alias("since"), F.bool_or("is_edge").alias("is_edge")
+    detours = product_terms(new, old.union(new), ["graph_id"]).unionByName(
+        product_terms(old, new, ["graph_id"])
     )
+    timed = detours.withColumn("since", F.greatest("a", "b"))
+    edges = new.withColumn("since", F.col("v"))
+    return earliest_pairs(edges.unionByName(timed, allowMissingColumns=True))
+
+
+def earliest_pairs(pairs: DataFrame) -> DataFrame:
+    """Merge ``joined_pairs`` of any number of batches."""
+    return pairs.groupBy("graph_id", "i", "j").agg(*(F.min(n).alias(n) for n in ("v", "since")))
+
+
+def shallow_since(pairs: DataFrame, graphs: DataFrame) -> DataFrame:
+    """Per listed graph: ``n_edges``, the default verdict, and when it came true (``shallow_at``).
+
+    ``pairs`` are all the graphs' ``earliest_pairs``. A graph is shallow from its last pair on.
+    """
     sizes = graphs.select("graph_id", "n_vertices")
     facts = lookup_join(pairs, sizes, ["graph_id"]).unionByName(sizes, allowMissingColumns=True)
 
@@ -83,7 +132,7 @@ def shallow_since(arrivals: DataFrame, graphs: DataFrame) -> DataFrame:
     return (
         facts.groupBy("graph_id", "n_vertices")
         .agg(
-            F.count_if("is_edge").alias("n_edges"),
+            F.count("v").alias("n_edges"),
             shallow.alias("shallow"),
             F.when(shallow, F.max(since)).alias("shallow_at"),
         )
@@ -134,7 +183,7 @@ def _missed_targets(edges: DataFrame, graphs: DataFrame) -> DataFrame:
         ["graph_id", "k"],
     )
     segments = row_segments(graphs.sparkSession, adjacency_shapes(graphs), ["graph_id"])
-    gathered = (
+    return _with_missed(
         own.withColumn("n_edges", F.bit_count("bits"))
         .unionByName(onward, allowMissingColumns=True)
         .unionByName(segments, allowMissingColumns=True)
@@ -147,9 +196,12 @@ def _missed_targets(edges: DataFrame, graphs: DataFrame) -> DataFrame:
             F.max("width").alias("width"),
         )
     )
+
+
+def _with_missed(segments: DataFrame) -> DataFrame:
     highest = _bit_of(F.col("last"))
     others = highest.bitwiseOR(highest - 1) - _bit_of(F.col("i"))
-    return gathered.withColumn("missed", others.bitwiseAND(F.bitwise_not("reached")))
+    return segments.withColumn("missed", others.bitwiseAND(F.bitwise_not("reached")))
 
 
 def _bit_of(column: Column) -> Column:

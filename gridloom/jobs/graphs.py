@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from gridloom import schemas
 from gridloom.graph.edges import adjacency, adjacency_shapes, sighted_edges, sighting_fault
-from gridloom.graph.shallow import shallow_verdicts
-from gridloom.operators.algebra import matrix_square, row_of_square
-from gridloom.operators.cells import merge_duplicates
-from gridloom.plans.workspace import materialize
+from gridloom.graph.shallow import edge_value, squared_segments, verdicts_of
+from gridloom.operators.algebra import row_of_square
+from gridloom.operators.cells import merge_duplicates, segment_value
+from gridloom.plans.workspace import materialize, materialize_measured, tidy
 from gridloom.sources.folders import replacing_writer
 from gridloom.sources.graph_files import load_listed_cells, read_graph_list
 from gridloom.sources.quarantine import quarantine
-from gridloom.sources.text import write_dense_text, write_sorted_lines
+from gridloom.sources.text import segment_lines, write_sorted_lines
+from gridloom.sources.text_archive import write_archives
 
 _BY = ["graph_id"]
 
 
+@tidy
 def check_shallow(
     spark: SparkSession,
     lines_path: str,
@@ -35,17 +37,20 @@ def check_shallow(
 ) -> DataFrame:
     """Decide which graphs are joined within two hops; write each one's A and A·A as dense text.
 
-    The report has a line ``graph_id true``, or ``graph_id false i j`` with a counterexample. All
-    three outputs replace earlier ones.
+    Many graphs share a text file, and an index says where each one's lines are; see
+    ``gridloom.sources.text_archive``. The report has a line ``graph_id true``, or
+    ``graph_id false i j`` with a counterexample. All three outputs replace earlier ones.
     """
     graphs = read_graph_list(spark, graphs_path)
     listed = load_listed_cells(graphs, lines_path, line_format, quarantine_path)
     edges = materialize(adjacency(listed, by=_BY))
-    shapes = adjacency_shapes(graphs)
-    write_dense_text(edges, shapes, adjacency_path, _BY)
-    write_dense_text(matrix_square(edges, _BY), shapes, square_path, _BY)
+    segments, size = materialize_measured(
+        squared_segments(edges, graphs), n_cells=F.sum(F.col("last") - F.col("first") + 1)
+    )
+    texts = {adjacency_path: segment_lines(edge_value), square_path: segment_lines(segment_value)}
+    write_archives(segments, size["n_cells"] or 0, texts)
 
-    verdicts = materialize(shallow_verdicts(edges, graphs, exempt_antidiagonal))
+    verdicts = materialize(verdicts_of(segments, graphs, exempt_antidiagonal))
     line = F.concat_ws(" ", "graph_id", "shallow", "witness_i", "witness_j")
     write_sorted_lines(verdicts, line, _BY, report_path)
     return verdicts

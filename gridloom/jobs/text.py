@@ -1,6 +1,6 @@
 """Jobs on matrices and vectors in text files.
 
-Where a cell is listed more than once, its last line wins. Invalid lines are quarantined with their
+Unless a job says otherwise, the last line of a cell wins. Invalid lines are quarantined with their
 file, position and text.
 """
 
@@ -10,30 +10,36 @@ from pyspark.sql import functions as F
 from gridloom.functions.parsing import parse_cell_lines
 from gridloom.graph.edges import adjacency
 from gridloom.graph.shallow import is_shallow
-from gridloom.operators.algebra import matrix_square, matvec, row_of_square
+from gridloom.operators.algebra import matmul, matrix_square, matvec, row_of_square
 from gridloom.operators.cells import merge_duplicates
-from gridloom.operators.profile import materialize_with_shape, tile_fullness
+from gridloom.operators.documents import from_cell_documents, to_cell_documents
+from gridloom.operators.profile import compare_matrices, shape_of, tile_fullness
 from gridloom.operators.tiles import DEFAULT_TILE_SIZE, PRODUCT_TILE_SIZE, block_matmul
 from gridloom.plans.workspace import materialize
-from gridloom.schemas import LINES, Shape
+from gridloom.schemas import DOCUMENTS, LINES, Shape
 from gridloom.sources import text
-from gridloom.sources.folders import exists, replacing_writer
+from gridloom.sources.folders import exists, replacing_writer, write_tables
 from gridloom.sources.quarantine import quarantine
 
 
 def multiply_by_vector(
-    spark: SparkSession, matrix_path: str, vector_path: str, output_path: str, quarantine_path: str
+    spark: SparkSession,
+    matrix_path: str,
+    vector_path: str,
+    output_path: str,
+    quarantine_path: str,
+    check_length: bool = False,
 ) -> DataFrame:
     """Multiply a matrix by a vector, and write an ``(index, value)`` line for every row.
 
-    Invalid vector lines and columns beyond the vector's end count as 0. The output folder must not
-    exist yet.
+    Invalid vector lines count as 0. So do columns beyond the vector's end, unless ``check_length``
+    asks to fail where the two sizes differ. The output folder must not exist yet.
     """
     if exists(spark, output_path):
         raise FileExistsError(f"the output folder {output_path} already exists")
     a, shape = _load_matrix(spark, matrix_path, f"{quarantine_path}/matrix")
     x = text.read_vector_text(spark, vector_path, f"{quarantine_path}/vector")
-    text.write_vector_text(matvec(a, materialize(x), shape), output_path)
+    text.write_vector_text(matvec(a, materialize(x), shape, check_length), output_path)
     return text.read_indexed_vector_text(spark, output_path)
 
 
@@ -57,6 +63,35 @@ def multiply_dense(
     return text.read_coo_text(spark, output_path)
 
 
+def multiply_sparse_text(
+    spark: SparkSession,
+    left_path: str,
+    right_path: str,
+    size: int,
+    output_path: str,
+    quarantine_path: str,
+) -> DataFrame:
+    """Multiply two sparse text matrices into 1-based documents, and report on all three.
+
+    A cell is the sum of all its lines. Lines with an index beyond ``size`` are quarantined, and
+    densities are shares of ``size`` squared. The output folder gets the tables ``documents``, with
+    the product's non-zero cells, and ``report``, which is also the result. Both are replaced.
+    """
+    if size < 0:
+        raise ValueError(f"the matrix size must not be negative, got {size}")
+
+    def operand(path: str, side: str) -> DataFrame:
+        lines = text.load_cells(spark, path, f"{quarantine_path}/{side}", size)
+        return merge_duplicates(lines, "sum")
+
+    a, b = operand(left_path, "left"), materialize(operand(right_path, "right"))
+    write_tables(output_path, documents=to_cell_documents(matmul(a, b)))
+    c = from_cell_documents(spark.read.schema(DOCUMENTS).parquet(f"{output_path}/documents"))
+    report = compare_matrices({name: (m, (size, size)) for name, m in zip("ABC", (a, b, c))})
+    write_tables(output_path, report=report)
+    return spark.read.schema(report.schema).parquet(f"{output_path}/report")
+
+
 def check_shallow_file(
     spark: SparkSession,
     edges_path: str,
@@ -90,7 +125,7 @@ def profile_tiles(
     """Report a matrix's line count and shape, and whether its tiles and all of it are full."""
     lines = text.read_numbered(spark, matrix_path, parse_cell_lines)
     valid = quarantine(lines, text.line_fault(), quarantine_path)
-    cells, shape = materialize_with_shape(merge_duplicates(valid, "last", "line_no"))
+    cells, shape = merge_duplicates(valid, "last", "line_no"), shape_of(valid)
     max_i, max_j = (F.lit(length - 1 if length else None).cast("bigint") for length in shape)
     return tile_fullness(cells, shape, tile_size).select(
         F.lit(lines.count()).cast("bigint").alias("n_lines"),
@@ -127,4 +162,4 @@ def ingest_cells(
 
 def _load_matrix(spark: SparkSession, path: str, quarantine_path: str) -> tuple[DataFrame, Shape]:
     cells = text.load_cells(spark, path, quarantine_path)
-    return materialize_with_shape(merge_duplicates(cells, "last", "line_no"))
+    return merge_duplicates(cells, "last", "line_no"), shape_of(cells)

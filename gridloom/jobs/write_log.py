@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.functions.numeric import or_zero
-from gridloom.functions.parsing import parse_cell_lines
 from gridloom.operators.algebra import matmul
 from gridloom.operators.cells import (
     cell_fault,
@@ -17,14 +15,14 @@ from gridloom.operators.cells import (
     is_valid_cell,
 )
 from gridloom.operators.documents import to_cell_documents
-from gridloom.operators.refresh import product_changes, version_of
+from gridloom.operators.refresh import History, product_changes
 from gridloom.plans.ranking import keep_highest
-from gridloom.plans.workspace import materialize
+from gridloom.plans.workspace import materialize, tidy
 from gridloom.sources.document_store import DEFAULT_SHARDS
-from gridloom.sources.folders import folder_value, replacing_writer
+from gridloom.sources.folders import replacing_writer
 from gridloom.sources.quarantine import quarantine
 from gridloom.sources.sharded import read_matrix_table, write_matrix_table
-from gridloom.sources.text import read_numbered, write_coo_text
+from gridloom.sources.text import read_named_text, write_coo_text
 from gridloom.sources.versioned import VersionedTable
 
 _BY = ["matrix"]
@@ -50,9 +48,9 @@ class ProductTable:
         cells = changes.select("i", "j", F.col("new_v").alias("v"))
         self._table.upsert(self._stamped(cells), self._table.next_version())
 
-    def read(self) -> DataFrame:
-        """The current cells."""
-        return self._table.read().drop("version")
+    def read(self, places: DataFrame | None = None) -> DataFrame:
+        """The current cells, or only those at the distinct ``places`` ``(i, j)``."""
+        return self._table.read(matching=places).drop("version")
 
     def _stamped(self, cells: DataFrame) -> DataFrame:
         return cells.withColumn("version", F.lit(self._table.next_version()).cast("bigint"))
@@ -75,9 +73,7 @@ def export_text(spark: SparkSession, log_path: str, output_path: str) -> DataFra
     """Write each matrix's distinct valid triples as a folder of sorted text, and read them back."""
     triples = distinct_cells(_read_log(spark, log_path).where(is_valid_cell()), _BY)
     write_coo_text(triples, output_path, _BY)
-    lines = read_numbered(spark, output_path, parse_cell_lines, many_folders=True)
-    matrix = folder_value(F.col("file"), "matrix").alias("matrix")
-    return lines.select(matrix, "line_no", "i", "j", "v")
+    return read_named_text(spark, output_path, "matrix")
 
 
 def export_documents(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
@@ -93,21 +89,22 @@ def store_product(
     """Store the product of two matrices as the writes ``before`` a time left them."""
     a, b = (_history(spark, log_path, name, before) for name in (left, right))
     table = ProductTable(spark, table_path)
-    table.replace(matmul(version_of(a, "old_v"), version_of(b, "old_v")))
+    table.replace(matmul(a.version("old_v"), b.version("old_v")))
     return table.read()
 
 
+@tidy
 def refresh_product(
     spark: SparkSession, log_path: str, left: str, right: str, since: datetime, table_path: str
 ) -> DataFrame:
     """Bring a stored product up to date with the writes ``since`` a time, and give the changes.
 
     Writes without a time count as new. Changes are measured against the table, so a repeated run
-    finds none.
+    finds none. The log is scanned, but only the rows and columns that matter are shuffled or saved.
     """
-    a, b = (materialize(_history(spark, log_path, name, since)) for name in (left, right))
+    a, b = (_history(spark, log_path, name, since) for name in (left, right))
     table = ProductTable(spark, table_path)
-    changes = materialize(product_changes(a, b, table.read()))
+    changes = materialize(product_changes(a, b, table.read))
     table.merge(changes)
     return changes
 
@@ -116,11 +113,7 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.WRITE_LOG).parquet(path)
 
 
-def _history(spark: SparkSession, log_path: str, name: str, cutoff: datetime) -> DataFrame:
-    """Each cell's value before the cutoff, which is in UTC unless it says otherwise, and now."""
+def _history(spark: SparkSession, log_path: str, name: str, cutoff: datetime) -> History:
+    """A matrix before the cutoff, which is in UTC unless it says otherwise, and now."""
     writes = _read_log(spark, log_path).where((F.col("matrix") == name) & is_valid_cell())
-    is_old = F.col("written_at") < cutoff.replace(tzinfo=cutoff.tzinfo or UTC)
-    return writes.groupBy("i", "j").agg(
-        or_zero(F.max_by("v", F.when(is_old, F.col("write_id")))).alias("old_v"),
-        F.max_by("v", "write_id").alias("new_v"),
-    )
+    return History(writes, cutoff.replace(tzinfo=cutoff.tzinfo or UTC))

@@ -58,8 +58,15 @@ def sparse_matvec(a: DataFrame, x: DataFrame) -> DataFrame:
     )
 
 
-def matvec(a: DataFrame, x: DataFrame, shape: Shape) -> DataFrame:
-    """A·x with an entry for every row of A's shape. A cell outside the shape fails the job."""
+def matvec(a: DataFrame, x: DataFrame, shape: Shape, check_length: bool = False) -> DataFrame:
+    """A·x with an entry for every row of A's shape. A cell outside the shape fails the job.
+
+    With ``check_length``, so does a vector whose last index does not match A's width.
+    """
+    if check_length:
+        length = x.agg(or_zero(F.max("i") + 1)).first()[0]
+        if length != shape[1]:
+            raise ValueError(f"the matrix has {shape[1]} columns, but the vector {length} entries")
     rows = a.sparkSession.range(shape[0]).toDF("i")
     product = sparse_matvec(require_shape(a, shape), x)
     return rows.join(product, "i", "left").select("i", or_zero("v").alias("v"))

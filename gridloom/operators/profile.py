@@ -21,6 +21,11 @@ def infer_shape(cells: DataFrame, by: Keys = ()) -> DataFrame:
     )
 
 
+def shape_of(cells: DataFrame) -> Shape:
+    """The shape that a matrix's cells imply."""
+    return tuple(cells.agg(_length("i"), _length("j")).first())
+
+
 def materialize_with_shape(cells: DataFrame) -> tuple[DataFrame, Shape]:
     """Materialize a matrix, and learn in the same pass the shape that its cells imply."""
     saved, shape = materialize_measured(cells, n_rows=_length("i"), n_cols=_length("j"))
@@ -47,6 +52,34 @@ def infer_dense_shape(lines: DataFrame, vector: DataFrame) -> DataFrame:
     )
 
 
+def check_dimensions(cells: DataFrame, lengths: Mapping[str, int], by: Keys = ()) -> DataFrame:
+    """Per matrix and named vector length: whether they conform, and what a short vector ignores.
+
+    Stored zeros count towards the width, but not among the ignored cells or their rows.
+    """
+    beyond = [F.count_if((F.col("j") >= n) & (F.col("v") != 0)) for n in lengths.values()]
+    per_vector = (
+        F.struct(
+            F.lit(name).alias("vector_name"),
+            F.lit(length).cast("bigint").alias("vector_length"),
+            count.alias("n_ignored"),
+        )
+        for (name, length), count in zip(lengths.items(), beyond)
+    )
+    rows = cells.groupBy(*by, "i").agg(F.max("j").alias("j"), F.array(*per_vector).alias("checks"))
+    return (
+        rows.select(*by, "j", F.inline("checks"))
+        .groupBy(*by, "vector_name")
+        .agg(
+            _length("j").alias("n_cols"),
+            F.max("vector_length").alias("vector_length"),
+            (_length("j") == F.max("vector_length")).alias("conforms"),
+            F.sum("n_ignored").alias("n_ignored"),
+            F.count_if(F.col("n_ignored") > 0).alias("n_rows_affected"),
+        )
+    )
+
+
 def matrix_stats(cells: DataFrame, shape: Shape) -> DataFrame:
     """``stored``, ``nnz``, ``zero_count`` and ``density``. The last two go by stored cells."""
     return cells.agg(*_fill_figures(_area(shape)))

@@ -1,37 +1,73 @@
 """Updating a sparse product for changes to its operands, without multiplying them anew."""
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import or_zero
 from gridloom.operators.algebra import masked_product, product_terms
 from gridloom.operators.cells import drop_zeros
+from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import materialize
 
 
-def version_of(history: DataFrame, column: str) -> DataFrame:
-    """The non-zero cells that ``old_v`` or ``new_v`` of a matrix's history describes."""
-    return drop_zeros(history.select("i", "j", F.col(column).alias("v")))
+@dataclass(frozen=True)
+class History:
+    """The valid ``writes`` to a matrix, of which those before ``cutoff`` make its old version."""
+
+    writes: DataFrame
+    cutoff: datetime
+
+    def cells(self) -> DataFrame:
+        """``(i, j, old_v, new_v)``, with 0 for a cell that had not been written."""
+        is_old = F.col("written_at") < self.cutoff
+        return self.writes.groupBy("i", "j").agg(
+            or_zero(F.max_by("v", F.when(is_old, F.col("write_id")))).alias("old_v"),
+            F.max_by("v", "write_id").alias("new_v"),
+        )
+
+    def version(self, column: str) -> DataFrame:
+        """The non-zero cells that ``old_v`` or ``new_v`` describes."""
+        return drop_zeros(self.cells().select("i", "j", F.col(column).alias("v")))
 
+    def within(self, keys: DataFrame) -> Self:
+        """Only some rows ``i``, columns ``j`` or cells, chosen before anything is aggregated."""
+        writes = lookup_join(self.writes, keys.distinct(), keys.columns, "left_semi")
+        return replace(self, writes=writes)
 
-def product_changes(a: DataFrame, b: DataFrame, old_product: DataFrame) -> DataFrame:
+    def changes(self) -> DataFrame:
+        """The cells whose value differs from the old one, with the new one, which may be 0."""
+        recent = self.writes.where(F.isnull("written_at") | (F.col("written_at") >= self.cutoff))
+        cells = self.within(materialize(recent.select("i", "j"))).cells()
+        return materialize(cells.where("old_v != new_v").selectExpr("i", "j", "new_v AS v"))
+
+
+def product_changes(
+    a: History, b: History, old_product: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The cells ``(i, j, old_v, new_v, kind)`` in which the new product differs from the old.
 
-    Both operands come as histories ``(i, j, old_v, new_v)``, with 0 for an absent cell. Only the
-    cells with a changed term are evaluated. They are summed afresh rather than adjusted, so
-    floating-point error does not build up and a cell that loses its last term becomes exactly 0.
+    ``old_product`` gives the old cells at some places ``(i, j)``. Only the cells with a changed
+    term are evaluated, from only their rows of A and columns of B. They are summed afresh rather
+    than adjusted, so floating-point error does not build up and a cell that loses its last term
+    becomes exactly 0.
     """
-    differs = F.col("old_v") != F.col("new_v")
-    changed_a, changed_b = (m.where(differs).withColumnRenamed("new_v", "v") for m in (a, b))
-    new_a, new_b = version_of(a, "new_v"), version_of(b, "new_v")
-    changed_terms = product_terms(changed_a, new_b).unionByName(
-        product_terms(version_of(a, "old_v"), changed_b)
-    )
-    affected = materialize(changed_terms.select("i", "j").distinct())
+    changed_a, changed_b = a.changes(), b.changes()
+    met_rows = b.within(changed_a.select(F.col("j").alias("i"))).version("new_v")
+    met_columns = a.within(changed_b.select(F.col("i").alias("j"))).version("old_v")
+    terms = product_terms(changed_a, met_rows).unionByName(product_terms(met_columns, changed_b))
+    affected = materialize(terms.select("i", "j").distinct())
 
-    fresh = masked_product(new_a, new_b, affected).select("i", "j", F.col("v").alias("new_v"))
-    compared = fresh.join(old_product, ["i", "j"], "left").withColumn("old_v", or_zero("v"))
+    rows, columns = a.within(affected.select("i")), b.within(affected.select("j"))
+    fresh = masked_product(rows.version("new_v"), columns.version("new_v"), affected)
+    compared = fresh.withColumnRenamed("v", "new_v").join(old_product(affected), ["i", "j"], "left")
     kind = F.when(F.col("old_v") == 0, "insert").when(F.col("new_v") == 0, "delete")
-    return compared.where(differs).select(
-        "i", "j", "old_v", "new_v", kind.otherwise("update").alias("kind")
+    return (
+        compared.withColumn("old_v", or_zero("v"))
+        .where("old_v != new_v")
+        .select("i", "j", "old_v", "new_v", kind.otherwise("update").alias("kind"))
     )

@@ -1,6 +1,7 @@
 """The batch jobs and the command line, from files to files. All input is made up for the tests."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from gridloom.operators.documents import from_cell_documents
 from gridloom.plans.workspace import small_frame
 from gridloom.queries import inputs, products
 from gridloom.sources.document_store import DocumentStore
-from tests.frames import rows_of, text_lines
+from gridloom.sources.text_archive import read_archived, read_index
+from tests.frames import rows_of, text_lines, written_tables
 
 
 @pytest.fixture
@@ -79,13 +81,85 @@ def test_check_shallow_on_a_folder_of_edge_files(spark, at, tmp_path, edge_files
     ]
     assert text_lines(tmp_path / "report") == ["1 true", "2 false 1 0", "3 true"]
     for folder, hops in (("a", 1), ("a2", 2)):
-        expected = [f"{i} {j} {int(j == (i + hops) % 3)}" for i in range(3) for j in range(3)]
-        assert text_lines(tmp_path / folder / "graph_id=1") == expected
-        assert text_lines(tmp_path / folder / "graph_id=3") == ["0 0 0"]
+        expected = [(i, j, int(j == (i + hops) % 3)) for i in range(3) for j in range(3)]
+        lines = text_lines(tmp_path / folder)
+        assert (lines[:9], lines[18:]) == ([f"{i} {j} {v}" for i, j, v in expected], ["0 0 0"])
+        assert list(map(tuple, read_archived(spark, at(folder), 1).collect())) == expected
+    assert read_archived(spark, at("a"), 8).isEmpty()
     assert not (tmp_path / "a/graph_id=8").exists()
     assert reasons(spark, at("bad")) == {"invalid_line": 1, "out_of_range": 1, "unlisted_graph": 1}
 
 
+def test_a_listed_file_that_spark_would_skip_gets_no_verdict(spark, at, edge_files):
+    at("nets/_b.txt", "0 1 1\n")
+    with pytest.raises(ValueError, match="_b.txt"):
+        graphs.check_shallow(spark, *edge_files, at("a"), at("a2"), at("report"), at("bad"))
+
+
+def test_many_graphs_share_few_files_and_a_large_one_spans_several(spark, at, tmp_path):
+    listed = spark.range(3000).selectExpr("id", "'' AS name", "if(id = 7, 1100L, 2L) AS size")
+    listed.toDF("graph_id", "file_name", "n_vertices").write.parquet(at("list"))
+    listed.selectExpr("id AS graph_id", "0L AS line_no", "'1 1 1' AS line").write.parquet(at("lines"))
+    outputs = at("a"), at("a2"), at("report"), at("bad")
+    graphs.check_shallow(spark, at("lines"), at("list"), *outputs, line_format="parquet")
+
+    assert len(list(tmp_path.glob("a2/part-*"))) <= spark.sparkContext.defaultParallelism
+    assert read_index(spark, at("a2")).count() == 3001
+    for graph_id, n in ((2999, 2), (7, 1100)):
+        cells = read_archived(spark, at("a2"), graph_id).toPandas()
+        assert (cells.i * n + cells.j).tolist() == list(range(n * n))
+        assert cells.v.to_numpy().nonzero()[0].tolist() == [n + 1]
+
+
+def test_multiply_sparse_text(spark, at):
+    left = at("a.txt", "0 0 1\n0 0 1\n0 1 2\noops\n1 1 0\n9 0 1\n")
+    right = at("b.txt", "0 0 1\n1 0 -1\n1 2 4\n")
+    report = text.multiply_sparse_text(spark, left, right, 3, at("c"), at("bad"))
+    assert rows_of(spark.read.parquet(at("c/documents"))) == [("1-3", (1, 3, 8.0))]
+    assert rows_of(report) == [
+        ("A", 3, 2, 6, 3 / 9, 8**0.5),
+        ("B", 3, 3, 6, 3 / 9, 18**0.5),
+        ("C", 1, 1, 8, 1 / 9, 8.0),
+    ]
+    assert reasons(spark, at("bad/left")) == {"invalid_line": 1, "out_of_range": 1}
+
+
+def test_text_jobs_save_their_matrix_once(spark, at):
+    matrix = at("a.txt", "".join(f"{n // 100} {n % 100} 1\n" for n in range(1000)))
+    with written_tables() as tables:
+        text.multiply_by_vector(spark, matrix, at("x.txt", "[ 1]\n"), at("y"), at("bad"))
+        text.profile_tiles(spark, matrix, at("bad")).collect()
+        text.multiply_dense(spark, matrix, at("b.txt", "0 0 1\n"), at("c"), at("bad"), tile_size=1)
+    assert [table.n_rows for table in tables if table.n_rows > 100] == [1000] * 3
+
+
+def test_any_matrix_name_survives_every_store(spark, at):
+    names = ["матрица " * 40, "матрица " * 41, "A", "a", "", "../x", "__HIVE_DEFAULT_PARTITION__"]
+    writes = [(n, name, 0, n, 1.0, None) for n, name in enumerate(names)]
+    small_frame(spark, writes, schemas.WRITE_LOG).write.parquet(at("log"))
+    requests = [(n, name, f"1-{n + 1}", (1, n + 1, 1.0)) for n, name in enumerate(names)]
+    small_frame(spark, requests, schemas.DOCUMENT_REQUESTS).write.parquet(at("requests"))
+    for stored in (
+        write_log.compact_log(spark, at("log"), at("table"), at("bad")),
+        write_log.export_text(spark, at("log"), at("text")),
+        from_cell_documents(documents.load_store(spark, at("requests"), at("store"), at("bad"))),
+    ):
+        assert rows_of(stored.select("j", "matrix")) == list(enumerate(names))
+    assert spark.read.parquet(at("store")).count() == len(names)
+
+
+def test_a_small_change_rewrites_no_operand(spark, at):
+    before = F.lit(products.LAST_REFRESH - timedelta(days=1)).alias("written_at")
+    cells = "id AS write_id", "if(id < 5000, 'a', 'b') AS matrix", "id % 5000 AS i", "i AS j", "2D AS v"
+    late = small_frame(spark, [(10_000, "a", 3, 4, 5.0, None)], schemas.WRITE_LOG)
+    spark.range(10_000).selectExpr(*cells).select("*", before).union(late).write.parquet(at("log"))
+    arguments = at("log"), "a", "b", products.LAST_REFRESH, at("c")
+    write_log.store_product(spark, *arguments)
+    with written_tables() as tables:
+        assert rows_of(write_log.refresh_product(spark, *arguments)) == [(3, 4, 0, 10, "insert")]
+    assert max(table.n_rows for table in tables) < 10
+
+
 def test_check_shallow_on_one_edge_file(spark, at, tmp_path):
     path = at("path.txt", "0 1 1\n1 0 1\n1 2 0\n2 1 1\n2 3 1\n3 2 1\n0 4 1\n")
     verdicts = text.check_shallow_file(spark, path, 4, at("a"), at("a2"), at("bad"))
