@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.functions.numeric import euclidean_norm, is_finite
+from gridloom.functions.numeric import euclidean_norm, is_finite, or_zero
 from gridloom.operators.algebra import sparse_matvec
 from gridloom.operators.cells import cell_fault, is_valid_cell
 from gridloom.plans.ranking import keep_highest
 from gridloom.sources.quarantine import quarantine
-from gridloom.sources.versioned import VersionedTable
+from gridloom.sources.versioned import KeyRanges, VersionedTable
 from gridloom.streaming import runner
 
+_ROWS_PER_RANGE = 2**16
+
 _latest_writes = partial(keep_highest, keys=["matrix", "i", "j"], order_by="write_id")
 
 
@@ -49,11 +51,11 @@ def follow_matvec(
 ) -> DataFrame:
     """Keep the product ``(i, v, stored)`` of one changing matrix with a fixed Parquet vector.
 
-    Only the rows that a batch wrote to are recomputed. They are summed from their current cells
-    rather than adjusted, so an overwritten value leaves no floating-point residue.
+    Only the rows that a batch wrote to are recomputed, and only their ranges of the stored cells
+    are read. They are summed afresh, so an overwritten value leaves no floating-point residue.
     """
     x = spark.read.schema(schemas.VECTOR).parquet(vector_path).where(is_finite("v"))
-    cells = _cell_table(spark, f"{output_path}/cells")
+    cells = _cell_table(spark, f"{output_path}/cells", KeyRanges("i", _ROWS_PER_RANGE))
     product = runner.result_table(spark, output_path, f"{schemas.VECTOR}, stored bigint", ["i"])
 
     def handle(writes: DataFrame, batch: int) -> None:
@@ -78,26 +80,24 @@ def follow_write_stats(
     """
     stream = runner.read_stream(spark, writes_path, schemas.WRITE_LOG, files_per_batch)
     micros = F.unix_micros("written_at")
+    value = F.when(is_valid_cell(), F.col("v"))
     timed = stream.where(F.isnotnull("written_at")).select(
         "write_id",
         "matrix",
         F.timestamp_micros(micros - F.pmod(micros, F.lit(3600 * 10**6))).alias("hour_start"),
-        F.when(is_valid_cell(), F.col("v")).alias("v"),
-    )
-    hours = (
-        runner.thin_repeats(timed, ["write_id"], "write_id")
-        .dropDuplicates(["write_id"])
-        .groupBy("matrix", "hour_start")
-        .agg(
-            F.count("*").alias("n_writes"),
-            F.count_if(F.isnull("v")).alias("n_invalid"),
-            F.count_if(F.col("v") != 0).alias("nnz"),
-            euclidean_norm("v").alias("norm"),
-        )
+        F.lit(1).cast("bigint").alias("n_writes"),
+        value.isNull().cast("bigint").alias("n_invalid"),
+        (or_zero(value) != 0).cast("bigint").alias("nnz"),
+        value.alias("norm"),
     )
-    return runner.maintain(hours, output_path, ["matrix", "hour_start"])
+    return runner.summarize_once(timed, "write_id", _hourly_totals, output_path)
+
+
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("n_writes", "n_invalid", "nnz"))
+    return rows.groupBy("matrix", "hour_start").agg(*counts, euclidean_norm("norm").alias("norm"))
 
 
-def _cell_table(spark: SparkSession, path: str) -> VersionedTable:
+def _cell_table(spark: SparkSession, path: str, ranges: KeyRanges | None = None) -> VersionedTable:
     schema = f"matrix string, {schemas.MATRIX}, write_id bigint"
-    return VersionedTable(spark, path, schema, _latest_writes)
+    return VersionedTable(spark, path, schema, _latest_writes, ranges=ranges)

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from gridloom import schemas
 from gridloom.graph.edges import sighted_edges
-from gridloom.graph.shallow import shallow_since
+from gridloom.graph.shallow import earliest_pairs, joined_pairs, shallow_since
 from gridloom.plans.joins import pair_join
+from gridloom.plans.workspace import materialize, scratch
 from gridloom.sources.graph_files import listed_cells, read_graph_list
-from gridloom.sources.versioned import VersionedTable
+from gridloom.sources.versioned import KeyRanges, VersionedTable
 from gridloom.streaming import runner
 
+_GRAPHS_PER_RANGE = 1024
+# Sightings are stored by periods of this many time limits.
+_HORIZONS_PER_RANGE = 4
+
 
 def follow_adjacency(
     spark: SparkSession,
@@ -25,18 +30,10 @@ def follow_adjacency(
     A sighting counts once however often it is delivered, also if it has no time.
     """
     stream = runner.read_stream(spark, sightings_path, schemas.SIGHTINGS, files_per_batch)
-    sightings = sighted_edges(stream).select("edge_id", "i", "j", "seen_at")
-    edges = (
-        runner.thin_repeats(sightings, ["edge_id"], "edge_id")
-        .dropDuplicates(["edge_id"])
-        .groupBy("i", "j")
-        .agg(
-            F.count("*").alias("n_sightings"),
-            F.min("seen_at").alias("first_seen"),
-            F.max("seen_at").alias("last_seen"),
-        )
+    sightings = sighted_edges(stream).selectExpr(
+        "edge_id", "i", "j", "1L AS n_sightings", "seen_at AS first_seen", "seen_at AS last_seen"
     )
-    return runner.maintain(edges, output_path, ["i", "j"])
+    return runner.summarize_once(sightings, "edge_id", _edge_totals, output_path)
 
 
 def follow_shallow_verdicts(
@@ -48,27 +45,36 @@ def follow_shallow_verdicts(
 ) -> DataFrame:
     """Keep ``(graph_id, n_edges, shallow, shallow_at)`` for every listed graph.
 
-    Each edge is stored with its first line number, and only the graphs that a batch wrote to are
-    judged again. ``shallow_at`` is the line that made the graph shallow in file order, so a line
-    that arrives late can still move it forward.
+    Each pair of vertices is stored with the first line that joined it. A batch lists only the walks
+    along its own new edges, and reads and judges only the graphs that it wrote to. ``shallow_at``
+    is the line that made a graph shallow in file order, so a late line can still move it forward.
     """
     graphs = read_graph_list(spark, graphs_path)
-    arrival_schema = "graph_id bigint, i bigint, j bigint, v bigint"
-    arrivals = VersionedTable(spark, f"{output_path}/edges", arrival_schema, _first_arrivals)
+    pairs = VersionedTable(
+        spark,
+        f"{output_path}/pairs",
+        "graph_id bigint, i bigint, j bigint, v bigint, since bigint",
+        earliest_pairs,
+        ranges=KeyRanges("graph_id", _GRAPHS_PER_RANGE),
+    )
     verdict_schema = "graph_id bigint, n_edges bigint, shallow boolean, shallow_at bigint"
     verdicts = runner.result_table(spark, output_path, verdict_schema, ["graph_id"])
     # Version 0 holds the verdicts before any line has come, so batch n is version n + 1.
     if verdicts.next_version() == 0:
-        runner.publish(verdicts, shallow_since(arrivals.read(), graphs), 0)
+        runner.publish(verdicts, shallow_since(pairs.read(), graphs), 0)
 
     def handle(lines: DataFrame, batch: int) -> None:
-        edges = listed_cells(lines, graphs).withColumn("v", F.col("line_no"))
-        arrivals.upsert(_first_arrivals(edges), batch)
-        touched = arrivals.changes(batch).select("graph_id").distinct()
-        judged = shallow_since(
-            arrivals.read(batch, matching=touched), graphs.join(touched, "graph_id", "left_semi")
-        )
-        runner.publish(verdicts, judged, batch + 1)
+        with scratch() as tables:
+            edges = materialize(_first_arrivals(listed_cells(lines, graphs)))
+            touched = edges.select("graph_id").distinct()
+            known = pairs.read(batch - 1, matching=touched)
+            old = materialize(known.where(F.isnotnull("v")).drop("since"))
+            compared = edges.join(old.withColumnRenamed("v", "was"), edges.columns[:3], "left")
+            new = materialize(compared.where("was IS NULL OR v < was").drop("was"))
+            pairs.upsert(joined_pairs(new, old), batch)
+            judged = graphs.join(touched, "graph_id", "left_semi")
+            runner.publish(verdicts, shallow_since(pairs.read(batch, touched), judged), batch + 1)
+            tables.keep_only()
 
     stream = runner.read_stream(spark, lines_path, schemas.GRAPH_LINES, files_per_batch)
     runner.drain(stream, handle, output_path)
@@ -91,7 +97,10 @@ def follow_two_hop_walks(
     if horizon < 1:
         raise ValueError(f"within_hours must be positive, got {within_hours}")
     history = VersionedTable(
-        spark, f"{output_path}/sightings", "edge_id bigint, i bigint, j bigint, at bigint"
+        spark,
+        f"{output_path}/sightings",
+        "edge_id bigint, i bigint, j bigint, at bigint",
+        ranges=KeyRanges("at", _HORIZONS_PER_RANGE * horizon),
     )
     walks = VersionedTable(
         spark,
@@ -100,12 +109,13 @@ def follow_two_hop_walks(
     )
 
     def handle(sightings: DataFrame, batch: int) -> None:
-        span = sightings.agg(F.min("at") - horizon, F.max("at") + horizon).first()
-        earlier = history.read(batch - 1).where(F.col("at").between(*span))
-        history.upsert(sightings.distinct().join(earlier, "edge_id", "left_anti"), batch)
-        new = history.changes(batch)
+        reach = F.explode(F.array(F.col("at") - horizon, F.col("at") + horizon)).alias("at")
+        earlier = partial(history.read_near, batch - 1, sightings.select(reach))
+        history.upsert(sightings.distinct().join(earlier(), "edge_id", "left_anti"), batch)
+        # The upsert may have compacted the earlier files, so they are looked up again.
+        old, new = earlier(), history.changes(batch)
         chain = partial(_timely_walks, horizon=horizon)
-        walks.upsert(chain(new, earlier.union(new)).union(chain(earlier, new)), batch)
+        walks.upsert(chain(new, old.union(new)).union(chain(old, new)), batch)
 
     stream = runner.read_stream(spark, sightings_path, schemas.SIGHTINGS, files_per_batch)
     timed = sighted_edges(stream).select("edge_id", "i", "j", F.unix_micros("seen_at").alias("at"))
@@ -113,8 +123,16 @@ def follow_two_hop_walks(
     return walks.read()
 
 
-def _first_arrivals(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("graph_id", "i", "j").agg(F.min("v").alias("v"))
+def _edge_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("i", "j").agg(
+        F.sum("n_sightings").alias("n_sightings"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def _first_arrivals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("graph_id", "i", "j").agg(F.min("line_no").alias("v"))
 
 
 def _timely_walks(first: DataFrame, second: DataFrame, horizon: int) -> DataFrame:

@@ -15,11 +15,12 @@ from gridloom.plans.joins import tasks_for
 from gridloom.plans.ranking import keep_highest
 from gridloom.plans.workspace import fresh_path
 from gridloom.schemas import Keys
-from gridloom.sources.versioned import VersionedTable
+from gridloom.sources.versioned import KeyRanges, VersionedTable
 
 DEFAULT_FILES_PER_BATCH = 1000
 
 _REPLAY_ROWS_PER_FILE = 2_000_000
+_IDS_PER_RANGE = 2**24
 _STATE = "spark.sql.streaming.stateStore"
 # Without a watermark, state is never dropped, so it belongs on disk rather than on the heap.
 _STATE_OPTIONS = {
@@ -89,6 +90,31 @@ def publish(table: VersionedTable, rows: DataFrame, batch: int) -> None:
     table.upsert(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
 
+def summarize_once(
+    stream: DataFrame,
+    id_column: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    output_path: str,
+) -> DataFrame:
+    """Drain a stream into a stored summary in which rows that share an id count once.
+
+    ``summarize`` must aggregate rows to rows of the same columns, less the id, so that it can also
+    merge the summaries of batches. A batch is checked only against the id ranges that it touches.
+    """
+    spark, ranges = stream.sparkSession, KeyRanges(id_column, _IDS_PER_RANGE)
+    layouts = [rows.schema.toNullable().toDDL() for rows in (stream, stream.drop(id_column))]
+    seen = VersionedTable(spark, f"{output_path}/seen", layouts[0], ranges=ranges)
+    summary = VersionedTable(spark, f"{output_path}/result", layouts[1], summarize)
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        earlier = seen.read_near(batch - 1, rows).select(id_column).hint("merge")
+        seen.upsert(rows.dropDuplicates([id_column]).join(earlier, id_column, "left_anti"), batch)
+        summary.upsert(summarize(seen.changes(batch)), batch)
+
+    drain(stream, handle, output_path)
+    return summary.read()
+
+
 def maintain(updates: DataFrame, output_path: str, keys: Keys) -> DataFrame:
     """Drain a stateful stream into a result table, and return the table's rows."""
     schema = updates.schema.toNullable().toDDL()
@@ -108,8 +134,8 @@ def maintain(updates: DataFrame, output_path: str, keys: Keys) -> DataFrame:
 def thin_repeats(stream: DataFrame, keys: Keys, order_by: str) -> DataFrame:
     """Keep only the highest ``order_by`` per key within each Arrow batch of each task.
 
-    Deduplication and custom state shuffle every row that they get. This stands in for the partial
-    aggregation they lack, so that a flood of rows for one key does not reach a single task.
+    Custom state in Python shuffles every row that it gets. This stands in for the partial
+    aggregation it lacks, so that a flood of rows for one key does not reach a single task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
