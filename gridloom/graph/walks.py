@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import settings
-from gridloom.functions.numeric import bit, or_zero
-from gridloom.graph.edges import both_directions, vertices, without_loops
+from gridloom.functions.numeric import or_zero
+from gridloom.graph.edges import vertices, without_loops
 from gridloom.graph.structure import at_both_ends, directed_degrees
 from gridloom.operators.algebra import matrix_add, product_terms
+from gridloom.operators.cells import transpose
 from gridloom.operators.top_cells import product_top_k
 from gridloom.plans.iteration import add_terms
 from gridloom.plans.joins import lookup_join, pair_join
-from gridloom.plans.workspace import materialize
+from gridloom.plans.workspace import materialize, materialize_measured
 from gridloom.schemas import Keys
 
-# A set of hubs is held as the bits of one non-negative 64-bit integer.
-_HUB_BITS = 63
-
 
 def two_hop_walks(edges: DataFrame, by: Keys = ()) -> DataFrame:
     """A + A·A: per pair of vertices, the number of walks of one or two edges."""
@@ -46,64 +44,57 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     A hub with many edges on both sides joins far more pairs than can be listed. Those pairs are
     counted per class of vertices that touch the same hubs, and only the others are listed.
     """
-    hubs = _busiest_hubs(edges)
-    second_edges = edges.where(~F.col("i").isin(hubs)) if hubs else edges
+    least_degree = settings.HUB_DEGREE.get(edges.sparkSession)
+    is_hub = F.least("out_degree", "in_degree") > least_degree
+    hubs, found = materialize_measured(
+        directed_degrees(edges).where(is_hub).select("i"), n_hubs=F.count("*")
+    )
+    second_edges = lookup_join(edges, hubs, ["i"], "left_anti") if found["n_hubs"] else edges
     walks = product_terms(edges, second_edges).select("i", "j")
     pairs = without_loops(walks.union(edges.select("i", "j"))).distinct()
-    if hubs:
-        touched = materialize(_touched_hubs(edges, hubs))
-        marked = at_both_ends(materialize(pairs), touched)
-        pairs = marked.where(F.col("enters_i").bitwiseAND(F.col("leaves_j")) == 0)
-        counted = _reach_through_hubs(touched, len(hubs))
-    else:
-        counted = vertices(edges)
+    counted = vertices(edges)
+    if found["n_hubs"]:
+        classes, meetings = _hub_classes(edges, hubs)
+        marked = at_both_ends(materialize(pairs), classes, "left")
+        met = meetings.select("enters", "leaves").toDF("enters_i", "leaves_j")
+        pairs = lookup_join(marked, met, met.columns, "left_anti")
+        through_hubs = _reach_through_hubs(classes, meetings)
+        counted = counted.unionByName(through_hubs, allowMissingColumns=True)
     totals = add_terms(counted, directed_degrees(pairs))
     return totals.select("i", "out_degree", "in_degree").toDF("vertex_id", "n_out", "n_in")
 
 
-def _busiest_hubs(edges: DataFrame) -> list[int]:
-    """The hubs that most walks pass through. Walks through any further hub are listed."""
-    least_degree = settings.HUB_DEGREE.get(edges.sparkSession)
-    hubs = directed_degrees(edges).where(F.least("out_degree", "in_degree") > least_degree)
-    n_walks = F.col("out_degree").cast("double") * F.col("in_degree")
-    return [hub.i for hub in hubs.orderBy(n_walks.desc(), "i").take(_HUB_BITS)]
-
-
-def _touched_hubs(edges: DataFrame, hubs: list[int]) -> DataFrame:
-    """Per vertex, the hubs that it points to (``enters``) and that point to it (``leaves``)."""
-    place = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("j"))
-    return (
-        both_directions(edges)
-        .withColumn("bit", F.when(place > 0, bit(place - 1)))
-        .groupBy("i")
-        .agg(
-            or_zero(F.bit_or(F.when(F.col("is_forward"), F.col("bit")))).alias("enters"),
-            or_zero(F.bit_or(F.when(~F.col("is_forward"), F.col("bit")))).alias("leaves"),
-        )
-    )
+def _hub_classes(edges: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each vertex's two classes, and the pairs of classes that some hub joins, with their sizes.
+
+    Vertices that point to the same hubs share the class ``enters``, and those that the same hubs
+    point to share ``leaves``. A class is named by its smallest vertex.
+    """
+
+    def side(links: DataFrame, name: str, size: str) -> tuple[DataFrame, DataFrame]:
+        to_hubs = lookup_join(links, hubs.toDF("j"), ["j"], "left_semi").groupBy("i")
+        sets = to_hubs.agg(F.sort_array(F.collect_list("j")).alias("hubs"))
+        sets = materialize(sets.withColumn("digest", F.sha2(F.col("hubs").cast("string"), 256)))
+        sized = materialize(sets.groupBy("digest").agg(F.min("i").alias(name), F.count("*").alias(size)))
+        members = lookup_join(sets, sized, ["digest"])
+        at_hubs = members.where(F.col("i") == F.col(name)).withColumn("hub", F.explode("hubs"))
+        return members.select("i", name), materialize(at_hubs.select(name, size, "hub"))
+
+    sources, entering = side(edges, "enters", "n_sources")
+    targets, leaving = side(transpose(edges), "leaves", "n_targets")
+    meetings = pair_join(entering, leaving, ["hub"]).drop("hub").distinct()
+    return materialize(sources.join(targets, "i", "full")), materialize(meetings)
 
 
-def _reach_through_hubs(touched: DataFrame, n_hubs: int) -> DataFrame:
+def _reach_through_hubs(classes: DataFrame, meetings: DataFrame) -> DataFrame:
     """Per vertex, the others it reaches or is reached by through a hub, as degrees."""
-    bits = F.lit([1 << place for place in range(n_hubs)]).cast("array<bigint>")
-
-    def classes(hub_set: str, size: str) -> DataFrame:
-        members = F.filter(bits, lambda hub: hub.bitwiseAND(F.col(hub_set)) != 0)
-        sized = touched.groupBy(hub_set).agg(F.count("*").alias(size))
-        return materialize(sized.withColumn("bit", F.explode(members)))
-
-    joined = pair_join(classes("enters", "n_sources"), classes("leaves", "n_targets"), ["bit"])
-    shared = F.col("enters").bitwiseAND(F.col("leaves"))
-    # Two classes meet at every hub they share, and count only at the lowest.
-    meetings = joined.where(shared.bitwiseAND(-shared) == F.col("bit"))
-    n_targets = meetings.groupBy("enters").agg(F.sum("n_targets").alias("n_targets"))
-    n_sources = meetings.groupBy("leaves").agg(F.sum("n_sources").alias("n_sources"))
-
-    counted = lookup_join(touched, materialize(n_targets), ["enters"], "left")
-    counted = lookup_join(counted, materialize(n_sources), ["leaves"], "left")
-    itself = (shared != 0).cast("bigint")
+    round_trips = meetings.select("enters", "leaves", F.lit(1).alias("itself"))
+    counted = lookup_join(classes, round_trips, ["enters", "leaves"], "left")
+    for own, others in (("enters", "n_targets"), ("leaves", "n_sources")):
+        totals = materialize(meetings.groupBy(own).agg(F.sum(others).alias(others)))
+        counted = lookup_join(counted, totals, [own], "left")
     return counted.select(
         "i",
-        (or_zero("n_targets") - itself).alias("out_degree"),
-        (or_zero("n_sources") - itself).alias("in_degree"),
+        (or_zero("n_targets") - or_zero("itself")).alias("out_degree"),
+        (or_zero("n_sources") - or_zero("itself")).alias("in_degree"),
     )

@@ -1,14 +1,19 @@
 """The largest cells in each row of a matrix or of a sparse product."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import settings
 from gridloom.operators.algebra import product_terms
 from gridloom.operators.cells import drop_zeros
-from gridloom.plans.joins import has_key_above, lookup_join
+from gridloom.plans.joins import has_key_above, lookup_join, pair_join
 from gridloom.plans.ranking import top_per_group
-from gridloom.plans.workspace import materialize
+from gridloom.plans.workspace import materialize, materialize_measured, tidy
+
+# A row whose winners are still in doubt reads its long rows this many times as deep.
+_DEEPENING = 8
 
 
 def largest_per_row(cells: DataFrame, k: int) -> DataFrame:
@@ -17,6 +22,7 @@ def largest_per_row(cells: DataFrame, k: int) -> DataFrame:
     return ranked.select("i", "place", "j", "v")
 
 
+@tidy
 def product_top_k(
     a: DataFrame, b: DataFrame, k: int, excluded: DataFrame | None = None
 ) -> DataFrame:
@@ -28,10 +34,12 @@ def product_top_k(
     a, b = (drop_zeros(operand).select("i", "j", "v") for operand in (a, b))
     excluded = (a.where(F.lit(False)) if excluded is None else excluded).select("i", "j")
     long_row = settings.PAIR_PIECE_ROWS.get(a.sparkSession)
-    if has_key_above(b, ["i"], long_row):
-        terms = _deciding_terms(materialize(a), materialize(b), k, excluded, long_row)
-    else:
-        terms = product_terms(a, b)
+    if not has_key_above(b, ["i"], long_row):
+        return _best_cells(product_terms(a, b), excluded, k)
+    return _search_long_rows(a, materialize(b), k, excluded, long_row)
+
+
+def _best_cells(terms: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     cells = (
         terms.unionByName(excluded, allowMissingColumns=True)
         .groupBy("i", "j")
@@ -40,42 +48,63 @@ def product_top_k(
     return largest_per_row(drop_zeros(cells.where("is_open")), k)
 
 
-def _deciding_terms(
+def _search_long_rows(
     a: DataFrame, b: DataFrame, k: int, excluded: DataFrame, long_row: int
 ) -> DataFrame:
-    """All terms of the cells that can be among the ``k`` largest of their rows.
+    """The threshold algorithm (Fagin et al., 2003), for all rows of A at once.
 
-    The longest row of B that a row of A selects is its *anchor*. Cells that only the anchor
-    contributes to keep the anchor's order. Each other term or exclusion can take at most one of
-    them out of that order, which bounds the ``depth`` at which a winner can lie.
+    A row's candidates are the cells of the short rows of B that it selects, and the leading cells
+    of the long ones. It is settled once ``k`` candidates beat all that the unread cells could add
+    up to. Otherwise it reads deeper, until listing its product would cost less.
     """
-    left, right = a.toDF("i", "k", "a"), b.toDF("k", "j", "b")
-    lengths = right.groupBy("k").agg(F.count("*").alias("length"))
-    loads = lookup_join(left, lengths, ["k"]).unionByName(
-        excluded.select("i", F.lit(1).alias("length")), allowMissingColumns=True
-    )
-    rows = loads.groupBy("i").agg(
-        F.max(F.struct("length", "k", "a")).alias("anchor"),
-        (k + F.sum("length") - F.max("length")).alias("depth"),
-    )
-    pays = (F.col("anchor.length") > long_row) & (F.col("depth") <= long_row)
-    anchors = materialize(rows.where(pays).select("i", "anchor.k", "anchor.a", "depth"))
-    unanchored = a.join(anchors.select("i", "k").toDF("i", "j"), ["i", "j"], "left_anti")
-    other_terms = product_terms(unanchored, b)
-
-    anchor_cells = lookup_join(right, anchors.select("k").distinct(), ["k"], "left_semi")
-    signed = anchor_cells.withColumn("sign", F.explode(F.lit([1, -1])))
+    right = b.toDF("k", "j", "b")
+    lengths = materialize(right.groupBy("k").agg(F.count("*").alias("length")))
+    is_long = F.col("length") > long_row
+    long_cells = lookup_join(right, lengths.where(is_long), ["k"], "left_semi")
+    signed = long_cells.withColumn("sign", F.explode(F.lit([1, -1])))
     order = [(F.col("sign") * F.col("b")).desc(), F.asc("j")]
-    leaders = materialize(top_per_group(signed, ["k", "sign"], order, long_row))
-    places = anchors.select(
-        "i",
-        "k",
-        F.signum("a").cast("int").alias("sign"),
-        F.explode(F.sequence(F.lit(1), F.col("depth").cast("int"))).alias("place"),
-    )
-    leading = lookup_join(places, leaders, ["k", "sign", "place"])
-    touched = product_terms(lookup_join(unanchored, anchors.select("i"), ["i"], "left_semi"), b)
 
-    wanted = leading.select("i", "j").union(touched.select("i", "j")).distinct()
-    anchor_terms = lookup_join(materialize(wanted.join(anchors, "i")), right, ["k", "j"])
-    return other_terms.unionByName(anchor_terms.drop("depth"))
+    selected = lookup_join(a.toDF("i", "k", "a"), lengths, ["k"])
+    unsettled = materialize(selected.withColumn("sign", F.signum("a").cast("int")))
+    depth, winners = 2 * k, []
+    while True:
+        n_long, long_terms = F.count_if(is_long), F.sum(F.when(is_long, F.col("length")))
+        n_lookups = (F.sum("length") - long_terms + n_long * float(depth)) * n_long
+        verdicts = unsettled.groupBy("i").agg((n_lookups < long_terms).alias("pays"))
+        searched = materialize(verdicts.where("pays"))
+        marked = lookup_join(unsettled, searched, ["i"], "left")
+        is_anchor = is_long & F.isnotnull("pays")
+        anchors = materialize(marked.where(is_anchor).select("i", "k", "a", "sign"))
+        listed = pair_join(marked.where(~is_anchor).select("i", "k", "a", "pays"), right, ["k"])
+
+        leaders = materialize(top_per_group(signed, ["k", "sign"], order, depth + 1))
+        leading = pair_join(anchors, leaders.where(F.col("place") <= depth), ["k", "sign"])
+        wanted = leading.select("i", "j").union(listed.where("pays").select("i", "j")).distinct()
+        found = lookup_join(pair_join(materialize(wanted), anchors, ["i"]), right, ["k", "j"])
+        terms = listed.unionByName(found, allowMissingColumns=True)
+        best = materialize(_best_cells(terms, excluded, k))
+
+        unread = lookup_join(anchors, leaders.where(F.col("place") > depth), ["k", "sign"])
+        in_doubt, size = materialize_measured(_in_doubt(best, unread, k), n_rows=F.count("*"))
+        winners.append(lookup_join(best, in_doubt, ["i"], "left_anti"))
+        if size["n_rows"] == 0:
+            return reduce(DataFrame.union, winners)
+        unsettled = materialize(lookup_join(unsettled, in_doubt, ["i"], "left_semi"))
+        excluded = lookup_join(excluded, in_doubt, ["i"], "left_semi")
+        depth *= _DEEPENING
+
+
+def _in_doubt(best: DataFrame, unread: DataFrame, k: int) -> DataFrame:
+    """The rows in which a cell that has not been read could still beat the ``k``-th best.
+
+    ``unread`` has the first unread term of each long row. At most, a cell gets all the positive
+    ones, or else the largest. To get exactly that, it cannot lie left of those terms' columns.
+    """
+    term = F.col("a") * F.col("b")
+    bounds = unread.groupBy("i").agg(
+        F.coalesce(F.sum(F.when(term > 0, term)), F.max(term)).alias("bound"),
+        F.coalesce(F.max(F.when(term > 0, F.col("j"))), F.min("j")).alias("first_column"),
+    )
+    is_safe = F.expr("v > bound OR (v = bound AND j <= first_column)")
+    compared = bounds.join(best.where(F.col("place") == k), "i", "left")
+    return compared.where(~F.coalesce(is_safe, F.lit(False))).select("i")

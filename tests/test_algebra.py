@@ -1,5 +1,7 @@
 """Sparse and tiled products, on hand-checked cases and against NumPy."""
 
+from datetime import UTC, datetime
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,9 +11,10 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridloom import schemas
 from gridloom.operators import algebra, similarity, tiles
 from gridloom.operators.cells import densify, transpose
-from gridloom.operators.refresh import product_changes
+from gridloom.operators.refresh import History, product_changes
 from gridloom.operators.top_cells import product_top_k
 from gridloom.plans.workspace import materialize, small_frame
 from gridloom.settings import PAIR_PIECE_ROWS, overriding
@@ -130,11 +133,44 @@ def test_product_top_k_is_exact_with_long_rows(spark, seed):
         assert rows_of(found) == expected
 
 
+def test_product_top_k_lists_no_product_of_two_long_rows_and_many_other_terms(spark):
+    n = 100_000
+    a = spark.range(2 * n).selectExpr("id div 2 AS i", "id % 2 AS j", "1D + id % 2 AS v")
+    b = spark.range(2 * n).selectExpr("id % 2 AS i", "id div 2 AS j", "1D + id div 2 % 50 AS v")
+    others = spark.range(2, 3002)
+    a = a.union(others.selectExpr("0L", "id", "1D"))
+    b = b.union(others.selectExpr("id", "id", "id / 1024"))
+    found = product_top_k(materialize(a), materialize(b), 2)
+    assert rows_of(found.groupBy("place", "j", "v").count()) == [
+        (1, 49, 150.0, n - 1),
+        (1, 2999, 150 + 2999 / 1024, 1),
+        (2, 99, 150.0, n - 1),
+        (2, 2949, 150 + 2949 / 1024, 1),
+    ]
+
+
 def test_a_refreshed_cell_that_loses_its_terms_is_deleted(spark):
-    schema = "i bigint, j bigint, old_v double, new_v double"
-    a = small_frame(spark, [(0, 0, 0.1, 0.0), (0, 1, 0.2, 0.0), (0, 2, 0.3, 0.0)], schema)
-    b = small_frame(spark, [(k, 0, 1.0, 1.0) for k in range(3)], schema)
-    assert rows_of(product_changes(a, b, sparse(spark, [[0.6]]))) == [(0, 0, 0.6, 0.0, "delete")]
+    old, new = datetime(2020, 1, 1, tzinfo=UTC), datetime(2021, 1, 1, tzinfo=UTC)
+    a = [(k, "a", 0, k, 0.1 + k / 10, old) for k in range(3)]
+    a += [(9 + k, "a", 0, k, 0.0, new) for k in range(3)]
+    b = [(k, "b", k, 0, 1.0, old) for k in range(3)]
+    histories = (History(small_frame(spark, rows, schemas.WRITE_LOG), new) for rows in (a, b))
+    changes = product_changes(*histories, lambda places: sparse(spark, [[0.6]]))
+    assert rows_of(changes) == [(0, 0, 0.6, 0.0, "delete")]
+
+
+def test_matvec_can_insist_on_the_length_of_the_vector(spark):
+    assert algebra.matvec(sparse(spark, A), vector(spark, [1, 2, 3]), (2, 3), True).count() == 2
+    for length in (0, 2, 4):
+        with pytest.raises(ValueError, match=f"3 columns, but the vector {length} entries"):
+            algebra.matvec(sparse(spark, A), vector(spark, [1] * length), (2, 3), check_length=True)
+
+
+def test_tiles_that_compress_well_are_not_broadcast(spark):
+    layout = "id AS bi", "id AS bj", "20 AS n_rows", "20 AS n_cols", "array_repeat(1D, 400) AS vals"
+    for n_tiles, is_broadcast in ((100, True), (10_000, False)):
+        stored = materialize(spark.range(n_tiles).selectExpr(*layout))
+        assert ("Broadcast" in physical_plan(tiles.multiply_tiles(stored, stored))) == is_broadcast
 
 
 def cosines_from(array: np.ndarray, threshold: float) -> dict:
