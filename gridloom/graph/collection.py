@@ -18,7 +18,7 @@ from gridloom.graph.edges import adjacency_shapes, without_loops
 from gridloom.operators.algebra import matmul, product_terms
 from gridloom.plans.grids import cell_grid
 from gridloom.plans.joins import lookup_join, tasks_for
-from gridloom.plans.workspace import materialize, materialize_measured
+from gridloom.plans.workspace import materialize, materialize_measured, scratch
 
 _BY = ["graph_id"]
 
@@ -31,13 +31,23 @@ def transitive_closure(edges: DataFrame, graphs: DataFrame) -> DataFrame:
 
 def graph_diameter(edges: DataFrame, graphs: DataFrame) -> DataFrame:
     """Per graph: the unreachable pairs, the diameter if there are none, and the mean distance."""
+
+    def dense(adjacent: np.ndarray) -> np.ndarray:
+        hops = _dense_distances(adjacent).astype(np.int64)
+        return np.bincount(hops[hops > 0])[None].astype(np.float64)
+
+    def sparse(big_edges: DataFrame, _: DataFrame) -> DataFrame:
+        counts = _sparse_distances(big_edges).groupBy("graph_id", "v").count()
+        return counts.selectExpr("graph_id", "0L AS i", "bigint(v) AS j", "double(count) AS v")
+
+    # A graph's distances leave its task as one row of counts: v pairs are j hops apart.
     reached = (
-        transitive_closure(edges, graphs)
+        _per_graph(edges, graphs, dense, sparse)
         .groupBy("graph_id")
         .agg(
-            F.count("*").alias("n_pairs"),
-            F.max("hops").alias("longest"),
-            F.avg("hops").alias("mean_hops"),
+            F.sum(F.col("v").cast("bigint")).alias("n_pairs"),
+            F.max("j").cast("int").alias("longest"),
+            (F.sum(F.col("j") * F.col("v")) / F.sum("v")).alias("mean_hops"),
         )
     )
     n = F.greatest("n_vertices", F.lit(0))
@@ -64,8 +74,10 @@ def transition_matrix_power(edges: DataFrame, graphs: DataFrame, steps: int) ->
 
     def sparse(big_edges: DataFrame, big_graphs: DataFrame) -> DataFrame:
         power = step = materialize(_transition_matrix(big_edges, big_graphs))
-        for _ in range(steps - 1):
-            power = materialize(matmul(power, step, _BY))
+        with scratch() as tables:
+            for _ in range(steps - 1):
+                power = materialize(matmul(power, step, _BY))
+                tables.keep_only(power)
         return power
 
     return _per_graph(edges, graphs, dense, sparse)
@@ -128,16 +140,19 @@ def _sparse_distances(edges: DataFrame) -> DataFrame:
     known = without_loops(edges).withColumn("v", F.lit(1.0))
     n_edges = n_deepest = known.count()
     depth = stride = 1
-    while n_deepest:
-        stride = min(2 * stride, depth) if n_deepest <= n_edges else 1
-        deepest, strides = known.where(F.col("v") == depth), known.where(F.col("v") <= stride)
-        longer = product_terms(deepest, strides, _BY).withColumn("v", F.col("a") + F.col("b"))
-        merged = without_loops(known.union(longer.select(known.columns))).groupBy(*_BY, "i", "j")
-        depth += stride
-        known, found = materialize_measured(
-            merged.agg(F.min("v").alias("v")), n_deepest=F.count_if(F.col("v") == depth)
-        )
-        n_deepest = found["n_deepest"]
+    with scratch() as tables:
+        while n_deepest:
+            stride = min(2 * stride, depth) if n_deepest <= n_edges else 1
+            deepest, strides = known.where(F.col("v") == depth), known.where(F.col("v") <= stride)
+            longer = product_terms(deepest, strides, _BY).withColumn("v", F.col("a") + F.col("b"))
+            merged = without_loops(known.union(longer.select(known.columns)))
+            depth += stride
+            known, found = materialize_measured(
+                merged.groupBy(*_BY, "i", "j").agg(F.min("v").alias("v")),
+                n_deepest=F.count_if(F.col("v") == depth),
+            )
+            n_deepest = found["n_deepest"]
+            tables.keep_only(known)
     return known
 
 

@@ -11,12 +11,13 @@ from gridloom.graph.edges import both_directions, neighbours, vertices, without_
 from gridloom.graph.relaxation import relax, relax_steps
 from gridloom.graph.structure import at_both_ends, directed_degrees
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import materialize, materialize_measured, small_frame
+from gridloom.plans.workspace import materialize, materialize_measured, scratch, small_frame, tidy
 
 _STEPS_PER_CONTRACTION = 6
 _MAX_ORDERS = 16
 
 
+@tidy
 def weak_components(edges: DataFrame) -> DataFrame:
     """The pieces of a graph when direction is ignored.
 
@@ -27,6 +28,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return name_groups(edges, _connected_labels(materialize(neighbours(edges))))
 
 
+@tidy
 def strong_components(edges: DataFrame) -> DataFrame:
     """The groups of vertices that can all reach each other.
 
@@ -41,16 +43,19 @@ def strong_components(edges: DataFrame) -> DataFrame:
     remaining = without_loops(edges).select("i", "j")
     found = small_frame(edges.sparkSession, [], "i bigint, order int, label bigint")
     seeds, orders, budget = _busiest_vertex(remaining), range(1), remaining.count()
-    while True:
-        labels = materialize(_labels_both_ways(remaining, seeds, orders))
-        found = found.union(labels.where(F.isnotnull("component")).select("i", "component.*"))
-        marked = at_both_ends(remaining, labels, "left")
-        undecided = marked.where(F.equal_null("digest_i", "digest_j") & F.isnull("component_i"))
-        remaining, n_edges = _trim(undecided.select("i", "j"))
-        if n_edges == 0:
-            return name_groups(edges, found)
-        seeds = vertices(remaining)
-        orders = range(orders.stop, orders.stop + min(budget // n_edges, _MAX_ORDERS))
+    with scratch() as tables:
+        while True:
+            labels = materialize(_labels_both_ways(remaining, seeds, orders))
+            settled = labels.where(F.isnotnull("component")).select("i", "component.*")
+            found = materialize(found.union(settled))
+            marked = at_both_ends(remaining, labels, "left")
+            undecided = marked.where(F.equal_null("digest_i", "digest_j") & F.isnull("component_i"))
+            remaining, n_edges = _trim(undecided.select("i", "j"))
+            tables.keep_only(found, remaining)
+            if n_edges == 0:
+                return name_groups(edges, found)
+            seeds = vertices(remaining)
+            orders = range(orders.stop, orders.stop + min(budget // n_edges, _MAX_ORDERS))
 
 
 def name_groups(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -75,6 +80,7 @@ def follow_labels(labels: DataFrame, merged: DataFrame) -> DataFrame:
     return joined.select("i", F.coalesce("next", "label").alias("label"))
 
 
+@tidy
 def _connected_labels(links: DataFrame, level: int = 0) -> DataFrame:
     seeds = links.select("i").distinct().withColumns(
         {"value": F.xxhash64(F.lit(level), "i"), "is_fresh": F.lit(True)}

@@ -1,8 +1,8 @@
 """Markov clustering (van Dongen, 2000): groups in which random walks tend to stay.
 
-Squaring the random-walk matrix lets flow spread. Raising its cells to a power and keeping each
-vertex's strongest flows lets it gather again, until every vertex sends its flow to one attractor.
-The pruned matrix is held as short rows ``(i, targets, flows)``, strongest flow first.
+Squaring the random-walk matrix lets flow spread. Raising its cells to a power and pruning weak
+flows lets it gather again, until every vertex sends its flow to one group of attractors. The matrix
+is held as rows ``(i, targets, flows)``. Pruning looks at flows alone, never at vertex ids.
 """
 
 from collections.abc import Iterator
@@ -17,79 +17,103 @@ from gridloom.graph.components import weak_components
 from gridloom.graph.edges import neighbours, vertices
 from gridloom.graph.structure import normalized_adjacency
 from gridloom.plans.joins import lookup_join, tasks_for
-from gridloom.plans.ranking import top_per_group
-from gridloom.plans.workspace import materialize, materialize_measured
+from gridloom.plans.workspace import materialize, materialize_measured, scratch, tidy
 
-_NEGLIGIBLE_FLOW = 1e-4
+# No row keeps a smaller share of its flow than this, so none has more than a thousand cells.
+NEGLIGIBLE_FLOW = 1e-3
+
+# Flows this close are equal, so that the order of summing cannot decide a tie.
+_TIE = 1 - 1e-9
 _FLOW = "i bigint, targets array<bigint>, flows array<double>, unrest double"
 
 
+@tidy
 def markov_clusters(
     edges: DataFrame,
     inflation: float = 1.4,
-    flows_per_vertex: int = 12,
+    min_flow: float = 0.02,
     tolerance: float = 0.02,
-    max_steps: int = 30,
+    max_steps: int = 200,
 ) -> DataFrame:
     """``(vertex_id, cluster_id, cluster_size)``, with each cluster named by its smallest vertex.
 
     Direction is ignored. A higher ``inflation`` gives smaller clusters; the default suits sparse
-    graphs, which the customary 2 breaks into groups of three or four.
+    graphs, which the customary 2 breaks into groups of three or four. After each squaring, a flow
+    is pruned if it is below both ``min_flow`` and half the strongest of its row. A vertex whose
+    flows are all negligible, such as a hub, keeps its flow and can still attract its neighbours.
+    The loop ends when every row is within ``tolerance`` of rest, and fails after ``max_steps``.
     """
     if inflation <= 1:
         raise ValueError(f"inflation must be above 1, got {inflation}")
 
     def sharpen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sharpen(batch, inflation, flows_per_vertex) for batch in batches)
-
-    flow = materialize(_first_flow(edges, flows_per_vertex))
-    for _ in range(max_steps):
-        onward = flow.select(F.col("i").alias("j"), "targets", "flows")
-        cells = flow.select("i", "flows", F.posexplode("targets").alias("at", "j"))
-        shares = cells.select("i", "j", F.get("flows", "at").alias("share"))
-        by_source = lookup_join(shares, onward, ["j"]).repartition(tasks_for(flow), "i")
-        parts = (F.collect_list(name).alias(name) for name in ("share", "targets", "flows"))
-        spread = by_source.groupBy("i").agg(*parts)
-        flow, measured = materialize_measured(
-            spread.mapInArrow(sharpen, _FLOW), unrest=or_zero(F.avg("unrest"))
-        )
-        if measured["unrest"] < tolerance:
-            break
-    attractions = flow.select("i", F.col("targets")[0].alias("j"))
-    return weak_components(attractions).toDF("vertex_id", "cluster_id", "cluster_size")
-
-
-def _first_flow(edges: DataFrame, keep: int) -> DataFrame:
+        return (_sharpen(batch, inflation, min_flow) for batch in batches)
+
+    with scratch() as tables:
+        flow = materialize(_first_flow(edges))
+        for _ in range(max_steps):
+            tables.keep_only(flow)
+            flow, measured = materialize_measured(
+                _selected_rows(flow).mapInArrow(sharpen, _FLOW), unrest=or_zero(F.max("unrest"))
+            )
+            if measured["unrest"] < tolerance:
+                attractions = _cells(flow).where(F.col("share") >= F.col("strongest") * _TIE)
+                clusters = weak_components(attractions)
+                return clusters.toDF("vertex_id", "cluster_id", "cluster_size")
+    raise RuntimeError(f"the flow did not come to rest in {max_steps} steps")
+
+
+def _first_flow(edges: DataFrame) -> DataFrame:
     """Links are weighted down by degree, or a hub would attract all that it touches."""
     weights = materialize(normalized_adjacency(materialize(neighbours(edges))))
     per_vertex = weights.unionByName(vertices(edges), allowMissingColumns=True).groupBy("i")
-    loops = per_vertex.agg(F.col("i").alias("j"), F.coalesce(F.max("v"), F.lit(1.0)).alias("v"))
-    strongest = top_per_group(weights.union(loops), ["i"], [F.desc("v"), F.asc("j")], keep)
-    rows = strongest.groupBy("i").agg(
-        F.sort_array(F.collect_list(F.struct("place", "j", "v"))).alias("row"),
+    loop = F.coalesce(F.max("v"), F.lit(1.0))
+    rows = materialize(per_vertex.agg(loop.alias("v"), (loop + or_zero(F.sum("v"))).alias("total")))
+    links = lookup_join(weights, rows.drop("v"), ["i"])
+    kept = links.where(F.col("v") >= NEGLIGIBLE_FLOW * F.col("total")).select("i", "j", "v")
+    packed = kept.union(rows.select("i", "i", "v")).groupBy("i").agg(
+        F.collect_list("j").alias("targets"),
+        F.collect_list("v").alias("flows"),
         F.sum("v").alias("total"),
     )
-    flows = F.transform("row.v", lambda v: v / F.col("total"))
-    return rows.select("i", F.col("row.j").alias("targets"), flows.alias("flows"))
+    return packed.withColumn("flows", F.transform("flows", lambda v: v / F.col("total")))
+
+
+def _cells(flow: DataFrame) -> DataFrame:
+    cells = F.inline(F.arrays_zip("targets", "flows")).alias("j", "share")
+    return flow.withColumn("strongest", F.array_max("flows")).select("i", cells, "strongest")
 
 
-def _sharpen(batch: pa.RecordBatch, power: float, keep: int) -> pa.RecordBatch:
-    """Add up the rows that each vertex selected, then prune, inflate and rescale the sum.
+def _selected_rows(flow: DataFrame) -> DataFrame:
+    """Per vertex, the rows of its targets and its ``share`` in each."""
+    onward = flow.select(F.col("i").alias("j"), "targets", "flows")
+    selected = lookup_join(_cells(flow), onward, ["j"]).repartition(tasks_for(flow), "i")
+    parts = (F.collect_list(name).alias(name) for name in ("share", "targets", "flows"))
+    return selected.groupBy("i").agg(*parts)
+
+
+def _sharpen(batch: pa.RecordBatch, power: float, min_flow: float) -> pa.RecordBatch:
+    """Add up the rows that each vertex selected, then inflate, prune and rescale the sum.
 
     A row is at rest when its flows are equal, which is when the largest equals the sum of squares.
     """
     owner, j, v = _sum_rows(batch)
-    # Flows are compared in single precision, so that the order of summing cannot decide a tie.
-    order = np.lexsort((j, -v.astype(np.float32), owner))
-    place = np.arange(len(order)) - _offsets(owner)[owner[order]]
-    kept, is_first = order[place < keep], place[place < keep] == 0
-    owner, j, v = owner[kept], j[kept], v[kept] ** power
+    v = v**power
     v /= np.bincount(owner, v)[owner]
-    unrest = v[is_first] / np.bincount(owner, v * v) - 1
-
-    matters = is_first | (v >= _NEGLIGIBLE_FLOW)
-    offsets = _offsets(owner[matters])
-    targets, flows = (pa.ListArray.from_arrays(offsets, column[matters]) for column in (j, v))
+    strongest = np.zeros(len(batch))
+    np.maximum.at(strongest, owner, v)
+    least = _TIE * np.maximum(np.minimum(strongest / 2, min_flow), NEGLIGIBLE_FLOW)
+
+    kept, scattered = v >= least[owner], np.flatnonzero(strongest < least)
+    owner = np.append(owner[kept], scattered)
+    order = np.argsort(owner, kind="stable")
+    j = np.append(j[kept], batch["i"].to_numpy()[scattered])[order]
+    owner, v = owner[order], np.append(v[kept], strongest[scattered])[order]
+    totals = np.bincount(owner, v)
+    v /= totals[owner]
+    unrest = strongest / totals / np.bincount(owner, v * v) - 1
+
+    targets, flows = (pa.ListArray.from_arrays(_offsets(owner), column) for column in (j, v))
     return pa.record_batch({"i": batch["i"], "targets": targets, "flows": flows, "unrest": unrest})
 
 

@@ -3,6 +3,9 @@
 A cluster is named by its smallest vertex.
 """
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,32 +16,43 @@ from gridloom.graph.edges import neighbours, without_loops
 from gridloom.graph.structure import at_both_ends
 from gridloom.plans.iteration import pinned
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import checkpoint, materialize, materialize_measured
+from gridloom.plans.workspace import (
+    checkpoint_measured,
+    materialize,
+    materialize_measured,
+    scratch,
+    tidy,
+)
 
-_MOVES_PER_LEVEL = 5
+# A level is settled once a step moves no more than this share of its vertices.
+_SETTLED_SHARE = 0.05
 _MOVING_SHARE = 0.7
 
 
-def modularity_clusters(edges: DataFrame, seed: int, min_gain: float = 0.05) -> DataFrame:
+@tidy
+def modularity_clusters(edges: DataFrame, seed: int, min_gain: float = 0.005) -> DataFrame:
     """Raise modularity level by level (Blondel et al., 2008), with all vertices moving at once.
 
-    Within a level, vertices move to the neighbouring cluster that gains most. The clusters then
-    become the vertices of the next level, until one adds less than ``min_gain``.
+    Within a level, vertices move to the neighbouring cluster that gains most, until hardly any do
+    or their number stops falling. The clusters then become the vertices of the next level, until
+    one adds less than ``min_gain``.
     """
-    links = materialize(neighbours(edges))
-    labels = links.select("i").distinct().withColumn("label", F.col("i"))
-    total = links.count()
-    quality, level = 0.0, 0
-    while total:
-        moved = _move_vertices(links, total, seed + level)
-        between = at_both_ends(links, moved).groupBy("label_i", "label_j").agg(F.sum("v"))
-        links = materialize(between.toDF("i", "j", "v"))
-        gain = _modularity(links, total) - quality
-        if gain > 0 or level == 0:
-            labels = materialize(follow_labels(labels, moved)) if level else moved
-        if gain < min_gain:
-            break
-        quality, level = quality + gain, level + 1
+    with scratch() as tables:
+        links = materialize(neighbours(edges))
+        labels = links.select("i").distinct().withColumn("label", F.col("i"))
+        total = links.count()
+        quality, level = 0.0, 0
+        while total:
+            moved = _move_vertices(links, total, seed + level)
+            between = at_both_ends(links, moved).groupBy("label_i", "label_j").agg(F.sum("v"))
+            links = materialize(between.toDF("i", "j", "v"))
+            gain = _modularity(links, total) - quality
+            if gain > 0 or level == 0:
+                labels = materialize(follow_labels(labels, moved)) if level else moved
+            tables.keep_only(links, labels)
+            if gain < min_gain:
+                break
+            quality, level = quality + gain, level + 1
     return name_groups(edges, labels).select("vertex_id", F.col("component_id").alias("cluster_id"))
 
 
@@ -50,21 +64,27 @@ def _modularity(clusters: DataFrame, total: int) -> float:
 
 
 def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
-    """``(i, label)`` after a few steps of moving, starting from one cluster per vertex."""
+    """``(i, label)`` once moving has settled, starting from one cluster per vertex."""
     degrees, seen = materialize_measured(
         links.groupBy("i").agg(F.sum("v").alias("degree")), n_vertices=F.count("*")
     )
     placed = degrees.withColumns({"label": F.col("i"), "volume": F.col("degree")})
     with pinned(materialize(lookup_join(without_loops(links), degrees, ["i"]))) as matrix:
-        for step in range(_MOVES_PER_LEVEL):
+        fewest = math.inf
+        for step in itertools.count():
             if step:
                 volumes = placed.groupBy("label").agg(F.sum("degree").alias("volume"))
                 placed = lookup_join(placed, volumes, ["label"], n_rows=seen["n_vertices"])
             # A random part of the vertices stays put, so that few merely swap places.
             may_move = random_fraction(seed, f"move-{step}", "i") < _MOVING_SHARE
             offers = matrix.attach(placed.drop("degree")).where(may_move)
-            placed = checkpoint(_best_clusters(placed, offers, total, seed))
-    return materialize(placed.select("i", "label"))
+            placed, moves = checkpoint_measured(
+                _best_clusters(placed, offers, total, seed), n=F.count_if("has_moved")
+            )
+            placed = placed.drop("has_moved")
+            if step and not _SETTLED_SHARE * seen["n_vertices"] < moves["n"] < fewest:
+                return materialize(placed.select("i", "label"))
+            fewest = moves["n"] if step else fewest
 
 
 def _best_clusters(placed: DataFrame, offers: DataFrame, total: int, seed: int) -> DataFrame:
@@ -76,4 +96,6 @@ def _best_clusters(placed: DataFrame, offers: DataFrame, total: int, seed: int)
     )
     gain = F.col("weight") / F.col("degree") - (F.col("volume") - F.col("own")) / total
     merit = F.struct(gain, "own", random_bits(seed, "tie", "label"))
-    return options.groupBy("i", "degree").agg(F.max_by("label", merit).alias("label"))
+    return options.groupBy("i", "degree").agg(
+        F.max_by("label", merit).alias("label"), (F.max_by("own", merit) == 0).alias("has_moved")
+    )

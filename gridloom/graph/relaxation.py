@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from gridloom.graph.edges import without_loops
 from gridloom.plans.iteration import pinned
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import checkpoint_measured, materialize, materialize_measured
+from gridloom.plans.workspace import checkpoint_measured, materialize, materialize_measured, tidy
 from gridloom.schemas import Keys
 
 # Most graphs settle within this many steps. Only those that do not are worth adding shortcuts to.
 _PATIENCE = 24
 
 
+@tidy
 def relax(edges: DataFrame, seeds: DataFrame, by: Keys = ()) -> DataFrame:
     """The final ``(*by, i, value)`` of every vertex with a path to one of the ``seeds``.
 
@@ -49,6 +50,7 @@ def relax_steps(
                 return state, progress["n_fresh"]
 
 
+@tidy
 def _with_shortcuts(edges: DataFrame, by: Keys) -> DataFrame:
     """Add edges that skip 2, 4, 8... hops along chains, so that values cross them in few steps.
 

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.arrays import dot, to_arrow, to_numpy
 from gridloom.functions.draws import random_array
+from gridloom.functions.numeric import or_zero
 from gridloom.operators.cells import transpose
 from gridloom.plans.iteration import PinnedMatrix, pinned
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import checkpoint, materialize
+from gridloom.plans.workspace import checkpoint_measured, materialize
 
 # The penalty starts here and halves with every sweep until it is down to the one asked for. The
 # early sweeps then fit only the strong patterns, which keeps clear of poor local minima.
 _FIRST_PENALTY = 0.4
-_COORDINATE_PASSES = 30
+# A non-negative factor is final once a pass over its entries moves none by more than this share.
+_COORDINATE_TOLERANCE = 1e-5
 
 
 class Factors(NamedTuple):
@@ -49,18 +51,24 @@ def factorize(
     seed: int,
     nonnegative: bool = False,
     penalty: float = 0.1,
-    sweeps: int = 8,
+    tolerance: float = 1e-3,
+    max_sweeps: int = 500,
 ) -> Factors:
     """Fit row and column factors to the observed cells by alternating least squares.
 
     The normal equations of a row or column are plain sums, so even a column with a third of all
     cells is reduced inside every task. ``penalty`` pulls each factor towards one that predicts the
     overall mean; it is relative to the typical size of the values.
+
+    Sweeps go on until one changes the squared error by less than ``tolerance`` times that of always
+    predicting the mean. The job fails after ``max_sweeps``.
     """
-    if rank < 1 or sweeps < 1 or penalty <= 0:
-        raise ValueError("rank and sweeps must be at least 1, and penalty positive")
-    mean, size = observed.agg(F.avg("v"), F.sqrt(F.avg(F.col("v") ** 2))).first()
-    mean, size = mean or 0.0, size or 1.0
+    if rank < 1 or penalty <= 0:
+        raise ValueError("rank must be at least 1, and penalty positive")
+    n_cells, mean, variance = observed.agg(F.count("*"), F.avg("v"), F.var_pop("v")).first()
+    mean, variance = mean or 0.0, variance or 0.0
+    size = math.sqrt(mean**2 + variance) or 1.0
+    least_change = tolerance * n_cells * max(variance, tolerance * size**2)
     prior = math.sqrt(abs(mean) / rank)
     vals = F.col("vals")
     sums = F.array(
@@ -69,8 +77,8 @@ def factorize(
     )
 
     def refit(matrix: PinnedMatrix, fixed: DataFrame, weight: float, towards: float) -> DataFrame:
-        equations = matrix.attach(fixed).groupBy("i").agg(sums.alias("sums"))
-        return equations.select("i", _solution(rank, weight, towards, nonnegative).alias("vals"))
+        equations = matrix.attach(fixed.select("i", "vals")).groupBy("i").agg(sums.alias("sums"))
+        return equations.withColumn("vals", _solution(rank, weight, towards, nonnegative))
 
     columns = observed.select(F.col("j").alias("i")).distinct()
     columns = columns.withColumn("vals", random_array(seed, rank, "i", 0, 2 * (size / rank) ** 0.5))
@@ -79,12 +87,27 @@ def factorize(
         pinned(observed, message_bytes=message_bytes) as by_column,
         pinned(transpose(observed), message_bytes=message_bytes) as by_row,
     ):
-        for sweep in range(sweeps):
+        explained = -math.inf
+        for sweep in range(max_sweeps):
             weight = size * max(penalty, _FIRST_PENALTY / 2**sweep)
             rows = refit(by_column, columns, weight, math.copysign(prior, mean))
-            columns = checkpoint(refit(by_row, rows, weight, prior))
-        rows = materialize(refit(by_column, columns, weight, math.copysign(prior, mean)))
-    return Factors(rows, materialize(columns), rank, mean)
+            columns, fit = checkpoint_measured(
+                refit(by_row, rows, weight, prior), explained=or_zero(F.sum(_explained(rank)))
+            )
+            change, explained = abs(fit["explained"] - explained), fit["explained"]
+            if weight == size * penalty and change <= least_change:
+                rows = refit(by_column, columns, weight, math.copysign(prior, mean))
+                rows, columns = (materialize(side.drop("sums")) for side in (rows, columns))
+                return Factors(rows, columns, rank, mean)
+    raise RuntimeError(f"the factors did not settle in {max_sweeps} sweeps")
+
+
+def _explained(rank: int) -> Column:
+    """By how much a factor's squared error is below the sum of its cells' squares."""
+    pairs = [(a, b) for a in range(rank) for b in range(a, rank)]
+    fitted = (f"{2 - (a == b)} * vals[{a}] * vals[{b}] * sums[{n}]" for n, (a, b) in enumerate(pairs))
+    agreeing = (f"2 * vals[{a}] * sums[{len(pairs) + a}]" for a in range(rank))
+    return F.expr(f"{' + '.join(agreeing)} - {' - '.join(fitted)}")
 
 
 def _solution(rank: int, weight: float, towards: float, nonnegative: bool) -> Column:
@@ -99,11 +122,20 @@ def _solution(rank: int, weight: float, towards: float, nonnegative: bool) -> Co
         gram += weight * np.eye(rank)
         moment = sums[:, -rank:] + weight * towards
         factor = np.linalg.solve(gram, moment[..., None])[..., 0]
-        if nonnegative:
-            factor = np.maximum(factor, 0)
-            for c in np.tile(np.arange(rank), _COORDINATE_PASSES):
-                slope = moment[:, c] - np.einsum("nk,nk->n", gram[:, c], factor)
-                factor[:, c] = np.maximum(factor[:, c] + slope / gram[:, c, c], 0)
-        return to_arrow(factor)
+        return to_arrow(_nonnegative(gram, moment, factor) if nonnegative else factor)
 
     return solve("sums")
+
+
+def _nonnegative(gram: np.ndarray, moment: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Coordinate descent, which converges because the penalty makes each problem strictly convex."""
+    factors, moving = np.maximum(start, 0), np.flatnonzero((start < 0).any(axis=1))
+    while len(moving):
+        factor, own_gram = factors[moving], gram[moving]
+        for c in range(factor.shape[1]):
+            slope = moment[moving, c] - np.einsum("nk,nk->n", own_gram[:, c], factor)
+            factor[:, c] = np.maximum(factor[:, c] + slope / own_gram[:, c, c], 0)
+        moves = np.abs(factor - factors[moving]).max(axis=1)
+        factors[moving] = factor
+        moving = moving[moves > _COORDINATE_TOLERANCE * factor.max(axis=1)]
+    return factors

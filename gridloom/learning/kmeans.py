@@ -2,14 +2,19 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.arrays import to_numpy
 from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import materialize, materialize_measured
 
+_FIRST_STEPS = 16
+
 
 class Clustering(NamedTuple):
     """``members`` as ``(i, cluster_id, distance)``; ``means`` as ``(cluster_id, size, mean)``."""
@@ -18,26 +23,51 @@ class Clustering(NamedTuple):
     means: DataFrame
 
 
-def kmeans_rows(rows: DataFrame, width: int, k: int, seed: int, max_steps: int = 30) -> Clustering:
+def kmeans_rows(
+    rows: DataFrame, width: int, k: int, seed: int, tolerance: float = 0.01, max_steps: int = 1000
+) -> Clustering:
     """Put the rows ``(i, vals)`` into at most ``k`` clusters by Lloyd's algorithm.
 
-    The means are taken over the final members, so they are exact even if the steps ran out.
+    The steps are doubled until at most the share ``tolerance`` of the rows is nearer to the mean of
+    another cluster than to that of its own. The job fails if ``max_steps`` do not achieve that.
     """
     rows, seen = materialize_measured(rows.select("i", "vals"), n_rows=F.count("*"))
-    if seen["n_rows"] and k > 1:
-        points = rows.withColumn("features", array_to_vector("vals"))
-        # The default block solver fails where there are fewer distinct rows than clusters.
-        estimator = KMeans(
-            k=k, seed=seed, maxIter=max_steps, tol=0.0, solver="row", predictionCol="cluster_id"
+    mean = F.array(*(F.avg(F.col("vals")[c]) for c in range(width)))
+    steps = min(_FIRST_STEPS, max_steps)
+    while True:
+        assigned = _assign(rows, k if seen["n_rows"] else 1, seed, steps)
+        means = materialize(
+            assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), mean.alias("mean"))
         )
-        assigned = estimator.fit(points).transform(points).drop("features")
-    else:
-        assigned = rows.withColumn("cluster_id", F.lit(0))
+        if _count_strays(assigned, means) <= tolerance * seen["n_rows"]:
+            break
+        if steps == max_steps:
+            raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
+        steps = min(2 * steps, max_steps)
 
-    mean = F.array(*(F.avg(F.col("vals")[c]) for c in range(width)))
-    means = materialize(
-        assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), mean.alias("mean"))
-    )
     distance = F.sqrt(sum((F.col("vals")[c] - F.col("mean")[c]) ** 2 for c in range(width)))
     members = lookup_join(assigned, means, ["cluster_id"])
     return Clustering(members.select("i", "cluster_id", distance.alias("distance")), means)
+
+
+def _assign(rows: DataFrame, k: int, seed: int, steps: int) -> DataFrame:
+    if k == 1:
+        return rows.withColumn("cluster_id", F.lit(0))
+    points = rows.withColumn("features", array_to_vector("vals"))
+    # The default block solver fails where there are fewer distinct rows than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=steps, tol=0.0, solver="row", predictionCol="cluster_id")
+    return model.fit(points).transform(points).drop("features")
+
+
+def _count_strays(assigned: DataFrame, means: DataFrame) -> int:
+    """How many rows are nearer to another cluster's mean than to their own."""
+    centres = {row.cluster_id: np.array(row["mean"]) for row in means.collect()}
+
+    @F.arrow_udf("boolean")
+    def is_stray(vals: pa.Array, clusters: pa.Array) -> pa.Array:
+        points, squares = to_numpy(vals), np.full((len(vals), max(centres) + 1), np.inf)
+        for cluster, centre in centres.items():
+            squares[:, cluster] = np.square(points - centre).sum(axis=1)
+        return pa.array(squares.min(axis=1) < squares[np.arange(len(vals)), clusters.to_numpy()])
+
+    return assigned.where(is_stray("vals", "cluster_id")).count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.arrays import dot, weighted_sum
 from gridloom.functions.draws import random_array
+from gridloom.functions.numeric import or_zero
 from gridloom.graph.structure import normalized_adjacency
 from gridloom.plans.iteration import pinned
 from gridloom.plans.workspace import checkpoint, materialize
@@ -18,22 +19,36 @@ _OWN_WEIGHT = 0.25
 
 
 def classify_vertices(
-    members: DataFrame, links: DataFrame, labels: DataFrame, steps: int = 6, spread: float = 0.9
+    members: DataFrame,
+    links: DataFrame,
+    labels: DataFrame,
+    spread: float = 0.8,
+    tolerance: float = 0.05,
+    max_steps: int = 10_000,
 ) -> DataFrame:
     """``(vertex_id, is_training, category)`` by label spreading (Zhou et al., 2004).
 
     ``labels`` is ``(vertex_id, category)``. A labelled vertex keeps its category. Any other takes
-    the one that reaches it most strongly in ``steps`` steps, or failing that the most common one.
+    the one that reaches it most strongly, or the most common one if it is linked to none. Spreading
+    ends with the first step that reaches no new vertex and adds less than ``tolerance`` to the sum
+    of all scores. It fails after ``max_steps``.
     """
     given = labels.where(F.isnotnull("category")).select(F.col("vertex_id").alias("i"), "category")
     given = materialize(given.join(members, "i", "left_semi"))
     scores = seeds = given.withColumn("score", F.lit(1.0))
     passed_on = spread * F.col("v") * F.col("score")
     with pinned(materialize(normalized_adjacency(links))) as matrix:
-        for _ in range(steps):
+        total = n_reached = 0
+        for _ in range(max_steps):
             sent = matrix.attach(scores).select("i", "category", passed_on)
             gathered = seeds.union(sent).groupBy("i", "category")
             scores = checkpoint(gathered.agg(F.sum("score").alias("score")))
+            earlier_total, n_earlier = total, n_reached
+            total, n_reached = scores.agg(or_zero(F.sum("score")), F.count_distinct("i")).first()
+            if n_reached == n_earlier and total <= earlier_total * (1 + tolerance):
+                break
+        else:
+            raise RuntimeError(f"the labels were still spreading after {max_steps} steps")
 
     # Scores are compared in single precision, so that the order of summing cannot decide a tie.
     strongest = F.min_by("category", F.struct(-F.col("score").cast("float"), "category"))
