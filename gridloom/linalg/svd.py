@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import schemas
@@ -15,8 +15,12 @@ from gridloom.operators.cells import drop_zeros, transpose
 from gridloom.plans.iteration import PinnedMatrix, pinned
 from gridloom.plans.workspace import checkpoint, materialize, small_frame
 
-# Squared singular values this far below the largest cannot be told from 0.
+# Within one search, squared singular values this far below the largest are rounding noise.
 _RESOLUTION = 1e-13
+# A search vouches for the squared values down to this share of its largest.
+_TRUSTED = 1e-8
+# Singular values this far below the largest are 0 to within the rounding of the cells themselves.
+_RANK_CUTOFF = 1e-14
 # A random start can look converged before the search has found anything.
 _MIN_STEPS = 3
 
@@ -29,6 +33,14 @@ class TruncatedSVD(NamedTuple):
     right: DataFrame
 
 
+class _Locked(NamedTuple):
+    """``count`` settled right vectors as rows ``(i, locked)``, and the ``largest`` singular value."""
+
+    rows: DataFrame
+    count: int
+    largest: float
+
+
 class _Ritz(NamedTuple):
     """The best eigenpairs within a search space, as combinations of its vectors."""
 
@@ -45,42 +57,93 @@ def truncated_svd(
     This is a restarted block Krylov search on AᵀA, which is applied as two sparse products. The
     search space and its image are one distributed table; the triangular factor of that table is
     all that is needed to choose the next directions. A block wider than ``k`` finds equal values
-    as often as they occur. Values below a millionth of the largest count as 0.
+    as often as they occur.
+
+    AᵀA squares the range of the values, so a search cannot see those far below its largest. The
+    vectors found so far are then locked, and a further search runs at right angles to them. The
+    values come from the triangular factor of A·V, which squares nothing.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     cells = drop_zeros(cells)
-    block = k + 3
     columns = cells.select(F.col("j").alias("i")).distinct()
-    nothing = F.array().cast("array<double>")
-    search = columns.select("i", random_array(seed, block, "i", -1.0, 1.0).alias("vals"))
-    search, n_new, n_kept = search.withColumns({"kept": nothing, "kept_image": nothing}), block, 0
+    locked = _Locked(materialize(columns).withColumn("locked", _nothing()), 0, 0.0)
+    n_columns, sigmas, rotation = locked.rows.count(), np.empty(0), np.empty((0, 0))
 
-    parts = ("kept", "vals", "kept_image", "image")
-    side_by_side = F.concat(*(F.first(part, ignorenulls=True) for part in parts))
-    size = 8 * block + 32
+    size = 8 * (k + 3) + 32
     with pinned(cells, message_bytes=size) as a, pinned(transpose(cells), message_bytes=size) as at:
-        for step in range(1, max_steps + 1):
-            image = _multiply(at, _multiply(a, search, n_new), n_new).toDF("i", "image")
-            joined = search.unionByName(image, allowMissingColumns=True).groupBy("i")
-            space = checkpoint(joined.agg(side_by_side.alias("both")))
-            width = n_kept + n_new
-            factor = triangular_factor(space, "both", 2 * width)
-            if not factor.any():
-                return _decomposition(cells, space, np.empty(0), np.empty((width, 0)))
-
-            ritz = _best_eigenpairs(factor, 2 * block)
-            floor = _RESOLUTION * ritz.values[0]
-            directions = _new_directions(factor, ritz, block, floor)
-            settled = np.all(ritz.errors[:k] <= tolerance * ritz.values[:k] + floor)
-            if directions.size == 0 or (settled and step >= _MIN_STEPS):
-                found = int((ritz.values[:k] > 10 * floor).sum())
-                return _decomposition(cells, space, ritz.values[:found], ritz.vectors[:, :found])
-            search = _restart(space, ritz.vectors, directions)
-            n_kept, n_new = ritz.vectors.shape[1], directions.shape[1]
+        while len(sigmas) < k and locked.count < n_columns:
+            rows, count = _search(a, at, locked, k - len(sigmas), tolerance, seed, max_steps)
+            if count == locked.count:
+                break
+            image = _multiply(a, rows.withColumnRenamed("locked", "vals"), count)
+            _, sigmas, rotation = np.linalg.svd(triangular_factor(checkpoint(image), "vals", count))
+            locked = _Locked(rows, count, sigmas[0])
+            sigmas = sigmas[sigmas > _RANK_CUTOFF * sigmas[0]][:k]
+    return _decomposition(cells, locked.rows, sigmas.tolist(), rotation[: len(sigmas)].T)
+
+
+def _search(
+    a: PinnedMatrix,
+    at: PinnedMatrix,
+    locked: _Locked,
+    k: int,
+    tolerance: float,
+    seed: int,
+    max_steps: int,
+) -> tuple[DataFrame, int]:
+    """The locked vectors together with up to ``k`` leading further ones, and their number."""
+    block = k + 3
+    start = random_array(seed + locked.count, block, "i", -1.0, 1.0)
+    search = locked.rows.withColumns({"vals": start, "kept": _nothing(), "kept_image": _nothing()})
+    n_new, n_kept = block, 0
+
+    parts = ("kept", "vals", "kept_image", "image")
+    gathered = [F.first(part, ignorenulls=True).alias(part) for part in ("locked", *parts)]
+    for step in range(1, max_steps + 1):
+        search = _deflate(search, "vals", n_new, locked.count)
+        image = _multiply(at, _multiply(a, search, n_new), n_new).toDF("i", "image")
+        joined = search.unionByName(image, allowMissingColumns=True).groupBy("i")
+        space = _deflate(checkpoint(joined.agg(*gathered)), "image", n_new, locked.count)
+        space = space.select("i", "locked", F.concat(*parts).alias("both"))
+        factor = triangular_factor(space, "both", 2 * (n_kept + n_new))
+
+        ritz = _best_eigenpairs(factor, 2 * block)
+        largest = max(ritz.values[0], 0.0)
+        noise = _RANK_CUTOFF * locked.largest
+        if largest <= noise**2 and step >= _MIN_STEPS:
+            return locked.rows, locked.count
+        floor = _RESOLUTION * largest
+        directions = _new_directions(factor, ritz, block, floor)
+        count = int((ritz.values[:k] > max(_TRUSTED * largest, noise**2)).sum())
+        allowed = tolerance * ritz.values[:count] + floor + noise * largest**0.5
+        if directions.size == 0 or (np.all(ritz.errors[:count] <= allowed) and step >= _MIN_STEPS):
+            if count == 0:
+                return locked.rows, locked.count
+            more = times_matrix(F.slice("both", 1, n_kept + n_new), ritz.vectors[:, :count])
+            rows = space.select("i", F.concat("locked", more).alias("locked"))
+            return checkpoint(rows), locked.count + count
+        search = _restart(space, ritz.vectors, directions)
+        n_kept, n_new = ritz.vectors.shape[1], directions.shape[1]
     raise RuntimeError(f"the singular values did not converge in {max_steps} steps")
 
 
+def _nothing() -> Column:
+    return F.array().cast("array<double>")
+
+
+def _deflate(rows: DataFrame, name: str, width: int, n_locked: int) -> DataFrame:
+    """Remove from the vectors in a column what they have along the locked ones."""
+    # The second pass removes the rounding error of the first.
+    for _ in range(2 if n_locked else 0):
+        both = F.concat("locked", name)
+        factor = triangular_factor(rows, both, n_locked + width)[:n_locked]
+        along = np.linalg.solve(factor[:, :n_locked], factor[:, n_locked:])
+        remainder = times_matrix(both, np.vstack([-along, np.eye(width)]))
+        rows = checkpoint(rows.withColumn(name, remainder))
+    return rows
+
+
 def _multiply(matrix: PinnedMatrix, rows: DataFrame, width: int) -> DataFrame:
     terms = matrix.attach(rows.select("i", "vals"))
     return terms.groupBy("i").agg(weighted_sum("v", "vals", width).alias("vals"))
@@ -116,9 +179,10 @@ def _restart(space: DataFrame, kept: np.ndarray, directions: np.ndarray) -> Data
     """The next search space: the kept vectors with their known image, and the new directions."""
     n_kept = kept.shape[1]
     combinations = np.hstack([np.kron(np.eye(2), kept), directions])
-    combined = checkpoint(space.select("i", times_matrix("both", combinations).alias("all")))
-    return combined.select(
+    combined = space.select("i", "locked", times_matrix("both", combinations).alias("all"))
+    return checkpoint(combined).select(
         "i",
+        "locked",
         F.slice("all", 1, n_kept).alias("kept"),
         F.slice("all", n_kept + 1, n_kept).alias("kept_image"),
         F.slice("all", 2 * n_kept + 1, directions.shape[1]).alias("vals"),
@@ -126,16 +190,14 @@ def _restart(space: DataFrame, kept: np.ndarray, directions: np.ndarray) -> Data
 
 
 def _decomposition(
-    cells: DataFrame, space: DataFrame, squares: np.ndarray, vectors: np.ndarray
+    cells: DataFrame, locked: DataFrame, sigmas: list[float], vectors: np.ndarray
 ) -> TruncatedSVD:
     spark = cells.sparkSession
-    sigmas = np.sqrt(squares).tolist()
     values = small_frame(spark, enumerate(sigmas, start=1), "component int, sigma double")
     if not sigmas:
         none = _by_component(small_frame(spark, [], schemas.DENSE_ROWS))
         return TruncatedSVD(values, none, none)
-    basis = F.slice("both", 1, len(vectors))
-    right = materialize(space.select("i", times_matrix(basis, vectors).alias("vals")))
+    right = materialize(locked.select("i", times_matrix("locked", vectors).alias("vals")))
     unit = F.array(*(F.col("vals")[c] / sigma for c, sigma in enumerate(sigmas)))
     left = sparse_dense_product(cells, right, len(sigmas)).withColumn("vals", unit)
     return TruncatedSVD(values, _by_component(left), _by_component(right))
