@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.graph import components, paths, shallow, sketches, structure, walks
+from gridloom.graph import components, cores, forest, paths, shallow, sketches, structure, walks
 from gridloom.graph.edges import adjacency as adjacency_of
 from gridloom.graph.markov import markov_clusters
 from gridloom.graph.modularity import modularity_clusters
@@ -201,6 +201,16 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.strong_components(inputs.edges(spark, data_dir))
 
 
+def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest links that keep each connected piece of the graph together."""
+    return forest.minimum_spanning_forest(inputs.sightings(spark, data_dir))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vertex's core number, which separates the graph's dense centre from its fringe."""
+    return cores.core_numbers(inputs.sightings(spark, data_dir))
+
+
 def approx_vertex_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many vertices each vertex reaches within four hops."""
     return sketches.approx_vertex_reach(inputs.edges(spark, data_dir), REACH_HOPS)

@@ -171,3 +171,27 @@ def approx_product_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shaped(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Shape]:
     return profile.materialize_with_shape(inputs.matrix(spark, data_dir, name))
+
+
+def operand_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each matrix is as wide as each text vector is long, and what a short one leaves out."""
+    operands = inputs.table(spark, data_dir, "operand_lines")
+    lengths = {
+        "long": inputs.table(spark, data_dir, "vector_lines").count(),
+        "x": operands.where(F.col("file_name") == "x").count(),
+    }
+    return profile.check_dimensions(inputs.matrices(spark, data_dir), lengths, BY_MATRIX)
+
+
+DIMENSION_CHECK_SQL = f"""
+WITH {inputs.MATRICES_SQL},
+vectors AS (
+    SELECT 'long' AS vector_name, count(*) AS vector_length FROM vector_lines
+    UNION ALL SELECT 'x', count(*) FROM operand_lines WHERE file_name = 'x'
+)
+SELECT matrix, vector_name, max(j) + 1 AS n_cols, vector_length,
+       n_cols = vector_length AS conforms,
+       count(*) FILTER (v <> 0 AND j >= vector_length) AS n_ignored,
+       count(DISTINCT i) FILTER (v <> 0 AND j >= vector_length) AS n_rows_affected
+FROM cells, vectors GROUP BY matrix, vector_name, vector_length
+"""

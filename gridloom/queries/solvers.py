@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.linalg import solvers, svd, tall
+from gridloom.linalg import inverse, solvers, svd, tall
 from gridloom.plans.workspace import materialize
 from gridloom.queries import inputs
 from gridloom.queries.inputs import ROW_WIDTH
@@ -20,6 +20,12 @@ def linear_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     return solvers.solve(system, inputs.vector(spark, data_dir), tolerance=1e-6)
 
 
+def approx_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sparse matrix whose product with matrix ``s`` is within 0.01 of the identity in each row."""
+    system = materialize(inputs.matrix(spark, data_dir, "s"))
+    return inverse.approximate_inverse(system, tolerance=0.01)
+
+
 def sparse_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the long vector by the columns of matrix ``a``, with a damping of 10."""
     a = materialize(inputs.matrix(spark, data_dir, "a"))

@@ -7,10 +7,14 @@ as files, line for line.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.functions.parsing import parse_cell_lines
 from gridloom.jobs import text as text_jobs
 from gridloom.jobs.write_log import export_text
+from gridloom.operators.documents import flatten_documents
+from gridloom.operators.profile import shape_of
 from gridloom.plans.workspace import fresh_path
 from gridloom.queries import inputs
+from gridloom.schemas import DOCUMENTS
 from gridloom.sources import text
 
 OPERAND_B_SQL = f"""
@@ -62,6 +66,36 @@ SELECT i, j, coalesce(v, 0) AS v FROM grid LEFT JOIN product USING (i, j)
 """
 
 
+def sparse_text_product_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The non-zero cells of the same product as documents, where repeated lines add up."""
+    out = inputs.output_folder(spark, output_dir)
+    right_lines = inputs.table(spark, data_dir, "operand_lines").where(F.col("file_name") == "b")
+    lines = inputs.table(spark, data_dir, "dense_lines").unionByName(right_lines.drop("file_name"))
+    text_jobs.multiply_sparse_text(
+        spark,
+        left_path=_restore(spark, data_dir, "dense_lines"),
+        right_path=_restore(spark, data_dir, "operand_lines", "b"),
+        size=max(shape_of(parse_cell_lines(lines))),
+        output_path=out,
+        quarantine_path=f"{out}/quarantine",
+    )
+    return flatten_documents(spark.read.schema(DOCUMENTS).parquet(f"{out}/documents"))
+
+
+SPARSE_TEXT_PRODUCT_SQL = f"""
+WITH b_lines AS (SELECT * FROM operand_lines WHERE file_name = 'b'),
+a AS (
+    SELECT i, j, sum(v) AS v FROM ({inputs.CELL_LINES_SQL.format(lines="dense_lines")}) GROUP BY ALL
+),
+b AS (SELECT i, j, sum(v) AS v FROM ({inputs.CELL_LINES_SQL.format(lines="b_lines")}) GROUP BY ALL)
+SELECT (a.i + 1) || '-' || (b.j + 1) AS id, a.i + 1 AS doc_row, b.j + 1 AS doc_col,
+       sum(a.v * b.v) AS doc_val
+FROM a JOIN b ON a.j = b.i GROUP BY a.i, b.j HAVING doc_val <> 0
+"""
+
+
 def tile_profile_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,13 +5,13 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
-from gridloom.graph import components, markov, modularity, paths, shallow, walks
+from gridloom.graph import components, cores, forest, markov, modularity, paths, shallow, walks
 from gridloom.graph.edges import adjacency
 from gridloom.graph.structure import triangle_counts
 from gridloom.operators.cells import transpose
 from gridloom.plans.workspace import materialize, small_frame
 from tests import brute_force
-from tests.frames import graph, rows_of
+from tests.frames import graph, rows_of, written_tables
 
 
 def ring(n: int, start: int = 0) -> set:
@@ -81,13 +81,23 @@ def test_is_shallow_does_not_list_the_walks_through_a_hub(spark):
     assert verdicts == [(rule, n, True, 0, None, None) for rule in (False, True)]
 
 
+def test_no_walk_through_any_of_many_hubs_is_listed(spark):
+    n_stars, size = 200, 501
+    spokes = spark.range(n_stars * size).selectExpr("id AS i", f"id - id % {size} AS j", "1L AS v")
+    edges = materialize(spokes.unionByName(transpose(spokes)).where("i <> j"))
+    with written_tables() as tables:
+        reach = walks.two_hop_reach(edges)
+    assert max(table.n_rows for table in tables) <= edges.count()
+    assert rows_of(reach.groupBy("n_out", "n_in").count()) == [(size - 1, size - 1, n_stars * size)]
+
+
 def test_link_suggestions_do_not_list_the_walks_through_a_hub(spark):
     suggestions = walks.link_suggestions(large_star(spark, 100_000), k=2)
     counts = suggestions.groupBy("place", "j", "n_walks").count()
     assert rows_of(counts) == [(1, 1, 1, 99_998), (1, 2, 1, 1), (2, 2, 1, 99_997), (2, 3, 1, 2)]
 
 
-def test_two_hop_reach_with_more_hubs_than_fit_a_bit_set(spark, large_data_plans):
+def test_two_hop_reach_where_most_vertices_are_hubs(spark, large_data_plans):
     edges = random_edges(120, 800, 2)
     reached = {(i, j) for i in range(120) for j in range(120) if i != j}
     reached -= set(brute_force.violations(edges, 120, False))
@@ -141,3 +151,31 @@ def test_clustering_separates_loosely_joined_cliques(spark, cluster):
     found = cluster(graph(spark, cliques | {(7, 8), (15, 16), (23, 24), (99, 99)}))
     expected = [(vertex, vertex - vertex % 8) for vertex in range(32)] + [(99, 99)]
     assert rows_of(found.select("vertex_id", "cluster_id")) == expected
+
+
+def test_markov_clustering_treats_tied_flows_alike_and_keeps_few_tables(spark):
+    bipartite = {(i, j) for i in range(40) for j in range(40, 80)}
+    star = {(100, leaf) for leaf in range(101, 2100)}
+    with written_tables() as tables:
+        found = markov.markov_clusters(graph(spark, bipartite | star | ring(30, 5000) | {(5000, 5009)}))
+    sizes = rows_of(found.where("vertex_id < 5000").select("cluster_id", "cluster_size").distinct())
+    assert sizes == [(0, 40), (40, 40), (100, 2000)]
+    assert len(tables) > 15 and max(table.n_alive for table in tables) <= 4
+
+
+def test_markov_clustering_fails_rather_than_stop_early(spark):
+    with pytest.raises(RuntimeError, match="did not come to rest"):
+        markov.markov_clusters(graph(spark, random_edges(30, 60, 5)), max_steps=1)
+
+
+def test_spanning_forest_of_a_long_chain_of_choices(spark):
+    listed = [(n + 1, n, float(n)) for n in range(300)] + [(0, 300, 299.0)]
+    edges = small_frame(spark, listed, "i bigint, j bigint, weight double")
+    expected = sorted([(0, 300, 299.0), *((n, n + 1, n) for n in range(299))])
+    assert rows_of(forest.minimum_spanning_forest(edges)) == expected
+
+
+def test_core_numbers_of_a_clique_on_a_large_star(spark):
+    clique = graph(spark, [(i, j) for i in range(6) for j in range(i)] + [(-1, -1)])
+    found = cores.core_numbers(large_star(spark, 100_000).union(clique))
+    assert rows_of(found.groupBy("core_number").count()) == [(0, 1), (1, 99_994), (5, 6)]

@@ -12,6 +12,7 @@ from gridloom.learning.kmeans import kmeans_rows
 from gridloom.learning.regression import logistic_regression, ridge_regression
 from gridloom.learning.vertices import classify_vertices
 from gridloom.linalg import solvers, tall
+from gridloom.linalg.inverse import approximate_inverse
 from gridloom.linalg.svd import truncated_svd
 from gridloom.plans.workspace import small_frame
 from tests.frames import array_of, dense_rows, graph, rows_of, sparse, stacked, vector
@@ -44,8 +45,10 @@ def test_solve_copes_with_rows_of_very_different_scale(spark):
         np.array([[0.0, 5.0]]),
         np.diag([1.05] + [1.0] * 400),
         np.diag(np.append([1e4, 2.0, 1.8], np.linspace(1.0, 0.1, 30))),
+        np.diag([1e7, 4, 3, 2, 1]),
+        np.linalg.qr(NOISE).Q * [1e10, 1e5, 2, 1] @ np.linalg.qr(NOISE[:9]).Q.T,
     ],
-    ids=["repeated", "rank-one", "one-cell", "barely-above-the-rest", "wide-range"],
+    ids=["repeated", "rank-one", "one-cell", "barely-above", "wide", "wider", "widest"],
 )
 def test_truncated_svd(spark, matrix):
     expected = np.linalg.svd(matrix, compute_uv=False)[: min(5, np.linalg.matrix_rank(matrix))]
@@ -106,5 +109,28 @@ def test_factorization_of_signed_values_on_another_scale(spark):
 def test_without_labels_no_vertex_gets_a_category(spark):
     links = graph(spark, [(1, 2), (2, 1)])
     labels = small_frame(spark, [(1, None), (9, "red")], schemas.VERTEX_LABELS)
-    found = classify_vertices(vertices(links), links, labels, steps=1)
+    found = classify_vertices(vertices(links), links, labels)
     assert rows_of(found) == [(1, False, None), (2, False, None)]
+
+
+def test_a_label_travels_along_a_whole_chain(spark):
+    links = graph(spark, [edge for i in (*range(19), 30) for edge in ((i, i + 1), (i + 1, i))])
+    labels = small_frame(spark, [(0, "rare"), (30, "usual"), (31, "usual")], schemas.VERTEX_LABELS)
+    found = rows_of(classify_vertices(vertices(links), links, labels))
+    assert [category for *_, category in found] == ["rare"] * 20 + ["usual"] * 2
+    with pytest.raises(RuntimeError, match="still spreading"):
+        classify_vertices(vertices(links), links, labels, max_steps=2)
+
+
+def test_models_fail_rather_than_stop_early(spark):
+    points = dense_rows(spark, np.random.default_rng(1).random((2000, 2)))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans_rows(points, 2, k=8, seed=1, tolerance=0.0, max_steps=1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        factorize(sparse(spark, NOISE), rank=2, seed=1, max_sweeps=1)
+
+
+def test_approximate_inverse_says_so_when_the_series_grows(spark):
+    rows = rows_of(approximate_inverse(sparse(spark, [[1, 3], [3, 2]])))
+    assert {i for i, *_ in rows} == {0, 1}
+    assert all(np.isfinite(v) and not converged for _, _, v, converged in rows)

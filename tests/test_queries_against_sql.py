@@ -18,6 +18,7 @@ from tests.comparison import assert_same_table, run_sql
 STATEMENTS = {
     text_files.matvec_job: text_files.TEXT_MATVEC_SQL,
     text_files.dense_product_job: text_files.DENSE_PRODUCT_SQL,
+    text_files.sparse_text_product_job: text_files.SPARSE_TEXT_PRODUCT_SQL,
     text_files.tile_profile_job: text_files.TILE_PROFILE_SQL,
     text_files.read_coo_text: text_files.TYPED_LINES_SQL,
     text_files.read_vector_text: text_files.TEXT_VECTOR_SQL,
@@ -43,6 +44,7 @@ STATEMENTS = {
     profiles.block_stats: profiles.BLOCK_STATS_SQL,
     profiles.axis_profile: profiles.AXIS_PROFILE_SQL,
     profiles.structure_check: profiles.STRUCTURE_SQL,
+    profiles.operand_dimension_check: profiles.DIMENSION_CHECK_SQL,
     dense.infer_dense_shape: dense.DENSE_SHAPE_SQL,
     dense.is_full: dense.FULLNESS_SQL,
     dense.to_dense_rows: dense.DENSE_ROWS_SQL,

@@ -79,6 +79,33 @@ def test_strong_components(run):
     assert run.rows == sorted(expected)
 
 
+@pytest.mark.result(of=large_graph.minimum_spanning_forest)
+def test_minimum_spanning_forest(run):
+    statement = """
+        SELECT least(src, dst) AS i, greatest(src, dst) AS j, min(weight) AS w FROM graph_edges
+        WHERE src >= 0 AND dst >= 0 AND isfinite(weight) GROUP BY ALL ORDER BY w, i, j"""
+    trees, expected = {}, []
+    for i, j, weight in brute_force.select(run.data_dir, inputs.EDGES_SQL, statement):
+        smaller, larger = sorted((trees.setdefault(end, {end}) for end in (i, j)), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            trees.update(dict.fromkeys(smaller, larger))
+            expected.append((i, j, weight))
+    assert run.rows == sorted(expected)
+
+
+@pytest.mark.result(of=large_graph.core_numbers)
+def test_core_numbers(run):
+    edges = brute_force.graph_edges(run.data_dir)
+    around = brute_force.successors((i, j) for i, j in edges | brute_force.reverse(edges) if i != j)
+    remaining, expected, k = brute_force.ends(edges), {}, 0
+    while remaining:
+        peeled = {vertex for vertex in remaining if len(around[vertex] & remaining) <= k}
+        expected |= dict.fromkeys(peeled, k)
+        remaining, k = remaining - peeled, k + (not peeled)
+    assert dict(run.rows) == expected
+
+
 @pytest.mark.result(of=large_graph.approx_vertex_reach)
 def test_approx_vertex_reach(run):
     reach = reach_by_hops(brute_force.graph_edges(run.data_dir), 4)

@@ -41,6 +41,17 @@ def test_linear_solve(run):
     assert norm(matrix[np.ix_(kept, kept)] @ [v for _, v, _ in rows] - rhs) <= 1e-6 * norm(rhs)
 
 
+@pytest.mark.result(of=solvers.approx_inverse)
+def test_approx_inverse(run):
+    matrix = brute_force.as_array(brute_force.matrix_cells(run.data_dir, "s"))
+    kept, rows = np.flatnonzero(matrix.diagonal()), run.rows
+    assert {i for i, *_ in rows} == brute_force.ends(row[:2] for row in rows) == set(kept)
+    assert all(converged for *_, converged in rows)
+    inverse = brute_force.as_array({(i, j): v for i, j, v, _ in rows}, matrix.shape)
+    error = (inverse @ matrix)[np.ix_(kept, kept)] - np.eye(len(kept))
+    assert np.abs(error).sum(axis=1).max(initial=0) <= 0.01
+
+
 @pytest.mark.result(of=solvers.sparse_least_squares)
 def test_sparse_least_squares(run):
     cells = brute_force.matrix_cells(run.data_dir, "a")
