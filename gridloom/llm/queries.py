@@ -1,10 +1,7 @@
 """The corpus operators, with production parameters, on the tables of a data folder."""
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +18,6 @@ from gridloom.llm import (
     site_templates,
     token_records,
 )
-from gridloom.llm.buffers import offsets_of
 from gridloom.llm.tables import attach, or_empty, store, store_counted
 from gridloom.plans.workspace import fresh_path, tidy
 
@@ -65,20 +61,13 @@ def stored_token_ids(
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write all documents as token records; give each one's position, length and CRC as read back."""
-
-    @F.arrow_udf("bigint")
-    def crc32(sequences: pa.Array) -> pa.Array:
-        ids = sequences.flatten().to_numpy().astype("<u4")
-        spans = pairwise(offsets_of(sequences.value_lengths().to_numpy()))
-        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in spans], pa.int64())
-
+    """Write all documents as token records; read back each one's place, length and CRC."""
     path = output_dir or fresh_path(spark, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_records.write_records(table(spark, data_dir, "documents"), path, tokenizer, END_ID)
     records = token_records.read_records(token_records.read_index(spark, path), path)
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return records.select("doc_id", "start", n_tokens, crc32("ids").alias("ids_crc32"))
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return records.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_bits
-from gridloom.llm.buffers import SLICE_BYTES, Batches, offsets_of, run_offsets, runs, slices
+from gridloom.llm.buffers import SLICE_BYTES, Batches, offsets_of, pack, run_offsets, runs, slices
 from gridloom.llm.tables import or_empty, sum_before
 from gridloom.llm.tokenizing import TextEncoder
 from gridloom.plans.joins import shuffle_tasks
@@ -96,7 +96,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 def read_records(index: DataFrame, path: str) -> DataFrame:
     """The records that some rows of the index point to, as ``(doc_id, start, ids)`` in row order.
 
-    A record whose checksums or length are wrong fails the job.
+    ``ids`` are the bytes of little-endian 32-bit integers, ready for ``numpy.frombuffer``. A record
+    whose checksums or length are wrong fails the job.
     """
     open_folder = _records_folder(index.sparkSession, path)
 
@@ -117,14 +118,11 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
             starts = offsets_of(batch["length"].to_numpy())[:-1]
             for start, stop in pairwise(run_offsets(starts // SLICE_BYTES)):
                 _, doc_ids, sequences = zip(*sorted(fetch(batch[start:stop])))
-                ids = pa.ListArray.from_arrays(
-                    offsets_of(list(map(len, sequences))).astype(np.int32),
-                    np.concatenate(sequences).astype(np.int32),
-                )
+                ids = pack(np.hstack(sequences, dtype="<u4"), offsets_of(list(map(len, sequences))))
                 columns = [pa.array(doc_ids, pa.int64()), batch["start"][start:stop], ids]
                 yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
-    return index.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    return index.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
 
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:

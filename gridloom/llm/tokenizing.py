@@ -6,7 +6,8 @@ exactly the ids of the whole text. Any other kind of tokenizer is given whole te
 """
 
 import json
-import os
+import re
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -16,9 +17,14 @@ from tokenizers import Tokenizer
 
 from gridloom.llm.buffers import flat_bytes, pack, unpack
 
-_CACHED_PIECES = 2**20
+_CACHED_PIECES = 2**19
 _CACHED_PIECE_BYTES = 48
-_PIECES_PER_CALL = 2**12
+
+# A word in Latin, Greek or Cyrillic letters, which the pattern would not split any further.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+# A byte-level vocabulary spells the bytes that are not printable with the code points from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 
 # Kinds of byte. OTHER also holds the first bytes of all characters that may be white space.
 _OTHER, _SPACE, _NEWLINE, _LETTER, _SIGN, _LEAD = range(6)
@@ -60,8 +66,6 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -72,17 +76,19 @@ class TextEncoder:
         if len(self._cache) > _CACHED_PIECES:
             self._cache.clear()
         found = list(map(self._cache.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            texts = [pieces[at].decode(errors="replace") for at in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                found[at] = np.array(encoding.ids, np.uint32).tobytes()
-                if len(pieces[at]) <= _CACHED_PIECE_BYTES:
-                    self._cache[pieces[at]] = found[at]
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            found[at] = array("I", self._encode_piece(pieces[at])).tobytes()
+            if len(pieces[at]) <= _CACHED_PIECE_BYTES:
+                self._cache[pieces[at]] = found[at]
         return found
 
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if self._may_cut and _PLAIN_WORD.fullmatch(text):
+            spelled = piece.decode("latin-1").translate(_SPELLING)
+            return [token.id for token in self._tokenizer.model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def _certain_splits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The positions at which a text starts or ends, or the byte-level pattern surely splits."""

@@ -28,7 +28,7 @@ from tests.llm import corpora
 from tests.llm.corpora import documents, frame_of, prose
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,'!aZ7é語́", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,'!aZ7éЖω×語́", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 def whole_text_encoder(path: str):
@@ -57,15 +57,16 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name):
 
 
 def test_odd_rows_survive_a_round_trip(spark, tmp_path, encode):
-    rows = [(None, "no id"), (-5, None), (0, ""), (3, "a"), (3, "a"), (3, "b"), (2**62, prose(300_000, 1))]
+    rows = [(None, "no id"), (-5, None), (0, ""), (3, "a"), (3, "a"), (3, "b")]
+    rows.append((2**62, prose(300_000, 1)))
     docs = frame_of(spark, "documents", [(*row, None, None, None) for row in reversed(rows)])
     path = str(tmp_path / "set ä")
     write_records(corpora.with_clashing_columns(docs), path, TOKENIZER, end_id=70_000, n_files=3)
 
     expected = [(doc_id, [*encode(text), 70_000]) for doc_id, text in rows]
     read = sorted(read_records(read_index(spark, path), path).collect(), key=lambda row: row.start)
-    assert [(row.doc_id, row.ids) for row in read] == expected
-    assert [row.start for row in read] == np.cumsum([0, *(len(r.ids) for r in read[:-1])]).tolist()
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read] == expected
+    assert [row.start for row in read] == [0, *np.cumsum([len(ids) for _, ids in expected[:-1]])]
 
     stream = b"".join(file.read_bytes() for file in sorted(Path(path, "records").iterdir()))
     for doc_id, ids in expected:
@@ -80,7 +81,8 @@ def test_odd_rows_survive_a_round_trip(spark, tmp_path, encode):
 
 def test_shuffled_reads_depend_on_the_seed_alone(spark, tmp_path):
     write_records(documents(spark, map(str, range(50))), str(tmp_path), TOKENIZER, 2, n_files=2)
-    orders = [[row.doc_id for row in read_shuffled(spark, str(tmp_path), s).collect()] for s in (1, 1, 2)]
+    epochs = (read_shuffled(spark, str(tmp_path), seed).collect() for seed in (1, 1, 2))
+    orders = [[row.doc_id for row in rows] for rows in epochs]
     assert orders[0] == orders[1] != orders[2]
     assert sorted(orders[2]) == list(range(50)) != orders[2]
 
