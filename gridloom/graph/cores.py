@@ -13,13 +13,14 @@ from gridloom.plans.workspace import checkpoint, checkpoint_measured, materializ
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Per vertex, the largest ``k`` of a set around it in which everyone has ``k`` neighbours.
 
-    Direction is ignored. A vertex starts from its degree and repeatedly takes the largest ``k`` such
+    Direction is ignored. A vertex starts from its degree and keeps taking the largest ``k`` such
     that ``k`` of its neighbours stand at ``k`` or more, until nothing changes (Montresor et al.,
     2013). Neighbours are counted per value, so even a hub has only a short list to look at.
     """
     links = materialize(neighbours(edges))
     at_least = F.sum("count").over(Window.partitionBy("i").orderBy(F.desc("core_number")))
     lowest = F.min("core_number")
+    has_fallen = lowest < F.max("core_number")
     with pinned(links) as matrix:
         state = checkpoint(row_degrees(links).toDF("i", "core_number"))
         while True:
@@ -27,7 +28,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             supported = votes.select("i", F.least("core_number", at_least).alias("core_number"))
             both = state.union(supported.groupBy("i").agg(F.max("core_number"))).groupBy("i")
             state, progress = checkpoint_measured(
-                both.agg(lowest.alias("core_number"), (lowest < F.max("core_number")).alias("fell")),
+                both.agg(lowest.alias("core_number"), has_fallen.alias("fell")),
                 n_fallen=F.count_if("fell"),
             )
             state = state.drop("fell")

@@ -14,7 +14,7 @@ def minimum_spanning_forest(listed: DataFrame) -> DataFrame:
     """The links ``(i, j, weight)``, with ``i < j``, of the forest of least total weight.
 
     Direction is ignored, a link costs its smallest finite ``weight``, and ties go to the smaller
-    ``i``, then ``j``. By Borůvka's method, every tree takes its cheapest link at once and the joined
+    ``i``, then ``j``. By Borůvka's method, all trees take their cheapest links and the joined
     trees become single vertices, so each step at least halves their number.
     """
     low, high = F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")

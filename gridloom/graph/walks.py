@@ -75,7 +75,8 @@ def _hub_classes(edges: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFram
         to_hubs = lookup_join(links, hubs.toDF("j"), ["j"], "left_semi").groupBy("i")
         sets = to_hubs.agg(F.sort_array(F.collect_list("j")).alias("hubs"))
         sets = materialize(sets.withColumn("digest", F.sha2(F.col("hubs").cast("string"), 256)))
-        sized = materialize(sets.groupBy("digest").agg(F.min("i").alias(name), F.count("*").alias(size)))
+        figures = F.min("i").alias(name), F.count("*").alias(size)
+        sized = materialize(sets.groupBy("digest").agg(*figures))
         members = lookup_join(sets, sized, ["digest"])
         at_hubs = members.where(F.col("i") == F.col(name)).withColumn("hub", F.explode("hubs"))
         return members.select("i", name), materialize(at_hubs.select(name, size, "hub"))

@@ -105,7 +105,9 @@ def factorize(
 def _explained(rank: int) -> Column:
     """By how much a factor's squared error is below the sum of its cells' squares."""
     pairs = [(a, b) for a in range(rank) for b in range(a, rank)]
-    fitted = (f"{2 - (a == b)} * vals[{a}] * vals[{b}] * sums[{n}]" for n, (a, b) in enumerate(pairs))
+    fitted = (
+        f"{2 - (a == b)} * vals[{a}] * vals[{b}] * sums[{n}]" for n, (a, b) in enumerate(pairs)
+    )
     agreeing = (f"2 * vals[{a}] * sums[{len(pairs) + a}]" for a in range(rank))
     return F.expr(f"{' + '.join(agreeing)} - {' - '.join(fitted)}")
 
@@ -128,7 +130,7 @@ def _solution(rank: int, weight: float, towards: float, nonnegative: bool) -> Co
 
 
 def _nonnegative(gram: np.ndarray, moment: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Coordinate descent, which converges because the penalty makes each problem strictly convex."""
+    """Coordinate descent, which converges as the penalty makes each problem strictly convex."""
     factors, moving = np.maximum(start, 0), np.flatnonzero((start < 0).any(axis=1))
     while len(moving):
         factor, own_gram = factors[moving], gram[moving]

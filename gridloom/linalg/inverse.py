@@ -37,7 +37,7 @@ def approximate_inverse(cells: DataFrame, tolerance: float = 0.01) -> DataFrame:
     series, error, earlier = diagonal.selectExpr("i", "i AS j", "1d AS v"), step, float("inf")
     with scratch() as tables:
         while True:
-            sizes = error.groupBy("i").agg(F.sum(F.abs("v")).alias("total"), F.count("*").alias("n"))
+            sizes = error.groupBy("i").agg(F.expr("sum(abs(v)) AS total"), F.count("*").alias("n"))
             open_rows, seen = materialize_measured(
                 sizes.where(F.col("total") > _MARGIN * tolerance), worst=or_zero(F.max("total"))
             )

@@ -18,7 +18,7 @@ from gridloom.plans.workspace import checkpoint, materialize, small_frame
 # Within one search, squared singular values this far below the largest are rounding noise.
 _RESOLUTION = 1e-13
 # A search vouches for the squared values down to this share of its largest.
-_TRUSTED = 1e-8
+_TRUSTED = 1e-9
 # Singular values this far below the largest are 0 to within the rounding of the cells themselves.
 _RANK_CUTOFF = 1e-14
 # A random start can look converged before the search has found anything.
@@ -34,7 +34,7 @@ class TruncatedSVD(NamedTuple):
 
 
 class _Locked(NamedTuple):
-    """``count`` settled right vectors as rows ``(i, locked)``, and the ``largest`` singular value."""
+    """``count`` settled right vectors as rows ``(i, locked)``, and their ``largest`` value."""
 
     rows: DataFrame
     count: int
@@ -134,14 +134,12 @@ def _nothing() -> Column:
 
 def _deflate(rows: DataFrame, name: str, width: int, n_locked: int) -> DataFrame:
     """Remove from the vectors in a column what they have along the locked ones."""
-    # The second pass removes the rounding error of the first.
-    for _ in range(2 if n_locked else 0):
-        both = F.concat("locked", name)
-        factor = triangular_factor(rows, both, n_locked + width)[:n_locked]
-        along = np.linalg.solve(factor[:, :n_locked], factor[:, n_locked:])
-        remainder = times_matrix(both, np.vstack([-along, np.eye(width)]))
-        rows = checkpoint(rows.withColumn(name, remainder))
-    return rows
+    if n_locked == 0:
+        return rows
+    both = F.concat("locked", name)
+    factor = triangular_factor(rows, both, n_locked + width)[:n_locked]
+    along = np.linalg.solve(factor[:, :n_locked], factor[:, n_locked:])
+    return checkpoint(rows.withColumn(name, times_matrix(both, np.vstack([-along, np.eye(width)]))))
 
 
 def _multiply(matrix: PinnedMatrix, rows: DataFrame, width: int) -> DataFrame:

@@ -132,4 +132,5 @@ def require_shape(cells: DataFrame, shape: Shape) -> DataFrame:
     n_rows, n_cols = shape
     inside = F.col("i").between(0, n_rows - 1) & F.col("j").between(0, n_cols - 1)
     complaint = F.format_string(f"cell (%d, %d) lies outside the shape {n_rows}x{n_cols}", "i", "j")
-    return cells.where(F.when(inside, True).otherwise(F.raise_error(complaint)))
+    # Spark may evaluate this before an earlier filter has removed the rows without indices.
+    return cells.where(F.when(~inside, F.raise_error(complaint)).otherwise(True))

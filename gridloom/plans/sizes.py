@@ -31,8 +31,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a DataFrame's decoded size is within the session's broadcast limit.
 
     Repetitive values compress a thousandfold, so one that looks small is measured to make sure.
+    That takes a single task, which stops at more rows than could fit.
     """
-    return looks_small(frame) and decoded_bytes(frame) <= _broadcast_limit(frame)
+    if not looks_small(frame):
+        return False
+    limit = _broadcast_limit(frame)
+    return decoded_bytes(frame.coalesce(1).limit(limit // _WORD + 1)) <= limit
 
 
 def _broadcast_limit(frame: DataFrame) -> int:

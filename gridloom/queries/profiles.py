@@ -174,7 +174,7 @@ def _shaped(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, S
 
 
 def operand_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each matrix is as wide as each text vector is long, and what a short one leaves out."""
+    """Whether each matrix is as wide as each text vector is long, and what a short one ignores."""
     operands = inputs.table(spark, data_dir, "operand_lines")
     lengths = {
         "long": inputs.table(spark, data_dir, "vector_lines").count(),

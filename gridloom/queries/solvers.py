@@ -21,7 +21,7 @@ def linear_solve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sparse matrix whose product with matrix ``s`` is within 0.01 of the identity in each row."""
+    """A sparse matrix whose product with ``s`` is within 0.01 of the identity in each row."""
     system = materialize(inputs.matrix(spark, data_dir, "s"))
     return inverse.approximate_inverse(system, tolerance=0.01)
 

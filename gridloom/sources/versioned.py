@@ -105,7 +105,7 @@ class VersionedTable:
         return parts[-1][0] + 1 if parts else 0
 
     def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced. Those of earlier runs are the owner's to clear."""
+        """The replaced folders of earlier runs, which are for the table's owner to clear."""
         parts = self._complete_parts()
         return [self._folder(*part) for part in parts[: _last_snapshot(parts)]]
 
@@ -122,7 +122,8 @@ class VersionedTable:
     def _scan(self, parts: list[tuple[int, str]], keys: DataFrame | None = None) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, {_RANGE} int").option("basePath", self.path)
+        schema = f"{self.schema}, {_RANGE} int"
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(self._folder(*part) for part in parts))
         if self.ranges and keys is not None:
             touched = keys.select(self.ranges.number()).distinct().collect()

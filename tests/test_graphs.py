@@ -157,7 +157,8 @@ def test_markov_clustering_treats_tied_flows_alike_and_keeps_few_tables(spark):
     bipartite = {(i, j) for i in range(40) for j in range(40, 80)}
     star = {(100, leaf) for leaf in range(101, 2100)}
     with written_tables() as tables:
-        found = markov.markov_clusters(graph(spark, bipartite | star | ring(30, 5000) | {(5000, 5009)}))
+        looped_ring = ring(30, 5000) | {(5000, 5009)}
+        found = markov.markov_clusters(graph(spark, bipartite | star | looped_ring))
     sizes = rows_of(found.where("vertex_id < 5000").select("cluster_id", "cluster_size").distinct())
     assert sizes == [(0, 40), (40, 40), (100, 2000)]
     assert len(tables) > 15 and max(table.n_alive for table in tables) <= 4

@@ -99,7 +99,8 @@ def test_a_listed_file_that_spark_would_skip_gets_no_verdict(spark, at, edge_fil
 def test_many_graphs_share_few_files_and_a_large_one_spans_several(spark, at, tmp_path):
     listed = spark.range(3000).selectExpr("id", "'' AS name", "if(id = 7, 1100L, 2L) AS size")
     listed.toDF("graph_id", "file_name", "n_vertices").write.parquet(at("list"))
-    listed.selectExpr("id AS graph_id", "0L AS line_no", "'1 1 1' AS line").write.parquet(at("lines"))
+    lines = listed.selectExpr("id AS graph_id", "0L AS line_no", "'1 1 1' AS line")
+    lines.write.parquet(at("lines"))
     outputs = at("a"), at("a2"), at("report"), at("bad")
     graphs.check_shallow(spark, at("lines"), at("list"), *outputs, line_format="parquet")
 
@@ -150,7 +151,8 @@ def test_any_matrix_name_survives_every_store(spark, at):
 
 def test_a_small_change_rewrites_no_operand(spark, at):
     before = F.lit(products.LAST_REFRESH - timedelta(days=1)).alias("written_at")
-    cells = "id AS write_id", "if(id < 5000, 'a', 'b') AS matrix", "id % 5000 AS i", "i AS j", "2D AS v"
+    matrix = "if(id < 5000, 'a', 'b') AS matrix"
+    cells = "id AS write_id", matrix, "id % 5000 AS i", "i AS j", "2D AS v"
     late = small_frame(spark, [(10_000, "a", 3, 4, 5.0, None)], schemas.WRITE_LOG)
     spark.range(10_000).selectExpr(*cells).select("*", before).union(late).write.parquet(at("log"))
     arguments = at("log"), "a", "b", products.LAST_REFRESH, at("c")

@@ -85,7 +85,8 @@ def test_a_side_that_only_looks_small_is_not_broadcast(spark):
 
 def test_decoded_bytes_cover_nested_values(spark):
     values = "id", "'abc'", "array(1D, 2D)", "array(struct('ab'))", "map(1, 2)", "string(NULL)"
-    assert sizes.decoded_bytes(spark.range(2).selectExpr(*values)) == 2 * (8 + 11 + 24 + 18 + 32 + 8)
+    row_bytes = 8 + 11 + 24 + 18 + 32 + 8
+    assert sizes.decoded_bytes(spark.range(2).selectExpr(*values)) == 2 * row_bytes
 
 
 def test_cell_grid_of_several_shapes(spark):

@@ -50,7 +50,10 @@ TABLES = {
     ],
     "vertex_labels": [(0, "p"), (1, "p"), (2, "q")],
     "graph_files": [(1, "ring", 3), (2, "edge", 3)],
-    "graph_lines": [(1, 5, "0 1 1"), (1, 9, "1 2 1"), (2, 0, "0 1 1"), (1, 7, "2 0 1"), (1, 6, "1 2 1")],
+    "graph_lines": [
+        *((1, 5, "0 1 1"), (1, 9, "1 2 1"), (2, 0, "0 1 1")),
+        *((1, 7, "2 0 1"), (1, 6, "1 2 1")),
+    ],
     "lineitem": [(1, 10, 100, 2.0, "A"), (2, 10, 200, 3.0, "R"), (2, 11, 100, 4.0, "A")],
 }
 
@@ -90,7 +93,11 @@ EXPECTED = {
     large_graph.normalized_laplacian: cells_of(
         np.eye(4) - (EDGES + EDGES.T) / np.sqrt(np.outer(DEGREES, DEGREES))
     ),
-    large_graph.graph_contraction: [("p", "p", 1, 1 / 3), ("p", "q", 2, 2 / 3), ("q", "unknown", 1, 1)],
+    large_graph.graph_contraction: [
+        ("p", "p", 1, 1 / 3),
+        ("p", "q", 2, 2 / 3),
+        ("q", "unknown", 1, 1),
+    ],
     listed_graphs.shallow_violations: [
         (2, i, j, i + j == 2) for i, j in ((0, 2), (1, 0), (1, 2), (2, 0), (2, 1))
     ],
