@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, StringType
 from gridloom import settings
 from gridloom.functions.draws import random_fraction
 from gridloom.functions.numeric import or_zero
-from gridloom.plans.sizes import fits_broadcast, looks_small
+from gridloom.plans.sizes import fits_broadcast, looks_small, planned_bytes
 from gridloom.schemas import Keys
 
 # Pieces land in tasks by hash, so several per task are needed to even out the load.
@@ -98,7 +98,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """
     if fits_broadcast(right):
         return _spread_for(left, right, on).join(F.broadcast(right), list(on))
-    if fits_broadcast(left):
+    if planned_bytes(left) < planned_bytes(right) and fits_broadcast(left):
         return F.broadcast(left).join(_spread_for(right, left, on), list(on))
 
     down, across = _split_heavy_pairs(left, right, on)
