@@ -107,7 +107,7 @@ def search(
         return top_per_group(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
 
     def bounded(found: DataFrame) -> DataFrame:
-        bounds = found.where(F.col("place") == k).select("query_id", "score").toDF("vec_id", "bound")
+        bounds = found.where(F.col("place") == k).selectExpr("query_id AS vec_id", "score AS bound")
         return routed.join(bounds, "vec_id", "left").fillna({"bound": math.inf})
 
     lists = F.col("lists")
@@ -137,7 +137,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda value: value != 0)
-    return embeddings.where(is_usable).select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
+    usable = embeddings.where(is_usable)
+    return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
 def _one_per_id(vectors: DataFrame, width: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shards of near-equal size that keep groups together, by longest-processing-time scheduling.
 
 Groups go, largest first, to the least loaded shard. The heap that decides this sees only how many
-groups there are of each size, never the groups: ``n`` bytes allow fewer than ``sqrt(2 n)`` different
+groups there are of each size, never the groups: ``n`` bytes allow under ``sqrt(2 n)`` different
 sizes. Tasks then number the groups of each size and look up their shards.
 """
 
@@ -103,7 +103,7 @@ def schedule(histogram: Iterable[tuple[int, int]], n_shards: int) -> Iterator[Co
 
 
 def _plan(groups: DataFrame, n_shards: int) -> DataFrame:
-    """Per size, the ``shards`` that get such groups, and the group number at which each one ends."""
+    """Per size, the ``shards`` that get such groups, and the group number at which each ends."""
     histogram = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     sizes, counts = (histogram[name].to_numpy() for name in ("size", "count"))
     capacity = np.minimum(counts, n_shards).sum()

@@ -42,7 +42,8 @@ def test_overlaps_are_those_of_a_full_comparison(spark, nothing_is_small):
     for seed in range(100, 180):
         passage = draw.choice(items).split()[draw.randint(0, 6) :]
         changed = edited(passage, draw.choices(range(len(passage)), k=draw.randint(0, 8)))
-        texts.append(f"{prose(draw.randint(0, 9), seed)} {changed} {prose(draw.randint(0, 9), -seed)}")
+        before, after = prose(draw.randint(0, 9), seed), prose(draw.randint(0, 9), -seed)
+        texts.append(f"{before} {changed} {after}")
     found = find_overlaps(documents(spark, texts), frame_of(spark, "benchmark", enumerate(items)))
     expected = every_overlap(texts, items)
     assert 20 < len({doc_id for doc_id, *_ in expected}) < 75
@@ -64,7 +65,8 @@ def test_odd_rows(spark):
         f"{prose(100_000, 3)} {' '.join(item)}": True,
     }
     docs = documents(spark, texts)
-    docs = docs.union(docs.where("doc_id IN (2, 3)")).union(frame_of(spark, "documents", [[None] * 5]))
+    nulls = frame_of(spark, "documents", [[None] * 5])
+    docs = docs.union(docs.where("doc_id IN (2, 3)")).union(nulls)
     docs, benchmark = corpora.with_clashing_columns(docs), frame_of(spark, "benchmark", benchmark)
 
     flags = rows_of(flag_contamination(docs, benchmark).select("doc_id", "contaminated"))
@@ -75,7 +77,7 @@ def test_odd_rows(spark):
 
 
 def test_empty_tables(spark):
-    nothing, item = frame_of(spark, "benchmark", []), frame_of(spark, "benchmark", [(0, prose(20, 0))])
+    nothing, item = (frame_of(spark, "benchmark", rows) for rows in ([], [(0, prose(20, 0))]))
     assert rows_of(flag_contamination(documents(spark, ["a"]), nothing)) == [(0, False, 0)]
     assert flag_contamination(documents(spark, []), item).isEmpty()
 

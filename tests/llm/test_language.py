@@ -16,7 +16,7 @@ LABELLED = [(n, prose(40, n, lang), lang, None, None) for lang in SYLLABLES for
 
 @pytest.fixture(scope="module")
 def model(spark):
-    useless = [(0, None, "xd", None, None), (1, "123", "xe", None, None), (2, "ka", None, None, None)]
+    useless = [(0, None, "xd", None, 0), (1, "123", "xe", None, 0), (2, "ka", None, None, 0)]
     return train_language_model(frame_of(spark, "documents", LABELLED + useless), steps=200)
 
 

@@ -69,10 +69,11 @@ def test_odd_rows(spark):
     texts = [None, "", "!", "?", "Two words", "two, WORDS…", "two", " ".join(long)]
     texts += [edited(long, range(0, 300_000, 200)), edited(long, range(200_000, 300_000))]
     docs = documents(spark, texts)
-    nameless = frame_of(spark, "documents", [(None, text, None, None, None) for text in ("two", "x")])
+    nameless = frame_of(spark, "documents", [(None, t, None, None, None) for t in ("two", "x")])
     docs = corpora.with_clashing_columns(docs.union(docs.where("doc_id = 4")).union(nameless))
 
-    classes = [(None, None), (None, 6), *sorted([*enumerate([0, 0, 2, 3, 4, 4, 6, 7, 7, 9]), (4, 4)])]
+    named = sorted([*enumerate([0, 0, 2, 3, 4, 4, 6, 7, 7, 9]), (4, 4)])
+    classes = [(None, None), (None, 6), *named]
     assert rows_of(duplicate_classes(docs)) == classes
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -44,7 +44,8 @@ def test_the_sample_embeddings(spark, sample_dir):
 def test_clustered_vectors_need_few_probes(spark, nothing_is_small):
     vectors = dict(enumerate(clustered(2000, 40).tolist()))
     embeddings = frame_of(spark, "embeddings", vectors.items())
-    index, asked = build_index(embeddings, sample_values=40_000), embeddings.where("vec_id % 20 = 0")
+    index = build_index(embeddings, sample_values=40_000)
+    asked = embeddings.where("vec_id % 20 = 0")
     assert index.entries.count() == 2000
     assert index.n_probes < len(index.quantizer.centroids) / 4
     expected = brute_force(vectors, list(range(0, 2000, 20)))

@@ -10,7 +10,8 @@ from tests.llm import corpora
 from tests.llm.corpora import documents, edited, frame_of, prose, words
 
 PASSAGE = prose(20, 1000)
-CLEAN = [(n, prose(200, n, f"x{'ab'[n % 2]}"), f"x{'ab'[n % 2]}", "abc"[n % 3], 0) for n in range(60)]
+LANGUAGES = ["xa", "xb"] * 30
+CLEAN = [(n, prose(200, n, lang), lang, "abc"[n % 3], 0) for n, lang in enumerate(LANGUAGES)]
 ODD_BUT_CLEAN = [(60, prose(200, 60), None, None, None), (61, prose(20_000, 61), "xa", "b", 0)]
 NO_LANGUAGE = [(70, None, "xa", "a", 0), (71, "", "xa", "a", 0), (72, "1 2 3", None, None, None)]
 COPIES = [CLEAN[2], (80, *CLEAN[0][1:]), (81, edited(words(200, 4), [50]), "xa", "c", 0)]

@@ -62,12 +62,13 @@ def test_perplexities_are_those_of_the_recursion(spark, model, nothing_is_small)
         symbols = (bytes([symbol]) for symbol in range(256) if symbol != START)
         assert sum(textbook.probability(context + s) for s in symbols) == pytest.approx(1)
     texts = [TRUSTED[0], "k", "$$$ %%%", prose(50, 99), prose(30, 98, "xb"), prose(9, 97, "xc")]
-    found = [value for _, value in rows_of(perplexities(documents(spark, texts), model, ["doc_id"]))]
+    _, found = zip(*rows_of(perplexities(documents(spark, texts), model, ["doc_id"])))
     assert found == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-9)
 
 
 def test_odd_rows_and_thresholds_per_language(spark, model):
-    rows = [(n, prose(20, n, lang or "xc"), lang, None, 0) for lang in ("xa", None) for n in range(10)]
+    languages = ["xa", None] * 10
+    rows = [(n, prose(20, n, lang or "xc"), lang, None, 0) for n, lang in enumerate(languages)]
     rows += [(20, "kaki", "tie", None, 0)] * 3 + [(21, prose(400_000, 5), "long", None, 0)]
     rows += [(None, None, "xa", None, None), (22, "", "void", None, 0)]
     docs = corpora.with_clashing_columns(frame_of(spark, "documents", rows))

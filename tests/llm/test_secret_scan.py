@@ -11,7 +11,7 @@ from tests.frames import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, frame_of
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
 FRAGMENTS = ["token", "Api_Key", "AKIA", "ABCDEF12", "0123456789abcdef", *" :='\"é\U0001f600\n"]
 VERSIONS = "path string, commit int, text string"
@@ -37,7 +37,8 @@ def test_odd_and_random_texts(spark, tmp_path, nothing_is_small):
     texts += ["".join(draw.choices(FRAGMENTS, k=60)) for _ in range(300)]
     docs = documents(spark, texts + texts[4:50])
     docs = docs.union(docs.where("doc_id = 9")).union(frame_of(spark, "documents", [[None] * 5]))
-    found = scan_history(corpora.with_clashing_columns(docs), f"{tmp_path}/ledger", rules=BASE_RULES)
+    docs = corpora.with_clashing_columns(docs)
+    found = scan_history(docs, f"{tmp_path}/ledger", rules=BASE_RULES)
     assert findings_of(found) == [(row[0], base_spans(row[1])) for row in rows_of(docs)]
 
 
@@ -74,7 +75,7 @@ def test_further_rules_and_empty_tables(spark, tmp_path):
         "db://user:madeup@host.test": "url_password",
     }
     found = findings_of(scan_history(documents(spark, texts), f"{tmp_path}/ledger"))
-    assert [[kind for kind, *_ in spans] for _, spans in found] == [[kind] for kind in texts.values()]
+    assert [(n, kind) for n, spans in found for kind, *_ in spans] == [*enumerate(texts.values())]
 
 
 def test_the_sample_documents(spark, sample_dir):
@@ -83,5 +84,6 @@ def test_the_sample_documents(spark, sample_dir):
         spans = base_spans(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest, listed))
     assert rows_of(queries.secret_findings(spark, sample_dir)) == sorted(expected)

@@ -55,7 +55,8 @@ def test_odd_rows(spark, nothing_is_small):
     docs = docs.union(docs.where("doc_id = 200")).union(frame_of(spark, "documents", [[None] * 5]))
     docs = corpora.with_clashing_columns(docs)
     placed = assign_shards(docs, 4)
-    rows = [((r.text or ""), len((r.text or "").encode()) + 1, r.shard, r.slot) for r in placed.collect()]
+    encoded = (((row.text or "").encode(), row.shard, row.slot) for row in placed.collect())
+    rows = [(text, len(text) + 1, shard, slot) for text, shard, slot in encoded]
     assert sorted(placed.columns) == sorted(docs.columns)
     assert len(rows) == len(texts) + 2
     assert_scheduled(rows, 4)

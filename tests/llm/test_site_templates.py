@@ -50,7 +50,8 @@ def test_only_subtrees_on_many_pages_of_one_host_go(spark, nothing_is_small):
         return number, f"https://{host}/{number}", body + SLOGAN.format(number)
 
     quote = "<p>A popular quote</p>"
-    rows = [page(n, "Big.test:80" if n % 2 else "big.test", f"<p>n{n}" + quote * (n < 5)) for n in range(12)]
+    hosts = ["big.test", "Big.test:80"] * 6
+    rows = [page(n, host, f"<p>n{n}" + quote * (n < 5)) for n, host in enumerate(hosts)]
     rows += [page(n, "small.test", f"<p>n{n}") for n in range(12, 15)]
     rows += [page(n, "copies.test", "<p>same") for n in range(15, 25)]
     slogan = "\nQuality since 1901\nHome"
