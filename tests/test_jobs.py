@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from gridloom.operators.algebra import matmul
 from gridloom.operators.documents import from_cell_documents
 from gridloom.plans.workspace import small_frame
 from gridloom.queries import inputs, products
+from gridloom.sources import text_archive
 from gridloom.sources.document_store import DocumentStore
 from gridloom.sources.text_archive import read_archived, read_index
 from tests.frames import rows_of, text_lines, written_tables
@@ -96,17 +98,19 @@ def test_a_listed_file_that_spark_would_skip_gets_no_verdict(spark, at, edge_fil
         graphs.check_shallow(spark, *edge_files, at("a"), at("a2"), at("report"), at("bad"))
 
 
-def test_many_graphs_share_few_files_and_a_large_one_spans_several(spark, at, tmp_path):
-    listed = spark.range(3000).selectExpr("id", "'' AS name", "if(id = 7, 1100L, 2L) AS size")
+def test_many_graphs_share_few_files_and_a_large_one_spans_several(spark, at, monkeypatch):
+    monkeypatch.setattr(text_archive, "_PIECE_LINES", 4000)
+    monkeypatch.setattr(text_archive, "_MIN_FILE_LINES", 8000)
+    listed = spark.range(3000).selectExpr("id", "'' AS name", "if(id = 7, 100L, 2L) AS size")
     listed.toDF("graph_id", "file_name", "n_vertices").write.parquet(at("list"))
     lines = listed.selectExpr("id AS graph_id", "0L AS line_no", "'1 1 1' AS line")
     lines.write.parquet(at("lines"))
     outputs = at("a"), at("a2"), at("report"), at("bad")
     graphs.check_shallow(spark, at("lines"), at("list"), *outputs, line_format="parquet")
 
-    assert len(list(tmp_path.glob("a2/part-*"))) <= spark.sparkContext.defaultParallelism
-    assert read_index(spark, at("a2")).count() == 3001
-    for graph_id, n in ((2999, 2), (7, 1100)):
+    assert len(list(Path(at("a2")).glob("part-*"))) <= 2
+    assert read_index(spark, at("a2")).count() == 3002
+    for graph_id, n in ((2999, 2), (7, 100)):
         cells = read_archived(spark, at("a2"), graph_id).toPandas()
         assert (cells.i * n + cells.j).tolist() == list(range(n * n))
         assert cells.v.to_numpy().nonzero()[0].tolist() == [n + 1]
