@@ -1,30 +1,44 @@
 """Bringing corpus-wide facts about n-grams back to the texts that contain them.
 
 A row per n-gram and document would be many times the size of the corpus, and would send all
-occurrences of a common n-gram to one task. Instead a *block*, one partition of the texts, asks for
-each of its distinct n-grams once. Its answers and its compressed texts then meet in one task.
+occurrences of a common n-gram to one task. Instead a *block* of texts that are stored together asks
+for each of its distinct n-grams once. Its answers and its compressed texts then meet in one task.
+Texts are read twice, so their blocks must follow from what is stored, never from how it is split.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.llm.buffers import Batches, runs, slices
+from gridloom.llm.tables import store
 from gridloom.plans.joins import shuffle_tasks
 
-# Blocks land in tasks by hash. With spare tasks, few get more than one.
+_BLOCK_ROWS = 2**16
+# With spare tasks, few get more than one block, even if block numbers are hashes.
 _SPARE_TASKS = 2
 
 
+def stored_blocks(texts: DataFrame) -> DataFrame:
+    """Add a ``block`` for each stretch of a Parquet file. Any other input is stored first."""
+    stretch = F.expr(f"_metadata.row_index div {_BLOCK_ROWS}")
+    block = F.xxhash64("_metadata.file_path", stretch).alias("block")
+    try:
+        return texts.select("*", block)
+    except AnalysisException:
+        return store(texts).select("*", block)
+
+
 def ask(texts: DataFrame, questions: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``questions`` to the slices of each block, and add the ``block`` to what it yields.
 
-    ``texts`` has a column ``text`` without nulls. It must be a table or hash-partitioned, so that
-    every reading cuts it into the same blocks.
+    ``texts`` has the columns ``block`` and ``text``, without nulls. A block that several tasks read
+    is asked for by each of them.
     """
 
     def per_block(batches: Batches) -> Batches:
@@ -32,8 +46,7 @@ def ask(texts: DataFrame, questions: Callable[[Batches], Batches], schema: str)
             for asked in questions(part.drop_columns("block") for part in rows):
                 yield asked.add_column(0, "block", pa.repeat(block, len(asked)))
 
-    numbered = texts.withColumn("block", F.spark_partition_id())
-    return numbered.mapInArrow(per_block, f"block bigint, {schema}")
+    return texts.mapInArrow(per_block, f"block bigint, {schema}")
 
 
 def answer(
@@ -58,8 +71,8 @@ def answer(
     packed = ask(texts, _compress, "packed binary").withColumn("is_text", F.lit(1))
     both = answers.withColumn("is_text", F.lit(0)).unionByName(packed, allowMissingColumns=True)
     tasks = _SPARE_TASKS * shuffle_tasks(texts.sparkSession)
-    together = both.repartition(tasks, "block").sortWithinPartitions("block", "is_text")
-    return together.mapInArrow(per_block, schema)
+    together = both.repartitionById(tasks, F.pmod("block", F.lit(tasks)).cast("int"))
+    return together.sortWithinPartitions("block", "is_text").mapInArrow(per_block, schema)
 
 
 def _compress(parts: Batches) -> Batches:

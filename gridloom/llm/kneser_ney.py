@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm import blocks
-from gridloom.llm.buffers import SLICE_BYTES, Batches, flat_bytes
+from gridloom.llm.buffers import SLICE_BYTES, Batches, flat_bytes, slices
 from gridloom.llm.tables import or_empty, spread, store, store_measured
 from gridloom.plans.workspace import scratch
 
@@ -51,13 +51,13 @@ def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 1 to {_MAX_ORDER}, got {order}")
 
-    def count_grams(parts: Batches) -> Batches:
-        for part in parts:
+    def count_grams(batches: Batches) -> Batches:
+        for part in slices(batches, "text"):
             counted = pc.value_counts(pa.array(_grams(part["text"], order)[0]))
             yield pa.record_batch(counted.flatten(), ["gram", "count"])
 
     texts = spread(trusted.select("text").where(or_empty("text") != ""), "text")
-    partial = blocks.ask(texts, count_grams, "gram bigint, count bigint")
+    partial = texts.mapInArrow(count_grams, "gram bigint, count bigint")
     counts = partial.groupBy("gram").agg(F.sum("count").alias("count"))
     rare = {f"n{count}": F.count_if(F.col("count") == count) for count in range(1, 5)}
     with scratch() as tables:
@@ -129,10 +129,10 @@ def perplexities(documents: DataFrame, model: NgramModel, carried: list[str]) ->
             scored = pa.array(perplexity, mask=n_symbols == 1)
             yield part.select(carried).append_column("perplexity", scored)
 
-    texts = spread(documents.select(*carried, or_empty("text").alias("text")), "text")
-    asked = blocks.ask(texts, needed_grams, "gram bigint")
+    texts = blocks.stored_blocks(documents.select(*carried, or_empty("text").alias("text")))
+    asked = blocks.ask(texts, needed_grams, "gram bigint").repartition("gram").distinct()
     answers = store(asked.join(model.table, "gram"))
-    schema = texts.drop("text").schema.toNullable().add("perplexity", "double").toDDL()
+    schema = texts.select(carried).schema.toNullable().add("perplexity", "double").toDDL()
     return blocks.answer(texts, answers, score, schema)
 
 

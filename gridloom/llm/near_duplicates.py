@@ -107,12 +107,13 @@ def _classes(documents: DataFrame, rule: Resemblance) -> Counted:
             distinct.repartition(shuffle_tasks(documents.sparkSession), "text")
             .withColumn("digest", _digest())
             .sortWithinPartitions("digest")
-            .withColumn("node", F.monotonically_increasing_id()),
+            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("block", F.spark_partition_id()),
             n_texts=F.count("*"),
             n_bytes=F.sum(F.octet_length("text")),
         )
-        nodes = store(texts.drop("text"))
-        texts = texts.select("node", "text")
+        nodes = store(texts.drop("text", "block"))
+        texts = texts.select("block", "node", "text")
         frequencies = store(_frequencies(texts, corpus["n_bytes"] or 0, rule))
         sketches = store(_sketches(texts, frequencies, corpus["n_texts"], rule))
         tables.keep_only(nodes, sketches)
@@ -167,13 +168,13 @@ def _frequencies(texts: DataFrame, n_bytes: int, rule: Resemblance) -> DataFrame
             yield packed("block", askers[once], shingles[once], totals[once].astype(np.float32))
 
     columns = "shingles binary, counts binary"
-    asked = blocks.ask(texts.select("text"), count_locally, f"shard bigint, {columns}")
+    asked = blocks.ask(texts, count_locally, f"shard bigint, {columns}")
     by_shard = asked.repartition("shard").sortWithinPartitions("shard")
     return by_shard.mapInArrow(add_up, f"block bigint, {columns}")
 
 
 def _sorted_shingles(texts: pa.Array, rule: Resemblance) -> tuple[np.ndarray, ...]:
-    """Each text's shingles in order, with the offsets of the texts and of the runs of equal ones."""
+    """Each text's shingles in order, with the offsets of the texts and of runs of equal ones."""
     shingles, offsets = shingle_hashes(texts, rule.shingle_words)
     for start, stop in pairwise(offsets):
         shingles[start:stop].sort()
@@ -260,7 +261,8 @@ def _cross_tiles(members: DataFrame, rule: Resemblance) -> DataFrame:
         F.bit_xor("roster").alias("roster"),
     )
     unsettled = buckets.where(F.col("n_left") > 0).groupBy("roster")
-    unsettled = unsettled.agg(F.min(F.struct("bucket", "largest", "n_left", "n_right")).alias("one"))
+    first = F.min(F.struct("bucket", "largest", "n_left", "n_right"))
+    unsettled = unsettled.agg(first.alias("one"))
     members = attach(members, store_counted(unsettled.select("one.*")), ["bucket"])
 
     def side(rows: DataFrame, number: int, own: str, other: str) -> DataFrame:

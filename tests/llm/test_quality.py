@@ -4,8 +4,11 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from gridloom import settings
 from gridloom.llm import queries
 from gridloom.llm.kneser_ney import END, START, perplexities, train_ngram_model
 from gridloom.llm.quality import rate_quality
@@ -66,6 +69,16 @@ def test_perplexities_are_those_of_the_recursion(spark, model, nothing_is_small)
     assert found == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-9)
 
 
+def test_scores_do_not_depend_on_how_each_reading_is_split(spark, model, tmp_path):
+    texts = [prose(50, n, language) for language in ("xa", "xb", "xc") for n in range(4)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "texts.parquet", row_group_size=1)
+    with settings.overriding(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        scores = perplexities(spark.read.parquet(str(tmp_path)), model, ["doc_id"])
+    expected = map(TextbookModel(TRUSTED, 5).perplexity, texts)
+    assert dict(rows_of(scores)) == pytest.approx(dict(enumerate(expected)))
+
+
 def test_odd_rows_and_thresholds_per_language(spark, model):
     languages = ["xa", None] * 10
     rows = [(n, prose(20, n, lang or "xc"), lang, None, 0) for n, lang in enumerate(languages)]
