@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Each join first checks whether a side, decoded, is within Spark's broadcast limit. If none is, a job
+Each join first checks whether a side, decoded, is small enough to broadcast. If none is, a job
 estimates the rows per key, and the heaviest keys are cut into pieces that different tasks join. The
 estimates only shape the plan: every row is joined, and the result is that of the plain join.
 """

@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach, and the names given to them."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,27 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def parquet_rows(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The number of rows in some Parquet files, from their footers alone."""
+    uri, path, file, options, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.HadoopReadOptions",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    reading = options.builder(conf).build()
+    n_rows = 0
+    for name in uris:
+        with closing(reader.open(file.fromPath(path(uri(name)), conf), reading)) as footer:
+            n_rows += footer.getRecordCount()
+    return n_rows
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

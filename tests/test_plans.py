@@ -1,5 +1,6 @@
 """The shared plan shapes: balanced joins, grids, ranking, loops and the workspace."""
 
+import math
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -83,6 +84,25 @@ def test_a_side_that_only_looks_small_is_not_broadcast(spark):
             assert "Broadcast" not in physical_plan(join(*sides, ["id"]))
 
 
+def test_footers_bound_only_plans_that_cannot_add_rows(spark, tmp_path):
+    path = str(tmp_path / "50% of é")
+    spark.range(0, 100, numPartitions=3).write.parquet(path)
+    rows = spark.read.parquet(path)
+    assert sizes.row_bound(rows.where("id > 5").groupBy(F.col("id") % 7).count()) == 100
+    assert sizes.row_bound(rows.union(rows)) == 200
+    repeated = rows.select(F.explode(F.array_repeat("id", 9)))
+    for unknown in (repeated, rows.join(rows, "id"), spark.read.text(path)):
+        assert sizes.row_bound(unknown) == math.inf
+
+
+def test_few_fixed_width_rows_are_not_measured(spark, monkeypatch):
+    few, many = (materialize(spark.range(n).selectExpr("0L AS k")) for n in (10, 10**6))
+    with settings.overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1mb"}):
+        assert sizes.looks_small(many) and not sizes.fits_broadcast(many)
+        monkeypatch.setattr(few, "coalesce", None)
+        assert sizes.fits_broadcast(few)
+
+
 def test_decoded_bytes_cover_nested_values(spark):
     values = "id", "'abc'", "array(1D, 2D)", "array(struct('ab'))", "map(1, 2)", "string(NULL)"
     row_bytes = 8 + 11 + 24 + 18 + 32 + 8
