@@ -18,6 +18,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 512
+# With this many slots per wanted text, few texts of a rare language compete for one.
+_SLOTS_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,11 @@ def train_language_model(
     rows = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
     usable = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     drawn = usable.withColumn("draw", random_bits(seed, "sample", "text"))
-    # Choosing among distinct hashes keeps texts out of the shuffle, and copies out of the sample.
-    distinct = drawn.select("lang", "draw").distinct()
-    ranked = top_per_group(distinct, ["lang"], [F.col("draw")], texts_per_language)
+    # Choosing among hashes keeps texts out of the shuffle, and copies out of the sample. Only the
+    # lowest of each slot is ranked, so even the commonest language brings few rows to its task.
+    slot = F.pmod("draw", F.lit(_SLOTS_PER_TEXT * texts_per_language)).alias("slot")
+    lowest = drawn.groupBy("lang", slot).agg(F.min("draw").alias("draw")).drop("slot")
+    ranked = top_per_group(lowest, ["lang"], [F.col("draw")], texts_per_language)
     chosen = ranked.orderBy("place", "draw").limit(max_texts).select("lang", "draw")
 
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
