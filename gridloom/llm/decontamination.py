@@ -12,11 +12,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.tables import attach, boxed, or_empty, spread, store_counted, unboxed
+from gridloom.llm.tables import attach, boxed, or_empty, spread, store, store_counted, unboxed
 from gridloom.plans.joins import lookup_join, pair_join
 from gridloom.plans.workspace import tidy
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+# Ids may be null, or repeat with other texts, so a document is known by its id and text together.
+_IDENTITY = ["id_hash", "text_hash"]
 
 
 def _ones(mask: str) -> list[int]:
@@ -55,55 +57,67 @@ def find_overlaps(
     from its first to its last overlapping window, and how many words in it equal the item's. Words
     are runs of letters and digits, compared without case. An item shorter than the window must
     occur whole and unchanged; one shorter than every mask is no evidence and never matches. Null
-    and empty texts match nothing, a document without id is passed over, items without id count,
-    repeated rows count once, and other columns are ignored.
+    and empty texts match nothing, documents and items without id count, repeated rows count once,
+    and other columns are ignored.
     """
+    return _overlaps(documents, benchmark, rule).drop(*_IDENTITY).distinct()
+
+
+@tidy
+def flag_contamination(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """Per input row: ``doc_id``, whether it is ``contaminated``, and its best ``matched_words``.
+
+    Each row is judged by its own text, also if its id is null or that of another row.
+    """
+    overlaps = _overlaps(documents, benchmark, rule)
+    best = overlaps.groupBy(*_IDENTITY).agg(F.max("matched_words").alias("matched_words"))
+    rows = documents.select("doc_id", "text").withColumns(_identity()).drop("text")
+    return attach(rows, store_counted(best), _IDENTITY, "left").select(
+        "doc_id",
+        F.isnotnull("matched_words").alias("contaminated"),
+        F.coalesce("matched_words", F.lit(0)).alias("matched_words"),
+    )
+
+
+@tidy
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """The rows, unchanged, whose own text has no overlap with the benchmark, whatever their id."""
+    leaked = store_counted(_overlaps(documents, benchmark, rule).select(*_IDENTITY).distinct())
+    return unboxed(attach(boxed(documents, **_identity()), leaked, _IDENTITY, "left_anti"))
+
+
+def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The rows of ``find_overlaps``, some repeatedly, with the identity of their documents."""
     texts = spread(documents.select("doc_id", or_empty("text").alias("text")), "doc_id")
-    # Ids may repeat with other texts, so both sides are keyed by id and text together.
-    texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
+    texts = texts.withColumns(_identity())
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", _words())
 
     known = store_counted(_seeds(items, ["item"], rule).withColumnRenamed("at", "item_at"))
-    seeds = _seeds(texts.select("doc_id", "doc", _words()), ["doc_id", "doc"], rule)
+    seeds = _seeds(texts.select(*_IDENTITY, _words()), _IDENTITY, rule)
     if known.is_small:
         hits = seeds.join(F.broadcast(known.rows), "seed")
     else:
         hits = pair_join(seeds, known.rows, ["seed"])
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     alignments = store_counted(
-        hits.groupBy("doc_id", "doc", "item", shift).agg(
+        hits.groupBy(*_IDENTITY, "item", shift).agg(
             F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit")
         )
     )
 
-    suspects = store_counted(alignments.rows.select("doc_id").distinct())
-    worded = attach(texts, suspects, ["doc_id"], "left_semi").select("doc_id", "doc", _words())
-    excerpts = _around_hits(attach(worded, alignments, ["doc_id", "doc"]), rule)
-    return _verify(lookup_join(store_counted(excerpts).rows, items, ["item"]), rule)
+    suspects = store_counted(alignments.rows.select(*_IDENTITY).distinct())
+    worded = attach(texts, suspects, _IDENTITY, "left_semi").select("doc_id", *_IDENTITY, _words())
+    excerpts = _around_hits(attach(worded, alignments, _IDENTITY), rule)
+    return _verify(lookup_join(store(excerpts), items, ["item"]), rule)
 
 
-def flag_contamination(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
-) -> DataFrame:
-    """Per input row: ``doc_id``, whether it is ``contaminated``, and its best ``matched_words``."""
-    overlaps = find_overlaps(documents, benchmark, rule)
-    best = overlaps.groupBy("doc_id").agg(F.max("matched_words").alias("matched_words"))
-    return attach(documents.select("doc_id"), store_counted(best), ["doc_id"], "left").select(
-        "doc_id",
-        F.isnotnull("matched_words").alias("contaminated"),
-        F.coalesce("matched_words", F.lit(0)).alias("matched_words"),
-    )
-
-
-@tidy
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
-) -> DataFrame:
-    """The rows, unchanged, whose ``doc_id`` has no overlap with the benchmark."""
-    leaked = store_counted(find_overlaps(documents, benchmark, rule).select("doc_id").distinct())
-    rows = boxed(documents, doc_id=F.col("doc_id"))
-    return unboxed(attach(rows, leaked, ["doc_id"], "left_anti"))
+def _identity() -> dict[str, Column]:
+    return dict(zip(_IDENTITY, [F.xxhash64("doc_id"), F.xxhash64(or_empty("text"))]))
 
 
 def _words() -> Column:
@@ -132,7 +146,9 @@ def _around_hits(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Cut out the words of every window that contains a hit, from item position ``low`` on."""
     low = F.greatest(F.col("first_hit") - rule.window, -F.col("shift"), F.lit(0))
     excerpt = F.slice("words", low + F.col("shift") + 1, F.col("last_hit") + rule.window - low)
-    return aligned.select("doc_id", "item", "shift", low.alias("low"), excerpt.alias("excerpt"))
+    return aligned.select(
+        *_IDENTITY, "doc_id", "item", "shift", low.alias("low"), excerpt.alias("excerpt")
+    )
 
 
 def _verify(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -144,6 +160,7 @@ def _verify(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
         lambda ours, theirs: (ours == theirs).cast("int"),
     )
     compared = pairs.select(
+        *_IDENTITY,
         "doc_id",
         "item_id",
         (F.col("low") + F.col("shift")).alias("origin"),
@@ -165,11 +182,11 @@ def _verify(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
         compared.withColumn("windows", windows)
         .where(F.size("windows") > 0)
         .select(
+            *_IDENTITY,
             "doc_id",
             "item_id",
             (F.col("origin") + start).alias("start_word"),
             (F.col("origin") + end).alias("end_word"),
             matches(start, end - start).alias("matched_words"),
         )
-        .distinct()
     )

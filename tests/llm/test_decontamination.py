@@ -76,6 +76,16 @@ def test_odd_rows(spark):
     assert rows_of(kept) == rows_of(docs.where("doc_id IS NULL OR doc_id IN (0, 1, 2, 5, 7)"))
 
 
+def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark):
+    item, clean = prose(20, 1), prose(20, 2)
+    rows = [(doc_id, text, None, None, None) for doc_id in (None, 7) for text in (item, clean)]
+    docs, benchmark = frame_of(spark, "documents", rows), frame_of(spark, "benchmark", [(0, item)])
+    flags = [(None, False, 0), (None, True, 20), (7, False, 0), (7, True, 20)]
+    assert rows_of(flag_contamination(docs, benchmark)) == flags
+    kept = drop_contaminated(docs, benchmark).select("doc_id", "text")
+    assert rows_of(kept) == [(None, clean), (7, clean)]
+
+
 def test_empty_tables(spark):
     nothing, item = (frame_of(spark, "benchmark", rows) for rows in ([], [(0, prose(20, 0))]))
     assert rows_of(flag_contamination(documents(spark, ["a"]), nothing)) == [(0, False, 0)]
