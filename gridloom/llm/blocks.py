@@ -22,6 +22,8 @@ from gridloom.plans.joins import shuffle_tasks
 _BLOCK_ROWS = 2**16
 # With spare tasks, few get more than one block, even if block numbers are hashes.
 _SPARE_TASKS = 2
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def stored_blocks(texts: DataFrame) -> DataFrame:
@@ -34,6 +36,16 @@ def stored_blocks(texts: DataFrame) -> DataFrame:
         return store(texts).select("*", block)
 
 
+def numbered_blocks(texts: DataFrame, n_partitions: int, number: str) -> DataFrame:
+    """Add a unique ``number``, and a ``block`` for each stretch of a partition, however long it is.
+
+    Block numbers are small and even over the tasks. The result must be stored before it is used.
+    """
+    stretch = F.expr(f"{number} % {2**_ROW_BITS} div {_BLOCK_ROWS}")
+    numbered = texts.withColumn(number, F.monotonically_increasing_id())
+    return numbered.withColumn("block", stretch * n_partitions + F.spark_partition_id())
+
+
 def ask(texts: DataFrame, questions: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``questions`` to the slices of each block, and add the ``block`` to what it yields.
 

@@ -103,12 +103,10 @@ def _classes(documents: DataFrame, rule: Resemblance) -> Counted:
         distinct = documents.groupBy(or_empty("text").alias("text")).agg(
             F.min("doc_id").alias("doc_id")
         )
+        tasks = shuffle_tasks(documents.sparkSession)
+        ordered = distinct.repartition(tasks, "text").withColumn("digest", _digest())
         texts, corpus = store_measured(
-            distinct.repartition(shuffle_tasks(documents.sparkSession), "text")
-            .withColumn("digest", _digest())
-            .sortWithinPartitions("digest")
-            .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("block", F.spark_partition_id()),
+            blocks.numbered_blocks(ordered.sortWithinPartitions("digest"), tasks, "node"),
             n_texts=F.count("*"),
             n_bytes=F.sum(F.octet_length("text")),
         )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import regex
 
-from gridloom.llm import queries
+from gridloom.llm import blocks, queries
 from gridloom.llm.buffers import scramble
 from gridloom.llm.near_duplicates import Resemblance, drop_near_duplicates, duplicate_classes
 from gridloom.llm.weighted_minhash import WeightedSampler
@@ -59,6 +59,17 @@ def test_families_around_the_threshold_in_many_tiles(spark, nothing_is_small):
     assert rows_of(found) == expected
 
 
+def test_long_partitions_are_cut_into_bounded_blocks_with_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 3)
+    texts = [edited(words(120, n % 12), range(n, 120, 70), f"m{n}") for n in range(72)]
+    docs = documents(spark, texts)
+    numbered = blocks.numbered_blocks(docs.repartition(2, "text"), 2, "node").collect()
+    assert max(Counter(row.block for row in numbered).values()) == 3
+    expected = all_pairs_classes(dict(enumerate(texts)))
+    assert 12 < len({class_id for _, class_id in expected}) < 72
+    assert rows_of(duplicate_classes(docs)) == expected
+
+
 def test_the_sample_documents(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in corpora.stored_rows(sample_dir, "documents")}
     assert rows_of(queries.near_duplicate_classes(spark, sample_dir)) == all_pairs_classes(texts)
