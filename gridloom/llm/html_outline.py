@@ -28,6 +28,7 @@ _SIBLINGS = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_CLASS_STEM = re.compile(r"""(?<![\w-])class\s*=\s*["']?\s*([^\s\d"']*)""", re.IGNORECASE)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg)(?=[\s>])"
@@ -43,11 +44,13 @@ class Element:
     """A block element that holds the page's blocks from ``first`` to before ``stop``.
 
     ``digest`` covers its tag, text and children but no attributes, which often name the page.
+    ``place`` is a hash of the path to it: each element's tag and its first class, up to any digit.
     """
 
     tag: str
     attributes: str
     first: int
+    place: int = 0
     stop: int = 0
     digest: bytes = b""
     content: list[bytes] = field(default_factory=list)
@@ -90,7 +93,10 @@ class Outline:
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _SIBLINGS.get(tag, ()):
             self._close_innermost()
-        self._open.append(Element(tag, attributes, len(self.blocks)))
+        stem = attributes and _CLASS_STEM.search(attributes)
+        step = f"{tag}.{stem[1]}" if stem else tag
+        place = xxhash.xxh64_intdigest(step.encode(), seed=self._open[-1].place) >> 1
+        self._open.append(Element(tag, attributes, len(self.blocks), place))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

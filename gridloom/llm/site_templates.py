@@ -1,12 +1,14 @@
 """The main text of web pages: what is left when each site's template has been removed.
 
 Every block element is hashed with its subtree, the hashes are counted per host, and subtrees that
-recur across many of a host's pages are deleted. Counting cannot see furniture that differs from
-page to page, such as adverts and reader comments, nor the template of a host with few pages. That
+recur across many of a host's pages are deleted. So are those that take turns in one *slot* of its
+layout, as rotating adverts and the menus of different sections do. Counting cannot see furniture
+that is new on every page, such as reader comments, nor the template of a host with few pages. That
 is recognized by its markup.
 """
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable
 from itertools import accumulate, compress
 
@@ -40,16 +42,23 @@ _FURNITURE_WORDS = frozenset(
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 _WORD = re.compile("[a-z]+")
 _HIDING = re.compile(r"""display\s*:\s*none|(?:^|["'])\s+hidden(?![\w-])""")
+_SUBTREES = pa.list_(pa.struct({"subtree": pa.int64(), "slot": pa.int64(), "is_shown": pa.bool_()}))
+_OUTLINES = (
+    "page bigint, host bigint, content bigint, "
+    "subtrees array<struct<subtree: bigint, slot: bigint, is_shown: boolean>>"
+)
 
 
 @tidy
 def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.6) -> DataFrame:
     """``(page_id, url, text)`` for each ``(page_id, url, html)`` row.
 
-    A subtree is template if it is on at least ``min_pages`` of its host's pages, and on
-    ``min_share`` of them. Pages with the same content count once, so copies of an article never
-    turn it into template. The text is the remaining blocks of the article, or of the whole page if
-    it marks none, with references decoded and white space collapsed, joined by line feeds.
+    A subtree recurs if it is on at least ``min_pages`` of its host's pages. It is template if it is
+    on ``min_share`` of them, or if it recurs in a slot that recurring subtrees fill on that share.
+    A slot is a place that a page has only once, apart from its article. Pages with the same content
+    count once, so copies of an article never turn it into template. The text is the remaining
+    blocks of the article, or of the whole page if it marks none, with references decoded and white
+    space collapsed, joined by line feeds.
 
     Null, empty or wholly removed html gives an empty text. A page whose url is null or names no
     host belongs to no site. Null ids and repeated rows are kept; other columns are ignored.
@@ -57,18 +66,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
     pages = spread(pages.select("page_id", "url", or_empty("html").alias("html")), "page_id")
     pages = pages.withColumn("page", F.xxhash64("page_id", "url", "html"))
     sited = pages.select("page", _host().alias("host"), "html").dropna(subset="host")
-    schema = "page bigint, host bigint, content bigint, subtrees array<bigint>"
-    outlines = store(sited.mapInArrow(_hash_subtrees, schema))
-    subtrees = outlines.withColumn("subtree", F.explode("subtrees"))
-
-    n_pages = F.count_distinct("content")
-    hosts = store_counted(outlines.groupBy("host").agg(n_pages.alias("host_pages")))
-    counts = subtrees.groupBy("host", "subtree").agg(n_pages.alias("n_pages"))
-    recurring = attach(store(counts.where(F.col("n_pages") >= min_pages)), hosts, ["host"])
-    template = recurring.where(F.col("n_pages") >= min_share * F.col("host_pages"))
-    template = store_counted(template.select("host", "subtree"))
+    outlines = store(sited.mapInArrow(_hash_subtrees, _OUTLINES))
+    subtrees = outlines.select("page", "host", "content", F.inline("subtrees"))
+    template = _template(outlines, subtrees, min_pages, min_share)
 
-    marked = attach(subtrees, template, ["host", "subtree"]).groupBy("page")
+    # Only the deletions that change a page's text have to travel to it.
+    marked = attach(subtrees.where("is_shown"), template, ["host", "subtree"]).groupBy("page")
     removals, size = store_measured(
         marked.agg(F.collect_set("subtree").alias("removed")), n_hashes=F.sum(F.size("removed"))
     )
@@ -79,14 +82,35 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
 
 def main_text(outline: Outline, removed: Collection[int] = ()) -> str:
     """The text of a page's article, without furniture and without the ``removed`` subtrees."""
+    return "\n".join(compress(outline.blocks, _shown(outline, removed)))
+
+
+def _template(
+    outlines: DataFrame, subtrees: DataFrame, min_pages: int, min_share: float
+) -> Counted:
+    """The ``(host, subtree)`` pairs to delete."""
+    n_pages = F.count_distinct("content")
+    hosts = store_counted(outlines.groupBy("host").agg(n_pages.alias("host_pages")))
+    counts = subtrees.groupBy("host", "slot", "subtree").agg(n_pages.alias("n_pages"))
+    # Counted wherever it stands, a subtree has to reach the share alone, as a slot of its own.
+    recurring = counts.where(F.col("n_pages") >= min_pages)
+    recurring = store(recurring.withColumn("slot", F.coalesce("slot", "subtree")))
+    filled = recurring.groupBy("host", "slot").agg(F.sum("n_pages").alias("n_pages"))
+    is_usual = F.col("n_pages") >= min_share * F.col("host_pages")
+    slots = store_counted(attach(filled, hosts, ["host"]).where(is_usual).select("host", "slot"))
+    return store_counted(attach(recurring, slots, ["host", "slot"]).select("host", "subtree"))
+
+
+def _shown(outline: Outline, removed: Collection[int] = ()) -> list[bool]:
+    """For each block, whether it belongs to the main text."""
     n_blocks = len(outline.blocks)
     roles = {role: [] for role in ("article", "main", "aside", "header", "furniture", None)}
     for element in outline.elements:
         roles[_role(element)].append(element)
 
     def outside(elements: list[Element], others: list[Element]) -> list[Element]:
-        free = [0, *accumulate(not covered for covered in _covered(n_blocks, others))]
-        return [element for element in elements if free[element.stop] > free[element.first]]
+        free = [not covered for covered in _covered(n_blocks, others)]
+        return list(compress(elements, _holding(elements, free)))
 
     # Failing all else, the article may stand in a wrapper named like furniture: "with-sidebar".
     roots = (
@@ -99,10 +123,11 @@ def main_text(outline: Outline, removed: Collection[int] = ()) -> str:
         first, stop = min(root.first for root in roots), max(root.stop for root in roots)
         # A header inside the article holds its headline.
         furniture = [each for each in roles["furniture"] if each.first > first or each.stop < stop]
-    template = [each for each in outline.elements if _number(each.digest) in removed]
+    candidates = outline.elements if removed else ()
+    template = [e for e in candidates if _number(e.digest) in removed or _placed(e) in removed]
     dropped = _covered(n_blocks, roles["aside"] + furniture + template)
     wanted = _covered(n_blocks, roots) if roots else [True] * n_blocks
-    return "\n".join(compress(outline.blocks, (w and not d for w, d in zip(wanted, dropped))))
+    return [is_wanted and not is_dropped for is_wanted, is_dropped in zip(wanted, dropped)]
 
 
 def _host() -> Column:
@@ -115,15 +140,34 @@ def _hash_subtrees(batches: Batches) -> Batches:
     for batch in slices(batches, "html"):
         contents, subtrees = [], []
         for outline in map(Outline, batch["html"].to_pylist()):
-            contents.append(_number(xxhash.xxh3_64_digest(main_text(outline).encode())))
-            subtrees.append(list({_number(element.digest) for element in outline.elements}))
+            shown = _shown(outline)
+            text = "\n".join(compress(outline.blocks, shown))
+            contents.append(_number(xxhash.xxh3_64_digest(text.encode())))
+            subtrees.append(list(_subtrees(outline, shown)))
         yield (
             batch.select(["page", "host"])
             .append_column("content", pa.array(contents, pa.int64()))
-            .append_column("subtrees", pa.array(subtrees, pa.list_(pa.int64())))
+            .append_column("subtrees", pa.array(subtrees, _SUBTREES))
         )
 
 
+def _subtrees(outline: Outline, shown: list[bool]) -> set[tuple[int, int | None, bool]]:
+    """``(subtree, slot, is_shown)`` for each element, and again with its place if that is a slot.
+
+    A page that marks no article is taken to have it around its longest block.
+    """
+    elements, longest = outline.elements, max(map(len, outline.blocks), default=0)
+    marked = [element for element in elements if element.tag in ("article", "main")]
+    core = _covered(len(shown), marked) if marked else [len(b) == longest for b in outline.blocks]
+    n_placed, found = Counter(element.place for element in elements), set()
+    holdings = zip(elements, _holding(elements, shown), _holding(elements, core))
+    for element, is_shown, is_article in holdings:
+        found.add((_number(element.digest), None, is_shown))
+        if n_placed[element.place] == 1 and not is_article:
+            found.add((_placed(element), element.place, is_shown))
+    return found
+
+
 def _remove_template(batches: Batches) -> Batches:
     for batch in slices(batches, "html"):
         pages = zip(batch["html"].to_pylist(), batch["removed"].to_pylist())
@@ -153,5 +197,16 @@ def _covered(n_blocks: int, elements: Iterable[Element]) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
+def _holding(elements: Iterable[Element], chosen: list[bool]) -> list[bool]:
+    """For each element, whether it holds one of the chosen blocks."""
+    before = [0, *accumulate(chosen)]
+    return [before[element.stop] > before[element.first] for element in elements]
+
+
+def _placed(element: Element) -> int:
+    """The hash of a subtree together with where it stands."""
+    return _number(element.digest) ^ element.place
+
+
 def _number(digest: bytes) -> int:
     return int.from_bytes(digest, signed=True)

@@ -61,6 +61,31 @@ def test_only_subtrees_on_many_pages_of_one_host_go(spark, nothing_is_small):
     assert rows_of(texts.select("page_id", "text")) == list(enumerate(expected))
 
 
+def test_subtrees_that_take_turns_in_a_slot_go_whatever_their_markup(spark):
+    rows, expected = [], []
+    for n in range(60):
+        # Each of ten adverts is on a tenth of the pages; the quote is on a third, and must stay.
+        advert = "A one-off notice" if n == 0 else f"Buy brand {n % 10}"
+        story = [f"Headline {n}", prose(30, n), *["A popular quote"] * (n % 3 == 0)]
+        paragraphs = "".join(f"<p>{block}" for block in story[1:])
+        page = (
+            f"<div class='top-{n}'><ul><li>Home<li>Section {n % 4}</ul></div>"
+            f"<div class=mid><h1>{story[0]}</h1>{paragraphs}</div><div class=box>{advert}</div>"
+        )
+        rows.append((n, f"https://news.test/{n}", page))
+        expected.append((n, "\n".join(story + [advert] * (n == 0))))
+    texts = extract_main_text(frame_of(spark, "pages", rows))
+    assert rows_of(texts.select("page_id", "text")) == expected
+
+
+def test_a_few_articles_that_a_site_repeats_are_no_slot(spark):
+    stories = [prose(30, n % 5) for n in range(140)]
+    pages = [f"<div class=mid>{s}</div><div class=box>Buy {n % 7}" for n, s in enumerate(stories)]
+    rows = [(n, f"https://mirror.test/{n}", page) for n, page in enumerate(pages)]
+    texts = extract_main_text(frame_of(spark, "pages", rows))
+    assert rows_of(texts.select("page_id", "text")) == list(enumerate(stories))
+
+
 def test_odd_rows(spark):
     long = prose(300_000, 1)
     rows = [(None, None, None), (1, "", ""), (2, "::", "<p>a"), (2, "::", "<p>a"), (3, "//h", long)]
