@@ -14,7 +14,7 @@ from gridloom.graph.shallow import edge_value, squared_segments, verdicts_of
 from gridloom.operators.algebra import row_of_square
 from gridloom.operators.cells import merge_duplicates, segment_value
 from gridloom.plans.workspace import materialize, materialize_measured, tidy
-from gridloom.sources.folders import replacing_writer
+from gridloom.sources.folders import replace_table
 from gridloom.sources.graph_files import load_listed_cells, read_graph_list
 from gridloom.sources.quarantine import quarantine
 from gridloom.sources.text import segment_lines, write_sorted_lines
@@ -80,5 +80,5 @@ def build_adjacency(
     """Turn edge sightings into the sparse 0/1 adjacency table of a directed graph."""
     sightings = spark.read.schema(schemas.SIGHTINGS).parquet(sightings_path)
     edges = adjacency(sighted_edges(quarantine(sightings, sighting_fault(), quarantine_path)))
-    replacing_writer(edges).parquet(output_path)
+    replace_table(edges, output_path)
     return spark.read.schema(edges.schema).parquet(output_path)

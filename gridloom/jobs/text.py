@@ -18,7 +18,7 @@ from gridloom.operators.tiles import DEFAULT_TILE_SIZE, PRODUCT_TILE_SIZE, block
 from gridloom.plans.workspace import materialize
 from gridloom.schemas import DOCUMENTS, LINES, Shape
 from gridloom.sources import text
-from gridloom.sources.folders import exists, replacing_writer, write_tables
+from gridloom.sources.folders import exists, replace_table, write_tables
 from gridloom.sources.quarantine import quarantine
 
 
@@ -155,7 +155,7 @@ def ingest_cells(
     else:
         raise ValueError(f"line_format must be 'text' or 'parquet', got {line_format!r}")
     cells = quarantine(lines, text.line_fault(), quarantine_path).select("line_no", "i", "j", "v")
-    replacing_writer(cells).parquet(table_path)
+    replace_table(cells, table_path)
     both = spark.read.schema(cells.schema).parquet(table_path, quarantine_path)
     return both.select("line_no", F.isnotnull("v").alias("is_valid"), "i", "j", "v")
 

@@ -19,7 +19,7 @@ from gridloom.operators.refresh import History, product_changes
 from gridloom.plans.ranking import keep_highest
 from gridloom.plans.workspace import materialize, tidy
 from gridloom.sources.document_store import DEFAULT_SHARDS
-from gridloom.sources.folders import replacing_writer
+from gridloom.sources.folders import replace_table
 from gridloom.sources.quarantine import quarantine
 from gridloom.sources.sharded import read_matrix_table, write_matrix_table
 from gridloom.sources.text import read_named_text, write_coo_text
@@ -79,7 +79,7 @@ def export_text(spark: SparkSession, log_path: str, output_path: str) -> DataFra
 def export_documents(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
     """Write each matrix's current cells, zeros included, as a table of 1-based documents."""
     documents = to_cell_documents(current_cells(_read_log(spark, log_path), _BY))
-    replacing_writer(documents).parquet(output_path)
+    replace_table(documents, output_path)
     return spark.read.schema(documents.schema).parquet(output_path)
 
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType
 
 from gridloom.schemas import Keys
 
+# What a finished or stopped write leaves: parts, markers, checksums, drafts and partition folders.
+_WRITTEN = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path as that file system takes it."""
@@ -62,16 +65,34 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def replacing_writer(rows: DataFrame, folders: Keys = ()) -> DataFrameWriter:
-    """A writer that replaces all earlier output, also the subfolders that get no new rows."""
+def replacing_writer(rows: DataFrame, path: str, folders: Keys = ()) -> DataFrameWriter:
+    """A writer for ``path`` that replaces earlier output, also the subfolders that get no new rows.
+
+    Raises ``FileExistsError`` if ``path`` is a file, or a folder that holds anything but the output
+    of a write, so that a mistaken path costs nobody their files.
+    """
+    system, location = locate(rows.sparkSession, path)
+
+    def n_entries(pattern: str) -> int:
+        _, entries = locate(rows.sparkSession, f"{glob_escape(path)}/{pattern}")
+        return len(system.globStatus(entries) or ())
+
+    if system.exists(location):
+        if system.isFile(location) or n_entries("*") > n_entries(_WRITTEN):
+            raise FileExistsError(f"{path} holds more than earlier output, and is not replaced")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*folders) if folders else writer
 
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table in place of an earlier one."""
+    replacing_writer(rows, path).parquet(path)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> None:
     """Write each DataFrame as a Parquet table of its name, replacing an earlier one."""
     for name, rows in tables.items():
-        replacing_writer(rows).parquet(f"{folder}/{name}")
+        replace_table(rows, f"{folder}/{name}")
 
 
 def folder_label(rows: DataFrame, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
-from gridloom.sources.folders import replacing_writer
+from gridloom.sources.folders import replace_table
 
 
 def quarantine(rows: DataFrame, fault: Column, path: str) -> DataFrame:
@@ -10,5 +10,5 @@ def quarantine(rows: DataFrame, fault: Column, path: str) -> DataFrame:
 
     ``fault`` is null for a good row. For a bad one it is a short text, stored as ``reason``.
     """
-    replacing_writer(rows.where(fault.isNotNull()).withColumn("reason", fault)).parquet(path)
+    replace_table(rows.where(fault.isNotNull()).withColumn("reason", fault), path)
     return rows.where(fault.isNull())

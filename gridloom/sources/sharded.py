@@ -16,7 +16,7 @@ def with_shard(rows: DataFrame, key: Keys, shards: int) -> DataFrame:
     return rows.withColumn("shard", F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int"))
 
 
-def folder_writer(rows: DataFrame, folders: Keys) -> DataFrameWriter:
+def folder_writer(rows: DataFrame, path: str, folders: Keys) -> DataFrameWriter:
     """A replacing writer with a subfolder per value of ``folders``. A large one gets many tasks.
 
     A text column ``x`` stays in the files, and its subfolders are named ``x_folder=<label>``.
@@ -25,7 +25,7 @@ def folder_writer(rows: DataFrame, folders: Keys) -> DataFrameWriter:
     labels = {f"{n}_folder" if is_text[n] else n: folder_label(rows, n) for n in folders}
     if labels:
         rows = rows.withColumns(labels).hint("rebalance", *labels)
-    return replacing_writer(rows, list(labels))
+    return replacing_writer(rows, path, list(labels))
 
 
 def write_matrix_table(cells: DataFrame, path: str, shards: int, by: Keys = ()) -> None:
@@ -34,7 +34,7 @@ def write_matrix_table(cells: DataFrame, path: str, shards: int, by: Keys = ())
     Shards go by both coordinates, so a heavy row or column is spread over all of them.
     """
     sharded = with_shard(cells.select(*by, "i", "j", "v"), ["i", "j"], shards)
-    folder_writer(sharded, [*by, "shard"]).parquet(path)
+    folder_writer(sharded, path, [*by, "shard"]).parquet(path)
 
 
 def read_matrix_table(spark: SparkSession, path: str, by: Keys = ()) -> DataFrame:

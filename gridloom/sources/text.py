@@ -163,7 +163,7 @@ def write_sorted_lines(
     labelled = rows.withColumns({name: folder_label(rows, name) for name in by})
     ranges = labelled.repartitionByRange(files, *by, *order)
     lines = ranges.sortWithinPartitions(*by, *order).select(*by, line.alias("line"))
-    replacing_writer(lines, by).text(path)
+    replacing_writer(lines, path, by).text(path)
 
 
 def _refuse_hidden_files(spark: SparkSession, path: str) -> None:

@@ -46,7 +46,7 @@ def write_archives(segments: DataFrame, n_lines: int, texts: Mapping[str, Column
 
     ordered = placed.repartitionById(n_files, "part").sortWithinPartitions("graph_id", "i", "first")
     for path, text in texts.items():
-        replacing_writer(ordered.select(text)).option("maxRecordsPerFile", 0).text(path)
+        replacing_writer(ordered.select(text), path).option("maxRecordsPerFile", 0).text(path)
         index.write.parquet(f"{path}/_index")
         index = read_index(segments.sparkSession, path)
 

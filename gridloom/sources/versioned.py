@@ -134,7 +134,7 @@ class VersionedTable:
         rows, folders = rows.select(*self._columns()), self.folders
         if self.ranges:
             rows, folders = rows.withColumn(_RANGE, self.ranges.number()), [*folders, _RANGE]
-        writer = folder_writer(rows, folders)
+        writer = folder_writer(rows, self._folder(version, kind), folders)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(version, kind))
         _own_commits.add(self._folder(version, kind))

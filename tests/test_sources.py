@@ -111,6 +111,16 @@ def test_a_replaced_table_keeps_none_of_its_cells(spark, tmp_path):
     assert rows_of(stored.drop("shard")) == [("new", 0, 0, 5.0)]
 
 
+@pytest.mark.parametrize("other", ["out [1]", "out [1]/notes.txt", "out [1]/.git/HEAD"])
+def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, other):
+    (tmp_path / other).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / other).write_text("precious")
+    for write in (text.write_coo_text, partial(sharded.write_matrix_table, shards=2)):
+        with pytest.raises(FileExistsError):
+            write(sparse(spark, [[1]]), f"{tmp_path}/out [1]")
+    assert (tmp_path / other).read_text() == "precious"
+
+
 class TestVersionedTable:
     SCHEMA = "k int, n int"
 
