@@ -122,9 +122,12 @@ def square_row_file(
 def profile_tiles(
     spark: SparkSession, matrix_path: str, quarantine_path: str, tile_size: int = DEFAULT_TILE_SIZE
 ) -> DataFrame:
-    """Report a matrix's line count and shape, and whether its tiles and all of it are full."""
+    """Report a matrix's line count and shape, and whether its tiles and all of it are full.
+
+    Invalid lines go to the table ``matrix`` in ``quarantine_path``, and other tables there stay.
+    """
     lines = text.read_numbered(spark, matrix_path, parse_cell_lines)
-    valid = quarantine(lines, text.line_fault(), quarantine_path)
+    valid = quarantine(lines, text.line_fault(), f"{quarantine_path}/matrix")
     cells, shape = merge_duplicates(valid, "last", "line_no"), shape_of(valid)
     max_i, max_j = (F.lit(length - 1 if length else None).cast("bigint") for length in shape)
     return tile_fullness(cells, shape, tile_size).select(
