@@ -5,57 +5,68 @@ flows lets it gather again, until every vertex sends its flow to one group of at
 is held as rows ``(i, targets, flows)``. Pruning looks at flows alone, never at vertex ids.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom import settings
 from gridloom.functions.numeric import or_zero
 from gridloom.graph.components import weak_components
 from gridloom.graph.edges import neighbours, vertices
 from gridloom.graph.structure import normalized_adjacency
-from gridloom.plans.joins import lookup_join, tasks_for
-from gridloom.plans.workspace import materialize, materialize_measured, scratch, tidy
+from gridloom.plans.joins import lookup_join
+from gridloom.plans.workspace import Measured, materialize, materialize_measured, scratch, tidy
 
-# No row keeps a smaller share of its flow than this, so none has more than a thousand cells.
+# Links with a smaller share of their vertex's flow take no part in the first squaring.
 NEGLIGIBLE_FLOW = 1e-3
 
 # Flows this close are equal, so that the order of summing cannot decide a tie.
 _TIE = 1 - 1e-9
+# Blocks are added until the rows that each one selects have about this many cells at most.
+_BLOCK_CELLS = 2**23
+# A block with this share of its cells filled is multiplied faster as a dense array.
+_DENSE_SHARE = 1 / 16
+# A step's shuffle is several times the size of the matrix, and of no use once the step is saved.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 _FLOW = "i bigint, targets array<bigint>, flows array<double>, unrest double"
 
+_Rows = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @tidy
 def markov_clusters(
     edges: DataFrame,
     inflation: float = 1.4,
-    min_flow: float = 0.02,
+    retained: float = 0.99,
     tolerance: float = 0.02,
     max_steps: int = 200,
 ) -> DataFrame:
     """``(vertex_id, cluster_id, cluster_size)``, with each cluster named by its smallest vertex.
 
     Direction is ignored. A higher ``inflation`` gives smaller clusters; the default suits sparse
-    graphs, which the customary 2 breaks into groups of three or four. After each squaring, a flow
-    is pruned if it is below both ``min_flow`` and half the strongest of its row. A vertex whose
-    flows are all negligible, such as a hub, keeps its flow and can still attract its neighbours.
+    graphs, which the customary 2 breaks into groups of three or four. After each squaring, a row
+    keeps as many of its strongest flows as hold the share ``retained`` of it, and all that tie.
     The loop ends when every row is within ``tolerance`` of rest, and fails after ``max_steps``.
     """
     if inflation <= 1:
         raise ValueError(f"inflation must be above 1, got {inflation}")
+    if not 0 < retained <= 1:
+        raise ValueError(f"retained must be above 0 and at most 1, got {retained}")
 
-    def sharpen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sharpen(batch, inflation, min_flow) for batch in batches)
+    def step(block: pa.Table) -> pa.Table:
+        return _next_rows(block, inflation, retained)
 
     with scratch() as tables:
-        flow = materialize(_first_flow(edges))
+        flow, measured = _save(_first_flow(edges).withColumn("unrest", F.lit(math.inf)))
         for _ in range(max_steps):
             tables.keep_only(flow)
-            flow, measured = materialize_measured(
-                _selected_rows(flow).mapInArrow(sharpen, _FLOW), unrest=or_zero(F.max("unrest"))
-            )
+            blocks = _blocks(flow, measured["n_cells"], measured["n_terms"])
+            flow, measured = _save(blocks.groupBy("block").applyInArrow(step, _FLOW))
             if measured["unrest"] < tolerance:
                 attractions = _cells(flow).where(F.col("share") >= F.col("strongest") * _TIE)
                 clusters = weak_components(attractions)
@@ -84,49 +95,88 @@ def _cells(flow: DataFrame) -> DataFrame:
     return flow.withColumn("strongest", F.array_max("flows")).select("i", cells, "strongest")
 
 
-def _selected_rows(flow: DataFrame) -> DataFrame:
-    """Per vertex, the rows of its targets and its ``share`` in each."""
-    onward = flow.select(F.col("i").alias("j"), "targets", "flows")
-    selected = lookup_join(_cells(flow), onward, ["j"]).repartition(tasks_for(flow), "i")
-    parts = (F.collect_list(name).alias(name) for name in ("share", "targets", "flows"))
-    return selected.groupBy("i").agg(*parts)
+def _save(flow: DataFrame) -> Measured:
+    """Store a matrix. ``n_terms`` is the size of its square's sum if its pattern is symmetric."""
+    width = F.size("targets").cast("double")
+    with settings.overriding(flow.sparkSession, _FREE_SHUFFLES):
+        return materialize_measured(
+            flow,
+            unrest=or_zero(F.max("unrest")),
+            n_cells=or_zero(F.sum(width)),
+            n_terms=or_zero(F.sum(width * width)),
+        )
+
+
+def _blocks(flow: DataFrame, n_cells: float, n_terms: float) -> DataFrame:
+    """Per ``block`` of vertices, their rows, marked ``is_own``, and those of their targets.
+
+    A row travels once per block, not once per flow into it, so a hub's wide row is no heavy key.
+    As every block adds copies of rows, there are only as many as the cores and their memory need.
+    """
+    cores = flow.sparkSession.sparkContext.defaultParallelism
+    n_blocks = cores if n_cells <= _BLOCK_CELLS else max(cores, math.ceil(n_terms / _BLOCK_CELLS))
+    wanted = flow.select(
+        F.pmod(F.xxhash64("i"), F.lit(n_blocks)).cast("int").alias("block"),
+        F.col("i").alias("owner"),
+        F.explode(F.array_append("targets", F.col("i"))).alias("i"),
+    )
+    asked = wanted.groupBy("block", "i").agg(F.expr("bool_or(i = owner) AS is_own"))
+    rows = flow.select("i", "targets", "flows").hint("merge")
+    return asked.join(rows, "i").repartitionById(n_blocks, "block")
 
 
-def _sharpen(batch: pa.RecordBatch, power: float, min_flow: float) -> pa.RecordBatch:
-    """Add up the rows that each vertex selected, then inflate, prune and rescale the sum.
+def _next_rows(block: pa.Table, power: float, retained: float) -> pa.Table:
+    """A block's own rows of the squared matrix, each sharpened as soon as it is summed.
 
     A row is at rest when its flows are equal, which is when the largest equals the sum of squares.
     """
-    owner, j, v = _sum_rows(batch)
-    v = v**power
-    v /= np.bincount(owner, v)[owner]
-    strongest = np.zeros(len(batch))
-    np.maximum.at(strongest, owner, v)
-    least = _TIE * np.maximum(np.minimum(strongest / 2, min_flow), NEGLIGIBLE_FLOW)
-
-    kept, scattered = v >= least[owner], np.flatnonzero(strongest < least)
-    owner = np.append(owner[kept], scattered)
-    order = np.argsort(owner, kind="stable")
-    j = np.append(j[kept], batch["i"].to_numpy()[scattered])[order]
-    owner, v = owner[order], np.append(v[kept], strongest[scattered])[order]
-    totals = np.bincount(owner, v)
-    v /= totals[owner]
-    unrest = strongest / totals / np.bincount(owner, v * v) - 1
-
-    targets, flows = (pa.ListArray.from_arrays(_offsets(owner), column) for column in (j, v))
-    return pa.record_batch({"i": batch["i"], "targets": targets, "flows": flows, "unrest": unrest})
-
-
-def _sum_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The owner's place in the batch, the column and the value of each cell of the summed rows."""
-    shares, targets, flows = (batch[name].flatten() for name in ("share", "targets", "flows"))
-    lengths = targets.value_lengths().to_numpy()
-    owner = np.arange(len(batch)).repeat(batch["share"].value_lengths().to_numpy()).repeat(lengths)
-    weighted = shares.to_numpy().repeat(lengths) * flows.flatten().to_numpy()
-    terms = pa.table({"owner": owner, "j": targets.flatten(), "v": weighted})
-    sums = terms.group_by(["owner", "j"], use_threads=False).aggregate([("v", "sum")])
-    return [sums[name].to_numpy() for name in ("owner", "j", "v_sum")]
-
-
-def _offsets(owner: np.ndarray) -> np.ndarray:
-    return np.append(0, np.bincount(owner).cumsum()).astype(np.int32)
+    ids = block["i"].to_numpy()
+    targets, flows = (block[name].combine_chunks() for name in ("targets", "flows"))
+    # The block's rows are numbered first, so that a vertex's row and column have one number.
+    codes, names = pd.factorize(np.append(ids, targets.flatten().to_numpy()))
+    j, v, widths = codes[len(ids) :], flows.flatten().to_numpy(), targets.value_lengths().to_numpy()
+    owners = np.flatnonzero(block["is_own"])
+    is_dense = len(ids) * len(names) <= min(_BLOCK_CELLS, len(j) / _DENSE_SHARE)
+    square = _square_dense if is_dense else _square_sparse
+
+    rows = {"i": ids[owners], "targets": [], "flows": [], "unrest": []}
+    for columns, sums in square(owners, widths, j, v):
+        kept, shares = _sharpen(sums, power, retained)
+        rows["targets"].append(names[columns[kept]])
+        rows["flows"].append(shares)
+        rows["unrest"].append(shares.max() / (shares * shares).sum() - 1)
+    return pa.table(rows)
+
+
+def _square_dense(owners: np.ndarray, widths: np.ndarray, j: np.ndarray, v: np.ndarray) -> _Rows:
+    """The columns and values of the square's rows ``owners``, from cells laid out row by row."""
+    matrix = np.zeros((len(widths), max(len(widths), j.max() + 1)))
+    matrix[np.arange(len(widths)).repeat(widths), j] = v
+    for sums in matrix[owners, : len(widths)] @ matrix:
+        yield np.flatnonzero(sums > 0), sums[sums > 0]
+
+
+def _square_sparse(owners: np.ndarray, widths: np.ndarray, j: np.ndarray, v: np.ndarray) -> _Rows:
+    """The same as ``_square_dense``, holding the terms of one row at a time."""
+    columns, values = (np.split(cells, widths.cumsum()[:-1]) for cells in (j, v))
+    slot_of = np.empty(j.max() + 1, np.intp)
+    for owner in owners:
+        selected = columns[owner].tolist()
+        targets = np.concatenate([columns[row] for row in selected])
+        terms = np.concatenate([values[row] for row in selected])
+        terms *= values[owner].repeat(widths[selected])
+        # The terms of a column are summed in the place of one of them, which needs no sorting.
+        slot_of[targets] = np.arange(len(targets))
+        sums = np.bincount(slot_of[targets], terms)
+        slots = np.flatnonzero(sums > 0)
+        yield targets[slots], sums[slots]
+
+
+def _sharpen(row: np.ndarray, power: float, retained: float) -> tuple[np.ndarray, np.ndarray]:
+    """Inflate, prune and rescale a row: which of its flows stay, and what they become."""
+    v = (row / row.max()) ** power
+    rising = np.sort(v)
+    mass = rising.cumsum()
+    n_pruned = mass[:-1].searchsorted((1 - retained) * mass[-1] * _TIE, side="right")
+    kept = v >= rising[n_pruned] * _TIE
+    return kept, v[kept] / v[kept].sum()

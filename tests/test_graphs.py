@@ -164,6 +164,16 @@ def test_markov_clustering_treats_tied_flows_alike_and_keeps_few_tables(spark):
     assert len(tables) > 15 and max(table.n_alive for table in tables) <= 4
 
 
+@pytest.mark.parametrize(("size", "density"), [(100, 0.3), (200, 0.1), (400, 0.05)])
+def test_markov_clustering_keeps_large_sparse_communities_whole(spark, size, density):
+    rng = random.Random(size)
+    pairs = ((i, j) for i in range(4 * size) for j in range(i - i % size, i))
+    edges = {pair for pair in pairs if rng.random() < density} | random_edges(4 * size, size, 6)
+    found = markov.markov_clusters(graph(spark, edges))
+    assert found.select("cluster_id").distinct().count() == 4
+    assert rows_of(found) == [(vertex, vertex - vertex % size, size) for vertex in range(4 * size)]
+
+
 def test_markov_clustering_fails_rather_than_stop_early(spark):
     with pytest.raises(RuntimeError, match="did not come to rest"):
         markov.markov_clusters(graph(spark, random_edges(30, 60, 5)), max_steps=1)
