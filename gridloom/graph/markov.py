@@ -19,12 +19,8 @@ from gridloom.functions.numeric import or_zero
 from gridloom.graph.components import weak_components
 from gridloom.graph.edges import neighbours, vertices
 from gridloom.graph.structure import normalized_adjacency
-from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import Measured, materialize, materialize_measured, scratch, tidy
 
-# Links with a smaller share of their vertex's flow take no part in the first squaring.
-NEGLIGIBLE_FLOW = 1e-3
-
 # Flows this close are equal, so that the order of summing cannot decide a tie.
 _TIE = 1 - 1e-9
 # Blocks are added until the rows that each one selects have about this many cells at most.
@@ -48,9 +44,9 @@ def markov_clusters(
 ) -> DataFrame:
     """``(vertex_id, cluster_id, cluster_size)``, with each cluster named by its smallest vertex.
 
-    Direction is ignored. A higher ``inflation`` gives smaller clusters; the default suits sparse
-    graphs, which the customary 2 breaks into groups of three or four. After each squaring, a row
-    keeps as many of its strongest flows as hold the share ``retained`` of it, and all that tie.
+    Every link takes part, whatever its direction. A higher ``inflation`` gives smaller clusters;
+    the default suits sparse graphs, which the customary 2 breaks into groups of three or four.
+    After each squaring, a row keeps its strongest flows up to the share ``retained``, and all ties.
     The loop ends when every row is within ``tolerance`` of rest, and fails after ``max_steps``.
     """
     if inflation <= 1:
@@ -68,8 +64,9 @@ def markov_clusters(
             blocks = _blocks(flow, measured["n_cells"], measured["n_terms"])
             flow, measured = _save(blocks.groupBy("block").applyInArrow(step, _FLOW))
             if measured["unrest"] < tolerance:
-                attractions = _cells(flow).where(F.col("share") >= F.col("strongest") * _TIE)
-                clusters = weak_components(attractions)
+                # Wide rows come to rest while their flows are equal only within the tolerance.
+                attracts = F.col("share") * (1 + tolerance) >= F.col("strongest") * _TIE
+                clusters = weak_components(_cells(flow).where(attracts))
                 return clusters.toDF("vertex_id", "cluster_id", "cluster_size")
     raise RuntimeError(f"the flow did not come to rest in {max_steps} steps")
 
@@ -79,13 +76,10 @@ def _first_flow(edges: DataFrame) -> DataFrame:
     weights = materialize(normalized_adjacency(materialize(neighbours(edges))))
     per_vertex = weights.unionByName(vertices(edges), allowMissingColumns=True).groupBy("i")
     loop = F.coalesce(F.max("v"), F.lit(1.0))
-    rows = materialize(per_vertex.agg(loop.alias("v"), (loop + or_zero(F.sum("v"))).alias("total")))
-    links = lookup_join(weights, rows.drop("v"), ["i"])
-    kept = links.where(F.col("v") >= NEGLIGIBLE_FLOW * F.col("total")).select("i", "j", "v")
-    packed = kept.union(rows.select("i", "i", "v")).groupBy("i").agg(
-        F.collect_list("j").alias("targets"),
-        F.collect_list("v").alias("flows"),
-        F.sum("v").alias("total"),
+    packed = per_vertex.agg(
+        F.array_append(F.collect_list("j"), F.col("i")).alias("targets"),
+        F.array_append(F.collect_list("v"), loop).alias("flows"),
+        (loop + or_zero(F.sum("v"))).alias("total"),
     )
     return packed.withColumn("flows", F.transform("flows", lambda v: v / F.col("total")))
 

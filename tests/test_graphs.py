@@ -174,6 +174,19 @@ def test_markov_clustering_keeps_large_sparse_communities_whole(spark, size, den
     assert rows_of(found) == [(vertex, vertex - vertex % size, size) for vertex in range(4 * size)]
 
 
+def test_markov_clustering_keeps_the_links_of_vertices_with_many_neighbours(spark):
+    clique = spark.range(1002).toDF("i").crossJoin(spark.range(1002).toDF("j"))
+    found = markov.markov_clusters(clique)
+    assert found.select("cluster_id").distinct().count() == 1
+    assert rows_of(found) == [(vertex, 0, 1002) for vertex in range(1002)]
+
+
+def test_markov_clustering_joins_flows_that_rest_nearly_equal(spark):
+    nearly_a_clique = {(i, j) for i in range(200) for j in range(i) if i // 2 != j // 2}
+    found = markov.markov_clusters(graph(spark, nearly_a_clique))
+    assert found.select("cluster_id").distinct().count() == 1
+
+
 def test_markov_clustering_fails_rather_than_stop_early(spark):
     with pytest.raises(RuntimeError, match="did not come to rest"):
         markov.markov_clusters(graph(spark, random_edges(30, 60, 5)), max_steps=1)
