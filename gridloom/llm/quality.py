@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.kneser_ney import NgramModel, perplexities
-from gridloom.llm.tables import attach, store, store_counted, sum_before
+from gridloom.llm.tables import attach, or_empty, store, store_counted, sum_before
 from gridloom.plans.workspace import tidy
 
 # Values are ranked within buckets that each span a thousandth of their size.
 _BUCKETS_PER_FOLD = 1000
+_WORD_BEFORE_ITSELF = r"(?<!\S)(\S++)\s++(?=\1(?!\S))"
 
 
 @tidy
@@ -16,21 +17,30 @@ def rate_quality(documents: DataFrame, model: NgramModel, quantile: float = 0.9)
     """Per ``(doc_id, lang, text)`` row: ``doc_id, lang, perplexity, threshold, keep``.
 
     A language's threshold is the exact ``quantile`` of all its perplexities, as languages differ in
-    how well the model knows them. Documents up to and at the threshold are kept. Null is a language
-    like any other. A null or empty text has no perplexity and is not kept. Null ids and repeated
-    rows are rated like all others, and further columns are ignored.
+    how well the model knows them. Documents up to and at the threshold are kept, unless most of
+    their words repeat the word before: a common word surprises no model, however often it comes.
+    Null is a language like any other. A null or empty text has no perplexity and is not kept. Null
+    ids and repeated rows are rated like all others, and further columns are ignored.
     """
     if not 0 < quantile <= 1:
         raise ValueError(f"quantile must be above 0 and at most 1, got {quantile}")
-    scores = store(perplexities(documents, model, ["doc_id", "lang"]))
+    marked = documents.select("doc_id", "lang", "text", _is_repetitive().alias("is_repetitive"))
+    scores = store(perplexities(marked, model, ["doc_id", "lang", "is_repetitive"]))
     scores = scores.withColumn("language", F.xxhash64(F.isnull("lang"), "lang"))
     thresholds = store_counted(_quantiles(scores.dropna(subset="perplexity"), quantile))
-    keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+    is_expected = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+    keep = is_expected & ~F.col("is_repetitive")
     return attach(scores, thresholds, ["language"], "left").select(
         "doc_id", "lang", "perplexity", "threshold", keep.alias("keep")
     )
 
 
+def _is_repetitive() -> Column:
+    text = or_empty("text")
+    n_repeats = F.regexp_count(text, F.lit(_WORD_BEFORE_ITSELF))
+    return n_repeats > F.regexp_count(text, F.lit(r"\S+")) / 2
+
+
 def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     """Per language, the lowest perplexity that at least ``quantile`` of its rows do not exceed."""
     values = store(scores.groupBy("language", "perplexity").count())

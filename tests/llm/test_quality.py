@@ -95,6 +95,14 @@ def test_odd_rows_and_thresholds_per_language(spark, model):
         assert {row.threshold for row in own} == {sorted(row.perplexity for row in own)[6]}
 
 
+def test_texts_that_mostly_repeat_a_word_go_whatever_their_perplexity(spark, model):
+    # The stuttering texts are made up for the test.
+    junk = ["kaki " * 200, prose(20, 1) + "\nMono" * 50 + " rari" * 50]
+    clean = [prose(50, 2), "kaki", "kaki kaki", f"{prose(20, 3)} no no no", "ka kaki kakiku kiku"]
+    rated = rate_quality(documents(spark, junk + clean), model, quantile=1)
+    assert rows_of(rated.select("doc_id", "keep")) == [(n, n >= len(junk)) for n in range(7)]
+
+
 def test_empty_tables(spark, model):
     assert rate_quality(documents(spark, []), model).isEmpty()
     ignorant = train_ngram_model(documents(spark, []), order=2)
