@@ -5,6 +5,7 @@ anything. Equal seeds align a document with a benchmark item, and each alignment
 word by word. Everything here is built from DataFrame functions.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -16,7 +17,10 @@ from gridloom.llm.tables import attach, boxed, or_empty, spread, store, store_co
 from gridloom.plans.joins import lookup_join, pair_join
 from gridloom.plans.workspace import tidy
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+_LETTER = r"\p{L}\p{N}\p{M}"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Naming a-z first spares the commonest letters the search for their script.
+_WORD = rf"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]\p{{M}}*"
 # Ids may be null, or repeat with other texts, so a document is known by its id and text together.
 _IDENTITY = ["id_hash", "text_hash"]
 
@@ -55,10 +59,11 @@ def find_overlaps(
 
     Returns ``(doc_id, item_id, start_word, end_word, matched_words)``: the stretch of the document
     from its first to its last overlapping window, and how many words in it equal the item's. Words
-    are runs of letters and digits, compared without case. An item shorter than the window must
-    occur whole and unchanged; one shorter than every mask is no evidence and never matches. Null
-    and empty texts match nothing, documents and items without id count, repeated rows count once,
-    and other columns are ignored.
+    are runs of letters and digits, compared without case; in scripts without spaces, such as
+    Chinese, each character is a word. An item shorter than the window must occur whole and
+    unchanged. One shorter than every mask is no evidence and never matches; a warning tells how
+    many there are. Null and empty texts match nothing, documents and items without id count,
+    repeated rows count once, and other columns are ignored.
     """
     return _overlaps(documents, benchmark, rule).drop(*_IDENTITY).distinct()
 
@@ -96,6 +101,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     texts = texts.withColumns(_identity())
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", _words())
+    _warn_of_seedless(items, rule)
 
     known = store_counted(_seeds(items, ["item"], rule).withColumnRenamed("at", "item_at"))
     seeds = _seeds(texts.select(*_IDENTITY, _words()), _IDENTITY, rule)
@@ -116,6 +122,12 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     return _verify(lookup_join(store(excerpts), items, ["item"]), rule)
 
 
+def _warn_of_seedless(items: DataFrame, rule: OverlapRule) -> None:
+    least = min(map(len, rule.masks))
+    if n_items := items.where(F.size("words") < least).count():
+        warnings.warn(f"{n_items} benchmark items have under {least} words and cannot match")
+
+
 def _identity() -> dict[str, Column]:
     return dict(zip(_IDENTITY, [F.xxhash64("doc_id"), F.xxhash64(or_empty("text"))]))
 

@@ -86,6 +86,21 @@ def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark):
     assert rows_of(kept) == [(None, clean), (7, clean)]
 
 
+def test_passages_of_scripts_without_spaces_are_found(spark):
+    # These sentences are made up for the test.
+    chinese, japanese = "小明每天早上骑自行车去河边的学校上课", "ねこはまいあさテラスでミルクをのみます"
+    texts = [f"abc据说{chinese}呢", chinese.replace("河", "海"), f"うちの{japanese}よ", chinese[::-1]]
+    benchmark = frame_of(spark, "benchmark", enumerate([chinese, japanese]))
+    found = find_overlaps(documents(spark, texts), benchmark)
+    assert rows_of(found) == [(0, 0, 3, 21, 18), (1, 0, 0, 18, 17), (2, 1, 3, 22, 19)]
+
+
+def test_items_too_short_to_match_are_reported(spark):
+    benchmark = frame_of(spark, "benchmark", enumerate([prose(6, 1), prose(7, 2), None]))
+    with pytest.warns(UserWarning, match="2 benchmark items have under 7 words"):
+        flag_contamination(documents(spark, ["a"]), benchmark)
+
+
 def test_empty_tables(spark):
     nothing, item = (frame_of(spark, "benchmark", rows) for rows in ([], [(0, prose(20, 0))]))
     assert rows_of(flag_contamination(documents(spark, ["a"]), nothing)) == [(0, False, 0)]
