@@ -1,17 +1,21 @@
-"""Arrow columns as NumPy arrays and back, without a Python object per row."""
+"""Arrow batches as NumPy arrays, or as a stream of rows, and back."""
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
 # Kernels take this much text at a time. Their working arrays are some tens of times as large.
 SLICE_BYTES = 2**21
 
+_ROWS_AT_ONCE = 128
+
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and the offsets of its rows in them."""
@@ -33,6 +37,14 @@ def unpack(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.require(data.view(dtype), requirements="A"), offsets // np.dtype(dtype).itemsize
 
 
+def padded(column: pa.Array, width: int = 0, fill: int = 0) -> np.ndarray:
+    """A list column without nulls as a matrix that is at least ``width`` wide."""
+    lengths, values = column.value_lengths().to_numpy(), column.flatten().to_numpy()
+    matrix = np.full((len(column), lengths.max(initial=width)), fill, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
     return np.append(0, np.cumsum(lengths, dtype=np.int64))
@@ -50,6 +62,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], changes, [len(values)]]) if len(values) else np.zeros(1, np.int64)
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones stand right before it."""
+    lengths = np.diff(run_offsets(values))
+    return ranges(np.zeros_like(lengths), lengths)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit numbers one to one, with the constants of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -76,3 +94,24 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Bat
 
     for value, run in groupby(parts(), key=lambda part: part[0]):
         yield value, (batch for _, batch in run)
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples of Python values, of which only a few exist at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from zip(*batch[start : start + _ROWS_AT_ONCE].to_pydict().values())
+
+
+def batches_of(
+    produce: Callable[[Batches], Iterator[tuple]], schema: str
+) -> Callable[[Batches], Batches]:
+    """Make a function that yields tuples fit for ``mapInArrow``."""
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def batched(batches: Batches) -> Batches:
+        rows = produce(batches)
+        while part := list(islice(rows, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_struct_array(pa.array(part, fields))
+
+    return batched

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.graph.components import weak_components
 from gridloom.llm import blocks
 from gridloom.llm.buffers import Batches, pack, run_offsets, runs, unpack
+from gridloom.llm.linking import lowest_labels, relabel, spanning_edges
 from gridloom.llm.tables import (
     Counted,
     attach,
@@ -121,10 +121,10 @@ def _classes(documents: DataFrame, rule: Resemblance) -> Counted:
         sets = store(attach(sketches.select("node", "keys", "weights"), involved, ["node"]))
         tables.keep_only(nodes, members, sets)
 
-    labels = _components(_links(_leader_tiles(members, rule), sets, rule))
-    members = store(_relabel(members.withColumn("label", F.col("node")), labels))
-    merged = _components(_links(_cross_tiles(members, rule), sets, rule))
-    nodes = store(_relabel(_relabel(nodes.withColumn("label", F.col("node")), labels), merged))
+    labels = lowest_labels(_links(_leader_tiles(members, rule), sets, rule))
+    members = store(relabel(members.withColumn("label", F.col("node")), labels))
+    merged = lowest_labels(_links(_cross_tiles(members, rule), sets, rule))
+    nodes = store(relabel(relabel(nodes.withColumn("label", F.col("node")), labels), merged))
 
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))
     shared = nodes.groupBy("label").agg(first.alias("first"), F.count("*").alias("n_texts"))
@@ -286,7 +286,7 @@ def _links(tiles: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
             similarity = weighted_jaccard(keys, weights, offsets, n_left)
             left, right = np.nonzero(similarity >= rule.threshold - _ROUNDING)
             if len(left):
-                edges.append(_spanning_edges(labels, left, right + n_left))
+                edges.append(spanning_edges(labels, left, right + n_left))
             if len(edges) == _TILES_PER_BATCH:
                 yield pa.record_batch(list(np.hstack(edges)), ["i", "j"])
                 edges.clear()
@@ -296,26 +296,3 @@ def _links(tiles: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     filled = tiles.join(sets, "node").repartition(shuffle_tasks(sets.sparkSession), "tile")
     links = filled.sortWithinPartitions("tile", "side").mapInArrow(verify, "i bigint, j bigint")
     return links.distinct()
-
-
-def _spanning_edges(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """An edge from each label to the lowest that the linked rows of a tile connect it with."""
-    names, rows = np.unique(labels, return_inverse=True)
-    left, right, lowest = rows[left], rows[right], np.arange(len(names))
-    while (lowest[left] != lowest[right]).any():
-        both = np.minimum(lowest[left], lowest[right])
-        np.minimum.at(lowest, left, both)
-        np.minimum.at(lowest, right, both)
-        lowest = lowest[lowest]
-    return np.stack([names, names[lowest]])[:, names != names[lowest]]
-
-
-def _components(links: DataFrame) -> Counted:
-    """Each linked ``label`` and the ``lowest`` that it is connected with."""
-    components = weak_components(store(links))
-    return store_counted(components.select("vertex_id", "component_id").toDF("label", "lowest"))
-
-
-def _relabel(rows: DataFrame, components: Counted) -> DataFrame:
-    joined = attach(rows, components, ["label"], "left")
-    return joined.withColumn("label", F.coalesce("lowest", "label")).drop("lowest")

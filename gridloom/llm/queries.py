@@ -15,6 +15,7 @@ from gridloom.llm import (
     quality,
     secret_scan,
     sharding,
+    simhash,
     site_templates,
     token_records,
 )
@@ -26,7 +27,8 @@ TABLES = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -146,3 +148,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the blocks of the weighted mix hold."""
     mix = mixing.plan_mix(table(spark, data_dir, "documents"), RECIPE)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id that links of 3 bits reach."""
+    linked = simhash.link_fingerprints(simhash.fingerprints(table(spark, data_dir, "documents")))
+    return linked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

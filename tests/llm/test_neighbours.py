@@ -8,9 +8,13 @@ import pytest
 from gridloom.llm import queries
 from gridloom.llm.dimension_scan import Vectors, scan
 from gridloom.llm.neighbours import build_index, measure_recall, search
+from gridloom.plans.workspace import small_frame
 from tests.frames import rows_of
 from tests.llm import corpora
-from tests.llm.corpora import frame_of
+
+
+def embedded(spark, rows):
+    return small_frame(spark, rows, "vec_id bigint, embedding array<double>")
 
 
 def brute_force(vectors: dict[int, list[float]], query_ids: list[int], k: int = 10) -> list[tuple]:
@@ -43,7 +47,7 @@ def test_the_sample_embeddings(spark, sample_dir):
 
 def test_clustered_vectors_need_few_probes(spark, nothing_is_small):
     vectors = dict(enumerate(clustered(2000, 40).tolist()))
-    embeddings = frame_of(spark, "embeddings", vectors.items())
+    embeddings = embedded(spark, vectors.items())
     index = build_index(embeddings, sample_values=40_000)
     asked = embeddings.where("vec_id % 20 = 0")
     assert index.entries.count() == 2000
@@ -68,20 +72,20 @@ def test_odd_rows(spark):
     usable = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [1.0, 0.0], -4: [1e30, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*usable.items(), (1, [0.0, 1.0]), (None, [1.0, 1.0]), *enumerate(odd, 10)]
-    embeddings = corpora.with_clashing_columns(frame_of(spark, "embeddings", rows))
+    embeddings = corpora.with_clashing_columns(embedded(spark, rows))
     found = rows_of(search(build_index(embeddings), embeddings))
     assert found == brute_force(usable, sorted(usable))
 
 
 def test_ties_among_many_copies_and_lists_that_are_too_short(spark):
     vectors = {n: [1.0, 2.0] if n < 300 else [50.0, n] for n in range(304)}
-    embeddings = frame_of(spark, "embeddings", vectors.items())
+    embeddings = embedded(spark, vectors.items())
     asked = embeddings.where("vec_id IN (0, 299, 303)")
     found = search(build_index(embeddings), asked, n_probes=1, tile_rows=32)
     assert rows_of(found) == brute_force(vectors, [0, 299, 303])
 
 
 def test_empty_tables(spark):
-    nothing, one = frame_of(spark, "embeddings", []), frame_of(spark, "embeddings", [(0, [1.0])])
+    nothing, one = embedded(spark, []), embedded(spark, [(0, [1.0])])
     for indexed, asked in ((nothing, one), (one, nothing), (one, one)):
         assert search(build_index(indexed), asked).isEmpty()
