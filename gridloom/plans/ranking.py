@@ -1,12 +1,17 @@
-"""Choosing rows within groups. Each plan reduces a group inside every task before it shuffles."""
+"""Choosing and numbering rows, without ever bringing a whole group into one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.plans.workspace import materialize
 from gridloom.schemas import Keys
 
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
 
 def keep_highest(rows: DataFrame, keys: Keys, order_by: str) -> DataFrame:
     """Per key, the row with the highest ``order_by``. Rows that tie must be copies."""
@@ -29,6 +34,19 @@ def top_per_group(rows: DataFrame, keys: Keys, order: Sequence[Column], k: int)
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def numbered(rows: DataFrame, order: Keys, name: str) -> tuple[DataFrame, int]:
+    """The rows with their place in an ``order``, gapless from 0, and how many there are.
+
+    Tasks sort and number ranges of the rows. Only the sizes of those ranges are collected.
+    """
+    ranges = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(ranges.groupBy(partition).count().collect())
+    starts = [0, *accumulate(sizes.get(n, 0) for n in range(max(sizes, default=0) + 1))]
+    start = F.get(F.expr(f"array({'L, '.join(map(str, starts))}L)"), partition)
+    return ranges.withColumn(name, start + F.col(name) % 2**_ROW_BITS), starts[-1]
+
+
 def first_gap(groups: DataFrame, taken: DataFrame, column: str) -> DataFrame:
     """Per row of ``groups``, the smallest whole number from 0 that ``taken`` lacks in ``column``.
 

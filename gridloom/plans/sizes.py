@@ -1,24 +1,20 @@
 """How large a DataFrame is, on disk and in memory."""
 
-import math
+from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gridloom.functions.numeric import or_zero
 from gridloom.plans.workspace import computing_session
-from gridloom.sources.folders import parquet_rows
 
 _WORD = 8
 _VARIABLE = ArrayType | BinaryType | MapType | StringType | StructType
 # Spark's broadcast limit is meant for file sizes. Decoded values may take this many times as much.
 _DECODED_ALLOWANCE = 2
-# These steps give no more rows than they are given, or else a single one.
-_NARROWING = frozenset("Aggregate Filter Project RepartitionByExpression Sort Union Window".split())
-# Reading more footers than this, one after another, takes longer than a job.
-_MAX_FOOTERS = 16
+
+_verdicts: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
 
 
 def planned_bytes(frame: DataFrame) -> int:
@@ -37,36 +33,19 @@ def looks_small(frame: DataFrame) -> bool:
     return _broadcast_limit(frame) >= 0 and planned_bytes(frame) <= _broadcast_limit(frame)
 
 
-def row_bound(frame: DataFrame) -> float:
-    """The most rows that a DataFrame can have, by its Parquet footers; infinite if unknown."""
-    return _row_bound(frame.sparkSession, frame._jdf.queryExecution().optimizedPlan())
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a DataFrame looks small, and decodes to at most twice the session's broadcast limit.
 
-    Repetitive values compress a thousandfold, so the decoded size has to be proven. Footers do that
-    for few enough rows of fixed width. Anything else is measured by a single task, which stops at
-    more rows than could fit.
+    Repetitive values compress a thousandfold, so the decoded size is measured, once per DataFrame.
+    A single task does that, and stops at more rows than could fit.
     """
     if not looks_small(frame):
         return False
     limit = _DECODED_ALLOWANCE * _broadcast_limit(frame)
-    is_fixed = not any(isinstance(field.dataType, _VARIABLE) for field in frame.schema)
-    if is_fixed and row_bound(frame) * _WORD * len(frame.schema) <= limit:
-        return True
-    return decoded_bytes(frame.coalesce(1).limit(limit // _WORD + 1)) <= limit
-
-
-def _row_bound(spark: SparkSession, plan: JavaObject) -> float:
-    step = plan.nodeName()
-    if step in _NARROWING:
-        inputs = plan.children()
-        return max(1, sum(_row_bound(spark, inputs.apply(n)) for n in range(inputs.size())))
-    if step != "LogicalRelation" or plan.relation().toString() != "parquet":
-        return math.inf
-    files = plan.relation().inputFiles()
-    return parquet_rows(spark, files) if len(files) <= _MAX_FOOTERS else math.inf
+    known = _verdicts.setdefault(frame, {})
+    if limit not in known:
+        known[limit] = decoded_bytes(frame.coalesce(1).limit(limit // _WORD + 1)) <= limit
+    return known[limit]
 
 
 def _broadcast_limit(frame: DataFrame) -> int:

@@ -1,6 +1,5 @@
 """The shared plan shapes: balanced joins, grids, ranking, loops and the workspace."""
 
-import math
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +12,7 @@ from gridloom.plans import joins, sizes, workspace
 from gridloom.plans.grids import cell_grid
 from gridloom.plans.iteration import add_terms, pinned
 from gridloom.plans.packing import BUFFER_VALUES, pack_arrays
-from gridloom.plans.ranking import first_gap, keep_highest, top_per_group
+from gridloom.plans.ranking import first_gap, keep_highest, numbered, top_per_group
 from gridloom.plans.workspace import checkpoint, materialize, small_frame
 from tests.frames import physical_plan, rows_of, written_tables
 
@@ -84,21 +83,11 @@ def test_a_side_that_only_looks_small_is_not_broadcast(spark):
             assert "Broadcast" not in physical_plan(join(*sides, ["id"]))
 
 
-def test_footers_bound_only_plans_that_cannot_add_rows(spark, tmp_path):
-    path = str(tmp_path / "50% of é")
-    spark.range(0, 100, numPartitions=3).write.parquet(path)
-    rows = spark.read.parquet(path)
-    assert sizes.row_bound(rows.where("id > 5").groupBy(F.col("id") % 7).count()) == 100
-    assert sizes.row_bound(rows.union(rows)) == 200
-    repeated = rows.select(F.explode(F.array_repeat("id", 9)))
-    for unknown in (repeated, rows.join(rows, "id"), spark.read.text(path)):
-        assert sizes.row_bound(unknown) == math.inf
-
-
-def test_few_fixed_width_rows_are_not_measured(spark, monkeypatch):
+def test_a_side_is_measured_once_and_by_its_decoded_size(spark, monkeypatch):
     few, many = (materialize(spark.range(n).selectExpr("0L AS k")) for n in (10, 10**6))
     with settings.overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1mb"}):
         assert sizes.looks_small(many) and not sizes.fits_broadcast(many)
+        assert sizes.fits_broadcast(few)
         monkeypatch.setattr(few, "coalesce", None)
         assert sizes.fits_broadcast(few)
 
@@ -143,6 +132,12 @@ def test_top_per_group_limits_groups_before_the_shuffle(spark):
     assert rows_of(best.where("k = 0")) == [(0, 96, 2), (0, 98, 1)]
 
 
+def test_numbered_is_gapless_over_many_ranges(spark):
+    with settings.overriding(spark, NO_BROADCAST):
+        rows, count = numbered(spark.range(5000).selectExpr("id * 37 % 5000 AS k"), ["k"], "place")
+    assert (rows_of(rows), count) == ([(k, k) for k in range(5000)], 5000)
+
+
 def test_first_gap(spark):
     groups = small_frame(spark, [(1,), (2,), (3,)], "g int")
     taken = [(1, 0), (1, 1), (1, 1), (1, 3), (2, 10**17)]
