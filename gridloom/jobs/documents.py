@@ -80,10 +80,13 @@ def load_store(
     quarantine_path: str,
     shards: int = DEFAULT_SHARDS,
     batches: int = 2,
+    keep_stored: bool = False,
 ) -> DataFrame:
     """Bulk-load document requests into a fresh store, upserting batch by batch.
 
-    A batch is a range of request numbers, so it reads only its own part of a sorted table.
+    A batch is a range of request numbers, so it reads only its own part of a sorted table. The new
+    store takes the place of an existing one once it is complete. With ``keep_stored``, the requests
+    are upserted into the stored documents instead.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
@@ -92,17 +95,15 @@ def load_store(
     valid = quarantine(requests, document_fault(), quarantine_path)
     store = DocumentStore(spark, store_path, shards)
     cuts = [first + (last + 1 - first) * n // batches for n in range(batches + 1)]
-    for number, (start, stop) in enumerate(pairwise(cuts)):
-        load = store.upsert if number else store.replace
-        load(valid.where(F.col("seq").between(start, stop - 1)))
-    store.compact()
+    load = store.upsert if keep_stored else store.replace
+    load(*(valid.where(F.col("seq").between(start, stop - 1)) for start, stop in pairwise(cuts)))
     return store.read()
 
 
 def _load_operand(
     spark: SparkSession, path: str, name: str, size: int, quarantine_path: str
 ) -> tuple[DataFrame, int]:
-    requests = read_documents(spark, path).where(F.col("matrix") == name)
+    requests = read_documents(spark, path, name)
     is_outside = F.greatest("doc.row", "doc.col") > size
     fault = F.coalesce(document_fault(), F.when(is_outside, "out_of_range"))
     writes = from_cell_documents(quarantine(requests, fault, quarantine_path))

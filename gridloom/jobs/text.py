@@ -13,7 +13,7 @@ from gridloom.graph.shallow import is_shallow
 from gridloom.operators.algebra import matmul, matrix_square, matvec, row_of_square
 from gridloom.operators.cells import merge_duplicates
 from gridloom.operators.documents import from_cell_documents, to_cell_documents
-from gridloom.operators.profile import compare_matrices, shape_of, tile_fullness
+from gridloom.operators.profile import compare_matrices, tile_fullness
 from gridloom.operators.tiles import DEFAULT_TILE_SIZE, PRODUCT_TILE_SIZE, block_matmul
 from gridloom.plans.workspace import materialize
 from gridloom.schemas import DOCUMENTS, LINES, Shape
@@ -126,12 +126,11 @@ def profile_tiles(
 
     Invalid lines go to the table ``matrix`` in ``quarantine_path``, and other tables there stay.
     """
-    lines = text.read_numbered(spark, matrix_path, parse_cell_lines)
-    valid = quarantine(lines, text.line_fault(), f"{quarantine_path}/matrix")
-    cells, shape = merge_duplicates(valid, "last", "line_no"), shape_of(valid)
+    lines, n_lines, shape = text.read_cell_lines(spark, matrix_path)
+    cells = _last_cells(lines, f"{quarantine_path}/matrix")
     max_i, max_j = (F.lit(length - 1 if length else None).cast("bigint") for length in shape)
     return tile_fullness(cells, shape, tile_size).select(
-        F.lit(lines.count()).cast("bigint").alias("n_lines"),
+        F.lit(n_lines).cast("bigint").alias("n_lines"),
         max_i.alias("max_i"),
         max_j.alias("max_j"),
         (max_i == max_j).alias("is_square"),
@@ -164,5 +163,10 @@ def ingest_cells(
 
 
 def _load_matrix(spark: SparkSession, path: str, quarantine_path: str) -> tuple[DataFrame, Shape]:
-    cells = text.load_cells(spark, path, quarantine_path)
-    return merge_duplicates(cells, "last", "line_no"), shape_of(cells)
+    lines, _, shape = text.read_cell_lines(spark, path)
+    return _last_cells(lines, quarantine_path), shape
+
+
+def _last_cells(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    valid = quarantine(lines, text.line_fault(), quarantine_path)
+    return merge_duplicates(valid, "last", "line_no")

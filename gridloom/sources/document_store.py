@@ -1,15 +1,27 @@
-"""A sharded store of cell documents, with one document per matrix and id."""
+"""A sharded store of cell documents, with one document per matrix and id.
+
+The store is a plain Parquet table with a folder per matrix and shard, so any tool can read it. Each
+change is published whole, by ``gridloom.sources.folders.replacing``: the folder holds the current
+documents and no others, whichever process wrote them.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom import schemas
 from gridloom.operators.documents import latest_documents
-from gridloom.sources.sharded import with_shard
-from gridloom.sources.versioned import VersionedTable
+from gridloom.plans.workspace import materialize, scratch, small_frame
+from gridloom.sources.folders import exists, folder_label, replacing
+from gridloom.sources.sharded import folder_writer, with_shard
 
 DEFAULT_SHARDS = 8
 
+_REQUEST = ["seq", "matrix", "id", "doc"]
+_STORED = f"{schemas.DOCUMENT_REQUESTS}, matrix_folder string, shard int"
+
 
 class DocumentStore:
     """Holds valid requests ``(seq, matrix, id, doc)``; the highest ``seq`` per id wins.
@@ -19,42 +31,58 @@ class DocumentStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, shards: int = DEFAULT_SHARDS):
+        self._spark = spark
+        self._path = path
         self._shards = shards
-        schema = f"{schemas.DOCUMENT_REQUESTS}, shard int"
-        self._table = VersionedTable(spark, path, schema, self._resolve, ["matrix", "shard"])
-
-    def replace(self, requests: DataFrame) -> None:
-        """Start the store afresh with these requests."""
-        self._table.replace(self._resolve(requests))
-
-    def upsert(self, requests: DataFrame) -> None:
-        """Add new ids, and overwrite those for which a request is later than the stored one."""
-        self._table.upsert(self._resolve(requests), self._table.next_version())
-
-    def compact(self) -> None:
-        """Rewrite the shards so that they hold each id once."""
-        self._table.compact()
-
-    def exists(self) -> bool:
-        """Whether anything, even an empty batch, has been loaded."""
-        return self._table.next_version() > 0
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier runs that are no longer part of the store."""
-        return self._table.superseded()
-
-    def read(self) -> DataFrame:
-        """The stored documents as ``(seq, matrix, id, doc, shard)``."""
-        return self._table.read()
-
-    def _resolve(self, requests: DataFrame) -> DataFrame:
-        winners = latest_documents(requests.where(F.col("doc.val") != 0))
-        return with_shard(winners, ["id"], self._shards)
-
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``(seq, matrix, id, doc)`` from a document store or from a Parquet table of requests."""
-    store = DocumentStore(spark, path)
-    if store.exists():
-        return store.read().drop("shard")
-    return spark.read.schema(schemas.DOCUMENT_REQUESTS).parquet(path)
+    def replace(self, *batches: DataFrame) -> None:
+        """Start the store afresh, and upsert the batches in turn. A failure changes nothing.
+
+        All but the last are staged in the shared folder. Staged tables merge like the digits of a
+        binary counter, so a document is rewritten only once per doubling of the batches.
+        """
+        *earlier, last = batches or [small_frame(self._spark, [], schemas.DOCUMENT_REQUESTS)]
+        with scratch() as tables, replacing(self._spark, self._path) as draft:
+            try:
+                staged: list[DataFrame] = []
+                for number, batch in enumerate(earlier, 1):
+                    n_kept = number.bit_count() - 1
+                    staged[n_kept:] = [materialize(_upserted([*staged[n_kept:], batch]))]
+                    tables.keep_only(*staged)
+                documents = with_shard(_upserted([*staged, last]), ["id"], self._shards)
+                folder_writer(documents, ["matrix", "shard"]).parquet(draft)
+            finally:
+                tables.keep_only()
+
+    def upsert(self, *batches: DataFrame) -> None:
+        """Add new ids, and overwrite those for which a request is later than the stored one.
+
+        Each call rewrites the store, so pass all the batches at hand together.
+        """
+        self.replace(*batches, self.read())
+
+    def read(self, matrix: str | None = None) -> DataFrame:
+        """The documents as ``(seq, matrix, id, doc, shard)``: of all matrices, or of one."""
+        if not exists(self._spark, self._path):
+            return small_frame(self._spark, [], _STORED).drop("matrix_folder")
+        return _scan(self._spark, self._path, matrix).select(*_REQUEST, "shard")
+
+
+def read_documents(spark: SparkSession, path: str, matrix: str | None = None) -> DataFrame:
+    """``(seq, matrix, id, doc)`` of all matrices or one, from a store or a table of requests."""
+    return _scan(spark, path, matrix).select(_REQUEST)
+
+
+def _scan(spark: SparkSession, path: str, matrix: str | None) -> DataFrame:
+    rows = spark.read.schema(_STORED).parquet(path)
+    if matrix is None:
+        return rows
+    named = rows.withColumn("wanted", F.lit(matrix)).where("matrix = wanted")
+    # A table of requests has no such folders.
+    folder = F.col("matrix_folder")
+    return named.where(folder.isNull() | (folder == folder_label(named, "wanted")))
+
+
+def _upserted(batches: Sequence[DataFrame]) -> DataFrame:
+    requests = reduce(DataFrame.union, (batch.select(_REQUEST) for batch in batches))
+    return latest_documents(requests.where(F.col("doc.val") != 0))

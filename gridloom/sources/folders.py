@@ -1,15 +1,18 @@
 """Folders on any file system that Spark can reach, and the names given to them."""
 
 import re
-from collections.abc import Iterable, Iterator
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gridloom.schemas import Keys
+# Replaced output is kept in this folder, beside the path that it had. Readers skip such names.
+REPLACED = "_replaced"
 
 # What a finished or stopped write leaves: parts, markers, checksums, drafts and partition folders.
 _WRITTEN = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
@@ -21,27 +24,6 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def parquet_rows(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The number of rows in some Parquet files, from their footers alone."""
-    uri, path, file, options, reader = (
-        getattr(spark._jvm, name)
-        for name in (
-            "java.net.URI",
-            "org.apache.hadoop.fs.Path",
-            "org.apache.parquet.hadoop.util.HadoopInputFile",
-            "org.apache.parquet.HadoopReadOptions",
-            "org.apache.parquet.hadoop.ParquetFileReader",
-        )
-    )
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    reading = options.builder(conf).build()
-    n_rows = 0
-    for name in uris:
-        with closing(reader.open(file.fromPath(path(uri(name)), conf), reading)) as footer:
-            n_rows += footer.getRecordCount()
-    return n_rows
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
@@ -65,34 +47,61 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def replacing_writer(rows: DataFrame, path: str, folders: Keys = ()) -> DataFrameWriter:
-    """A writer for ``path`` that replaces earlier output, also the subfolders that get no new rows.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a draft folder to write, which takes the place of ``path`` when the block is done.
+
+    Until then, readers see the earlier output, and a failure leaves it in place. It is never
+    deleted, but set aside; see ``replaced_outputs``. The path is absent for the moment between the
+    two moves, and must have only one writer at a time.
 
     Raises ``FileExistsError`` if ``path`` is a file, or a folder that holds anything but the output
-    of a write, so that a mistaken path costs nobody their files.
+    of a write, so that a mistaken path disturbs nobody's files.
     """
-    system, location = locate(rows.sparkSession, path)
+    system, location = locate(spark, path)
 
     def n_entries(pattern: str) -> int:
-        _, entries = locate(rows.sparkSession, f"{glob_escape(path)}/{pattern}")
-        return len(system.globStatus(entries) or ())
-
-    if system.exists(location):
-        if system.isFile(location) or n_entries("*") > n_entries(_WRITTEN):
-            raise FileExistsError(f"{path} holds more than earlier output, and is not replaced")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*folders) if folders else writer
+        return len(system.globStatus(locate(spark, f"{glob_escape(path)}/{pattern}")[1]) or ())
+
+    def move(source: JavaObject, target: JavaObject) -> None:
+        if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    is_taken = system.exists(location)
+    if is_taken and (system.isFile(location) or n_entries("*") > n_entries(_WRITTEN)):
+        raise FileExistsError(f"{path} holds more than earlier output, and is not replaced")
+    parent, name = _parent_and_name(spark, path)
+    _, draft = locate(spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+    try:
+        yield draft.toString()
+    except BaseException:
+        system.delete(draft, True)
+        raise
+    if is_taken:
+        moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        move(location, locate(spark, f"{parent}/{REPLACED}/{name}/{moment}")[1])
+    move(draft, system.makeQualified(location))
+    spark.catalog.refreshByPath(path)
+
+
+def replaced_outputs(spark: SparkSession, path: str) -> list[str]:
+    """The earlier contents of a path, oldest first, for its owner to restore or to clear."""
+    parent, name = _parent_and_name(spark, path)
+    return sorted(matching_paths(spark, glob_escape(f"{parent}/{REPLACED}/{name}") + "/*"))
 
 
 def replace_table(rows: DataFrame, path: str) -> None:
-    """Write a Parquet table in place of an earlier one."""
-    replacing_writer(rows, path).parquet(path)
+    """Write a Parquet table in place of an earlier one, which ``rows`` may be derived from."""
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> None:
-    """Write each DataFrame as a Parquet table of its name, replacing an earlier one."""
-    for name, rows in tables.items():
-        replace_table(rows, f"{folder}/{name}")
+    """Write each DataFrame as a Parquet table of its name. None is replaced before all are done."""
+    with ExitStack() as drafts:
+        for name, rows in tables.items():
+            draft = drafts.enter_context(replacing(rows.sparkSession, f"{folder}/{name}"))
+            rows.write.parquet(draft)
 
 
 def folder_label(rows: DataFrame, name: str) -> Column:
@@ -112,3 +121,9 @@ def folder_label(rows: DataFrame, name: str) -> Column:
 def unescape(path: Column) -> Column:
     """Resolve the percent escapes of a path, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    system, location = locate(spark, path)
+    parent, _, name = system.makeQualified(location).toString().rpartition("/")
+    return parent, name

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from gridloom import schemas
 from gridloom.schemas import Keys
-from gridloom.sources.folders import folder_label, replacing_writer
+from gridloom.sources.folders import folder_label, replacing
 
 
 def with_shard(rows: DataFrame, key: Keys, shards: int) -> DataFrame:
@@ -16,16 +16,16 @@ def with_shard(rows: DataFrame, key: Keys, shards: int) -> DataFrame:
     return rows.withColumn("shard", F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int"))
 
 
-def folder_writer(rows: DataFrame, path: str, folders: Keys) -> DataFrameWriter:
-    """A replacing writer with a subfolder per value of ``folders``. A large one gets many tasks.
+def folder_writer(rows: DataFrame, folders: Keys) -> DataFrameWriter:
+    """A writer that makes a subfolder per value of ``folders``. A large one gets many tasks.
 
     A text column ``x`` stays in the files, and its subfolders are named ``x_folder=<label>``.
     """
+    if not folders:
+        return rows.write
     is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in folders}
     labels = {f"{n}_folder" if is_text[n] else n: folder_label(rows, n) for n in folders}
-    if labels:
-        rows = rows.withColumns(labels).hint("rebalance", *labels)
-    return replacing_writer(rows, path, list(labels))
+    return rows.withColumns(labels).hint("rebalance", *labels).write.partitionBy(*labels)
 
 
 def write_matrix_table(cells: DataFrame, path: str, shards: int, by: Keys = ()) -> None:
@@ -34,7 +34,8 @@ def write_matrix_table(cells: DataFrame, path: str, shards: int, by: Keys = ())
     Shards go by both coordinates, so a heavy row or column is spread over all of them.
     """
     sharded = with_shard(cells.select(*by, "i", "j", "v"), ["i", "j"], shards)
-    folder_writer(sharded, path, [*by, "shard"]).parquet(path)
+    with replacing(cells.sparkSession, path) as draft:
+        folder_writer(sharded, [*by, "shard"]).parquet(draft)
 
 
 def read_matrix_table(spark: SparkSession, path: str, by: Keys = ()) -> DataFrame:

@@ -8,24 +8,37 @@ whose name starts with ``_`` or ``.``, so one that is not a known marker fails t
 import re
 from collections.abc import Callable
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions import parsing
-from gridloom.functions.numeric import Operand, as_column
+from gridloom.functions.numeric import Operand, as_column, or_zero
 from gridloom.operators.cells import dense_segments, segment_value
 from gridloom.plans.grids import segment_columns
 from gridloom.plans.joins import lookup_join, tasks_for
 from gridloom.plans.workspace import materialize, materialize_measured
 from gridloom.schemas import Keys, Shape
-from gridloom.sources.folders import folder_label, matching_paths, replacing_writer, unescape
+from gridloom.sources.folders import folder_label, matching_paths, replacing, unescape
 from gridloom.sources.quarantine import quarantine
 
 # Spark pads part numbers to five digits; more files than this would not sort by name.
 _MAX_SORTED_FILES = 100_000
 # The hidden files and folders that writers leave beside their text, and that hold none themselves.
-_MARKER = re.compile(r"_SUCCESS|_temporary|_names|_index|\..*\.crc|\.spark-staging-.*|\.DS_Store")
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_names|_index|_replaced|_draft-.*|\..*\.crc|\.spark-staging-.*|\.DS_Store"
+)
+# The offsets of up to this many splits, at three numbers each, are broadcast.
+_BROADCAST_SPLITS = 2**20
+
+
+class CellLines(NamedTuple):
+    """Numbered lines, how many there are, and the shape that the valid ones span."""
+
+    lines: DataFrame
+    n_lines: int
+    shape: Shape
 
 
 def read_coo_text(spark: SparkSession, path: str, index_base: int = 0) -> DataFrame:
@@ -84,28 +97,20 @@ def read_numbered(
     ``line_no`` in the folder, both from 0. ``line`` keeps the text of invalid lines only. With
     ``many_folders`` the path may hold several folders, each numbered by itself.
 
-    Lines are not shuffled. Each task numbers its own splits, and a running total over one row per
-    split gives the offsets. These are broadcast: three numbers per split are less than Spark holds
-    to plan the scan. The parsed lines are saved first, so both uses see the same splits.
+    Each task numbers its own splits, and a running total over one row per split gives the offsets.
+    Up to a million of those are broadcast, so that lines are not shuffled. The parsed lines are
+    saved first, so both uses see the same splits.
     """
-    lines = _scan(spark, path).withColumn("serial", F.monotonically_increasing_id())
-    parsed = materialize(parse(lines).withColumn("line", F.when(F.isnull("v"), F.col("line"))))
-    offsets, span = materialize_measured(
-        _split_offsets(parsed), first=F.min("folder"), last=F.max("folder")
-    )
-    if span["first"] != span["last"] and not many_folders:
-        raise ValueError(f"{path} holds text in more than one folder, so it has no line order")
+    return _numbered(materialize(_parsed(spark, path, parse)), path, many_folders)
 
-    key = F.xxhash64("uri", "split").alias("key")
-    offsets = F.broadcast(offsets.select(key, "to_position", "to_line_no"))
-    fields = [name for name in parsed.columns if name not in ("uri", "split", "serial")]
-    placed = parsed.withColumn("key", key).join(offsets, "key")
-    return placed.select(
-        unescape(F.col("uri")).alias("file"),
-        (F.col("serial") + F.col("to_position")).alias("position"),
-        (F.col("serial") + F.col("to_line_no")).alias("line_no"),
-        *fields,
+
+def read_cell_lines(spark: SparkSession, path: str) -> CellLines:
+    """``read_numbered`` for cell lines, which are counted and measured while they are saved."""
+    extents = {name: or_zero(F.max(F.when(F.isnotnull("v"), F.col(name))) + 1) for name in "ij"}
+    parsed, seen = materialize_measured(
+        _parsed(spark, path, parsing.parse_cell_lines), n_lines=F.count("*"), **extents
     )
+    return CellLines(_numbered(parsed, path, False), seen["n_lines"], (seen["i"], seen["j"]))
 
 
 def read_named_text(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -163,7 +168,8 @@ def write_sorted_lines(
     labelled = rows.withColumns({name: folder_label(rows, name) for name in by})
     ranges = labelled.repartitionByRange(files, *by, *order)
     lines = ranges.sortWithinPartitions(*by, *order).select(*by, line.alias("line"))
-    replacing_writer(lines, path, by).text(path)
+    with replacing(rows.sparkSession, path) as draft:
+        lines.write.partitionBy(*by).text(draft)
 
 
 def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
@@ -192,6 +198,32 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _parsed(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    lines = _scan(spark, path).withColumn("serial", F.monotonically_increasing_id())
+    return parse(lines).withColumn("line", F.when(F.isnull("v"), F.col("line")))
+
+
+def _numbered(parsed: DataFrame, path: str, many_folders: bool) -> DataFrame:
+    offsets, splits = materialize_measured(
+        _split_offsets(parsed), count=F.count("*"), first=F.min("folder"), last=F.max("folder")
+    )
+    if splits["first"] != splits["last"] and not many_folders:
+        raise ValueError(f"{path} holds text in more than one folder, so it has no line order")
+
+    key = F.xxhash64("uri", "split").alias("key")
+    keyed, offsets = parsed.withColumn("key", key), offsets.select(key, "to_position", "to_line_no")
+    if splits["count"] <= _BROADCAST_SPLITS:
+        placed = keyed.join(F.broadcast(offsets), "key")
+    else:
+        placed = lookup_join(keyed, offsets, ["key"])
+    return placed.select(
+        unescape(F.col("uri")).alias("file"),
+        (F.col("serial") + F.col("to_position")).alias("position"),
+        (F.col("serial") + F.col("to_line_no")).alias("line_no"),
+        *parsed.drop("uri", "split", "serial").columns,
+    )
+
+
 def _split_offsets(parsed: DataFrame) -> DataFrame:
     """Per split, what turns a line's serial number into its position and its line number."""
     splits = (

@@ -17,7 +17,7 @@ from gridloom.functions.parsing import parse_cell_lines
 from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import small_frame
 from gridloom.schemas import MATRIX
-from gridloom.sources.folders import replacing_writer
+from gridloom.sources.folders import replacing
 from gridloom.sources.text import read_numbered
 
 INDEX = "graph_id bigint, piece bigint, part int, first_line bigint, n_lines bigint"
@@ -46,8 +46,9 @@ def write_archives(segments: DataFrame, n_lines: int, texts: Mapping[str, Column
 
     ordered = placed.repartitionById(n_files, "part").sortWithinPartitions("graph_id", "i", "first")
     for path, text in texts.items():
-        replacing_writer(ordered.select(text), path).option("maxRecordsPerFile", 0).text(path)
-        index.write.parquet(f"{path}/_index")
+        with replacing(segments.sparkSession, path) as draft:
+            ordered.select(text).write.option("maxRecordsPerFile", 0).text(draft)
+            index.write.parquet(f"{draft}/_index")
         index = read_index(segments.sparkSession, path)
 
 

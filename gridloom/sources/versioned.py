@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 from gridloom.functions.numeric import quotient
 from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import small_frame
-from gridloom.schemas import Keys
-from gridloom.sources.folders import glob_escape, locate, matching_paths
+from gridloom.sources.folders import glob_escape, locate, matching_paths, replacing
 from gridloom.sources.sharded import folder_writer
 
 _CHANGES = "changes"
@@ -44,15 +43,14 @@ class VersionedTable:
     complete, the commits before it are deleted if this run wrote them; see ``superseded``.
 
     ``merge`` resolves rows that share a key, and must not care how they were cut into batches.
-    Without it, the table is append-only. Files are partitioned by the columns ``folders``, and by
-    ``ranges``, so that looking up some keys reads only theirs. There must be only one writer.
+    Without it, the table is append-only. Files are partitioned by ``ranges``, so that looking up
+    some keys reads only theirs. There must be only one writer.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    folders: Keys = ()
     ranges: KeyRanges | None = None
     compact_every: int = 16
 
@@ -131,12 +129,10 @@ class VersionedTable:
         return rows.select(*self._columns())
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows, folders = rows.select(*self._columns()), self.folders
-        if self.ranges:
-            rows, folders = rows.withColumn(_RANGE, self.ranges.number()), [*folders, _RANGE]
-        writer = folder_writer(rows, self._folder(version, kind), folders)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version, kind))
+        ranges = {_RANGE: self.ranges.number()} if self.ranges else {}
+        writer = folder_writer(rows.select(*self._columns()).withColumns(ranges), list(ranges))
+        with replacing(self.spark, self._folder(version, kind)) as draft:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(draft)
         _own_commits.add(self._folder(version, kind))
         if kind == _SNAPSHOT:
             for folder in _own_commits.intersection(self.superseded()):

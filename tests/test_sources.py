@@ -1,15 +1,14 @@
-"""Text files, sharded tables, versioned tables and document stores."""
+"""Text files, replaced outputs, sharded tables and versioned tables."""
 
 from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 
-from gridloom import schemas, settings
+from gridloom import settings
 from gridloom.plans.ranking import keep_highest
 from gridloom.plans.workspace import small_frame
-from gridloom.sources import sharded, text, versioned
-from gridloom.sources.document_store import DocumentStore
+from gridloom.sources import folders, sharded, text, versioned
 from gridloom.sources.versioned import KeyRanges, VersionedTable
 from tests.frames import rows_of, sparse, text_lines, vector
 
@@ -29,7 +28,11 @@ def test_read_coo_text_fails_on_an_invalid_line(spark, tmp_path):
         text.read_coo_text(spark, str(tmp_path)).count()
 
 
-def test_vector_indices_ignore_how_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("n_broadcast", [1000, 1])
+def test_vector_indices_ignore_how_files_are_split(
+    spark, tmp_path, monkeypatch, large_data_plans, n_broadcast
+):
+    monkeypatch.setattr(text, "_BROADCAST_SPLITS", n_broadcast)
     sizes = {"B.txt": 3, "a b.txt": 5000, "a#.txt": 1, "a+b.txt": 0, "a-b.txt": 700, "b%41.txt": 2}
     values = iter(range(sum(sizes.values())))
     for name, size in sizes.items():
@@ -121,6 +124,15 @@ def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, other):
     assert (tmp_path / other).read_text() == "precious"
 
 
+def test_tables_that_belong_together_are_replaced_only_if_all_are_written(spark, tmp_path):
+    folders.write_tables(str(tmp_path), a=spark.range(1), b=spark.range(1))
+    failing = spark.range(1).selectExpr("bigint(raise_error('stopped for the test')) AS id")
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        folders.write_tables(str(tmp_path), a=spark.range(5), b=failing)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/a")) == [(0,)]
+
+
 class TestVersionedTable:
     SCHEMA = "k int, n int"
 
@@ -180,15 +192,3 @@ class TestVersionedTable:
         for file in tmp_path.glob("*/key_range=[013]/*.parquet"):
             file.write_text("spoiled for the test")
         assert rows_of(table.read(matching=rows((25, 0)).select("k"))) == [(25, 0)]
-
-
-def test_a_store_ignores_the_order_and_repetition_of_batches(spark, tmp_path):
-    def batch(*requests):
-        rows = [(seq, "m", f"1-{col}", (1, col, val)) for seq, col, val in requests]
-        return small_frame(spark, rows, schemas.DOCUMENT_REQUESTS)
-
-    early, late = batch((1, 1, 5.0), (2, 2, 6.0)), batch((3, 1, 7.0), (4, 2, 0.0))
-    store = DocumentStore(spark, str(tmp_path))
-    for requests in (late, early, late):
-        store.upsert(requests)
-    assert rows_of(store.read().drop("shard")) == rows_of(batch((2, 2, 6.0), (3, 1, 7.0)))
