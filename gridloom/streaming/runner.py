@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from gridloom import settings
 from gridloom.plans.joins import tasks_for
 from gridloom.plans.ranking import keep_highest
-from gridloom.plans.workspace import fresh_path
+from gridloom.plans.workspace import fresh_path, small_frame
 from gridloom.schemas import Keys
-from gridloom.sources.versioned import KeyRanges, VersionedTable
+from gridloom.sources.folders import exists, replace_table
+from gridloom.sources.versioned import VersionedTable
 
 DEFAULT_FILES_PER_BATCH = 1000
 
 _REPLAY_ROWS_PER_FILE = 2_000_000
-_IDS_PER_RANGE = 2**24
 _STATE = "spark.sql.streaming.stateStore"
 # Without a watermark, state is never dropped, so it belongs on disk rather than on the heap.
 _STATE_OPTIONS = {
@@ -87,7 +87,7 @@ def result_table(spark: SparkSession, output_path: str, schema: str, keys: Keys)
 
 def publish(table: VersionedTable, rows: DataFrame, batch: int) -> None:
     """Upsert the rows that a batch changed into a ``result_table``."""
-    table.upsert(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+    table.upsert(_stamped(rows, batch), batch)
 
 
 def summarize_once(
@@ -96,23 +96,31 @@ def summarize_once(
     summarize: Callable[[DataFrame], DataFrame],
     output_path: str,
 ) -> DataFrame:
-    """Drain a stream into a stored summary in which rows that share an id count once.
+    """Drain a stream into the plain table ``result``, in which rows that share an id count once.
 
-    ``summarize`` must aggregate rows to rows of the same columns, less the id, so that it can also
-    merge the summaries of batches. A batch is checked only against the id ranges that it touches.
+    Spark's state store remembers the ids. Each batch stores the summary of its new rows under
+    ``batches``, and at the end of the run those that ``result`` lacks are merged into it. For that,
+    ``summarize`` must aggregate rows to rows of the same columns, less the id.
     """
-    spark, ranges = stream.sparkSession, KeyRanges(id_column, _IDS_PER_RANGE)
-    layouts = [rows.schema.toNullable().toDDL() for rows in (stream, stream.drop(id_column))]
-    seen = VersionedTable(spark, f"{output_path}/seen", layouts[0], ranges=ranges)
-    summary = VersionedTable(spark, f"{output_path}/result", layouts[1], summarize)
+    spark, fresh = stream.sparkSession, stream.dropDuplicates([id_column]).drop(id_column)
+    schema = f"{fresh.schema.toNullable().toDDL()}, batch bigint"
 
     def handle(rows: DataFrame, batch: int) -> None:
-        earlier = seen.read_near(batch - 1, rows).select(id_column).hint("merge")
-        seen.upsert(rows.dropDuplicates([id_column]).join(earlier, id_column, "left_anti"), batch)
-        summary.upsert(summarize(seen.changes(batch)), batch)
+        replace_table(summarize(rows), f"{output_path}/batches/batch={batch}")
 
-    drain(stream, handle, output_path)
-    return summary.read()
+    def stored(name: str) -> DataFrame:
+        if not exists(spark, f"{output_path}/{name}"):
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(f"{output_path}/{name}")
+
+    drain(fresh, handle, output_path)
+    # Every row of the result names the last batch that was merged.
+    (merged,) = stored("result").select("batch").first() or (-1,)
+    pending = stored("batches").where(F.col("batch") > merged)
+    if (last := pending.agg(F.max("batch")).first()[0]) is not None:
+        summary = summarize(stored("result").union(pending))
+        replace_table(_stamped(summary, last), f"{output_path}/result")
+    return stored("result").drop("batch")
 
 
 def maintain(updates: DataFrame, output_path: str, keys: Keys) -> DataFrame:
@@ -146,3 +154,7 @@ def thin_repeats(stream: DataFrame, keys: Keys, order_by: str) -> DataFrame:
             yield ordered.take(last["_at_max"].combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema)
+
+
+def _stamped(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("bigint"))

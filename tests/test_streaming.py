@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridloom import schemas
+from gridloom.plans.workspace import small_frame
 from gridloom.queries import inputs, streams
 from gridloom.sources.versioned import VersionedTable
 from gridloom.streaming import cells, graphs, runner, tiles
@@ -23,18 +25,26 @@ JOBS = {
 }
 
 
-def stop_at_version(monkeypatch, path: str, version: int, after_writing: bool) -> None:
-    """Make the job fail just before or just after it stores a version of a table."""
-    upsert = VersionedTable.upsert
+def stop_at_batch(monkeypatch, output_path: str, batch: int, after_writing: bool) -> None:
+    """Make the job fail just before or just after it stores what a batch adds to its result."""
 
-    def failing(table, changes, number):
-        is_target = number == version and table.path == path
-        if after_writing or not is_target:
-            upsert(table, changes, number)
-        if is_target:
-            raise OSError("stopped for the test")
+    def failing(write, is_target):
+        def attempt(*arguments):
+            if after_writing or not is_target(*arguments):
+                write(*arguments)
+            if is_target(*arguments):
+                raise OSError("stopped for the test")
 
-    monkeypatch.setattr(VersionedTable, "upsert", failing)
+        return attempt
+
+    def is_version(table, changes, number):
+        return (table.path, number) == (f"{output_path}/result", batch)
+
+    def is_summary(rows, path):
+        return path == f"{output_path}/batches/batch={batch}"
+
+    monkeypatch.setattr(VersionedTable, "upsert", failing(VersionedTable.upsert, is_version))
+    monkeypatch.setattr(runner, "replace_table", failing(runner.replace_table, is_summary))
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -55,7 +65,7 @@ def test_job_survives_stops_and_late_files(spark, odd_dir, tmp_path, monkeypatch
     deliver(1)
     for after_writing in (False, True):
         with monkeypatch.context() as patch:
-            stop_at_version(patch, f"{tmp_path}/out/result", 1, after_writing)
+            stop_at_batch(patch, f"{tmp_path}/out", 1, after_writing)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 run()
     run()
@@ -64,6 +74,17 @@ def test_job_survives_stops_and_late_files(spark, odd_dir, tmp_path, monkeypatch
     assert_matches_sql(run(), odd_dir, sql)
 
 
+def test_spark_state_drops_a_redelivery_and_the_table_has_each_edge_once(spark, tmp_path):
+    arrivals, out = f"{tmp_path}/arrivals", f"{tmp_path}/out"
+    for ids, n_sightings in (([1, 1, 2], 2), ([2, 3], 3), ([1], 3)):
+        delivery = small_frame(spark, [(n, 7, 8, 1.0, None) for n in ids], schemas.SIGHTINGS)
+        delivery.write.mode("append").parquet(arrivals)
+        graphs.follow_adjacency(spark.newSession(), arrivals, out)
+        assert pq.read_table(f"{out}/result")["n_sightings"].to_pylist() == [n_sightings]
+    [operator] = spark.read.format("state-metadata").load(f"{out}/progress").collect()
+    assert operator.operatorName == "dedupe"
+
+
 def test_invalid_writes_of_every_batch_are_quarantined(spark, odd_dir, tmp_path):
     streams.stream_cell_upsert(spark, odd_dir, str(tmp_path))
     writes = inputs.table(spark, odd_dir, "matrix_cells")
