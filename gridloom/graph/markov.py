@@ -1,176 +1,71 @@
 """Markov clustering (van Dongen, 2000): groups in which random walks tend to stay.
 
 Squaring the random-walk matrix lets flow spread. Raising its cells to a power and pruning weak
-flows lets it gather again, until every vertex sends its flow to one group of attractors. The matrix
-is held as rows ``(i, targets, flows)``. Pruning looks at flows alone, never at vertex ids.
+flows lets it gather again, until every vertex sends its flow to one group of attractors. Pruning
+looks at flows alone, never at vertex ids or at numbers of cells.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom import settings
-from gridloom.functions.numeric import or_zero
 from gridloom.graph.components import weak_components
-from gridloom.graph.edges import neighbours, vertices
-from gridloom.graph.structure import normalized_adjacency
-from gridloom.plans.workspace import Measured, materialize, materialize_measured, scratch, tidy
+from gridloom.graph.edges import neighbours
+from gridloom.graph.flow_blocks import Sharpening
+from gridloom.graph.flows import Flow, next_flow, random_walk
+from gridloom.graph.structure import at_both_ends, row_degrees
+from gridloom.plans.joins import lookup_join
+from gridloom.plans.workspace import computing_with, materialize, scratch, tidy
 
-# Flows this close are equal, so that the order of summing cannot decide a tie.
-_TIE = 1 - 1e-9
-# Blocks are added until the rows that each one selects have about this many cells at most.
-_BLOCK_CELLS = 2**23
-# A block with this share of its cells filled is multiplied faster as a dense array.
-_DENSE_SHARE = 1 / 16
 # A step's shuffle is several times the size of the matrix, and of no use once the step is saved.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
-_FLOW = "i bigint, targets array<bigint>, flows array<double>, unrest double"
-
-_Rows = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @tidy
 def markov_clusters(
-    edges: DataFrame,
-    inflation: float = 1.4,
-    retained: float = 0.99,
-    tolerance: float = 0.02,
-    max_steps: int = 200,
+    edges: DataFrame, rule: Sharpening = Sharpening(), tolerance: float = 0.02, max_steps: int = 200
 ) -> DataFrame:
     """``(vertex_id, cluster_id, cluster_size)``, with each cluster named by its smallest vertex.
 
-    Every link takes part, whatever its direction. A higher ``inflation`` gives smaller clusters;
-    the default suits sparse graphs, which the customary 2 breaks into groups of three or four.
-    After each squaring, a row keeps its strongest flows up to the share ``retained``, and all ties.
-    The loop ends when every row is within ``tolerance`` of rest, and fails after ``max_steps``.
-    """
-    if inflation <= 1:
-        raise ValueError(f"inflation must be above 1, got {inflation}")
-    if not 0 < retained <= 1:
-        raise ValueError(f"retained must be above 0 and at most 1, got {retained}")
-
-    def step(block: pa.Table) -> pa.Table:
-        return _next_rows(block, inflation, retained)
+    Links count whatever their direction. A higher inflation gives smaller clusters; the default
+    suits sparse graphs, which the customary 2 breaks into groups of three or four. The loop ends
+    when every row is within ``tolerance`` of rest, and fails after ``max_steps``.
 
+    A vertex with a single neighbour needs no walk, and joins that neighbour's cluster. Otherwise
+    each leaf of a hub would inherit the hub's whole row.
+    """
     with scratch() as tables:
-        flow, measured = _save(_first_flow(edges).withColumn("unrest", F.lit(math.inf)))
-        for _ in range(max_steps):
-            tables.keep_only(flow)
-            blocks = _blocks(flow, measured["n_cells"], measured["n_terms"])
-            flow, measured = _save(blocks.groupBy("block").applyInArrow(step, _FLOW))
-            if measured["unrest"] < tolerance:
-                # Wide rows come to rest while their flows are equal only within the tolerance.
-                attracts = F.col("share") * (1 + tolerance) >= F.col("strongest") * _TIE
-                clusters = weak_components(_cells(flow).where(attracts))
-                return clusters.toDF("vertex_id", "cluster_id", "cluster_size")
-    raise RuntimeError(f"the flow did not come to rest in {max_steps} steps")
-
-
-def _first_flow(edges: DataFrame) -> DataFrame:
-    """Links are weighted down by degree, or a hub would attract all that it touches."""
-    weights = materialize(normalized_adjacency(materialize(neighbours(edges))))
-    per_vertex = weights.unionByName(vertices(edges), allowMissingColumns=True).groupBy("i")
-    loop = F.coalesce(F.max("v"), F.lit(1.0))
-    packed = per_vertex.agg(
-        F.array_append(F.collect_list("j"), F.col("i")).alias("targets"),
-        F.array_append(F.collect_list("v"), loop).alias("flows"),
-        (loop + or_zero(F.sum("v"))).alias("total"),
-    )
-    return packed.withColumn("flows", F.transform("flows", lambda v: v / F.col("total")))
-
-
-def _cells(flow: DataFrame) -> DataFrame:
-    cells = F.inline(F.arrays_zip("targets", "flows")).alias("j", "share")
-    return flow.withColumn("strongest", F.array_max("flows")).select("i", cells, "strongest")
-
-
-def _save(flow: DataFrame) -> Measured:
-    """Store a matrix. ``n_terms`` is the size of its square's sum if its pattern is symmetric."""
-    width = F.size("targets").cast("double")
-    with settings.overriding(flow.sparkSession, _FREE_SHUFFLES):
-        return materialize_measured(
-            flow,
-            unrest=or_zero(F.max("unrest")),
-            n_cells=or_zero(F.sum(width)),
-            n_terms=or_zero(F.sum(width * width)),
+        links = materialize(neighbours(edges))
+        links = materialize(at_both_ends(links, row_degrees(links)))
+        tables.keep_only(links)
+        cells = _resting_flow(_weights(links), rule, tolerance, max_steps).cells()
+        strongest = cells.groupBy("i").agg(F.max("v").alias("strongest"))
+        # Wide rows come to rest while their flows are equal only within the tolerance.
+        attracts = F.col("v") * (1 + tolerance) >= F.col("strongest")
+        ties = materialize(
+            lookup_join(cells, strongest, ["i"])
+            .where(attracts)
+            .select("i", "j")
+            .union(links.where("degree_i = 1").select("i", "j"))
+            .union(edges.where("i = j").select("i", "j"))
         )
+        tables.keep_only(ties)
+    return weak_components(ties).toDF("vertex_id", "cluster_id", "cluster_size")
 
 
-def _blocks(flow: DataFrame, n_cells: float, n_terms: float) -> DataFrame:
-    """Per ``block`` of vertices, their rows, marked ``is_own``, and those of their targets.
-
-    A row travels once per block, not once per flow into it, so a hub's wide row is no heavy key.
-    As every block adds copies of rows, there are only as many as the cores and their memory need.
-    """
-    cores = flow.sparkSession.sparkContext.defaultParallelism
-    n_blocks = cores if n_cells <= _BLOCK_CELLS else max(cores, math.ceil(n_terms / _BLOCK_CELLS))
-    wanted = flow.select(
-        F.pmod(F.xxhash64("i"), F.lit(n_blocks)).cast("int").alias("block"),
-        F.col("i").alias("owner"),
-        F.explode(F.array_append("targets", F.col("i"))).alias("i"),
-    )
-    asked = wanted.groupBy("block", "i").agg(F.expr("bool_or(i = owner) AS is_own"))
-    rows = flow.select("i", "targets", "flows").hint("merge")
-    return asked.join(rows, "i").repartitionById(n_blocks, "block")
-
-
-def _next_rows(block: pa.Table, power: float, retained: float) -> pa.Table:
-    """A block's own rows of the squared matrix, each sharpened as soon as it is summed.
-
-    A row is at rest when its flows are equal, which is when the largest equals the sum of squares.
-    """
-    ids = block["i"].to_numpy()
-    targets, flows = (block[name].combine_chunks() for name in ("targets", "flows"))
-    # The block's rows are numbered first, so that a vertex's row and column have one number.
-    codes, names = pd.factorize(np.append(ids, targets.flatten().to_numpy()))
-    j, v, widths = codes[len(ids) :], flows.flatten().to_numpy(), targets.value_lengths().to_numpy()
-    owners = np.flatnonzero(block["is_own"])
-    is_dense = len(ids) * len(names) <= min(_BLOCK_CELLS, len(j) / _DENSE_SHARE)
-    square = _square_dense if is_dense else _square_sparse
-
-    rows = {"i": ids[owners], "targets": [], "flows": [], "unrest": []}
-    for columns, sums in square(owners, widths, j, v):
-        kept, shares = _sharpen(sums, power, retained)
-        rows["targets"].append(names[columns[kept]])
-        rows["flows"].append(shares)
-        rows["unrest"].append(shares.max() / (shares * shares).sum() - 1)
-    return pa.table(rows)
+def _weights(links: DataFrame) -> DataFrame:
+    """Links weighted down by degree, or a hub would attract all that it touches, and self-loops."""
+    weight = 1 / F.sqrt(F.col("degree_i").cast("double") * F.col("degree_j"))
+    leaving = links.where("degree_i > 1").withColumn("v", weight)
+    loops = leaving.groupBy("i", F.col("i").alias("j")).agg(F.max("v"))
+    return leaving.where("degree_j > 1").select("i", "j", "v").union(loops)
 
 
-def _square_dense(owners: np.ndarray, widths: np.ndarray, j: np.ndarray, v: np.ndarray) -> _Rows:
-    """The columns and values of the square's rows ``owners``, from cells laid out row by row."""
-    matrix = np.zeros((len(widths), max(len(widths), j.max() + 1)))
-    matrix[np.arange(len(widths)).repeat(widths), j] = v
-    for sums in matrix[owners, : len(widths)] @ matrix:
-        yield np.flatnonzero(sums > 0), sums[sums > 0]
-
-
-def _square_sparse(owners: np.ndarray, widths: np.ndarray, j: np.ndarray, v: np.ndarray) -> _Rows:
-    """The same as ``_square_dense``, holding the terms of one row at a time."""
-    columns, values = (np.split(cells, widths.cumsum()[:-1]) for cells in (j, v))
-    slot_of = np.empty(j.max() + 1, np.intp)
-    for owner in owners:
-        selected = columns[owner].tolist()
-        targets = np.concatenate([columns[row] for row in selected])
-        terms = np.concatenate([values[row] for row in selected])
-        terms *= values[owner].repeat(widths[selected])
-        # The terms of a column are summed in the place of one of them, which needs no sorting.
-        slot_of[targets] = np.arange(len(targets))
-        sums = np.bincount(slot_of[targets], terms)
-        slots = np.flatnonzero(sums > 0)
-        yield targets[slots], sums[slots]
-
-
-def _sharpen(row: np.ndarray, power: float, retained: float) -> tuple[np.ndarray, np.ndarray]:
-    """Inflate, prune and rescale a row: which of its flows stay, and what they become."""
-    v = (row / row.max()) ** power
-    rising = np.sort(v)
-    mass = rising.cumsum()
-    n_pruned = mass[:-1].searchsorted((1 - retained) * mass[-1] * _TIE, side="right")
-    kept = v >= rising[n_pruned] * _TIE
-    return kept, v[kept] / v[kept].sum()
+def _resting_flow(weights: DataFrame, rule: Sharpening, tolerance: float, max_steps: int) -> Flow:
+    with scratch() as tables, computing_with(weights.sparkSession, _FREE_SHUFFLES):
+        flow = random_walk(weights, rule)
+        for _ in range(max_steps):
+            tables.keep_only(flow.pieces)
+            flow = next_flow(flow, rule)
+            if flow.unrest < tolerance:
+                return flow
+    raise RuntimeError(f"the flow did not come to rest in {max_steps} steps")
