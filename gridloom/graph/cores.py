@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.graph.components import weak_components
 from gridloom.graph.edges import neighbours, vertices
-from gridloom.graph.structure import row_degrees
+from gridloom.graph.structure import at_both_ends, row_degrees
 from gridloom.plans.iteration import add_terms, pinned
-from gridloom.plans.workspace import checkpoint, checkpoint_measured, materialize, tidy
+from gridloom.plans.joins import lookup_join
+from gridloom.plans.workspace import checkpoint_measured, materialize, materialize_measured, tidy
+
+# Most graphs settle within this many steps. Only those that do not are searched for chains.
+_PATIENCE = 16
 
 
 @tidy
@@ -15,15 +20,31 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Direction is ignored. A vertex starts from its degree and keeps taking the largest ``k`` such
     that ``k`` of its neighbours stand at ``k`` or more, until nothing changes (Montresor et al.,
-    2013). Neighbours are counted per value, so even a hub has only a short list to look at.
+    2013). A fall would creep along a chain by a hop per step, so chains are brought down whole in
+    between: often while that does more than the steps, and ever less often while it does not.
     """
     links = materialize(neighbours(edges))
+    state, patience = row_degrees(links).toDF("i", "core_number"), _PATIENCE
+    while True:
+        state, falls = _lower(links, state, patience)
+        if falls[-1] == 0:
+            return add_terms(vertices(edges), state).toDF("vertex_id", "core_number")
+        doomed, found = materialize_measured(_doomed(links, state), n=F.count("*"))
+        state = add_terms(state, doomed.withColumn("core_number", F.lit(-1)))
+        patience = max(2, patience // 2) if found["n"] > sum(falls) else 2 * patience
+
+
+def _lower(links: DataFrame, state: DataFrame, steps: int) -> tuple[DataFrame, list[int]]:
+    """Take up to ``steps`` steps, and count the vertices that fall in each.
+
+    Neighbours are counted per value, so even a hub has only a short list to look at.
+    """
     at_least = F.sum("count").over(Window.partitionBy("i").orderBy(F.desc("core_number")))
     lowest = F.min("core_number")
     has_fallen = lowest < F.max("core_number")
+    falls = []
     with pinned(links) as matrix:
-        state = checkpoint(row_degrees(links).toDF("i", "core_number"))
-        while True:
+        while len(falls) < steps and 0 not in falls:
             votes = matrix.attach(state).groupBy("i", "core_number").count()
             supported = votes.select("i", F.least("core_number", at_least).alias("core_number"))
             both = state.union(supported.groupBy("i").agg(F.max("core_number"))).groupBy("i")
@@ -32,6 +53,22 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 n_fallen=F.count_if("fell"),
             )
             state = state.drop("fell")
-            if progress["n_fallen"] == 0:
-                break
-    return add_terms(vertices(edges), state).toDF("vertex_id", "core_number")
+            falls.append(progress["n_fallen"])
+    return state, falls
+
+
+@tidy
+def _doomed(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Vertices ``i`` that are bound to fall.
+
+    A vertex at ``k`` is *tight* if at most ``k`` neighbours stand at ``k`` or more. It falls if
+    they are fewer, or as soon as one of them does. So tight neighbours at one value fall together.
+    """
+    valued = materialize(at_both_ends(links, materialize(state.toDF("i", "k"))).where("k_j >= k_i"))
+    spare = (F.count("*") - F.col("k_i")).alias("spare")
+    tight = materialize(valued.groupBy("i", "k_i").agg(spare).where("spare <= 0").drop("k_i"))
+    chains = at_both_ends(valued.where("k_i = k_j"), tight.select("i"), "left_semi")
+    chains = chains.select("i", "j").union(tight.select("i", "i"))
+    members = materialize(weak_components(materialize(chains)).withColumnRenamed("vertex_id", "i"))
+    broken = members.join(tight.where("spare < 0"), "i").select("component_id").distinct()
+    return lookup_join(members, broken, ["component_id"], "left_semi").select("i")

@@ -1,6 +1,7 @@
 """Graph operators on graphs that are hard for them: stars, chains, rings and huge ids."""
 
 import random
+import threading
 
 import pytest
 from pyspark.errors import PySparkException
@@ -187,6 +188,11 @@ def test_markov_clustering_joins_flows_that_rest_nearly_equal(spark):
     assert found.select("cluster_id").distinct().count() == 1
 
 
+def test_markov_clustering_gives_no_leaf_the_row_of_its_hub(spark):
+    found = markov.markov_clusters(large_star(spark, 50_000))
+    assert rows_of(found.select("cluster_id", "cluster_size").distinct()) == [(0, 50_000)]
+
+
 def test_markov_clustering_fails_rather_than_stop_early(spark):
     with pytest.raises(RuntimeError, match="did not come to rest"):
         markov.markov_clusters(graph(spark, random_edges(30, 60, 5)), max_steps=1)
@@ -203,3 +209,20 @@ def test_core_numbers_of_a_clique_on_a_large_star(spark):
     clique = graph(spark, [(i, j) for i in range(6) for j in range(i)] + [(-1, -1)])
     found = cores.core_numbers(large_star(spark, 100_000).union(clique))
     assert rows_of(found.groupBy("core_number").count()) == [(0, 1), (1, 99_994), (5, 6)]
+
+
+def test_core_numbers_bring_long_chains_down_in_few_steps(spark, monkeypatch):
+    steps, save = [], cores.checkpoint_measured
+
+    def counting(state, **measures):
+        steps.append(threading.current_thread())
+        return save(state, **measures)
+
+    monkeypatch.setattr(cores, "checkpoint_measured", counting)
+    order = random.Random(0).sample(range(10_000), 10_000)
+    path = set(zip(order, order[1:]))
+    ladder = {(v, w) for v in range(10_000, 11_000) for w in (v ^ 1, v + 2) if w < 11_000}
+    dumbbell = {(v, v + 1) for v in range(11_000, 11_999)} | {(11_000, 11_002), (11_999, 11_997)}
+    found = rows_of(cores.core_numbers(graph(spark, path | ladder | dumbbell)))
+    assert found == [(vertex, 1 + (vertex >= 10_000)) for vertex in range(12_000)]
+    assert steps.count(threading.current_thread()) < 30
