@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import datetime
 
-from gridloom.jobs import documents, graphs, text, write_log
+from gridloom.jobs import documents, factors, graphs, text, write_log
 from gridloom.session import build_session
 from gridloom.streaming import cells as cell_streams
 from gridloom.streaming import graphs as graph_streams
@@ -25,6 +25,9 @@ JOBS = (
     graphs.check_shallow,
     graphs.square_row,
     graphs.build_adjacency,
+    graphs.partition_graph,
+    factors.factor_symmetric,
+    factors.solve_with_factor,
     write_log.compact_log,
     write_log.export_text,
     write_log.export_documents,

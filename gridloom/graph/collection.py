@@ -5,6 +5,7 @@ dense size limit becomes one small array in a task. Larger graphs are spread ove
 get the same answers from sparse products.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from gridloom import settings
 from gridloom.functions.numeric import or_zero
 from gridloom.graph.edges import adjacency_shapes, without_loops
 from gridloom.operators.algebra import matmul, product_terms
+from gridloom.operators.cells import transpose
 from gridloom.plans.grids import cell_grid
 from gridloom.plans.joins import lookup_join, tasks_for
 from gridloom.plans.workspace import materialize, materialize_measured, scratch
@@ -83,6 +85,19 @@ def transition_matrix_power(edges: DataFrame, graphs: DataFrame, steps: int) ->
     return _per_graph(edges, graphs, dense, sparse)
 
 
+def betweenness(edges: DataFrame, graphs: DataFrame) -> DataFrame:
+    """``(graph_id, vertex_id, betweenness)``: a vertex's share of the others' shortest paths.
+
+    Each ordered pair of other vertices adds the fraction of its paths of fewest edges that pass
+    through the vertex. Paths are counted outwards from all sources at once, and the shares are
+    passed back hop by hop (Brandes, 2001).
+    """
+    shares = _per_graph(edges, graphs, _dense_betweenness, lambda big, _: _sparse_betweenness(big))
+    every_vertex = _all_vertices(graphs).withColumn("v", F.lit(0.0)).unionByName(shares.drop("j"))
+    totals = every_vertex.groupBy(*_BY, "i").agg(F.sum("v"))
+    return totals.toDF(*_BY, "vertex_id", "betweenness")
+
+
 def _per_graph(
     edges: DataFrame,
     graphs: DataFrame,
@@ -156,10 +171,61 @@ def _sparse_distances(edges: DataFrame) -> DataFrame:
     return known
 
 
+def _dense_betweenness(adjacent: np.ndarray) -> np.ndarray:
+    """One column: the sum, over all sources, of what depends on each vertex."""
+    hops, links = _dense_distances(adjacent), adjacent.astype(float)
+    n_paths, dependence = links * (hops == 1), np.zeros_like(links)
+    for depth in range(2, int(hops.max()) + 1):
+        n_paths += (n_paths * (hops == depth - 1)) @ links * (hops == depth)
+    for depth in range(int(hops.max()), 1, -1):
+        per_path = (hops == depth) * (1 + dependence) / np.maximum(n_paths, 1)
+        dependence += per_path @ links.T * n_paths * (hops == depth - 1)
+    return dependence.sum(axis=0)[:, None]
+
+
+def _sparse_betweenness(edges: DataFrame) -> DataFrame:
+    """The same as cells, by two sparse products per hop of the longest shortest path."""
+    pair, links = [*_BY, "i", "j"], without_loops(edges).withColumn("v", F.lit(1.0))
+    paths, depth = links.withColumn("hops", F.lit(1)), 1
+    with scratch() as tables:
+        while True:
+            longer = without_loops(matmul(paths.where(F.col("hops") == depth), links, _BY))
+            both = paths.unionByName(longer.withColumn("hops", F.lit(depth + 1))).groupBy(*pair)
+            paths, found = materialize_measured(
+                both.agg(F.min_by("v", "hops").alias("v"), F.min("hops").alias("hops")),
+                depth=or_zero(F.max("hops")),
+                most=or_zero(F.max("v")),
+            )
+            tables.keep_only(paths)
+            if math.isinf(found["most"]):
+                raise OverflowError("two vertices have more shortest paths than a double can count")
+            if found["depth"] <= depth:
+                break
+            depth += 1
+
+        totals = passed = links.limit(0)
+        for hops in range(depth, 0, -1):
+            layer = paths.where(F.col("hops") == hops).withColumnRenamed("v", "n_paths")
+            layer = materialize(layer.join(passed, pair, "left").fillna(0.0, "v"))
+            shares = layer.selectExpr(*_BY, "j AS i", "0L AS j", "n_paths * v AS v")
+            totals = totals.unionByName(shares).groupBy(*pair).agg(F.sum("v").alias("v"))
+            totals = materialize(totals)
+            tables.keep_only(paths, layer, totals)
+            if hops > 1:
+                per_path = layer.selectExpr(*pair, "v + 1 / n_paths AS v")
+                passed = matmul(per_path, transpose(links), _BY)
+        tables.keep_only(totals)
+    return totals
+
+
+def _all_vertices(graphs: DataFrame) -> DataFrame:
+    single_columns = adjacency_shapes(graphs).withColumn("n_cols", F.lit(1))
+    return cell_grid(graphs.sparkSession, single_columns, _BY).drop("j")
+
+
 def _transition_matrix(edges: DataFrame, graphs: DataFrame) -> DataFrame:
     keys = [*_BY, "i"]
     degrees = edges.groupBy(*keys).count()
     moves = lookup_join(edges, degrees, keys).select(*keys, "j", (1 / F.col("count")).alias("v"))
-    single_columns = adjacency_shapes(graphs).withColumn("n_cols", F.lit(1))
-    stuck = cell_grid(graphs.sparkSession, single_columns, _BY).join(degrees, keys, "left_anti")
+    stuck = _all_vertices(graphs).join(degrees, keys, "left_anti")
     return moves.union(stuck.select(*keys, F.col("i").alias("j"), F.lit(1.0)))

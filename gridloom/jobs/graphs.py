@@ -9,14 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.graph.edges import adjacency, adjacency_shapes, sighted_edges, sighting_fault
+from gridloom.graph.edges import (
+    adjacency,
+    adjacency_shapes,
+    neighbours,
+    sighted_edges,
+    sighting_fault,
+)
+from gridloom.graph.partitioning import partition_vertices
 from gridloom.graph.shallow import edge_value, squared_segments, verdicts_of
 from gridloom.operators.algebra import row_of_square
 from gridloom.operators.cells import merge_duplicates, segment_value
+from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import materialize, materialize_measured, tidy
-from gridloom.sources.folders import replace_table
+from gridloom.sources.document_store import DEFAULT_SHARDS
+from gridloom.sources.folders import replace_table, replacing
 from gridloom.sources.graph_files import load_listed_cells, read_graph_list
 from gridloom.sources.quarantine import quarantine
+from gridloom.sources.sharded import folder_writer
 from gridloom.sources.text import segment_lines, write_sorted_lines
 from gridloom.sources.text_archive import write_archives
 
@@ -78,7 +88,36 @@ def build_adjacency(
     spark: SparkSession, sightings_path: str, output_path: str, quarantine_path: str
 ) -> DataFrame:
     """Turn edge sightings into the sparse 0/1 adjacency table of a directed graph."""
-    sightings = spark.read.schema(schemas.SIGHTINGS).parquet(sightings_path)
-    edges = adjacency(sighted_edges(quarantine(sightings, sighting_fault(), quarantine_path)))
+    edges = _load_edges(spark, sightings_path, quarantine_path)
     replace_table(edges, output_path)
     return spark.read.schema(edges.schema).parquet(output_path)
+
+
+@tidy
+def partition_graph(
+    spark: SparkSession,
+    sightings_path: str,
+    output_path: str,
+    quarantine_path: str,
+    shards: int = DEFAULT_SHARDS,
+    slack_percent: int = 10,
+    seed: int = 0,
+) -> DataFrame:
+    """Split a graph's symmetric adjacency matrix into balanced row shards with few links between.
+
+    A product with the stored matrix then needs few entries from other shards. The output folder
+    gets ``cells``, with a subfolder per shard, and ``vertices``, which is also the result: each
+    one's shard, degree and cut links. Both replace earlier ones.
+    """
+    edges = materialize(_load_edges(spark, sightings_path, quarantine_path))
+    placed = materialize(partition_vertices(edges, shards, slack_percent, seed))
+    cells = lookup_join(neighbours(edges), placed.selectExpr("vertex_id AS i", "shard"), ["i"])
+    with replacing(spark, f"{output_path}/cells") as draft:
+        folder_writer(cells, ["shard"]).parquet(draft)
+        replace_table(placed, f"{output_path}/vertices")
+    return spark.read.schema(placed.schema).parquet(f"{output_path}/vertices")
+
+
+def _load_edges(spark: SparkSession, sightings_path: str, quarantine_path: str) -> DataFrame:
+    sightings = spark.read.schema(schemas.SIGHTINGS).parquet(sightings_path)
+    return adjacency(sighted_edges(quarantine(sightings, sighting_fault(), quarantine_path)))

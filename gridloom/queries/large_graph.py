@@ -7,7 +7,7 @@ from gridloom.graph.edges import adjacency as adjacency_of
 from gridloom.graph.markov import markov_clusters
 from gridloom.graph.modularity import modularity_clusters
 from gridloom.graph.pagerank import pagerank as pagerank_of
-from gridloom.jobs.graphs import build_adjacency
+from gridloom.jobs.graphs import build_adjacency, partition_graph
 from gridloom.operators.profile import materialize_with_shape
 from gridloom.queries import inputs
 
@@ -229,3 +229,12 @@ def graph_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, tight clusters in which random walks tend to stay."""
     return markov_clusters(inputs.sightings(spark, data_dir))
+
+
+def graph_partition_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the adjacency matrix in eight balanced shards; give each vertex's shard and cut."""
+    out = inputs.output_folder(spark, output_dir)
+    path = inputs.table_path(data_dir, "graph_edges")
+    return partition_graph(spark, path, out, f"{out}/quarantine", seed=inputs.SEED)

@@ -127,6 +127,12 @@ FROM graph_files LEFT JOIN ({DISTANCES_SQL}) USING (graph_id) GROUP BY graph_id,
 """
 
 
+def vertex_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's share of the shortest paths between the others of its graph."""
+    edges, graphs = inputs.listed_edges(spark, data_dir), inputs.graph_list(spark, data_dir)
+    return collection.betweenness(edges, graphs)
+
+
 def transition_matrix_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a random walk of eight steps ends, from every vertex of each graph."""
     edges, graphs = inputs.listed_edges(spark, data_dir), inputs.graph_list(spark, data_dir)

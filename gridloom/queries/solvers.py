@@ -1,8 +1,11 @@
 """Queries that solve systems and decompose matrices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridloom.jobs.factors import factor_symmetric, read_stored
 from gridloom.linalg import inverse, solvers, svd, tall
+from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import materialize
 from gridloom.queries import inputs
 from gridloom.queries.inputs import ROW_WIDTH
@@ -26,6 +29,18 @@ def approx_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
     return inverse.approximate_inverse(system, tolerance=0.01)
 
 
+def sparse_cholesky_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the Cholesky factor of ``s``; list its cells, their columns' places and ``log_det``."""
+    out = inputs.output_folder(spark, output_dir)
+    report = factor_symmetric(spark, inputs.table_path(data_dir, "matrix_cells"), "s", out).first()
+    places = read_stored(spark, out, "order").selectExpr("i AS j", "place AS j_place")
+    cells = lookup_join(read_stored(spark, out, "factor"), places, ["j"])
+    log_det = F.lit(report.log_det).cast("double").alias("log_det")
+    return cells.select("i", "j", "j_place", "v", log_det)
+
+
 def sparse_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the long vector by the columns of matrix ``a``, with a damping of 10."""
     a = materialize(inputs.matrix(spark, data_dir, "a"))
