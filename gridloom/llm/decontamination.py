@@ -5,7 +5,7 @@ anything. Equal seeds align a document with a benchmark item, and each alignment
 word by word. Everything here is built from DataFrame functions.
 """
 
-import warnings
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -33,22 +33,39 @@ def _ones(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    The ``masks`` must be lossless: wherever the differing words are, some mask fits between them.
+    A shorter item is a window by itself, in which the same share of the words may differ, rounded
+    down. Items under ``min_words`` are no evidence. The ``masks`` must be lossless: wherever the
+    differing words are, some mask fits between them.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    min_words: int = 1
 
     def __post_init__(self) -> None:
+        if not 0 <= self.substitutions < self.window or self.min_words < 1:
+            raise ValueError("an overlap must have at least one equal word")
+        if not self._is_lossless(self.masks, self.window):
+            raise ValueError(f"the masks {self.masks} miss some overlaps")
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Lossless masks for an overlap of some width: if short, the heaviest with regular gaps."""
+        if width == self.window:
+            return self.masks
+        lengths = range(1, width + 1)
+        regular = (((run * "1" + "0") * width)[:span] for span in lengths for run in lengths)
+        lossless = (mask for mask in regular if self._is_lossless([mask], width))
+        return (max(lossless, key=lambda mask: mask.count("1")),)
+
+    def _is_lossless(self, masks: Sequence[str], width: int) -> bool:
         placements = [
             {shift + one for one in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            for mask in masks
+            for shift in range(width - len(mask) + 1)
         ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss overlaps with the words at {replaced} replaced")
+        choices = combinations(range(width), width * self.substitutions // self.window)
+        return all(any(ones.isdisjoint(replaced) for ones in placements) for replaced in choices)
 
 
 @tidy
@@ -60,10 +77,9 @@ def find_overlaps(
     Returns ``(doc_id, item_id, start_word, end_word, matched_words)``: the stretch of the document
     from its first to its last overlapping window, and how many words in it equal the item's. Words
     are runs of letters and digits, compared without case; in scripts without spaces, such as
-    Chinese, each character is a word. An item shorter than the window must occur whole and
-    unchanged. One shorter than every mask is no evidence and never matches; a warning tells how
-    many there are. Null and empty texts match nothing, documents and items without id count,
-    repeated rows count once, and other columns are ignored.
+    Chinese, each character is a word. Null and empty texts match nothing, documents and items
+    without id count, repeated rows count once, and other columns are ignored. A task holds the
+    words of one text at a time, in about six times its size.
     """
     return _overlaps(documents, benchmark, rule).drop(*_IDENTITY).distinct()
 
@@ -101,10 +117,18 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     texts = texts.withColumns(_identity())
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", _words())
-    _warn_of_seedless(items, rule)
-
-    known = store_counted(_seeds(items, ["item"], rule).withColumnRenamed("at", "item_at"))
-    seeds = _seeds(texts.select(*_IDENTITY, _words()), _IDENTITY, rule)
+    items = items.where(F.size("words") >= rule.min_words)
+    items = items.withColumn("width", F.least(F.size("words"), F.lit(rule.window)))
+
+    # Documents are seeded only with the masks that some item needs.
+    widths_of = defaultdict(list)
+    for width in sorted({rule.window, *items.agg(F.collect_set("width")).first()[0]}):
+        for mask in rule.masks_for(width):
+            widths_of[mask].append(width)
+    needed = {mask: F.col("width").isin(widths) for mask, widths in widths_of.items()}
+    known = _seeds(items, ["item", "width"], needed).selectExpr("item", "at AS item_at", "seed")
+    known = store_counted(known)
+    seeds = _seeds(texts.select(*_IDENTITY, _words()), _IDENTITY, dict.fromkeys(needed, True))
     if known.is_small:
         hits = seeds.join(F.broadcast(known.rows), "seed")
     else:
@@ -122,12 +146,6 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     return _verify(lookup_join(store(excerpts), items, ["item"]), rule)
 
 
-def _warn_of_seedless(items: DataFrame, rule: OverlapRule) -> None:
-    least = min(map(len, rule.masks))
-    if n_items := items.where(F.size("words") < least).count():
-        warnings.warn(f"{n_items} benchmark items have under {least} words and cannot match")
-
-
 def _identity() -> dict[str, Column]:
     return dict(zip(_IDENTITY, [F.xxhash64("doc_id"), F.xxhash64(or_empty("text"))]))
 
@@ -136,15 +154,15 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words")
 
 
-def _seeds(worded: DataFrame, keys: Sequence[str], rule: OverlapRule) -> DataFrame:
-    """A row ``(*keys, at, seed)`` for each mask at each position where it fits."""
+def _seeds(worded: DataFrame, keys: Sequence[str], masks: dict[str, Column | bool]) -> DataFrame:
+    """A row ``(*keys, at, seed)`` for each mask that applies, at each position where it fits."""
     at, hashes = F.col("at"), F.col("hashes")
     seeds = [
         F.when(
-            at + len(mask) <= F.size(hashes),
+            (at + len(mask) <= F.size(hashes)) & applies,
             F.xxhash64(F.lit(number), *(F.get(hashes, at + one) for one in _ones(mask))),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, (mask, applies) in enumerate(masks.items())
     ]
     hashed = worded.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     # The outer form keeps the optimizer from splitting each text again to test for emptiness.
@@ -164,7 +182,6 @@ def _around_hits(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
-    width = F.least(F.lit(rule.window), F.size("words"))
     length = F.least(F.size("excerpt"), F.size("words") - F.col("low"))
     equal = F.zip_with(
         F.slice("excerpt", 1, length),
@@ -176,8 +193,8 @@ def _verify(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
         "doc_id",
         "item_id",
         (F.col("low") + F.col("shift")).alias("origin"),
-        width.alias("width"),
-        (width - F.when(width == rule.window, rule.substitutions).otherwise(0)).alias("needed"),
+        "width",
+        F.expr(f"width - width * {rule.substitutions} div {rule.window}").alias("needed"),
         equal.alias("equal"),
     )
 

@@ -28,9 +28,11 @@ def every_overlap(texts: list[str], items: list[str]) -> list[tuple]:
             for shift in range(-len(theirs), len(ours)):
                 span = range(max(shift, 0), min(len(ours), len(theirs) + shift))
                 equal = {at for at in span if ours[at] == theirs[at - shift]}
-                starts = [at for at in span[:-12] if len(equal & {*range(at, at + 13)}) >= 11]
-                if starts:
-                    start, end = starts[0], starts[-1] + 13
+                width = min(len(theirs), 13)
+                needed = width - 2 * width // 13
+                windows = (range(at, at + width) for at in span if at + width <= span.stop)
+                if hits := [each for each in windows if len(equal & {*each}) >= needed]:
+                    start, end = hits[0].start, hits[-1].stop
                     found.append((doc_id, item_id, start, end, len(equal & {*range(start, end)})))
     return sorted(set(found))
 
@@ -50,9 +52,23 @@ def test_overlaps_are_those_of_a_full_comparison(spark, nothing_is_small):
     assert rows_of(found) == expected
 
 
+def test_short_items_are_found_with_any_word_replaced_that_their_length_allows(spark):
+    items = [prose(length, length) for length in range(1, 14)]
+    changes = [[], *([at] for at in range(13)), [0, 3]]
+    texts = [f"so {edited(item.split(), places)} on" for item in items for places in changes]
+    found = find_overlaps(documents(spark, texts), frame_of(spark, "benchmark", enumerate(items)))
+    expected = every_overlap(texts, items)
+    assert {(item + 1, matched) for _, item, _, _, matched in expected} == {
+        *((length, length) for length in range(1, 14)),
+        *((length, length - 1) for length in range(7, 14)),
+        (13, 11),
+    }
+    assert rows_of(found) == expected
+
+
 def test_odd_rows(spark):
     item, short = words(13, 1), words(8, 2)
-    benchmark = [(1, " ".join(item))] * 2 + [(None, " ".join(short)), (3, None), (4, "ka ki")]
+    benchmark = [(1, " ".join(item))] * 2 + [(None, " ".join(short)), (3, None), (4, "ka ki ku")]
     texts = {
         None: False,
         "": False,
@@ -61,7 +77,7 @@ def test_odd_rows(spark):
         edited(item, [0, 6]): True,
         edited(item, [0, 6, 12]): False,
         f"so {' '.join(short)}!": True,
-        edited(short, [7]): False,
+        edited(short, [0, 7]): False,
         f"{prose(100_000, 3)} {' '.join(item)}": True,
     }
     docs = documents(spark, texts)
@@ -95,10 +111,11 @@ def test_passages_of_scripts_without_spaces_are_found(spark):
     assert rows_of(found) == [(0, 0, 3, 21, 18), (1, 0, 0, 18, 17), (2, 1, 3, 22, 19)]
 
 
-def test_items_too_short_to_match_are_reported(spark):
-    benchmark = frame_of(spark, "benchmark", enumerate([prose(6, 1), prose(7, 2), None]))
-    with pytest.warns(UserWarning, match="2 benchmark items have under 7 words"):
-        flag_contamination(documents(spark, ["a"]), benchmark)
+def test_a_caller_can_rule_out_very_short_items(spark):
+    texts = ["Yes", "What is the capital of Australia"]
+    docs, benchmark = documents(spark, texts), frame_of(spark, "benchmark", enumerate(texts))
+    flags = flag_contamination(docs, benchmark, OverlapRule(min_words=3))
+    assert rows_of(flags) == [(0, False, 0), (1, True, 6)]
 
 
 def test_empty_tables(spark):
