@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_bits
+from gridloom.functions.numeric import or_zero
 from gridloom.llm.tables import (
     attach,
     boxed,
@@ -38,13 +39,15 @@ class Recipe:
     ``weights`` maps source names to weights; other sources get none. A plain sequence is instead
     dealt, over and over, to the sources in code point order with null last. The mix has ``share``
     times the words of the corpus. No source gives more than ``max_epochs`` times its own words;
-    what it cannot give is shared among the others by weight.
+    what it cannot give is shared among the others by weight. Blocks have ``block_words`` words, or
+    fewer if the smallest target would otherwise span under ``min_blocks`` of them.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     share: float = 1.0
     max_epochs: int = 3
     block_words: int = 128
+    min_blocks: int = 32
     n_shards: int = 16
     seed: int = 0
 
@@ -52,8 +55,8 @@ class Recipe:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.share < 0:
             raise ValueError("weights must be given, and neither they nor share may be negative")
-        if min(self.max_epochs, self.block_words, self.n_shards) < 1:
-            raise ValueError("max_epochs, block_words and n_shards must be at least 1")
+        if min(self.max_epochs, self.block_words, self.min_blocks, self.n_shards) < 1:
+            raise ValueError("max_epochs, block_words, min_blocks and n_shards must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -65,16 +68,17 @@ class Mix:
     its ``offset`` in the source's stream, and the words ``taken`` from it, repeats counted.
     """
 
-    recipe: Recipe
+    block_words: int
     quotas: DataFrame
     documents: DataFrame
 
     def pieces(self) -> DataFrame:
-        """The contents of the blocks: words ``start`` to ``stop`` of a document in some ``epoch``.
+        """The contents of the shards: words ``start`` to ``stop`` of a document in some ``epoch``.
 
-        Returns ``(shard, source_key, block, doc_id, epoch, start, stop)``.
+        Returns ``(shard, source_key, position, doc_id, epoch, start, stop)``. ``position`` is that
+        of the first word in the source's stream. A piece spans all the blocks that it can.
         """
-        size, words = F.col("size"), self.recipe.block_words
+        size = F.col("size")
         epochs = F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) div size")))
         passes = self.documents.where(F.col("taken") > 0).withColumn("epoch", epochs)
         passes = passes.withColumns(
@@ -83,19 +87,25 @@ class Mix:
                 "length": F.least(size, F.col("taken") - F.col("epoch") * size),
             }
         )
-        blocks = F.expr(f"explode(sequence(low div {words}, (low + length - 1) div {words}))")
-        ends = F.sort_array(F.collect_list("end_block")).alias("ends")
-        shards = store(self.quotas.groupBy("source_key").agg(ends))
-        start = F.col("block") * words - F.col("low")
-        return lookup_join(passes.withColumn("block", blocks), shards, ["source_key"]).select(
-            F.size(F.filter("ends", lambda end: end <= F.col("block"))).alias("shard"),
+        ends = F.sort_array(F.collect_list(F.col("end_block") * self.block_words)).alias("ends")
+        bounds = store(self.quotas.groupBy("source_key").agg(ends))
+
+        def shard_of(position: Column) -> Column:
+            return F.size(F.filter("ends", lambda end: end <= position))
+
+        low, shard = F.col("low"), F.col("shard")
+        shards = F.explode(F.sequence(shard_of(low), shard_of(low + F.col("length") - 1)))
+        position = F.greatest(F.get("ends", shard - 1), low)
+        pieces = lookup_join(passes, bounds, ["source_key"]).withColumn("shard", shards)
+        return pieces.select(
+            shard,
             "source_key",
-            "block",
+            position.alias("position"),
             "doc_id",
             "epoch",
-            F.greatest(start, F.lit(0)).alias("start"),
-            F.least(start + words, "length").alias("stop"),
-        )
+            (position - low).alias("start"),
+            F.least(F.get("ends", shard) - low, "length").alias("stop"),
+        ).where("start < stop")
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
@@ -117,9 +127,14 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     )
     sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     sources, figures = store_measured(
-        _with_targets(sources, recipe), n_sources=F.count("*"), words=F.sum("target")
+        _with_targets(sources, recipe),
+        n_sources=F.count("*"),
+        words=or_zero(F.sum("target")),
+        least=or_zero(F.min(F.nullif("target", F.lit(0.0)))),
     )
-    quotas = store(_apportion(sources, figures["n_sources"], figures["words"] or 0.0, recipe))
+    block_words = min(recipe.block_words, int(figures["least"] / recipe.min_blocks) or 1)
+    n_blocks = round(figures["words"] / block_words)
+    quotas = store(_apportion(sources, figures["n_sources"], figures["words"], n_blocks, recipe))
 
     blocks = quotas.groupBy("source_key").agg(F.max("end_block").alias("n_blocks"))
     streams = store_counted(sources.drop("source").join(blocks, "source_key"))
@@ -127,14 +142,12 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     placed = sum_before(
         sized.drop("source"), F.col("size"), "offset", ["source_key"], bucket, ["draw", "doc_id"]
     )
-    stream = F.least(
-        F.col("n_blocks") * recipe.block_words, F.col("source_size") * recipe.max_epochs
-    )
+    stream = F.least(F.col("n_blocks") * block_words, F.col("source_size") * recipe.max_epochs)
     epochs, rest = F.expr("stream div source_size"), F.col("stream") % F.col("source_size")
     last_epoch = F.least(F.greatest(rest - F.col("offset"), F.lit(0)), "size")
     taken = F.when(F.col("size") > 0, epochs * F.col("size") + last_epoch).otherwise(0)
     planned = attach(placed, streams, ["source_key"]).withColumn("stream", stream)
-    return Mix(recipe, quotas, planned.withColumn("taken", taken).drop("stream", "n_blocks"))
+    return Mix(block_words, quotas, planned.withColumn("taken", taken).drop("stream", "n_blocks"))
 
 
 @tidy
@@ -195,14 +208,15 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _apportion(sources: DataFrame, n_sources: int, words: float, recipe: Recipe) -> DataFrame:
+def _apportion(
+    sources: DataFrame, n_sources: int, words: float, n_blocks: int, recipe: Recipe
+) -> DataFrame:
     """The quotas per source and shard.
 
     The first shards together are a *house* of so many seats, and no source loses a seat when the
     house grows. A source's seats lie within half a seat of its share of ``house ± n_sources / 2``,
     so only the few quotients in that range are ranked, however many blocks there are.
     """
-    n_blocks = round(words / recipe.block_words)
     share, house = F.col("target") / (words or 1.0), F.col("house")
     houses = (
         sources.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(recipe.n_shards - 1))))

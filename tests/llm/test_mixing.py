@@ -38,7 +38,8 @@ def targets_of(rows: list[tuple]) -> tuple[Counter, dict]:
 
 
 def test_quotas_go_to_the_highest_quotients_and_blocks_fill_them(spark, nothing_is_small):
-    mix = plan_mix(frame_of(spark, "documents", ROWS), Recipe((5, 2, 1), block_words=8, n_shards=5))
+    recipe = Recipe((5, 2, 1), block_words=8, min_blocks=1, n_shards=5)
+    mix = plan_mix(frame_of(spark, "documents", ROWS), recipe)
     sizes, targets = targets_of(ROWS)
     n_blocks, seats, quotas = round(sizes.total() / 8), Counter(), Counter()
     for shard in range(5):
@@ -51,13 +52,25 @@ def test_quotas_go_to_the_highest_quotients_and_blocks_fill_them(spark, nothing_
     filled, taken = Counter(), Counter()
     for piece in mix.pieces().collect():
         assert 0 <= piece.start < piece.stop <= n_words(ROWS[piece.doc_id][1])
-        filled[SOURCES[piece.doc_id], piece.shard, piece.block] += piece.stop - piece.start
+        for position in range(piece.position, piece.position + piece.stop - piece.start):
+            filled[SOURCES[piece.doc_id], piece.shard, position // 8] += 1
         taken[piece.doc_id] += piece.stop - piece.start
     assert Counter(block[:2] for block in filled) == quotas
     assert all(n == min(8, 3 * sizes[name] - 8 * block) for (name, _, block), n in filled.items())
     assert {row.doc_id: row.taken for row in mix.documents.collect() if row.taken} == taken
 
 
+@pytest.mark.parametrize(("n_small", "size", "n_large"), [(100, 20, 200), (12, 15, 0)])
+def test_every_small_source_comes_near_its_target(spark, n_small, size, n_large):
+    rows = [(n, prose(size, n), None, f"small {n}", 0) for n in range(n_small)]
+    rows += [(-n, prose(300, n), None, f"large {n % 3}", 0) for n in range(1, n_large + 1)]
+    taken, (_, targets) = Counter(), targets_of(rows)
+    sources = {doc_id: source for doc_id, _, _, source, _ in rows}
+    for row in plan_mix(frame_of(spark, "documents", rows), queries.RECIPE).documents.collect():
+        taken[sources[row.doc_id]] += row.taken
+    assert taken == pytest.approx(targets, rel=0.03, abs=1)
+
+
 def test_the_choice_depends_on_the_seed_and_not_on_the_layout(spark):
     docs = frame_of(spark, "documents", ROWS)
     chosen = [
