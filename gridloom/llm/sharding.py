@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.tables import (
@@ -50,9 +50,10 @@ def assign_shards(
 
     Rows with equal ``group`` (default: equal texts) share a shard, and the sums of ``size``
     (default: ``text_size``) differ by no more than the largest group. Slots follow a hash of
-    ``key``, so a shard's order is shuffled but repeatable. Null is a group like any other and a
-    null size is 0. Equally loaded shards are filled lowest first. Repeated rows get a slot each.
-    Columns of the added names are replaced, and all others kept.
+    ``key`` and of the row's number among its repeats, so a shard's order is shuffled but
+    repeatable, and repeats stand apart. Null is a group like any other and a null size is 0.
+    Equally loaded shards are filled lowest first. Repeated rows get a slot each. Columns of the
+    added names are replaced, and all others kept.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, got {n_shards}")
@@ -71,7 +72,10 @@ def assign_shards(
     homes = lookup_join(numbered.rows, _plan(groups, n_shards), ["size"], n_rows=numbered.n_rows)
     homes = store_counted(homes.select("group", F.get("shards", turn).alias("shard")))
 
+    # Ordering copies by their content lets a rerun task number them as it did before.
+    copies = Window.partitionBy("group", "draw").orderBy(F.xxhash64(F.col("row").cast("string")))
     placed = attach(members, homes, ["group"])
+    placed = placed.withColumn("draw", F.xxhash64("draw", F.row_number().over(copies)))
     bucket = leading_bits(spark, F.col("draw"))
     slotted = sum_before(placed, F.lit(1), "slot", ["shard"], bucket, ["draw", "group"])
     return unboxed(slotted, "shard", "slot")

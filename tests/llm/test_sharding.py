@@ -62,6 +62,14 @@ def test_odd_rows(spark, nothing_is_small):
     assert_scheduled(rows, 4)
 
 
+def test_the_repeats_of_a_row_are_spread_over_its_shard(spark):
+    docs, slots = documents(spark, map(str, range(300))), defaultdict(list)
+    for row in assign_shards(docs.union(docs).union(docs), 2).collect():
+        slots[row.doc_id, row.shard].append(row.slot)
+    assert len(slots) == 300
+    assert sum(max(own) - min(own) for own in slots.values()) / 300 > 0.4 * 450
+
+
 def test_other_groups_and_sizes_and_empty_tables(spark):
     rows = [(n, "", None, [None, "a", "b"][n % 3], n if n else None) for n in range(9)]
     placed = assign_shards(frame_of(spark, "documents", rows), 2, F.col("source"), F.col("n_chars"))
