@@ -15,11 +15,11 @@ FILTER_WIDTHS = (2, 3, 5)
 FILTERS_PER_WIDTH = 16
 # No UTF-8 text holds this byte.
 PADDING = 0xFF
+# The windows of a training step. The activations of this many stay within a core's cache.
+BATCH = 96
 
 # Windows overlap so that every run of bytes as wide as a filter lies whole in one of them.
 _STRIDE = WINDOW - max(FILTER_WIDTHS) + 1
-# The activations of this many windows stay within a core's cache.
-_BATCH = 96
 
 
 @dataclass
@@ -33,9 +33,9 @@ class ByteNetwork:
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """A row of class probabilities for each row of ``WINDOW`` bytes."""
         pooled = np.empty((len(windows), len(self.output)), np.float32)
-        for start in range(0, len(windows), _BATCH):
-            maps = self._convolve(windows[start : start + _BATCH])
-            pooled[start : start + _BATCH] = np.hstack([each.max(axis=0) for each in maps])
+        for start in range(0, len(windows), BATCH):
+            maps = self._convolve(windows[start : start + BATCH])
+            pooled[start : start + BATCH] = np.hstack([each.max(axis=0) for each in maps])
         return self._softmax(np.maximum(pooled, 0))
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
@@ -85,10 +85,14 @@ def cover(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return _cut(data, starts, np.repeat(offsets[1:], counts) - starts), offsets_of(counts)
 
 
-def train(
-    data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, steps: int, seed: int
-) -> ByteNetwork:
-    """Fit a network with Adam to random windows of texts labelled with ``classes`` from 0.
+def random_windows(text: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Windows from anywhere in one text."""
+    starts = random.integers(max(len(text) - WINDOW, 0) + 1, size=count)
+    return _cut(text, starts, len(text) - starts)
+
+
+def train(windows: np.ndarray, classes: np.ndarray, steps: int, seed: int) -> ByteNetwork:
+    """Fit a network with Adam to windows labelled with ``classes`` from 0.
 
     All classes are drawn equally often. Half the windows are cut short, as short texts will be.
     """
@@ -105,13 +109,13 @@ def train(
         initial(len(sizes)),
     )
     moments = [(np.zeros_like(each), np.zeros_like(each)) for each in network.parameters]
-    padded = np.append(data, np.full(WINDOW, PADDING, np.uint8))
+    padded = np.append(windows, np.full(WINDOW, PADDING, np.uint8))
     for step in range(1, steps + 1):
-        drawn = random.integers(len(sizes), size=_BATCH)
-        texts = by_class[class_offsets[drawn] + random.integers(sizes[drawn])]
-        available = offsets[texts + 1] - offsets[texts]
-        lengths = np.minimum(random.integers(4, 2 * WINDOW, _BATCH).clip(max=WINDOW), available)
-        starts = offsets[texts] + random.integers(available - lengths + 1)
+        drawn = random.integers(len(sizes), size=BATCH)
+        rows = by_class[class_offsets[drawn] + random.integers(sizes[drawn])]
+        available = (windows[rows] != PADDING).sum(axis=1)
+        lengths = np.minimum(random.integers(4, 2 * WINDOW, BATCH).clip(max=WINDOW), available)
+        starts = rows * WINDOW + random.integers(available - lengths + 1)
         gradients = network.gradients(_cut(padded, starts, lengths), drawn)
 
         rate = 0.02 * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)

@@ -1,49 +1,62 @@
 """Language identification with a byte convolutional network that is trained on labelled text."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_bits
 from gridloom.llm import byte_network
-from gridloom.llm.buffers import flat_bytes, slices
+from gridloom.llm.buffers import Batches, batches_of, flat_bytes, rows_in, slices
+from gridloom.llm.familiarity import Spelling, letters, usual_shares
 from gridloom.llm.tables import boxed, or_empty, spread, unboxed
 from gridloom.plans.ranking import top_per_group
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 512
+# Every text is credited with this many familiar trigrams, so one odd word condemns no short text.
+_BENEFIT = 8
 # With this many slots per wanted text, few texts of a rare language compete for one.
 _SLOTS_PER_TEXT = 8
+_WINDOWS = "lang string, draw bigint, windows binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the names of its classes. Without training text there is neither."""
+    """A network, the names of its classes, and how those languages are spelled.
+
+    ``usual_shares`` is, per language, the share of a held-out text's trigrams that ``spelling``
+    knows. Without training text there is none of these.
+    """
 
     languages: tuple[str, ...] = ()
     network: byte_network.ByteNetwork | None = None
+    spelling: Spelling | None = None
+    usual_shares: np.ndarray | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each whole text, by the mean over its windows.
+        """The likeliest language of each whole text, by the mean over its windows, and its fit.
 
         A window counts by its bytes that can belong to letters, so numbers and rules have no vote.
         """
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (scores, fits) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         worded = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
         if self.network is not None and len(worded):
             windows, offsets = byte_network.cover(*_folded_bytes(texts.take(worded)))
-            is_letter = (windows - np.uint8(ord("a")) < 26) | (windows > 127)
-            votes = (is_letter & (windows != byte_network.PADDING)).sum(axis=1, keepdims=True)
+            votes = np.count_nonzero(letters(windows), axis=1, keepdims=True)
             totals = np.add.reduceat(self.network.probabilities(windows) * votes, offsets[:-1])
             best[worded], scores[worded] = totals.argmax(1), totals.max(1) / totals.sum(1)
+            n_familiar, n_trigrams = np.add.reduceat(self.spelling.count(windows), offsets[:-1]).T
+            n_usual = self.usual_shares[best[worded]] * n_trigrams
+            fits[worded] = np.minimum((n_familiar + _BENEFIT) / (n_usual + _BENEFIT), 1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, scores, fits], ["lang_pred", "score", "fit"])
 
 
 def train_language_model(
@@ -55,9 +68,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages of ``(text, lang)`` rows from a bounded sample of them.
 
-    The sample has one excerpt of 512 characters, from a random place, of up to
-    ``texts_per_language`` texts per language and ``max_texts`` in all. It depends on texts and
-    labels alone. Rows without a label or without a letter teach nothing.
+    The sample has up to ``texts_per_language`` texts per language and ``max_texts`` in all. The
+    executors draw as many windows as the ``steps`` of training take, from anywhere in those texts.
+    All this depends on texts and labels alone. Rows without a label or without a letter teach
+    nothing.
     """
     rows = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
     usable = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
@@ -67,50 +81,63 @@ def train_language_model(
     slot = F.pmod("draw", F.lit(_SLOTS_PER_TEXT * texts_per_language)).alias("slot")
     lowest = drawn.groupBy("lang", slot).agg(F.min("draw").alias("draw")).drop("slot")
     ranked = top_per_group(lowest, ["lang"], [F.col("draw")], texts_per_language)
-    chosen = ranked.orderBy("place", "draw").limit(max_texts).select("lang", "draw")
+    n_languages = F.count_if(F.col("place") == 1).over(Window.partitionBy())
+    n_texts = F.count("*").over(Window.partitionBy("lang"))
+    n_windows = F.ceil(steps * byte_network.BATCH / n_languages / n_texts).alias("n_windows")
+    chosen = ranked.orderBy("place", "draw").limit(max_texts).select("lang", "draw", n_windows)
 
-    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("text")
-    excerpts = drawn.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", excerpt).distinct()
-    sample = excerpts.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    texts = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    sample = texts.mapInArrow(batches_of(_draw_windows, _WINDOWS), _WINDOWS).toArrow()
     if not len(sample):
         return LanguageModel()
-    labels = sample["lang"].combine_chunks().dictionary_encode()
-    data, offsets = _folded_bytes(sample["text"].combine_chunks())
-    network = byte_network.train(data, offsets, labels.indices.to_numpy(), steps, seed)
-    return LanguageModel(tuple(labels.dictionary.to_pylist()), network)
+    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")]).combine_chunks()
+    labels = sample["lang"].chunk(0).dictionary_encode()
+    data, offsets = flat_bytes(sample["windows"].chunk(0))
+    windows = data.reshape(-1, byte_network.WINDOW)
+    origins = np.arange(len(sample)).repeat(np.diff(offsets) // byte_network.WINDOW)
+    classes = labels.indices.to_numpy()[origins]
+    return LanguageModel(
+        tuple(labels.dictionary.to_pylist()),
+        byte_network.train(windows, classes, steps, seed),
+        Spelling.of(windows, classes),
+        usual_shares(windows, classes, origins),
+    )
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score`` to every row, from its ``text`` alone.
+    """Add ``lang_pred``, its probability ``score`` and its ``fit``, from a row's ``text`` alone.
+
+    The score compares the known languages with each other. The fit, from 0 to 1, compares the
+    text's familiar trigrams with those of held-out texts, and is low for any other language.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Ties go to the first language by name. Columns of the added names are
-    replaced; all others, and repeated rows, are kept.
+    A text that is null or has no letter is ``und`` with 0 for both, as is every text if the model
+    knows no language. Ties go to the first language by name. A long text takes about twenty times
+    its size in memory. Columns of the added names are replaced; all others, and repeated rows, are
+    kept.
     """
     rows = spread(boxed(documents, text=or_empty("text")), "text")
     predicted = rows.select("row", _prediction(model).alias("found"))
-    return unboxed(predicted.select("row", "found.*"), "lang_pred", "score")
+    return unboxed(predicted.select("row", "found.*"), "lang_pred", "score", "fit")
 
 
 def keep_identified(
     documents: DataFrame,
     model: LanguageModel,
     languages: tuple[str, ...] | None = None,
-    min_score: float = 0.35,
+    min_fit: float = 0.6,
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` (default: any that the model knows).
 
-    The default ``min_score`` spares texts of a few words, and those that mix two languages.
+    The default ``min_fit`` spares texts of a few words, and those that mix known languages.
     """
     rows = spread(boxed(documents, text=or_empty("text")), "text")
     found = _prediction(model)
     wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
-    return unboxed(rows.where(wanted & (found["score"] >= min_score)))
+    return unboxed(rows.where(wanted & (found["fit"] >= min_fit)))
 
 
 def _prediction(model: LanguageModel) -> Column:
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def predict(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})], "text")
         return pa.concat_arrays([model.predict(part["text"]) for part in parts])
@@ -118,5 +145,14 @@ def _prediction(model: LanguageModel) -> Column:
     return predict("text")
 
 
+def _draw_windows(batches: Batches) -> Iterator[tuple]:
+    for batch in slices(batches, "text"):
+        data, offsets = _folded_bytes(batch["text"])
+        rows = rows_in([batch.select(["lang", "draw", "n_windows"])])
+        for (lang, draw, count), (start, stop) in zip(rows, pairwise(offsets)):
+            random = np.random.default_rng(draw % 2**64)
+            yield lang, draw, byte_network.random_windows(data[start:stop], count, random).tobytes()
+
+
 def _folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_bytes(pc.utf8_lower(texts))

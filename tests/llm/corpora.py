@@ -13,7 +13,7 @@ from gridloom.plans.workspace import small_frame
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "row doc draw digest group size shard slot score lang_pred words seed block blob place node "
-    "label file offset page host vector list times _bucket a.b"
+    "label file offset page host vector list times fit fingerprint segment _bucket a.b"
 ).split()
 
 SYLLABLES = {

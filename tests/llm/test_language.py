@@ -1,12 +1,21 @@
 """Language identification, by held-out accuracy."""
 
+import random
+import re
 import zlib
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
 
 from gridloom.llm import byte_network, queries
-from gridloom.llm.language import identify_language, keep_identified, train_language_model
+from gridloom.llm.language import (
+    LanguageModel,
+    identify_language,
+    keep_identified,
+    train_language_model,
+)
 from tests.frames import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import SYLLABLES, documents, frame_of, prose
@@ -60,6 +69,52 @@ def test_odd_rows(spark, model):
     assert rows_of(keep_identified(docs, model, ("xc",)).select("doc_id")) == [(3,)]
 
 
+def plain_prediction(model: LanguageModel, text: str) -> tuple[str, float]:
+    data, network, totals = text.lower().encode(), model.network, 0
+    for start in range(0, max(len(data) - 4, 1), 60):
+        window, features = data[start : start + 64].ljust(64, b"\xff"), []
+        for tables, number in product(network.filters, range(byte_network.FILTERS_PER_WIDTH)):
+            runs = (window[at : at + len(tables)] for at in range(65 - len(tables)))
+            activations = (sum(t[byte, number] for t, byte in zip(tables, run)) for run in runs)
+            features.append(max(0, *activations))
+        odds = np.exp(np.dot(features, network.output) + network.bias)
+        totals += odds / odds.sum() * len(re.findall(rb"[a-z\x80-\xfe]", window))
+    return model.languages[totals.argmax()], totals.max() / totals.sum()
+
+
+def test_predictions_are_those_of_plain_loops(spark, model):
+    texts = ["K", "ka 12345 bör да", *(f"{prose(n, n)} {prose(12, n, 'xb')}!" for n in (3, 18, 40))]
+    found = identify_language(documents(spark, texts), model).orderBy("doc_id").collect()
+    for row, (language, score) in zip(found, (plain_prediction(model, text) for text in texts)):
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, rel=1e-4))
+
+
+def test_ties_go_to_the_first_language_by_name(spark, model):
+    undecided = replace(model.network, output=0 * model.network.output, bias=0 * model.network.bias)
+    row = identify_language(documents(spark, ["да"]), replace(model, network=undecided)).first()
+    assert (row.lang_pred, row.score) == ("xa", pytest.approx(1 / 3))
+
+
+@pytest.mark.parametrize("known", [["xa"], ["xa", "xb"]], ids="+".join)
+def test_texts_that_fit_no_learned_language_go_and_short_ones_stay(spark, known):
+    labelled = frame_of(spark, "documents", [row for row in LABELLED if row[2] in known])
+    # The foreign and the garbled texts are made up for the test.
+    consonants = "".join(random.Random(0).choices("bcdfghjklmnpqrstvwxz  ", k=200))
+    foreign = ["هذا نص عربي قصير للاختبار", "小明每天早上骑车去学校", consonants, "A" * 99]
+    foreign += [prose(30, 0, language) for language in SYLLABLES if language not in known]
+    clean = [prose(count, 99, language) for language in known for count in (1, 2, 5, 500)]
+    docs = documents(spark, [*foreign, *clean, " ".join(clean)])
+    kept = keep_identified(docs, train_language_model(labelled, steps=100))
+    assert rows_of(kept) == rows_of(docs.where(f"doc_id >= {len(foreign)}"))
+
+
+def test_training_windows_come_from_all_of_a_long_text(spark):
+    parts = [prose(3000, 0, language) for language in SYLLABLES]
+    model = train_language_model(documents(spark, [" ".join(parts)]), steps=50)
+    others = documents(spark, [prose(50, 1, language) for language in SYLLABLES])
+    assert all(row.fit > 0.95 for row in identify_language(others, model).collect())
+
+
 def test_empty_tables(spark, model):
     assert identify_language(documents(spark, []), model).isEmpty()
     ignorant = train_language_model(documents(spark, []))
@@ -76,11 +131,11 @@ def test_windows_cover_every_byte():
 
 
 def test_gradients_match_finite_differences():
-    random = np.random.default_rng(0)
+    draw = np.random.default_rng(0)
     shapes = [(width, 256, byte_network.FILTERS_PER_WIDTH) for width in byte_network.FILTER_WIDTHS]
-    output = random.normal(0, 0.1, (len(shapes) * byte_network.FILTERS_PER_WIDTH, 3))
-    network = byte_network.ByteNetwork([random.normal(size=s) for s in shapes], output, np.zeros(3))
-    windows, classes = random.integers(256, size=(6, byte_network.WINDOW)), np.arange(6) % 3
+    output = draw.normal(0, 0.1, (len(shapes) * byte_network.FILTERS_PER_WIDTH, 3))
+    network = byte_network.ByteNetwork([draw.normal(size=s) for s in shapes], output, np.zeros(3))
+    windows, classes = draw.integers(256, size=(6, byte_network.WINDOW)), np.arange(6) % 3
 
     def loss() -> float:
         return -np.log(network.probabilities(windows)[np.arange(6), classes]).mean()

@@ -14,6 +14,8 @@ LANGUAGES = ["xa", "xb"] * 30
 CLEAN = [(n, prose(200, n, lang), lang, "abc"[n % 3], 0) for n, lang in enumerate(LANGUAGES)]
 ODD_BUT_CLEAN = [(60, prose(200, 60), None, None, None), (61, prose(20_000, 61), "xa", "b", 0)]
 NO_LANGUAGE = [(70, None, "xa", "a", 0), (71, "", "xa", "a", 0), (72, "1 2 3", None, None, None)]
+# The garbled text is made up for the test.
+NO_LANGUAGE += [(73, prose(50, 0, "xc"), None, "a", 0), (74, "qxz vwj " * 9, None, "a", 0)]
 COPIES = [CLEAN[2], (80, *CLEAN[0][1:]), (81, edited(words(200, 4), [50]), "xa", "c", 0)]
 LEAKS = [(90, f"{prose(99, 90)} {edited(PASSAGE.split(), [9])}", "xa", "a", 0)]
 
@@ -27,13 +29,17 @@ def data_dir(spark, tmp_path_factory) -> str:
     return folder
 
 
+def with_places(columns: list[str]) -> list[str]:
+    return [*(name for name in columns if name not in ("shard", "slot")), "shard", "slot"]
+
+
 def test_each_stage_removes_its_own_cases_and_passes_all_columns_on(spark, data_dir):
     docs = corpora.with_clashing_columns(spark.read.parquet(f"{data_dir}/documents.parquet"))
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, data_dir))
         kept[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
-        assert docs.columns == columns or name == "sharding"
+        assert docs.columns == (columns if name != "sharding" else with_places(columns))
 
     assert kept["language_id"] == Counter([*range(62), 2, 80, 81, 90])
     assert kept["near_dedup"] == Counter([*range(62), 90])
@@ -46,6 +52,16 @@ def test_each_stage_removes_its_own_cases_and_passes_all_columns_on(spark, data_
     assert sorted(whole.collect()) == sorted(docs.select("doc_id", "shard", "slot").collect())
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_null_empty_long_and_repeated_rows(spark, data_dir, name, stage):
+    texts = [None, "", prose(100_000, 0), prose(30, 1)]
+    rows = [(n, text, "xa", None, None) for n, text in enumerate(texts)]
+    docs = frame_of(spark, "documents", [*rows, rows[3], (None, prose(30, 2), None, None, None)])
+    expected = {"language_id": [2, 3, 3], "near_dedup": [0, 2, 3], "mixing": [2, 3, 3]}
+    kept = Counter(row.doc_id for row in stage(spark, docs, data_dir).select("doc_id").collect())
+    assert kept == Counter([None, *expected.get(name, [0, 1, 2, 3, 3])])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, data_dir, name, stage):
     assert stage(spark, documents(spark, []), data_dir).isEmpty()
