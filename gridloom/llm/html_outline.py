@@ -7,6 +7,7 @@ ignored, so any text is a page. There is no recursion, so nesting may be arbitra
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import xxhash
@@ -16,7 +17,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre section select summary table tbody td tfoot th thead tr ul".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Starting the first ends an open element of the second kind.
 _SIBLINGS = {
     "li": {"li"},
@@ -25,7 +26,7 @@ _SIBLINGS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _CLASS_STEM = re.compile(r"""(?<![\w-])class\s*=\s*["']?\s*([^\s\d"']*)""", re.IGNORECASE)
@@ -57,13 +58,18 @@ class Element:
 
 
 class Outline:
-    """The non-empty text ``blocks`` of a page in order, and the ``elements`` that hold any."""
+    """The non-empty text ``blocks`` of a page in order, and the ``elements`` that hold any.
 
-    def __init__(self, page: str):
+    An inline element whose attributes are ``is_unwanted`` is left out, if it ends within its block.
+    """
+
+    def __init__(self, page: str, is_unwanted: Callable[[str], bool] = lambda attributes: False):
         self.blocks: list[str] = []
         self.elements: list[Element] = []
         self._open = [Element("", "", 0)]
         self._open_tags: Counter[str] = Counter()
+        # Per inline tag, for each open element, where in the text it starts if it is unwanted.
+        self._open_inline: dict[str, list[int | None]] = {}
 
         text, position = [], 0
         for markup in _MARKUP.finditer(page):
@@ -80,6 +86,12 @@ class Outline:
                     self._close(tag)
                 else:
                     self._start(tag, markup["attributes"])
+            elif markup["end"]:
+                self._close_inline(tag, text)
+            elif markup["attributes"] and is_unwanted(markup["attributes"]):
+                self._open_inline.setdefault(tag, []).append(len(text))
+            elif tag in self._open_inline:
+                self._open_inline[tag].append(None)
         self._end_block([*text, html.unescape(page[position:])])
         while len(self._open) > 1:
             self._close_innermost()
@@ -89,6 +101,11 @@ class Outline:
             self.blocks.append(block)
             self._open[-1].content.append(block.encode())
         text.clear()
+        self._open_inline.clear()
+
+    def _close_inline(self, tag: str, text: list[str]) -> None:
+        if self._open_inline.get(tag) and (start := self._open_inline[tag].pop()) is not None:
+            del text[start:]
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _SIBLINGS.get(tag, ()):

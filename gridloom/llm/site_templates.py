@@ -4,13 +4,13 @@ Every block element is hashed with its subtree, the hashes are counted per host,
 recur across many of a host's pages are deleted. So are those that take turns in one *slot* of its
 layout, as rotating adverts and the menus of different sections do. Counting cannot see furniture
 that is new on every page, such as reader comments, nor the template of a host with few pages. That
-is recognized by its markup.
+is recognized afterwards, by its markup.
 """
 
-import re
 from collections import Counter
-from collections.abc import Collection, Iterable
-from itertools import accumulate, compress
+from collections.abc import Collection
+from functools import partial
+from itertools import compress
 
 import pyarrow as pa
 import xxhash
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.buffers import Batches, slices
 from gridloom.llm.html_outline import Element, Outline
+from gridloom.llm.page_markup import covered, holding, main_blocks, outline_of
 from gridloom.llm.tables import (
     Counted,
     attach,
@@ -30,59 +31,52 @@ from gridloom.llm.tables import (
 )
 from gridloom.plans.workspace import tidy
 
-_ASIDE_TAGS = frozenset("aside button dialog footer menu nav select".split())
-# Words in class, id and role attributes that mark reader comments, and other page furniture.
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
-)
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
-_WORD = re.compile("[a-z]+")
-_HIDING = re.compile(r"""display\s*:\s*none|(?:^|["'])\s+hidden(?![\w-])""")
-_SUBTREES = pa.list_(pa.struct({"subtree": pa.int64(), "slot": pa.int64(), "is_shown": pa.bool_()}))
-_OUTLINES = (
-    "page bigint, host bigint, content bigint, "
-    "subtrees array<struct<subtree: bigint, slot: bigint, is_shown: boolean>>"
-)
+_SUBTREES = pa.list_(pa.struct({"subtree": pa.int64(), "slot": pa.int64()}))
+_OUTLINES = "page long, host long, content long, subtrees array<struct<subtree: long, slot: long>>"
 
 
 @tidy
-def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.6) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_pages: int = 5, min_share: float = 0.6, use_markup: bool = True
+) -> DataFrame:
     """``(page_id, url, text)`` for each ``(page_id, url, html)`` row.
 
     A subtree recurs if it is on at least ``min_pages`` of its host's pages. It is template if it is
     on ``min_share`` of them, or if it recurs in a slot that recurring subtrees fill on that share.
-    A slot is a place that a page has only once, apart from its article. Pages with the same content
-    count once, so copies of an article never turn it into template. The text is the remaining
-    blocks of the article, or of the whole page if it marks none, with references decoded and white
-    space collapsed, joined by line feeds.
+    A slot is a place that a page has only once, apart from its article. A page that marks none is
+    taken to have it around its longest block, or all that tie for longest. Pages with the same
+    content count once, so copies of an article never turn it into template.
+
+    Of the remaining blocks, ``page_markup`` chooses those of the article, unless ``use_markup`` is
+    off. They are joined by line feeds, with references decoded and white space collapsed.
 
     Null, empty or wholly removed html gives an empty text. A page whose url is null or names no
-    host belongs to no site. Null ids and repeated rows are kept; other columns are ignored.
+    host belongs to no site. A long page is parsed whole, in up to some tens of times its size. Null
+    ids and repeated rows are kept; other columns are ignored.
     """
     pages = spread(pages.select("page_id", "url", or_empty("html").alias("html")), "page_id")
     pages = pages.withColumn("page", F.xxhash64("page_id", "url", "html"))
     sited = pages.select("page", _host().alias("host"), "html").dropna(subset="host")
-    outlines = store(sited.mapInArrow(_hash_subtrees, _OUTLINES))
+    outlines = store(sited.mapInArrow(partial(_hash_subtrees, use_markup=use_markup), _OUTLINES))
     subtrees = outlines.select("page", "host", "content", F.inline("subtrees"))
     template = _template(outlines, subtrees, min_pages, min_share)
 
-    # Only the deletions that change a page's text have to travel to it.
-    marked = attach(subtrees.where("is_shown"), template, ["host", "subtree"]).groupBy("page")
+    marked = attach(subtrees, template, ["host", "subtree"]).groupBy("page")
     removals, size = store_measured(
         marked.agg(F.collect_set("subtree").alias("removed")), n_hashes=F.sum(F.size("removed"))
     )
     pages = attach(pages, Counted(removals, size["n_hashes"] or 0), ["page"], "left")
-    kept = pages.select("page_id", "url").schema.toNullable().toDDL()
-    return pages.mapInArrow(_remove_template, f"{kept}, text string")
+    schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
+    return pages.mapInArrow(partial(_remove_template, use_markup=use_markup), schema)
 
 
-def main_text(outline: Outline, removed: Collection[int] = ()) -> str:
-    """The text of a page's article, without furniture and without the ``removed`` subtrees."""
-    return "\n".join(compress(outline.blocks, _shown(outline, removed)))
+def main_text(page: str, removed: Collection[int] = (), use_markup: bool = True) -> str:
+    """The text of one page's article, without the ``removed`` subtrees and without furniture."""
+    outline = _outline(page, use_markup)
+    candidates = outline.elements if removed else ()
+    template = [e for e in candidates if _number(e.digest) in removed or _placed(e) in removed]
+    live = [not is_template for is_template in covered(len(outline.blocks), template)]
+    return "\n".join(compress(outline.blocks, main_blocks(outline, live) if use_markup else live))
 
 
 def _template(
@@ -101,33 +95,14 @@ def _template(
     return store_counted(attach(recurring, slots, ["host", "slot"]).select("host", "subtree"))
 
 
-def _shown(outline: Outline, removed: Collection[int] = ()) -> list[bool]:
-    """For each block, whether it belongs to the main text."""
-    n_blocks = len(outline.blocks)
-    roles = {role: [] for role in ("article", "main", "aside", "header", "furniture", None)}
-    for element in outline.elements:
-        roles[_role(element)].append(element)
+def _outline(page: str, use_markup: bool) -> Outline:
+    return outline_of(page) if use_markup else Outline(page)
 
-    def outside(elements: list[Element], others: list[Element]) -> list[Element]:
-        free = [not covered for covered in _covered(n_blocks, others)]
-        return list(compress(elements, _holding(elements, free)))
 
-    # Failing all else, the article may stand in a wrapper named like furniture: "with-sidebar".
-    roots = (
-        outside(roles["article"], roles["aside"] + roles["furniture"])
-        or roles["main"]
-        or outside(roles["article"], roles["aside"])
-    )
-    furniture = roles["furniture"] + roles["header"]
-    if roots:
-        first, stop = min(root.first for root in roots), max(root.stop for root in roots)
-        # A header inside the article holds its headline.
-        furniture = [each for each in roles["furniture"] if each.first > first or each.stop < stop]
-    candidates = outline.elements if removed else ()
-    template = [e for e in candidates if _number(e.digest) in removed or _placed(e) in removed]
-    dropped = _covered(n_blocks, roles["aside"] + furniture + template)
-    wanted = _covered(n_blocks, roots) if roots else [True] * n_blocks
-    return [is_wanted and not is_dropped for is_wanted, is_dropped in zip(wanted, dropped)]
+def _content(outline: Outline) -> int:
+    """A hash that copies of an article share. Hints must wait until the template is known."""
+    chosen = main_blocks(outline, [True] * len(outline.blocks), use_hints=False)
+    return _number(xxhash.xxh3_64_digest("\n".join(compress(outline.blocks, chosen)).encode()))
 
 
 def _host() -> Column:
@@ -136,14 +111,13 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name))
 
 
-def _hash_subtrees(batches: Batches) -> Batches:
+def _hash_subtrees(batches: Batches, use_markup: bool) -> Batches:
     for batch in slices(batches, "html"):
         contents, subtrees = [], []
-        for outline in map(Outline, batch["html"].to_pylist()):
-            shown = _shown(outline)
-            text = "\n".join(compress(outline.blocks, shown))
-            contents.append(_number(xxhash.xxh3_64_digest(text.encode())))
-            subtrees.append(list(_subtrees(outline, shown)))
+        for page in batch["html"].to_pylist():
+            outline = _outline(page, use_markup)
+            contents.append(_content(outline))
+            subtrees.append(list(_subtrees(outline)))
         yield (
             batch.select(["page", "host"])
             .append_column("content", pa.array(contents, pa.int64()))
@@ -151,58 +125,27 @@ def _hash_subtrees(batches: Batches) -> Batches:
         )
 
 
-def _subtrees(outline: Outline, shown: list[bool]) -> set[tuple[int, int | None, bool]]:
-    """``(subtree, slot, is_shown)`` for each element, and again with its place if that is a slot.
-
-    A page that marks no article is taken to have it around its longest block.
-    """
-    elements, longest = outline.elements, max(map(len, outline.blocks), default=0)
+def _subtrees(outline: Outline) -> set[tuple[int, int | None]]:
+    """``(subtree, slot)`` for each element, and again with its place if that is a slot."""
+    elements, blocks = outline.elements, outline.blocks
     marked = [element for element in elements if element.tag in ("article", "main")]
-    core = _covered(len(shown), marked) if marked else [len(b) == longest for b in outline.blocks]
+    longest = max(map(len, blocks), default=0)
+    core = covered(len(blocks), marked) if marked else [len(block) == longest for block in blocks]
     n_placed, found = Counter(element.place for element in elements), set()
-    holdings = zip(elements, _holding(elements, shown), _holding(elements, core))
-    for element, is_shown, is_article in holdings:
-        found.add((_number(element.digest), None, is_shown))
+    for element, is_article in zip(elements, holding(elements, core)):
+        found.add((_number(element.digest), None))
         if n_placed[element.place] == 1 and not is_article:
-            found.add((_placed(element), element.place, is_shown))
+            found.add((_placed(element), element.place))
     return found
 
 
-def _remove_template(batches: Batches) -> Batches:
+def _remove_template(batches: Batches, use_markup: bool) -> Batches:
     for batch in slices(batches, "html"):
         pages = zip(batch["html"].to_pylist(), batch["removed"].to_pylist())
-        texts = [main_text(Outline(page), set(removed or ())) for page, removed in pages]
+        texts = [main_text(page, set(removed or ()), use_markup) for page, removed in pages]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _role(element: Element) -> str | None:
-    """What the markup says an element is. An ``aside`` is never content, whatever it holds."""
-    attributes = element.attributes.lower()
-    words = set(_WORD.findall(" ".join(_NAMING.findall(attributes)))) if attributes else set()
-    if element.tag in _ASIDE_TAGS or words & _COMMENT_WORDS or _HIDING.search(attributes):
-        return "aside"
-    if element.tag in ("article", "main", "header"):
-        return element.tag
-    if element.tag == "form" or words & _FURNITURE_WORDS:
-        return "furniture"
-    return "header" if "header" in words else None
-
-
-def _covered(n_blocks: int, elements: Iterable[Element]) -> list[bool]:
-    """For each block, whether one of the elements holds it."""
-    steps = [0] * (n_blocks + 1)
-    for element in elements:
-        steps[element.first] += 1
-        steps[element.stop] -= 1
-    return [depth > 0 for depth in accumulate(steps[:-1])]
-
-
-def _holding(elements: Iterable[Element], chosen: list[bool]) -> list[bool]:
-    """For each element, whether it holds one of the chosen blocks."""
-    before = [0, *accumulate(chosen)]
-    return [before[element.stop] > before[element.first] for element in elements]
-
-
 def _placed(element: Element) -> int:
     """The hash of a subtree together with where it stands."""
     return _number(element.digest) ^ element.place

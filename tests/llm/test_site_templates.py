@@ -1,19 +1,22 @@
 """Main text extraction. All pages here are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
+from itertools import count
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from gridloom.llm import queries
-from gridloom.llm.html_outline import Outline
 from gridloom.llm.site_templates import extract_main_text, main_text
 from tests.frames import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import frame_of, prose
 
+BODY = prose(40, 0)
 SLOGAN = "<div id='x{0}'><p>Quality since 1901</p><ul><li><a href='/{0}'>Home</a></ul></div>"
 
 
@@ -32,16 +35,30 @@ SLOGAN = "<div id='x{0}'><p>Quality since 1901</p><ul><li><a href='/{0}'>Home</a
         ("<div class='cookie-notice'>ok?</div><p class='lead'>a<p hidden>b", "a"),
         ("<p>a<script>never closed", "a"),
         ("<div>" * 50_000 + "deep", "deep"),
+        ("<article class='post has-comments'>a</article><div class=comments>first!</div>", "a"),
+        ("<div class='page with-sidebar'><p>a<div class=sidebar>see also</div></div>", "a"),
+        ("<form><div class=ad>buy now</div><p>a<form class=login>name</form></form>", "a"),
+        ("<article><section id=discussion>a</section><h2 id=related-work>b</h2></article>", "a\nb"),
+        ("<main><p>the body</main><article>teaser</article>", "the body"),
+        ("<main><p>the body<article>teaser</article></main>", "the body"),
+        ("<main><article><h1>T</h1>a</article><div>anything else</div></main>", "T\na"),
+        ("<p>a <span class=ad>buy <span>this</span> now</span> b<i hidden>c</i>", "a b"),
+        ("<p>x = 1 <span class=comment># one</span><img class=ad> y", "x = 1 # one y"),
+        ("<div class=sidebar-layout><article>a</article></div><p>something else", "a"),
+        (f"<h1>T</h1><div class=social>{BODY}<div class=ad>buy</div></div>", f"T\n{BODY}"),
+        (f"<article>a<div class=comment-list>{BODY}</div></article>", "a"),
+        (f"<div class=ad>{BODY}</div><article><h1>T</h1></article>", "T"),
+        ("<nav>n</nav><div class=ad>buy</div><article></article>", ""),
     ],
-    ids=range(12),
+    ids=count(),
 )
 def test_markup(page, text):
-    assert main_text(Outline(page)) == text
+    assert main_text(page) == text
 
 
 @given(st.lists(st.sampled_from([*"<>/&=\"' ap", "<p>", "</p>", "<article>", "<!--", "<li>"])))
 def test_any_text_is_a_page(fragments):
-    for block in main_text(Outline("".join(fragments))).splitlines():
+    for block in main_text("".join(fragments)).splitlines():
         assert block and block == " ".join(block.split())
 
 
@@ -61,6 +78,48 @@ def test_only_subtrees_on_many_pages_of_one_host_go(spark, nothing_is_small):
     assert rows_of(texts.select("page_id", "text")) == list(enumerate(expected))
 
 
+def test_neutral_sites_lose_what_a_plain_count_per_host_finds(spark):
+    def subtrees(tree):
+        return {tree}.union(*map(subtrees, () if isinstance(tree, str) else tree))
+
+    def markup(tree) -> str:
+        return f"<div>{tree if isinstance(tree, str) else ''.join(map(markup, tree))}</div>"
+
+    def leaves(tree, template) -> list[str]:
+        if tree in template or isinstance(tree, str):
+            return [tree] * (tree not in template)
+        return [leaf for child in tree for leaf in leaves(child, template)]
+
+    draw, rows, expected = random.Random(0), [], []
+    for host, n_pages in enumerate([40, 12, 7, 4]):
+        shares, pages = [draw.random() for _ in range(10)], []
+        for n in range(n_pages):
+            parts = [f"part {k}" for k, share in enumerate(shares) if draw.random() < share]
+            pages.append(((f"title {n}", f"story {n}", *parts[:2]), ("home", "help", *parts[2:])))
+        counts = Counter(subtree for page in pages for subtree in subtrees(page))
+        template = {subtree for subtree, n in counts.items() if n >= max(5, 0.6 * n_pages)}
+        for page in pages:
+            expected.append((len(rows), "\n".join(leaves(page, template))))
+            rows.append((len(rows), f"https://site{host}.test/", markup(page)))
+    for use_markup in (True, False):
+        texts = extract_main_text(frame_of(spark, "pages", rows), use_markup=use_markup)
+        assert rows_of(texts.select("page_id", "text")) == expected
+
+
+def test_only_what_does_not_recur_weighs_against_a_suspect_body(spark):
+    pages = [f"<div>{BODY}</div><form>Story {n}</form>" for n in range(6)]
+    rows = [(n, "https://forms.test/", page) for n, page in enumerate(pages)]
+    texts = extract_main_text(frame_of(spark, "pages", rows))
+    assert rows_of(texts.select("text")) == [(f"Story {n}",) for n in range(6)]
+
+
+def test_blocks_that_tie_for_longest_are_all_no_slot(spark):
+    pairs = [(f"story {n:02d}", f"motto {n % 4:02d}") for n in range(40)]
+    rows = [(n, "//ties.test", f"<h1>{a}</h1><h2>{b}</h2>") for n, (a, b) in enumerate(pairs)]
+    texts = extract_main_text(frame_of(spark, "pages", rows))
+    assert rows_of(texts.select("text")) == [("\n".join(pair),) for pair in pairs]
+
+
 def test_subtrees_that_take_turns_in_a_slot_go_whatever_their_markup(spark):
     rows, expected = [], []
     for n in range(60):
