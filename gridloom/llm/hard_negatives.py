@@ -163,11 +163,9 @@ def _search_bands(
                     board.offer(batch[start : start + _CANDIDATES_AT_ONCE], is_alike)
         yield pa.concat_batches([board.rows() for board in boards])
 
-    pool = F.col("label") if is_alike else F.lit(0)
-    held = Side(anchors.withColumn("pool", pool), max(1, rule.tile_values // layout.width))
-    streamed = Side(packed.withColumn("pool", pool), rule.tile_rows)
+    sides = Side(anchors, max(1, rule.tile_values // layout.width)), Side(packed, rule.tile_rows)
     schema = "anchor_id bigint, band bigint, id bigint, score bigint"
-    return compare_in_tiles(held, streamed, "pool", search, schema)
+    return compare_in_tiles(*sides, ["label"] if is_alike else [], search, schema)
 
 
 class _Leaders:

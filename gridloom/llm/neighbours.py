@@ -1,84 +1,67 @@
 """Approximate nearest neighbours: an inverted file whose lists are scanned adaptively.
 
-Every vector belongs to the *list* of its nearest centroid. A query first scans its own list, which
-gives it a bound, and then the other lists that it probes, where that bound lets the scan abandon
-most candidates early. A list and its queries meet in tiles of bounded size, however many there are
-of either.
+A query first scans its own list, which gives it a bound, and then the other lists that it probes,
+where that bound lets the scan abandon most candidates early. A list and its queries meet in tiles
+of bounded size, however many there are of either. Vectors travel as they are, and a tile rotates
+them.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_bits
-from gridloom.llm.buffers import Batches, runs
+from gridloom.llm.buffers import Batches, padded
 from gridloom.llm.dimension_scan import Vectors, scan
-from gridloom.llm.tables import Counted, attach, spread, store, store_counted
-from gridloom.plans.joins import shuffle_tasks
+from gridloom.llm.inverted_lists import ListTree, fit_tree, grow_tree
+from gridloom.llm.tables import store, store_counted
+from gridloom.llm.tiling import Side, compare_in_tiles
 from gridloom.plans.ranking import top_per_group
-from gridloom.plans.workspace import tidy
+from gridloom.plans.workspace import scratch, tidy
+from gridloom.schemas import Keys
 
-# Distances to the centroids are computed for this many pairs at a time.
-_PAIRS_AT_ONCE = 2**21
-_SAMPLES_PER_LIST = 16
-_TRIAL_QUERIES = 512
-# Centroids are final once a step improves the fit by less than this share.
-_TOLERANCE = 1e-3
-
-
-@dataclass(frozen=True)
-class Quantizer:
-    """A shift and a random rotation, and the centroids of the lists after both."""
-
-    mean: np.ndarray
-    rotation: np.ndarray
-    centroids: np.ndarray
-
-    def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors - self.mean) @ self.rotation
+_TRIAL_QUERIES = 256
+_TILE_ROWS = 1024
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` has ``(list, vec_id, vector, rotated)``; ``sizes`` has ``(list, n_entries)``.
+    """``entries`` has ``(vec_id, vector, list)``. A search probes ``n_probes`` lists by default."""
 
-    ``n_probes`` is how many lists held the wanted share of true neighbours within the sample.
-    """
-
-    quantizer: Quantizer
+    tree: ListTree
     entries: DataFrame
-    sizes: Counted
     n_probes: int
 
 
 def build_index(
-    embeddings: DataFrame, sample_values: int = 2**21, recall: float = 0.97, seed: int = 0
+    embeddings: DataFrame,
+    sample_values: int = 2**21,
+    recall: float = 0.97,
+    list_rows: int = 4096,
+    seed: int = 0,
 ) -> VectorIndex:
-    """Index every usable ``(vec_id, embedding)`` row.
+    """Index every usable ``(vec_id, embedding)`` row, in lists of at most ``list_rows``.
 
-    The centroids, and the number of probes that reaches ``recall``, are fitted on a random sample
-    of at most ``sample_values`` coordinates. A row takes no part if its id is null, or its vector
-    is null, zero, holds a null or non-finite value, or is not of the most common length. Of rows
+    The first centroids are fitted on a random sample of at most ``sample_values`` coordinates. The
+    probes are as many as held the share ``recall`` of the true neighbours of some trial queries.
+
+    A row takes no part if its id is null, or its vector is null, zero, or holds a null or
+    non-finite value. Vectors of different lengths are compared as if padded with zeros. Of rows
     that share an id, the one with the smallest vector counts. Other columns are ignored.
     """
-    usable = _usable(embeddings)
-    lengths = usable.groupBy(F.size("vector").alias("width")).count()
-    width, n_vectors = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
-    vectors = store(_one_per_id(usable, width))
-
-    drawn = vectors.select("vec_id").orderBy(random_bits(seed, "sample", "vec_id"))
-    chosen = F.broadcast(drawn.limit(max(1, sample_values // width)))
-    sample = vectors.join(chosen, "vec_id").toArrow().sort_by("vec_id")["vector"].combine_chunks()
-    quantizer, n_probes = _fit(_matrix(sample, width), n_vectors, recall, seed)
-
-    routed = _route(spread(vectors, "vec_id"), quantizer, 1)
-    entries = store(routed.withColumn("list", F.col("lists")[0]).drop("lists"))
-    sizes = store_counted(entries.groupBy("list").agg(F.count("*").alias("n_entries")))
-    return VectorIndex(quantizer, entries, sizes, n_probes)
+    with scratch() as tables:
+        vectors = _usable(embeddings)
+        tree, n_probes = fit_tree(vectors, sample_values, recall, seed)
+        tree, homes = grow_tree(tree, vectors, list_rows, seed)
+        index = VectorIndex(tree, store(vectors.join(homes, "vec_id")), n_probes)
+        if tree.splits:
+            index = replace(index, n_probes=_enough_probes(index, recall, seed))
+        tables.keep_only(index.entries, *tree.splits)
+    return index
 
 
 @tidy
@@ -88,7 +71,7 @@ def search(
     k: int = 10,
     n_probes: int | None = None,
     caution: float = 2.1,
-    tile_rows: int = 1024,
+    tile_rows: int = _TILE_ROWS,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as ``(query_id, rank, vec_id, score)``.
 
@@ -96,39 +79,32 @@ def search(
     a query's own id is no candidate. The score is the Euclidean distance of the original vectors
     in double precision, and ties go to the smaller id. ``caution`` is that of ``scan``.
     """
-    usable = _one_per_id(_usable(queries), len(index.quantizer.mean))
-    routed = store(_route(usable, index.quantizer, n_probes or index.n_probes))
-
-    def visit(probing: DataFrame, lists: Column) -> DataFrame:
-        probes = probing.withColumn("list", F.explode(lists)).drop("lists")
-        return _scan_lists(index, probes, k, caution, tile_rows)
+    asking = _usable(queries)
+    probes = index.tree.route(asking, n_probes or index.n_probes)
 
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
+    def visit(bounded: DataFrame, which: str) -> DataFrame:
+        probing = probes.where(which).select("vec_id", "list").join(bounded, "vec_id")
+        return _scan(index, probing, ["list"], k, caution, tile_rows)
 
     def bounded(found: DataFrame) -> DataFrame:
-        bounds = found.where(F.col("place") == k).selectExpr("query_id AS vec_id", "score AS bound")
-        return routed.join(bounds, "vec_id", "left").fillna({"bound": math.inf})
+        bounds = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
+        return asking.join(bounds, "vec_id", "left").fillna({"bound": math.inf})
 
-    lists = F.col("lists")
-    found = store(best(visit(routed.withColumn("bound", F.lit(math.inf)), F.slice(lists, 1, 1))))
-    further = visit(bounded(found), F.slice(lists, 2, F.size(lists)))
-    found = store(best(found.drop("place").union(further)))
+    found = store(_best(visit(_unbounded(asking), "place = 1"), k))
+    found = store(_best(found.drop("rank").union(visit(bounded(found), "place > 1")), k))
 
     # A query whose lists held fewer than k candidates goes on to all the others.
     short = store_counted(bounded(found).where(F.col("bound") == math.inf))
-    if short.n_rows:
-        every_list = F.sequence(F.lit(0), F.lit(len(index.quantizer.centroids) - 1))
-        rest = visit(short.rows, F.array_except(every_list, lists))
-        found = best(found.drop("place").union(rest))
-    return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    if short.n_rows == 0:
+        return found
+    everywhere = _scan(index, short.rows, [], k, caution, tile_rows)
+    return _best(found.drop("rank").union(everywhere).dropDuplicates(["query_id", "vec_id"]), k)
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
     """The share of the true neighbours, by a full scan of all lists, that ``search`` finds."""
-    pair = ["query_id", "vec_id"]
-    exact = search(index, queries, k, len(index.quantizer.centroids), caution=math.inf).select(pair)
-    compared = exact.join(search(index, queries, k), pair, "left")
+    exact = _true_neighbours(index, _usable(queries), k)
+    compared = exact.join(search(index, queries, k), exact.columns, "left")
     n_true, n_found = compared.agg(F.count("*"), F.count("score")).first()
     return n_found / n_true if n_true else 1.0
 
@@ -137,104 +113,54 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda value: value != 0)
-    usable = embeddings.where(is_usable)
-    return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
-
+    by_id = embeddings.where(is_usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+    return store(by_id.agg(F.min(vector).alias("vector")))
 
-def _one_per_id(vectors: DataFrame, width: int) -> DataFrame:
-    fitting = vectors.where(F.size("vector") == width)
-    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
+def _unbounded(asking: DataFrame) -> DataFrame:
+    return asking.withColumn("bound", F.lit(math.inf))
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(-1, width)
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_group(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
+def _true_neighbours(index: VectorIndex, asking: DataFrame, k: int) -> DataFrame:
+    found = _scan(index, _unbounded(asking), [], k, math.inf, _TILE_ROWS)
+    return _best(found, k).select("query_id", "vec_id")
 
-def _closest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the rows of the ``count`` nearest targets, nearest first."""
-    halves, step = np.square(targets).sum(axis=1) / 2, max(1, _PAIRS_AT_ONCE // len(targets))
-    closest = np.empty((len(points), min(count, len(targets))), np.int32)
-    for start in range(0, len(points), step):
-        gaps = halves - points[start : start + step] @ targets.T
-        ranked = gaps.argmin(axis=1)[:, None] if count == 1 else gaps.argsort(axis=1, stable=True)
-        closest[start : start + step] = ranked[:, :count]
-    return closest
 
-
-def _fit(sample: np.ndarray, n_vectors: int, recall: float, seed: int) -> tuple[Quantizer, int]:
-    """Fit about ``sqrt(n_vectors)`` centroids by k-means, and try how many lists to probe."""
-    random, width = np.random.default_rng(seed), sample.shape[1]
-    rotation = np.linalg.qr(random.normal(size=(width, width))).Q
-    if len(sample) < 2 * _SAMPLES_PER_LIST:
-        return Quantizer(np.zeros(width), rotation, np.zeros((1, width))), 1
-    mean = sample.mean(axis=0)
-    points = random.permutation((sample - mean) @ rotation)
-    centroids = points[: min(math.isqrt(n_vectors), len(points) // _SAMPLES_PER_LIST)].copy()
-    error = math.inf
+def _enough_probes(index: VectorIndex, recall: float, seed: int) -> int:
+    """Double the probes until they reach some entries' true neighbours among all the others."""
+    drawn = index.entries.orderBy(random_bits(seed, "trial", "vec_id")).limit(_TRIAL_QUERIES)
+    trials, n_probes = store(drawn.drop("list")), index.n_probes
+    homes = _true_neighbours(index, trials, 10).join(index.entries.drop("vector"), "vec_id")
+    needed = store(homes.selectExpr("query_id AS vec_id", "list"))
     while True:
-        homes = _closest(points, centroids, 1)[:, 0]
-        error, earlier = np.square(points - centroids[homes]).sum(), error
-        if not error < earlier * (1 - _TOLERANCE):
-            break
-        counts = np.bincount(homes, minlength=len(centroids))
-        sums = np.stack([np.bincount(homes, column, len(centroids)) for column in points.T], axis=1)
-        centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-
-    trials = points[-_TRIAL_QUERIES:]
-    turns = _closest(trials, centroids, len(centroids)).argsort(axis=1)
-    needed = np.take_along_axis(turns, homes[_closest(trials, points, 11)[:, 1:]], axis=1)
-    return Quantizer(mean, rotation, centroids), math.ceil(np.quantile(needed, recall)) + 1
-
-
-def _route(vectors: DataFrame, quantizer: Quantizer, n_lists: int) -> DataFrame:
-    """Add each vector's ``rotated`` form and its nearest ``lists``."""
-
-    def route(batches: Batches) -> Batches:
-        for batch in batches:
-            rotated = quantizer.rotate(_matrix(batch["vector"], len(quantizer.mean)))
-            lists = _as_lists(_closest(rotated, quantizer.centroids, n_lists))
-            yield batch.append_column("rotated", _as_lists(rotated)).append_column("lists", lists)
-
-    schema = "vec_id bigint, vector array<double>, rotated array<double>, lists array<int>"
-    return vectors.mapInArrow(route, schema)
+        reached = needed.join(index.tree.route(trials, n_probes), needed.columns, "left")
+        n_needed, n_reached = reached.agg(F.count("*"), F.count("place")).first()
+        if n_reached >= min(recall, 1) * n_needed:
+            return n_probes
+        n_probes *= 2
 
 
-def _scan_lists(
-    index: VectorIndex, probes: DataFrame, k: int, caution: float, tile_rows: int
+def _scan(
+    index: VectorIndex, asking: DataFrame, on: Keys, k: int, caution: float, tile_rows: int
 ) -> DataFrame:
-    """The ``k`` best ``(query_id, vec_id, score)`` of each query in each tile that it probes."""
-    width = len(index.quantizer.mean)
-
-    def vectors_of(rows: pa.RecordBatch) -> Vectors:
-        matrices = (_matrix(rows[name], width) for name in ("vector", "rotated"))
-        return Vectors(rows["vec_id"].to_numpy(), *matrices)
-
-    def scan_tiles(batches: Batches) -> Batches:
-        for _, parts in runs(batches, "tile"):
-            tile = pa.concat_batches(list(parts))
-            asking, listed = tile.drop_null(), tile.filter(tile["bound"].is_null())
-            queries, bounds = vectors_of(asking), asking["bound"].to_numpy()
-            found, _ = scan(queries, vectors_of(listed), bounds, k, caution)
-            columns = [queries.ids[found.queries], found.ids, found.distances]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-    demand = probes.groupBy("list").agg(F.count("*").alias("n_queries"))
-    grids = store_counted(demand.join(index.sizes.rows, "list"))
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.ceil(F.col(f"n_{name}") / tile_rows) for name in (own, other))
-        dealt = attach(rows, grids, ["list"]).withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-        tile = F.xxhash64("list", "entries", "queries").alias("tile")
-        return copied.select(tile, "vec_id", "vector", "rotated", "bound")
-
-    entries = index.entries.withColumn("bound", F.lit(None).cast("double"))
-    tiles = side(entries, "entries", "queries").union(side(probes, "queries", "entries"))
-    tiles = tiles.repartition(shuffle_tasks(probes.sparkSession), "tile")
-    schema = "query_id bigint, vec_id bigint, score double"
-    return tiles.sortWithinPartitions("tile", "vec_id").mapInArrow(scan_tiles, schema)
+    """The ``k`` best ``(query_id, vec_id, score)`` of each query in each tile that it visits."""
+    rotation = index.tree.rotation
+
+    def scan_tile(held: pa.RecordBatch, streamed: Batches) -> Batches:
+        sides = held, pa.concat_batches(list(streamed))
+        width = max(pc.max(rows["vector"].value_lengths()).as_py() for rows in sides)
+        queries, listed = (
+            Vectors(ids.to_numpy(), padded(vectors, width), rotation.apply(vectors))
+            for ids, vectors in ((rows["vec_id"], rows["vector"]) for rows in sides)
+        )
+        found, _ = scan(queries, listed, held["bound"].to_numpy(), k, caution)
+        columns = [queries.ids[found.queries], found.ids, found.distances]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    sides = Side(asking, tile_rows), Side(index.entries, tile_rows)
+    return compare_in_tiles(*sides, on, scan_tile, "query_id bigint, vec_id bigint, score double")

@@ -6,6 +6,8 @@ large group spreads over many tasks.
 """
 
 from collections.abc import Callable
+from functools import partial
+from operator import methodcaller
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from gridloom.llm.buffers import Batches, runs
 from gridloom.llm.tables import attach, store_counted
 from gridloom.plans.joins import shuffle_tasks
+from gridloom.schemas import Keys
 
 
 class Side(NamedTuple):
@@ -27,25 +30,30 @@ class Side(NamedTuple):
 def compare_in_tiles(
     held: Side,
     streamed: Side,
-    group: str,
+    on: Keys,
     compare: Callable[[pa.RecordBatch, Batches], Batches],
     schema: str,
 ) -> DataFrame:
     """What ``compare`` yields for every tile that has rows of both sides.
 
-    Both strips come in the order of their ids. Each side is read twice, first to count its groups.
+    Groups are the rows that agree ``on`` some columns; without any, all rows are one group. Both
+    strips come in the order of their ids. Each side is read twice, first to count it.
     """
-
-    def n_strips(side: Side, name: str) -> DataFrame:
-        return side.rows.groupBy(group).agg(F.ceil(F.count("*") / side.strip_rows).alias(name))
-
-    grids = store_counted(n_strips(held, "n_held").join(n_strips(streamed, "n_streamed"), group))
+    sides = {"n_held": held, "n_streamed": streamed}
+    down, across = (
+        side.rows.groupBy(*on).agg(F.ceil(F.count("*") / side.strip_rows).alias(name))
+        for name, side in sides.items()
+    )
+    if on:
+        with_grid = partial(attach, table=store_counted(down.join(across, list(on))), on=on)
+    else:
+        sizes = (F.lit(strips.first()[0] or 1) for strips in (down, across))
+        with_grid = methodcaller("withColumns", dict(zip(sides, sizes)))
 
     def tiled(side: Side, own: str, other: str) -> DataFrame:
-        rows = attach(side.rows, grids, [group])
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), f"n_{own}"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
-        tile = F.xxhash64(group, "held", "streamed").alias("tile")
+        rows = with_grid(side.rows).withColumn(own, F.pmod(F.xxhash64("vec_id"), f"n_{own}"))
+        rows = rows.withColumn(other, F.expr(f"explode(sequence(0L, n_{other} - 1L))"))
+        tile = F.xxhash64(*on, "held", "streamed").alias("tile")
         return rows.select(tile, F.lit(int(own == "streamed")).alias("side"), *side.rows.columns)
 
     columns = held.rows.columns, streamed.rows.columns

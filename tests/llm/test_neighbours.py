@@ -51,7 +51,7 @@ def test_clustered_vectors_need_few_probes(spark, nothing_is_small):
     index = build_index(embeddings, sample_values=40_000)
     asked = embeddings.where("vec_id % 20 = 0")
     assert index.entries.count() == 2000
-    assert index.n_probes < len(index.quantizer.centroids) / 4
+    assert index.n_probes < len(index.tree.centroids) / 4
     expected = brute_force(vectors, list(range(0, 2000, 20)))
     assert recall(rows_of(search(index, asked, tile_rows=4)), expected) >= 0.9
     assert measure_recall(index, asked) == recall(rows_of(search(index, asked)), expected)
@@ -70,13 +70,33 @@ def test_the_scan_skips_most_coordinates():
 
 def test_odd_rows(spark):
     usable = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [1.0, 0.0], -4: [1e30, 0.0]}
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*usable.items(), (1, [0.0, 1.0]), (None, [1.0, 1.0]), *enumerate(odd, 10)]
     embeddings = corpora.with_clashing_columns(embedded(spark, rows))
     found = rows_of(search(build_index(embeddings), embeddings))
     assert found == brute_force(usable, sorted(usable))
 
 
+def test_vectors_of_other_lengths_are_searched_as_if_padded(spark):
+    vectors = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [3.0, 4.0], 3: [1.0], 4: [1.0, 0.0, 0.0, 2.0]}
+    embeddings = embedded(spark, vectors.items())
+    padded = {n: vector + [0.0] * (4 - len(vector)) for n, vector in vectors.items()}
+    assert rows_of(search(build_index(embeddings), embeddings)) == brute_force(padded, list(padded))
+
+
+def test_lists_stay_short_when_the_table_outgrows_the_sample(spark):
+    points = clustered(10_000, 16)
+    points[:500] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    embeddings = embedded(spark, vectors.items())
+    index = build_index(embeddings, sample_values=16 * 64, list_rows=150)
+    *others, copies = sorted(size for _, size in index.entries.groupBy("list").count().collect())
+    assert len(index.tree.centroids) == 4 and index.n_probes < len(others) / 4
+    assert max(*others, copies - 500) <= 150 and sum(others) + copies == 10_000
+    expected = brute_force(vectors, list(range(0, 10_000, 100)))
+    assert recall(rows_of(search(index, embeddings.where("vec_id % 100 = 0"))), expected) >= 0.9
+
+
 def test_ties_among_many_copies_and_lists_that_are_too_short(spark):
     vectors = {n: [1.0, 2.0] if n < 300 else [50.0, n] for n in range(304)}
     embeddings = embedded(spark, vectors.items())
