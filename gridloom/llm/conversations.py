@@ -183,7 +183,7 @@ def _routes(segments: DataFrame, parser: RoleParser) -> DataFrame:
 
 
 def _cheapest_route(segments: list[tuple]) -> Iterator[tuple]:
-    """Chain one way ``(entry, exit, cost, n_turns)`` per segment. Ways are listed by their audits."""
+    """Chain one way ``(entry, exit, cost, n_turns)`` per segment. Ways are listed by audit."""
     chosen: list[dict[int, tuple]] = []
     cost_from = {way[1]: 0 for way in segments[-1][2]}
     for _, _, ways in reversed(segments):

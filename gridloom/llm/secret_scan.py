@@ -76,7 +76,8 @@ def scan_history(
     ``keys`` say where a text was seen, such as path and commit. Only the pairs of blob and rule
     that the ledger lacks are scanned, and added to it. Findings are ``(kind, start, end)`` in code
     points from 0, end exclusive, ordered by start and then as the rules are listed. A null text is
-    empty and has none. Null keys and repeated rows are kept; other columns are ignored.
+    empty and has none. A long text is searched whole by one task, which holds it and the matches of
+    one rule. Null keys and repeated rows are kept; other columns are ignored.
     """
     spark = versions.sparkSession
     place = F.struct(*map(quoted, keys))

@@ -44,8 +44,9 @@ def write_records(
     """Encode each ``(doc_id, text)`` row, append ``end_id``, and write a new dataset at ``path``.
 
     A null or empty text is the end id alone. Rows without id come first; repeated ids get a record
-    each, in the order of their texts; other columns are ignored. Files appear whole or not at all,
-    a rerun task writes the same bytes again, and the index is committed last.
+    each, in the order of their texts; other columns are ignored. A long text is encoded whole, in
+    some tens of times its size. Files appear whole or not at all, a rerun task writes the same
+    bytes again, and the index is committed last.
     """
     spark = documents.sparkSession
     if exists(spark, f"{path}/index/_SUCCESS"):
