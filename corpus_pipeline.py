@@ -1,7 +1,8 @@
 """From raw documents to balanced training shards, with the operators of ``gridloom.llm``.
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all rows of ``docs``, and passes on its
-columns unchanged, whatever further ones it has. An empty table gives an empty table.
+columns unchanged, whatever further ones it has; only the last sets ``shard`` and ``slot``. Texts of
+any length are read whole. An empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +16,42 @@ from gridloom.plans.workspace import scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that are null, have no letter or fit none.
 
-    A row's own label plays no part in its verdict, so it may be null. If no row has a label, no
-    language is known and nothing is kept.
+    A text fits if it is spelled about as familiarly as held-out labelled texts are. Its own label
+    may be null, and repeated rows fare alike. If no row has a label, no language is known and
+    nothing is kept.
     """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of exact and near copies."""
+    """Keep one row, that with the smallest id, of each class of exact and near copies.
+
+    Repeated rows are copies, and so are all null and empty texts. A null id loses to any other.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark. Null texts hold none."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts hold none. Each row, repeated or without id, is judged by its own text.
+    """
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row zero to three times, so that sources reach their weights. Wordless ones go."""
+    """Give each row zero to three times, so that sources reach their weights.
+
+    Null and empty texts go. Null is a source like any other, and repeated rows are taken alike.
+    """
     return mixing.mix_documents(docs, RECIPE)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. The repeats of a document share a shard and get a slot each."""
+    """Add ``shard`` and ``slot``, in place of any earlier columns of those names.
+
+    Equal texts share a shard, as do all null and empty ones. Repeats get slots that lie apart.
+    """
     return sharding.assign_shards(docs, N_SHARDS)
 
 
