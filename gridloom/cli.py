@@ -22,6 +22,8 @@ JOBS = (
     documents.multiply_sparse,
     documents.generate_random,
     documents.load_store,
+    documents.compare_store,
+    documents.restore_store,
     graphs.check_shallow,
     graphs.square_row,
     graphs.build_adjacency,

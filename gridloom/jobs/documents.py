@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from gridloom.functions.numeric import or_zero, ratio
 from gridloom.operators.algebra import matmul
 from gridloom.operators.cells import merge_duplicates
-from gridloom.operators.documents import document_fault, from_cell_documents, to_cell_documents
+from gridloom.operators.documents import (
+    document_changes,
+    document_fault,
+    from_cell_documents,
+    to_cell_documents,
+)
 from gridloom.operators.profile import compare_matrices
 from gridloom.operators.randomized import random_draws
 from gridloom.plans.workspace import materialize_measured
@@ -81,16 +86,19 @@ def load_store(
     shards: int = DEFAULT_SHARDS,
     batches: int = 2,
     keep_stored: bool = False,
+    first_seq: int = -(2**63),
+    last_seq: int = 2**63 - 1,
 ) -> DataFrame:
     """Bulk-load document requests into a fresh store, upserting batch by batch.
 
     A batch is a range of request numbers, so it reads only its own part of a sorted table. The new
     store takes the place of an existing one once it is complete. With ``keep_stored``, the requests
-    are upserted into the stored documents instead.
+    are upserted into the stored documents instead, so a growing table can be loaded in stretches
+    from ``first_seq`` to ``last_seq``.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
-    requests = read_documents(spark, requests_path)
+    requests = read_documents(spark, requests_path).where(F.col("seq").between(first_seq, last_seq))
     first, last = requests.agg(or_zero(F.min("seq")), or_zero(F.max("seq"))).first()
     valid = quarantine(requests, document_fault(), quarantine_path)
     store = DocumentStore(spark, store_path, shards)
@@ -100,6 +108,25 @@ def load_store(
     return store.read()
 
 
+def compare_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """List the documents that the latest load inserted into a store, updated or deleted."""
+    store = DocumentStore(spark, store_path)
+    return document_changes(_previous_documents(store), store.read())
+
+
+def restore_store(spark: SparkSession, store_path: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Undo the latest load of a store. This counts as a load, so it can be undone in turn."""
+    store = DocumentStore(spark, store_path, shards)
+    store.replace(_previous_documents(store))
+    return store.read()
+
+
+def _previous_documents(store: DocumentStore) -> DataFrame:
+    if (previous := store.previous()) is None:
+        raise ValueError("the store has replaced no earlier one that is still kept")
+    return previous.read()
+
+
 def _load_operand(
     spark: SparkSession, path: str, name: str, size: int, quarantine_path: str
 ) -> tuple[DataFrame, int]:

@@ -48,6 +48,20 @@ def latest_documents(requests: DataFrame) -> DataFrame:
     return to_cell_documents(winners).select("seq", "matrix", "id", "doc")
 
 
+def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(matrix, id, old_val, new_val, change)`` for each id whose value is not the same.
+
+    ``change`` is ``insert``, ``update`` or ``delete``.
+    """
+    before, after = (
+        documents.select("matrix", "id", F.col("doc.val").alias(name))
+        for documents, name in ((old, "old_val"), (new, "new_val"))
+    )
+    change = F.when(F.isnull("old_val"), "insert").when(F.isnull("new_val"), "delete")
+    changed = before.join(after, ["matrix", "id"], "full").where("NOT old_val <=> new_val")
+    return changed.withColumn("change", change.otherwise("update"))
+
+
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """Put ``doc_row``, ``doc_col`` and ``doc_val`` in the place of the nested body."""
     at = documents.columns.index("doc")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import or_zero
-from gridloom.jobs.documents import generate_random, load_store, multiply_sparse
+from gridloom.jobs.documents import compare_store, generate_random, load_store, multiply_sparse
 from gridloom.jobs.write_log import export_documents
 from gridloom.operators import randomized
 from gridloom.operators.documents import check_documents, document_fault, flatten_documents
@@ -97,6 +97,28 @@ FROM valid WHERE doc_val <> 0 GROUP BY ALL
 """
 
 
+def cell_store_update_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the requests in two runs, cut at the middle number, and list what the second changed."""
+    out = inputs.output_folder(spark, output_dir)
+    paths = inputs.table_path(data_dir, "cell_docs"), f"{out}/store"
+    middle = F.shiftright(F.min("seq"), 1) + F.shiftright(F.max("seq"), 1)
+    cut = inputs.table(spark, data_dir, "cell_docs").agg(or_zero(middle)).first()[0]
+    load_store(spark, *paths, f"{out}/quarantine/run=1", batches=1, last_seq=cut)
+    load_store(spark, *paths, f"{out}/quarantine/run=2", keep_stored=True, first_seq=cut + 1)
+    return compare_store(spark, f"{out}/store")
+
+
+STORE_CHANGES_SQL = f"""
+WITH {VALID_DOCUMENTS_SQL},
+cut AS (SELECT (min(seq) >> 1) + (max(seq) >> 1) AS last_seq FROM cell_docs)
+SELECT matrix, id, arg_max(doc_val, seq) FILTER (seq <= last_seq) AS old_val,
+       arg_max(doc_val, seq) AS new_val, if(old_val IS NULL, 'insert', 'update') AS change
+FROM valid, cut WHERE doc_val <> 0 GROUP BY matrix, id HAVING old_val IS DISTINCT FROM new_val
+"""
+
+
 def to_cell_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridloom import schemas
 from gridloom.operators.documents import latest_documents
 from gridloom.plans.workspace import materialize, scratch, small_frame
-from gridloom.sources.folders import exists, folder_label, replacing
+from gridloom.sources.folders import exists, folder_label, replaced_outputs, replacing
 from gridloom.sources.sharded import folder_writer, with_shard
 
 DEFAULT_SHARDS = 8
@@ -67,6 +67,11 @@ class DocumentStore:
             return small_frame(self._spark, [], _STORED).drop("matrix_folder")
         return _scan(self._spark, self._path, matrix).select(*_REQUEST, "shard")
 
+    def previous(self) -> "DocumentStore | None":
+        """What the latest change replaced, unless there was nothing or it has been cleared."""
+        earlier = replaced_outputs(self._spark, self._path)
+        return DocumentStore(self._spark, earlier[-1], self._shards) if earlier else None
+
 
 def read_documents(spark: SparkSession, path: str, matrix: str | None = None) -> DataFrame:
     """``(seq, matrix, id, doc)`` of all matrices or one, from a store or a table of requests."""

@@ -91,6 +91,21 @@ def test_a_load_can_keep_the_stored_documents(spark, tmp_path, path):
     assert in_files(path) == [(5, 1, 1.0), (5, 3, 1.0), (6, 2, 2.0)]
 
 
+def test_a_load_can_be_compared_with_the_one_before_and_undone(spark, path):
+    store, old = DocumentStore(spark, path), [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0)]
+    store.replace(batch(spark, *old))
+    with pytest.raises(ValueError, match="no earlier one"):
+        documents.restore_store(spark, path)
+    store.replace(batch(spark, (2, 2, 1.0), (2, 3, 5.0), (2, 4, 6.0)))
+    assert rows_of(documents.compare_store(spark, path).drop("matrix")) == [
+        ("1-1", 1.0, None, "delete"),
+        ("1-3", 1.0, 5.0, "update"),
+        ("1-4", None, 6.0, "insert"),
+    ]
+    documents.restore_store(spark, path)
+    assert in_files(path) == old
+
+
 @pytest.mark.parametrize("name", ["007", "Матрица"])
 def test_reading_one_matrix_opens_only_its_own_folder(spark, path, name):
     store = DocumentStore(spark, path)

@@ -27,6 +27,7 @@ STATEMENTS = {
     text_files.write_vector_text: text_files.WRITTEN_VECTOR_SQL,
     documents.sparse_product_job: documents.DOCUMENT_PRODUCT_REPORT_SQL,
     documents.cell_store_load_job: documents.LOADED_STORE_SQL,
+    documents.cell_store_update_job: documents.STORE_CHANGES_SQL,
     documents.to_cell_documents: documents.CELL_DOCUMENTS_SQL,
     documents.from_cell_documents: documents.CHECKED_DOCUMENTS_SQL,
     cells.merge_duplicates: cells.MERGED_WRITES_SQL,
