@@ -96,6 +96,11 @@ class Outline:
         while len(self._open) > 1:
             self._close_innermost()
 
+    @property
+    def tags(self) -> set[str]:
+        """The tags of all block elements, also the empty ones."""
+        return set(self._open_tags)
+
     def _end_block(self, text: list[str]) -> None:
         if block := " ".join("".join(text).split()):
             self.blocks.append(block)

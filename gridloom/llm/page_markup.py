@@ -1,14 +1,14 @@
 """Which blocks of a page its markup marks as main text, once the site's template is gone.
 
-Tags such as ``nav`` are trusted. Names in attributes are only hints: they never remove the body of
-a page, which is the element that holds most of its remaining text, if that is long or all there is.
-Reader comments can outgrow an article, so they go whenever anything else is left.
+Tags such as ``nav`` and ``article`` are trusted. Names in attributes are only hints: by themselves
+they never remove the body of a page, which is the element that holds most of its remaining text, if
+that is long or all there is. Reader comments can outgrow an article, so they go whenever anything
+else is left.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import partial
 from itertools import accumulate, compress
 from operator import itemgetter
 
@@ -16,6 +16,8 @@ from gridloom.llm.html_outline import HEADINGS, Element, Outline
 
 Chosen = list[bool]
 
+ROOT_TAGS = frozenset(["article", "main"])
+
 # Text of this length can be the body of a page even under the name of furniture.
 _BODY_CHARS = 200
 
@@ -51,31 +53,24 @@ def outline_of(page: str) -> Outline:
 
 def main_blocks(outline: Outline, live: Chosen, use_hints: bool = True) -> Chosen:
     """For each block, whether it is main text. Only ``live`` ones can be, or have any weight."""
-    cover, size = partial(covered, len(live)), partial(_size, outline)
-    tagged, roles = defaultdict(list), defaultdict(list)
-    for element in outline.elements:
-        tagged[element.tag].append(element)
-    roots = tagged["article"] + tagged["main"]
-    marked = cover(roots)
+    roots = [element for element in outline.elements if element.tag in ROOT_TAGS]
+    marked, roles = covered(len(live), roots), defaultdict(list)
     for element, sticks_out in zip(outline.elements, holding(outline.elements, _not(marked))):
         roles[_role(element, is_inside=not sticks_out)].append(element)
-
-    live = _both(live, _not(cover(roles["aside"])))
     named, hinted = roles["named"], roles["hinted"] if use_hints else []
-    if any(_both(live, _not(cover(roles["comments"] + named)))):
-        live = _both(live, _not(cover(roles["comments"])))
-    if roots and not any(_both(_both(live, marked), _not(cover(named + hinted)))):
+
+    live = _without(live, roles["aside"])
+    if any(_without(live, roles["comments"] + named)):
+        live = _without(live, roles["comments"])
+    if outline.tags & ROOT_TAGS:
+        # Where a page marks its article, a suspect that stands apart from it is not the body.
+        suspects = named + roles["comments"] + (hinted if any(_both(live, marked)) else [])
+        live = _without(live, compress(suspects, _not(holding(suspects, marked))))
+    if roots and not any(_without(_both(live, marked), named + hinted)):
         # The article stands in a wrapper whose name only sounds like furniture.
         _, root = max(zip(_sizes(outline, live, roots), roots), key=itemgetter(0))
         hinted = [each for each in hinted if each.first > root.first or each.stop < root.stop]
-    kept = _without_furniture(outline, live, named, hinted)
-
-    in_main, in_article = _both(kept, cover(tagged["main"])), _both(kept, cover(tagged["article"]))
-    rest = _both(in_main if any(in_main) else kept, _not(in_article))
-    ours, theirs = (any(_both(part, cover(tagged["h1"]))) for part in (in_article, rest))
-    is_body = theirs or (not ours and (any(in_main) or size(rest) >= _BODY_CHARS))
-    are_teasers = is_body and size(rest) > size(in_article)
-    return rest if are_teasers or not any(in_article) else in_article
+    return _article(outline, _without_furniture(outline, live, named, hinted))
 
 
 def covered(n_blocks: int, elements: Iterable[Element]) -> Chosen:
@@ -93,10 +88,26 @@ def holding(elements: Iterable[Element], chosen: Chosen) -> Chosen:
     return [before[element.stop] > before[element.first] for element in elements]
 
 
+def _article(outline: Outline, kept: Chosen) -> Chosen:
+    """The blocks in articles, unless those are mere teasers beside a longer body."""
+    in_main, in_article, in_headline = (
+        _both(kept, covered(len(kept), (each for each in outline.elements if each.tag == tag)))
+        for tag in ("main", "article", "h1")
+    )
+    rest = _both(in_main if any(in_main) else kept, _not(in_article))
+    article_is_titled, rest_is_titled = (any(_both(c, in_headline)) for c in (in_article, rest))
+    if any(in_main):
+        may_be_body = rest_is_titled or not article_is_titled
+    else:
+        may_be_body = rest_is_titled > article_is_titled and _size(outline, rest) >= _BODY_CHARS
+    are_teasers = may_be_body and _size(outline, rest) > _size(outline, in_article)
+    return rest if are_teasers or not any(in_article) else in_article
+
+
 def _without_furniture(
     outline: Outline, live: Chosen, named: list[Element], hinted: list[Element]
 ) -> Chosen:
-    """Drop the suspects that hold at most half the text, and then judge the others, outside in."""
+    """Drop the suspects that cannot be the body of the page."""
     suspects = [(element, True) for element in named] + [(element, False) for element in hinted]
     while suspects:
         total, sizes = _size(outline, live), _sizes(outline, live, (e for e, _ in suspects))
@@ -110,7 +121,7 @@ def _without_furniture(
         largest = max(sizes)
         lesser = [not is_spared and size < largest for is_spared, size in zip(spared, sizes)]
         going = lesser if any(lesser) else _not(spared)
-        live = _both(live, _not(covered(len(live), (e for e, _ in compress(suspects, going)))))
+        live = _without(live, (element for element, _ in compress(suspects, going)))
         suspects = list(compress(suspects, _not(going)))
     return live
 
@@ -127,7 +138,7 @@ def _role(element: Element, is_inside: bool) -> str | None:
     words = set().union(*names)
     if words & _COMMENT_WORDS:
         return "comments"
-    if tag in ("article", "main"):
+    if tag in ROOT_TAGS:
         return None
     if any(name <= _FURNITURE_WORDS for name in names):
         return "named"
@@ -156,6 +167,10 @@ def _sizes(outline: Outline, chosen: Chosen, elements: Iterable[Element]) -> lis
     return [before[element.stop] - before[element.first] for element in elements]
 
 
+def _without(chosen: Chosen, elements: Iterable[Element]) -> Chosen:
+    return _both(chosen, _not(covered(len(chosen), elements)))
+
+
 def _both(first: Chosen, second: Chosen) -> Chosen:
     return [a and b for a, b in zip(first, second)]
 

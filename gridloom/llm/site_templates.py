@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.buffers import Batches, slices
 from gridloom.llm.html_outline import Element, Outline
-from gridloom.llm.page_markup import covered, holding, main_blocks, outline_of
+from gridloom.llm.page_markup import ROOT_TAGS, covered, holding, main_blocks, outline_of
 from gridloom.llm.tables import (
     Counted,
     attach,
@@ -128,7 +128,7 @@ def _hash_subtrees(batches: Batches, use_markup: bool) -> Batches:
 def _subtrees(outline: Outline) -> set[tuple[int, int | None]]:
     """``(subtree, slot)`` for each element, and again with its place if that is a slot."""
     elements, blocks = outline.elements, outline.blocks
-    marked = [element for element in elements if element.tag in ("article", "main")]
+    marked = [element for element in elements if element.tag in ROOT_TAGS]
     longest = max(map(len, blocks), default=0)
     core = covered(len(blocks), marked) if marked else [len(block) == longest for block in blocks]
     n_placed, found = Counter(element.place for element in elements), set()

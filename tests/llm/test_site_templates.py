@@ -47,8 +47,9 @@ SLOGAN = "<div id='x{0}'><p>Quality since 1901</p><ul><li><a href='/{0}'>Home</a
         ("<div class=sidebar-layout><article>a</article></div><p>something else", "a"),
         (f"<h1>T</h1><div class=social>{BODY}<div class=ad>buy</div></div>", f"T\n{BODY}"),
         (f"<article>a<div class=comment-list>{BODY}</div></article>", "a"),
-        (f"<div class=ad>{BODY}</div><article><h1>T</h1></article>", "T"),
-        ("<nav>n</nav><div class=ad>buy</div><article></article>", ""),
+        (f"<div class=ad>{BODY}</div><article>a</article><div>{BODY}</div>", "a"),
+        (f"<h1>T</h1><div>{BODY}</div><article>teaser</article>", f"T\n{BODY}"),
+        (f"<nav>n</nav><div class=ad>{BODY}</div><article></article>", ""),
     ],
     ids=count(),
 )
