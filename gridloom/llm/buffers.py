@@ -99,8 +99,9 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Bat
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows as tuples of Python values, of which only a few exist at a time."""
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from zip(*batch[start : start + _ROWS_AT_ONCE].to_pydict().values())
+        step = min(_ROWS_AT_ONCE, len(batch) * SLICE_BYTES // (batch.nbytes + 1) + 1)
+        for start in range(0, len(batch), step):
+            yield from zip(*batch[start : start + step].to_pydict().values())
 
 
 def batches_of(
