@@ -8,7 +8,7 @@ from gridloom.graph.edges import neighbours, vertices
 from gridloom.graph.structure import at_both_ends, row_degrees
 from gridloom.plans.iteration import add_terms, pinned
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import checkpoint_measured, materialize, materialize_measured, tidy
+from gridloom.plans.workspace import LoopStates, materialize, materialize_measured, tidy
 
 # Most graphs settle within this many steps. Only those that do not are searched for chains.
 _PATIENCE = 16
@@ -42,13 +42,13 @@ def _lower(links: DataFrame, state: DataFrame, steps: int) -> tuple[DataFrame, l
     at_least = F.sum("count").over(Window.partitionBy("i").orderBy(F.desc("core_number")))
     lowest = F.min("core_number")
     has_fallen = lowest < F.max("core_number")
-    falls = []
+    falls, states = [], LoopStates()
     with pinned(links) as matrix:
         while len(falls) < steps and 0 not in falls:
             votes = matrix.attach(state).groupBy("i", "core_number").count()
             supported = votes.select("i", F.least("core_number", at_least).alias("core_number"))
             both = state.union(supported.groupBy("i").agg(F.max("core_number"))).groupBy("i")
-            state, progress = checkpoint_measured(
+            state, progress = states.save_measured(
                 both.agg(lowest.alias("core_number"), has_fallen.alias("fell")),
                 n_fallen=F.count_if("fell"),
             )

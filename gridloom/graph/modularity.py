@@ -16,13 +16,7 @@ from gridloom.graph.edges import neighbours, without_loops
 from gridloom.graph.structure import at_both_ends
 from gridloom.plans.iteration import pinned
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import (
-    checkpoint_measured,
-    materialize,
-    materialize_measured,
-    scratch,
-    tidy,
-)
+from gridloom.plans.workspace import LoopStates, materialize, materialize_measured, scratch, tidy
 
 # A level is settled once a step moves no more than this share of its vertices.
 _SETTLED_SHARE = 0.05
@@ -69,6 +63,7 @@ def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
         links.groupBy("i").agg(F.sum("v").alias("degree")), n_vertices=F.count("*")
     )
     placed = degrees.withColumns({"label": F.col("i"), "volume": F.col("degree")})
+    states = LoopStates()
     with pinned(materialize(lookup_join(without_loops(links), degrees, ["i"]))) as matrix:
         fewest = math.inf
         for step in itertools.count():
@@ -78,7 +73,7 @@ def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
             # A random part of the vertices stays put, so that few merely swap places.
             may_move = random_fraction(seed, f"move-{step}", "i") < _MOVING_SHARE
             offers = matrix.attach(placed.drop("degree")).where(may_move)
-            placed, moves = checkpoint_measured(
+            placed, moves = states.save_measured(
                 _best_clusters(placed, offers, total, seed), n=F.count_if("has_moved")
             )
             placed = placed.drop("has_moved")

@@ -7,7 +7,7 @@ from gridloom.functions.numeric import or_zero, ratio
 from gridloom.graph.structure import directed_degrees
 from gridloom.operators.cells import transpose
 from gridloom.plans.iteration import add_terms, pinned, step_value
-from gridloom.plans.workspace import checkpoint_measured
+from gridloom.plans.workspace import LoopStates
 
 
 def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,12 +21,13 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
     # Scores are kept at a mean of 1 while iterating, so the vertex count comes with the first save.
     start = directed_degrees(edges).select("i", "out_degree", F.lit(1.0).alias("score"))
     share, damped_inflow = ratio("score", "out_degree"), damping * F.col("inflow")
+    states = LoopStates()
     with pinned(transpose(edges)) as incoming:
-        state, sums = checkpoint_measured(start, stranded=stranded, n_vertices=F.count("*"))
+        state, sums = states.save_measured(start, stranded=stranded, n_vertices=F.count("*"))
         n_vertices = sums["n_vertices"]
         for _ in range(steps if n_vertices else 0):
             base = step_value(1 - damping + damping * sums["stranded"] / n_vertices)
             gathered = add_terms(state.drop("score"), incoming.multiply(state, share, "inflow"))
             scored = gathered.select("i", "out_degree", (base + damped_inflow).alias("score"))
-            state, sums = checkpoint_measured(scored, stranded=stranded)
+            state, sums = states.save_measured(scored, stranded=stranded)
     return state.select("i", ratio("score", n_vertices)).toDF("vertex_id", "score")

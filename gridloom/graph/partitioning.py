@@ -18,7 +18,7 @@ from gridloom.graph.edges import neighbours
 from gridloom.graph.modularity import modularity_clusters
 from gridloom.plans.iteration import PinnedMatrix, pinned
 from gridloom.plans.ranking import numbered
-from gridloom.plans.workspace import checkpoint_measured, materialize, tidy
+from gridloom.plans.workspace import LoopStates, materialize, tidy
 
 # Moves are ranked by their gain, up to this, and then by one of as many lots.
 _MERIT_CLASSES = 32
@@ -43,14 +43,15 @@ def partition_vertices(
     placed = line.select("i", stretch.cast("int").alias("shard"))
 
     cuts: list[int] = []
+    states = LoopStates()
     with pinned(materialize(neighbours(edges))) as matrix:
         for step in itertools.count():
-            rated, seen = checkpoint_measured(
+            rated, seen = states.save_measured(
                 _rate_moves(matrix, placed, step, seed), n_cut=or_zero(F.sum("n_cut"))
             )
             cuts.append(seen["n_cut"])
             if cuts[-1] == min(cuts):
-                best = rated.selectExpr("i AS vertex_id", "shard", "degree", "n_cut")
+                best = states.hold().selectExpr("i AS vertex_id", "shard", "degree", "n_cut")
             if cuts[-1] == 0 or (step >= 2 and min(cuts) >= (1 - min_gain) * min(cuts[:-2])):
                 return best
             moved = F.when(_is_admitted(rated, shards, capacity), F.col("target"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridloom.graph.edges import without_loops
 from gridloom.plans.iteration import pinned
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import checkpoint_measured, materialize, materialize_measured, tidy
+from gridloom.plans.workspace import LoopStates, materialize, materialize_measured, tidy
 from gridloom.schemas import Keys
 
 # Most graphs settle within this many steps. Only those that do not are worth adding shortcuts to.
@@ -39,11 +39,12 @@ def relax_steps(
     best_offer = F.min(F.col("v") + F.col("value")).alias("offer")
     lowest = F.least(F.min("value"), F.min("offer"))
     outcome = lowest.alias("value"), (~lowest.eqNullSafe(F.min("value"))).alias("is_fresh")
+    states = LoopStates()
     with pinned(edges, by) as matrix:
         for step in itertools.count(1):
             offers = matrix.attach(state.where("is_fresh")).groupBy(*by, "i").agg(best_offer)
             both = state.unionByName(offers, allowMissingColumns=True)
-            state, progress = checkpoint_measured(
+            state, progress = states.save_measured(
                 both.groupBy(*by, "i").agg(*outcome), n_fresh=F.count_if("is_fresh")
             )
             if progress["n_fresh"] == 0 or step == steps:

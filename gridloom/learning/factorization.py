@@ -14,7 +14,7 @@ from gridloom.functions.numeric import or_zero
 from gridloom.operators.cells import transpose
 from gridloom.plans.iteration import PinnedMatrix, pinned
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import checkpoint_measured, materialize
+from gridloom.plans.workspace import LoopStates, materialize
 
 # The penalty starts here and halves with every sweep until it is down to the one asked for. The
 # early sweeps then fit only the strong patterns, which keeps clear of poor local minima.
@@ -87,11 +87,11 @@ def factorize(
         pinned(observed, message_bytes=message_bytes) as by_column,
         pinned(transpose(observed), message_bytes=message_bytes) as by_row,
     ):
-        explained = -math.inf
+        explained, states = -math.inf, LoopStates()
         for sweep in range(max_sweeps):
             weight = size * max(penalty, _FIRST_PENALTY / 2**sweep)
             rows = refit(by_column, columns, weight, math.copysign(prior, mean))
-            columns, fit = checkpoint_measured(
+            columns, fit = states.save_measured(
                 refit(by_row, rows, weight, prior), explained=or_zero(F.sum(_explained(rank)))
             )
             change, explained = abs(fit["explained"] - explained), fit["explained"]

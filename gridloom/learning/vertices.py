@@ -12,7 +12,7 @@ from gridloom.functions.draws import random_array
 from gridloom.functions.numeric import or_zero
 from gridloom.graph.structure import normalized_adjacency
 from gridloom.plans.iteration import pinned
-from gridloom.plans.workspace import checkpoint, materialize
+from gridloom.plans.workspace import LoopStates, materialize
 
 # What a vertex keeps of its own vector in each step. It stops two-coloured graphs from oscillating.
 _OWN_WEIGHT = 0.25
@@ -37,12 +37,13 @@ def classify_vertices(
     given = materialize(given.join(members, "i", "left_semi"))
     scores = seeds = given.withColumn("score", F.lit(1.0))
     passed_on = spread * F.col("v") * F.col("score")
+    states = LoopStates()
     with pinned(materialize(normalized_adjacency(links))) as matrix:
         total = n_reached = 0
         for _ in range(max_steps):
             sent = matrix.attach(scores).select("i", "category", passed_on)
             gathered = seeds.union(sent).groupBy("i", "category")
-            scores = checkpoint(gathered.agg(F.sum("score").alias("score")))
+            scores = states.save(gathered.agg(F.sum("score").alias("score")))
             earlier_total, n_earlier = total, n_reached
             total, n_reached = scores.agg(or_zero(F.sum("score")), F.count_distinct("i")).first()
             if n_reached == n_earlier and total <= earlier_total * (1 + tolerance):
@@ -78,10 +79,11 @@ def embed_vertices(
     smoothed = weighted_sum("v", "vals", width).alias("vals")
     length, unit = F.sqrt(dot("vals", "vals", width)), _divided_by_length(width).alias("vals")
     state = members.select("i", random_array(seed, width, "i", -1.0, 1.0).alias("vals"))
+    states = LoopStates()
     with pinned(weights, message_bytes=8 * width) as matrix:
         for _ in range(max(steps, 1)):
             summed = matrix.attach(state).groupBy("i").agg(smoothed)
-            state = checkpoint(summed.withColumn("length", length).select("i", unit))
+            state = states.save(summed.withColumn("length", length).select("i", unit))
     return state.withColumnRenamed("i", "vertex_id")
 
 

@@ -9,7 +9,7 @@ from gridloom.functions.numeric import euclidean_norm, or_zero, ratio
 from gridloom.graph.edges import vertices
 from gridloom.operators.cells import transpose
 from gridloom.plans.iteration import add_terms, pinned, step_value
-from gridloom.plans.workspace import checkpoint_measured
+from gridloom.plans.workspace import LoopStates
 
 # Jacobi's method is given up after this many steps in a row that do not shrink its correction.
 _STALLED_STEPS = 5
@@ -22,10 +22,11 @@ def power_iteration(cells: DataFrame, steps: int) -> DataFrame:
     """
     state, length = vertices(cells).withColumn("y", F.lit(1.0)), 1.0
     norm = euclidean_norm("y")
+    states = LoopStates()
     with pinned(cells) as matrix:
         for _ in range(steps):
             product = matrix.multiply(state, F.col("y") / step_value(length), "y")
-            state, seen = checkpoint_measured(add_terms(state.select("i"), product), length=norm)
+            state, seen = states.save_measured(add_terms(state.select("i"), product), length=norm)
             length = seen["length"]
             if length == 0:
                 break
@@ -45,21 +46,22 @@ def solve(
     has_diagonal = F.col("diagonal") != 0
     correction = F.col("residual") / F.col("diagonal")
     measures = {"error": euclidean_norm("residual"), "change": or_zero(F.max(F.abs(correction)))}
+    states = LoopStates()
     with pinned(cells) as matrix:
         system = add_terms(diagonal, rhs.select("i", F.col("v").alias("rhs"))).where(has_diagonal)
         start = system.withColumns({"z": F.lit(0.0), "residual": F.col("rhs")})
-        state, seen = checkpoint_measured(start, **measures)
+        state, seen = states.save_measured(start, **measures)
         target = tolerance * seen["error"]
-        best, least_error, least_change, stalled = state, seen["error"], seen["change"], 0
+        best, least_error, least_change, stalled = states.hold(), seen["error"], seen["change"], 0
         for _ in range(max_steps):
             if least_error <= target or stalled == _STALLED_STEPS:
                 break
             moved = state.withColumn("z", F.col("z") + correction).drop("residual")
             applied = add_terms(moved, matrix.multiply(moved, "z", "image")).where(has_diagonal)
             checked = applied.withColumn("residual", F.col("rhs") - F.col("image")).drop("image")
-            state, seen = checkpoint_measured(checked, **measures)
+            state, seen = states.save_measured(checked, **measures)
             if seen["error"] < least_error:
-                best, least_error = state, seen["error"]
+                best, least_error = states.hold(), seen["error"]
             stalled = 0 if seen["change"] < least_change else stalled + 1
             least_change = min(least_change, seen["change"])
     return best.select("i", F.col("z").alias("v"), F.lit(least_error <= target).alias("converged"))
@@ -84,6 +86,7 @@ def least_squares(
         "curvature": F.sum(F.col("image") * scaled),
     }
     masses = cells.select(F.col("j").alias("i"), (F.col("v") ** 2).alias("mass"))
+    states = LoopStates()
     with pinned(cells) as forward, pinned(transpose(cells)) as backward:
         state = add_terms(masses, backward.multiply(rhs, "v", "residual")).withColumns(
             dict.fromkeys(("z", "direction", "direction_image"), F.lit(0.0))
@@ -93,7 +96,7 @@ def least_squares(
             rows = forward.multiply(state, scaled, "y")
             damped = state.withColumn("image", damping * scaled)
             applied = add_terms(damped, backward.multiply(rows, "y", "image"))
-            state, sums = checkpoint_measured(applied, **measures)
+            state, sums = states.save_measured(applied, **measures)
             target = tolerance * sums["error"] if target is None else target
             if sums["error"] <= target:
                 return state.select("i", "z").toDF("j", "v")

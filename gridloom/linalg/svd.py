@@ -13,7 +13,7 @@ from gridloom.linalg.tall import triangular_factor
 from gridloom.operators.algebra import sparse_dense_product
 from gridloom.operators.cells import drop_zeros, transpose
 from gridloom.plans.iteration import PinnedMatrix, pinned
-from gridloom.plans.workspace import checkpoint, materialize, small_frame
+from gridloom.plans.workspace import LoopStates, checkpoint, materialize, small_frame
 
 # Within one search, squared singular values this far below the largest are rounding noise.
 _RESOLUTION = 1e-13
@@ -96,15 +96,15 @@ def _search(
     block = k + 3
     start = random_array(seed + locked.count, block, "i", -1.0, 1.0)
     search = locked.rows.withColumns({"vals": start, "kept": _nothing(), "kept_image": _nothing()})
-    n_new, n_kept = block, 0
+    n_new, n_kept, states = block, 0, LoopStates()
 
     parts = ("kept", "vals", "kept_image", "image")
     gathered = [F.first(part, ignorenulls=True).alias(part) for part in ("locked", *parts)]
     for step in range(1, max_steps + 1):
-        search = _deflate(search, "vals", n_new, locked.count)
+        search = _deflate(search, "vals", n_new, locked.count, states)
         image = _multiply(at, _multiply(a, search, n_new), n_new).toDF("i", "image")
         joined = search.unionByName(image, allowMissingColumns=True).groupBy("i")
-        space = _deflate(checkpoint(joined.agg(*gathered)), "image", n_new, locked.count)
+        space = _deflate(states.save(joined.agg(*gathered)), "image", n_new, locked.count, states)
         space = space.select("i", "locked", F.concat(*parts).alias("both"))
         factor = triangular_factor(space, "both", 2 * (n_kept + n_new))
 
@@ -122,8 +122,8 @@ def _search(
                 return locked.rows, locked.count
             more = times_matrix(F.slice("both", 1, n_kept + n_new), ritz.vectors[:, :count])
             rows = space.select("i", F.concat("locked", more).alias("locked"))
-            return checkpoint(rows), locked.count + count
-        search = _restart(space, ritz.vectors, directions)
+            return states.save(rows), locked.count + count
+        search = _restart(space, ritz.vectors, directions, states)
         n_kept, n_new = ritz.vectors.shape[1], directions.shape[1]
     raise RuntimeError(f"the singular values did not converge in {max_steps} steps")
 
@@ -132,14 +132,17 @@ def _nothing() -> Column:
     return F.array().cast("array<double>")
 
 
-def _deflate(rows: DataFrame, name: str, width: int, n_locked: int) -> DataFrame:
+def _deflate(
+    rows: DataFrame, name: str, width: int, n_locked: int, states: LoopStates
+) -> DataFrame:
     """Remove from the vectors in a column what they have along the locked ones."""
     if n_locked == 0:
         return rows
     both = F.concat("locked", name)
     factor = triangular_factor(rows, both, n_locked + width)[:n_locked]
     along = np.linalg.solve(factor[:, :n_locked], factor[:, n_locked:])
-    return checkpoint(rows.withColumn(name, times_matrix(both, np.vstack([-along, np.eye(width)]))))
+    across = times_matrix(both, np.vstack([-along, np.eye(width)]))
+    return states.save(rows.withColumn(name, across))
 
 
 def _multiply(matrix: PinnedMatrix, rows: DataFrame, width: int) -> DataFrame:
@@ -173,12 +176,14 @@ def _orthonormalizer(columns: np.ndarray) -> np.ndarray:
     return directions[independent].T / sizes[independent]
 
 
-def _restart(space: DataFrame, kept: np.ndarray, directions: np.ndarray) -> DataFrame:
+def _restart(
+    space: DataFrame, kept: np.ndarray, directions: np.ndarray, states: LoopStates
+) -> DataFrame:
     """The next search space: the kept vectors with their known image, and the new directions."""
     n_kept = kept.shape[1]
     combinations = np.hstack([np.kron(np.eye(2), kept), directions])
     combined = space.select("i", "locked", times_matrix("both", combinations).alias("all"))
-    return checkpoint(combined).select(
+    return states.save(combined).select(
         "i",
         "locked",
         F.slice("all", 1, n_kept).alias("kept"),

@@ -2,7 +2,7 @@
 
 The matrix is partitioned and sorted by column once and stays where it is. The loop's *state*, a
 DataFrame keyed by ``i``, leaves each step partitioned the same way, so a step shuffles nothing
-but its partially aggregated messages. Save the state with ``checkpoint`` after every step.
+but its partially aggregated messages. Save the state with ``LoopStates`` after every step.
 """
 
 import math

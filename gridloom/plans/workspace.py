@@ -156,9 +156,34 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return _move(as_computed(frame).checkpoint(), _calling_session(frame))
 
 
-def checkpoint_measured(frame: DataFrame, **measures: Column) -> Measured:
-    """``checkpoint``, and evaluate aggregates over the rows while they are saved."""
-    return _save_measured(checkpoint, frame, measures)
+class LoopStates:
+    """The checkpoints of a loop, each of which is deleted as soon as the next is safe."""
+
+    def __init__(self) -> None:
+        self._latest: DataFrame | None = None
+        self._held: DataFrame | None = None
+
+    def save(self, state: DataFrame) -> DataFrame:
+        """``checkpoint`` a state in place of the one before."""
+        earlier, self._latest = self._latest, checkpoint(state)
+        self._release(earlier)
+        return self._latest
+
+    def save_measured(self, state: DataFrame, **measures: Column) -> Measured:
+        """``save``, and evaluate aggregates over the rows meanwhile."""
+        return _save_measured(self.save, state, measures)
+
+    def hold(self) -> DataFrame:
+        """The latest state, which now stays readable until another is held."""
+        earlier, self._held = self._held, self._latest
+        self._release(earlier)
+        return self._held
+
+    def _release(self, state: DataFrame | None) -> None:
+        if state is not None and state is not self._latest and state is not self._held:
+            path = state._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            system, location = locate(state.sparkSession, path)
+            system.delete(location, True)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -212,13 +212,14 @@ def test_core_numbers_of_a_clique_on_a_large_star(spark):
 
 
 def test_core_numbers_bring_long_chains_down_in_few_steps(spark, monkeypatch):
-    steps, save = [], cores.checkpoint_measured
+    steps, lower = [], cores._lower
 
-    def counting(state, **measures):
-        steps.append(threading.current_thread())
-        return save(state, **measures)
+    def counting(*arguments):
+        state, falls = lower(*arguments)
+        steps.extend([threading.current_thread()] * len(falls))
+        return state, falls
 
-    monkeypatch.setattr(cores, "checkpoint_measured", counting)
+    monkeypatch.setattr(cores, "_lower", counting)
     order = random.Random(0).sample(range(10_000), 10_000)
     path = set(zip(order, order[1:]))
     ladder = {(v, w) for v in range(10_000, 11_000) for w in (v ^ 1, v + 2) if w < 11_000}

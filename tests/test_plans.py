@@ -1,10 +1,12 @@
 """The shared plan shapes: balanced joins, grids, ranking, loops and the workspace."""
 
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gridloom import settings
@@ -170,6 +172,20 @@ def test_a_loop_leaves_the_callers_session_alone(spark):
             assert save(matrix.attach(spark.range(3).toDF("i"))).sparkSession is spark
 
 
+def test_a_loop_keeps_only_its_latest_and_its_held_state(spark):
+    def is_readable(state) -> bool:
+        with suppress(Py4JJavaError):
+            return not state.isEmpty()
+        return False
+
+    states, saved = workspace.LoopStates(), []
+    for step in range(5):
+        saved.append(states.save(spark.range(1, numPartitions=1)))
+        if step in (0, 2):
+            states.hold()
+    assert list(map(is_readable, saved)) == [False, False, True, False, True]
+
+
 def test_a_block_deletes_only_its_own_tables_that_nothing_reads(spark):
     earlier = materialize(spark.range(3))
 
@@ -193,7 +209,7 @@ def test_saved_results_lie_in_the_shared_folder(spark):
 @pytest.mark.parametrize("patience", [10, 0], ids=["observed", "event-lost"])
 def test_measures_come_with_a_saved_result(spark, monkeypatch, patience):
     monkeypatch.setattr(workspace, "_OBSERVATION_SECONDS", patience)
-    for save in (workspace.materialize_measured, workspace.checkpoint_measured):
+    for save in (workspace.materialize_measured, workspace.LoopStates().save_measured):
         saved, measured = save(spark.range(5), total=F.sum("id"))
         assert (saved.count(), measured) == (5, {"total": 10})
 
