@@ -12,6 +12,8 @@ from gridloom.llm.buffers import flat_bytes, offsets_of, ranges, scramble
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _NON_ASCII_SEPARATORS = r"[^\p{L}\p{N}\p{M}\x00-\x7f]+"
+# The scripts that are written without spaces, in which each character counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 # Each random variate is read from a table by its own bits of the shingle's hash.
@@ -24,8 +26,9 @@ _CELLS_AT_ONCE = 2**21
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every ``width`` words in a row, and the offsets of the texts among them.
 
-    Words are runs of letters and digits, without case. A text with fewer words is one shingle, and
-    a text without any has none.
+    Words are runs of letters and digits, without case; in scripts without spaces, such as Chinese,
+    each character is a word. A text with fewer words is one shingle, and a text without any has
+    none.
     """
     words, offsets = _word_hashes(texts)
     n_words = np.diff(offsets)
@@ -120,7 +123,7 @@ def weighted_jaccard(
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATORS, " ")
-    data, offsets = flat_bytes(plain)
+    data, offsets = flat_bytes(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "))
     in_word = _IS_WORD_BYTE[data]
     follows_word = np.append(False, in_word)
     follows_word[offsets] = False
