@@ -82,9 +82,14 @@ def answer(
 
     packed = ask(texts, _compress, "packed binary").withColumn("is_text", F.lit(1))
     both = answers.withColumn("is_text", F.lit(0)).unionByName(packed, allowMissingColumns=True)
-    tasks = _SPARE_TASKS * shuffle_tasks(texts.sparkSession)
-    together = both.repartitionById(tasks, F.pmod("block", F.lit(tasks)).cast("int"))
-    return together.sortWithinPartitions("block", "is_text").mapInArrow(per_block, schema)
+    return dealt_by(both, "block", "is_text").mapInArrow(per_block, schema)
+
+
+def dealt_by(rows: DataFrame, number: str, *order: str) -> DataFrame:
+    """Deal numbered groups to the tasks in turn, which is more even than by hash, and sort them."""
+    tasks = _SPARE_TASKS * shuffle_tasks(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions(number, *order)
 
 
 def _compress(parts: Batches) -> Batches:

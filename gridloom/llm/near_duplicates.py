@@ -5,7 +5,8 @@
 3. Each text is sampled by weight, and its samples are banded into *buckets*.
 4. Every member of a bucket is verified against the bucket's first. This settles most buckets,
    however large. Where one still spans several classes, its members are compared across those
-   classes in bounded *tiles*, which emit only enough links to connect what they find.
+   classes in bounded *tiles*, which emit only enough links to connect what they find. Texts with
+   too much of their own to resemble each other, such as filled-in forms, are not compared.
 
 A shingle in ``df`` of ``n`` distinct texts weighs ``tf * (1 + log_n(n / df))``. With logarithms to
 base ``n``, weights mean the same at every corpus size, and the shared part of a text that was
@@ -14,7 +15,7 @@ copied a million times still counts for half as much as the edits.
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,8 @@ from gridloom.plans.workspace import scratch, tidy
 
 # The shingles of this much text are counted together: a million or so.
 _SHARD_TEXT_BYTES = 2**23
+# A block adds up the counts of this many slices before it sends them.
+_SLICES_COMBINED = 8
 # In a tile, a text takes the room of its shingles and this many more, for its row of similarities.
 _TEXT_OVERHEAD = 512
 # Weights are single-precision numbers, and a pair exactly at the threshold is a link.
@@ -74,9 +77,10 @@ class Resemblance:
 def duplicate_classes(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Per ``(doc_id, text)`` row, ``doc_id`` and ``class_id``: the smallest id linked to it.
 
-    Links are followed through any number of documents. Equal texts always share a class, null
-    being equal to the empty text; a text without words resembles no other. Repeated rows are
-    kept. A class whose rows all lack an id has a null ``class_id``. Other columns are ignored.
+    Links are followed through any number of documents. Equal texts always share a class, null being
+    equal to the empty text; a text without words resembles no other. Repeated rows are kept. A
+    class whose rows all lack an id has a null ``class_id``. A long text is hashed whole, in about
+    thirty times its size. Other columns are ignored.
     """
     members = documents.select("doc_id", _digest().alias("digest"))
     return attach(members, _classes(documents, rule), ["digest"]).select("doc_id", "class_id")
@@ -100,11 +104,11 @@ def _digest() -> Column:
 def _classes(documents: DataFrame, rule: Resemblance) -> Counted:
     """Per distinct text: its ``digest``, its ``class_id``, and whether it ``is_first`` there."""
     with scratch() as tables:
-        distinct = documents.groupBy(or_empty("text").alias("text")).agg(
-            F.min("doc_id").alias("doc_id")
+        distinct = documents.groupBy(_digest().alias("digest")).agg(
+            F.min("doc_id").alias("doc_id"), F.first(or_empty("text")).alias("text")
         )
         tasks = shuffle_tasks(documents.sparkSession)
-        ordered = distinct.repartition(tasks, "text").withColumn("digest", _digest())
+        ordered = distinct.repartition(tasks, "digest")
         texts, corpus = store_measured(
             blocks.numbered_blocks(ordered.sortWithinPartitions("digest"), tasks, "node"),
             n_texts=F.count("*"),
@@ -148,9 +152,10 @@ def _frequencies(texts: DataFrame, n_bytes: int, rule: Resemblance) -> DataFrame
         return pa.record_batch(columns, [name, "shingles", "counts"])
 
     def count_locally(parts: Batches) -> Batches:
-        for part in parts:
-            shingles, _, starts = _sorted_shingles(part["text"], rule)
-            shingles, counts = np.unique(shingles[starts[:-1]], return_counts=True)
+        sorted_parts = (_sorted_shingles(part["text"], rule) for part in parts)
+        held = (shingles[starts[:-1]] for shingles, _, starts in sorted_parts)
+        while combined := list(islice(held, _SLICES_COMBINED)):
+            shingles, counts = np.unique(np.concatenate(combined), return_counts=True)
             shards = ((shingles >> 32) * n_shards >> 32).astype(np.int64)
             yield packed("shard", shards, shingles, counts.astype(np.float32))
 
@@ -167,8 +172,7 @@ def _frequencies(texts: DataFrame, n_bytes: int, rule: Resemblance) -> DataFrame
 
     columns = "shingles binary, counts binary"
     asked = blocks.ask(texts, count_locally, f"shard bigint, {columns}")
-    by_shard = asked.repartition("shard").sortWithinPartitions("shard")
-    return by_shard.mapInArrow(add_up, f"block bigint, {columns}")
+    return blocks.dealt_by(asked, "shard").mapInArrow(add_up, f"block bigint, {columns}")
 
 
 def _sorted_shingles(texts: pa.Array, rule: Resemblance) -> tuple[np.ndarray, ...]:
@@ -185,7 +189,11 @@ def _sorted_shingles(texts: pa.Array, rule: Resemblance) -> tuple[np.ndarray, ..
 def _sketches(
     texts: DataFrame, frequencies: DataFrame, n_texts: int, rule: Resemblance
 ) -> DataFrame:
-    """Per text with words: its ``buckets``, and its weighted set as ``keys`` and ``weights``."""
+    """Per text with words: its ``buckets``, and its weighted set as ``keys`` and ``weights``.
+
+    Linked texts differ by at most ``1 / threshold - 1`` of what they share. So in one of them at
+    least, the shingles that no other text holds weigh at most half of that: it ``is_derivative``.
+    """
     sampler = WeightedSampler(rule.n_bands, rule.band_width, rule.seed)
 
     def sketch(answers: pa.RecordBatch, parts: Batches) -> Batches:
@@ -198,28 +206,33 @@ def _sketches(
             worded = np.flatnonzero(np.diff(offsets))
             offsets = np.append(offsets[worded], offsets[-1])
             distinct, repeats = shingles[starts[:-1]], np.diff(starts)
-            rarity = rarities[shared.get_indexer(distinct)]
+            found, spans = shared.get_indexer(distinct), np.searchsorted(starts, offsets)
+            rarity = rarities[found]
             weights = rarity * repeats
-            spans = pairwise(np.searchsorted(starts, offsets))
-            samples = [sampler.samples(distinct[a:b], weights[a:b]) for a, b in spans]
+            own, total = (np.add.reduceat(w, spans[:-1]) for w in (weights * (found < 0), weights))
+            samples = [sampler.samples(distinct[a:b], weights[a:b]) for a, b in pairwise(spans)]
             buckets = sampler.bands(np.array(samples, np.uint64))
             yield pa.record_batch(
                 {
                     "node": part["node"].take(worded),
                     "cost": np.diff(offsets) + _TEXT_OVERHEAD,
+                    "is_derivative": (total - own) / (total + own) >= rule.threshold - _ROUNDING,
                     "buckets": pa.array(list(buckets), pa.list_(pa.int64())),
                     "keys": pack(occurrence_keys(shingles, starts), offsets),
                     "weights": pack(np.repeat(rarity, repeats), offsets),
                 }
             )
 
-    schema = "node bigint, cost bigint, buckets array<bigint>, keys binary, weights binary"
+    schema = (
+        "node bigint, cost bigint, is_derivative boolean, buckets array<bigint>, "
+        "keys binary, weights binary"
+    )
     return blocks.answer(texts, frequencies, sketch, schema)
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``(bucket, node, cost, leader)`` for the buckets that hold more than one text."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "node", "cost")
+    """``(bucket, node, cost, is_derivative, leader)`` for the buckets of more than one text."""
+    members = sketches.select(F.explode("buckets").alias("bucket"), "node", "cost", "is_derivative")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     return attach(members, store_counted(buckets.where(F.col("n") > 1).drop("n")), ["bucket"])
 
@@ -245,16 +258,20 @@ def _leader_tiles(members: DataFrame, rule: Resemblance) -> DataFrame:
 def _cross_tiles(members: DataFrame, rule: Resemblance) -> DataFrame:
     """Tiles that hold every pair of one bucket which leaders have not put into one class.
 
-    The left sides hold the texts outside a bucket's largest class, the right sides all its texts.
-    Buckets with the same members are compared once.
+    The right sides hold all of a bucket's texts. The left sides hold those outside its largest
+    class or the derivative ones, whichever are fewer. Buckets with the same members are compared
+    once.
     """
     members = members.where(F.col("node") != F.col("leader"))
     classes = members.groupBy("bucket", "label").agg(
-        F.sum("cost").alias("cost"), F.bit_xor(F.xxhash64("node")).alias("roster")
+        F.sum("cost").alias("cost"),
+        F.sum(F.col("cost") * F.col("is_derivative").cast("int")).alias("derivative"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
+    outside, derivative = F.sum("cost") - F.max("cost"), F.sum("derivative")
     buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("cost", "label"))["label"].alias("largest"),
-        _n_pieces(F.sum("cost") - F.max("cost"), rule).alias("n_left"),
+        F.when(outside < derivative, F.max(F.struct("cost", "label"))["label"]).alias("largest"),
+        _n_pieces(F.least(outside, derivative), rule).alias("n_left"),
         _n_pieces(F.sum("cost"), rule).alias("n_right"),
         F.bit_xor("roster").alias("roster"),
     )
@@ -269,8 +286,8 @@ def _cross_tiles(members: DataFrame, rule: Resemblance) -> DataFrame:
         tile = F.xxhash64("bucket", "left", "right").alias("tile")
         return copied.select(tile, F.lit(number).alias("side"), "node", "label")
 
-    outsiders = members.where(F.col("label") != F.col("largest"))
-    return side(outsiders, 0, "left", "right").union(side(members, 1, "right", "left"))
+    fewer = members.where("coalesce(label <> largest, is_derivative)")
+    return side(fewer, 0, "left", "right").union(side(members, 1, "right", "left"))
 
 
 def _links(tiles: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import regex
 
-from gridloom.llm import blocks, queries
+from gridloom.llm import blocks, near_duplicates, queries
 from gridloom.llm.buffers import scramble
 from gridloom.llm.near_duplicates import Resemblance, drop_near_duplicates, duplicate_classes
 from gridloom.llm.weighted_minhash import WeightedSampler
@@ -70,6 +70,22 @@ def test_long_partitions_are_cut_into_bounded_blocks_with_the_same_classes(spark
     assert rows_of(duplicate_classes(docs)) == expected
 
 
+def test_forms_just_under_the_threshold_are_not_compared_in_pairs(spark, monkeypatch):
+    n_left, cross_tiles = [], near_duplicates._cross_tiles
+
+    def recording(members, rule):
+        tiles = cross_tiles(members, rule)
+        n_left.append(tiles.where("side = 0").select("node").distinct().count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_cross_tiles", recording)
+    texts = [f"{prose(150, 0)} {prose(11, n)}" for n in range(1, 150)]
+    texts.append(f"{texts[70]} more")
+    found = rows_of(duplicate_classes(documents(spark, texts)))
+    assert found == all_pairs_classes(dict(enumerate(texts))) == list(enumerate([*range(149), 70]))
+    assert n_left[0] <= 2
+
+
 def test_the_sample_documents(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in corpora.stored_rows(sample_dir, "documents")}
     assert rows_of(queries.near_duplicate_classes(spark, sample_dir)) == all_pairs_classes(texts)
@@ -91,6 +107,15 @@ def test_odd_rows(spark):
     assert [doc_id for doc_id, *_ in rows_of(kept)] == [None, 0, 2, 3, 4, 6, 7, 9]
 
 
+def test_near_copies_in_a_script_without_spaces_share_a_class(spark):
+    # The Chinese text is made up for the test, from random characters.
+    draw = random.Random(0)
+    clauses = ("".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(25)) for _ in range(20))
+    text = "，".join(clauses)
+    texts = [text, f"{text[:250]}龙{text[251:]}", text[::-1]]
+    assert rows_of(duplicate_classes(documents(spark, texts))) == [(0, 0), (1, 0), (2, 2)]
+
+
 @pytest.mark.parametrize("texts", [[], [None], [prose(9, 0)]], ids=["none", "null", "one"])
 def test_tiny_tables(spark, texts):
     assert rows_of(duplicate_classes(documents(spark, texts))) == [(0, 0)] * len(texts)
