@@ -16,24 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridloom.llm.buffers import Batches, runs, slices
-from gridloom.llm.tables import store
+from gridloom.llm.tables import attach, leading_bits, store, store_counted, sum_before
 from gridloom.plans.joins import shuffle_tasks
 
+_BLOCK_BYTES = 2**24
 _BLOCK_ROWS = 2**16
-# With spare tasks, few get more than one block, even if block numbers are hashes.
+# With spare tasks, few get more than one block.
 _SPARE_TASKS = 2
 # Spark's increasing ids count the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
 
 def stored_blocks(texts: DataFrame) -> DataFrame:
-    """Add a ``block`` for each stretch of a Parquet file. Any other input is stored first."""
-    stretch = F.expr(f"_metadata.row_index div {_BLOCK_ROWS}")
-    block = F.xxhash64("_metadata.file_path", stretch).alias("block")
+    """Add a ``block``, numbered from 0, for each stretch of a Parquet file.
+
+    A file is cut into as many stretches as its bytes of ``text`` call for. Any other input is
+    stored first.
+    """
+    where = F.xxhash64("_metadata.file_path").alias("_file"), F.expr("_metadata.row_index AS _row")
     try:
-        return texts.select("*", block)
+        texts = texts.select("*", *where)
     except AnalysisException:
-        return store(texts).select("*", block)
+        texts = store(texts).select("*", *where)
+    n_blocks = F.ceil(F.sum(F.octet_length("text") + 1) / _BLOCK_BYTES).alias("_n_blocks")
+    files = store(texts.groupBy("_file").agg(n_blocks, (F.max("_row") + 1).alias("_n_rows")))
+    bucket = leading_bits(texts.sparkSession, F.col("_file"))
+    files = store_counted(sum_before(files, F.col("_n_blocks"), "_first", [], bucket, ["_file"]))
+    placed = attach(texts, files, ["_file"])
+    block = F.expr("_first + _row * _n_blocks div _n_rows AS block")
+    return placed.select(*texts.drop("_file", "_row").columns, block)
 
 
 def numbered_blocks(texts: DataFrame, n_partitions: int, number: str) -> DataFrame:

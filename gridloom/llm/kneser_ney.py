@@ -27,6 +27,9 @@ N_SYMBOLS = 255
 # The discounts of counts 1, 2 and more, where an order has too few rare n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# An n-gram that comes again within this many bytes is a repetition.
+ECHO_BYTES = 128
+
 _MAX_ORDER = 7
 
 
@@ -93,10 +96,14 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
 
 
 def perplexities(documents: DataFrame, model: NgramModel, carried: list[str]) -> DataFrame:
-    """Per row, the ``carried`` columns and the ``perplexity`` per byte of its whole ``text``.
+    """Per row, the ``carried`` columns, and its whole ``text``'s ``perplexity`` and ``repetition``.
+
+    The perplexity is per byte. The repetition is the share of the model's surprise that comes from
+    n-grams which the text has just used. Both are null for a null or empty text. A long text is
+    scored whole, in about fifty times its size.
 
     The model stays sharded. Each block of documents joins its distinct n-grams to it, and is
-    scored with what they find. A null or empty text has a null perplexity.
+    scored with what they find.
     """
     order = model.order
 
@@ -124,16 +131,19 @@ def perplexities(documents: DataFrame, model: NgramModel, carried: list[str]) ->
                 own = log_p[known.get_indexer(suffixes)]
                 backed_off = best + log_backoff[known.get_indexer(suffixes >> 8)]
                 best = np.where(np.isnan(own), backed_off, own)
-            n_symbols = np.diff(offsets)
-            perplexity = np.exp(-np.add.reduceat(best[codes], offsets[:-1]) / n_symbols)
-            scored = pa.array(perplexity, mask=n_symbols == 1)
-            yield part.select(carried).append_column("perplexity", scored)
+            n_symbols, surprise = np.diff(offsets), -best[codes]
+            total = np.add.reduceat(surprise, offsets[:-1])
+            repeated = np.add.reduceat(surprise * _are_echoes(codes, offsets), offsets[:-1])
+            figures = np.exp(total / n_symbols), repeated / total
+            columns = part.select(carried).columns
+            columns += [pa.array(figure, mask=n_symbols == 1) for figure in figures]
+            yield pa.record_batch(columns, [*carried, "perplexity", "repetition"])
 
     texts = blocks.stored_blocks(documents.select(*carried, or_empty("text").alias("text")))
     asked = blocks.ask(texts, needed_grams, "gram bigint").repartition("gram").distinct()
     answers = store(asked.join(model.table, "gram"))
-    schema = texts.select(carried).schema.toNullable().add("perplexity", "double").toDDL()
-    return blocks.answer(texts, answers, score, schema)
+    kept = texts.select(carried).schema.toNullable().toDDL()
+    return blocks.answer(texts, answers, score, f"{kept}, perplexity double, repetition double")
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +160,16 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams.view("<i8").ravel(), offsets
 
 
+def _are_echoes(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each gram, whether its text has had it within the last ``ECHO_BYTES``."""
+    spacing = ECHO_BYTES * np.arange(len(offsets) - 1).repeat(np.diff(offsets))
+    places = np.arange(len(codes)) + spacing
+    ordered = np.sort(codes << 32 | places)
+    is_echo = np.zeros(places[-1] + 1, bool)
+    is_echo[ordered[1:][np.diff(ordered) <= ECHO_BYTES] % 2**32] = True
+    return is_echo[places]
+
+
 def _suffix(grams: np.ndarray | Column, n: int) -> np.ndarray | Column:
     """The grams of the last ``n`` symbols."""
     return grams % 256**n + 256**n

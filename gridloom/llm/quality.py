@@ -4,51 +4,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.kneser_ney import NgramModel, perplexities
-from gridloom.llm.tables import attach, or_empty, store, store_counted, sum_before
+from gridloom.llm.tables import attach, store, store_counted, sum_before
 from gridloom.plans.workspace import tidy
 
 # Values are ranked within buckets that each span a thousandth of their size.
 _BUCKETS_PER_FOLD = 1000
-_WORD_BEFORE_ITSELF = r"(?<!\S)(\S++)\s++(?=\1(?!\S))"
 
 
 @tidy
 def rate_quality(documents: DataFrame, model: NgramModel, quantile: float = 0.9) -> DataFrame:
-    """Per ``(doc_id, lang, text)`` row: ``doc_id, lang, perplexity, threshold, keep``.
+    """Per ``(doc_id, lang, text)`` row: ``perplexity, repetition, threshold, floor`` and ``keep``.
+
+    Languages differ in how well the model knows them, so each has bounds of its own, from the exact
+    quantiles of all its perplexities. A document is kept if its perplexity is at most the
+    ``quantile``, ties included. It must also say something: with its repetitions taken as free, it
+    must still surprise the model half as much as the median document. That is the ``floor``, which
+    a text that goes round in a loop falls below, however usual its words.
 
-    A language's threshold is the exact ``quantile`` of all its perplexities, as languages differ in
-    how well the model knows them. Documents up to and at the threshold are kept, unless most of
-    their words repeat the word before: a common word surprises no model, however often it comes.
     Null is a language like any other. A null or empty text has no perplexity and is not kept. Null
     ids and repeated rows are rated like all others, and further columns are ignored.
     """
     if not 0 < quantile <= 1:
         raise ValueError(f"quantile must be above 0 and at most 1, got {quantile}")
-    marked = documents.select("doc_id", "lang", "text", _is_repetitive().alias("is_repetitive"))
-    scores = store(perplexities(marked, model, ["doc_id", "lang", "is_repetitive"]))
+    scores = store(perplexities(documents, model, ["doc_id", "lang"]))
     scores = scores.withColumn("language", F.xxhash64(F.isnull("lang"), "lang"))
-    thresholds = store_counted(_quantiles(scores.dropna(subset="perplexity"), quantile))
-    is_expected = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
-    keep = is_expected & ~F.col("is_repetitive")
-    return attach(scores, thresholds, ["language"], "left").select(
-        "doc_id", "lang", "perplexity", "threshold", keep.alias("keep")
-    )
+    bounds = store_counted(_bounds(scores.dropna(subset="perplexity"), quantile))
+    keep = F.expr("perplexity <= threshold AND power(perplexity, 1 - repetition) >= floor")
+    rated = attach(scores, bounds, ["language"], "left").drop("language")
+    return rated.withColumn("keep", F.coalesce(keep, F.lit(False)))
 
 
-def _is_repetitive() -> Column:
-    text = or_empty("text")
-    n_repeats = F.regexp_count(text, F.lit(_WORD_BEFORE_ITSELF))
-    return n_repeats > F.regexp_count(text, F.lit(r"\S+")) / 2
+def _bounds(scores: DataFrame, quantile: float) -> DataFrame:
+    def lowest_covering(share: float) -> Column:
+        is_covering = (F.col("n_lower") + F.col("count")) / F.col("total") >= share
+        return F.min(F.when(is_covering, F.col("perplexity")))
 
-
-def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
-    """Per language, the lowest perplexity that at least ``quantile`` of its rows do not exceed."""
     values = store(scores.groupBy("language", "perplexity").count())
     ranked = sum_before(values, F.col("count"), "n_lower", ["language"], _bucket(), ["perplexity"])
     totals = store_counted(values.groupBy("language").agg(F.sum("count").alias("total")))
-    reached = (F.col("n_lower") + F.col("count")) / F.col("total") >= quantile
-    candidates = attach(ranked, totals, ["language"]).where(reached)
-    return candidates.groupBy("language").agg(F.min("perplexity").alias("threshold"))
+    languages = attach(ranked, totals, ["language"]).groupBy("language")
+    return languages.agg(
+        lowest_covering(quantile).alias("threshold"), F.sqrt(lowest_covering(0.5)).alias("floor")
+    )
 
 
 def _bucket() -> Column:

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridloom import settings
-from gridloom.llm import queries
-from gridloom.llm.kneser_ney import END, START, perplexities, train_ngram_model
+from gridloom.llm import blocks, queries
+from gridloom.llm.kneser_ney import ECHO_BYTES, END, START, perplexities, train_ngram_model
 from gridloom.llm.quality import rate_quality
 from tests.frames import rows_of
 from tests.llm import corpora
@@ -53,6 +53,11 @@ class TextbookModel:
     def perplexity(self, text: str) -> float:
         return math.exp(-np.mean([math.log(self.probability(g)) for g in self.grams(text)]))
 
+    def repetition(self, text: str) -> float:
+        grams = self.grams(text)
+        echoes = [gram in grams[max(at - ECHO_BYTES, 0) : at] for at, gram in enumerate(grams)]
+        return np.average(echoes, weights=[math.log(self.probability(gram)) for gram in grams])
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -65,18 +70,29 @@ def test_perplexities_are_those_of_the_recursion(spark, model, nothing_is_small)
         symbols = (bytes([symbol]) for symbol in range(256) if symbol != START)
         assert sum(textbook.probability(context + s) for s in symbols) == pytest.approx(1)
     texts = [TRUSTED[0], "k", "$$$ %%%", prose(50, 99), prose(30, 98, "xb"), prose(9, 97, "xc")]
-    _, found = zip(*rows_of(perplexities(documents(spark, texts), model, ["doc_id"])))
+    _, found, repeated = zip(*rows_of(perplexities(documents(spark, texts), model, ["doc_id"])))
+    assert repeated == pytest.approx(list(map(textbook.repetition, texts)), rel=1e-9)
     assert found == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-9)
 
 
-def test_scores_do_not_depend_on_how_each_reading_is_split(spark, model, tmp_path):
+def test_scores_do_not_depend_on_how_each_reading_is_split(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_BYTES", 1500)
     texts = [prose(50, n, language) for language in ("xa", "xb", "xc") for n in range(4)]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     pq.write_table(table, tmp_path / "texts.parquet", row_group_size=1)
     with settings.overriding(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         scores = perplexities(spark.read.parquet(str(tmp_path)), model, ["doc_id"])
     expected = map(TextbookModel(TRUSTED, 5).perplexity, texts)
-    assert dict(rows_of(scores)) == pytest.approx(dict(enumerate(expected)))
+    assert dict(rows_of(scores.drop("repetition"))) == pytest.approx(dict(enumerate(expected)))
+
+
+def test_files_are_cut_into_blocks_by_their_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_BYTES", 1000)
+    for name, texts in (("short", ["a" * 9] * 300), ("long", ["a" * 499] * 10)):
+        pq.write_table(pa.table({"text": texts}), tmp_path / f"{name}.parquet")
+    cut = blocks.stored_blocks(spark.read.parquet(str(tmp_path)))
+    sizes = cut.selectExpr("block", "length(text) + 1 AS size").groupBy("block").sum("size")
+    assert rows_of(sizes) == [(block, 1000) for block in range(8)]
 
 
 def test_odd_rows_and_thresholds_per_language(spark, model):
@@ -95,12 +111,13 @@ def test_odd_rows_and_thresholds_per_language(spark, model):
         assert {row.threshold for row in own} == {sorted(row.perplexity for row in own)[6]}
 
 
-def test_texts_that_mostly_repeat_a_word_go_whatever_their_perplexity(spark, model):
+def test_texts_that_go_round_in_a_loop_fall_below_the_floor(spark, model):
     # The stuttering texts are made up for the test.
     junk = ["kaki " * 200, prose(20, 1) + "\nMono" * 50 + " rari" * 50]
+    junk += ["kaki mono " * 100, f"{prose(6, 4)}.\n" * 30]
     clean = [prose(50, 2), "kaki", "kaki kaki", f"{prose(20, 3)} no no no", "ka kaki kakiku kiku"]
     rated = rate_quality(documents(spark, junk + clean), model, quantile=1)
-    assert rows_of(rated.select("doc_id", "keep")) == [(n, n >= len(junk)) for n in range(7)]
+    assert rows_of(rated.select("doc_id", "keep")) == [(n, n >= len(junk)) for n in range(9)]
 
 
 def test_empty_tables(spark, model):
