@@ -1,4 +1,7 @@
-"""The Spark session, the data folders and the query runs that the tests share."""
+"""The Spark session, the data folders and the query runs that the tests share.
+
+Most tests wait on small Spark jobs, so those that cannot disturb each other run side by side.
+"""
 
 import inspect
 import os
@@ -9,6 +12,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import is_hypothesis_test
 from pyspark.sql import SparkSession
 
 from gridloom import settings
@@ -26,6 +30,8 @@ LARGE_DATA_PLANS = {
     settings.HUB_DEGREE.key: 2,
     settings.DENSE_VERTICES.key: 3,
 }
+# The fixtures that do nothing but set options of the session.
+PLAN_FIXTURES = {"large_data_plans": LARGE_DATA_PLANS}
 
 
 @dataclass(frozen=True)
@@ -132,3 +138,53 @@ def query_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     yield runs
     for thread in threads.values():
         thread.shutdown(cancel_futures=True)
+
+
+def is_independent(test: pytest.Function) -> bool:
+    """Whether a test needs only a session and folders, so that it can run beside others."""
+    given = parameters_of(test).keys() - {"either_plan", "run"}
+    needs = inspect.signature(test.function).parameters.keys() - given
+    harmless = {"spark", "tmp_path", *PLAN_FIXTURES, *(f"{folder}_dir" for folder in FOLDERS)}
+    return "spark" in needs and needs <= harmless and not is_hypothesis_test(test.function)
+
+
+def parameters_of(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def independent_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start the independent tests, each in a session of its own."""
+    threads, runs = ThreadPoolExecutor(max_workers=4), {}
+    for test in filter(is_independent, request.session.items):
+        arguments = {"spark": spark.newSession(), **parameters_of(test)}
+        for name in inspect.signature(test.function).parameters.keys() - arguments.keys():
+            if name in PLAN_FIXTURES:
+                arguments[name] = None
+                for option in PLAN_FIXTURES[name].items():
+                    arguments["spark"].conf.set(*option)
+            elif name == "tmp_path":
+                arguments[name] = tmp_path_factory.mktemp("test")
+            else:
+                arguments[name] = request.getfixturevalue(name)
+        runs[test.nodeid] = threads.submit(test.function, **arguments)
+    yield runs
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Tests that may patch the library follow the independent ones. Query results come last."""
+
+    def turn(test: pytest.Function) -> tuple[bool, bool]:
+        waits = "run" in test.fixturenames or test.path.name == "test_worker_loss.py"
+        return not is_independent(test), waits
+
+    items.sort(key=turn)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if not is_independent(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["independent_runs"][pyfuncitem.nodeid].result()
+    return True

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from gridloom import schemas
 from gridloom.plans.workspace import small_frame
 
+# Tests run in several threads, and these guard what a helper changes for the whole process.
+_PRINTING, _RECORDING = threading.Lock(), threading.Lock()
+
 
 def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
     """Rows as sorted tuples, with nulls first."""
@@ -57,7 +60,7 @@ def stacked(rows: Iterable[tuple]) -> np.ndarray:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as output:
+    with _PRINTING, redirect_stdout(io.StringIO()) as output:
         frame.explain()
     return output.getvalue()
 
@@ -79,7 +82,7 @@ class WrittenTable(NamedTuple):
 @contextmanager
 def written_tables() -> Iterator[list[WrittenTable]]:
     """Record the Parquet tables that this thread writes during a block."""
-    tables, write, thread = [], DataFrameWriter.parquet, threading.current_thread()
+    tables, thread = [], threading.current_thread()
 
     def recording(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
@@ -87,5 +90,7 @@ def written_tables() -> Iterator[list[WrittenTable]]:
             n_alive = sum(table.path.exists() for table in tables)
             tables.append(WrittenTable(Path(path), ds.dataset(path).count_rows(), n_alive))
 
-    with patch.object(DataFrameWriter, "parquet", recording):
-        yield tables
+    with _RECORDING:
+        write = DataFrameWriter.parquet
+        with patch.object(DataFrameWriter, "parquet", recording):
+            yield tables
