@@ -11,9 +11,12 @@ import numpy as np
 
 from gridloom.llm.byte_network import PADDING
 
-# A language's familiar trigrams are its commonest, up to this share of all. The rest may be noise.
-_COVERAGE = 0.998
+# A familiar trigram is in one of every so many texts of a language, and in one more unless the
+# texts are very few. A mislabelled text then cannot vouch for itself.
+_TEXTS_PER_WITNESS = 200
+_FEW_TEXTS = 9
 _FOLDS = 4
+_CODES = 2**24
 
 
 def letters(windows: np.ndarray) -> np.ndarray:
@@ -28,17 +31,6 @@ class Spelling:
 
     trigrams: np.ndarray
 
-    @classmethod
-    def of(cls, windows: np.ndarray, classes: np.ndarray) -> "Spelling":
-        familiar = [np.empty(0, np.int32)]
-        for language in np.unique(classes):
-            codes, counts = np.unique(_trigrams(windows[classes == language]), return_counts=True)
-            codes, counts = codes[codes > 0], counts[codes > 0]
-            rising = np.sort(counts)
-            usual = rising[rising.cumsum() > (1 - _COVERAGE) * counts.sum()]
-            familiar.append(codes[counts >= usual[:1].sum()])
-        return cls(np.unique(np.concatenate(familiar)))
-
     def count(self, windows: np.ndarray) -> np.ndarray:
         """Per window, its familiar trigrams and all of them."""
         codes = _trigrams(windows)
@@ -46,24 +38,35 @@ class Spelling:
 
     @cached_property
     def _is_familiar(self) -> np.ndarray:
-        table = np.zeros(2**24, bool)
+        table = np.zeros(_CODES, bool)
         table[self.trigrams] = True
         return table
 
 
-def usual_shares(windows: np.ndarray, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Per class, the median share of a text's trigrams that are familiar without having seen it.
+def learn_spelling(
+    windows: np.ndarray, origins: np.ndarray, classes: np.ndarray
+) -> tuple[Spelling, np.ndarray]:
+    """The spelling of some texts, and per class the median share of trigrams that it would know.
 
-    ``texts`` numbers the text of each window from 0. They are held out a fold at a time.
+    ``origins`` numbers the text of each window, and ``classes`` has the class of each text. The
+    shares are those of texts that are held out, a fold at a time.
     """
+    texts, codes = np.divmod(np.unique(origins[:, None] * _CODES + _trigrams(windows)), _CODES)
+    texts, codes = texts[codes > 0], codes[codes > 0]
+    n_needed = 1 + np.ceil((np.bincount(classes) - _FEW_TEXTS) / _TEXTS_PER_WITNESS)
+
+    def without_fold(fold: int | None) -> Spelling:
+        uses = (classes[texts] * _CODES + codes)[texts % _FOLDS != fold]
+        keys, n_witnesses = np.unique(uses, return_counts=True)
+        return Spelling(np.unique(keys[n_witnesses >= n_needed[keys // _CODES]] % _CODES))
+
     counts = np.zeros((len(windows), 2))
     for fold in range(_FOLDS):
-        is_held_out = texts % _FOLDS == fold
-        others = Spelling.of(windows[~is_held_out], classes[~is_held_out])
-        counts[is_held_out] = others.count(windows[is_held_out])
-    shares = np.bincount(texts, counts[:, 0]) / np.bincount(texts, counts[:, 1]).clip(min=1)
-    languages = classes[np.unique(texts, return_index=True)[1]]
-    return np.array([np.median(shares[languages == language]) for language in np.unique(classes)])
+        is_held_out = origins % _FOLDS == fold
+        counts[is_held_out] = without_fold(fold).count(windows[is_held_out])
+    shares = np.bincount(origins, counts[:, 0]) / np.bincount(origins, counts[:, 1]).clip(min=1)
+    usual = [np.median(shares[classes == language]) for language in np.unique(classes)]
+    return without_fold(None), np.array(usual)
 
 
 def _trigrams(windows: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.draws import random_bits
 from gridloom.llm import byte_network
 from gridloom.llm.buffers import Batches, batches_of, flat_bytes, rows_in, slices
-from gridloom.llm.familiarity import Spelling, letters, usual_shares
+from gridloom.llm.familiarity import Spelling, learn_spelling, letters
 from gridloom.llm.tables import boxed, or_empty, spread, unboxed
 from gridloom.plans.ranking import top_per_group
 
@@ -95,13 +95,10 @@ def train_language_model(
     data, offsets = flat_bytes(sample["windows"].chunk(0))
     windows = data.reshape(-1, byte_network.WINDOW)
     origins = np.arange(len(sample)).repeat(np.diff(offsets) // byte_network.WINDOW)
-    classes = labels.indices.to_numpy()[origins]
-    return LanguageModel(
-        tuple(labels.dictionary.to_pylist()),
-        byte_network.train(windows, classes, steps, seed),
-        Spelling.of(windows, classes),
-        usual_shares(windows, classes, origins),
-    )
+    classes = labels.indices.to_numpy().astype(np.int64)
+    network = byte_network.train(windows, classes[origins], steps, seed)
+    names = tuple(labels.dictionary.to_pylist())
+    return LanguageModel(names, network, *learn_spelling(windows, origins, classes))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:

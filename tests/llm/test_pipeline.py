@@ -15,7 +15,7 @@ CLEAN = [(n, prose(200, n, lang), lang, "abc"[n % 3], 0) for n, lang in enumerat
 ODD_BUT_CLEAN = [(60, prose(200, 60), None, None, None), (61, prose(20_000, 61), "xa", "b", 0)]
 NO_LANGUAGE = [(70, None, "xa", "a", 0), (71, "", "xa", "a", 0), (72, "1 2 3", None, None, None)]
 # The garbled text is made up for the test.
-NO_LANGUAGE += [(73, prose(50, 0, "xc"), None, "a", 0), (74, "qxz vwj " * 9, None, "a", 0)]
+NO_LANGUAGE += [(73, prose(50, 0, "xc"), None, "a", 0), (74, "qxz vwj " * 9, "xa", "a", 0)]
 COPIES = [CLEAN[2], (80, *CLEAN[0][1:]), (81, edited(words(200, 4), [50]), "xa", "c", 0)]
 LEAKS = [(90, f"{prose(99, 90)} {edited(PASSAGE.split(), [9])}", "xa", "a", 0)]
 
