@@ -67,10 +67,11 @@ def repair_conversations(
 ) -> Repair:
     """Make the cheapest edits to ``(conv_id, turn, role, text)`` rows; ties go to the least audit.
 
-    Rows are taken by turn, nulls first, and within a turn by role and text. A row's first fault
-    counts: it is blank if it has only white space, a duplicate if an earlier one has its role and
-    text, and truncated if it does not end a sentence. Blank rows and duplicates, and so all repeats
-    of a row, are always deleted. Roles are known by their first letter. Inserted turns are empty.
+    Rows are taken by turn, nulls first, then by role, and by their text's opening and digest. A
+    row's first fault counts: it is blank if it has only white space, a duplicate if an earlier one
+    has its role and text, and truncated if it does not end a sentence. Blank rows and duplicates,
+    and so all repeats of a row, are always deleted. Roles are known by their first letter. Inserted
+    turns are empty.
 
     A null role or text is the empty one, and rows without ``conv_id`` are one conversation. Texts
     of any length stay in the JVM. Gaps too many for 64 bits are null. Other columns are ignored.

@@ -6,10 +6,13 @@ import pytest
 
 from gridloom import settings
 from gridloom.llm.tables import BROADCAST_ROWS
+from tests.conftest import LARGE_DATA_PLANS, PLAN_FIXTURES
+
+PLAN_FIXTURES["nothing_is_small"] = {**LARGE_DATA_PLANS, BROADCAST_ROWS.key: 1}
 
 
 @pytest.fixture
-def nothing_is_small(spark, large_data_plans) -> Iterator[None]:
+def nothing_is_small(spark) -> Iterator[None]:
     """Make a few rows take the plans for tables that are too large to broadcast."""
-    with settings.overriding(spark, {BROADCAST_ROWS.key: 1}):
+    with settings.overriding(spark, PLAN_FIXTURES["nothing_is_small"]):
         yield
