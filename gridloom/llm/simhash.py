@@ -85,20 +85,21 @@ def link_fingerprints(printed: DataFrame, rule: Likeness = Likeness()) -> DataFr
     """Per ``(doc_id, fingerprint)`` row, both and ``component_id``: the smallest id it reaches.
 
     Links are followed through any number of rows, and none is missed. Repeated rows are kept. A
-    component whose rows all lack an id has a null ``component_id``, as has a row without a
-    fingerprint. Other columns are ignored.
+    component whose rows all lack an id has a null ``component_id``. A row without a fingerprint
+    stands alone. Other columns are ignored.
     """
     printed = store(printed.select("doc_id", F.col("fingerprint").cast("bigint")))
     copies = printed.dropna(subset="fingerprint").groupBy("fingerprint")
-    distinct = store_counted(copies.agg(F.min("doc_id").alias("first_id")))
+    distinct = store_counted(copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("n")))
     lowest = lowest_labels(_links(_shard_trees(distinct, rule), rule))
     labelled = store(relabel(distinct.rows.withColumn("label", F.col("fingerprint")), lowest))
 
-    classes = labelled.groupBy("label").agg(F.min("first_id").alias("id"), F.count("*").alias("n"))
-    named = attach(labelled, store_counted(classes.where(F.col("n") > 1)), ["label"], "left")
-    names = named.select("fingerprint", F.coalesce("id", "first_id").alias("component_id"))
-    members = attach(printed, store_counted(names), ["fingerprint"], "left")
-    return members.select("doc_id", "fingerprint", "component_id")
+    # A document that is alone in its component names it, and needs no lookup.
+    classes = labelled.groupBy("label").agg(F.min("id").alias("first"), F.sum("n").alias("size"))
+    shared = attach(labelled, store_counted(classes.where("size > 1")), ["label"])
+    names = store_counted(shared.select("fingerprint", "first"))
+    members = attach(printed, names, ["fingerprint"], "left")
+    return members.selectExpr("doc_id", "fingerprint", "coalesce(first, doc_id) AS component_id")
 
 
 def _fingerprint(text: bytes, rule: Likeness) -> bytes:

@@ -114,4 +114,4 @@ def test_odd_rows(spark):
 
 def test_no_documents_and_no_fingerprints(spark):
     assert link_fingerprints(fingerprints(corpora.documents(spark, []))).isEmpty()
-    assert rows_of(link_fingerprints(small_frame(spark, [(1, None)], PRINTED))) == [(1, None, None)]
+    assert rows_of(link_fingerprints(small_frame(spark, [(1, None)], PRINTED))) == [(1, None, 1)]
