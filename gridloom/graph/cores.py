@@ -10,7 +10,7 @@ from gridloom.plans.iteration import add_terms, pinned
 from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import LoopStates, materialize, materialize_measured, tidy
 
-# Most graphs settle within this many steps. Only those that do not are searched for chains.
+# Chains are first looked for after this many steps, by when most vertices have settled.
 _PATIENCE = 16
 
 
