@@ -1,9 +1,8 @@
 """Which blocks of a page its markup marks as main text, once the site's template is gone.
 
 Tags such as ``nav`` and ``article`` are trusted. Names in attributes are only hints: by themselves
-they never remove the body of a page, which is the element that holds most of its remaining text, if
-that is long or all there is. Reader comments can outgrow an article, so they go whenever anything
-else is left.
+they do not remove the element that holds most of a page's remaining text, unless it is both short
+and plainly named. Reader comments can outgrow an article, so they go if anything else is left.
 """
 
 import re
@@ -45,8 +44,8 @@ def outline_of(page: str) -> Outline:
     """A page's outline, without the inline elements that are hidden, or plainly furniture."""
 
     def is_furniture(attributes: str) -> bool:
-        plain = (words <= _FURNITURE_WORDS or words & _ADVERT_WORDS for words in _names(attributes))
-        return any(plain) or bool(_HIDING.search(attributes))
+        is_hidden = _HIDING.search(attributes) is not None
+        return is_hidden or any(map(_is_plainly_furniture, _names(attributes)))
 
     return Outline(page, is_furniture)
 
@@ -60,12 +59,15 @@ def main_blocks(outline: Outline, live: Chosen, use_hints: bool = True) -> Chose
     named, hinted = roles["named"], roles["hinted"] if use_hints else []
 
     live = _without(live, roles["aside"])
-    if any(_without(live, roles["comments"] + named)):
+    elsewhere = _apart(hinted, covered(len(live), roles["comments"]))
+    if any(_without(live, roles["comments"] + named + elsewhere)):
         live = _without(live, roles["comments"])
     if outline.tags & ROOT_TAGS:
         # Where a page marks its article, a suspect that stands apart from it is not the body.
         suspects = named + roles["comments"] + (hinted if any(_both(live, marked)) else [])
-        live = _without(live, compress(suspects, _not(holding(suspects, marked))))
+        articles = [root for root in roots if root.tag == "article"]
+        titled = list(compress(articles, holding(articles, _within(outline, live, "h1"))))
+        live = _without(live, _apart(suspects, covered(len(live), titled or roots)))
     if roots and not any(_without(_both(live, marked), named + hinted)):
         # The article stands in a wrapper whose name only sounds like furniture.
         _, root = max(zip(_sizes(outline, live, roots), roots), key=itemgetter(0))
@@ -90,12 +92,9 @@ def holding(elements: Iterable[Element], chosen: Chosen) -> Chosen:
 
 def _article(outline: Outline, kept: Chosen) -> Chosen:
     """The blocks in articles, unless those are mere teasers beside a longer body."""
-    in_main, in_article, in_headline = (
-        _both(kept, covered(len(kept), (each for each in outline.elements if each.tag == tag)))
-        for tag in ("main", "article", "h1")
-    )
+    in_main, in_article, in_title = (_within(outline, kept, t) for t in ("main", "article", "h1"))
     rest = _both(in_main if any(in_main) else kept, _not(in_article))
-    article_is_titled, rest_is_titled = (any(_both(c, in_headline)) for c in (in_article, rest))
+    article_is_titled, rest_is_titled = (any(_both(c, in_title)) for c in (in_article, rest))
     if any(in_main):
         may_be_body = rest_is_titled or not article_is_titled
     else:
@@ -108,13 +107,15 @@ def _without_furniture(
     outline: Outline, live: Chosen, named: list[Element], hinted: list[Element]
 ) -> Chosen:
     """Drop the suspects that cannot be the body of the page."""
+
+    def is_body(size: int, total: int, is_named: bool) -> bool:
+        has_no_rival = size == total or not outline.tags & ROOT_TAGS
+        return 2 * size > total and (size >= _BODY_CHARS or (has_no_rival and not is_named))
+
     suspects = [(element, True) for element in named] + [(element, False) for element in hinted]
     while suspects:
         total, sizes = _size(outline, live), _sizes(outline, live, (e for e, _ in suspects))
-        spared = [
-            2 * size > total and (size >= _BODY_CHARS or (size == total and not is_named))
-            for size, (_, is_named) in zip(sizes, suspects)
-        ]
+        spared = [is_body(size, total, is_named) for size, (_, is_named) in zip(sizes, suspects)]
         if all(spared):
             break
         # What is left once the lesser ones have gone may turn out to be all there is.
@@ -129,7 +130,7 @@ def _without_furniture(
 def _role(element: Element, is_inside: bool) -> str | None:
     """What the markup says of an element that may be ``is_inside`` an article or the main part.
 
-    A name that consists of furniture words makes it ``named``; one that contains some, ``hinted``.
+    A name that is plainly furniture makes it ``named``; one with some such word, ``hinted``.
     """
     tag, attributes = element.tag, element.attributes
     if tag in _ASIDE_TAGS or (attributes and _HIDING.search(attributes)):
@@ -140,7 +141,7 @@ def _role(element: Element, is_inside: bool) -> str | None:
         return "comments"
     if tag in ROOT_TAGS:
         return None
-    if any(name <= _FURNITURE_WORDS for name in names):
+    if any(map(_is_plainly_furniture, names)):
         return "named"
     # A header inside the article holds its headline.
     is_header = (tag == "header" or "header" in words) and not is_inside
@@ -158,6 +159,18 @@ def _names(attributes: str, has_anchor: bool = False) -> list[set[str]]:
     return names
 
 
+def _is_plainly_furniture(words: set[str]) -> bool:
+    return words <= _FURNITURE_WORDS or bool(words & _ADVERT_WORDS)
+
+
+def _within(outline: Outline, chosen: Chosen, tag: str) -> Chosen:
+    return _both(chosen, covered(len(chosen), (e for e in outline.elements if e.tag == tag)))
+
+
+def _apart(elements: list[Element], chosen: Chosen) -> list[Element]:
+    return list(compress(elements, _not(holding(elements, chosen))))
+
+
 def _size(outline: Outline, chosen: Chosen) -> int:
     return sum(map(len, compress(outline.blocks, chosen)))
 

@@ -50,6 +50,9 @@ SLOGAN = "<div id='x{0}'><p>Quality since 1901</p><ul><li><a href='/{0}'>Home</a
         (f"<div class=ad>{BODY}</div><article>a</article><div>{BODY}</div>", "a"),
         (f"<h1>T</h1><div>{BODY}</div><article>teaser</article>", f"T\n{BODY}"),
         (f"<nav>n</nav><div class=ad>{BODY}</div><article></article>", ""),
+        ("<header>site</header><article class=comment-piece>a</article>", "a"),
+        ("<div>skip</div><form>a short body</form>", "skip\na short body"),
+        (f"<main><article><h1>T</h1></article><div class=related-posts><article>{BODY}", "T"),
     ],
     ids=count(),
 )
