@@ -65,20 +65,22 @@ def assign_shards(
         size=F.coalesce((text_size() if size is None else size).cast("bigint"), F.lit(0)),
         draw=F.xxhash64(key),
     )
-    groups = store(members.groupBy("group").agg(F.sum("size").alias("size")))
+    total = F.sum("size").alias("size")
+    kinds = store(members.groupBy("group", "draw").agg(total, F.count("*").alias("n_copies")))
+    groups = store(kinds.groupBy("group").agg(total))
     bucket = leading_bits(spark, F.col("group"))
     numbered = store_counted(sum_before(groups, F.lit(1), "number", ["size"], bucket, ["group"]))
     turn = F.size(F.filter("ends", lambda end: end <= F.col("number")))
     homes = lookup_join(numbered.rows, _plan(groups, n_shards), ["size"], n_rows=numbered.n_rows)
     homes = store_counted(homes.select("group", F.get("shards", turn).alias("shard")))
 
-    # Ordering copies by their content lets a rerun task number them as it did before.
-    copies = Window.partitionBy("group", "draw").orderBy(F.xxhash64(F.col("row").cast("string")))
-    placed = attach(members, homes, ["group"])
-    placed = placed.withColumn("draw", F.xxhash64("draw", F.row_number().over(copies)))
-    bucket = leading_bits(spark, F.col("draw"))
-    slotted = sum_before(placed, F.lit(1), "slot", ["shard"], bucket, ["draw", "group"])
-    return unboxed(slotted, "shard", "slot")
+    seats = attach(kinds, homes, ["group"]).selectExpr(
+        "group", "draw", "shard", "explode(sequence(1L, n_copies)) AS copy"
+    )
+    seats = seats.withColumn("lot", F.xxhash64("draw", "copy"))
+    bucket = leading_bits(spark, F.col("lot"))
+    slots = sum_before(seats, F.lit(1), "slot", ["shard"], bucket, ["lot", "group"])
+    return unboxed(_seated(members, slots), "shard", "slot")
 
 
 def schedule(histogram: Iterable[tuple[int, int]], n_shards: int) -> Iterator[Counter[int]]:
@@ -106,6 +108,19 @@ def schedule(histogram: Iterable[tuple[int, int]], n_shards: int) -> Iterator[Co
         yield dealt
 
 
+def _seated(members: DataFrame, slots: DataFrame) -> DataFrame:
+    """Give the n-th repeat of a row the slot of its n-th ``copy``.
+
+    Sorting both into one sequence moves the rows once. A join after numbering would move them
+    again.
+    """
+    alike = Window.partitionBy("group", "draw")
+    both = members.unionByName(slots, allowMissingColumns=True)
+    both = both.withColumn("turn", F.coalesce("copy", F.row_number().over(alike.orderBy("copy"))))
+    seat = {name: F.lead(name).over(alike.orderBy("turn", "copy")) for name in ("shard", "slot")}
+    return both.withColumns(seat).where(F.isnull("copy"))
+
+
 def _plan(groups: DataFrame, n_shards: int) -> DataFrame:
     """Per size, the ``shards`` that get such groups, and the group number at which each ends."""
     histogram = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
