@@ -17,6 +17,7 @@ _TEXTS_PER_WITNESS = 200
 _FEW_TEXTS = 9
 _FOLDS = 4
 _CODES = 2**24
+_WINDOWS_AT_ONCE = 1024
 
 
 def letters(windows: np.ndarray) -> np.ndarray:
@@ -33,14 +34,21 @@ class Spelling:
 
     def count(self, windows: np.ndarray) -> np.ndarray:
         """Per window, its familiar trigrams and all of them."""
-        codes = _trigrams(windows)
-        return np.stack([self._is_familiar[codes].sum(axis=1), (codes > 0).sum(axis=1)], axis=1)
+        counts = np.empty((len(windows), 2), np.int64)
+        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+            part = slice(start, start + _WINDOWS_AT_ONCE)
+            codes = _trigrams(windows[part])
+            counts[part].T[:] = self._is_familiar(codes).sum(axis=1), (codes > 0).sum(axis=1)
+        return counts
+
+    def _is_familiar(self, codes: np.ndarray) -> np.ndarray:
+        return self._bits[codes >> 3] >> (codes & 7) & 1
 
     @cached_property
-    def _is_familiar(self) -> np.ndarray:
-        table = np.zeros(_CODES, bool)
-        table[self.trigrams] = True
-        return table
+    def _bits(self) -> np.ndarray:
+        bits = np.zeros(_CODES // 8, np.uint8)
+        np.bitwise_or.at(bits, self.trigrams >> 3, (1 << (self.trigrams & 7)).astype(np.uint8))
+        return bits
 
 
 def learn_spelling(
