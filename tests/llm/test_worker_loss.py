@@ -2,14 +2,17 @@
 
 from concurrent.futures import wait
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
-from gridloom.llm import mixing, near_duplicates, sharding
-from tests.llm.corpora import documents, edited, prose, words
+from gridloom.llm import conversations, hard_negatives, mixing, near_duplicates, sharding, simhash
+from tests.frames import rows_of
+from tests.llm.corpora import documents, edited, frame_of, prose, words
 from tests.test_worker_loss import lose_executor_data
 
 
-def test_deduplicating_mixing_and_sharding_survive_repeated_loss(spark, query_runs, monkeypatch):
+@pytest.fixture
+def repeated_loss(spark, query_runs, monkeypatch) -> None:
     # The loss would also hit the queries that run ahead for other tests.
     wait(query_runs.values())
     write = DataFrameWriter.parquet
@@ -19,6 +22,9 @@ def test_deduplicating_mixing_and_sharding_survive_repeated_loss(spark, query_ru
         lose_executor_data(spark)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
+
+
+def test_deduplicating_mixing_and_sharding_survive(spark, repeated_loss):
     texts = [*(prose(256, seed) for seed in range(8)), prose(256, 0), edited(words(256, 1), [50])]
     unique = near_duplicates.drop_near_duplicates(documents(spark, texts))
     doubled = mixing.mix_documents(unique, mixing.Recipe(weights=(1,), share=2.0))
@@ -26,3 +32,16 @@ def test_deduplicating_mixing_and_sharding_survive_repeated_loss(spark, query_ru
 
     assert sorted(row.doc_id for row in placed) == sorted(2 * [*range(8)])
     assert {(row.shard, row.slot) for row in placed} == {(n // 2, n % 2) for n in range(16)}
+
+
+def test_linking_mining_and_repairing_survive(spark, repeated_loss):
+    printed = spark.range(4).selectExpr("id AS doc_id", "if(id < 3, id, -1) AS fingerprint")
+    assert [row[2] for row in rows_of(simhash.link_fingerprints(printed))] == [0, 0, 0, 3]
+
+    embeddings = frame_of(spark, "embeddings", [(0, [1.0], 0), (1, [1.0], 0), (2, [0.875], 1)])
+    mined = hard_negatives.mine_hard_negatives(embeddings.where("vec_id = 0"), embeddings)
+    assert rows_of(mined) == [(0, 1, 1, 2, 256 * 256, 256 * 224)]
+
+    # The turns are made up for the test.
+    turns = frame_of(spark, "conversations", [(0, turn, "user", f"{turn}.") for turn in range(4)])
+    assert conversations.repair_conversations(turns, segment_rows=3).report.first().audit == "KRKR"
