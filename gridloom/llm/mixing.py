@@ -3,10 +3,11 @@
 A source's documents, in a seeded order and repeated as often as allowed, form a stream of words
 that is cut into blocks. The blocks of the mix go to the sources by the highest quotients
 ``target / 1, target / 3, target / 5, ...``, and fill the shards in that order, so that every shard
-has whole quotas close to the weights. Everything here is built from DataFrame functions. Only
-tables with a row or so per source pass through a single task.
+has whole quotas close to the weights. Everything here is built from DataFrame functions. Sources
+may be as many as documents: no step brings them all into one task.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,9 +28,11 @@ from gridloom.llm.tables import (
     unboxed,
 )
 from gridloom.plans.joins import lookup_join
+from gridloom.plans.ranking import numbered
 from gridloom.plans.workspace import tidy
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_BY_NAME = ("is_unnamed", "source")
 
 
 @dataclass(frozen=True)
@@ -134,10 +137,10 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     )
     block_words = min(recipe.block_words, int(figures["least"] / recipe.min_blocks) or 1)
     n_blocks = round(figures["words"] / block_words)
-    quotas = store(_apportion(sources, figures["n_sources"], figures["words"], n_blocks, recipe))
+    quotas = _apportion(sources, figures["n_sources"], figures["words"], n_blocks, recipe)
 
     blocks = quotas.groupBy("source_key").agg(F.max("end_block").alias("n_blocks"))
-    streams = store_counted(sources.drop("source").join(blocks, "source_key"))
+    streams = store_counted(sources.drop(*_BY_NAME).join(blocks, "source_key"))
     bucket = leading_bits(documents.sparkSession, F.col("draw"))
     placed = sum_before(
         sized.drop("source"), F.col("size"), "offset", ["source_key"], bucket, ["draw", "doc_id"]
@@ -173,66 +176,68 @@ def _draw(recipe: Recipe) -> Column:
     return random_bits(recipe.seed, "mix", "doc_id", _source_key(), or_empty("text"))
 
 
-def _by_name() -> Column:
-    return F.col("source").asc_nulls_last()
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _weighted(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
+    """The sources, stored, with their ``weight`` and the columns that sort them by name."""
+    sources = store(sources.withColumn("is_unnamed", F.isnull("source")))
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    turn = (F.row_number().over(Window.orderBy(_by_name())) - 1) % len(weights)
-    return F.get(F.lit([float(weight) for weight in weights]), turn)
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    dealt = F.get(F.lit([float(weight) for weight in weights]), F.col("turn") % len(weights))
+    return numbered(sources, _BY_NAME, "turn")[0].withColumn("weight", dealt).drop("turn")
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each source's ``target``: its weight times a common level, or its cap if that is lower.
 
-    Sources reach their caps in the order of cap per weight. Capping them in that order raises the
-    level of the others for as long as it is called for, and lowers it from there on.
+    Each pass caps the sources that the level overtaxes, and shares the rest among the others. That
+    is Newton's method, so the passes are few. One returns whole-number totals per weight of the
+    recipe, which makes the level the same in every run.
     """
-    cap, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight")
-    everything = Window.partitionBy()
-    order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), _by_name())
-
-    def before(value: Column) -> Column:
-        return F.sum(value).over(order) - value
-
-    words = F.sum("source_size").over(everything) * float(recipe.share)
-    level = F.try_divide(words - before(cap), F.sum(weight).over(everything) - before(weight))
-    return (
-        sources.withColumn("weight", _weight(recipe.weights))
-        .withColumn("level", F.when(weight > 0, level).otherwise(0.0))
-        .withColumn("target", F.least(cap, weight * F.max("level").over(everything)))
-        .drop("weight", "level")
-    )
+    sources = _weighted(sources, recipe.weights)
+    cap, level = F.col("source_size") * recipe.max_epochs, 0.0
+    while True:
+        is_capped = F.col("weight") * level > cap
+        totals = sources.groupBy("weight").agg(
+            F.sum("source_size").alias("words"),
+            or_zero(F.sum(F.when(is_capped, cap))).alias("capped"),
+            F.count_if(~is_capped).alias("n_free"),
+        )
+        rows = totals.collect()
+        rest = recipe.share * sum(row.words for row in rows) - sum(row.capped for row in rows)
+        free_weight = math.fsum(row.weight * row.n_free for row in rows)
+        if not free_weight or rest / free_weight <= level:
+            target = F.least(cap.cast("double"), F.col("weight") * level)
+            return sources.withColumn("target", target).drop("weight")
+        level = rest / free_weight
 
 
+@tidy
 def _apportion(
     sources: DataFrame, n_sources: int, words: float, n_blocks: int, recipe: Recipe
 ) -> DataFrame:
-    """The quotas per source and shard.
+    """The quotas per source and shard, stored.
 
     The first shards together are a *house* of so many seats, and no source loses a seat when the
     house grows. A source's seats lie within half a seat of its share of ``house ± n_sources / 2``,
     so only the few quotients in that range are ranked, however many blocks there are.
     """
     share, house = F.col("target") / (words or 1.0), F.col("house")
-    houses = (
+    contested = (
         sources.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(recipe.n_shards - 1))))
         .withColumn("house", F.expr(f"(shard + 1) * {n_blocks}L div {recipe.n_shards}"))
         .withColumn("sure", F.greatest(F.floor(share * (house - n_sources / 2)), F.lit(0)))
-        .repartition("shard")
-        .withColumn("open", house - F.sum("sure").over(Window.partitionBy("shard")))
+        .withColumn("seat", F.explode(F.sequence("sure", F.ceil(share * (house + n_sources / 2)))))
+        .withColumn("priority", -F.col("target") / (2 * F.col("seat") + 1))
     )
-    contested = F.explode(F.sequence("sure", F.ceil(share * (house + n_sources / 2))))
-    quotient = F.col("target") / (2 * F.col("seat") + 1)
-    place = F.row_number().over(Window.partitionBy("shard").orderBy(quotient.desc(), _by_name()))
+    ranked, _ = numbered(contested, ["shard", "priority", *_BY_NAME, "seat"], "place")
+    n_open = F.min(house) - F.sum(F.when(F.col("seat") == F.col("sure"), F.col("sure")))
+    cutoffs = ranked.groupBy("shard").agg((F.min("place") + n_open).alias("cutoff"))
     seats = (
-        houses.withColumn("seat", contested)
-        .withColumn("is_won", place <= F.col("open"))
+        attach(ranked, store_counted(cutoffs), ["shard"])
         .groupBy("source_key", "source", "shard")
-        .agg((F.min("sure") + F.count_if("is_won")).alias("end_block"))
+        .agg((F.min("sure") + F.count_if(F.col("place") < F.col("cutoff"))).alias("end_block"))
     )
     earlier = F.lag("end_block", 1, 0).over(Window.partitionBy("source_key").orderBy("shard"))
-    return seats.withColumn("n_blocks", F.col("end_block") - earlier)
+    return store(seats.withColumn("n_blocks", F.col("end_block") - earlier))

@@ -1,13 +1,16 @@
 """Source mixing, against handing out blocks one by one."""
 
+import heapq
 import re
 from collections import Counter
 
 import pytest
 
+from gridloom import settings
 from gridloom.llm import queries
 from gridloom.llm.mixing import Recipe, mix_documents, plan_mix
-from tests.frames import rows_of
+from gridloom.plans import workspace
+from tests.frames import physical_plan, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, frame_of, prose
 
@@ -37,16 +40,23 @@ def targets_of(rows: list[tuple]) -> tuple[Counter, dict]:
             del weights[name]
 
 
+def quotas_of(targets: dict, n_blocks: int, n_shards: int) -> Counter:
+    """The blocks per source and shard, when each in turn goes to the highest quotient."""
+    queue = sorted((-target, turn, 0, name) for turn, (name, target) in enumerate(targets.items()))
+    quotas = Counter()
+    for shard in range(n_shards):
+        for _ in range(shard * n_blocks // n_shards, (shard + 1) * n_blocks // n_shards):
+            _, turn, seats, name = queue[0]
+            heapq.heapreplace(queue, (-targets[name] / (2 * seats + 3), turn, seats + 1, name))
+            quotas[name, shard] += 1
+    return quotas
+
+
 def test_quotas_go_to_the_highest_quotients_and_blocks_fill_them(spark, nothing_is_small):
     recipe = Recipe((5, 2, 1), block_words=8, min_blocks=1, n_shards=5)
     mix = plan_mix(frame_of(spark, "documents", ROWS), recipe)
     sizes, targets = targets_of(ROWS)
-    n_blocks, seats, quotas = round(sizes.total() / 8), Counter(), Counter()
-    for shard in range(5):
-        while seats.total() < (shard + 1) * n_blocks // 5:
-            winner = max(targets, key=lambda name: targets[name] / (2 * seats[name] + 1))
-            seats[winner] += 1
-            quotas[winner, shard] += 1
+    quotas = quotas_of(targets, round(sizes.total() / 8), 5)
     assert {(r.source, r.shard): r.n_blocks for r in mix.quotas.collect() if r.n_blocks} == quotas
 
     filled, taken = Counter(), Counter()
@@ -71,6 +81,34 @@ def test_every_small_source_comes_near_its_target(spark, n_small, size, n_large)
     assert taken == pytest.approx(targets, rel=0.03, abs=1)
 
 
+def test_thousands_of_sources_are_apportioned_without_meeting_in_one_task(spark, monkeypatch):
+    plans, as_computed = [], workspace.as_computed
+
+    def recording(frame):
+        if frame.sparkSession is spark:
+            plans.append(physical_plan(frame))
+        return as_computed(frame)
+
+    monkeypatch.setattr(workspace, "as_computed", recording)
+    rows = [(n, "w " * (1 + 20_000 // n), None, f"host {n}", 0) for n in range(1, 3001)]
+    recipe = Recipe((5, 2, 1), block_words=2, min_blocks=1, n_shards=3)
+    with settings.overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        mix = plan_mix(frame_of(spark, "documents", rows), recipe)
+    sizes, targets = targets_of(rows)
+    quotas = quotas_of(targets, round(sizes.total() / 2), 3)
+    assert {(r.source, r.shard): r.n_blocks for r in mix.quotas.collect() if r.n_blocks} == quotas
+    windows = re.findall(r"windowspecdefinition\((\w+)", "".join(plans))
+    assert set(windows) == {"source_key"} and "SinglePartition" not in "".join(plans)
+
+
+def test_a_mix_larger_than_all_caps_takes_every_weighted_source_whole(spark):
+    mix = plan_mix(frame_of(spark, "documents", ROWS), Recipe({"a": 0.1, "é": 0.7}, share=50))
+    for row in mix.documents.collect():
+        epochs = 3 * (SOURCES[row.doc_id] in ("a", "é"))
+        assert row.target == epochs * row.source_size
+        assert epochs * row.size - mix.block_words <= row.taken <= epochs * row.size
+
+
 def test_the_choice_depends_on_the_seed_and_not_on_the_layout(spark):
     docs = frame_of(spark, "documents", ROWS)
     chosen = [
