@@ -29,6 +29,8 @@ PAIR_PIECE_ROWS = Setting("spark.gridloom.pairs.pieceRows", 1_000)
 HUB_DEGREE = Setting("spark.gridloom.graph.hubDegree", 256)
 # A listed graph with at most this many vertices is handled as one dense array inside a task.
 DENSE_VERTICES = Setting("spark.gridloom.graph.denseVertices", 512)
+# A store whose files average more bytes than this takes a small upsert without merging them.
+STORE_FILE_BYTES = Setting("spark.gridloom.store.fileBytes", 2**22)
 
 
 @contextmanager

@@ -5,20 +5,23 @@ change is published whole, by ``gridloom.sources.folders.replacing``: the folder
 documents and no others, whichever process wrote them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom import schemas
+from gridloom import schemas, settings
 from gridloom.operators.documents import latest_documents
+from gridloom.plans.sizes import fits_broadcast, planned_bytes
 from gridloom.plans.workspace import materialize, scratch, small_frame
 from gridloom.sources.folders import exists, folder_label, replaced_outputs, replacing
 from gridloom.sources.sharded import folder_writer, with_shard
 
 DEFAULT_SHARDS = 8
 
+_KEY = ["matrix", "id"]
 _REQUEST = ["seq", "matrix", "id", "doc"]
 _STORED = f"{schemas.DOCUMENT_REQUESTS}, matrix_folder string, shard int"
 
@@ -36,30 +39,29 @@ class DocumentStore:
         self._shards = shards
 
     def replace(self, *batches: DataFrame) -> None:
-        """Start the store afresh, and upsert the batches in turn. A failure changes nothing.
-
-        All but the last are staged in the shared folder. Staged tables merge like the digits of a
-        binary counter, so a document is rewritten only once per doubling of the batches.
-        """
-        *earlier, last = batches or [small_frame(self._spark, [], schemas.DOCUMENT_REQUESTS)]
-        with scratch() as tables, replacing(self._spark, self._path) as draft:
-            try:
-                staged: list[DataFrame] = []
-                for number, batch in enumerate(earlier, 1):
-                    n_kept = number.bit_count() - 1
-                    staged[n_kept:] = [materialize(_upserted([*staged[n_kept:], batch]))]
-                    tables.keep_only(*staged)
-                documents = with_shard(_upserted([*staged, last]), ["id"], self._shards)
-                folder_writer(documents, ["matrix", "shard"]).parquet(draft)
-            finally:
-                tables.keep_only()
+        """Start the store afresh, and upsert the batches in turn. A failure changes nothing."""
+        *earlier, last = batches or [self._no_requests()]
+        with replacing(self._spark, self._path) as draft, _staged(earlier) as staged:
+            self._write(draft, _upserted([*staged, last]))
 
     def upsert(self, *batches: DataFrame) -> None:
         """Add new ids, and overwrite those for which a request is later than the stored one.
 
-        Each call rewrites the store, so pass all the batches at hand together.
+        Each call writes the store anew, so pass all the batches at hand together. If their ids are
+        few enough to broadcast, only the documents that they name are shuffled; the others are
+        copied from file to file. That adds a small file per shard. Once the files are small on
+        average, all documents are merged, which leaves few files again.
         """
-        self.replace(*batches, self.read())
+        stored = self.read().select(_REQUEST)
+        batches = batches or [self._no_requests()]
+        with replacing(self._spark, self._path) as draft, _staged(batches) as staged:
+            named = _together(staged).select(_KEY)
+            if self._has_large_files() and fits_broadcast(named):
+                contested = stored.join(F.broadcast(named), _KEY, "left_semi")
+                untouched = stored.join(F.broadcast(named), _KEY, "left_anti")
+                self._write(draft, _upserted([*staged, contested]), untouched)
+            else:
+                self._write(draft, _upserted([*staged, stored]))
 
     def read(self, matrix: str | None = None) -> DataFrame:
         """The documents as ``(seq, matrix, id, doc, shard)``: of all matrices, or of one."""
@@ -72,6 +74,20 @@ class DocumentStore:
         earlier = replaced_outputs(self._spark, self._path)
         return DocumentStore(self._spark, earlier[-1], self._shards) if earlier else None
 
+    def _no_requests(self) -> DataFrame:
+        return small_frame(self._spark, [], schemas.DOCUMENT_REQUESTS)
+
+    def _has_large_files(self) -> bool:
+        if not exists(self._spark, self._path):
+            return False
+        table = _scan(self._spark, self._path, None)
+        least = settings.STORE_FILE_BYTES.get(self._spark)
+        return planned_bytes(table) > least * len(table.inputFiles())
+
+    def _write(self, path: str, documents: DataFrame, *in_place: DataFrame) -> None:
+        dealt, *kept = (with_shard(rows, ["id"], self._shards) for rows in (documents, *in_place))
+        folder_writer(dealt, ["matrix", "shard"], in_place=kept).parquet(path)
+
 
 def read_documents(spark: SparkSession, path: str, matrix: str | None = None) -> DataFrame:
     """``(seq, matrix, id, doc)`` of all matrices or one, from a store or a table of requests."""
@@ -88,6 +104,28 @@ def _scan(spark: SparkSession, path: str, matrix: str | None) -> DataFrame:
     return named.where(folder.isNull() | (folder == folder_label(named, "wanted")))
 
 
+@contextmanager
+def _staged(batches: Sequence[DataFrame]) -> Iterator[list[DataFrame]]:
+    """The batches' winners as a few tables in the shared folder, for the duration of a block.
+
+    Tables merge like the digits of a binary counter, so a document is rewritten only once per
+    doubling of the batches.
+    """
+    with scratch() as tables:
+        try:
+            staged: list[DataFrame] = []
+            for number, batch in enumerate(batches, 1):
+                n_kept = number.bit_count() - 1
+                staged[n_kept:] = [materialize(_upserted([*staged[n_kept:], batch]))]
+                tables.keep_only(*staged)
+            yield staged
+        finally:
+            tables.keep_only()
+
+
+def _together(batches: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (batch.select(_REQUEST) for batch in batches))
+
+
 def _upserted(batches: Sequence[DataFrame]) -> DataFrame:
-    requests = reduce(DataFrame.union, (batch.select(_REQUEST) for batch in batches))
-    return latest_documents(requests.where(F.col("doc.val") != 0))
+    return latest_documents(_together(batches).where(F.col("doc.val") != 0))

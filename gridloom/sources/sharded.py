@@ -1,5 +1,7 @@
 """Parquet tables that are spread evenly over a fixed number of shard folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -16,16 +18,21 @@ def with_shard(rows: DataFrame, key: Keys, shards: int) -> DataFrame:
     return rows.withColumn("shard", F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int"))
 
 
-def folder_writer(rows: DataFrame, folders: Keys) -> DataFrameWriter:
+def folder_writer(
+    rows: DataFrame, folders: Keys, in_place: Sequence[DataFrame] = ()
+) -> DataFrameWriter:
     """A writer that makes a subfolder per value of ``folders``. A large one gets many tasks.
 
     A text column ``x`` stays in the files, and its subfolders are named ``x_folder=<label>``.
+    Further rows ``in_place`` already lie together by folder, and are written without a shuffle.
     """
-    if not folders:
-        return rows.write
     is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in folders}
     labels = {f"{n}_folder" if is_text[n] else n: folder_label(rows, n) for n in folders}
-    return rows.withColumns(labels).hint("rebalance", *labels).write.partitionBy(*labels)
+    if folders:
+        rows = rows.withColumns(labels).hint("rebalance", *labels)
+    for further in in_place:
+        rows = rows.unionByName(further.withColumns(labels))
+    return rows.write.partitionBy(*labels)
 
 
 def write_matrix_table(cells: DataFrame, path: str, shards: int, by: Keys = ()) -> None:

@@ -29,6 +29,7 @@ LARGE_DATA_PLANS = {
     settings.PAIR_PIECE_ROWS.key: 2,
     settings.HUB_DEGREE.key: 2,
     settings.DENSE_VERTICES.key: 3,
+    settings.STORE_FILE_BYTES.key: 1,
 }
 # The fixtures that do nothing but set options of the session.
 PLAN_FIXTURES = {"large_data_plans": LARGE_DATA_PLANS}

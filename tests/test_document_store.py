@@ -1,15 +1,17 @@
 """A document store is a plain table of its current documents, whoever wrote or reads it."""
 
+import random
 import subprocess
 import sys
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 import gridloom
-from gridloom import schemas
+from gridloom import schemas, settings
 from gridloom.jobs import documents
 from gridloom.plans.workspace import small_frame
 from gridloom.sources.document_store import DocumentStore
@@ -91,6 +93,43 @@ def test_a_load_can_keep_the_stored_documents(spark, tmp_path, path):
     assert in_files(path) == [(5, 1, 1.0), (5, 3, 1.0), (6, 2, 2.0)]
 
 
+def file_sizes(path: str) -> list[int]:
+    """The number of documents in each file of a store."""
+    return sorted(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+
+def test_a_small_upsert_shuffles_only_the_documents_that_it_names(spark, path):
+    store, old = DocumentStore(spark, path, shards=1), [(5, col, 1.0) for col in range(1, 101)]
+    store.replace(batch(spark, *old))
+    with settings.overriding(spark, {settings.STORE_FILE_BYTES.key: 1}):
+        store.upsert(batch(spark, (4, 1, 2.0), (6, 100, 2.0)), batch(spark, (7, 101, 3.0)))
+    assert file_sizes(path) == [3, 98]
+    assert in_files(path) == [*old[:-1], (6, 100, 2.0), (7, 101, 3.0)]
+
+    store.upsert()
+    assert file_sizes(path) == [101]
+
+
+def test_an_upsert_too_large_to_broadcast_merges_all_documents(spark, path, large_data_plans):
+    store = DocumentStore(spark, path, shards=1)
+    store.upsert(batch(spark, (1, 1, 1.0), (2, 2, 1.0)))
+    store.upsert(batch(spark, (3, 2, 5.0)))
+    assert (file_sizes(path), in_files(path)) == ([2], [(1, 1, 1.0), (3, 2, 5.0)])
+
+
+def test_small_upserts_end_like_one_load_even_if_the_shards_change(spark, tmp_path):
+    draw = random.Random(0)
+    requests = [(seq, draw.randint(1, 20), float(draw.randint(-1, 2))) for seq in range(60)]
+    names = ["m", "Матрица", "m", "Матрица"]
+    batches = [batch(spark, *draw.sample(requests, 25), matrix=name) for name in names]
+    with settings.overriding(spark, {settings.STORE_FILE_BYTES.key: 1}):
+        for requested, shards in zip(batches, (2, 2, 5, 3)):
+            DocumentStore(spark, f"{tmp_path}/grown", shards).upsert(requested)
+    whole = DocumentStore(spark, f"{tmp_path}/whole", shards=3)
+    whole.replace(*batches)
+    assert rows_of(DocumentStore(spark, f"{tmp_path}/grown").read()) == rows_of(whole.read())
+
+
 def test_a_load_can_be_compared_with_the_one_before_and_undone(spark, path):
     store, old = DocumentStore(spark, path), [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0)]
     store.replace(batch(spark, *old))
