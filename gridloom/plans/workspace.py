@@ -131,23 +131,26 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gridloom-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute a DataFrame once into a Parquet table, and return the table.
 
     This cuts the lineage, lets later reads prune columns and rows, and shows the optimizer the
-    result's real size.
+    result's real size. ``codec`` takes the place of the session's compression.
     """
     spark = _calling_session(frame)
     path = fresh_path(spark, "table")
-    as_computed(frame).write.parquet(path)
+    options = {"compression": codec} if codec else {}
+    as_computed(frame).write.options(**options).parquet(path)
     if (block := _open_scratch.get()) is not None:
         block.tables[path] = spark
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> Measured:
+def materialize_measured(
+    frame: DataFrame, codec: str | None = None, /, **measures: Column
+) -> Measured:
     """``materialize``, and evaluate aggregates over the rows while they are written."""
-    return _save_measured(materialize, frame, measures)
+    return _save_measured(lambda observed: materialize(observed, codec), frame, measures)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
