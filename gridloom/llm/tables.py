@@ -17,11 +17,10 @@ from gridloom.schemas import Keys
 BROADCAST_ROWS = settings.Setting("spark.gridloom.llm.broadcastRows", 500_000)
 
 # Once a step is stored, its shuffle files are of no more use. They can be as large as the corpus,
-# and Spark would keep them until it next collects garbage.
-_STORAGE = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+# and Spark would keep them until it next collects garbage. The option changes no result. It is set
+# in the caller's session, because a sibling would start a second set of Python workers.
+_STORAGE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_CODEC = "zstd"
 # An input with fewer bytes per core than this may have fewer splits than there are cores.
 _SPLIT_BYTES = 2**22
 _BUCKETS_PER_TASK = 16
@@ -41,13 +40,13 @@ class Counted(NamedTuple):
 def store(frame: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it."""
     with settings.overriding(frame.sparkSession, _STORAGE):
-        return materialize(frame)
+        return materialize(frame, _CODEC)
 
 
 def store_measured(frame: DataFrame, **measures: Column) -> Measured:
     """``store``, and evaluate aggregates over the rows while they are written."""
     with settings.overriding(frame.sparkSession, _STORAGE):
-        return materialize_measured(frame, **measures)
+        return materialize_measured(frame, _CODEC, **measures)
 
 
 def store_counted(frame: DataFrame) -> Counted:

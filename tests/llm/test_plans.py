@@ -29,6 +29,18 @@ def test_only_a_table_within_the_row_bound_is_broadcast(spark):
             assert ("Broadcast" in physical_plan(joined), joined.count()) == (is_broadcast, 100)
 
 
+def test_stored_steps_are_compressed_without_touching_the_codec_of_the_session(spark, monkeypatch):
+    codecs, as_computed = set(), workspace.as_computed
+
+    def recording(frame):
+        codecs.add(spark.conf.get("spark.sql.parquet.compression.codec"))
+        return as_computed(frame)
+
+    monkeypatch.setattr(workspace, "as_computed", recording)
+    files = store_counted(spark.range(10)).rows.inputFiles()
+    assert codecs == {"snappy"} and {file.split(".")[-2] for file in files} == {"zstd"}
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.benchmark_contamination, queries.secret_findings, queries.source_mix],
