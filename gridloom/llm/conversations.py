@@ -35,14 +35,13 @@ from gridloom.llm.role_parser import (
     Top,
 )
 from gridloom.llm.tables import attach, or_empty, store, store_counted
+from gridloom.plans.joins import lookup_join
 from gridloom.plans.workspace import scratch
 
 # The initials of roles that may stand next to each other.
 _LEGAL_PAIRS = {("s", "u"), ("u", "a"), ("a", "u")}
 _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = [".", "!", "?"]
-# Rows of one turn and role are sorted by this much of their text, and then by its digest.
-_SORT_CHARS = 24
 # Short conversations have few different shapes, so a task remembers this many repairs.
 _REMEMBERED = 256
 _ROUTES = "segment bigint, entry int, exit int, first_turn bigint, preceding string"
@@ -67,11 +66,10 @@ def repair_conversations(
 ) -> Repair:
     """Make the cheapest edits to ``(conv_id, turn, role, text)`` rows; ties go to the least audit.
 
-    Rows are taken by turn, nulls first, then by role, and by their text's opening and digest. A
-    row's first fault counts: it is blank if it has only white space, a duplicate if an earlier one
-    has its role and text, and truncated if it does not end a sentence. Blank rows and duplicates,
-    and so all repeats of a row, are always deleted. Roles are known by their first letter. Inserted
-    turns are empty.
+    Rows are taken by turn, nulls first, then by role and by their whole text. A row's first fault
+    counts: it is blank if it has only white space, a duplicate if an earlier one has its role and
+    text, and truncated if it does not end a sentence. Blank rows and duplicates, and so all repeats
+    of a row, are always deleted. Roles are known by their first letter. Inserted turns are empty.
 
     A null role or text is the empty one, and rows without ``conv_id`` are one conversation. Texts
     of any length stay in the JVM. Gaps too many for 64 bits are null. Other columns are ignored.
@@ -84,7 +82,7 @@ def repair_conversations(
     parser = RoleParser(costs)
     with scratch() as tables:
         judged = _with_faults(rows)
-        segments = store(_segments(judged, segment_rows))
+        segments = store(_segments(_in_order(judged, rows), segment_rows))
         routed = attach(segments, store_counted(_routes(segments, parser)), ["segment"], "left")
         edited = store(_edit(routed, parser))
         repair = Repair(store(_turns(edited, rows)), _report(edited, judged, costs))
@@ -129,8 +127,7 @@ def _with_faults(rows: DataFrame) -> DataFrame:
     """The distinct rows less their texts, with their ``copies`` and the first one's ``fault``."""
     last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     fault = F.when(last == "", BLANK).when(~last.isin(_SENTENCE_ENDS), TRUNCATED).alias("fault")
-    opening = F.left("text", F.lit(_SORT_CHARS)).alias("opening")
-    alike = rows.groupBy("conv_id", "turn", "role", opening, "digest", fault)
+    alike = rows.groupBy("conv_id", "turn", "role", "digest", fault)
     distinct = store(alike.agg(F.count("*").alias("copies")))
 
     # Unlike a plain one, the minimum of structs counts null as the first turn.
@@ -141,9 +138,20 @@ def _with_faults(rows: DataFrame) -> DataFrame:
     return marked.withColumn("fault", F.when(is_repeat, DUPLICATE).otherwise(F.col("fault")))
 
 
-def _segments(judged: DataFrame, segment_rows: int) -> DataFrame:
+def _in_order(judged: DataFrame, rows: DataFrame) -> DataFrame:
+    """Sort the judged rows. Texts are fetched only for those that share a turn and a role."""
+    order = ["conv_id", "turn", "role"]
+    slot = F.xxhash64(*order).alias("slot")
+    shared = store_counted(judged.groupBy(slot).count().where("count > 1").select("slot"))
+    if not shared.n_rows:
+        return judged.orderBy(*order)
+    tied = attach(rows.select(slot, "digest", "text"), shared, ["slot"], "left_semi")
+    texts = store(tied.drop("slot").dropDuplicates(["digest"]))
+    return lookup_join(judged, texts, ["digest"], "left").orderBy(*order, "text")
+
+
+def _segments(ordered: DataFrame, segment_rows: int) -> DataFrame:
     """``(conv_id, segment, rows)``. Segment numbers are unique, and rise along a conversation."""
-    ordered = judged.orderBy("conv_id", "turn", "role", "opening", "digest")
     placed = ordered.withColumn("place", F.monotonically_increasing_id())
     row = F.struct("place", "turn", "role", "digest", "fault", "copies")
     cut = placed.groupBy("conv_id", F.expr(f"place div {segment_rows}").alias("stretch"))

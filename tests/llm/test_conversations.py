@@ -94,6 +94,13 @@ def test_odd_rows(spark):
     assert_repaired(repair_conversations(frame.withColumn("fault", F.lit(1))), rows)
 
 
+def test_rows_of_one_turn_and_role_go_by_their_whole_texts(spark):
+    texts = ["same opening " * 500 + f"{n}{'.' * (n % 2)}" for n in range(8)]
+    rows = [(conv_id, turn, "user", t) for conv_id, turn in ((1, 0), (None, None)) for t in texts]
+    rows += [(1, 1, "user", texts[3]), (1, 2, "assistant", "Done.")]
+    assert_repaired(repair_conversations(frame_of(spark, "conversations", rows[::-1])), rows)
+
+
 def test_gaps_beyond_64_bits_are_null(spark):
     rows = frame_of(spark, "conversations", [(0, -(2**63), "u", "a."), (0, 2**63 - 1, "a", "b.")])
     assert rows_of(repair_conversations(rows).report) == [(0, None, 0, 0, 0, 0, 0, "KK")]
