@@ -1,20 +1,38 @@
 """A sparse stand-in for the inverse of a large sparse matrix."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom import settings
 from gridloom.functions.numeric import is_finite, or_zero
 from gridloom.graph.edges import without_loops
-from gridloom.graph.structure import at_both_ends
-from gridloom.operators.algebra import matrix_add, product_terms
+from gridloom.graph.structure import at_both_ends, row_degrees
+from gridloom.operators.algebra import product_terms
 from gridloom.operators.cells import drop_zeros
-from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import materialize, materialize_measured, scratch, tidy
+from gridloom.plans.joins import lookup_join, pair_join, tasks_for
+from gridloom.plans.workspace import (
+    LoopStates,
+    computing_with,
+    materialize,
+    materialize_measured,
+    scratch,
+    tidy,
+)
 
 # The search is given up once a step leaves more than this share of the worst row's error.
 _STALLED = 0.98
 # Rows are taken a little below the tolerance, so that rounding cannot lift them above it.
 _MARGIN = 0.999
+# A strip is the rows whose indices differ only in this many low bits.
+_STRIP_BITS = 8
+_TERMS_PER_TASK = 2**20
+_PIECE_CELLS = 4096
+# These options let a step use the partitioning by strip that the step before has left.
+_IN_PLACE = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.requireAllClusterKeysForCoPartition": False,
+}
 
 
 @tidy
@@ -28,30 +46,124 @@ def approximate_inverse(cells: DataFrame, tolerance: float = 0.01) -> DataFrame:
     With S = D·(I - N), Z is (I + N + N² + ...)·D⁻¹. The error I - Z·S is kept exactly. Each step
     moves its large cells into Z, which replaces them by their product with N. Small cells and
     finished rows stay behind, so Z gets no denser than the tolerance requires.
+
+    Rows do not depend on each other, so both matrices stay where they are, in strips of rows. A
+    step moves only the rows of N that each strip asks for. While a row is too wide for one task,
+    all cells are summed over the whole cluster instead.
     """
     cells = drop_zeros(cells)
     diagonal = materialize(cells.where("i = j").select("i", F.col("v").alias("d")))
     others = at_both_ends(without_loops(cells), diagonal)
     step = materialize(others.select("i", "j", (-F.col("v") / F.col("d_i")).alias("v")))
 
-    series, error, earlier = diagonal.selectExpr("i", "i AS j", "1d AS v"), step, float("inf")
-    with scratch() as tables:
-        while True:
-            sizes = error.groupBy("i").agg(F.expr("sum(abs(v)) AS total"), F.count("*").alias("n"))
-            open_rows, seen = materialize_measured(
-                sizes.where(F.col("total") > _MARGIN * tolerance), worst=or_zero(F.max("total"))
-            )
-            if not 0 < seen["worst"] < _STALLED * earlier:
-                break
-            measured = materialize(lookup_join(error, open_rows, ["i"]))
-            is_large = F.abs("v") * F.col("n") > tolerance / 2
-            large = measured.where(is_large)
-            terms = product_terms(large, step).withColumn("v", F.col("a") * F.col("b"))
-            error = materialize(matrix_add(measured.where(~is_large), terms))
-            series, earlier = materialize(matrix_add(series, large)), seen["worst"]
-            tables.keep_only(series, error)
-
+    series, worst = _sum_series(diagonal.selectExpr("i", "i AS j", "1d AS z"), step, tolerance)
     scaled = lookup_join(series, diagonal.toDF("j", "d"), ["j"]).selectExpr("i", "j", "v / d AS v")
     finite, lost = materialize_measured(scaled, n_cells=F.count_if(~is_finite("v")))
-    converged = seen["worst"] == 0 and lost["n_cells"] == 0
+    converged = worst == 0 and lost["n_cells"] == 0
     return drop_zeros(finite.where(is_finite("v"))).withColumn("converged", F.lit(converged))
+
+
+def _sum_series(identity: DataFrame, step: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The series, and the error of its worst row unless that is within the tolerance.
+
+    A cell has the value ``z`` in the series and ``v`` in the error; either may be null.
+    """
+    spark, states = step.sparkSession, LoopStates()
+    widths = row_degrees(step).agg(*(or_zero(of("degree")) for of in (F.max, F.avg, F.sum)))
+    widest_step, mean_step, n_terms = widths.first()
+    piece_rows = settings.LOOKUP_PIECE_ROWS.get(spark)
+    n_large = F.size(F.filter("errors", lambda v: _is_large(v, tolerance)))
+    measures = {
+        "worst": or_zero(F.max(F.when(_is_open(tolerance), F.col("total")))),
+        "widest": or_zero(F.max("width")),
+        "n_terms": or_zero(F.sum(F.size("errors") + n_large * mean_step)),
+    }
+    terms = step.unionByName(identity, allowMissingColumns=True)
+    terms = terms.withColumn("strip", F.shiftright("i", _STRIP_BITS))
+    state, tasks, laid_out = None, tasks_for(step), None
+    is_narrow, earlier = widest_step <= piece_rows, float("inf")
+    while True:
+        while n_terms > tasks * _TERMS_PER_TASK:
+            tasks *= 4
+        layout = _IN_PLACE | {"spark.sql.shuffle.partitions": tasks} if is_narrow else {}
+        with scratch() as tables:
+            if state is None:
+                terms = terms.repartition(tasks, "strip") if is_narrow else terms
+            elif is_narrow:
+                rows = _asked_rows(_cells(state, tolerance), step).repartition(tasks, "strip")
+                placed = state if laid_out == layout else state.repartition(tasks, "strip")
+                terms = _terms_in_place(_cells(placed, tolerance), rows)
+            else:
+                terms = _spread_terms(materialize(_cells(state, tolerance)), step)
+            with computing_with(spark, layout):
+                state, seen = states.save_measured(_next_state(terms, is_narrow), **measures)
+            tables.keep_only()
+        if not 0 < seen["worst"] < _STALLED * earlier:
+            series = _cells(state, tolerance).selectExpr("i", "j", "z AS v")
+            return series.where(F.isnotnull("v")), seen["worst"]
+        laid_out, earlier, n_terms = layout, seen["worst"], seen["n_terms"]
+        is_narrow = seen["widest"] * widest_step <= piece_rows
+
+
+def _next_state(terms: DataFrame, is_narrow: bool) -> DataFrame:
+    """Add up terms into lists per row, or per piece of a wide row, beside the row's sizes."""
+    cells = terms.groupBy("strip", "i", "j").agg(F.sum("v").alias("v"), F.sum("z").alias("z"))
+    sizes = [*map(F.expr, ["sum(abs(v)) AS total", "count(v) AS n", "count(*) AS width"])]
+    listed = F.collect_list(F.struct("j", "v", "z")).alias("cells")
+    if is_narrow:
+        rows = cells.groupBy("strip", "i").agg(*sizes, listed)
+    else:
+        cells = materialize(cells)
+        measured = lookup_join(cells, cells.groupBy("i").agg(*sizes), ["i"])
+        piece = F.pmod(F.xxhash64("j"), F.ceil(F.col("width") / _PIECE_CELLS))
+        rows = measured.groupBy("strip", "i", "total", "n", "width", piece).agg(listed)
+    lists = "cells.j AS targets", "cells.v AS errors", "cells.z AS series"
+    return rows.selectExpr("strip", "i", "total", "n", "width", *lists)
+
+
+def _cells(state: DataFrame, tolerance: float) -> DataFrame:
+    """The cells of a state, with large errors marked and those of finished rows dropped."""
+    cell = F.inline(F.arrays_zip("targets", "errors", "series")).alias("j", "v", "z")
+    error = F.when(_is_open(tolerance), F.col("v")).alias("v")
+    return (
+        state.select("strip", "i", "total", "n", cell)
+        .select("strip", "i", "j", error, "z", _is_large(F.col("v"), tolerance).alias("is_large"))
+        .where(F.isnotnull("v") | F.isnotnull("z"))
+    )
+
+
+def _is_open(tolerance: float) -> Column:
+    return F.col("total") > _MARGIN * tolerance
+
+
+def _is_large(error: Column, tolerance: float) -> Column:
+    return _is_open(tolerance) & (F.abs(or_zero(error)) * F.col("n") > tolerance / 2)
+
+
+def _asked_rows(state: DataFrame, step: DataFrame) -> DataFrame:
+    """Per strip, the cells ``(k, onward, b)`` of N that it needs, and a blank one for each row."""
+    asked = materialize(state.where("is_large").selectExpr("strip", "j AS k").distinct())
+    cells = materialize(pair_join(asked, step.toDF("k", "onward", "b"), ["k"]))
+    return cells.unionByName(asked, allowMissingColumns=True)
+
+
+def _terms_in_place(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """A large cell gives a term per cell of its row of N, and stays itself beside the blank one."""
+    asking = _moved(state).withColumn("k", F.when(F.col("is_large"), F.col("j")))
+    return asking.join(rows.hint("shuffle_hash"), ["strip", "k"], "left").selectExpr(
+        "strip", "i", "nvl(onward, j) AS j", "nvl2(b, a * b, v) AS v", "nvl2(b, NULL, z) AS z"
+    )
+
+
+def _spread_terms(state: DataFrame, step: DataFrame) -> DataFrame:
+    """The same terms as ``_terms_in_place``, for rows of any width."""
+    terms = product_terms(state.where("is_large"), step).selectExpr(
+        f"shiftright(i, {_STRIP_BITS}) AS strip", "i", "j", "a * b AS v", "double(NULL) AS z"
+    )
+    return terms.union(_moved(state).select(terms.columns))
+
+
+def _moved(state: DataFrame) -> DataFrame:
+    """Move the large errors into the series, keeping their values as ``a``."""
+    moved = "if(is_large, NULL, v) AS v", "if(is_large, nvl(z, 0) + v, z) AS z"
+    return state.selectExpr("strip", "i", "j", "is_large", "v AS a", *moved)
