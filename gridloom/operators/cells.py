@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import is_finite, or_zero, truncate
 from gridloom.plans.grids import row_segments, segment_columns, segment_start
+from gridloom.plans.grouping import spread_stored_groups
 from gridloom.plans.packing import pack_arrays
 from gridloom.schemas import Keys, Shape
 
@@ -35,7 +36,8 @@ def merge_duplicates(
 
 def current_cells(writes: DataFrame, by: Keys = ()) -> DataFrame:
     """The matrix that a write log leaves: per cell, the valid write with the highest id."""
-    return merge_duplicates(writes.where(is_valid_cell()), "last", "write_id", by)
+    valid = spread_stored_groups(writes.where(is_valid_cell()), [*by, "i", "j"], "write_id")
+    return merge_duplicates(valid, "last", "write_id", by)
 
 
 def summarize_writes(writes: DataFrame, by: Keys = ()) -> DataFrame:

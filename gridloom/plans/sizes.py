@@ -22,6 +22,16 @@ def planned_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of the files that a DataFrame reads. Streams and other sources count as 0."""
+    if frame.isStreaming:
+        return 0
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(n) for n in range(leaves.size()))
+    stored = (s.stats().sizeInBytes() for s in sources if s.nodeName() == "LogicalRelation")
+    return sum(size for size in stored if size < frame.sparkSession._jconf.defaultSizeInBytes())
+
+
 def decoded_bytes(frame: DataFrame) -> int:
     """The bytes of a DataFrame's values in memory, counted by a job."""
     total = F.sum(_width(F.col("row"), frame.schema))

@@ -25,6 +25,8 @@ class Setting:
 LOOKUP_PIECE_ROWS = Setting("spark.gridloom.lookup.pieceRows", 50_000)
 # The same for each side of a many-to-many join, where two pieces yield their product in rows.
 PAIR_PIECE_ROWS = Setting("spark.gridloom.pairs.pieceRows", 1_000)
+# An aggregation with about as many groups as rows gets a task for every so many rows.
+GROUP_TASK_ROWS = Setting("spark.gridloom.groups.taskRows", 500_000)
 # Walks through a vertex with more in-edges and more out-edges than this are counted, not listed.
 HUB_DEGREE = Setting("spark.gridloom.graph.hubDegree", 256)
 # A listed graph with at most this many vertices is handled as one dense array inside a task.
