@@ -2,19 +2,24 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.numeric import or_zero
 from gridloom.graph.edges import without_loops
 from gridloom.graph.structure import at_both_ends, directed_degrees
 from gridloom.learning.regression import fit_logistic
-from gridloom.operators.algebra import product_terms
-from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import materialize
+from gridloom.plans.grouping import spread_groups
+from gridloom.plans.joins import pair_join
+from gridloom.plans.workspace import materialize, materialize_measured, tidy
 
 _N_FEATURES = 7
+_DEGREES = ("out_degree_i", "in_degree_i", "out_degree_j", "in_degree_j")
+# Bits for the edges between the two vertices of a pair.
+_EDGE, _RETURNED, _JOINED = 1, 2, 4
 
 
+@tidy
 def predict_links(sightings: DataFrame, learn_from: datetime) -> DataFrame:
     """``(i, j, score)`` for the pairs that two sighted edges join, but no single edge yet.
 
@@ -24,34 +29,47 @@ def predict_links(sightings: DataFrame, learn_from: datetime) -> DataFrame:
     """
     timed = sightings.where(F.isnotnull("seen_at"))
     edges = materialize(timed.groupBy("i", "j").agg(F.min("seen_at").alias("since")))
-    earlier = _open_pairs(edges.where(F.col("since") < learn_from))
-    examples = earlier.join(edges, ["i", "j"], "left").withColumn("joined", F.isnotnull("since"))
+    is_earlier = F.col("since") < learn_from
+    examples = _open_pairs(edges.where(is_earlier), later=edges.where(~is_earlier))
     model = fit_logistic(examples, _N_FEATURES, "joined", penalty=1e-6, tolerance=1e-5)
     score = F.lit(0.5) if model is None else model
     return _open_pairs(edges).select("i", "j", score.alias("score"))
 
 
-def _open_pairs(edges: DataFrame) -> DataFrame:
-    """The unjoined pairs two hops apart, with their features as ``vals``."""
-    degrees = materialize(directed_degrees(edges))
-    # A walk through a busy vertex says less about its two ends than one through a quiet vertex.
-    rarity = 1 / F.log1p(F.col("out_degree") + F.col("in_degree"))
-    weighted = materialize(lookup_join(edges, degrees, ["i"]).select("i", "j", rarity.alias("v")))
-    evidence = product_terms(weighted, weighted).select("i", "j", F.col("b").alias("rarity"))
-    for ends, flag in ((("i", "j"), "is_edge"), (("j", "i"), "is_returned")):
-        marks = edges.select(*ends, F.lit(1)).toDF("i", "j", flag)
-        evidence = evidence.unionByName(marks, allowMissingColumns=True)
+def _open_pairs(edges: DataFrame, later: DataFrame | None = None) -> DataFrame:
+    """The unjoined pairs two hops apart, their features ``vals``, and if ``later`` has them joined.
+
+    Pairs are many times as numerous as edges. Whatever is known about their ends is therefore put
+    on the edges first, so that the pairs are shuffled only once.
+    """
+    degrees, seen = materialize_measured(
+        directed_degrees(edges), n_rows=F.sum((F.col("out_degree") + 2.0) * F.col("in_degree"))
+    )
+    ends = materialize(at_both_ends(edges.select("i", "j"), degrees))
+    busyness = (F.col("out_degree_i") + F.col("in_degree_i")).alias("busyness")
+    first = ends.select("i", F.col("j").alias("k"), *_DEGREES[:2])
+    second = ends.select(F.col("i").alias("k"), "j", busyness, *_DEGREES[2:])
+    marks = edges.select("i", "j", F.lit(_EDGE)).union(edges.select("j", "i", F.lit(_RETURNED)))
+    if later is not None:
+        marks = marks.union(later.select("i", "j", F.lit(_JOINED)))
+    walks = pair_join(first, second, ["k"]).drop("k")
+    evidence = walks.unionByName(marks.toDF("i", "j", "marks"), allowMissingColumns=True)
+
+    def has(mark: int) -> Column:
+        return or_zero("marks").bitwiseAND(mark) > 0
+
     pairs = (
-        without_loops(evidence)
+        spread_groups(without_loops(evidence), ["i", "j"], seen["n_rows"] or 0)
         .groupBy("i", "j")
         .agg(
-            F.count("rarity").alias("n_walks"),
-            F.sum("rarity").alias("rarity"),
-            F.count("is_edge").alias("is_edge"),
-            F.count("is_returned").alias("is_returned"),
+            F.count("busyness").alias("n_walks"),
+            # A walk through a busy vertex says less about its ends than one through a quiet vertex.
+            F.sum(1 / F.log1p("busyness")).alias("rarity"),
+            F.bit_or("marks").alias("marks"),
+            *(F.max(name).alias(name) for name in _DEGREES),
         )
-        .where((F.col("n_walks") > 0) & (F.col("is_edge") == 0))
+        .where((F.col("n_walks") > 0) & ~has(_EDGE))
     )
-    counts = ("n_walks", "out_degree_i", "in_degree_i", "out_degree_j", "in_degree_j")
-    features = F.array(F.log("rarity"), F.col("is_returned").cast("double"), *map(F.log1p, counts))
-    return at_both_ends(pairs, degrees).select("i", "j", features.alias("vals"))
+    counts = map(F.log1p, ("n_walks", *_DEGREES))
+    features = F.array(F.log("rarity"), has(_RETURNED).cast("double"), *counts)
+    return pairs.select("i", "j", features.alias("vals"), has(_JOINED).alias("joined"))
