@@ -1,13 +1,16 @@
 """Iterative methods on large sparse matrices, whose vectors stay distributed throughout."""
 
 import math
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import euclidean_norm, or_zero, ratio
 from gridloom.graph.edges import vertices
 from gridloom.operators.cells import transpose
+from gridloom.plans.blocks import Arrays, Cells, blocked, product, summed
 from gridloom.plans.iteration import add_terms, pinned, step_value
 from gridloom.plans.workspace import LoopStates
 
@@ -79,39 +82,66 @@ def least_squares(
     """
     if damping <= 0:
         raise ValueError(f"damping must be positive, got {damping}")
-    scaled = F.col("residual") / (F.col("mass") + damping)
-    measures = {
-        "error": euclidean_norm("residual"),
-        "energy": F.sum(F.col("residual") * scaled),
-        "curvature": F.sum(F.col("image") * scaled),
-    }
-    masses = cells.select(F.col("j").alias("i"), (F.col("v") ** 2).alias("mass"))
-    states = LoopStates()
-    with pinned(cells) as forward, pinned(transpose(cells)) as backward:
-        state = add_terms(masses, backward.multiply(rhs, "v", "residual")).withColumns(
-            dict.fromkeys(("z", "direction", "direction_image"), F.lit(0.0))
-        )
-        target, energy, stride = None, math.inf, 1.0
+    entries = rhs.dropna(subset="i").groupBy("i").agg(or_zero(F.sum("v")).cast("double"))
+    with blocked(cells, transpose(cells)) as blocks:
+        forward, backward = blocks.matrices
+        rows, state = blocks.state(entries.toDF("i", "vals")), blocks.state()
+        state.update(partial(_at_zero, damping), rows.send(backward, _gradient_and_masses))
+        target, energy, stride, move = None, math.inf, 1.0, (0.0, 0.0)
         for _ in range(max_steps):
-            rows = forward.multiply(state, scaled, "y")
-            damped = state.withColumn("image", damping * scaled)
-            applied = add_terms(damped, backward.multiply(rows, "y", "image"))
-            state, sums = states.save_measured(applied, **measures)
-            target = tolerance * sums["error"] if target is None else target
-            if sums["error"] <= target:
-                return state.select("i", "z").toDF("j", "v")
-
-            carry, energy = sums["energy"] / energy, sums["energy"]
-            stride = energy / (sums["curvature"] - carry * energy / stride)
-            kept, taken = step_value(carry), step_value(stride)
-            direction = scaled + kept * F.col("direction")
-            direction_image = F.col("image") + kept * F.col("direction_image")
-            state = state.withColumns(
-                {
-                    "direction": direction,
-                    "direction_image": direction_image,
-                    "z": F.col("z") + taken * direction,
-                    "residual": F.col("residual") - taken * direction_image,
-                }
+            rows.update(lambda _, terms: summed(terms), state.send(forward, partial(_tried, move)))
+            figures = state.update(
+                partial(_with_image, move, damping), rows.send(backward, product), _step_sums
             )
+            errors, energies, curvatures = zip(*figures)
+            error = math.hypot(*errors)
+            target = tolerance * error if target is None else target
+            if error <= target:
+                return state.table("i bigint, z double").toDF("j", "v")
+
+            carry, energy = sum(energies) / energy, sum(energies)
+            stride = energy / (sum(curvatures) - carry * energy / stride)
+            move = carry, stride
     raise RuntimeError(f"least squares did not converge in {max_steps} steps")
+
+
+def _gradient_and_masses(cells: Cells, rhs: Arrays) -> Arrays:
+    return product(cells, rhs) | {"mass": np.bincount(cells.slots, cells.values**2).astype(float)}
+
+
+def _at_zero(damping: float, _: Arrays, terms: Arrays) -> Arrays:
+    """The state of conjugate gradients before their first step."""
+    sums = summed(terms)
+    zeros = dict.fromkeys(("z", "direction", "direction_image", "image"), np.zeros(len(sums["i"])))
+    return {"i": sums["i"], "residual": sums["vals"], "diagonal": sums["mass"] + damping, **zeros}
+
+
+def _scaled(state: Arrays) -> np.ndarray:
+    return state["residual"] / state["diagonal"]
+
+
+def _moved(state: Arrays, carry: float, stride: float) -> Arrays:
+    direction = _scaled(state) + carry * state["direction"]
+    direction_image = state["image"] + carry * state["direction_image"]
+    return state | {
+        "direction": direction,
+        "direction_image": direction_image,
+        "z": state["z"] + stride * direction,
+        "residual": state["residual"] - stride * direction_image,
+    }
+
+
+def _tried(move: tuple[float, float], cells: Cells, state: Arrays) -> Arrays:
+    """A times the scaled residual after a move, which is saved only once its image is known."""
+    return product(cells, {"i": state["i"], "vals": _scaled(_moved(state, *move))})
+
+
+def _with_image(move: tuple[float, float], damping: float, state: Arrays, terms: Arrays) -> Arrays:
+    state = _moved(state, *move)
+    return state | {"image": damping * _scaled(state) + summed(terms)["vals"]}
+
+
+def _step_sums(state: Arrays) -> tuple[float, float, float]:
+    """A block's part of the residual's length, of its energy and of the curvature along it."""
+    length, scaled = np.hypot.reduce(state["residual"], initial=0.0), _scaled(state)
+    return float(length), float(state["residual"] @ scaled), float(state["image"] @ scaled)
