@@ -5,22 +5,31 @@ A cluster is named by its smallest vertex.
 
 import itertools
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom import settings
 from gridloom.functions.draws import random_bits, random_fraction
 from gridloom.functions.numeric import or_zero
 from gridloom.graph.components import follow_labels, name_groups
 from gridloom.graph.edges import neighbours, without_loops
 from gridloom.graph.structure import at_both_ends
 from gridloom.plans.iteration import pinned
-from gridloom.plans.joins import lookup_join
+from gridloom.plans.joins import KeySplit, lookup_join, split_heavy_keys
 from gridloom.plans.workspace import LoopStates, materialize, materialize_measured, scratch, tidy
 
 # A level is settled once a step moves no more than this share of its vertices.
 _SETTLED_SHARE = 0.05
 _MOVING_SHARE = 0.7
+# Tasks that weigh the options are added to fill the cluster, but not below this many links each.
+_MIN_TASK_LINKS = 2**15
+_CHOICES = "i bigint, degree bigint, label bigint, gain double, own bigint, tie bigint"
 
 
 @tidy
@@ -64,7 +73,11 @@ def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
     )
     placed = degrees.withColumns({"label": F.col("i"), "volume": F.col("degree")})
     states = LoopStates()
-    with pinned(materialize(lookup_join(without_loops(links), degrees, ["i"]))) as matrix:
+    spark, n_links = links.sparkSession, links.count()
+    hubs = split_heavy_keys(links, ["i"], n_links)
+    to_fill = min(spark.sparkContext.defaultParallelism, math.ceil(n_links / _MIN_TASK_LINKS))
+    tasks = to_fill * math.ceil(n_links / to_fill / settings.GROUP_TASK_ROWS.get(spark))
+    with pinned(without_loops(links)) as matrix:
         fewest = math.inf
         for step in itertools.count():
             if step:
@@ -74,7 +87,7 @@ def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
             may_move = random_fraction(seed, f"move-{step}", "i") < _MOVING_SHARE
             offers = matrix.attach(placed.drop("degree")).where(may_move)
             placed, moves = states.save_measured(
-                _best_clusters(placed, offers, total, seed), n=F.count_if("has_moved")
+                _best_clusters(placed, offers, total, seed, hubs, tasks), n=F.count_if("has_moved")
             )
             placed = placed.drop("has_moved")
             if step and not _SETTLED_SHARE * seen["n_vertices"] < moves["n"] < fewest:
@@ -82,15 +95,54 @@ def _move_vertices(links: DataFrame, total: int, seed: int) -> DataFrame:
             fewest = moves["n"] if step else fewest
 
 
-def _best_clusters(placed: DataFrame, offers: DataFrame, total: int, seed: int) -> DataFrame:
-    """Per vertex, its own or an offered cluster, whichever adds more to the modularity."""
-    options = (
-        offers.unionByName(placed.withColumn("own", F.col("degree")), allowMissingColumns=True)
-        .groupBy("i", "degree", "label", "volume")
-        .agg(or_zero(F.sum("v")).alias("weight"), or_zero(F.max("own")).alias("own"))
-    )
-    gain = F.col("weight") / F.col("degree") - (F.col("volume") - F.col("own")) / total
-    merit = F.struct(gain, "own", random_bits(seed, "tie", "label"))
-    return options.groupBy("i", "degree").agg(
-        F.max_by("label", merit).alias("label"), (F.max_by("own", merit) == 0).alias("has_moved")
+def _best_clusters(
+    placed: DataFrame, offers: DataFrame, total: int, seed: int, hubs: KeySplit, tasks: int
+) -> DataFrame:
+    """Per vertex, its own or an offered cluster, whichever adds more to the modularity.
+
+    The offers are shuffled once, by vertex. Those to ``hubs`` are dealt to several tasks by
+    cluster, each of which names its best.
+    """
+    offered = hubs.deal(offers.selectExpr("i", "label", "volume", "v", "0L AS own"), ["label"])
+    own = hubs.copy(placed.selectExpr("i", "label", "volume", "0L AS v", "degree AS own"))
+    choices = (
+        offered.union(own)
+        .repartition(tasks, "i", *hubs.columns)
+        .drop(*hubs.columns)
+        .withColumn("tie", random_bits(seed, "tie", "label"))
+        .mapInArrow(partial(_choose, total), _CHOICES)
     )
+    if hubs.columns:
+        merit = F.struct("gain", "own", "tie")
+        best = (F.max_by(name, merit).alias(name) for name in ("label", "own"))
+        choices = choices.groupBy("i", "degree").agg(*best)
+    ids = {name: F.col(name).cast(placed.schema["i"].dataType) for name in ("i", "label")}
+    return choices.withColumns(ids).selectExpr("i", "degree", "label", "own = 0 AS has_moved")
+
+
+def _choose(total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per vertex of a task, the cluster that comes first by ``gain``, ``own`` and ``tie``."""
+    batches = [batch for batch in batches if len(batch)]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    offers = {name: np.asarray(table[name], np.int64) for name in table.column_names}
+    (vertex, ids), (label, labels) = pd.factorize(offers["i"]), pd.factorize(offers["label"])
+    keys = vertex * len(labels) + label
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    weight = np.add.reduceat(offers["v"][order], starts)
+    own = np.maximum.reduceat(offers["own"][order], starts)
+
+    options = order[starts]
+    vertex, tie = vertex[options], offers["tie"][options]
+    firsts = np.flatnonzero(np.diff(vertex, prepend=-1))
+    degree = np.maximum.reduceat(own, firsts)
+    gain = weight / degree[vertex] - (offers["volume"][options] - own) / total
+    is_best = np.ones(len(options), bool)
+    for merit in (gain, own, tie):
+        highest = np.maximum.reduceat(np.where(is_best, merit, merit.min()), firsts)
+        is_best &= merit == highest[vertex]
+    best = np.maximum.reduceat(np.arange(len(options)) * is_best, firsts)
+    chosen = ids, degree, offers["label"][options[best]], gain[best], own[best], tie[best]
+    yield pa.record_batch(list(chosen), names=["i", "degree", "label", "gain", "own", "tie"])

@@ -47,7 +47,7 @@ def partition_vertices(
     with pinned(materialize(neighbours(edges))) as matrix:
         for step in itertools.count():
             rated, seen = states.save_measured(
-                _rate_moves(matrix, placed, step, seed), n_cut=or_zero(F.sum("n_cut"))
+                _rate_moves(matrix, placed, shards, step, seed), n_cut=or_zero(F.sum("n_cut"))
             )
             cuts.append(seen["n_cut"])
             if cuts[-1] == min(cuts):
@@ -58,19 +58,23 @@ def partition_vertices(
             placed = rated.select("i", moved.otherwise(F.col("shard")).alias("shard"))
 
 
-def _rate_moves(matrix: PinnedMatrix, placed: DataFrame, step: int, seed: int) -> DataFrame:
+def _rate_moves(
+    matrix: PinnedMatrix, placed: DataFrame, shards: int, step: int, seed: int
+) -> DataFrame:
     """Add ``degree`` and ``n_cut``, and the ``target`` and ``merit`` of a move that gains.
 
     A step moves only to higher shards or only to lower ones, so that neighbours never swap places.
     """
-    votes = matrix.attach(placed).groupBy("i", "shard").agg(F.count("*").alias("n"))
+    votes = matrix.attach(placed).selectExpr("i", "shard", "1L AS n")
     options = (
         votes.unionByName(placed.withColumn("own", F.col("shard")), allowMissingColumns=True)
         .groupBy("i", "shard")
         .agg(or_zero(F.sum("n")).alias("n"), F.max("own").alias("own"))
     )
     n_inside = F.sum(F.when(F.isnotnull("own"), F.col("n")))
-    gain, target = F.max("n") - n_inside, F.max(F.struct("n", "shard"))["shard"]
+    # As one number, votes and shard are aggregated by hashing. A struct would need two sorts.
+    target = (F.max(F.col("n") * shards + F.col("shard")) % shards).cast("int")
+    gain = F.max("n") - n_inside
     may_move = (gain > 0) & ((target > F.max("own")) == bool(step % 2))
     lot = random_integer(seed, f"lot-{step}", _MERIT_CLASSES, "i")
     merit = F.least(gain, F.lit(_MERIT_CLASSES)) * _MERIT_CLASSES + lot

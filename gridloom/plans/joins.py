@@ -45,11 +45,12 @@ class KeySplit:
         """What to add to the join key: the piece number, if any key is split."""
         return [self._name] if self._hashes else []
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one piece of its key."""
+    def deal(self, rows: DataFrame, together: Keys = ()) -> DataFrame:
+        """Put each row into one piece of its key; the same one if equal in ``together``."""
         if not self._hashes:
             return rows
-        return rows.withColumn(self._name, F.pmod(_row_hash(rows), self._piece_count()))
+        lot = F.xxhash64(*together) if together else _row_hash(rows)
+        return rows.withColumn(self._name, F.pmod(lot, self._piece_count()))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row into every piece of its key."""
