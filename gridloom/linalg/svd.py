@@ -1,19 +1,20 @@
 """The largest singular values and vectors of a large sparse matrix."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom import schemas
-from gridloom.functions.arrays import times_matrix, weighted_sum
+from gridloom.functions.arrays import times_matrix
 from gridloom.functions.draws import random_array
-from gridloom.linalg.tall import triangular_factor
 from gridloom.operators.algebra import sparse_dense_product
 from gridloom.operators.cells import drop_zeros, transpose
-from gridloom.plans.iteration import PinnedMatrix, pinned
-from gridloom.plans.workspace import LoopStates, checkpoint, materialize, small_frame
+from gridloom.plans.blocks import Arrays, Blocks, BlockState, blocked, product, summed
+from gridloom.plans.workspace import materialize, small_frame
 
 # Within one search, squared singular values this far below the largest are rounding noise.
 _RESOLUTION = 1e-13
@@ -23,6 +24,8 @@ _TRUSTED = 1e-9
 _RANK_CUTOFF = 1e-14
 # A random start can look converged before the search has found anything.
 _MIN_STEPS = 3
+# The arrays of a search: the vectors that span its space, then their images.
+_SPACE = ("kept", "vals", "kept_image", "image")
 
 
 class TruncatedSVD(NamedTuple):
@@ -55,9 +58,9 @@ def truncated_svd(
     """The ``k`` largest non-zero singular values, each within ``tolerance / 2``, and their vectors.
 
     This is a restarted block Krylov search on AᵀA, which is applied as two sparse products. The
-    search space and its image are one distributed table; the triangular factor of that table is
-    all that is needed to choose the next directions. A block wider than ``k`` finds equal values
-    as often as they occur.
+    search space and its image are one distributed table, which never moves; the triangular factor
+    of that table is all that is needed to choose the next directions. A block wider than ``k``
+    finds equal values as often as they occur.
 
     AᵀA squares the range of the values, so a search cannot see those far below its largest. The
     vectors found so far are then locked, and a further search runs at right angles to them. The
@@ -67,87 +70,78 @@ def truncated_svd(
         raise ValueError(f"k must be at least 1, got {k}")
     cells = drop_zeros(cells)
     columns = cells.select(F.col("j").alias("i")).distinct()
-    locked = _Locked(materialize(columns).withColumn("locked", _nothing()), 0, 0.0)
+    nothing = F.array().cast("array<double>")
+    locked = _Locked(materialize(columns).withColumn("locked", nothing), 0, 0.0)
     n_columns, sigmas, rotation = locked.rows.count(), np.empty(0), np.empty((0, 0))
-
-    size = 8 * (k + 3) + 32
-    with pinned(cells, message_bytes=size) as a, pinned(transpose(cells), message_bytes=size) as at:
+    with blocked(cells, transpose(cells), message_bytes=16 * (k + 3)) as blocks:
         while len(sigmas) < k and locked.count < n_columns:
-            rows, count = _search(a, at, locked, k - len(sigmas), tolerance, seed, max_steps)
-            if count == locked.count:
+            found = _search(blocks, locked, k - len(sigmas), tolerance, seed, max_steps)
+            if found is None:
                 break
-            image = _multiply(a, rows.withColumnRenamed("locked", "vals"), count)
-            _, sigmas, rotation = np.linalg.svd(triangular_factor(checkpoint(image), "vals", count))
-            locked = _Locked(rows, count, sigmas[0])
+            rows, factor = found
+            _, sigmas, rotation = np.linalg.svd(factor)
+            locked = _Locked(rows, factor.shape[1], sigmas[0])
             sigmas = sigmas[sigmas > _RANK_CUTOFF * sigmas[0]][:k]
     return _decomposition(cells, locked.rows, sigmas.tolist(), rotation[: len(sigmas)].T)
 
 
 def _search(
-    a: PinnedMatrix,
-    at: PinnedMatrix,
-    locked: _Locked,
-    k: int,
-    tolerance: float,
-    seed: int,
-    max_steps: int,
-) -> tuple[DataFrame, int]:
-    """The locked vectors together with up to ``k`` leading further ones, and their number."""
-    block = k + 3
-    start = random_array(seed + locked.count, block, "i", -1.0, 1.0)
-    search = locked.rows.withColumns({"vals": start, "kept": _nothing(), "kept_image": _nothing()})
-    n_new, n_kept, states = block, 0, LoopStates()
-
-    parts = ("kept", "vals", "kept_image", "image")
-    gathered = [F.first(part, ignorenulls=True).alias(part) for part in ("locked", *parts)]
+    blocks: Blocks, locked: _Locked, k: int, tolerance: float, seed: int, max_steps: int
+) -> tuple[DataFrame, np.ndarray] | None:
+    """The locked vectors and up to ``k`` leading further ones as V, and the factor of A·V.
+
+    None if there are no further ones.
+    """
+    block, (a, at) = k + 3, blocks.matrices
+    start = locked.rows.withColumn("vals", random_array(seed + locked.count, block, "i", -1.0, 1.0))
+    search, rows = blocks.state(start, locked=locked.count, vals=block), blocks.state()
     for step in range(1, max_steps + 1):
-        search = _deflate(search, "vals", n_new, locked.count, states)
-        image = _multiply(at, _multiply(a, search, n_new), n_new).toDF("i", "image")
-        joined = search.unionByName(image, allowMissingColumns=True).groupBy("i")
-        space = _deflate(states.save(joined.agg(*gathered)), "image", n_new, locked.count, states)
-        space = space.select("i", "locked", F.concat(*parts).alias("both"))
-        factor = triangular_factor(space, "both", 2 * (n_kept + n_new))
+        _deflate(search, "vals", locked.count)
+        rows.update(lambda _, terms: summed(terms), search.send(a, product))
+        images = rows.send(at, product)
+        search.update(lambda state, terms: state | {"image": summed(terms)["vals"]}, images)
+        _deflate(search, "image", locked.count)
+        factor = _factor(search, _space)
 
         ritz = _best_eigenpairs(factor, 2 * block)
         largest = max(ritz.values[0], 0.0)
         noise = _RANK_CUTOFF * locked.largest
         if largest <= noise**2 and step >= _MIN_STEPS:
-            return locked.rows, locked.count
+            return None
         floor = _RESOLUTION * largest
         directions = _new_directions(factor, ritz, block, floor)
         count = int((ritz.values[:k] > max(_TRUSTED * largest, noise**2)).sum())
         allowed = tolerance * ritz.values[:count] + floor + noise * largest**0.5
         if directions.size == 0 or (np.all(ritz.errors[:count] <= allowed) and step >= _MIN_STEPS):
             if count == 0:
-                return locked.rows, locked.count
-            more = times_matrix(F.slice("both", 1, n_kept + n_new), ritz.vectors[:, :count])
-            rows = space.select("i", F.concat("locked", more).alias("locked"))
-            return states.save(rows), locked.count + count
-        search = _restart(space, ritz.vectors, directions, states)
-        n_kept, n_new = ritz.vectors.shape[1], directions.shape[1]
+                return None
+            search.update(partial(_lock, ritz.vectors[:, :count]))
+            images = search.send(a, partial(product, name="locked"))
+            rows.update(lambda _, terms: summed(terms), images)
+            factor = _factor(rows, lambda state: state["vals"])
+            return search.table("i bigint, locked array<double>"), factor
+        search.update(partial(_restart, ritz.vectors, directions))
     raise RuntimeError(f"the singular values did not converge in {max_steps} steps")
 
 
-def _nothing() -> Column:
-    return F.array().cast("array<double>")
+def _space(state: Arrays) -> np.ndarray:
+    return np.hstack([state[name] for name in _SPACE if name in state])
 
 
-def _deflate(
-    rows: DataFrame, name: str, width: int, n_locked: int, states: LoopStates
-) -> DataFrame:
-    """Remove from the vectors in a column what they have along the locked ones."""
-    if n_locked == 0:
-        return rows
-    both = F.concat("locked", name)
-    factor = triangular_factor(rows, both, n_locked + width)[:n_locked]
-    along = np.linalg.solve(factor[:, :n_locked], factor[:, n_locked:])
-    across = times_matrix(both, np.vstack([-along, np.eye(width)]))
-    return states.save(rows.withColumn(name, across))
+def _factor(state: BlockState, vectors: Callable[[Arrays], np.ndarray]) -> np.ndarray:
+    """R of the QR factorization of some of a state's vectors, with a non-negative diagonal."""
+    factors = state.measure(lambda arrays: np.linalg.qr(vectors(arrays), mode="r"))
+    factor = np.linalg.qr(np.vstack(factors), mode="r")
+    return factor * np.where(np.diag(factor) < 0, -1, 1)[:, None] + 0.0
 
 
-def _multiply(matrix: PinnedMatrix, rows: DataFrame, width: int) -> DataFrame:
-    terms = matrix.attach(rows.select("i", "vals"))
-    return terms.groupBy("i").agg(weighted_sum("v", "vals", width).alias("vals"))
+def _deflate(search: BlockState, name: str, n_locked: int) -> None:
+    """Remove from the vectors in an array what they have along the locked ones."""
+    if n_locked == 0:
+        return
+    factor = _factor(search, lambda state: np.hstack([state["locked"], state[name]]))[:n_locked]
+    along = np.linalg.solve(factor[:, :n_locked], factor[:, n_locked:])
+    search.update(lambda state, _: state | {name: state[name] - state["locked"] @ along})
 
 
 def _best_eigenpairs(factor: np.ndarray, count: int) -> _Ritz:
@@ -176,20 +170,18 @@ def _orthonormalizer(columns: np.ndarray) -> np.ndarray:
     return directions[independent].T / sizes[independent]
 
 
-def _restart(
-    space: DataFrame, kept: np.ndarray, directions: np.ndarray, states: LoopStates
-) -> DataFrame:
+def _restart(kept: np.ndarray, directions: np.ndarray, state: Arrays, _: Arrays) -> Arrays:
     """The next search space: the kept vectors with their known image, and the new directions."""
-    n_kept = kept.shape[1]
-    combinations = np.hstack([np.kron(np.eye(2), kept), directions])
-    combined = space.select("i", "locked", times_matrix("both", combinations).alias("all"))
-    return states.save(combined).select(
-        "i",
-        "locked",
-        F.slice("all", 1, n_kept).alias("kept"),
-        F.slice("all", n_kept + 1, n_kept).alias("kept_image"),
-        F.slice("all", 2 * n_kept + 1, directions.shape[1]).alias("vals"),
-    )
+    space = _space(state)
+    basis, image = np.hsplit(space, 2)
+    combined = {"kept": basis @ kept, "kept_image": image @ kept, "vals": space @ directions}
+    return {"i": state["i"], "locked": state["locked"], **combined}
+
+
+def _lock(found: np.ndarray, state: Arrays, _: Arrays) -> Arrays:
+    """Add combinations of the search space to the locked vectors, and drop the rest."""
+    basis = _space(state)[:, : len(found)]
+    return {"i": state["i"], "locked": np.hstack([state["locked"], basis @ found])}
 
 
 def _decomposition(
