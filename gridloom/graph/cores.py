@@ -1,14 +1,16 @@
 """How deep in a graph's densely linked centre each vertex lies."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.graph.components import weak_components
 from gridloom.graph.edges import neighbours, vertices
 from gridloom.graph.structure import at_both_ends, row_degrees
-from gridloom.plans.iteration import add_terms, pinned
+from gridloom.plans.blocks import Arrays, Cells, blocked, lookup
+from gridloom.plans.iteration import add_terms
 from gridloom.plans.joins import lookup_join
-from gridloom.plans.workspace import LoopStates, materialize, materialize_measured, tidy
+from gridloom.plans.workspace import materialize, materialize_measured, tidy
 
 # Chains are first looked for after this many steps, by when most vertices have settled.
 _PATIENCE = 16
@@ -39,22 +41,35 @@ def _lower(links: DataFrame, state: DataFrame, steps: int) -> tuple[DataFrame, l
 
     Neighbours are counted per value, so even a hub has only a short list to look at.
     """
-    at_least = F.sum("count").over(Window.partitionBy("i").orderBy(F.desc("core_number")))
-    lowest = F.min("core_number")
-    has_fallen = lowest < F.max("core_number")
-    falls, states = [], LoopStates()
-    with pinned(links) as matrix:
+    falls = []
+    with blocked(links.select("i", "j")) as blocks:
+        values = blocks.state(state)
         while len(falls) < steps and 0 not in falls:
-            votes = matrix.attach(state).groupBy("i", "core_number").count()
-            supported = votes.select("i", F.least("core_number", at_least).alias("core_number"))
-            both = state.union(supported.groupBy("i").agg(F.max("core_number"))).groupBy("i")
-            state, progress = states.save_measured(
-                both.agg(lowest.alias("core_number"), has_fallen.alias("fell")),
-                n_fallen=F.count_if("fell"),
-            )
-            state = state.drop("fell")
-            falls.append(progress["n_fallen"])
-    return state, falls
+            votes = values.send(*blocks.matrices, _votes)
+            falls.append(sum(values.update(_fall, votes, lambda state: int(state["fell"].sum()))))
+        return values.table("i bigint, core_number bigint"), falls
+
+
+def _votes(cells: Cells, state: Arrays) -> Arrays:
+    """Per vertex and ``value``, the ``count`` of its neighbours in a block that stand there."""
+    values = lookup(state, "core_number", cells.columns)
+    base = values.max(initial=0) + 1
+    keys, counts = np.unique(cells.slots * base + values[cells.places], return_counts=True)
+    slots, values = np.divmod(keys, base)
+    return {"i": cells.rows[slots], "value": values, "count": counts.astype(np.int32)}
+
+
+def _fall(state: Arrays, votes: Arrays) -> Arrays:
+    """Lower each vertex to the largest ``k`` with ``k`` votes of ``k`` or more."""
+    own, at = state["core_number"], state["i"].searchsorted(votes["i"])
+    values = np.minimum(votes["value"], own[at])
+    order = np.argsort(at * (own.max(initial=0) + 1) - values)
+    at, counts = at[order], votes["count"][order]
+    n_votes = np.bincount(at, counts, len(own)).astype(np.int64)
+    at_least = counts.cumsum(dtype=np.int64) - (n_votes.cumsum() - n_votes)[at]
+    supported = np.zeros_like(own)
+    np.maximum.at(supported, at, np.minimum(values[order], at_least))
+    return {"i": state["i"], "core_number": supported, "fell": supported < own}
 
 
 @tidy
