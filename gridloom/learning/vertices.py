@@ -4,18 +4,25 @@
 are weighted down by the degrees of their ends, so that a hub does not blur all that it touches.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.arrays import dot, weighted_sum
 from gridloom.functions.draws import random_array
-from gridloom.functions.numeric import or_zero
 from gridloom.graph.structure import normalized_adjacency
+from gridloom.plans.blocks import Arrays, Cells, blocked, concatenate, take
 from gridloom.plans.iteration import pinned
+from gridloom.plans.joins import lookup_join
+from gridloom.plans.ranking import numbered
 from gridloom.plans.workspace import LoopStates, materialize
 
 # What a vertex keeps of its own vector in each step. It stops two-coloured graphs from oscillating.
 _OWN_WEIGHT = 0.25
+# Blocks are sized for every category to reach every vertex, up to this many categories.
+_PLANNED_CATEGORIES = 256
 
 
 def classify_vertices(
@@ -35,28 +42,30 @@ def classify_vertices(
     """
     given = labels.where(F.isnotnull("category")).select(F.col("vertex_id").alias("i"), "category")
     given = materialize(given.join(members, "i", "left_semi"))
-    scores = seeds = given.withColumn("score", F.lit(1.0))
-    passed_on = spread * F.col("v") * F.col("score")
-    states = LoopStates()
-    with pinned(materialize(normalized_adjacency(links))) as matrix:
+    sizes = materialize(given.groupBy("category").count())
+    names, n_categories = numbered(sizes.select("category"), ["category"], "code")
+    seeds = lookup_join(given, names, ["category"]).selectExpr("i", "code", "1d AS seed")
+    weights = materialize(normalized_adjacency(links))
+    size = 32 * (1 + min(n_categories, _PLANNED_CATEGORIES))
+    with blocked(weights, message_bytes=size) as blocks:
+        scores = blocks.state(seeds.withColumn("score", F.col("seed")))
         total = n_reached = 0
         for _ in range(max_steps):
-            sent = matrix.attach(scores).select("i", "category", passed_on)
-            gathered = seeds.union(sent).groupBy("i", "category")
-            scores = states.save(gathered.agg(F.sum("score").alias("score")))
+            sent = scores.send(*blocks.matrices, partial(_passed_on, spread, n_categories))
+            figures = scores.update(partial(_gathered, n_categories), sent, _progress)
             earlier_total, n_earlier = total, n_reached
-            total, n_reached = scores.agg(or_zero(F.sum("score")), F.count_distinct("i")).first()
+            total, n_reached = map(sum, zip(*figures))
             if n_reached == n_earlier and total <= earlier_total * (1 + tolerance):
                 break
         else:
             raise RuntimeError(f"the labels were still spreading after {max_steps} steps")
+        strongest = scores.table("i bigint, code bigint", _strongest)
 
-    # Scores are compared in single precision, so that the order of summing cannot decide a tie.
-    strongest = F.min_by("category", F.struct(-F.col("score").cast("float"), "category"))
-    most_common = seeds.groupBy("category").agg(F.sum("score").alias("score")).agg(strongest)
+    inferred = lookup_join(strongest, names, ["code"]).selectExpr("i", "category AS inferred")
+    most_common = sizes.agg(F.min_by("category", F.struct(-F.col("count"), "category")))
     return (
         members.join(given, "i", "left")
-        .join(scores.groupBy("i").agg(strongest.alias("inferred")), "i", "left")
+        .join(inferred, "i", "left")
         .select(
             F.col("i").alias("vertex_id"),
             F.isnotnull("category").alias("is_training"),
@@ -87,6 +96,52 @@ def embed_vertices(
     return state.withColumnRenamed("i", "vertex_id")
 
 
+def _passed_on(spread: float, n_categories: int, cells: Cells, state: Arrays) -> Arrays:
+    """Per vertex and category ``code``, the ``score`` that comes from a block's vertices."""
+    firsts = state["i"].searchsorted(cells.columns)
+    counts = (state["i"].searchsorted(cells.columns, "right") - firsts)[cells.places]
+    at = (firsts[cells.places] - counts.cumsum() + counts).repeat(counts) + np.arange(counts.sum())
+    keys = (cells.slots.astype(np.int64) * n_categories).repeat(counts) + state["code"][at]
+    keys, scores = _sums_by(keys, (spread * cells.values).repeat(counts) * state["score"][at])
+    slots, codes = np.divmod(keys, n_categories)
+    narrow = np.min_scalar_type(-1 - n_categories)
+    return {"i": cells.rows[slots], "code": codes.astype(narrow), "score": scores}
+
+
+def _gathered(n_categories: int, state: Arrays, sent: Arrays) -> Arrays:
+    """The next scores: what was sent, and the ``seed`` that a label gives its own vertex."""
+    seeds = take(state, state["seed"] > 0)
+    both = concatenate([sent, seeds | {"score": seeds["seed"]}])
+    runs = _run_starts(both["i"])
+    indices, at = np.unique(both["i"][runs], return_inverse=True)
+    at = at.repeat(np.diff(runs, append=len(both["i"])))
+    wanted = at * n_categories + both["code"]
+    keys, scores = _sums_by(wanted, both["score"])
+    seeded = np.bincount(keys.searchsorted(wanted[len(sent["i"]) :]), seeds["seed"], len(keys))
+    at, codes = np.divmod(keys, n_categories)
+    return {"i": indices[at], "code": codes, "score": scores, "seed": seeded.astype(float)}
+
+
+def _progress(state: Arrays) -> tuple[float, int]:
+    return float(state["score"].sum()), len(_run_starts(state["i"]))
+
+
+def _strongest(state: Arrays) -> Arrays:
+    # Scores are compared in single precision, so that the order of summing cannot decide a tie.
+    order = np.lexsort((state["code"], -state["score"].astype(np.float32), state["i"]))
+    return take(state, order[_run_starts(state["i"])])
+
+
+def _sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    starts = _run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
 def _divided_by_length(width: int) -> Column:
     scaled = F.array(*(F.col("vals")[c] / F.col("length") for c in range(width)))
     return F.when(F.col("length") > 0, scaled).otherwise(F.lit([width**-0.5] * width))
