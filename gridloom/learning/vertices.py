@@ -7,17 +7,15 @@ are weighted down by the degrees of their ends, so that a hub does not blur all
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.arrays import dot, weighted_sum
 from gridloom.functions.draws import random_array
 from gridloom.graph.structure import normalized_adjacency
-from gridloom.plans.blocks import Arrays, Cells, blocked, concatenate, take
-from gridloom.plans.iteration import pinned
+from gridloom.plans.blocks import Arrays, Cells, blocked, concatenate, lookup, product, summed, take
 from gridloom.plans.joins import lookup_join
 from gridloom.plans.ranking import numbered
-from gridloom.plans.workspace import LoopStates, materialize
+from gridloom.plans.workspace import materialize
 
 # What a vertex keeps of its own vector in each step. It stops two-coloured graphs from oscillating.
 _OWN_WEIGHT = 0.25
@@ -82,18 +80,17 @@ def embed_vertices(
     Every vertex starts from a random vector and repeatedly takes the weighted sum of its
     neighbours', scaled to length 1. This approaches a random projection of where short walks from
     the vertex end (Chen et al., 2019).
+
+    Sender and receiver each apply their own share of a link's weight, so the links carry no values,
+    and a vertex's own vector is never sent.
     """
-    own = members.select("i", F.col("i").alias("j"), F.lit(_OWN_WEIGHT).alias("v"))
-    weights = materialize(normalized_adjacency(links).union(own))
-    smoothed = weighted_sum("v", "vals", width).alias("vals")
-    length, unit = F.sqrt(dot("vals", "vals", width)), _divided_by_length(width).alias("vals")
-    state = members.select("i", random_array(seed, width, "i", -1.0, 1.0).alias("vals"))
-    states = LoopStates()
-    with pinned(weights, message_bytes=8 * width) as matrix:
+    start = members.select("i", random_array(seed, width, "i", -1.0, 1.0).alias("vals"))
+    with blocked(links.select("i", "j"), message_bytes=8 * max(width, 8)) as blocks:
+        state = blocks.state(start, vals=width)
+        state.update(_with_weights, state.send(*blocks.matrices, _degrees))
         for _ in range(max(steps, 1)):
-            summed = matrix.attach(state).groupBy("i").agg(smoothed)
-            state = states.save(summed.withColumn("length", length).select("i", unit))
-    return state.withColumnRenamed("i", "vertex_id")
+            state.update(_smoothed, state.send(*blocks.matrices, _weighted_vectors))
+        return state.table("i bigint, vals array<double>").withColumnRenamed("i", "vertex_id")
 
 
 def _passed_on(spread: float, n_categories: int, cells: Cells, state: Arrays) -> Arrays:
@@ -142,6 +139,28 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
 
 
-def _divided_by_length(width: int) -> Column:
-    scaled = F.array(*(F.col("vals")[c] / F.col("length") for c in range(width)))
-    return F.when(F.col("length") > 0, scaled).otherwise(F.lit([width**-0.5] * width))
+def _degrees(cells: Cells, _: Arrays) -> Arrays:
+    return {"i": cells.rows, "degree": np.bincount(cells.slots)}
+
+
+def _with_weights(state: Arrays, counts: Arrays) -> Arrays:
+    """Add each vertex's ``share`` of the weights of its links, and the weight of its ``own``."""
+    degrees = summed(counts)
+    indices = np.union1d(state["i"], degrees["i"])
+    return {
+        "i": indices,
+        "vals": lookup(state, "vals", indices),
+        "share": 1 / np.sqrt(lookup(degrees, "degree", indices).clip(1))[:, None],
+        "own": _OWN_WEIGHT * np.isin(indices, state["i"])[:, None],
+    }
+
+
+def _weighted_vectors(cells: Cells, state: Arrays) -> Arrays:
+    return product(cells, {"i": state["i"], "vals": state["share"] * state["vals"]})
+
+
+def _smoothed(state: Arrays, terms: Arrays) -> Arrays:
+    vals = state["own"] * state["vals"] + state["share"] * lookup(summed(terms), "vals", state["i"])
+    length = np.linalg.norm(vals, axis=1, keepdims=True)
+    level = np.full(vals.shape, vals.shape[1] ** -0.5)
+    return state | {"vals": np.divide(vals, length, out=level, where=length > 0)}
