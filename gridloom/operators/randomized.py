@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_bits, random_fraction, random_integer
 from gridloom.operators.cells import drop_zeros, merge_duplicates
+from gridloom.plans.grouping import spread_stored_groups
 from gridloom.schemas import Keys
 
 _DRAWS_PER_TASK = 5_000_000
@@ -48,14 +49,15 @@ def random_projection(cells: DataFrame, width: int, seed: int) -> DataFrame:
     """Compress each non-zero row to ``width`` numbers, roughly keeping lengths and distances.
 
     The projection is a matrix of random signs (Achlioptas, 2003). Its row for a column is the bits
-    of that column's hash, so it is never stored or joined.
+    of that column's hash, so it is never stored or joined. The cells of a large matrix are brought
+    together by row first, as each would otherwise be held and shuffled as ``width`` partial sums.
     """
     words = {f"bits_{n}": random_bits(seed, f"signs-{n}", "j") for n in range(-(-width // 64))}
     signed_sums = (
         F.sum(F.col("v") * (F.getbit(f"bits_{c // 64}", F.lit(c % 64)) * 2 - 1)) / math.sqrt(width)
         for c in range(width)
     )
-    hashed = drop_zeros(cells).withColumns(words)
+    hashed = spread_stored_groups(drop_zeros(cells), ["i"], "j").withColumns(words)
     return hashed.groupBy("i").agg(F.array(*signed_sums).alias("vals"))
 
 
