@@ -45,7 +45,8 @@ def summarize_writes(writes: DataFrame, by: Keys = ()) -> DataFrame:
 
     A write that was delivered more than once counts once.
     """
-    distinct = writes.where(is_valid_cell()).select(*by, "i", "j", "v", "write_id").distinct()
+    valid = writes.where(is_valid_cell()).select(*by, "i", "j", "v", "write_id")
+    distinct = spread_stored_groups(valid, [*by, "i", "j"], "write_id").distinct()
     return distinct.groupBy(*by, "i", "j").agg(
         F.count("*").alias("n_writes"),
         F.sum("v").alias("v_sum"),
