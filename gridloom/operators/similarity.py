@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.draws import random_fraction
 from gridloom.functions.numeric import bit, or_zero
-from gridloom.operators.algebra import masked_product, product_terms
+from gridloom.operators.algebra import masked_product
 from gridloom.operators.cells import drop_zeros, transpose
+from gridloom.plans.grouping import spread_groups
 from gridloom.plans.joins import lookup_join, pair_join
 from gridloom.plans.workspace import materialize, materialize_measured
 
@@ -28,15 +29,15 @@ def similar_columns(cells: DataFrame, threshold: float, long_row: int = _LONG_RO
     cells = materialize(drop_zeros(cells))
     classed = lookup_join(cells, _long_row_classes(cells, long_row), ["i"], "left")
     columns, found = materialize_measured(
-        _hold_back(classed, threshold), n_holding=F.count("held_from")
+        _hold_back(classed, threshold), n_holding=F.count("held_from"), n_columns=F.count("*")
     )
+    marked = lookup_join(classed, columns, ["j"])
+    is_held = F.coalesce(F.col("row_class") >= F.col("held_from"), F.lit(False))
+    offered = materialize(marked.where(~is_held).select("i", "j", "v", "mass", "held"))
+    pairs = _dot_products(offered, found["n_columns"])
     if found["n_holding"] == 0:
-        return _at_least(_with_columns(_dot_products(cells), columns), threshold)
+        return _at_least(pairs, threshold)
 
-    marked = lookup_join(classed, columns.select("j", "held_from"), ["j"])
-    is_held = F.coalesce(F.col("row_class") >= F.col("held_from"), F.lit(False))
-    offered = materialize(marked.where(~is_held).select("i", "j", "v"))
-    pairs = _with_columns(materialize(_dot_products(offered)), columns)
     best_case = F.col("dot") / F.sqrt(F.col("mass1") * F.col("mass2")) + or_zero("held")
     candidates = materialize(pairs.where(best_case >= threshold * _SLACK))
 
@@ -118,9 +119,25 @@ def _hold_back(classed: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _dot_products(cells: DataFrame) -> DataFrame:
-    terms = product_terms(transpose(cells), cells).where(F.col("i") < F.col("j"))
-    return terms.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b"))).toDF("j1", "j2", "dot")
+def _dot_products(cells: DataFrame, n_columns: int) -> DataFrame:
+    """Per pair of columns that share a row: their ``dot``, and the figures of ``_with_columns``.
+
+    The cells bring those figures along, so the pairs can be judged where they are summed.
+    """
+    left, right = (cells.toDF("i", f"j{n}", f"v{n}", f"mass{n}", f"held{n}") for n in "12")
+    terms = (
+        pair_join(left, right, ["i"])
+        .where(F.col("j1") < F.col("j2"))
+        .withColumns({"dot": F.col("v1") * F.col("v2"), "held": F.greatest("held1", "held2")})
+        .select("j1", "j2", "dot", "mass1", "mass2", "held")
+    )
+    lengths = cells.groupBy("i").count()
+    n_terms = lengths.agg(or_zero(F.sum(F.col("count") / 2 * (F.col("count") - 1)))).first()[0]
+    # With few columns, many terms share a pair, and summing them before the shuffle pays.
+    if n_terms < n_columns**2:
+        terms = spread_groups(terms, ["j1", "j2"], n_terms)
+    figures = (F.max(name).alias(name) for name in ("mass1", "mass2", "held"))
+    return terms.groupBy("j1", "j2").agg(F.sum("dot").alias("dot"), *figures)
 
 
 def _exact_dots(cells: DataFrame, pairs: DataFrame) -> DataFrame:
