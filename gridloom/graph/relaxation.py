@@ -10,6 +10,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom import settings
 from gridloom.graph.edges import without_loops
 from gridloom.plans.iteration import pinned
 from gridloom.plans.joins import lookup_join
@@ -18,24 +19,48 @@ from gridloom.schemas import Keys
 
 # Most graphs settle within this many steps. Only those that do not are worth adding shortcuts to.
 _PATIENCE = 24
+# A large state of which at most this share is fresh is no longer worth a pass over the whole graph.
+_TRICKLE = 1 / 64
 
 
 @tidy
 def relax(edges: DataFrame, seeds: DataFrame, by: Keys = ()) -> DataFrame:
     """The final ``(*by, i, value)`` of every vertex with a path to one of the ``seeds``.
 
-    There is no limit on depth. Costs must not be negative.
+    There is no limit on depth. Costs must not be negative. No offer is then below the lowest fresh
+    value, so a vertex at or below it is final. The long tail of steps along chains goes without
+    such vertices and their edges.
     """
-    state, n_fresh = relax_steps(edges, seeds.withColumn("is_fresh", F.lit(True)), _PATIENCE, by)
+    fresh = seeds.withColumn("is_fresh", F.lit(True))
+    state, n_fresh = relax_steps(edges, fresh, _PATIENCE, by, until_trickle=True)
+    if n_fresh == 0:
+        return state.drop("is_fresh")
+    keys = [*by, "i"]
+    state, seen = materialize_measured(
+        state, lowest=F.min(F.when(F.col("is_fresh"), F.col("value"))), n=F.count("*")
+    )
+    is_final = F.col("value") <= seen["lowest"]
+    useful = materialize(lookup_join(edges, state.where(is_final).select(*keys), keys, "left_anti"))
+    is_spent = is_final & ~F.col("is_fresh")
+    rest = state.where(~is_spent)
+    if _is_trickle(state, n_fresh, seen["n"]):
+        rest, n_fresh = relax_steps(useful, rest, _PATIENCE, by)
     if n_fresh:
-        state, _ = relax_steps(_with_shortcuts(edges, by), state, None, by)
-    return state.drop("is_fresh")
+        rest, _ = relax_steps(_with_shortcuts(useful, by), rest, None, by)
+    return state.where(is_spent).unionByName(rest).drop("is_fresh")
 
 
 def relax_steps(
-    edges: DataFrame, state: DataFrame, steps: int | None, by: Keys = ()
+    edges: DataFrame,
+    state: DataFrame,
+    steps: int | None,
+    by: Keys = (),
+    until_trickle: bool = False,
 ) -> tuple[DataFrame, int]:
-    """Take up to ``steps`` steps. Returns the state and how many of its values are still fresh."""
+    """Take up to ``steps`` steps. Returns the state and how many of its values are still fresh.
+
+    With ``until_trickle``, a large state is returned as soon as hardly any of it is fresh.
+    """
     best_offer = F.min(F.col("v") + F.col("value")).alias("offer")
     lowest = F.least(F.min("value"), F.min("offer"))
     outcome = lowest.alias("value"), (~lowest.eqNullSafe(F.min("value"))).alias("is_fresh")
@@ -45,12 +70,17 @@ def relax_steps(
             offers = matrix.attach(state.where("is_fresh")).groupBy(*by, "i").agg(best_offer)
             both = state.unionByName(offers, allowMissingColumns=True)
             state, progress = states.save_measured(
-                both.groupBy(*by, "i").agg(*outcome), n_fresh=F.count_if("is_fresh")
+                both.groupBy(*by, "i").agg(*outcome), n_fresh=F.count_if("is_fresh"), n=F.count("*")
             )
-            if progress["n_fresh"] == 0 or step == steps:
+            has_ebbed = until_trickle and _is_trickle(state, **progress)
+            if progress["n_fresh"] == 0 or step == steps or has_ebbed:
                 return state, progress["n_fresh"]
 
 
+def _is_trickle(state: DataFrame, n_fresh: int, n: int) -> bool:
+    return n > settings.LOOKUP_PIECE_ROWS.get(state.sparkSession) and n_fresh <= _TRICKLE * n
+
+
 @tidy
 def _with_shortcuts(edges: DataFrame, by: Keys) -> DataFrame:
     """Add edges that skip 2, 4, 8... hops along chains, so that values cross them in few steps.
