@@ -86,7 +86,8 @@ def least_squares(
     with blocked(cells, transpose(cells)) as blocks:
         forward, backward = blocks.matrices
         rows, state = blocks.state(entries.toDF("i", "vals")), blocks.state()
-        state.update(partial(_at_zero, damping), rows.send(backward, _gradient_and_masses))
+        state.update(lambda _, terms: summed(terms), rows.send(backward, _masses))
+        state.update(partial(_at_zero, damping), rows.send(backward, product))
         target, energy, stride, move = None, math.inf, 1.0, (0.0, 0.0)
         for _ in range(max_steps):
             rows.update(lambda _, terms: summed(terms), state.send(forward, partial(_tried, move)))
@@ -105,13 +106,13 @@ def least_squares(
     raise RuntimeError(f"least squares did not converge in {max_steps} steps")
 
 
-def _gradient_and_masses(cells: Cells, rhs: Arrays) -> Arrays:
-    return product(cells, rhs) | {"mass": np.bincount(cells.slots, cells.values**2).astype(float)}
+def _masses(cells: Cells, _: Arrays) -> Arrays:
+    return {"i": cells.rows, "mass": np.bincount(cells.slots, cells.values**2).astype(float)}
 
 
-def _at_zero(damping: float, _: Arrays, terms: Arrays) -> Arrays:
+def _at_zero(damping: float, masses: Arrays, terms: Arrays) -> Arrays:
     """The state of conjugate gradients before their first step."""
-    sums = summed(terms)
+    sums = masses | summed(terms)
     zeros = dict.fromkeys(("z", "direction", "direction_image", "image"), np.zeros(len(sums["i"])))
     return {"i": sums["i"], "residual": sums["vals"], "diagonal": sums["mass"] + damping, **zeros}
 
