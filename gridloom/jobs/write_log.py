@@ -83,13 +83,14 @@ def export_documents(spark: SparkSession, log_path: str, output_path: str) -> Da
     return spark.read.schema(documents.schema).parquet(output_path)
 
 
+@tidy
 def store_product(
     spark: SparkSession, log_path: str, left: str, right: str, before: datetime, table_path: str
 ) -> DataFrame:
     """Store the product of two matrices as the writes ``before`` a time left them."""
     a, b = (_history(spark, log_path, name, before) for name in (left, right))
     table = ProductTable(spark, table_path)
-    table.replace(matmul(a.version("old_v"), b.version("old_v")))
+    table.replace(matmul(materialize(a.version("old_v")), materialize(b.version("old_v"))))
     return table.read()
 
 
@@ -100,7 +101,8 @@ def refresh_product(
     """Bring a stored product up to date with the writes ``since`` a time, and give the changes.
 
     Writes without a time count as new. Changes are measured against the table, so a repeated run
-    finds none. The log is scanned, but only the rows and columns that matter are shuffled or saved.
+    finds none. While the new writes are few enough to broadcast, only the rows and columns that
+    matter are saved. With more, both matrices are merged from the log once and read from there.
     """
     a, b = (_history(spark, log_path, name, since) for name in (left, right))
     table = ProductTable(spark, table_path)

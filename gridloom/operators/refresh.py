@@ -12,6 +12,7 @@ from gridloom.functions.numeric import or_zero
 from gridloom.operators.algebra import masked_product, product_terms
 from gridloom.operators.cells import drop_zeros
 from gridloom.plans.joins import lookup_join
+from gridloom.plans.sizes import fits_broadcast
 from gridloom.plans.workspace import materialize
 
 
@@ -39,11 +40,25 @@ class History:
         writes = lookup_join(self.writes, keys.distinct(), keys.columns, "left_semi")
         return replace(self, writes=writes)
 
+    def recent(self) -> DataFrame:
+        """The places ``(i, j)`` of the writes that are not part of the old version."""
+        recent = self.writes.where(F.isnull("written_at") | (F.col("written_at") >= self.cutoff))
+        return materialize(recent.select("i", "j"))
+
     def changes(self) -> DataFrame:
         """The cells whose value differs from the old one, with the new one, which may be 0."""
-        recent = self.writes.where(F.isnull("written_at") | (F.col("written_at") >= self.cutoff))
-        cells = self.within(materialize(recent.select("i", "j"))).cells()
-        return materialize(cells.where("old_v != new_v").selectExpr("i", "j", "new_v AS v"))
+        return materialize(self.cells().where("old_v != new_v").selectExpr("i", "j", "new_v AS v"))
+
+    def merged(self) -> "History":
+        """The same history with its ``cells`` saved, so that the writes are not read again."""
+        return _MergedHistory(materialize(self.cells()), self.cutoff)
+
+
+class _MergedHistory(History):
+    """A history that holds its ``cells`` in the place of the writes."""
+
+    def cells(self) -> DataFrame:
+        return self.writes
 
 
 def product_changes(
@@ -56,9 +71,16 @@ def product_changes(
     than adjusted, so floating-point error does not build up and a cell that loses its last term
     becomes exactly 0.
     """
-    changed_a, changed_b = a.changes(), b.changes()
-    met_rows = b.within(changed_a.select(F.col("j").alias("i"))).version("new_v")
-    met_columns = a.within(changed_b.select(F.col("i").alias("j"))).version("old_v")
+    if fits_broadcast(recent_a := a.recent()) and fits_broadcast(recent_b := b.recent()):
+        changed_a, changed_b = a.within(recent_a).changes(), b.within(recent_b).changes()
+    else:
+        # With this many changes, every selection below would scan and shuffle all writes anew.
+        a, b = a.merged(), b.merged()
+        changed_a, changed_b = a.changes(), b.changes()
+
+    # A product reads its operands twice, first to find their heavy keys.
+    met_rows = materialize(b.within(changed_a.select(F.col("j").alias("i"))).version("new_v"))
+    met_columns = materialize(a.within(changed_b.select(F.col("i").alias("j"))).version("old_v"))
     terms = product_terms(changed_a, met_rows).unionByName(product_terms(met_columns, changed_b))
     affected = materialize(terms.select("i", "j").distinct())
 

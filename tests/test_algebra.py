@@ -159,6 +159,39 @@ def test_a_refreshed_cell_that_loses_its_terms_is_deleted(spark):
     assert rows_of(changes) == [(0, 0, 0.6, 0.0, "delete")]
 
 
+def test_a_large_refresh_reads_the_writes_at_most_twice(spark, large_data_plans):
+    old, new = datetime(2020, 1, 1, tzinfo=UTC), datetime(2021, 1, 1, tzinfo=UTC)
+    rows = [(k, "a", k % 4, k % 4, 1.0 + k // 4, new if k // 4 else old) for k in range(8)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    writes = small_frame(spark, rows, schemas.WRITE_LOG).mapInArrow(counted, schemas.WRITE_LOG)
+    history = History(writes, new)
+    changes = product_changes(history, history, lambda places: sparse(spark, np.eye(4)))
+    assert rows_of(changes) == [(k, k, 1.0, 4.0, "update") for k in range(4)]
+    assert n_read.value <= 2 * 2 * len(rows)
+
+
+def test_a_refresh_of_repeated_untimed_and_unnumbered_writes(spark, either_plan):
+    old, new = datetime(2020, 1, 1, tzinfo=UTC), datetime(2021, 1, 1, tzinfo=UTC)
+    a = [(1, "a", 0, 0, 2.0, old), (2, "a", 0, 0, 3.0, None), (2, "a", 0, 0, 3.0, None)]
+    a += [(4, "a", 1, 0, 5.0, old), (3, "a", 1, 0, 7.0, new), (None, "a", 2, 0, 9.0, new)]
+    b = [(5, "b", 0, 0, 1.0, old), (5, "b", 0, 0, 1.0, old), (6, "b", 0, 1, 2.0, new)]
+    left, right, empty = (
+        History(small_frame(spark, rows, schemas.WRITE_LOG), new) for rows in (a, b, [])
+    )
+    assert rows_of(product_changes(left, right, lambda places: sparse(spark, [[2], [5]]))) == [
+        (0, 0, 2.0, 3.0, "update"),
+        (0, 1, 0.0, 6.0, "insert"),
+        (1, 1, 0.0, 10.0, "insert"),
+    ]
+    assert product_changes(left, empty, lambda places: sparse(spark, [[0]])).isEmpty()
+
+
 def test_matvec_can_insist_on_the_length_of_the_vector(spark):
     assert algebra.matvec(sparse(spark, A), vector(spark, [1, 2, 3]), (2, 3), True).count() == 2
     for length in (0, 2, 4):
