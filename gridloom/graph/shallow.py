shallow_graph_job: add up successors' rows instead of shuffling walks

Symptom: Squaring the listed graphs shuffled about 95 times the bytes of their edge lines.
Evidence: On 3.9 MB of lines, 13.9 million cell rows were shuffled to be summed (137 MB) and then shuffled again as partial lists to form row segments (162 MB).
Fix: Each edge is joined to its target's row segments, which are shuffled once, and the walks per column are counted after that shuffle. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1325 -> 949 s, shuffle 5.22 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 109 MB; at 6 GB of input CPU 6564 -> 3406 s, shuffle 35.07 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.71 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 721 -> 537 MB; with hot keys, at 1 GB of input CPU 1415 -> 962 s, shuffle 5.22 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 109 MB.

@@ -16,7 +16,7 @@ from gridloom.graph.walks import two_hop_reach
 from gridloom.operators.algebra import product_terms, require_shape
 from gridloom.plans.grids import row_segments, segment_columns, segment_start
 from gridloom.plans.iteration import add_terms
-from gridloom.plans.joins import lookup_join, pair_join
+from gridloom.plans.joins import lookup_join, pair_join, shuffle_tasks
 from gridloom.plans.ranking import first_gap
 from gridloom.plans.workspace import materialize, materialize_measured, small_frame
 
@@ -46,35 +46,44 @@ def shallow_verdicts(
 def squared_segments(edges: DataFrame, graphs: DataFrame) -> DataFrame:
     """Every row segment of every graph, with both A and A·A, and all that ``verdicts_of`` needs.
 
-    ``edge_value`` gives a cell of A, and ``segment_value`` one of A·A.
+    ``edge_value`` gives a cell of A, and ``segment_value`` one of A·A. A row of A·A is the sum of
+    the rows of the vertex's successors. Those travel as whole segments, and their walks are counted
+    only after the last shuffle. A segment receives at most one number per successor.
     """
     keys = ["graph_id", "i", "first"]
-    detours = product_terms(edges, edges, ["graph_id"]).select("graph_id", "i", "j", F.lit(1))
-    walks = edges.select("graph_id", "i", "j", F.lit(0).alias("v")).union(detours)
-    cells = walks.groupBy("graph_id", "i", "j").agg(
-        F.sum("v").alias("v"), (F.min("v") == 0).alias("is_edge")
-    )
-    own_bit = bit(F.col("j") - F.col("first"))
+    own = materialize(_edge_bits(edges))
+    successors = product_terms(edges, own.toDF("graph_id", "i", "j", "v"), ["graph_id"])
+    onward = successors.selectExpr("graph_id", "i", "j AS first", "b AS onward")
     segments = row_segments(graphs.sparkSession, adjacency_shapes(graphs), ["graph_id"])
-    return _with_missed(
-        cells.withColumn("first", segment_start("j"))
+    either = F.coalesce("bits", "onward")
+    gathered = (
+        own.unionByName(onward, allowMissingColumns=True)
         .unionByName(segments, allowMissingColumns=True)
+        # Lists do not shrink when they are merged, so nothing is aggregated before the shuffle.
+        .repartition(shuffle_tasks(graphs.sparkSession), *keys)
         .groupBy(*keys)
         .agg(
-            or_zero(F.bit_or(F.when(F.col("is_edge"), own_bit))).alias("bits"),
-            F.map_from_arrays(F.collect_list("j"), F.collect_list("v")).alias("stored"),
-            or_zero(F.bit_or(own_bit)).alias("reached"),
-            F.count_if("is_edge").alias("n_edges"),
-            (F.count_if("is_edge") + F.sum("v")).alias("n_walks"),
+            or_zero(F.bit_or("bits")).alias("bits"),
+            F.collect_list("onward").alias("onward"),
+            or_zero(F.bit_or(either)).alias("reached"),
+            or_zero(F.sum(F.bit_count("bits"))).alias("n_edges"),
+            F.sum(F.bit_count(either)).alias("n_walks"),
             F.max("last").alias("last"),
             F.max("width").alias("width"),
         )
     )
 
+    def n_detours(column: Column) -> Column:
+        return F.aggregate("onward", F.lit(0), lambda n, bits: n + _bit_at(bits, column))
+
+    reached = F.filter(segment_columns(), lambda column: _bit_at("reached", column) == 1)
+    stored = F.map_from_arrays(reached, F.transform(reached, n_detours))
+    return _with_missed(gathered.withColumn("stored", stored).drop("onward"))
+
 
 def edge_value(column: Column) -> Column:
     """The 0 or 1 that A has in a column of one of the ``squared_segments``."""
-    return F.getbit("bits", (column - F.col("first")).cast("int"))
+    return _bit_at("bits", column)
 
 
 def verdicts_of(segments: DataFrame, graphs: DataFrame, exempt_antidiagonal: bool) -> DataFrame:
@@ -175,8 +184,7 @@ def _missed_targets(edges: DataFrame, graphs: DataFrame) -> DataFrame:
     Neither walks nor pairs are listed one by one.
     """
     keys = ["graph_id", "i", "first"]
-    placed = edges.withColumn("first", segment_start("j"))
-    own = placed.groupBy(*keys).agg(F.bit_or(bit(F.col("j") - F.col("first"))).alias("bits"))
+    own = _edge_bits(edges)
     onward = pair_join(
         edges.select("graph_id", "i", F.col("j").alias("k")),
         own.withColumnRenamed("i", "k"),
@@ -198,6 +206,13 @@ def _missed_targets(edges: DataFrame, graphs: DataFrame) -> DataFrame:
     )
 
 
+def _edge_bits(edges: DataFrame) -> DataFrame:
+    """``(graph_id, i, first, bits)`` for the row segments of A that hold an edge."""
+    placed = edges.withColumn("first", segment_start("j"))
+    bits = F.bit_or(bit(F.col("j") - F.col("first")))
+    return placed.groupBy("graph_id", "i", "first").agg(bits.alias("bits"))
+
+
 def _with_missed(segments: DataFrame) -> DataFrame:
     highest = _bit_of(F.col("last"))
     others = highest.bitwiseOR(highest - 1) - _bit_of(F.col("i"))
@@ -210,6 +225,11 @@ def _bit_of(column: Column) -> Column:
     return or_zero(F.when(inside, bit(column - F.col("first"))))
 
 
+def _bit_at(bits: Operand, column: Column) -> Column:
+    """The 0 or 1 that some bits have in a column of the current row segment."""
+    return F.getbit(as_column(bits), (column - F.col("first")).cast("int"))
+
+
 def _mirror() -> Column:
     return F.col("width") - 1 - F.col("i")
 
