masked_product: compute lines, lengths and joins only once

Symptom: A masked product read its saved operands seven times and ran two of its joins twice.
Evidence: On a log of 4.5 million writes it read 41.3 million rows. A times its transpose saved A twice, line lengths were aggregated three times, and each search for heavy keys ran the join before it.
Fix: Equal rows and columns are saved once, and so are their lengths. Heavy keys are still split, but are found in the saved tables that bound them, not in the joins' results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1144 -> 810 s, shuffle 3.72 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.31 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 386 -> 352 MB; at 6 GB of input CPU 4635 -> 2867 s, shuffle 23.12 -> 15.59 GB, spill 0.00 -> 0.00 GB, read 24.87 -> 19.97 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1065 -> 830 s, shuffle 3.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.25 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 604 -> 352 MB.

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.arrays import weighted_sum
 from gridloom.functions.numeric import euclidean_norm, or_zero
 from gridloom.operators.cells import drop_zeros, matrix_row
 from gridloom.plans.joins import lookup_join, pair_join
-from gridloom.plans.workspace import materialize
+from gridloom.plans.workspace import materialize, same_rows
 from gridloom.schemas import Keys, Shape
 
 
@@ -95,22 +95,36 @@ def masked_product(a: DataFrame, b: DataFrame, mask: DataFrame) -> DataFrame:
     The work is the sum of those shorter lengths, however dense the full product would be.
     """
     # Rows of A and columns of B go into one table of lines, so one plan serves both directions.
-    a_rows = drop_zeros(a).select(F.lit(True), "i", "j", "v")
-    b_columns = drop_zeros(b).select(F.lit(False), "j", "i", "v")
-    entries = materialize(a_rows.union(b_columns).toDF("in_a", "line", "k", "v"))
-    lengths = entries.groupBy("in_a", "line").count()
-    row_lengths = lengths.where("in_a").drop("in_a").toDF("i", "row_length")
-    column_lengths = lengths.where(~F.col("in_a")).drop("in_a").toDF("j", "column_length")
+    a_rows = drop_zeros(a).selectExpr("i AS line", "j AS k", "v")
+    b_columns = drop_zeros(b).selectExpr("j AS line", "i AS k", "v")
+    row_side = column_side = F.lit(True)
+    entries = a_rows.withColumn("in_a", row_side)
+    # The columns of Aᵀ are the rows of A, so A·Aᵀ needs its lines only once.
+    if not same_rows(a_rows, b_columns):
+        column_side = F.lit(False)
+        entries = entries.union(b_columns.withColumn("in_a", column_side))
+    entries = materialize(entries)
+    lengths = materialize(entries.groupBy("in_a", "line").count())
+    row_lengths = lengths.where(F.col("in_a") == row_side).selectExpr("line AS i", "count AS n_i")
+    column_lengths = lengths.where(F.col("in_a") == column_side).selectExpr(
+        "line AS j", "count AS n_j"
+    )
 
     mask = mask.select("i", "j")
-    measured = lookup_join(lookup_join(mask, row_lengths, ["i"]), column_lengths, ["j"])
-    along_row = F.col("row_length") <= F.col("column_length")
-    walks = materialize(measured.select("i", "j", along_row.alias("in_a")))
-
-    own_line = F.when(F.col("in_a"), F.col("i")).otherwise(F.col("j"))
-    walked = pair_join(walks.withColumn("line", own_line), entries, ["in_a", "line"])
-    probes = walked.select("i", "j", "k", F.col("v").alias("w"), (~F.col("in_a")).alias("in_a"))
-    found = lookup_join(probes.withColumn("line", own_line), entries, ["in_a", "line", "k"])
+    with_rows = lookup_join(mask, row_lengths, ["i"])
+    measured = lookup_join(with_rows, column_lengths, ["j"], bounds=[mask])
+    walks = materialize(measured.selectExpr("i", "j", "n_i <= n_j AS along_row"))
+
+    def line_of(is_row: Column) -> dict[str, Column]:
+        side = F.when(is_row, row_side).otherwise(column_side)
+        return {"in_a": side, "line": F.when(is_row, F.col("i")).otherwise(F.col("j"))}
+
+    own_line, other_line = line_of(F.col("along_row")), line_of(~F.col("along_row"))
+    walked = pair_join(walks.withColumns(own_line), entries, ["in_a", "line"])
+    probes = walked.withColumnRenamed("v", "w").withColumns(other_line).drop("along_row")
+    # An entry is looked up at most once per walk across its line, and once per line with its k.
+    bounds = [walks.withColumns(other_line), entries.selectExpr("line AS walked_line", "k")]
+    found = lookup_join(probes, entries, ["in_a", "line", "k"], bounds=bounds)
     terms = found.select("i", "j", (F.col("v") * F.col("w")).alias("term"))
     return (
         terms.unionByName(mask, allowMissingColumns=True)

@@ -6,7 +6,7 @@ estimates only shape the plan: every row is joined, and the result is that of th
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +29,20 @@ _MIN_TASKS = 8
 class KeySplit:
     """How many pieces each heavy key is cut into. All other keys stay in one piece.
 
-    Keys are known by their hash; two keys that share one are merely both split.
+    Keys are known by their hash; two keys that share one are merely both split. No row's key gets
+    more pieces than the split ``at_most``, which may go by other columns, gives it.
     """
 
-    def __init__(self, on: Keys, pieces: Mapping[int, int], name: str = "_piece"):
+    def __init__(
+        self,
+        on: Keys,
+        pieces: Mapping[int, int],
+        name: str = "_piece",
+        at_most: "KeySplit | None" = None,
+    ):
         self._on = on
         self._name = name
+        self._at_most = at_most
         self._hashes = defaultdict(list)
         for key_hash, count in pieces.items():
             if count > 1:
@@ -65,16 +73,25 @@ class KeySplit:
             f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {count}L"
             for count, hashes in self._hashes.items()
         )
-        return F.expr(f"CASE {cases} ELSE 1L END")
+        count = F.expr(f"CASE {cases} ELSE 1L END")
+        return F.least(count, self._at_most._piece_count()) if self._at_most else count
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", n_rows: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    n_rows: int | None = None,
+    bounds: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Giving ``n_rows``, if it is
     known, spares few rows the search for heavy keys.
+
+    That search computes ``rows`` once more, unless it is given cheaper ``bounds`` to go by. Each
+    has some of the key's columns, and no key has more rows than a bound has with its values.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -82,7 +99,7 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(on), how)
     if how == "inner" and fits_broadcast(rows):
         return F.broadcast(rows).join(table, list(on))
-    split = split_heavy_keys(rows, on, n_rows)
+    split = _split_by_bounds(bounds, on) if bounds else split_heavy_keys(rows, on, n_rows)
     copies = split.copy(table)
     if looks_small(table) or (how == "inner" and looks_small(rows)):
         # Left to itself, Spark would go by the compressed size and broadcast after all.
@@ -110,7 +127,9 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     return left.join(right.hint("merge"), keys).drop(*down.columns, *across.columns)
 
 
-def split_heavy_keys(rows: DataFrame, on: Keys, n_rows: int | None = None) -> KeySplit:
+def split_heavy_keys(
+    rows: DataFrame, on: Keys, n_rows: int | None = None, at_most: KeySplit | None = None
+) -> KeySplit:
     """Find the keys that have too many rows for one task.
 
     A few keys per task are enough: any further key is lighter than all of them, and so holds only
@@ -124,7 +143,7 @@ def split_heavy_keys(rows: DataFrame, on: Keys, n_rows: int | None = None) -> Ke
     heaviest = _keys_above(rows, on, piece_rows).orderBy(F.desc("n")).take(slots)
     # Another piece costs only one more copy of a looked-up row, so heavy keys are cut finely.
     pieces = {key: _PIECES_PER_TASK * min(_pieces(n, piece_rows), slots) for key, n in heaviest}
-    return KeySplit(on, pieces)
+    return KeySplit(on, pieces, at_most=at_most)
 
 
 def has_key_above(rows: DataFrame, on: Keys, n_rows: int) -> bool:
@@ -156,6 +175,16 @@ def _spread_for(streamed: DataFrame, small: DataFrame, on: Keys) -> DataFrame:
     return streamed
 
 
+def _split_by_bounds(bounds: Sequence[DataFrame], on: Keys) -> KeySplit:
+    """Split the keys that are heavy in every bound. One without heavy keys ends the search."""
+    split = None
+    for bound in bounds:
+        split = split_heavy_keys(bound, [name for name in on if name in bound.columns], None, split)
+        if not split.columns:
+            break
+    return split
+
+
 def _keys_above(rows: DataFrame, on: Keys, n_rows: int) -> DataFrame:
     counts = _probe(rows, on, n_rows, "n").groupBy("key").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") > n_rows)

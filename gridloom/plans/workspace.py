@@ -189,6 +189,12 @@ class LoopStates:
             system.delete(location, True)
 
 
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether the optimizer can tell that two DataFrames are equal, so that one serves for both."""
+    plans = [frame._jdf.queryExecution().optimizedPlan() for frame in (first, second)]
+    return plans[0].sameResult(plans[1])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of computed figures as a DataFrame that needs no task to be read."""
     struct = StructType.fromDDL(schema)
