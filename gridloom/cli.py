@@ -55,7 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
+        # Keyword-only parameters take objects that only a calling program can supply.
+        for parameter in (given for given in parameters if given.kind != given.KEYWORD_ONLY):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--show", type=int, default=20, help="result rows to print")
     return parser

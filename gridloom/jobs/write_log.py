product_refresh: merge each operand from the log only once

Symptom: Storing a product and then refreshing it read the same writes and stored cells again and again.
Evidence: On a log of 4.5 million writes it read 58.0 million rows: five scans of the log, and one of the stored product only to look for heavy keys, which a table keyed by cell cannot have.
Fix: merge_operands saves both matrices once, and store_product and refresh_product take the result as an optional argument. Looking up whole keys skips the search for heavy ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1286 s, shuffle 4.58 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 10.85 -> 4.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 629 -> 419 MB; at 6 GB of input CPU 5356 -> 4034 s, shuffle 28.44 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 79.62 -> 25.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 789 -> 428 MB; with hot keys, at 1 GB of input CPU 1452 -> 1123 s, shuffle 3.78 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 3.85 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -27,6 +27,8 @@ from gridloom.sources.versioned import VersionedTable
 
 _BY = ["matrix"]
 
+Operands = tuple[History, History]
+
 
 class ProductTable:
     """The stored non-zero cells of a product, which changes are merged into."""
@@ -50,7 +52,7 @@ class ProductTable:
 
     def read(self, places: DataFrame | None = None) -> DataFrame:
         """The current cells, or only those at the distinct ``places`` ``(i, j)``."""
-        return self._table.read(matching=places).drop("version")
+        return self._table.read(matching=places, is_whole_key=True).drop("version")
 
     def _stamped(self, cells: DataFrame) -> DataFrame:
         return cells.withColumn("version", F.lit(self._table.next_version()).cast("bigint"))
@@ -83,20 +85,47 @@ def export_documents(spark: SparkSession, log_path: str, output_path: str) -> Da
     return spark.read.schema(documents.schema).parquet(output_path)
 
 
+def merge_operands(
+    spark: SparkSession, log_path: str, left: str, right: str, cutoff: datetime
+) -> Operands:
+    """Save two matrices as they were before a time and as they are now, in one pass over each.
+
+    A program that both stores and refreshes their product at that time passes the result to either
+    job as ``merged``. The jobs then do not read the log themselves.
+    """
+    a, b = (_history(spark, log_path, name, cutoff) for name in (left, right))
+    return a.merged(), b.merged()
+
+
 @tidy
 def store_product(
-    spark: SparkSession, log_path: str, left: str, right: str, before: datetime, table_path: str
+    spark: SparkSession,
+    log_path: str,
+    left: str,
+    right: str,
+    before: datetime,
+    table_path: str,
+    *,
+    merged: Operands | None = None,
 ) -> DataFrame:
     """Store the product of two matrices as the writes ``before`` a time left them."""
-    a, b = (_history(spark, log_path, name, before) for name in (left, right))
+    histories = merged or (_history(spark, log_path, name, before) for name in (left, right))
+    a, b = (history.version("old_v") for history in histories)
     table = ProductTable(spark, table_path)
-    table.replace(matmul(materialize(a.version("old_v")), materialize(b.version("old_v"))))
+    table.replace(matmul(a, b) if merged else matmul(materialize(a), materialize(b)))
     return table.read()
 
 
 @tidy
 def refresh_product(
-    spark: SparkSession, log_path: str, left: str, right: str, since: datetime, table_path: str
+    spark: SparkSession,
+    log_path: str,
+    left: str,
+    right: str,
+    since: datetime,
+    table_path: str,
+    *,
+    merged: Operands | None = None,
 ) -> DataFrame:
     """Bring a stored product up to date with the writes ``since`` a time, and give the changes.
 
@@ -104,7 +133,7 @@ def refresh_product(
     finds none. While the new writes are few enough to broadcast, only the rows and columns that
     matter are saved. With more, both matrices are merged from the log once and read from there.
     """
-    a, b = (_history(spark, log_path, name, since) for name in (left, right))
+    a, b = merged or (_history(spark, log_path, name, since) for name in (left, right))
     table = ProductTable(spark, table_path)
     changes = materialize(product_changes(a, b, table.read))
     table.merge(changes)

@@ -60,6 +60,9 @@ class _MergedHistory(History):
     def cells(self) -> DataFrame:
         return self.writes
 
+    def merged(self) -> History:
+        return self
+
 
 def product_changes(
     a: History, b: History, old_product: Callable[[DataFrame], DataFrame]
@@ -71,7 +74,12 @@ def product_changes(
     than adjusted, so floating-point error does not build up and a cell that loses its last term
     becomes exactly 0.
     """
-    if fits_broadcast(recent_a := a.recent()) and fits_broadcast(recent_b := b.recent()):
+    are_logs = not any(isinstance(history, _MergedHistory) for history in (a, b))
+    if (
+        are_logs
+        and fits_broadcast(recent_a := a.recent())
+        and fits_broadcast(recent_b := b.recent())
+    ):
         changed_a, changed_b = a.within(recent_a).changes(), b.within(recent_b).changes()
     else:
         # With this many changes, every selection below would scan and shuffle all writes anew.

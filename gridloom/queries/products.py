@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.numeric import is_finite
-from gridloom.jobs.write_log import refresh_product, store_product
+from gridloom.jobs.write_log import merge_operands, refresh_product, store_product
 from gridloom.operators import algebra, similarity, top_cells
 from gridloom.operators.cells import drop_zeros, merge_duplicates, transpose
 from gridloom.operators.profile import materialize_with_shape
-from gridloom.plans.workspace import materialize
+from gridloom.plans.workspace import materialize, tidy
 from gridloom.queries import inputs
 from gridloom.queries.inputs import BY_MATRIX, ROW_WIDTH
 
@@ -144,12 +144,14 @@ FROM ({SPARSE_PRODUCT_SQL}) QUALIFY place <= {CELLS_PER_ROW}
 """
 
 
+@tidy
 def product_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store A·B as of the last refresh, merge in the writes since, and list the changed cells."""
     log_path = inputs.table_path(data_dir, "matrix_cells")
     table_path = f"{inputs.output_folder(spark, output_dir)}/product"
-    store_product(spark, log_path, "a", "b", LAST_REFRESH, table_path)
-    return refresh_product(spark, log_path, "a", "b", LAST_REFRESH, table_path)
+    merged = merge_operands(spark, log_path, "a", "b", LAST_REFRESH)
+    store_product(spark, log_path, "a", "b", LAST_REFRESH, table_path, merged=merged)
+    return refresh_product(spark, log_path, "a", "b", LAST_REFRESH, table_path, merged=merged)
 
 
 PRODUCT_CHANGES_SQL = f"""

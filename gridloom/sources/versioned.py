@@ -76,16 +76,24 @@ class VersionedTable:
         if len(parts) > 1:
             self._write(self.read(version), parts[-1][0], _SNAPSHOT)
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        matching: DataFrame | None = None,
+        is_whole_key: bool = False,
+    ) -> DataFrame:
         """The current rows, or those as of ``version``.
 
         ``matching`` holds distinct values of some key columns, among them that of ``ranges``. Only
-        their rows are merged and returned.
+        their rows are merged and returned. A whole key has one row per commit at most, so saying
+        that ``matching`` has all key columns saves the scan that looks for heavy keys.
         """
         parts = self._live_parts(version)
         rows = self._scan(parts, matching)
         if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
+            per_key = len(parts) if is_whole_key else None
+            found = lookup_join(rows, matching, matching.columns, "left_semi", per_key)
+            rows = found.select(*rows.columns)
         is_merged = [kind for _, kind in parts] == [_SNAPSHOT]
         return rows if self.merge is None or is_merged else self.merge(rows)
 
